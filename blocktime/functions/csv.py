@@ -1,0 +1,56 @@
+"""CSV lines held in a column, where the layout can differ from one row to the next.
+
+``from_csv`` binds one fixed schema by position and cannot tell how many fields a line had, so lines
+are split into an array instead and fields are picked from it by index.
+"""
+
+from __future__ import annotations
+
+# A field after its comma: the inside of a quoted field, or else everything up to the next comma.
+# The quantifiers are possessive, so a field of any length takes linear time and no stack.
+_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?=",|"?\z)|(?<=,)[^,]*+)'
+
+# What a value of each type looks like. Spark's casts alone would also take padding, NaN or half a date.
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_SHAPES = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER, "date": ISO_DATE}
+
+# Characters that table formats refuse in a column name.
+_UNSAFE_IN_NAME = r"[ ,;{}()\n\t=]"
+
+
+def split_line(line: str) -> str:
+    """The fields of a line as an array, without their enclosing quotes."""
+    return f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"
+
+
+def field_text(field: str) -> str:
+    """The text of one element of :func:`split_line`; null if it is empty."""
+    return f"""nullif(replace({field}, '""', '"'), '')"""
+
+
+def header_names(line: str) -> str:
+    """The names in a header line, less any byte-order mark; null for a field without a name."""
+    without_mark = rf"regexp_replace({line}, r'\A\x{{FEFF}}', '')"
+    return f"transform({split_line(without_mark)}, field -> {field_text('field')})"
+
+
+def looks_like(text: str, shape: str) -> str:
+    """Whether the whole of ``text`` has one of the shapes above."""
+    return f"{text} RLIKE r'{shape}'"
+
+
+def typed(text: str, kind: str) -> str:
+    """``text`` as a value of type ``kind``; null if it is not one."""
+    if kind == "string":
+        return text
+    value = f"CASE WHEN {looks_like(text, _SHAPES[kind])} THEN try_cast({text} AS {kind}) END"
+    if kind == "double":
+        return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return value
+
+
+def safe_name(name: str) -> str:
+    """A column name with an underscore in place of each character that tables refuse."""
+    return f"regexp_replace({name}, r'{_UNSAFE_IN_NAME}', '_')"

@@ -1,0 +1,18 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for ``agg`` or ``groupBy``, written the way ``selectExpr`` takes them."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """A comma-separated list of expressions."""
+    return ", ".join(expressions)
