@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+MONTH = ("flight_year", "flight_month")
 DEP_HOUR = "cast(crs_dep_time div 100 AS int)"
 FLIGHT_MONTH_START = "trunc(fl_date, 'month')"
 END_OF_TIME = "TIMESTAMP_LTZ '9999-12-31 00:00:00Z'"

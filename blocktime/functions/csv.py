@@ -20,6 +20,11 @@ _SHAPES = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER
 _UNSAFE_IN_NAME = r"[ ,;{}()\n\t=]"
 
 
+def lines_of(content: str) -> str:
+    """The lines of UTF-8 bytes as an array, without their LF or CRLF."""
+    return rf"split(replace(make_valid_utf8(cast({content} AS string)), '\r\n', '\n'), '\n')"
+
+
 def split_line(line: str) -> str:
     """The fields of a line as an array, without their enclosing quotes."""
     return f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from blocktime.functions.sql import exprs
+from blocktime.functions.sql import aliased
 
 # Minutes late on arrival from which a flight is delayed, and severely delayed.
 DELAY_MINUTES = 15
@@ -40,31 +41,37 @@ HEADLINE = ("total_flights", "avg_arr_delay", "pct_delayed")
 PUNCTUALITY = ("total_flights", "avg_dep_delay", "avg_arr_delay", "pct_delayed")
 
 
+def _parts(name: str) -> dict[str, str]:
+    """The columns that hold the additive parts of a measure, with the aggregates that fill them."""
+    measure = MEASURES[name]
+    return {f"{name}_sum": measure.numerator} | ({f"{name}_weight": measure.denominator} if measure.denominator else {})
+
+
+def _finished(name: str, numerator: str, denominator: str | None = None) -> Column:
+    value = f"try_divide({numerator}, {denominator})" if denominator else f"coalesce({numerator}, 0)"
+    return F.expr(f"{value} AS {name}")
+
+
 def measures(*names: str) -> list[Column]:
     """The named measures as aggregates over flight rows."""
-    columns = []
-    for name in names:
-        top, bottom = MEASURES[name].numerator, MEASURES[name].denominator
-        columns.append(f"try_divide({top}, {bottom}) AS {name}" if bottom else f"{top} AS {name}")
-    return exprs(*columns)
+    return [_finished(name, *_parts(name).values()) for name in names]
 
 
 def partial_measures(*names: str) -> list[Column]:
-    """The additive parts of the named measures, to be finished by :func:`merged_measures`."""
-    columns = []
-    for name in names:
-        columns.append(f"{MEASURES[name].numerator} AS {name}_sum")
-        if MEASURES[name].denominator:
-            columns.append(f"{MEASURES[name].denominator} AS {name}_weight")
-    return exprs(*columns)
-
-
-def merged_measures(*names: str) -> list[Column]:
-    """The named measures as aggregates over rows of :func:`partial_measures`."""
-    columns = []
-    for name in names:
-        if MEASURES[name].denominator:
-            columns.append(f"try_divide(sum({name}_sum), sum({name}_weight)) AS {name}")
-        else:
-            columns.append(f"coalesce(sum({name}_sum), 0) AS {name}")
-    return exprs(*columns)
+    """The additive parts of the named measures, as aggregates over flight rows."""
+    return [F.expr(part) for name in names for part in aliased(_parts(name))]
+
+
+def summed_parts(*names: str) -> list[Column]:
+    """Aggregates that add rows of :func:`partial_measures` up to one such row."""
+    return [F.expr(f"sum({part}) AS {part}") for name in names for part in _parts(name)]
+
+
+def finished_measures(*names: str) -> list[Column]:
+    """The named measures from a single row of :func:`partial_measures`."""
+    return [_finished(name, *_parts(name)) for name in names]
+
+
+def merged_measures(*names: str, where: str = "true") -> list[Column]:
+    """The named measures as aggregates over those rows of :func:`partial_measures` that meet ``where``."""
+    return [_finished(name, *(f"sum({part}) FILTER (WHERE {where})" for part in _parts(name))) for name in names]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +17,23 @@ def exprs(*expressions: str) -> list[Column]:
 def listed(expressions: Iterable[str]) -> str:
     """A comma-separated list of expressions."""
     return ", ".join(expressions)
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Each expression of a mapping under its name."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def text_literal(text: str) -> str:
+    """Any text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> str:
+    """Any column name in a form that expressions can use."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from blocktime.functions.clock import DEP_HOUR
 from blocktime.functions.frames import mean_of_preceding
 from blocktime.functions.measures import IS_DELAYED
-from blocktime.functions.sql import listed
-from blocktime.operators.joins import join_null_safe
+from blocktime.functions.sql import aliased, listed
+from blocktime.operators.joins import Lookup, join_null_safe
 from blocktime.operators.slices import Ordering, Slices, plan_slices
 
 # Many flights share a date and a clock time; the record number makes both orders total.
@@ -82,8 +82,7 @@ def with_dep_hour(flights: DataFrame) -> DataFrame:
 
 def with_flags(flights: DataFrame) -> DataFrame:
     """Add the two calendar flags and the delay label, each false where its input is null."""
-    flags = {**CALENDAR_FLAGS, LABEL: IS_DELAYED}
-    return flights.selectExpr("*", *(f"{condition} AS {name}" for name, condition in flags.items()))
+    return flights.selectExpr("*", *aliased({**CALENDAR_FLAGS, LABEL: IS_DELAYED}))
 
 
 def with_look_back(flights: DataFrame, feature: LookBack) -> DataFrame:
@@ -93,6 +92,13 @@ def with_look_back(flights: DataFrame, feature: LookBack) -> DataFrame:
     return slices.gather(slices.spread(hourly).selectExpr("*", feature.over(slices.window))).drop("dep_hour")
 
 
+def with_hourly_count(flights: DataFrame) -> DataFrame:
+    """Add only the number of flights that share a flight's origin, date and scheduled hour."""
+    hourly, slot = with_dep_hour(flights), (*CONGESTION.ordering.keys, "fl_date")
+    counts = hourly.groupBy(*slot).agg(F.expr("count(*) AS origin_hourly_flight_count"))
+    return Lookup(counts, slot).attach(hourly).drop("dep_hour")
+
+
 def with_window_features(
     flights: DataFrame, also: Callable[[LookBack, str], Sequence[str]] = lambda feature, window: ()
 ) -> DataFrame:
@@ -105,12 +111,12 @@ def with_window_features(
     for feature, slices in zip(LOOK_BACKS, plans, strict=True):
         rows = slices.spread(rows).selectExpr("*", feature.over(slices.window), *also(feature, slices.window))
         if feature is CONGESTION:
-            rows = _with_hourly_count(rows, slices, hourly)
+            rows = _count_within_slices(rows, slices, hourly)
         rows = slices.gather(rows)
     return rows.drop("dep_hour")
 
 
-def _with_hourly_count(spread: DataFrame, slices: Slices, flights: DataFrame) -> DataFrame:
+def _count_within_slices(spread: DataFrame, slices: Slices, flights: DataFrame) -> DataFrame:
     """Count each origin's flights per date and hour within the slices of the congestion window.
 
     A date lies within one slice unless a cut falls on it. Only those dates, at most one per cut, are
@@ -129,4 +135,8 @@ def _with_hourly_count(spread: DataFrame, slices: Slices, flights: DataFrame) ->
 
 def enrich(flights: DataFrame) -> DataFrame:
     """Completed flights with all seven features and the label, still one row per flight."""
-    return with_flags(with_window_features(flights)).selectExpr(*flights.columns, *FEATURES, LABEL)
+    # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
+    others = [column for column in flights.columns if column not in WINDOW_INPUTS]
+    packed = flights.selectExpr(*WINDOW_INPUTS, f"struct({listed(others)}) AS _others")
+    unpacked = with_window_features(packed).selectExpr("*", "_others.*")
+    return with_flags(unpacked).selectExpr(*flights.columns, *FEATURES, LABEL)

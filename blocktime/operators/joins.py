@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.sql import aliased
 from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, checkpoint, parallelism, setting
 
 # Salting aims at this many pieces per task, so that hashing them evens out the tasks.
@@ -55,14 +56,13 @@ class Lookup:
     ) -> DataFrame:
         """Join the table onto ``rows``, null matching null.
 
-        ``columns`` picks the table's columns, keys included, and gives the names that they have or get
-        in ``rows``. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition``
-        narrows the matches further. ``spread_by`` is a column of ``rows`` that varies within a key.
+        ``columns`` maps the names that columns have or get in ``rows`` to those in the table, keys
+        first. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows
+        the matches further. ``spread_by`` is a column of ``rows`` that varies within a key.
         """
         table, keys = self.table, self.keys
         if columns:
-            table = table.selectExpr(*(f"{name} AS {alias}" for name, alias in columns.items()))
-            keys = tuple(columns[key] for key in keys)
+            table, keys = table.selectExpr(*aliased(columns)), tuple(columns)[: len(keys)]
         if self.fits_broadcast:
             return join_null_safe(rows, F.broadcast(table), keys, how, condition)
 

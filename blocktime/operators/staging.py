@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.sql import aliased
+
 # Each staged flight column and where it comes from in a bronze record.
 STAGED_FLIGHT = {
     "flight_id": "flight_id",
@@ -52,7 +54,7 @@ _HAS_CODE = r"iata <> r'\N'"
 
 def rename_flights(raw: DataFrame, *also: str) -> DataFrame:
     """Every bronze record in staged form, usable or not, followed by the bronze columns in ``also``."""
-    return raw.selectExpr(*(f"{source} AS {name}" for name, source in STAGED_FLIGHT.items()), *also)
+    return raw.selectExpr(*aliased(STAGED_FLIGHT), *also)
 
 
 def stage_flights(raw: DataFrame, *also: str) -> DataFrame:

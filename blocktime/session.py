@@ -68,6 +68,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans can skip columns."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -28,6 +28,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the files matching a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, relative: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(relative))

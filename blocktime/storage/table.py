@@ -13,27 +13,37 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import listed
+from blocktime.functions.sql import identifier, listed, stacked
 from blocktime.schemas import ddl
-from blocktime.session import checkpoint, local_frame
+from blocktime.session import local_frame
 from blocktime.storage.folder import Folder
 
 _MANIFESTS = "manifests"
 _WRITE = "write_id"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Names a write, so that repeating it does nothing. A source numbers its batches in rising order."""
+
+    source: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     linked: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and self.last_batches.get(batch.source, -1) >= batch.number
 
 
 def _write_of(folder: str) -> str:
@@ -45,11 +55,7 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """A table under ``path``, optionally split into one folder per value of ``partition_by``.
-
-    Writes that take a ``batch`` label record it together with their rows, and do nothing if the
-    table already has it.
-    """
+    """A table under ``path``, optionally split into one folder per value of ``partition_by``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -58,15 +64,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._folder.names(_MANIFESTS))
+        return self.version() > 0
 
     def version(self) -> int:
         """How many writes have been completed."""
         return self._manifest().version
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return batch in self._manifest().batches
+    def has(self, batch: Batch) -> bool:
+        """Whether this batch has been written."""
+        return self._manifest().has(batch)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
@@ -83,6 +89,14 @@ class Table:
         newest = [folder for folder in manifest.folders if _write_of(folder) == _write_of(manifest.folders[-1])]
         return self._scan(replace(manifest, linked=[], folders=newest))
 
+    def partitions_of(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` fall into; the scan skips all other folders."""
+        if not self.partition_by:
+            return self.read()
+        partition = F.expr(f"cast(struct({listed(self.partition_by)}) AS string)")
+        touched = changes.select(*self.partition_by).distinct().select(partition).collect()
+        return self.read().where(partition.isin([row[0] for row in touched]))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace data and schema by ``rows``, which may be read from this table. Returns the table."""
         before = self._manifest()
@@ -90,24 +104,22 @@ class Table:
 
     def link(self, path: str, columns: dict[str, str]) -> None:
         """Start the table from existing Parquet data, read in place; columns it lacks are null."""
-        if self.exists():
-            raise FileExistsError(f"{self._folder.uri} already holds a table")
         self._commit(_Manifest(), None, columns=columns, linked=[Folder(self.spark, path).uri])
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Add ``rows``. Returns whether that added any folder to the table."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add ``rows``, unless the table already has ``batch``. Returns the rows that were added."""
         before = self._manifest()
-        if batch in before.batches:
-            return False
         columns = self._same_columns(before, rows)
-        written = self._write(rows)
-        self._commit(before, batch, columns=columns, folders=before.folders + written)
-        return bool(written)
+        written = []
+        if not before.has(batch):
+            written = self._write(rows)
+            self._commit(before, batch, columns=columns, folders=before.folders + written)
+        return self._scan(_Manifest(columns=columns, folders=written))
 
-    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the partitions in which ``rows`` has any row, and leave the files of all others alone."""
         before = self._manifest()
-        if batch in before.batches:
+        if before.has(batch):
             return
         columns = self._same_columns(before, rows)
         written = self._write(rows)
@@ -115,38 +127,29 @@ class Table:
         kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
         self._commit(before, batch, columns=columns, folders=kept + written)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
-        before = self._manifest()
-        if batch in before.batches:
+    def merge(self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``fold`` of their stored rows and the changes."""
+        if self.has(batch):
             return
-        if before.version:
-            stored = self._scan(before)
-            if self.partition_by:
-                changes = checkpoint(changes)
-                stored = self._in_partitions_of(stored, changes)
-            changes = combine(stored, changes)
-        if self.partition_by:
-            changes = changes.hint("rebalance", *self.partition_by)
-        self.replace_partitions(changes, batch)
+        together = self.partitions_of(changes).unionByName(changes) if self.exists() else changes
+        self.replace_partitions(self.clustered(fold(together)), batch)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange mixed rows so that each partition gets few files, yet a large one is written by many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def unused_folders(self) -> list[str]:
         """Writes that the table no longer reads. They can be deleted once no running job does either."""
         in_use = {_MANIFESTS, *map(_write_of, self._manifest().folders)}
         return [f"{self._folder.uri}/{name}" for name in self._folder.names("") if name not in in_use]
 
-    def _in_partitions_of(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A literal filter, one value per touched folder, which lets the scan skip all other folders."""
-        partition = F.expr(f"cast(struct({listed(self.partition_by)}) AS string)")
-        return stored.where(partition.isin([row[0] for row in changes.select(partition).distinct().collect()]))
-
     def _manifest(self) -> _Manifest:
-        names = self._folder.names(_MANIFESTS)
-        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}"))) if names else _Manifest()
+        newest = self._folder.last_name(f"{_MANIFESTS}/[0-9]*.json")
+        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{newest}"))) if newest else _Manifest()
 
-    def _commit(self, before: _Manifest, batch: str | None, **changes) -> _Manifest:
-        batches = before.batches if batch is None else [*before.batches, batch]
-        after = replace(before, version=before.version + 1, batches=batches, **changes)
+    def _commit(self, before: _Manifest, batch: Batch | None, **changes) -> _Manifest:
+        last_batches = before.last_batches | ({batch.source: batch.number} if batch else {})
+        after = replace(before, version=before.version + 1, last_batches=last_batches, **changes)
         self._folder.create_text(_MANIFESTS, f"{after.version:010d}.json", json.dumps(asdict(after)))
         return after
 
@@ -171,5 +174,5 @@ class Table:
         if manifest.folders:
             reader = self.spark.read.schema(f"{schema}, {_WRITE} string").option("basePath", self._folder.uri)
             files = reader.parquet(*(f"{self._folder.uri}/{folder}" for folder in manifest.folders))
-            parts.append(files.selectExpr(*(f"`{name}`" for name in manifest.columns)))
-        return reduce(DataFrame.unionByName, parts) if parts else local_frame(self.spark, [], schema)
+            parts.append(files.selectExpr(*map(identifier, manifest.columns)))
+        return stacked(parts) if parts else local_frame(self.spark, [], schema)

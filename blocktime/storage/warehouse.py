@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.functions.clock import MONTH
 from blocktime.session import scratch_folder
 from blocktime.storage.table import Table
 
-_BY_MONTH = ("flight_year", "flight_month")
-_BY_MONTH_FLOWN = ("fl_month",)
+_MONTH_FLOWN = ("fl_month",)
 
 # Every table of each layer, with the columns that partition it.
 LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
@@ -21,29 +21,33 @@ LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
         "airports_snapshot": (),
         "carriers_snapshot": (),
         "int_flights_enriched": (),
-        "flight_features": _BY_MONTH_FLOWN,
-        "latest_flights": _BY_MONTH_FLOWN,
-        "completed_flights": _BY_MONTH,
-        "disrupted_flights": _BY_MONTH,
+        "flight_features": _MONTH_FLOWN,
+        "latest_flights": _MONTH_FLOWN,
+        "completed_flights": MONTH,
+        "disrupted_flights": (),
         "aircraft_state": (),
     },
     "gold": {
         "dim_airports": (),
         "dim_carriers": (),
-        "fct_flights": _BY_MONTH,
+        "fct_flights": MONTH,
         "agg_carrier_monthly_performance": (),
         "agg_route_delay_trends": (),
         "ml_training_features": (),
-        "route_months": _BY_MONTH,
-        "carrier_months": _BY_MONTH,
-        "origin_hours": _BY_MONTH_FLOWN,
+        "delay_model": (),
+        "delay_predictions": (),
+        "route_months": MONTH,
+        "carrier_months": MONTH,
+        "origin_hours": _MONTH_FLOWN,
         "carrier_trailing_days": (),
-        "severe_delay_feed": _BY_MONTH_FLOWN,
+        "severe_delay_feed": _MONTH_FLOWN,
     },
     "audit": {
         "run_log": (),
         "test_results": (),
         "load_monitor": (),
+        "bronze_previews": (),
+        "bronze_row_counts": (),
         "landed_files": (),
         "faulty_lines": (),
         "rejected_archives": (),
@@ -78,6 +82,10 @@ class Warehouse:
         layer = self.layer(name)
         return Table(self.spark, f"{self.root}/{layer}/{name}", LAYERS[layer][name])
 
+    def stored_names(self) -> list[str]:
+        """The tables that have been written."""
+        return [name for name in _LAYER_OF if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
         return self.table(name).read()
@@ -91,3 +99,8 @@ class Warehouse:
         stored = self.store(name, rows)
         stored.createOrReplaceTempView(name)
         return stored
+
+    def attach(self) -> None:
+        """Make every stored table readable by name, for a session other than the one that wrote it."""
+        for name in self.stored_names():
+            self.read(name).createOrReplaceTempView(name)
