@@ -24,6 +24,13 @@ class Measure:
     numerator: str
     denominator: str | None = None
 
+    @property
+    def aggregate(self) -> str:
+        """The finished value: a count is 0 and a ratio is null where there are no rows."""
+        if self.denominator:
+            return f"try_divide({self.numerator}, {self.denominator})"
+        return f"coalesce({self.numerator}, 0)"
+
 
 def _mean(column: str) -> Measure:
     return Measure(f"sum({column})", f"count({column})")
@@ -47,9 +54,8 @@ def _parts(name: str) -> dict[str, str]:
     return {f"{name}_sum": measure.numerator} | ({f"{name}_weight": measure.denominator} if measure.denominator else {})
 
 
-def _finished(name: str, numerator: str, denominator: str | None = None) -> Column:
-    value = f"try_divide({numerator}, {denominator})" if denominator else f"coalesce({numerator}, 0)"
-    return F.expr(f"{value} AS {name}")
+def _finished(name: str, *parts: str) -> Column:
+    return F.expr(f"{Measure(*parts).aggregate} AS {name}")
 
 
 def measures(*names: str) -> list[Column]:

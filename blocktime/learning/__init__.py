@@ -1 +1 @@
-"""Delay models and their evaluation, on Spark MLlib."""
+"""Models over the feature table, trained with MLlib: delay risk, delay minutes and airport profiles."""

@@ -11,15 +11,10 @@ from blocktime.operators import audits, dimensions, marts, staging, star
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.plans.lookups import update_history
-from blocktime.plans.models import Models
+from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models
 from blocktime.session import local_frame, side_by_side
 from blocktime.storage.warehouse import Warehouse
 
-FEATURE_TABLE = "int_flights_enriched"
-FACT = "fct_flights"
-CARRIER_MART = "agg_carrier_monthly_performance"
-ROUTE_MART = "agg_route_delay_trends"
-GOLD_TABLES = (AIRPORTS.gold_table, CARRIERS.gold_table, FACT, CARRIER_MART, ROUTE_MART)
 STORED_MODELS = (AIRPORTS.history_table, CARRIERS.history_table, FEATURE_TABLE, *GOLD_TABLES)
 
 STAGING_VIEWS = {

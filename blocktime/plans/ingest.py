@@ -16,6 +16,7 @@ from blocktime.operators.joins import Lookup
 from blocktime.schemas import INPUT_TABLES
 from blocktime.session import checkpoint, local_frame, side_by_side
 from blocktime.sources import archives as zipped
+from blocktime.storage.folder import Folder
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 
@@ -66,6 +67,17 @@ def report_unreadable(warehouse: Warehouse, inspected: DataFrame, at: datetime,
     warehouse.table("rejected_archives").append(rejected, batch)
 
 
+def unpacked_folder(warehouse: Warehouse) -> str:
+    """The folder that holds the members of unpacked archives, with a subfolder for each archive."""
+    return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
+
+
+def unpack_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """Write the members of all sound archives as files, and list archives and members in ``landed_files``."""
+    unpacked = zipped.inspect(archives, extract_to=unpacked_folder(warehouse))
+    return warehouse.store("landed_files", zipped.landed_files(unpacked))
+
+
 def missing_months(warehouse: Warehouse, as_of: datetime, first_month: date = audits.FIRST_MONTH) -> list[Month]:
     """The months from the first through that of ``as_of`` which no stored record has, gaps included."""
     run = local_frame(warehouse.spark, [(as_of,)], "run_at timestamp")

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import dimensions, features, marts, staging, star
-from blocktime.operators.dimensions import Dimension
+from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
 
 BRONZE_TABLES = ("flights_raw", "airports_lookup", "carriers_lookup")
+FEATURE_TABLE = "int_flights_enriched"
+FACT = "fct_flights"
+CARRIER_MART = "agg_carrier_monthly_performance"
+ROUTE_MART = "agg_route_delay_trends"
+GOLD_TABLES = (AIRPORTS.gold_table, CARRIERS.gold_table, FACT, CARRIER_MART, ROUTE_MART)
 
 
 class Models:
@@ -80,3 +86,9 @@ class Models:
     def route_delays(self) -> DataFrame:
         """The route mart without its congestion score, which spares a window over all flights."""
         return marts.route_months(self.star(), marts.ROUTE_DELAYS)
+
+    def gold(self, name: str) -> DataFrame:
+        """One of the :data:`GOLD_TABLES` by name."""
+        builders = {FACT: self.fact, CARRIER_MART: self.carrier_mart, ROUTE_MART: self.route_mart}
+        builders |= {each.gold_table: partial(self.published, each) for each in (AIRPORTS, CARRIERS)}
+        return builders[name]()

@@ -68,10 +68,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
+def written_out(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans can skip columns."""
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -20,6 +20,11 @@ class Folder:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.uri}/{relative}")
 
+    def create(self) -> Folder:
+        """Make sure that the folder exists, and return it."""
+        self._files.mkdirs(self._at(""))
+        return self
+
     def names(self, relative: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
         folder = self._at(relative)

@@ -61,16 +61,14 @@ _LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
 
 
 class Warehouse:
-    """The tables under one root folder, laid out as ``<root>/<layer>/<table>``."""
+    """The tables under one root folder, laid out as ``<root>/<layer>/<table>``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    Without a root it is a new, empty warehouse in the cluster's shared folder.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder, for a run that starts from nothing."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
 
     @staticmethod
     def layer(name: str) -> str:
@@ -100,7 +98,7 @@ class Warehouse:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def attach(self) -> None:
-        """Make every stored table readable by name, for a session other than the one that wrote it."""
-        for name in self.stored_names():
+    def attach(self, *names: str) -> None:
+        """Make some or all stored tables readable by name, in a session other than the one that wrote them."""
+        for name in names or self.stored_names():
             self.read(name).createOrReplaceTempView(name)
