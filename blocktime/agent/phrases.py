@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 
 from blocktime.functions.measures import MEASURES
-from blocktime.functions.sql import listed, text_literal
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _NUMBERS = "one two three four five six seven eight nine ten".split()
@@ -22,7 +21,7 @@ _FILTERS = {
     r"((?:19|20)[0-9]{2})": lambda year: f"flight_year = {year}",
     r"(?:out of|from) (?-i:([A-Z]{3}))": lambda code: f"origin.airport_code = '{code}'",
     r"(?:into|to) (?-i:([A-Z]{3}))": lambda code: f"dest.airport_code = '{code}'",
-    r"for (?-i:([A-Z][a-z]+(?: [A-Z][a-z]+)*))": lambda name: f"startswith(carrier_name, {text_literal(name)})",
+    r"for (?-i:([A-Z][a-z]+(?: [A-Z][a-z]+)*))": lambda name: f"startswith(carrier_name, '{name}')",
 }
 _MEASURES = {
     r"(?:average|mean) departure delay": "avg_dep_delay",
@@ -68,8 +67,9 @@ def statement_for(question: str) -> str | None:
         return None
 
     [measure] = measures
-    clauses = [f"SELECT {listed([*groups, f'{MEASURES[measure].aggregate} AS {measure}'])} FROM fct_flights"]
-    clauses += [join for name, join in _JOINS.items() if name in listed(groups + filters)]
+    selected = ", ".join([*groups, f"{MEASURES[measure].sql} AS {measure}"])
+    clauses = [f"SELECT {selected} FROM fct_flights"]
+    clauses += [join for name, join in _JOINS.items() if any(name in part for part in groups + filters)]
     if filters:
         clauses.append(f"WHERE {' AND '.join(filters)}")
     if is_ranked:

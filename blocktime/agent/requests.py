@@ -18,7 +18,7 @@ from blocktime.agent.gold import Gold
 from blocktime.agent.questions import LanguageModel, answer
 from blocktime.operators.joins import join_null_safe
 from blocktime.schemas import ddl
-from blocktime.session import local_frame, scratch_folder, side_by_side
+from blocktime.session import local_frame, scratch_folder, run_concurrently
 from blocktime.storage.table import Table
 from blocktime.storage.warehouse import Warehouse
 
@@ -59,6 +59,6 @@ def _once_per_text(requests: DataFrame, texts: Sequence[str], work: Callable[...
     schema = f"{ddl(dict.fromkeys(texts, 'string'))}, {schema}"
     done = Table(spark, scratch_folder(spark, "outcomes"))
     for batch in batched(requests.select(*texts).distinct().toLocalIterator(), _TEXTS_AT_ONCE):
-        results = side_by_side(spark, *(partial(work, *row) for row in batch))
+        results = run_concurrently(spark, *(partial(work, *row) for row in batch))
         done.append(local_frame(spark, [(*row, *result) for row, result in zip(batch, results, strict=True)], schema))
     return join_null_safe(requests, done.read() if done.exists() else local_frame(spark, [], schema), texts)

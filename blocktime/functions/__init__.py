@@ -1 +1 @@
-"""Spark SQL expressions that several operators share, as text for ``selectExpr`` and ``expr``."""
+"""Column expressions and small DataFrame helpers that several operators share."""

@@ -2,39 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A flight's month as its record states it, which can be null or disagree with its date.
 MONTH = ("flight_year", "flight_month")
-DEP_HOUR = "cast(crs_dep_time div 100 AS int)"
-FLIGHT_MONTH_START = "trunc(fl_date, 'month')"
-END_OF_TIME = "TIMESTAMP_LTZ '9999-12-31 00:00:00Z'"
+END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+
+_SECONDS_PER_DAY = 86_400
+
 
+def hour_of(hhmm: str) -> Column:
+    """The hour of a clock time written as hhmm: 1759 is hour 17, and 2400 is hour 24."""
+    return (F.col(hhmm) / 100).cast("int")
 
-def minutes_after_midnight(hhmm: str) -> str:
+
+def minutes_after_midnight(hhmm: str) -> Column:
     """A clock time written as hhmm, in minutes; 2400 is the next midnight."""
-    return f"({hhmm} div 100 * 60 + {hhmm} % 100)"
+    return hour_of(hhmm) * 60 + F.col(hhmm) % 100
+
+
+def month_flown() -> Column:
+    """The first day of the month of ``fl_date``, as ``fl_month``. Tables keyed by date are partitioned by it."""
+    return F.trunc("fl_date", "month").alias("fl_month")
 
 
-def utc_midnight(day: str) -> str:
+def utc_midnight(day: str) -> Column:
     """The instant at which a date begins in UTC."""
-    return f"timestamp_seconds(unix_date({day}) * 86400L)"
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
 
 
-def utc_clock(instant: str) -> str:
+def utc_clock(instant: str) -> Column:
     """What a clock in UTC shows at an instant, to the second and without a zone."""
-    return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def utc_text(instant: str) -> str:
+def utc_text(instant: str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return f"cast({utc_clock(instant)} AS string)"
+    return utc_clock(instant).cast("string")
 
 
 def in_utc(moment: datetime) -> datetime:
     """``moment`` in UTC. One without a zone is taken to be in UTC already."""
-    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant_literal(moment: datetime) -> str:
-    """``moment`` as a timestamp literal."""
-    return f"TIMESTAMP_LTZ '{in_utc(moment).isoformat()}'"
+def utc_literal(moment: datetime) -> Column:
+    """``moment`` as a timestamp column. ``F.lit`` would read one without a zone in the machine's own."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ltz")

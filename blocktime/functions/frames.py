@@ -1,25 +1,18 @@
-"""Trailing window frames at constant cost per row.
-
-Spark aggregates a sliding frame anew for every row, but extends a frame that starts at the beginning
-of its partition. A trailing total is therefore written as the difference of two such frames, which
-is exact for whole minutes.
-"""
+"""Small helpers for whole DataFrames."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 
-def total_of_preceding(aggregate: str, window: str, unit: str, length: int) -> str:
-    """A ``sum`` or ``count`` over the ``length`` steps before the current one; ``unit`` is ROWS or RANGE."""
+from pyspark.sql import DataFrame
 
-    def up_to(steps_back: int) -> str:
-        frame = f"{unit} BETWEEN UNBOUNDED PRECEDING AND {steps_back} PRECEDING"
-        return f"coalesce({aggregate} OVER ({window} {frame}), 0)"
 
-    return f"({up_to(1)} - {up_to(length + 1)})"
+def quoted(name: str) -> str:
+    """Any column name in a form that ``select`` takes literally, dots and spaces included."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def mean_of_preceding(value: str, window: str, unit: str, length: int) -> str:
-    """The mean of ``value`` over the same frame, skipping nulls; null if there is no value."""
-    total = total_of_preceding(f"sum({value})", window, unit, length)
-    count = total_of_preceding(f"count({value})", window, unit, length)
-    return f"try_divide({total}, {count})"
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,4 +1,8 @@
-"""What counts as a delay, and the measures that marts, reports and streams compute over flights."""
+"""What counts as a delay, and the measures that marts, reports, streams and ad-hoc questions share.
+
+A measure is a count or a ratio of two sums. Its parts add up, so a job can aggregate flights into
+:func:`partial_measures` early, then join, store or regroup those few rows, and divide last.
+"""
 
 from __future__ import annotations
 
@@ -7,77 +11,79 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import aliased
-
 # Minutes late on arrival from which a flight is delayed, and severely delayed.
 DELAY_MINUTES = 15
 SEVERE_MINUTES = 60
 
-IS_DELAYED = f"coalesce(arr_delay >= {DELAY_MINUTES}, false)"
-HAS_TAIL_NUMBER = "tail_number <> ''"
-
 
 @dataclass(frozen=True)
 class Measure:
-    """A count, or a ratio of two sums. Both parts add up, so groups can be merged after the fact."""
+    """SQL aggregates over flights: a ``total``, and for a ratio the ``weight`` that it is divided by."""
 
-    numerator: str
-    denominator: str | None = None
+    total: str
+    weight: str | None = None
 
     @property
-    def aggregate(self) -> str:
-        """The finished value: a count is 0 and a ratio is null where there are no rows."""
-        if self.denominator:
-            return f"try_divide({self.numerator}, {self.denominator})"
-        return f"coalesce({self.numerator}, 0)"
-
-
-def _mean(column: str) -> Measure:
-    return Measure(f"sum({column})", f"count({column})")
+    def sql(self) -> str:
+        """The finished value as one aggregate."""
+        return f"try_divide({self.total}, {self.weight})" if self.weight else self.total
 
 
 MEASURES = {
     "total_flights": Measure("count(*)"),
-    "delayed_flights": Measure(f"count_if({IS_DELAYED})"),
-    "pct_delayed": Measure(f"count_if({IS_DELAYED})", "count(*)"),
-    "avg_dep_delay": _mean("dep_delay"),
-    "avg_arr_delay": _mean("arr_delay"),
-    "avg_congestion_score": _mean("origin_hourly_avg_delay_30d"),
+    "delayed_flights": Measure(f"count_if(arr_delay >= {DELAY_MINUTES})"),
+    "pct_delayed": Measure(f"count_if(arr_delay >= {DELAY_MINUTES})", "count(*)"),
+    "avg_dep_delay": Measure("sum(dep_delay)", "count(dep_delay)"),
+    "avg_arr_delay": Measure("sum(arr_delay)", "count(arr_delay)"),
+    "avg_congestion_score": Measure("sum(origin_hourly_avg_delay_30d)", "count(origin_hourly_avg_delay_30d)"),
 }
 HEADLINE = ("total_flights", "avg_arr_delay", "pct_delayed")
 PUNCTUALITY = ("total_flights", "avg_dep_delay", "avg_arr_delay", "pct_delayed")
 
 
-def _parts(name: str) -> dict[str, str]:
-    """The columns that hold the additive parts of a measure, with the aggregates that fill them."""
-    measure = MEASURES[name]
-    return {f"{name}_sum": measure.numerator} | ({f"{name}_weight": measure.denominator} if measure.denominator else {})
-
-
-def _finished(name: str, *parts: str) -> Column:
-    return F.expr(f"{Measure(*parts).aggregate} AS {name}")
+def is_delayed() -> Column:
+    """Whether a flight arrived late enough to count as delayed; false if its delay is unknown."""
+    return F.coalesce(F.col("arr_delay") >= DELAY_MINUTES, F.lit(False))
 
 
 def measures(*names: str) -> list[Column]:
-    """The named measures as aggregates over flight rows."""
-    return [_finished(name, *_parts(name).values()) for name in names]
+    """The named measures, as aggregates over flights."""
+    return [F.expr(MEASURES[name].sql).alias(name) for name in names]
 
 
 def partial_measures(*names: str) -> list[Column]:
-    """The additive parts of the named measures, as aggregates over flight rows."""
-    return [F.expr(part) for name in names for part in aliased(_parts(name))]
+    """The additive parts of the named measures, as aggregates over flights."""
+    return [F.expr(aggregate).alias(part) for name in names for part, aggregate in _parts(name).items()]
 
 
 def summed_parts(*names: str) -> list[Column]:
     """Aggregates that add rows of :func:`partial_measures` up to one such row."""
-    return [F.expr(f"sum({part}) AS {part}") for name in names for part in _parts(name)]
+    return [F.sum(part).alias(part) for name in names for part in _parts(name)]
 
 
 def finished_measures(*names: str) -> list[Column]:
     """The named measures from a single row of :func:`partial_measures`."""
-    return [_finished(name, *_parts(name)) for name in names]
+    return [_finish(*map(F.col, _parts(name))).alias(name) for name in names]
+
+
+def merged_measures(*names: str, where: Column | None = None) -> list[Column]:
+    """The named measures as aggregates over rows of :func:`partial_measures`, or over those ``where`` holds."""
+
+    def add_up(part: str) -> Column:
+        return F.sum(part if where is None else F.when(where, F.col(part)))
+
+    return [_finish(*map(add_up, _parts(name))).alias(name) for name in names]
+
+
+def _parts(name: str) -> dict[str, str]:
+    """The columns that hold the additive parts of a measure, with the aggregates that fill them."""
+    measure = MEASURES[name]
+    parts = {f"{name}_total": measure.total}
+    if measure.weight:
+        parts[f"{name}_weight"] = measure.weight
+    return parts
 
 
-def merged_measures(*names: str, where: str = "true") -> list[Column]:
-    """The named measures as aggregates over those rows of :func:`partial_measures` that meet ``where``."""
-    return [_finished(name, *(f"sum({part}) FILTER (WHERE {where})" for part in _parts(name))) for name in names]
+def _finish(total: Column, weight: Column | None = None) -> Column:
+    """Without any flights, a count is 0 and a ratio is null."""
+    return F.coalesce(total, F.lit(0)) if weight is None else F.try_divide(total, weight)

@@ -1,14 +1,27 @@
 """What the bytes in a ``payload`` column are, whatever their file name or status claims."""
 
-# How many leading bytes are searched for the marks of a web page.
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# How a ZIP begins, what marks a web page, and how many leading bytes are searched for those marks.
+ZIP_SIGNATURE = "PK"
+WEB_PAGE_MARKS = "<!DOCTYPE|(?i:<html)"
 SNIFFED_BYTES = 200
 
-_HEAD = f"decode(substring(payload, 1, {SNIFFED_BYTES}), 'ISO-8859-1')"
 
-PAYLOAD_BYTES = "cast(coalesce(length(payload), 0) AS bigint)"
-PAYLOAD_KIND = f"""CASE
-    WHEN startswith({_HEAD}, 'PK') THEN 'zip'
-    WHEN {_HEAD} RLIKE '<!DOCTYPE|(?i:<html)' THEN 'html'
-    ELSE 'data'
-END"""
-DOWNLOAD_KIND = f"CASE WHEN http_status = 200 THEN {PAYLOAD_KIND} ELSE 'failed' END"
+def payload_size() -> Column:
+    """The number of bytes, 0 for no payload."""
+    return F.coalesce(F.length("payload"), F.lit(0)).cast("bigint")
+
+
+def payload_kind() -> Column:
+    """``zip``, ``html`` or ``data``. Latin-1 gives every byte a character, so no content fails to decode."""
+    head = F.decode(F.substring("payload", 1, SNIFFED_BYTES), "ISO-8859-1")
+    return F.when(head.startswith(ZIP_SIGNATURE), "zip").when(head.rlike(WEB_PAGE_MARKS), "html").otherwise("data")
+
+
+def download_kind() -> Column:
+    """The kind of a download's payload, or ``failed`` unless its ``http_status`` is 200."""
+    return F.when(F.col("http_status") == 200, payload_kind()).otherwise("failed")

@@ -1,133 +1,141 @@
 """A model that adds up one effect per feature.
 
-MLlib fits the weights. Their number is fixed by the terms below and not by the data, so a fitted
-model is a small table and turns into a plain SQL expression: scoring needs no shuffle and no UDF,
-and every score splits exactly into the effects of its features.
+MLlib fits the weights, in a handful of passes over the flights. The model's size is fixed by the
+terms below and not by the data, so it is stored as a small table and turns into a plain column
+expression: scoring needs no shuffle and no UDF, and every score splits exactly into its effects.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.session import local_frame
 
+_BUCKETS = 2_048
+# A code's level is drawn toward the overall mean as if it had this many more flights at that mean.
+_PRIOR_FLIGHTS = 100
+# The penalty on the weights is fixed in total, so it steadies a small fit and fades in a large one.
+_PENALTY = 10.0
+_TOLERANCE = 1e-2
+
+_MODEL_TABLE = "feature string, kind string, points array<double>, weights array<double>, intercept double"
+
 
 @dataclass(frozen=True)
-class Term:
-    """One input of the model: a number, or with ``buckets`` the index of a category. Never null."""
+class Curve:
+    """A line over a number that may bend at each of the ``points`` and is flat beyond them. Null counts as 0."""
 
     feature: str
-    value: str
-    buckets: int = 0
+    points: tuple[float, ...]
 
-    @property
-    def size(self) -> int:
-        return self.buckets or 1
+    def inputs(self) -> list[Column]:
+        """For each stretch between two points, how much of it the number has passed, from 0 to 1."""
+        zero, one = F.lit(0.0), F.lit(1.0)
+        value = F.coalesce(F.col(self.feature).cast("double"), zero)
+        return [F.least(F.greatest((value - low) / (high - low), zero), one) for low, high in pairwise(self.points)]
 
-    def effect(self, weights: list[float]) -> str:
-        if self.buckets:
-            return f"from_json('{weights}', 'array<double>')[{self.value}]"
-        return f"double('{weights[0]}') * {self.value}"
 
+@dataclass(frozen=True)
+class Category:
+    """A code, stood in for by how far its flights lie above or below the mean; ``points`` has one level per bucket.
 
-def _curve(feature: str, *knots: float) -> list[Term]:
-    """A line that may bend at each knot and is flat beyond them, so no outlier can tilt it. Null counts as 0."""
-    value = f"coalesce(double({feature}), 0)"
-    return [
-        Term(feature, f"least(greatest(({value} - {low}) / {high - low}, 0), 1)")
-        for low, high in zip(knots, knots[1:], strict=False)
-    ]
-
+    Codes are hashed into the buckets, so there is no vocabulary to build and an unseen one needs no special case.
+    """
 
-def _category(feature: str, buckets: int) -> Term:
-    """Codes are hashed, so there is no vocabulary to build and an unseen one needs no special case."""
-    return Term(feature, f"pmod(hash({feature}), {buckets})", buckets)
+    feature: str
+    points: tuple[float, ...]
 
+    def inputs(self) -> list[Column]:
+        """The level of the code's bucket."""
+        levels = F.from_json(F.lit(json.dumps(self.points)), "array<double>")
+        return [F.get(levels, _bucket(self.feature, len(self.points)))]
 
-def _cycle(feature: str, length: int) -> Term:
-    return Term(feature, f"if({feature} BETWEEN 1 AND {length}, {feature}, 0)", length + 1)
 
+Term = Curve | Category
 
 # Only what is known before departure: the calendar, the schedule, the codes and the look-back features.
-TERMS = (
-    *_curve("prev_flight_arr_delay", 0, 20, 45, 75, 180),
-    *_curve("origin_hourly_avg_delay_30d", -10, 10, 60),
-    *_curve("origin_hourly_flight_count", 1, 10, 100),
-    *_curve("carrier_90d_avg_delay", -15, 5, 45),
-    *_curve("route_90d_avg_delay", -15, 5, 45),
-    *_curve("is_weekend", 0, 1),
-    *_curve("is_holiday_season", 0, 1),
-    *_curve("crs_dep_time", 500, 1000, 1500, 2400),
-    *_curve("distance", 0, 3000),
-    _cycle("day_of_week", 7),
-    _category("carrier_code", 256),
-    _category("origin", 1024),
+CURVES = (
+    Curve("prev_flight_arr_delay", (0, 20, 45, 75, 180)),
+    Curve("origin_hourly_avg_delay_30d", (-10, 10, 60)),
+    Curve("origin_hourly_flight_count", (1, 100)),
+    Curve("carrier_90d_avg_delay", (-15, 5, 45)),
+    Curve("route_90d_avg_delay", (-15, 5, 45)),
+    Curve("is_weekend", (0, 1)),
+    Curve("is_holiday_season", (0, 1)),
+    Curve("crs_dep_time", (500, 1000, 1500, 2400)),
+    Curve("distance", (0, 3000)),
 )
+CODES = ("day_of_week", "carrier_code", "origin")
+INPUT_COLUMNS = (*(curve.feature for curve in CURVES), *CODES)
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept and the weights of each term."""
+    """An intercept, and for each term the weights of its inputs."""
 
     intercept: float
     weights: dict[Term, list[float]]
 
     @classmethod
-    def constant(cls, value: float) -> AdditiveModel:
-        """The model that gives every flight the same score, for when there is nothing to learn from."""
-        return cls(value, {term: [0.0] * term.size for term in TERMS})
-
-    @classmethod
-    def fit(cls, flights: DataFrame, target: str, estimator: Estimator) -> AdditiveModel:
-        """Fit a linear MLlib ``estimator`` to the expression ``target`` over enriched flights."""
-        fitted = estimator.fit(_examples(flights, target))
-        coefficients = iter(fitted.coefficients.toArray().tolist())
-        return cls(fitted.intercept, {term: list(islice(coefficients, term.size)) for term in TERMS})
+    def fit(cls, flights: DataFrame, target: Column, family: str) -> AdditiveModel:
+        """Fit a ``target`` of enriched flights: its value if ``gaussian``, its log-odds if ``binomial``."""
+        examples = flights.withColumn("label", target.cast("double"))
+        count, total, lowest, highest = examples.agg(F.count("*"), F.sum("label"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            constant = math.log(((total or 0) + 1) / (count - (total or 0) + 1)) if family == "binomial" else lowest
+            return cls(constant or 0.0, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
+
+        inputs = {term: term.inputs() for term in (*CURVES, *_categories(examples, total / count))}
+        vector = array_to_vector(F.array(*(column for columns in inputs.values() for column in columns)))
+        estimator = GeneralizedLinearRegression(family=family, regParam=_PENALTY / count, tol=_TOLERANCE)
+        fitted = estimator.fit(examples.select("label", vector.alias("features")))
+        weights = iter(fitted.coefficients.toArray().tolist())
+        return cls(fitted.intercept, {term: list(islice(weights, len(columns))) for term, columns in inputs.items()})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> AdditiveModel:
         """The model that :meth:`as_table` wrote. It brings its own terms, so it outlives changes to them."""
-        rows = table.orderBy("term_no").collect()
-        return cls(rows[0].intercept, {Term(row.feature, row.value, row.buckets): row.weights for row in rows})
+        kinds = {kind.__name__: kind for kind in (Curve, Category)}
+        rows = table.collect()
+        return cls(rows[0].intercept, {kinds[row.kind](row.feature, tuple(row.points)): row.weights for row in rows})
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
         rows = [
-            (number, term.feature, term.value, term.buckets, weights, self.intercept)
-            for number, (term, weights) in enumerate(self.weights.items())
+            (term.feature, type(term).__name__, term.points, weights, self.intercept)
+            for term, weights in self.weights.items()
         ]
-        schema = "term_no int, feature string, value string, buckets int, weights array<double>, intercept double"
-        return local_frame(spark, rows, schema)
-
-    def effects(self) -> dict[str, str]:
-        """What each feature adds to a flight's score, as an expression."""
-        parts: dict[str, list[str]] = {}
-        for term, weights in self.weights.items():
-            parts.setdefault(term.feature, []).append(term.effect(weights))
-        return {feature: f"({' + '.join(effects)})" for feature, effects in parts.items()}
-
-    def score(self) -> str:
-        """A flight's score as an expression."""
-        return f"(double('{self.intercept}') + {' + '.join(self.effects().values())})"
-
-
-def _examples(flights: DataFrame, target: str) -> DataFrame:
-    """Flights as ``label`` and ``features``. Declaring the number of buckets spares the encoder a pass."""
-    columns, inputs, categories = [F.expr(f"double({target}) AS label")], [], {}
-    for number, term in enumerate(TERMS):
-        name = f"term_{number}"
-        kind = {"type": "nominal", "num_vals": term.buckets} if term.buckets else {"type": "numeric"}
-        columns.append(F.expr(term.value).alias(name, metadata={"ml_attr": kind}))
-        if term.buckets:
-            categories[name] = f"{name}_vector"
-        inputs.append(categories.get(name, name))
-    rows = flights.select(*columns)
-    encoder = OneHotEncoder(inputCols=list(categories), outputCols=list(categories.values()), dropLast=False)
-    encoded = encoder.fit(rows).transform(rows)
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded).select("label", "features")
+        return local_frame(spark, rows, _MODEL_TABLE)
+
+    def effects(self) -> dict[str, Column]:
+        """What each feature adds to a flight's score."""
+        return {
+            term.feature: sum(column * weight for column, weight in zip(term.inputs(), weights, strict=True))
+            for term, weights in self.weights.items()
+        }
+
+    def score(self) -> Column:
+        """A flight's score: the intercept plus all effects."""
+        return sum(self.effects().values(), self.intercept)
+
+
+def _bucket(code: str, buckets: int) -> Column:
+    return F.pmod(F.hash(code), buckets)
+
+
+def _categories(examples: DataFrame, mean: float) -> list[Category]:
+    """The terms for :data:`CODES`, from one scan. The number of buckets bounds what is collected."""
+    buckets = F.posexplode(F.array(*(_bucket(code, _BUCKETS) for code in CODES))).alias("code_no", "bucket")
+    level = F.sum(F.col("label") - mean) / (F.count("*") + _PRIOR_FLIGHTS)
+    levels = [[0.0] * _BUCKETS for _ in CODES]
+    for code_no, bucket, value in examples.select("label", buckets).groupBy("code_no", "bucket").agg(level).collect():
+        levels[code_no][bucket] = value
+    return [Category(code, tuple(points)) for code, points in zip(CODES, levels, strict=True)]

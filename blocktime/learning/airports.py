@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.measures import DELAY_MINUTES
-from blocktime.functions.sql import exprs
-from blocktime.session import checkpoint, side_by_side
+from blocktime.session import checkpoint, run_concurrently
 
 # The parts of the day, by scheduled departure.
 BANDS = {
@@ -27,10 +26,12 @@ _STARTS = 4
 
 def congestion_profiles(flights: DataFrame, min_flights: int = 100) -> DataFrame:
     """Each busy origin's share of late departures per part of the day; its overall share where it has none."""
-    late = f"int(dep_delay >= {DELAY_MINUTES})"
-    shares = (f"coalesce(avg({late}) FILTER (WHERE {hours}), avg({late})) AS {band}" for band, hours in BANDS.items())
+    is_late = (F.col("dep_delay") >= DELAY_MINUTES).cast("int")
+    shares = [
+        F.coalesce(F.avg(F.when(F.expr(hours), is_late)), F.avg(is_late)).alias(band) for band, hours in BANDS.items()
+    ]
     timed = flights.dropna(subset=["origin", "crs_dep_time", "dep_delay"])
-    return timed.groupBy("origin").agg(*exprs("count(*) AS flights", *shares)).where(F.col("flights") >= min_flights)
+    return timed.groupBy("origin").agg(F.count("*").alias("flights"), *shares).where(F.col("flights") >= min_flights)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
@@ -39,7 +40,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if points.isEmpty():
         return points.drop("features").withColumn("cluster_id", F.lit(0))
     fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(_STARTS))
-    best = min(side_by_side(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    best = min(run_concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     lateness = [center.sum() for center in best.clusterCenters()]
     in_order = F.lit(sorted(range(len(lateness)), key=lateness.__getitem__))
     number = F.array_position(in_order, F.col("prediction")).cast("int") - 1

@@ -6,21 +6,14 @@ import math
 from datetime import date
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import aliased, listed, stacked
-from blocktime.learning.additive import TERMS, AdditiveModel
+from blocktime.functions.frames import union_all
+from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel
 from blocktime.operators.features import LABEL
 from blocktime.operators.separation import separation
-from blocktime.session import local_frame, side_by_side, written_out
-
-# The penalty on the weights is fixed in total, so it steadies a small fit and fades in a large one.
-_RISK_PENALTY = 10.0
-_MINUTES_PENALTY = 50.0
-_SOLVER = {"maxIter": 30, "tol": 1e-4, "standardization": False}
+from blocktime.session import local_frame, materialize, run_concurrently
 
 # Delays are fitted on a scale that is linear up to about this many minutes and logarithmic beyond.
 # The prediction is then a typical delay, and not a mean that a few day-long delays dominate.
@@ -31,22 +24,19 @@ _BACKTEST = "quarter_start date, train_rows bigint, test_rows bigint, delayed_ro
 
 def model_inputs(enriched: DataFrame) -> DataFrame:
     """The columns that the models use, computed once and kept by ``quarter_start`` for the passes to come."""
-    inputs = dict.fromkeys(term.feature for term in TERMS)
-    quarter = "trunc(fl_date, 'quarter') AS quarter_start"
-    return written_out(enriched.selectExpr("flight_id", "fl_date", *inputs, "arr_delay", LABEL, quarter), "quarter_start")
+    quarter = F.trunc("fl_date", "quarter").alias("quarter_start")
+    inputs = enriched.select("flight_id", "fl_date", *INPUT_COLUMNS, "arr_delay", LABEL, quarter)
+    return materialize(inputs, "quarter_start")
 
 
 def train_risk(flights: DataFrame) -> AdditiveModel:
     """Fit the log-odds that a flight is delayed, by logistic regression."""
-    total, delayed = flights.selectExpr("count(*)", f"count_if({LABEL})").first()
-    if delayed in (0, total):
-        return AdditiveModel.constant(math.log((delayed + 1) / (total - delayed + 1)))
-    return AdditiveModel.fit(flights, LABEL, LogisticRegression(regParam=_RISK_PENALTY / total, **_SOLVER))
+    return AdditiveModel.fit(flights, F.col(LABEL), "binomial")
 
 
 def predict_risk(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Each flight with its label and its probability of being delayed."""
-    return flights.selectExpr("flight_id", LABEL, f"{_probability(model.score())} AS delay_probability")
+    return flights.select("flight_id", LABEL, _probability(model.score()).alias("delay_probability"))
 
 
 def explain_risk(model: AdditiveModel, flights: DataFrame, usual: DataFrame) -> DataFrame:
@@ -57,22 +47,26 @@ def explain_risk(model: AdditiveModel, flights: DataFrame, usual: DataFrame) ->
     that pair of columns is null.
     """
     effects = model.effects()
-    means = usual.selectExpr(*(f"coalesce(avg({effect}), 0)" for effect in effects.values())).first()
-    shifts = listed(
-        f"struct({feature} - double('{mean}') AS effect, '{feature}' AS feature)"
+    means = usual.agg(*map(F.avg, effects.values())).first()
+    shifts = [
+        F.struct((F.col(feature) - (mean or 0)).alias("shift"), F.lit(feature).alias("feature"))
         for feature, mean in zip(effects, means, strict=True)
+    ]
+    extremes = flights.withColumns(effects).select(
+        "flight_id",
+        _probability(sum(map(F.col, effects), model.intercept)).alias("delay_probability"),
+        F.greatest(*shifts).alias("highest"),
+        F.least(*shifts).alias("lowest"),
     )
-    score = " + ".join([f"double('{model.intercept}')", *effects])
-    extremes = flights.selectExpr("flight_id", *aliased(effects)).selectExpr(
-        "flight_id", f"{_probability(score)} AS delay_probability", f"greatest({shifts}) AS up", f"least({shifts}) AS down"
-    )
-    return extremes.selectExpr(
+    raised = F.when(F.col("highest.shift") > 0, F.col("highest"))
+    lowered = F.when(F.col("lowest.shift") < 0, F.col("lowest"))
+    return extremes.select(
         "flight_id",
         "delay_probability",
-        "if(up.effect > 0, up.feature, NULL) AS raised_most_by",
-        "if(up.effect > 0, up.effect, NULL) AS raised_log_odds",
-        "if(down.effect < 0, down.feature, NULL) AS lowered_most_by",
-        "if(down.effect < 0, down.effect, NULL) AS lowered_log_odds",
+        raised["feature"].alias("raised_most_by"),
+        raised["shift"].alias("raised_log_odds"),
+        lowered["feature"].alias("lowered_most_by"),
+        lowered["shift"].alias("lowered_log_odds"),
     )
 
 
@@ -80,39 +74,34 @@ def backtest_risk(flights: DataFrame) -> DataFrame:
     """For each quarter but the first, how well a model trained on all earlier flights predicts its delays."""
     spark = flights.sparkSession
     sizes = dict(flights.groupBy("quarter_start").count().collect())
+    quarters = sorted(sizes)[1:]
+    if not quarters:
+        return local_frame(spark, [], _BACKTEST)
 
     def scored(quarter: date) -> DataFrame:
         model = train_risk(flights.where(F.col("quarter_start") < quarter))
         tested = flights.where(F.col("quarter_start") == quarter)
-        return tested.selectExpr("quarter_start", LABEL, f"{_probability(model.score())} AS score")
+        return tested.select("quarter_start", LABEL, _probability(model.score()).alias("score"))
 
-    if len(sizes) < 2:
-        return local_frame(spark, [], _BACKTEST)
-    later = sorted(sizes)[1:]
-    scores = stacked(side_by_side(spark, *(partial(scored, quarter) for quarter in later)))
-    earlier = [(quarter, sum(size for start, size in sizes.items() if start < quarter)) for quarter in later]
-    trained = F.broadcast(local_frame(spark, earlier, "quarter_start date, train_rows bigint"))
+    scores = union_all(run_concurrently(spark, *(partial(scored, quarter) for quarter in quarters)))
+    earlier = [(quarter, sum(size for start, size in sizes.items() if start < quarter)) for quarter in quarters]
     return (
-        separation(scores, "quarter_start")
-        .join(trained, "quarter_start")
-        .selectExpr("quarter_start", "train_rows", "flights AS test_rows", "delayed_flights AS delayed_rows", "auc", "brier")
+        local_frame(spark, earlier, "quarter_start date, train_rows bigint")
+        .join(separation(scores, "quarter_start").drop("correlation"), "quarter_start")
+        .withColumnsRenamed({"flights": "test_rows", "delayed_flights": "delayed_rows"})
     )
 
 
 def train_minutes(flights: DataFrame) -> AdditiveModel:
     """Fit the arrival delay of the flights that have one, by least squares on a compressed scale."""
-    measured = flights.where("arr_delay IS NOT NULL")
-    total, lowest, highest = measured.selectExpr("count(*)", "min(arr_delay)", "max(arr_delay)").first()
-    if lowest == highest:
-        return AdditiveModel.constant(math.asinh((lowest or 0) / _LINEAR_MINUTES))
-    estimator = LinearRegression(regParam=_MINUTES_PENALTY / total, solver="l-bfgs", **_SOLVER)
-    return AdditiveModel.fit(measured, f"asinh(arr_delay / {_LINEAR_MINUTES})", estimator)
+    delay = F.col("arr_delay")
+    return AdditiveModel.fit(flights.where(F.abs(delay) < math.inf), F.asinh(delay / _LINEAR_MINUTES), "gaussian")
 
 
 def predict_minutes(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Each flight with its actual and its predicted minutes of arrival delay."""
-    return flights.selectExpr("flight_id", "arr_delay", f"{_LINEAR_MINUTES} * sinh({model.score()}) AS predicted_delay")
+    return flights.select("flight_id", "arr_delay", (_LINEAR_MINUTES * F.sinh(model.score())).alias("predicted_delay"))
 
 
-def _probability(log_odds: str) -> str:
-    return f"1 / (1 + exp(-({log_odds})))"
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

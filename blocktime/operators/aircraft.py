@@ -2,97 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import minutes_after_midnight
-from blocktime.functions.csv import typed
-from blocktime.functions.measures import (
-    DELAY_MINUTES,
-    HAS_TAIL_NUMBER,
-    IS_DELAYED,
-    PUNCTUALITY,
-    SEVERE_MINUTES,
-    measures,
-)
-from blocktime.functions.sql import listed
+from blocktime.functions.clock import minutes_after_midnight, utc_midnight
+from blocktime.functions.measures import DELAY_MINUTES, PUNCTUALITY, SEVERE_MINUTES, is_delayed, measures
+from blocktime.functions.windows import so_far, throughout
 from blocktime.operators.features import AS_FLOWN, LABEL, PREVIOUS_LEG
 from blocktime.operators.slices import Ordering, Slices, plan_slices
+from blocktime.operators.staging import has_tail_number
 from blocktime.operators.star import ORIGIN, Star
-from blocktime.session import written_out
+from blocktime.session import materialize
 
 _BY_DEPARTURE = Ordering(("tail_number",), ("departed_at", "flight_id"), 1)
-_CHAIN_COLUMNS = ("flight_id", "tail_number", "root_flight_id", "depth", "chain_flights", "chain_minutes")
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_MICROS_PER_MINUTE = "6e7"
+# A cast alone would also take padding, NaN or a type suffix.
+_DECIMAL_HOURS = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_MICROS_PER_MINUTE = 60e6
 
 
 def rotation(flights: DataFrame, tail_number: str, legs: int = 10) -> DataFrame:
     """One aircraft's first legs by date and clock time, each with the delay of the one before."""
-    first_legs = flights.where(F.col("tail_number") == tail_number).orderBy(*AS_FLOWN).limit(legs)
-    previous = PREVIOUS_LEG.over(Slices(PREVIOUS_LEG.ordering).window)
-    shown = first_legs.selectExpr("flight_id", "tail_number", "fl_date", "dep_time", "arr_delay", previous)
-    return shown.orderBy(*AS_FLOWN)
+    return (
+        flights.where(F.col("tail_number") == tail_number)
+        .select("flight_id", "tail_number", "fl_date", "dep_time", "arr_delay")
+        .orderBy(*AS_FLOWN)
+        .limit(legs)
+        .withColumn(PREVIOUS_LEG.name, PREVIOUS_LEG.over(PREVIOUS_LEG.ordering.window))
+        .orderBy(*AS_FLOWN)
+    )
 
 
 def worst_cascades(flights: DataFrame, minutes: int = SEVERE_MINUTES, top: int = 20) -> DataFrame:
     """The flights whose aircraft came in latest. ``flights`` must have the previous-leg feature."""
-    previous = PREVIOUS_LEG.name
-    columns = ("flight_id", "fl_date", "flight_number", previous, "dep_delay", "arr_delay", f"{IS_DELAYED} AS {LABEL}")
-    late = flights.where(F.col(previous) >= minutes).selectExpr(*columns)
-    return late.orderBy(F.desc(previous), "flight_id").limit(top)
+    previous = F.col(PREVIOUS_LEG.name)
+    return (
+        flights.where(previous >= minutes)
+        .select("flight_id", "fl_date", "flight_number", previous, "dep_delay", "arr_delay", is_delayed().alias(LABEL))
+        .orderBy(previous.desc(), "flight_id")
+        .limit(top)
+    )
 
 
 def cascade_effect(flights: DataFrame) -> DataFrame:
     """Each carrier's punctuality by how late the aircraft came in. Needs the previous-leg feature."""
-    previous_leg = f"""CASE
-        WHEN {PREVIOUS_LEG.name} IS NULL THEN 'unknown'
-        WHEN {PREVIOUS_LEG.name} < {DELAY_MINUTES} THEN 'on_time'
-        WHEN {PREVIOUS_LEG.name} < {SEVERE_MINUTES} THEN 'late'
-        ELSE 'severe'
-    END AS previous_leg"""
-    return flights.groupBy("carrier_code", F.expr(previous_leg)).agg(*measures(*PUNCTUALITY))
+    previous = F.col(PREVIOUS_LEG.name)
+    previous_leg = (
+        F.when(previous.isNull(), "unknown")
+        .when(previous < DELAY_MINUTES, "on_time")
+        .when(previous < SEVERE_MINUTES, "late")
+        .otherwise("severe")
+    )
+    return flights.groupBy("carrier_code", previous_leg.alias("previous_leg")).agg(*measures(*PUNCTUALITY))
 
 
 def timeline(star: Star) -> DataFrame:
-    """Each aircraft's legs in true time order, with the ground time since the leg before.
+    """Each aircraft's legs in true time order, with the ground time since the leg before."""
+    legs = _legs_in_utc(star)
+    [slices] = plan_slices(legs, _BY_DEPARTURE)
+    window = slices.window
+    previous = {f"prev_{name}": F.lag(name).over(window) for name in ("flight_id", "arrived_at", "dest")}
+    on_the_ground = F.unix_micros("departed_at") - F.unix_micros("prev_arrived_at")
+    continues = F.when(F.col("prev_flight_id").isNotNull(), F.col("prev_dest").eqNullSafe(F.col("origin")))
+    return slices.with_columns(legs, previous).select(
+        "flight_id",
+        "tail_number",
+        "departed_at",
+        "arrived_at",
+        "prev_flight_id",
+        (on_the_ground / _MICROS_PER_MINUTE).alias("ground_minutes"),
+        continues.alias("connected"),
+    )
+
+
+def _legs_in_utc(star: Star) -> DataFrame:
+    """The legs of named aircraft with the instants at which they left and arrived.
 
     Clock times wrap at midnight and are local, so a departure is rebuilt from the schedule, the delay
     and the origin's offset from UTC. Daylight saving is ignored. A leg that lacks any of these is left out.
     """
 
-    def instant(minutes: str) -> str:
-        return f"timestamp_micros(try_cast(rint(({minutes}) * {_MICROS_PER_MINUTE}) AS bigint) - utc_offset)"
+    def after_midnight(minutes: Column) -> Column:
+        micros = F.unix_micros(utc_midnight("fl_date")) + F.rint(minutes * _MICROS_PER_MINUTE)
+        return F.timestamp_micros(micros.try_cast("bigint"))
 
-    offset = f"try_cast(rint({typed('origin_timezone', 'double')} * 60 * {_MICROS_PER_MINUTE}) AS bigint)"
-    departure = f"unix_date(fl_date) * 1440L + {minutes_after_midnight('crs_dep_time')} + dep_delay"
-    legs = (
-        star.where(HAS_TAIL_NUMBER)
+    zone = F.col("origin_timezone")
+    departure = minutes_after_midnight("crs_dep_time") + F.col("dep_delay") - zone.try_cast("double") * 60
+    return (
+        star.where(has_tail_number())
         .matched(ORIGIN)
         .described("origin_timezone")
-        .selectExpr("*", f"{offset} AS utc_offset")
-        .dropna(subset=["utc_offset", "crs_dep_time", "dep_delay", "actual_elapsed_time"])
-        .selectExpr(
+        .where(zone.rlike(_DECIMAL_HOURS))
+        .dropna(subset=["crs_dep_time", "dep_delay", "actual_elapsed_time"])
+        .select(
             "flight_id",
             "tail_number",
             "origin",
             "dest",
-            f"{instant(departure)} AS departed_at",
-            f"{instant(f'{departure} + actual_elapsed_time')} AS arrived_at",
+            after_midnight(departure).alias("departed_at"),
+            after_midnight(departure + F.col("actual_elapsed_time")).alias("arrived_at"),
         )
     )
-    [slices] = plan_slices(legs, _BY_DEPARTURE)
-    before = [f"lag({name}) OVER ({slices.window}) AS prev_{name}" for name in ("flight_id", "arrived_at", "dest")]
-    return slices.gather(slices.spread(legs).selectExpr("*", *before)).selectExpr(
-        "flight_id",
-        "tail_number",
-        "departed_at",
-        "arrived_at",
-        "prev_flight_id",
-        f"(unix_micros(departed_at) - unix_micros(prev_arrived_at)) / {_MICROS_PER_MINUTE} AS ground_minutes",
-        "if(prev_flight_id IS NULL, NULL, prev_dest <=> origin) AS connected",
-    )
 
 
 def delay_chains(flights: DataFrame) -> DataFrame:
@@ -101,58 +110,55 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     A delayed flight inherits if it blames a late aircraft and the leg before it was delayed too. A
     chain is thus a run of consecutive legs, found with running counts rather than by iterating.
     """
-    legs = flights.where(HAS_TAIL_NUMBER).select("tail_number", *AS_FLOWN, "arr_delay", "late_aircraft_delay")
+    legs = flights.where(has_tail_number()).select("tail_number", *AS_FLOWN, "arr_delay", "late_aircraft_delay")
     [slices] = plan_slices(legs, PREVIOUS_LEG.ordering)
-    inherits = f"late_aircraft_delay > 0 AND lag(arr_delay) OVER ({slices.window}) >= {DELAY_MINUTES}"
-    marked = slices.spread(legs).selectExpr("*", f"({inherits}) IS NOT TRUE AS is_root")
+    window = slices.window
+
+    inherits = (F.col("late_aircraft_delay") > 0) & (F.lag("arr_delay").over(window) >= DELAY_MINUTES)
+    marked = slices.spread(legs).withColumn("is_root", ~inherits.eqNullSafe(True))
+    roots = F.count_if("is_root")
     numbered = (
         slices.without_lead_in(marked)
-        .where(IS_DELAYED)
-        .selectExpr(
-            "*",
-            f"count_if(is_root) OVER ({slices.window} {_SO_FAR}) AS run",
-            f"count_if(is_root) OVER ({slices.window} {_THROUGHOUT}) AS last_run",
-        )
-    )
-    run = f"PARTITION BY {listed(slices.partition)}, run ORDER BY {listed(AS_FLOWN)}"
-    runs = numbered.selectExpr(
-        "flight_id",
-        *slices.partition,
-        "run",
-        "last_run",
-        f"first(flight_id) OVER ({run} {_SO_FAR}) AS root_flight_id",
-        f"row_number() OVER ({run}) - 1 AS depth",
-        f"count(*) OVER ({run} {_THROUGHOUT}) AS chain_flights",
-        f"sum(arr_delay) OVER ({run} {_THROUGHOUT}) AS chain_minutes",
+        .where(is_delayed())
+        .withColumns({"run": roots.over(so_far(window)), "last_run": roots.over(throughout(window))})
     )
-    chains = runs if slices.cuts is None else _join_across_cuts(written_out(runs), slices)
-    return chains.select(*_CHAIN_COLUMNS)
+
+    run = Window.partitionBy(*slices.partition, "run").orderBy(*AS_FLOWN)
+    chain = {
+        "root_flight_id": F.first("flight_id").over(so_far(run)),
+        "depth": F.row_number().over(run) - 1,
+        "chain_flights": F.count("*").over(throughout(run)),
+        "chain_minutes": F.sum("arr_delay").over(throughout(run)),
+    }
+    runs = numbered.withColumns(chain).select("flight_id", *slices.partition, "run", "last_run", *chain)
+    if slices.cuts is not None:
+        runs = _join_across_cuts(materialize(runs), slices)
+    return runs.select("flight_id", "tail_number", *chain)
 
 
 def _join_across_cuts(runs: DataFrame, slices: Slices) -> DataFrame:
     """Put together the chains that a cut divides. Run 0 of a slice has no root and continues an earlier run.
 
     Only the first and last run of a cut aircraft's slices are involved, so the bound on the number
-    of cuts also bounds the window and the broadcast here.
+    of cuts also bounds the windows and the broadcast here.
     """
-    ends = runs.where("depth = 0 AND run IN (0, last_run)").join(
-        F.broadcast(slices.cuts.select("tail_number")), "tail_number", "left_semi"
-    )
-    in_order = "ORDER BY _slice, run"
-    chain = f"PARTITION BY tail_number, chain {in_order}"
-    whole = ends.selectExpr("*", f"count_if(run > 0) OVER (PARTITION BY tail_number {in_order}) AS chain").selectExpr(
+    cut_aircraft = F.broadcast(slices.cuts.select("tail_number"))
+    ends = runs.where("depth = 0 AND run IN (0, last_run)").join(cut_aircraft, "tail_number", "left_semi")
+    aircraft = Window.partitionBy("tail_number").orderBy("_slice", "run")
+    chain = Window.partitionBy("tail_number", "chain").orderBy("_slice", "run")
+    whole = ends.withColumn("chain", F.count_if(F.col("run") > 0).over(aircraft)).select(
         *slices.partition,
         "run",
-        f"first(root_flight_id) OVER ({chain}) AS whole_root",
-        f"sum(chain_flights) OVER ({chain}) - chain_flights AS flights_before",
-        f"sum(chain_flights) OVER ({chain} {_THROUGHOUT}) AS whole_flights",
-        f"sum(chain_minutes) OVER ({chain} {_THROUGHOUT}) AS whole_minutes",
+        F.first("root_flight_id").over(chain).alias("whole_root"),
+        (F.sum("chain_flights").over(chain) - F.col("chain_flights")).alias("flights_before"),
+        F.sum("chain_flights").over(throughout(chain)).alias("whole_flights"),
+        F.sum("chain_minutes").over(throughout(chain)).alias("whole_minutes"),
     )
-    return runs.join(F.broadcast(whole), [*slices.partition, "run"], "left").selectExpr(
-        "flight_id",
-        "tail_number",
-        "coalesce(whole_root, root_flight_id) AS root_flight_id",
-        "int(depth + coalesce(flights_before, 0)) AS depth",
-        "coalesce(whole_flights, chain_flights) AS chain_flights",
-        "coalesce(whole_minutes, chain_minutes) AS chain_minutes",
+    return runs.join(F.broadcast(whole), [*slices.partition, "run"], "left").withColumns(
+        {
+            "root_flight_id": F.coalesce("whole_root", "root_flight_id"),
+            "depth": (F.col("depth") + F.coalesce("flights_before", F.lit(0))).cast("int"),
+            "chain_flights": F.coalesce("whole_flights", "chain_flights"),
+            "chain_minutes": F.coalesce("whole_minutes", "chain_minutes"),
+        }
     )

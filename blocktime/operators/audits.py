@@ -1,4 +1,4 @@
-"""Audits of what was loaded, and of where every record ends up on its way to the marts."""
+"""Audits of the bronze layer: what its tables hold, and which months were loaded when."""
 
 from __future__ import annotations
 
@@ -8,152 +8,73 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import MONTH, utc_clock, utc_midnight
-from blocktime.functions.sql import aliased, exprs, identifier, listed, stacked, text_literal
-from blocktime.operators import staging
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS
-from blocktime.operators.star import ROLES, Dimensions
+from blocktime.functions.clock import MONTH, utc_clock
+from blocktime.functions.frames import quoted, union_all
 from blocktime.session import checkpoint
 
 # The first month that the warehouse is meant to hold.
 FIRST_MONTH = date(2025, 1, 1)
 
-_ROLE_CODE = ["code_role", "code"]
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, with its type and its numbers of rows and nulls, from one scan."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        filled = listed(f"count({identifier(name)})" for name in rows.columns)
-        columns = listed(f"struct({text_literal(name)}, {text_literal(kind)})" for name, kind in rows.dtypes)
-        counts = rows.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
-        return counts.selectExpr("*", f"posexplode(array({columns})) AS (place, described)").selectExpr(
-            f"{text_literal(table)} AS table_name",
-            "described.col1 AS column_name",
-            "place + 1 AS column_no",
-            "described.col2 AS data_type",
+        filled = F.array(*(F.count(quoted(name)) for name in rows.columns))
+        counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        return counts.select("row_count", F.posexplode("filled").alias("place", "filled_rows")).select(
+            F.lit(table).alias("table_name"),
+            F.get(F.lit(rows.columns), "place").alias("column_name"),
+            (F.col("place") + 1).alias("column_no"),
+            F.get(F.lit([kind for _, kind in rows.dtypes]), "place").alias("data_type"),
             "row_count",
-            "row_count - filled[place] AS null_count",
+            (F.col("row_count") - F.col("filled_rows")).alias("null_count"),
         )
 
-    return stacked(profile(table, rows) for table, rows in tables.items())
+    return union_all(profile(table, rows) for table, rows in tables.items())
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, labelled with its name as ``source``."""
-    return stacked(
-        rows.selectExpr(f"{text_literal(table)} AS source", "count(*) AS row_count") for table, rows in tables.items()
+    return union_all(
+        rows.agg(F.lit(table).alias("source"), F.count("*").alias("row_count")) for table, rows in tables.items()
     )
 
 
 def previews(tables: Mapping[str, DataFrame], size: int = 3) -> DataFrame:
     """Any few rows of each table, as JSON so that tables of different shapes fit one result."""
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS sample_row"
-    return stacked(
-        rows.limit(size).selectExpr(f"{text_literal(table)} AS source", as_json) for table, rows in tables.items()
-    )
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample_row")
+    return union_all(rows.limit(size).select(F.lit(table).alias("source"), as_json) for table, rows in tables.items())
 
 
 def loaded_months(raw: DataFrame) -> DataFrame:
     """The months that any bronze record names."""
-    return raw.selectExpr("year AS flight_year", "month AS flight_month").dropna().distinct()
+    return raw.select("year", "month").dropna().distinct().toDF(*MONTH)
 
 
 def monthly_counts(raw: DataFrame) -> DataFrame:
     """The number of bronze records per year and month as stored, in calendar order."""
-    counts = raw.groupBy("year", "month").count().toDF(*MONTH, "flight_count")
-    return counts.orderBy(*MONTH)
-
-
-def months_due(runs: DataFrame, first_month: date = FIRST_MONTH) -> DataFrame:
-    """For each ``run_at``, every month from the first through the run's own in UTC."""
-    first, today = f"DATE '{first_month:%Y-%m}-01'", f"date({utc_clock('run_at')})"
-    months = f"explode(sequence({first}, {today}, INTERVAL 1 MONTH)) AS due"
-    due = runs.where(f"{today} >= {first}").selectExpr("run_at", months)
-    return due.selectExpr("run_at", "year(due) AS flight_year", "month(due) AS flight_month")
+    return raw.groupBy("year", "month").count().toDF(*MONTH, "flight_count").orderBy(*MONTH)
 
 
 def missing_months(raw: DataFrame, first_month: date = FIRST_MONTH) -> DataFrame:
     """For each past load, the months that bronze lacked before it and how many rows it brought of each."""
     loads = checkpoint(raw.groupBy("loaded_at", "year", "month").count().toDF("run_at", *MONTH, "records"))
-    firsts = loads.groupBy(*MONTH).agg(*exprs("min(run_at) AS first_run", "min_by(records, run_at) AS first_records"))
+    first_loads = loads.groupBy(*MONTH).agg(
+        F.min("run_at").alias("first_run"), F.min_by("records", "run_at").alias("first_records")
+    )
+    rows_added = F.when(F.col("first_run") == F.col("run_at"), F.col("first_records")).otherwise(0)
     return (
-        months_due(loads.select("run_at").distinct(), first_month)
-        .join(firsts, list(MONTH), "left")
+        _months_due(loads.select("run_at").distinct(), first_month)
+        .join(first_loads, list(MONTH), "left")
         .where("first_run IS NULL OR first_run >= run_at")
-        .selectExpr("run_at", *MONTH, "if(first_run = run_at, first_records, 0) AS rows_added")
-    )
-
-
-def reconcile_layers(raw: DataFrame, known: Dimensions) -> DataFrame:
-    """Per month, how many bronze records reach staging, the fact and each mart. ``known`` lists each code once."""
-    fate = f"""CASE
-        WHEN NOT {staging.IS_USABLE} THEN 'dropped'
-        WHEN {staging.IS_COMPLETED} THEN 'fact'
-        WHEN {staging.IS_DISRUPTED} THEN 'disrupted'
-        ELSE 'unclassified'
-    END AS fate"""
-    counts = staging.rename_flights(raw).groupBy(*MONTH, F.expr(fate), *(role.code for role in ROLES)).count()
-    for role in ROLES:
-        codes = known(role.dimension).selectExpr(f"{role.dimension.code} AS {role.code}", f"true AS {role.name}_known")
-        counts = counts.join(codes, role.code, "left")
-    layers = {
-        "raw_rows": "true",
-        "staged_rows": "fate <> 'dropped'",
-        "fact_rows": "fate = 'fact'",
-        "disrupted_rows": "fate = 'disrupted'",
-        "unclassified_rows": "fate = 'unclassified'",
-        "carrier_mart_flights": "fate = 'fact' AND carrier_known",
-        "route_mart_flights": "fate = 'fact' AND origin_known AND dest_known",
-    }
-    return counts.groupBy(*MONTH).agg(*exprs(*_counted_where(layers)))
-
-
-def unmatched_codes(flights: DataFrame, known: Dimensions) -> DataFrame:
-    """The codes that flights use but the dimensions lack, per role, with their weight and period of use."""
-    usage = exprs("count(*) AS flights", "min(fl_date) AS first_date", "max(fl_date) AS last_date")
-    used = checkpoint(_codes_by_role(flights, "fl_date").groupBy(*_ROLE_CODE).agg(*usage))
-    all_flights = used.where(F.col("code_role") == ROLES[0].name).selectExpr("sum(flights)").scalar()
-    share = (F.col("flights") / all_flights).alias("share")
-    unknown = used.join(_listings_by_role(known), _ROLE_CODE, "left_anti")
-    return unknown.select(*_ROLE_CODE, "flights", share, "first_date", "last_date")
-
-
-def as_of_coverage(flights: DataFrame, published: Dimensions) -> DataFrame:
-    """Per month and role, how many flights would keep, change or lose their key in a point-in-time fact.
-
-    A code's versions leave no gaps, so the start of its first and of its current one decide this.
-    """
-    spans = (
-        _listings_by_role(published, "valid_from", "valid_to")
-        .groupBy(*_ROLE_CODE)
-        .agg(*exprs("min(valid_from) AS first_from", "max(valid_from) AS current_from", "max(valid_to) AS last_to"))
+        .select("run_at", *MONTH, rows_added.alias("rows_added"))
     )
-    daily = _codes_by_role(flights, *MONTH, "fl_date").groupBy(*MONTH, "fl_date", *_ROLE_CODE).count()
-    moment = utc_midnight("fl_date")
-    outcomes = {
-        "same_version": f"{moment} >= current_from AND {moment} < last_to",
-        "other_version": f"{moment} >= first_from AND {moment} < current_from",
-        "before_history": f"{moment} < first_from OR {moment} >= last_to",
-        "unknown_code": "first_from IS NULL",
-    }
-    return daily.join(spans, _ROLE_CODE, "left").groupBy(*MONTH, "code_role").agg(*exprs(*_counted_where(outcomes)))
-
-
-def _counted_where(conditions: Mapping[str, str]) -> list[str]:
-    return aliased({name: f"sum(if({condition}, `count`, 0))" for name, condition in conditions.items()})
 
 
-def _codes_by_role(flights: DataFrame, *also: str) -> DataFrame:
-    codes = listed(f"'{role.name}', {role.code}" for role in ROLES)
-    return flights.selectExpr(f"stack({len(ROLES)}, {codes}) AS (code_role, code)", *also)
-
-
-def _listings_by_role(dimensions: Dimensions, *also: str) -> DataFrame:
-    listings = []
-    for dimension in (CARRIERS, AIRPORTS):
-        roles = listed(f"'{role.name}'" for role in ROLES if role.dimension is dimension)
-        columns = (f"explode(array({roles})) AS code_role", f"{dimension.code} AS code", *also)
-        listings.append(dimensions(dimension).selectExpr(*columns))
-    return stacked(listings)
+def _months_due(runs: DataFrame, first_month: date) -> DataFrame:
+    """For each ``run_at``, every month from the first through the run's own in UTC."""
+    first, today = F.lit(first_month.replace(day=1)), utc_clock("run_at").cast("date")
+    months = F.explode(F.sequence(first, today, F.expr("INTERVAL 1 MONTH")))
+    due = runs.where(today >= first).withColumn("due", months)
+    return due.select("run_at", F.year("due"), F.month("due")).toDF("run_at", *MONTH)

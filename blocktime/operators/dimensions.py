@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import END_OF_TIME, utc_text
-from blocktime.functions.sql import exprs, listed
+from blocktime.functions.clock import END_OF_TIME, utc_literal, utc_text
 from blocktime.operators import staging
 
 
@@ -18,7 +17,8 @@ class Dimension:
     """How a hand-kept lookup becomes a dimension.
 
     A change in a ``tracked`` attribute opens a new version; the others keep the values that the
-    version opened with. ``preference`` orders the rows that share a code in one extract.
+    version opened with. Of the rows that share a code in one extract, the first in the ascending
+    order of the SQL expressions in ``preference`` is taken.
     """
 
     name: str
@@ -61,20 +61,14 @@ CARRIERS = Dimension(
     surrogate_key="carrier_sk",
     attributes=("carrier_name", "country", "active"),
     tracked=("carrier_name", "country", "active"),
-    preference=("active <=> 'Y' DESC", "carrier_name", "country", "active"),
+    preference=("active IS DISTINCT FROM 'Y'", "carrier_name", "country", "active"),
     clean=staging.clean_carriers,
 )
 
 
-def _first_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each group. Spark applies this limit on the map side too, so hot groups shrink early."""
-    place = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)}) AS _place"
-    return rows.selectExpr("*", place).where("_place = 1")
-
-
 def stage_airports(lookup: DataFrame) -> DataFrame:
     """The airports of the newest extract. Repeated rows and shared codes all stay."""
-    return AIRPORTS.clean(staging.newest_extract(lookup)).selectExpr(*AIRPORTS.columns)
+    return AIRPORTS.clean(staging.newest_extract(lookup)).select(*AIRPORTS.columns)
 
 
 def stage_carriers(lookup: DataFrame) -> DataFrame:
@@ -87,8 +81,7 @@ def last_listed(lookup: DataFrame, dimension: Dimension) -> DataFrame:
 
     These equal the current version's, so work that needs no surrogate keys can skip the history.
     """
-    chosen = _first_of(dimension.clean(lookup), [dimension.code], ["extracted_at DESC", *dimension.preference])
-    return chosen.selectExpr(dimension.code, *dimension.tracked)
+    return _preferred_rows(lookup, dimension, [dimension.code]).select(dimension.code, *dimension.tracked)
 
 
 def known_codes(lookup: DataFrame, dimension: Dimension) -> DataFrame:
@@ -100,60 +93,84 @@ def repeated_codes(lookup: DataFrame, dimension: Dimension) -> DataFrame:
     """Codes listed more than once in an extract, with their numbers of rows and of distinct owners."""
     return (
         dimension.clean(lookup)
-        .groupBy("extracted_at", dimension.code)
-        .agg(*exprs("count(*) AS n_records", "count(DISTINCT entity_id) AS n_entities"))
+        .groupBy("extracted_at", F.col(dimension.code).alias("code"))
+        .agg(F.count("*").alias("n_records"), F.count_distinct("entity_id").alias("n_entities"))
         .where("n_records > 1")
-        .selectExpr(
-            f"'{dimension.name}' AS lookup_name", "extracted_at", f"{dimension.code} AS code", "n_records", "n_entities"
-        )
+        .select(F.lit(dimension.name).alias("lookup_name"), "*")
     )
 
 
-def extracts_after(history: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The extracts taken after the history's last change; earlier ones are already part of it."""
-    last_change = history.selectExpr("max(valid_from)").scalar()
-    return lookup.where(F.coalesce(F.col("extracted_at") > last_change, F.lit(True)))
-
-
 def merge_extracts(history: DataFrame | None, lookup: DataFrame, dimension: Dimension) -> DataFrame:
     """Merge any number of extracts into a history, as if one after the other.
 
     Stored versions and extract rows are both sightings of a code at a time. A sighting that differs
     from the one before it opens a version, which lasts until the next one opens. A code that an
-    extract lacks has no sighting there, so its version stays open.
+    extract lacks has no sighting there, so its version stays open. Extracts taken up to the
+    history's last change are already part of it, and are skipped.
     """
     if history is not None:
-        lookup = extracts_after(history, lookup)
-    chosen = _first_of(dimension.clean(lookup), [dimension.code, "extracted_at"], dimension.preference)
-    sightings = chosen.selectExpr(*dimension.columns, "extracted_at AS valid_from")
+        last_change = history.agg(F.max("valid_from")).scalar()
+        lookup = lookup.where(F.coalesce(F.col("extracted_at") > last_change, F.lit(True)))
+    listed = _preferred_rows(lookup, dimension, [dimension.code, "extracted_at"])
+    sightings = listed.select(*dimension.columns, F.col("extracted_at").alias("valid_from"))
     if history is not None:
         sightings = sightings.unionByName(history.drop("valid_to"))
 
-    timeline = f"OVER (PARTITION BY {dimension.code} ORDER BY valid_from)"
-    tracked = f"struct({listed(dimension.tracked)})"
+    timeline = Window.partitionBy(dimension.code).orderBy("valid_from")
+    tracked = F.struct(*dimension.tracked)
     return (
-        sightings.selectExpr("*", f"{tracked} <=> lag({tracked}) {timeline} AS unchanged")
+        sightings.withColumn("unchanged", tracked.eqNullSafe(F.lag(tracked).over(timeline)))
         .where("NOT unchanged")
-        .selectExpr(*dimension.columns, "valid_from", f"lead(valid_from) {timeline} AS valid_to")
+        .drop("unchanged")
+        .withColumn("valid_to", F.lead("valid_from").over(timeline))
     )
 
 
 def publish(history: DataFrame, dimension: Dimension) -> DataFrame:
     """Every version with a surrogate key that later extracts never change, closed bounds and a current flag."""
-    return history.selectExpr(
-        f"md5(concat({dimension.code}, '-', {utc_text('valid_from')})) AS {dimension.surrogate_key}",
+    return history.select(
+        F.md5(F.concat_ws("-", dimension.code, utc_text("valid_from"))).alias(dimension.surrogate_key),
         *dimension.columns,
         "valid_from",
-        f"coalesce(valid_to, {END_OF_TIME}) AS valid_to",
-        "valid_to IS NULL AS is_current",
+        F.coalesce("valid_to", utc_literal(END_OF_TIME)).alias("valid_to"),
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
 def with_text_bounds(versions: DataFrame) -> DataFrame:
     """A dimension with its bounds as UTC text, for clients whose timestamps end before the year 9999."""
-    return versions.withColumns({bound: F.expr(utc_text(bound)) for bound in ("valid_from", "valid_to")})
+    return versions.withColumns({bound: utc_text(bound) for bound in ("valid_from", "valid_to")})
 
 
 def multi_version_codes(history: DataFrame, dimension: Dimension) -> DataFrame:
     """The codes whose tracked attributes have changed, with their number of versions."""
-    return history.groupBy(dimension.code).agg(F.expr("count(*) AS version_count")).where("version_count > 1")
+    return history.groupBy(dimension.code).agg(F.count("*").alias("version_count")).where("version_count > 1")
+
+
+def changed_attributes(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Why each later version was opened: one row per tracked attribute that changed, with both values."""
+    timeline = Window.partitionBy(dimension.code).orderBy("valid_from")
+    comparisons = [
+        F.struct(F.lit(name).alias("attribute"), F.col("before")[name].alias("old_value"), F.col(name).alias("new_value"))
+        for name in dimension.tracked
+    ]
+    return (
+        history.withColumn("before", F.lag(F.struct(*dimension.tracked)).over(timeline))
+        .where("before IS NOT NULL")
+        .select(
+            F.lit(dimension.name).alias("lookup_name"),
+            F.col(dimension.code).alias("code"),
+            F.col("valid_from").alias("changed_at"),
+            F.inline(F.array(*comparisons)),
+        )
+        .where("old_value IS DISTINCT FROM new_value")
+    )
+
+
+def _preferred_rows(lookup: DataFrame, dimension: Dimension, per: Sequence[str]) -> DataFrame:
+    """The preferred row of the latest extract in each group of cleaned rows.
+
+    Spark applies such a limit before the shuffle too, so a code with very many rows makes no large task.
+    """
+    ranking = Window.partitionBy(*per).orderBy(F.desc("extracted_at"), *map(F.expr, dimension.preference))
+    return dimension.clean(lookup).withColumn("place", F.row_number().over(ranking)).where("place = 1")

@@ -6,16 +6,15 @@ preceding *flights*. :mod:`blocktime.operators.trailing_days` has their counterp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import DEP_HOUR
-from blocktime.functions.frames import mean_of_preceding
-from blocktime.functions.measures import IS_DELAYED
-from blocktime.functions.sql import aliased, listed
+from blocktime.functions.clock import hour_of
+from blocktime.functions.measures import is_delayed
+from blocktime.functions.windows import mean_of_preceding, sums_are_exact
 from blocktime.operators.joins import Lookup, join_null_safe
 from blocktime.operators.slices import Ordering, Slices, plan_slices
 
@@ -24,11 +23,9 @@ AS_FLOWN = ("fl_date", "dep_time", "flight_id")
 AS_SCHEDULED = ("fl_date", "crs_dep_time", "flight_id")
 
 # Days of the week count from Monday as 1.
-CALENDAR_FLAGS = {
-    "is_weekend": "coalesce(day_of_week IN (6, 7), false)",
-    "is_holiday_season": "coalesce(flight_month IN (11, 12), false)",
-}
-LABEL = "arr_delay_15plus"
+WEEKEND_DAYS = (6, 7)
+HOLIDAY_MONTHS = (11, 12)
+
 WINDOW_FEATURES = (
     "prev_flight_arr_delay",
     "origin_hourly_avg_delay_30d",
@@ -36,7 +33,9 @@ WINDOW_FEATURES = (
     "carrier_90d_avg_delay",
     "route_90d_avg_delay",
 )
+CALENDAR_FLAGS = ("is_weekend", "is_holiday_season")
 FEATURES = (*WINDOW_FEATURES, *CALENDAR_FLAGS)
+LABEL = "arr_delay_15plus"
 
 # The staged columns that the window features are computed from.
 WINDOW_INPUTS = (
@@ -52,91 +51,118 @@ WINDOW_INPUTS = (
     "arr_delay",
 )
 
+_HOURLY_COUNT = "origin_hourly_flight_count"
+_ORIGIN_HOUR = ("origin", "dep_hour")
+_ORIGIN_HOUR_DATE = (*_ORIGIN_HOUR, "fl_date")
+
 
 @dataclass(frozen=True)
 class LookBack:
-    """A feature: the mean of ``value`` over the flights that precede one in an ordering."""
+    """A feature: the mean of the column ``value`` over the flights that precede one in an ordering."""
 
     name: str
     value: str
     ordering: Ordering
 
-    def over(self, window: str) -> str:
+    def over(self, window: WindowSpec, exact_sums: bool = False) -> Column:
+        """The feature over a window that follows its ordering."""
         if self.ordering.reach == 1:
-            return f"lag({self.value}) OVER ({window}) AS {self.name}"
-        return f"{mean_of_preceding(self.value, window, 'ROWS', self.ordering.reach)} AS {self.name}"
+            return F.lag(self.value).over(window)
+        return mean_of_preceding(self.value, window, self.ordering.reach, exact_sums)
 
 
 PREVIOUS_LEG = LookBack("prev_flight_arr_delay", "arr_delay", Ordering(("tail_number",), AS_FLOWN, 1))
-CONGESTION = LookBack("origin_hourly_avg_delay_30d", "dep_delay", Ordering(("origin", "dep_hour"), AS_SCHEDULED, 30))
+CONGESTION = LookBack("origin_hourly_avg_delay_30d", "dep_delay", Ordering(_ORIGIN_HOUR, AS_SCHEDULED, 30))
 ROUTE_HISTORY = LookBack("route_90d_avg_delay", "arr_delay", Ordering(("origin", "dest"), AS_SCHEDULED, 90))
 CARRIER_HISTORY = LookBack("carrier_90d_avg_delay", "arr_delay", Ordering(("carrier_code",), AS_SCHEDULED, 90))
 # Carriers come last: that leaves long runs of rows in date order, which suits writing by month.
 LOOK_BACKS = (PREVIOUS_LEG, CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
 
+ExtraColumns = Callable[[LookBack, WindowSpec], Mapping[str, Column]]
+
+
+def enrich(flights: DataFrame) -> DataFrame:
+    """Completed flights with all seven features and the label, still one row per flight."""
+    # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
+    others = [column for column in flights.columns if column not in WINDOW_INPUTS]
+    packed = flights.select(*WINDOW_INPUTS, F.struct(*others).alias("_others"))
+    unpacked = with_window_features(packed).select("*", "_others.*")
+    return with_flags(unpacked).select(*flights.columns, *FEATURES, LABEL)
+
 
 def with_dep_hour(flights: DataFrame) -> DataFrame:
-    """Add the scheduled departure hour: 1759 is hour 17, and 2400 is hour 24."""
-    return flights.withColumn("dep_hour", F.expr(DEP_HOUR))
+    """Add the scheduled departure hour as ``dep_hour``."""
+    return flights.withColumn("dep_hour", hour_of("crs_dep_time"))
 
 
 def with_flags(flights: DataFrame) -> DataFrame:
     """Add the two calendar flags and the delay label, each false where its input is null."""
-    return flights.selectExpr("*", *aliased({**CALENDAR_FLAGS, LABEL: IS_DELAYED}))
+
+    def is_one_of(column: str, values: Sequence[int]) -> Column:
+        return F.coalesce(F.col(column).isin(*values), F.lit(False))
+
+    return flights.withColumns(
+        {
+            "is_weekend": is_one_of("day_of_week", WEEKEND_DAYS),
+            "is_holiday_season": is_one_of("flight_month", HOLIDAY_MONTHS),
+            LABEL: is_delayed(),
+        }
+    )
 
 
 def with_look_back(flights: DataFrame, feature: LookBack) -> DataFrame:
     """Add a single look-back feature to completed flights, in one shuffle."""
     hourly = with_dep_hour(flights)
-    [slices] = plan_slices(hourly, feature.ordering)
-    return slices.gather(slices.spread(hourly).selectExpr("*", feature.over(slices.window))).drop("dep_hour")
+    [(slices, column)] = _plan(hourly, [feature])
+    return slices.with_columns(hourly, {feature.name: column}).drop("dep_hour")
 
 
 def with_hourly_count(flights: DataFrame) -> DataFrame:
     """Add only the number of flights that share a flight's origin, date and scheduled hour."""
-    hourly, slot = with_dep_hour(flights), (*CONGESTION.ordering.keys, "fl_date")
-    counts = hourly.groupBy(*slot).agg(F.expr("count(*) AS origin_hourly_flight_count"))
-    return Lookup(counts, slot).attach(hourly).drop("dep_hour")
+    hourly = with_dep_hour(flights)
+    counts = hourly.groupBy(*_ORIGIN_HOUR_DATE).agg(F.count("*").alias(_HOURLY_COUNT))
+    return Lookup.of(counts, _ORIGIN_HOUR_DATE).attach(hourly).drop("dep_hour")
 
 
-def with_window_features(
-    flights: DataFrame, also: Callable[[LookBack, str], Sequence[str]] = lambda feature, window: ()
-) -> DataFrame:
+def with_window_features(flights: DataFrame, extra_columns: ExtraColumns | None = None) -> DataFrame:
     """Add all five window features to completed flights, in four shuffles.
 
-    ``also`` gives further expressions to compute over each feature's window, at no further shuffle.
+    ``extra_columns`` gives further columns to compute over each feature's window, at no further shuffle.
     """
     rows = hourly = with_dep_hour(flights)
-    plans = plan_slices(hourly, *(feature.ordering for feature in LOOK_BACKS))
-    for feature, slices in zip(LOOK_BACKS, plans, strict=True):
-        rows = slices.spread(rows).selectExpr("*", feature.over(slices.window), *also(feature, slices.window))
+    for feature, (slices, column) in zip(LOOK_BACKS, _plan(hourly, LOOK_BACKS), strict=True):
+        extras = extra_columns(feature, slices.window) if extra_columns else {}
+        rows = slices.spread(rows).withColumns({feature.name: column, **extras})
         if feature is CONGESTION:
             rows = _count_within_slices(rows, slices, hourly)
         rows = slices.gather(rows)
     return rows.drop("dep_hour")
 
 
+def _plan(flights: DataFrame, look_backs: Sequence[LookBack]) -> list[tuple[Slices, Column]]:
+    """For each feature, how to slice the flights and the column to compute over those slices."""
+    [(row_count, *exact)] = flights.agg(F.count("*"), *(sums_are_exact(each.value) for each in look_backs)).collect()
+    plans = plan_slices(flights, *(each.ordering for each in look_backs), row_count=row_count)
+    return [
+        (slices, feature.over(slices.window, exact_sums))
+        for feature, slices, exact_sums in zip(look_backs, plans, exact, strict=True)
+    ]
+
+
 def _count_within_slices(spread: DataFrame, slices: Slices, flights: DataFrame) -> DataFrame:
-    """Count each origin's flights per date and hour within the slices of the congestion window.
+    """Count each origin's flights per date and hour, reusing the shuffle and sort of the congestion window.
 
     A date lies within one slice unless a cut falls on it. Only those dates, at most one per cut, are
     counted separately and broadcast.
     """
-    in_slice = f"count(*) OVER (PARTITION BY {listed(slices.partition)}, fl_date)"
+    in_slice = F.count("*").over(Window.partitionBy(*slices.partition, "fl_date"))
     if slices.cuts is None:
-        return spread.selectExpr("*", f"{in_slice} AS origin_hourly_flight_count")
-    slot = (*slices.ordering.keys, "fl_date")
-    on_cut_dates = join_null_safe(flights, F.broadcast(slices.first_rows().select(*slot)), slot, "left_semi")
-    totals = on_cut_dates.groupBy(*slot).agg(F.expr("count(*) AS _across_slices"))
-    return join_null_safe(spread, F.broadcast(totals), slot).selectExpr(
-        "* EXCEPT (_across_slices)", f"coalesce(_across_slices, {in_slice}) AS origin_hourly_flight_count"
+        return spread.withColumn(_HOURLY_COUNT, in_slice)
+    cut_dates = F.broadcast(slices.first_rows().select(*_ORIGIN_HOUR_DATE))
+    across_slices = (
+        join_null_safe(flights, cut_dates, _ORIGIN_HOUR_DATE, "left_semi")
+        .groupBy(*_ORIGIN_HOUR_DATE)
+        .agg(F.count("*").alias(_HOURLY_COUNT))
     )
-
-
-def enrich(flights: DataFrame) -> DataFrame:
-    """Completed flights with all seven features and the label, still one row per flight."""
-    # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
-    others = [column for column in flights.columns if column not in WINDOW_INPUTS]
-    packed = flights.selectExpr(*WINDOW_INPUTS, f"struct({listed(others)}) AS _others")
-    unpacked = with_window_features(packed).selectExpr("*", "_others.*")
-    return with_flags(unpacked).selectExpr(*flights.columns, *FEATURES, LABEL)
+    counted = join_null_safe(spread, F.broadcast(across_slices), _ORIGIN_HOUR_DATE)
+    return counted.withColumn(_HOURLY_COUNT, F.coalesce(_HOURLY_COUNT, in_slice))

@@ -3,86 +3,85 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import aliased
 from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, checkpoint, parallelism, setting
 
 # Salting aims at this many pieces per task, so that hashing them evens out the tasks.
 _PIECES_PER_TASK = 4
+_BYTES_PER_FIELD = 16
 
 
 def join_null_safe(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "true"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
     """Equi-join on ``keys`` with null matching null, keeping the key columns of ``rows``."""
     twins = {key: f"_other_{key}" for key in keys}
-    matches = " AND ".join([*(f"{key} <=> {twin}" for key, twin in twins.items()), f"({condition})"])
-    return rows.join(other.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
-
-
-def bytes_in_memory(rows: DataFrame) -> int:
-    """The measured size of a frame of scalars and arrays of numbers."""
-    widths = [f"{8 * (len(rows.columns) + 1)}L"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            widths.append(f"coalesce(octet_length({name}) + 8, 0)")
-        elif kind.startswith("array"):
-            widths.append(f"coalesce(8 * array_size({name}) + 16, 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0]
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table with a bounded number of rows per key, computed and measured once.
+    """A table of scalars with few rows per key, whose size has been measured.
 
     Within ``spark.blocktime.maxBroadcastBytes`` it is broadcast, so the other side is not shuffled.
-    Beyond that the join shuffles, and the rows of each frequent key are dealt out over many tasks.
+    Beyond that the join shuffles, and each frequent key is salted to spread its rows over many tasks.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = checkpoint(table)
-        self.keys = tuple(keys)
-        self.fits_broadcast = bytes_in_memory(self.table) <= setting(table.sparkSession, MAX_BROADCAST_BYTES)
+    table: DataFrame
+    keys: tuple[str, ...]
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``table`` once and measure it."""
+        table = checkpoint(table)
+        texts = [name for name, kind in table.dtypes if kind == "string"]
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+        [[size]] = table.agg(F.sum(row_bytes)).collect()
+        return cls(table, tuple(keys), (size or 0) <= setting(table.sparkSession, MAX_BROADCAST_BYTES))
+
+    def select(self, new_names: Mapping[str, str]) -> Lookup:
+        """The lookup with only these columns, which include its keys, under their new names."""
+        table = self.table.select(*new_names).toDF(*new_names.values())
+        return replace(self, table=table, keys=tuple(new_names[key] for key in self.keys))
 
     def attach(
-        self,
-        rows: DataFrame,
-        columns: Mapping[str, str] | None = None,
-        how: str = "left",
-        condition: str = "true",
-        spread_by: str = "flight_id",
+        self, rows: DataFrame, how: str = "left", condition: Column | None = None, salt_by: str = "flight_id"
     ) -> DataFrame:
         """Join the table onto ``rows``, null matching null.
 
-        ``columns`` maps the names that columns have or get in ``rows`` to those in the table, keys
-        first. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows
-        the matches further. ``spread_by`` is a column of ``rows`` that varies within a key.
+        ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
+        matches further. ``salt_by`` is a column of ``rows`` that varies within a key.
         """
-        table, keys = self.table, self.keys
-        if columns:
-            table, keys = table.selectExpr(*aliased(columns)), tuple(columns)[: len(keys)]
         if self.fits_broadcast:
-            return join_null_safe(rows, F.broadcast(table), keys, how, condition)
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how, condition)
+
+        frequent = F.broadcast(_frequent_keys(rows, self.keys))
+        pieces = F.coalesce("_pieces", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return join_null_safe(side, frequent, self.keys).withColumn("_salt", salt).drop("_pieces")
 
-        pieces = F.broadcast(_pieces_of_frequent_keys(rows, keys))
-        dealt = join_null_safe(rows, pieces, keys).selectExpr(
-            "* EXCEPT (_pieces)", f"pmod(xxhash64({spread_by}), coalesce(_pieces, 1)) AS _piece"
-        )
-        copied = join_null_safe(table, pieces, keys).selectExpr(
-            "* EXCEPT (_pieces)", "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _piece"
-        )
-        return join_null_safe(dealt, copied.hint("merge"), (*keys, "_piece"), how, condition).drop("_piece")
+        dealt = salted(rows, F.pmod(F.xxhash64(salt_by), pieces))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return join_null_safe(dealt, copied.hint("merge"), (*self.keys, "_salt"), how, condition).drop("_salt")
 
 
-def _pieces_of_frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one piece should hold, and into how many pieces to deal each.
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one piece should hold, and the number of ``_pieces`` to split each into.
 
     A piece is at least a fixed share of all rows, so the number of such keys is bounded by the
     cluster's parallelism and not by the data.
     """
     spark = rows.sparkSession
-    piece_rows = max(setting(spark, MIN_SLICE_ROWS), rows.count() // (_PIECES_PER_TASK * parallelism(spark)))
-    frequent = rows.groupBy(*keys).count().where(f"`count` > {piece_rows}")
-    return checkpoint(frequent.selectExpr(*keys, f"ceil(`count` / {piece_rows}) AS _pieces"))
+    counts = checkpoint(rows.groupBy(*keys).count())
+    even_share = counts.agg(F.sum("count")).scalar() / (_PIECES_PER_TASK * parallelism(spark))
+    pieces = F.ceil(F.col("count") / F.greatest(even_share, F.lit(setting(spark, MIN_SLICE_ROWS))))
+    return checkpoint(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))

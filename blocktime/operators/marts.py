@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MONTH
 from blocktime.functions.measures import PUNCTUALITY
-from blocktime.functions.sql import exprs
 from blocktime.operators.star import CARRIER, DEST, ORIGIN, Star
 
 ROUTE_MONTH = ("origin", "dest", *MONTH)
@@ -32,13 +31,14 @@ def route_months(star: Star, names: Sequence[str] = ROUTE_MEASURES) -> DataFrame
 
 def monthly_delay_trend(carrier_mart: DataFrame) -> DataFrame:
     """The *sum* of the carriers' mean arrival delays per month number, years merged."""
-    return carrier_mart.groupBy("flight_month").agg(F.expr("sum(avg_arr_delay) AS sum_avg_arr_delay"))
+    return carrier_mart.groupBy("flight_month").agg(F.sum("avg_arr_delay").alias("sum_avg_arr_delay"))
 
 
 def route_summary(route_mart: DataFrame) -> DataFrame:
     """Each route's flights and the unweighted mean of its monthly mean delays."""
-    totals = exprs("avg(avg_arr_delay) AS avg_arr_delay", "sum(total_flights) AS total_flights")
-    return route_mart.groupBy("origin", "dest").agg(*totals)
+    return route_mart.groupBy("origin", "dest").agg(
+        F.avg("avg_arr_delay").alias("avg_arr_delay"), F.sum("total_flights").alias("total_flights")
+    )
 
 
 def worst_carriers(carrier_mart: DataFrame, year: int, top: int = 10) -> DataFrame:

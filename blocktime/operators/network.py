@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import DEP_HOUR, MONTH
+from blocktime.functions.clock import MONTH
+from blocktime.functions.frames import union_all
 from blocktime.functions.measures import DELAY_MINUTES, measures
-from blocktime.functions.sql import exprs, stacked
-from blocktime.session import checkpoint
-
-IS_ROUTE = "origin <> '' AND dest <> '' AND origin <> dest"
+from blocktime.operators.features import with_dep_hour
+from blocktime.session import checkpoint, local_frame, run_concurrently
 
 # Spark re-plans a query after each of its shuffles, so a long chain of steps is cut into short ones.
 _STEPS_PER_PLAN = 5
-# The node for the score that all airports get alike. No airport has an empty code.
-_EVERYONE = "''"
+# The node for the score that all airports get alike. No airport in a network has an empty code.
+_EVERYONE = ""
 
 
 def propagate(values: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
@@ -27,11 +25,13 @@ def propagate(values: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
     A link has a ``source``, a ``target``, a ``weight`` and an ``offset``. A target's new value is the
     sum over its links of the offset plus the weighted value of the source.
     """
+    from_source = F.col("source") == F.col("node")
+    to_target = F.col("target").alias("node")
+    received = F.sum(F.col("offset") + F.col("weight") * F.col("value")).alias("value")
     for done, links in enumerate(steps):
         if done and done % _STEPS_PER_PLAN == 0:
             values = checkpoint(values)
-        reached = links.join(values, F.expr("source = node"))
-        values = reached.groupBy(F.expr("target AS node")).agg(F.expr("sum(offset + weight * value) AS value"))
+        values = links.join(values, from_source).groupBy(to_target).agg(received)
     return values
 
 
@@ -42,36 +42,33 @@ def delay_influence(flights: DataFrame, iterations: int = 20, damping: float = 0
     node, which receives from the airports without late arrivals. That makes an iteration a single
     join and sum, with no separate total to compute in between.
     """
-    late = flights.where(f"{IS_ROUTE} AND arr_delay >= {DELAY_MINUTES}")
-    routes = checkpoint(late.groupBy("origin", "dest").agg(F.expr("sum(arr_delay) AS minutes")))
-    airports = checkpoint(
-        routes.selectExpr("stack(2, origin, minutes, 0d, dest, 0d, minutes) AS (node, sent, received)")
-        .groupBy("node")
-        .agg(*exprs("sum(sent) AS sent", "sum(received) AS received"))
+    late = _on_routes(flights).where(F.col("arr_delay") >= DELAY_MINUTES)
+    routes = checkpoint(late.groupBy("origin", "dest").agg(F.sum("arr_delay").alias("minutes")))
+    ends = union_all(
+        [routes.select("origin", "minutes").toDF("node", "sent"), routes.select("dest", "minutes").toDF("node", "received")]
     )
-    even = 1 / max(airports.count(), 1)
-
-    def links(rows: DataFrame, source: str, target: str, weight: str, offset: float = 0.0) -> DataFrame:
-        columns = (f"{target} AS target", f"double({weight}) AS weight", f"double({offset}) AS offset")
-        return rows.selectExpr(f"explode(array({source})) AS source", *columns)
+    airports = checkpoint(ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    even_share = 1 / max(airports.count(), 1)
 
-    shares = routes.join(airports, F.expr("dest = node"))
-    all_links = stacked(
+    everyone = F.lit(_EVERYONE)
+    both_parts = F.explode(F.array("node", everyone))
+    arrivals = routes.join(airports, F.col("dest") == F.col("node"))
+    links = union_all(
         [
-            links(shares, f"dest, {_EVERYONE}", "origin", f"{damping} * minutes / received"),
-            links(airports.where("received = 0"), f"node, {_EVERYONE}", _EVERYONE, f"{damping * even}"),
-            links(airports, _EVERYONE, _EVERYONE, "0", (1 - damping) * even * even),
+            _links(arrivals, both_parts, "origin", weight=damping * F.col("minutes") / F.col("received")),
+            _links(airports.where("received IS NULL"), both_parts, everyone, weight=damping * even_share),
+            _links(airports, everyone, everyone, offset=(1 - damping) * even_share**2),
         ]
     )
-    sums = exprs("sum(weight) AS weight", "sum(offset) AS offset")
-    step = checkpoint(all_links.groupBy("source", "target").agg(*sums))
-    start = flights.sparkSession.sql(f"SELECT {_EVERYONE} AS node, double({even}) AS value")
-    scores = checkpoint(propagate(start, [step] * iterations))
-    common = scores.where(f"node = {_EVERYONE}").select("value").scalar()
-    return airports.join(scores, "node", "left").select(
-        F.expr("node AS airport_code"),
-        (common + F.expr("coalesce(value, 0)")).alias("score"),
-        F.expr("sent AS delay_minutes_sent"),
+    step = checkpoint(links.groupBy("source", "target").sum("weight", "offset").toDF(*links.columns))
+    start = local_frame(flights.sparkSession, [(_EVERYONE, even_share)], "node string, value double")
+    parts = checkpoint(propagate(start, [step] * iterations))
+
+    common_part = parts.where(F.col("node") == everyone).select("value").scalar()
+    return airports.join(parts, "node", "left").select(
+        F.col("node").alias("airport_code"),
+        (common_part + F.coalesce("value", F.lit(0))).alias("score"),
+        F.coalesce("sent", F.lit(0)).alias("delay_minutes_sent"),
     )
 
 
@@ -81,25 +78,30 @@ def adjusted_carrier_shares(flights: DataFrame, iterations: int = 10) -> DataFra
     Fits ``delayed = carrier level + slot effect`` by backfitting: levels and effects are set in turn
     to the mean of what the other leaves unexplained, starting from no slot effects.
     """
-    slot = F.expr(f"struct(origin, {DEP_HOUR} AS dep_hour) AS slot")
-    cells = checkpoint(flights.groupBy("carrier_code", slot).agg(*measures("total_flights", "delayed_flights")))
-
-    def fit(target: str, given: str) -> DataFrame:
-        sizes = cells.groupBy(target).agg(F.expr("sum(total_flights) AS size"))
-        return checkpoint(
-            cells.join(sizes, target).selectExpr(
-                f"{given} AS source",
-                f"{target} AS target",
-                "-total_flights / size AS weight",
-                "delayed_flights / size AS offset",
-            )
-        )
+    cells = checkpoint(
+        with_dep_hour(flights)
+        .groupBy("carrier_code", "origin", "dep_hour")
+        .agg(*measures("total_flights", "delayed_flights"))
+        .withColumn("slot", F.struct("origin", "dep_hour"))
+    )
 
+    def refit(target: str, given: str) -> DataFrame:
+        sizes = cells.groupBy(target).agg(F.sum("total_flights").alias("size"))
+        weight, offset = -F.col("total_flights") / F.col("size"), F.col("delayed_flights") / F.col("size")
+        return checkpoint(_links(cells.join(sizes, target), given, target, weight, offset))
+
+    one_iteration = run_concurrently(
+        flights.sparkSession,
+        lambda: refit("slot", given="carrier_code"),
+        lambda: refit("carrier_code", given="slot"),
+    )
     carriers = cells.groupBy("carrier_code").agg(
-        *exprs("sum(total_flights) AS total_flights", "sum(delayed_flights) / sum(total_flights) AS pct_delayed")
+        F.sum("total_flights").alias("total_flights"),
+        (F.sum("delayed_flights") / F.sum("total_flights")).alias("pct_delayed"),
     )
-    first_levels = carriers.selectExpr("carrier_code AS node", "pct_delayed AS value")
-    levels = propagate(first_levels, [fit("slot", "carrier_code"), fit("carrier_code", "slot")] * (iterations - 1))
+    # Without slot effects a carrier's level is its plain share, which makes up the first iteration.
+    first_levels = carriers.select("carrier_code", "pct_delayed").toDF("node", "value")
+    levels = propagate(first_levels, one_iteration * (iterations - 1))
     return carriers.join(levels.toDF("carrier_code", "adjusted_pct_delayed"), "carrier_code")
 
 
@@ -108,14 +110,24 @@ def fewest_legs(flights: DataFrame, hub: str) -> DataFrame:
 
     A breadth-first search through the networks of all months at once, until none reaches anything new.
     """
-    flown = flights.where(IS_ROUTE).dropna(subset=MONTH)
-    routes = checkpoint(flown.select(*MONTH, "origin", "dest").distinct())
-    ends = routes.selectExpr(*MONTH, "explode(array(origin, dest)) AS airport_code")
+    routes = checkpoint(_on_routes(flights).dropna(subset=MONTH).select(*MONTH, "origin", "dest").distinct())
+    ends = routes.select(*MONTH, F.explode(F.array("origin", "dest")).alias("airport_code"))
     airports = ends.distinct().withColumn("legs", F.when(F.col("airport_code") == hub, 0))
-    for legs in count(1):
-        frontier = airports.where(f"legs = {legs - 1}").selectExpr(*MONTH, "airport_code AS origin")
-        onward = routes.join(frontier, [*MONTH, "origin"], "left_semi")
-        offers = airports.unionByName(onward.selectExpr(*MONTH, "dest AS airport_code", f"{legs} AS legs"))
-        airports = checkpoint(offers.groupBy(*MONTH, "airport_code").agg(F.expr("min(legs) AS legs")))
-        if airports.where(f"legs = {legs}").isEmpty():
+    onward, legs = routes.where(F.col("origin") == hub), 1
+    while True:
+        offers = airports.union(onward.select(*MONTH, "dest", F.lit(legs)))
+        airports = checkpoint(offers.groupBy(*MONTH, "airport_code").agg(F.min("legs").alias("legs")))
+        frontier = airports.where(F.col("legs") == legs).withColumnRenamed("airport_code", "origin")
+        if frontier.isEmpty():
             return airports
+        onward, legs = routes.join(frontier, [*MONTH, "origin"], "left_semi"), legs + 1
+
+
+def _on_routes(flights: DataFrame) -> DataFrame:
+    return flights.where("origin <> '' AND dest <> '' AND origin <> dest")
+
+
+def _links(
+    rows: DataFrame, source: Column | str, target: Column | str, weight: Column | float = 0.0, offset: Column | float = 0.0
+) -> DataFrame:
+    return rows.select(source, target, F.lit(weight), F.lit(offset)).toDF("source", "target", "weight", "offset")

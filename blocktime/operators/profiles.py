@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import MONTH
-from blocktime.functions.measures import DELAY_MINUTES, HAS_TAIL_NUMBER, HEADLINE, measures
-from blocktime.functions.sql import exprs, listed
+from blocktime.functions.clock import MONTH, month_flown
+from blocktime.functions.measures import DELAY_MINUTES, HEADLINE, measures
 from blocktime.operators.features import with_dep_hour, with_flags
-from blocktime.operators.staging import IS_DISRUPTED
+from blocktime.operators.staging import has_tail_number, is_disrupted
 from blocktime.session import checkpoint
 
 CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 SERVICE = ("carrier_code", "origin", "dest", "dep_hour")
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2_000
@@ -23,34 +23,37 @@ _SKETCH_BITS = 13
 
 def delay_causes(flights: DataFrame) -> DataFrame:
     """Each carrier's monthly delay minutes by reported cause, with the flights affected and the cause's share."""
-    sums = [f"sum({cause}_delay) AS {cause}_minutes" for cause in CAUSES]
-    counts = [f"count_if({cause}_delay > 0) AS {cause}_flights" for cause in CAUSES]
-    all_minutes = " + ".join(f"{cause}_minutes" for cause in CAUSES)
-    rows = [f"'{cause}', {cause}_minutes, {cause}_flights, try_divide({cause}_minutes, {all_minutes})" for cause in CAUSES]
-    unpivot = f"stack({len(rows)}, {listed(rows)}) AS (cause, delay_minutes, flights_affected, share)"
-    totals = flights.groupBy("carrier_code", *MONTH).agg(*exprs(*sums, *counts))
-    return totals.selectExpr("carrier_code", *MONTH, unpivot)
+    all_minutes = sum(F.sum(f"{cause}_delay") for cause in CAUSES)
+
+    def figures(cause: str) -> Column:
+        minutes = F.col(f"{cause}_delay")
+        return F.struct(
+            F.lit(cause).alias("cause"),
+            F.sum(minutes).alias("delay_minutes"),
+            F.count_if(minutes > 0).alias("flights_affected"),
+            F.try_divide(F.sum(minutes), all_minutes).alias("share"),
+        )
+
+    months = flights.groupBy("carrier_code", *MONTH).agg(F.array(*map(figures, CAUSES)).alias("causes"))
+    return months.select("carrier_code", *MONTH, F.inline("causes"))
 
 
 def disruption_rates(staged: DataFrame) -> DataFrame:
     """Cancellations and diversions per origin and month, with the most frequent reason for cancelling."""
-    reason = F.expr("if(cancelled, nullif(cancellation_code, ''), NULL) AS reason")
-    by_reason = staged.groupBy("origin", *MONTH, reason).agg(
-        *exprs(
-            "count(*) AS flights",
-            "count_if(cancelled) AS cancellations",
-            "count_if(diverted) AS diversions",
-            f"count_if({IS_DISRUPTED}) AS disruptions",
-        )
+    reason = F.when(F.col("cancelled"), F.nullif("cancellation_code", F.lit("")))
+    by_reason = staged.groupBy("origin", *MONTH, reason.alias("reason")).agg(
+        F.count("*").alias("flights"),
+        F.count_if("cancelled").alias("cancellations"),
+        F.count_if("diverted").alias("diversions"),
+        F.count_if(is_disrupted()).alias("disruptions"),
     )
+    most_frequent_first = F.struct(F.isnull("reason"), -F.col("flights"), "reason")
     return by_reason.groupBy("origin", *MONTH).agg(
-        *exprs(
-            "sum(flights) AS scheduled_flights",
-            "sum(cancellations) AS cancelled_flights",
-            "sum(diversions) AS diverted_flights",
-            "sum(disruptions) / sum(flights) AS disruption_rate",
-            "min_by(reason, struct(reason IS NULL, -flights, reason)) AS top_cancellation_code",
-        )
+        F.sum("flights").alias("scheduled_flights"),
+        F.sum("cancellations").alias("cancelled_flights"),
+        F.sum("diversions").alias("diverted_flights"),
+        (F.sum("disruptions") / F.sum("flights")).alias("disruption_rate"),
+        F.min_by("reason", most_frequent_first).alias("top_cancellation_code"),
     )
 
 
@@ -62,12 +65,13 @@ def calendar_profile(flights: DataFrame) -> DataFrame:
 
 def delay_percentiles(flights: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of arrival delay per carrier and month."""
-    percentiles = f"percentile_approx(arr_delay, array(0.5, 0.9, 0.99), {_PERCENTILE_ACCURACY}) AS p"
+    estimates = F.percentile_approx("arr_delay", list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
         flights.where("arr_delay IS NOT NULL")
         .groupBy("carrier_code", *MONTH)
-        .agg(*exprs("count(*) AS flights", percentiles))
-        .selectExpr("carrier_code", *MONTH, "flights", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
+        .agg(F.count("*").alias("flights"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", place) for place, name in enumerate(PERCENTILES)})
+        .drop("estimates")
     )
 
 
@@ -77,15 +81,15 @@ def distinct_aircraft(flights: DataFrame) -> DataFrame:
     Flights are sketched once, by month; the longer periods are unions of those sketches.
     """
     monthly = (
-        flights.where(f"origin IS NOT NULL AND {HAS_TAIL_NUMBER}")
-        .groupBy("origin", F.trunc("fl_date", "month").alias("month"))
-        .agg(*exprs("count(*) AS flights", f"hll_sketch_agg(tail_number, {_SKETCH_BITS}) AS tails"))
+        flights.where(F.col("origin").isNotNull() & has_tail_number())
+        .groupBy("origin", month_flown())
+        .agg(F.count("*").alias("flights"), F.hll_sketch_agg("tail_number", _SKETCH_BITS).alias("tails"))
     )
-    periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) AS period"
+    periods = F.array(F.date_format("fl_month", "yyyy-MM"), F.date_format("fl_month", "yyyy"), F.lit("all"))
     return (
-        monthly.selectExpr("*", periods)
+        monthly.withColumn("period", F.explode(periods))
         .groupBy("origin", "period")
-        .agg(*exprs("sum(flights) AS flights", "hll_sketch_estimate(hll_union_agg(tails)) AS aircraft"))
+        .agg(F.sum("flights").alias("flights"), F.hll_sketch_estimate(F.hll_union_agg("tails")).alias("aircraft"))
     )
 
 
@@ -94,7 +98,7 @@ def chronic_delays(flights: DataFrame, min_share: float = 0.001) -> DataFrame:
 
     The timetable bounds the number of counters, so exact counts cost no more than a sketch would.
     """
-    delayed = with_dep_hour(flights).where(f"arr_delay >= {DELAY_MINUTES}").dropna(subset=SERVICE)
-    counts = checkpoint(delayed.groupBy(*SERVICE).agg(F.expr("count(*) AS delayed_flights")))
-    all_delayed = counts.selectExpr("sum(delayed_flights)").scalar()
+    delayed = with_dep_hour(flights).where(F.col("arr_delay") >= DELAY_MINUTES).dropna(subset=SERVICE)
+    counts = checkpoint(delayed.groupBy(*SERVICE).agg(F.count("*").alias("delayed_flights")))
+    all_delayed = counts.agg(F.sum("delayed_flights")).scalar()
     return counts.where(F.col("delayed_flights") / all_delayed >= min_share)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import operator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import identifier, listed, stacked, text_literal
+from blocktime.functions.frames import quoted, union_all
 
 CHECK_NAMES = ("not_null", "unique", "accepted_range")
 SEVERITIES = ("warn", "error")
@@ -23,7 +26,7 @@ class Check:
     name: str
     severity: str = "error"
     min_value: float = 0.0
-    max_value: float = float("inf")
+    max_value: float = math.inf
 
     def __post_init__(self) -> None:
         if self.name not in CHECK_NAMES or self.severity not in SEVERITIES:
@@ -34,74 +37,77 @@ class Check:
         """Whether a row passes or fails on its own."""
         return self.name != "unique"
 
-    @property
-    def fails(self) -> str:
-        """The condition under which a row fails a per-row check."""
-        column = identifier(self.column)
-        if self.name == "not_null":
-            return f"{column} IS NULL"
-        return f"{column} NOT BETWEEN double('{self.min_value}') AND double('{self.max_value}')"
+    def fails(self) -> Column:
+        """Whether a row fails a per-row check."""
+        value = F.col(quoted(self.column))
+        return value.isNull() if self.name == "not_null" else ~value.between(self.min_value, self.max_value)
+
+    def labels(self) -> list[Column]:
+        """The columns that name this check in a result."""
+        names = {"table_name": self.table, "column_name": self.column, "check_name": self.name, "severity": self.severity}
+        return [F.lit(value).alias(name) for name, value in names.items()]
 
 
 # The airport list is kept by hand and lacks a few small airports, so missing airport keys only warn.
-WAREHOUSE_CHECKS = (
+FACT_CHECKS = (
     Check("fct_flights", "origin_airport_sk", "not_null", "warn"),
     Check("fct_flights", "dest_airport_sk", "not_null", "warn"),
     Check("fct_flights", "air_time", "accepted_range"),
     Check("fct_flights", "distance", "accepted_range"),
+)
+WAREHOUSE_CHECKS = (
+    *FACT_CHECKS,
     Check("dim_airports", "airport_sk", "not_null"),
     Check("dim_airports", "airport_sk", "unique"),
     Check("dim_carriers", "carrier_sk", "not_null"),
     Check("dim_carriers", "carrier_sk", "unique"),
 )
-FACT_CHECKS = tuple(check for check in WAREHOUSE_CHECKS if check.table == "fct_flights")
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once in a column, with their number of rows."""
-    values = rows.selectExpr(f"{identifier(column)} AS value").where("value IS NOT NULL")
-    return values.groupBy("value").agg(F.expr("count(*) AS n_records")).where("n_records > 1")
+def run_checks(tables: Callable[[str], DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+    """One row per check with its number of failures and its status: ``pass``, ``warn`` or ``fail``.
+
+    A check of a column that the table lacks does not stop the others. It has no count and does not pass.
+    """
+    counts = []
+    for table in dict.fromkeys(check.table for check in checks):
+        counts += _count_failures(tables(table), [check for check in checks if check.table == table])
+    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
+    return union_all(counts).withColumn("status", status)
 
 
 def failing_rows(rows: DataFrame, key: str, checks: Sequence[Check]) -> DataFrame:
     """One row per row and per-row check that it fails, with the offending number if there is one."""
 
-    def verdict(check: Check) -> str:
-        value = identifier(check.column) if check.name == "accepted_range" else "NULL"
-        return listed([check.fails, *map(text_literal, (check.column, check.name, check.severity)), f"double({value})"])
-
-    verdicts = f"stack({len(checks)}, {listed(map(verdict, checks))})"
-    suspects = rows.where(" OR ".join(check.fails for check in checks))
-    judged = suspects.selectExpr(key, f"{verdicts} AS (failed, column_name, check_name, severity, bad_value)")
-    return judged.where("failed").drop("failed")
+    def verdict(check: Check) -> Column:
+        value = F.col(quoted(check.column)) if check.name == "accepted_range" else F.lit(None)
+        return F.struct(check.fails().alias("failed"), *check.labels(), value.cast("double").alias("bad_value"))
 
+    suspects = rows.where(reduce(operator.or_, (check.fails() for check in checks)))
+    verdicts = suspects.select(key, F.inline(F.array(*map(verdict, checks))))
+    return verdicts.where("failed").drop("failed", "table_name")
 
-def run_checks(tables: Callable[[str], DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per check with its number of failures and its status: ``pass``, ``warn`` or ``fail``.
 
-    A check of a column that the table lacks does not stop the others. It has no count and does not pass.
-    """
-
-    def results(rows: DataFrame, counts: dict[Check, str]) -> DataFrame:
-        cases = [
-            listed([*map(text_literal, (check.table, check.column, check.name, check.severity)), f"counts[{place}]"])
-            for place, check in enumerate(counts)
-        ]
-        return rows.selectExpr(f"array({listed(counts.values())}) AS counts", "count(*)").selectExpr(
-            f"stack({len(cases)}, {listed(cases)}) AS (table_name, column_name, check_name, severity, failures)"
-        )
-
-    parts = []
-    for table in dict.fromkeys(check.table for check in checks):
-        rows, in_one_scan = tables(table), {}
-        for check in (check for check in checks if check.table == table):
-            if check.column not in rows.columns:
-                in_one_scan[check] = "bigint(NULL)"
-            elif check.is_per_row:
-                in_one_scan[check] = f"count_if({check.fails})"
-            else:
-                parts.append(results(repeated_values(rows, check.column), {check: "count(*)"}))
-        if in_one_scan:
-            parts.append(results(rows, in_one_scan))
-    status = "CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status"
-    return stacked(parts).selectExpr("*", status)
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values that occur more than once in a column, with their number of rows."""
+    values = rows.select(F.col(quoted(column)).alias("value")).where("value IS NOT NULL")
+    return values.groupBy("value").agg(F.count("*").alias("n_records")).where("n_records > 1")
+
+
+def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """The failures of one table's checks. All per-row checks share a scan; each ``unique`` needs a shuffle."""
+    in_one_scan = {}
+    for check in checks:
+        if check.column not in rows.columns:
+            in_one_scan[check] = F.max(F.lit(None).cast("bigint"))
+        elif check.is_per_row:
+            in_one_scan[check] = F.count_if(check.fails())
+        else:
+            yield _one_row_per_check(repeated_values(rows, check.column), {check: F.count("*")})
+    if in_one_scan:
+        yield _one_row_per_check(rows, in_one_scan)
+
+
+def _one_row_per_check(rows: DataFrame, aggregates: Mapping[Check, Column]) -> DataFrame:
+    results = [F.struct(*check.labels(), failures.alias("failures")) for check, failures in aggregates.items()]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.frames import union_all
 from blocktime.functions.measures import HEADLINE, SEVERE_MINUTES, merged_measures
-from blocktime.functions.sql import stacked
 from blocktime.operators import marts
 from blocktime.operators.star import CARRIER, DEST, ORIGIN, Star
 
@@ -25,30 +25,35 @@ def carrier_ranking(star: Star) -> DataFrame:
 
 def airport_traffic(star: Star) -> DataFrame:
     """The headline measures of each airport's departures, and its number of arrivals, from one scan."""
-    ends = star.partial_totals(("origin", "dest"), HEADLINE).selectExpr(
-        "*", "stack(2, true, origin, false, dest) AS (departing, airport_code)"
-    )
-    [arrivals] = merged_measures("total_flights", where="NOT departing")
-    return ends.groupBy("airport_code").agg(
-        *merged_measures(*HEADLINE, where="departing"), arrivals.alias("flights_to_destination")
-    )
+    ends = ["origin", "dest"]
+    routes = star.partial_totals(ends, HEADLINE)
+    at_both_ends = routes.unpivot(routes.drop(*ends).columns, ends, "end", "airport_code")
+    departures = merged_measures(*HEADLINE, where=F.col("end") == "origin")
+    [arrivals] = merged_measures("total_flights", where=F.col("end") == "dest")
+    return at_both_ends.groupBy("airport_code").agg(*departures, arrivals.alias("flights_to_destination"))
 
 
 def selector_values(flights: DataFrame, carrier_versions: DataFrame) -> DataFrame:
     """What the two selectors offer: the months flown, and every name that a carrier ever had."""
-    months = flights.select("flight_month").distinct()
-    names = carrier_versions.select("carrier_name").distinct()
-    return stacked(
-        values.selectExpr(f"'{column}' AS slicer", f"string({column}) AS slicer_value")
-        for column, values in (("flight_month", months), ("carrier_name", names))
-    )
+
+    def choices(rows: DataFrame, column: str) -> DataFrame:
+        values = rows.select(column).distinct()
+        return values.select(F.lit(column).alias("slicer"), F.col(column).cast("string").alias("slicer_value"))
+
+    return choices(flights, "flight_month").unionByName(choices(carrier_versions, "carrier_name"))
 
 
 def headline_grid(star: Star) -> DataFrame:
     """The headline measures for every single choice of month and carrier name, and for no choice."""
     choices = ("flight_month", "carrier_name")
-    grain = F.expr("array('month_carrier', 'month', 'carrier', 'all')[int(grouping_id())] AS grain")
-    grid = star.partial_totals(choices, HEADLINE).cube(*choices).agg(grain, *merged_measures(*HEADLINE))
+    any_month, any_carrier = (F.grouping(choice) == 1 for choice in choices)
+    grain = (
+        F.when(any_month & any_carrier, "all")
+        .when(any_month, "carrier")
+        .when(any_carrier, "month")
+        .otherwise("month_carrier")
+    )
+    grid = star.partial_totals(choices, HEADLINE).cube(*choices).agg(grain.alias("grain"), *merged_measures(*HEADLINE))
     return grid.select("grain", *choices, *HEADLINE)
 
 
@@ -73,7 +78,7 @@ def dashboard_page(
         "trend": marts.monthly_delay_trend(carrier_mart).withColumnRenamed("sum_avg_arr_delay", "avg_arr_delay"),
         "route": marts.route_summary(route_mart),
     }
-    page = stacked(rows.withColumn("visual", F.lit(visual)) for visual, rows in visuals.items())
+    page = union_all(rows.withColumn("visual", F.lit(visual)) for visual, rows in visuals.items())
     return page.select("visual", "carrier_name", "flight_month", "origin", "dest", *HEADLINE)
 
 

@@ -2,56 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import aliased, exprs, listed
+from blocktime.functions.windows import so_far
 from blocktime.operators.features import FEATURES, LABEL
+from blocktime.session import local_frame
 
 
 def separation(scored: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: counts, the area under the ROC curve, the correlation and the Brier score.
 
-    ``scored`` has a non-null ``score`` and the delay label. Equal scores are counted together first,
-    so a frequent one is no hot key. The distinct scores are then cut into ranges; pairs of flights
-    are counted within each range, and across ranges from their totals alone.
+    ``scored`` has a non-null ``score`` and the delay label. The area is the share of ``wins`` among
+    all pairs of a late and another flight: the late one scores higher, a tie counting half. No pair
+    is ever formed. Equal scores are counted together first, so a frequent one is no hot key. The
+    distinct scores are then cut into ranges; wins are counted within each range by a running sum,
+    and across ranges from their totals alone.
     """
-    counts = scored.groupBy(by, "score").agg(*exprs(f"count_if({LABEL}) AS late", f"count_if(NOT {LABEL}) AS other"))
-    ranged = counts.repartitionByRange(by, "score").withColumn("part", F.spark_partition_id())
-    beaten = f"sum(other) OVER (PARTITION BY {by}, part ORDER BY score ROWS UNBOUNDED PRECEDING) - other / 2"
+    late, other, score = F.col("late"), F.col("other"), F.col("score")
+    counts = scored.groupBy(by, "score").agg(F.count_if(LABEL).alias("late"), F.count_if(~F.col(LABEL)).alias("other"))
+
+    within_range = so_far(Window.partitionBy(by, "range").orderBy("score"))
     totals = {
-        "late": "sum(late)",
-        "other": "sum(other)",
-        "wins": "sum(late * beaten)",
-        "scores": "count(*)",
-        "late_sum": "sum(late * score)",
-        "score_sum": "sum((late + other) * score)",
-        "square_sum": "sum((late + other) * score * score)",
+        "late": late,
+        "other": other,
+        "wins": late * F.col("beaten"),
+        "distinct_scores": F.lit(1),
+        "late_sum": late * score,
+        "score_sum": (late + other) * score,
+        "square_sum": (late + other) * score * score,
     }
-    parts = ranged.selectExpr("*", f"{beaten} AS beaten").groupBy(by, "part").agg(*exprs(*aliased(totals)))
-    in_lower_parts = f"sum(other) OVER (PARTITION BY {by} ORDER BY part) - other"
+    ranges = (
+        counts.repartitionByRange(by, "score")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("beaten", F.sum(other).over(within_range) - other / 2)
+        .groupBy(by, "range")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    )
+
+    in_lower_ranges = F.sum(other).over(Window.partitionBy(by).orderBy("range")) - other
     groups = (
-        parts.withColumn("wins", F.expr(f"wins + double(late) * ({in_lower_parts})"))
+        ranges.withColumn("wins", F.col("wins") + late.cast("double") * in_lower_ranges)
         .groupBy(by)
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in totals), "sum(late + other) AS flights"))
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
-    covariance = "late_sum - score_sum * late / flights"
-    spreads = "(square_sum - score_sum * score_sum / flights) * late * other / flights"
-    return groups.selectExpr(
+
+    flights, late_sum, score_sum, square_sum = late + other, F.col("late_sum"), F.col("score_sum"), F.col("square_sum")
+    covariation = late_sum - score_sum * late / flights
+    variations = (square_sum - score_sum * score_sum / flights) * late * other / flights
+    return groups.select(
         by,
-        "flights",
-        "late AS delayed_flights",
-        "try_divide(wins, double(late) * other) AS auc",
-        f"if(scores > 1, try_divide({covariance}, sqrt({spreads})), NULL) AS correlation",
-        "(late - 2 * late_sum + square_sum) / flights AS brier",
+        flights.alias("flights"),
+        late.alias("delayed_flights"),
+        F.try_divide("wins", late.cast("double") * other).alias("auc"),
+        F.when(F.col("distinct_scores") > 1, F.try_divide(covariation, F.sqrt(variations))).alias("correlation"),
+        ((late - 2 * late_sum + square_sum) / flights).alias("brier"),
     )
 
 
 def feature_strength(enriched: DataFrame) -> DataFrame:
     """One row per feature: how well it alone tells delayed flights apart, where it is not null."""
-    pairs = listed(f"'{name}', double({name})" for name in FEATURES)
-    scored = enriched.selectExpr(f"stack({len(FEATURES)}, {pairs}) AS (feature, score)", LABEL)
-    measured = separation(scored.where("score IS NOT NULL"), "feature")
-    names = enriched.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
-    every_feature = names.join(measured, "feature", "left").fillna(0, ["flights", "delayed_flights"])
-    return every_feature.drop("brier")
+    numbers = enriched.select(LABEL, *(F.col(name).cast("double") for name in FEATURES))
+    scored = numbers.unpivot(LABEL, list(FEATURES), "feature", "score").where("score IS NOT NULL")
+    every_feature = local_frame(enriched.sparkSession, [(name,) for name in FEATURES], "feature string")
+    measured = every_feature.join(separation(scored, "feature").drop("brier"), "feature", "left")
+    return measured.fillna(0, ["flights", "delayed_flights"])

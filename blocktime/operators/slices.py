@@ -3,7 +3,12 @@
 A Spark window sends each key to one task, and two dozen carriers share all flights. So a large
 group is cut into *slices*: runs of consecutive rows, which are windowed independently. Each slice
 also gets a *lead-in*, copies of the rows just before it, which fill the frames of its first rows and
-are dropped afterwards. The rows are still shuffled only once.
+are dropped afterwards. The rows are still shuffled only once::
+
+    one group, in order    a b c d e f g h i j k l
+    slice 0                a b c d
+    slice 1                   (c d)e f g h
+    slice 2                           (g h)i j k l
 
 Cuts come from a sample but results do not depend on it. A slice starts at a sampled row, and its
 lead-in starts ``reach`` sampled rows earlier, so it always holds at least ``reach`` real rows. Cuts
@@ -12,15 +17,15 @@ use the full sort key, so even copies of one flight, or one very busy minute, ar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import listed
 from blocktime.operators.joins import join_null_safe
-from blocktime.session import MIN_SLICE_ROWS, checkpoint, parallelism, setting, side_by_side
+from blocktime.session import MIN_SLICE_ROWS, checkpoint, parallelism, run_concurrently, setting
 
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 65_536
@@ -37,12 +42,17 @@ class Ordering:
     order: tuple[str, ...]
     reach: int
 
+    @property
+    def window(self) -> WindowSpec:
+        """The plain window over whole groups."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
 
 @dataclass(frozen=True)
 class Slices:
     """How the groups of one ordering are cut. Without ``cuts`` every group is a single slice.
 
-    Call :meth:`spread`, compute columns over :attr:`window`, then call :meth:`gather`.
+    ``cuts`` has one row per large group, with the array ``_cuts`` of at most ``most_cuts`` elements.
     """
 
     ordering: Ordering
@@ -55,24 +65,35 @@ class Slices:
         return self.ordering.keys if self.cuts is None else (*self.ordering.keys, "_slice")
 
     @property
-    def window(self) -> str:
-        """The inside of an ``OVER (...)`` clause for spread rows."""
-        return f"PARTITION BY {listed(self.partition)} ORDER BY {listed(self.ordering.order)}"
+    def window(self) -> WindowSpec:
+        """The window over spread rows. Within the reach it gives what one over whole groups would."""
+        return Window.partitionBy(*self.partition).orderBy(*self.ordering.order)
+
+    def with_columns(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        """Add columns that are computed over :attr:`window`."""
+        return self.gather(self.spread(rows).withColumns(dict(columns)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice in ``_slice``, and add the copies marked ``_lead_in``."""
         if self.cuts is None:
             return rows
-        placed = join_null_safe(rows, F.broadcast(self.cuts), self.ordering.keys).selectExpr(
-            "*", f"struct({listed(self.ordering.order)}) AS _position", "0 AS _slice"
+        position, slice_no = F.col("_position"), F.col("_slice")
+        placed = join_null_safe(rows, F.broadcast(self.cuts), self.ordering.keys).withColumns(
+            {"_position": F.struct(*self.ordering.order), "_slice": F.lit(0)}
         )
         # A binary search for the number of cuts at or before the row, one projection per bit.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            step = f"if(get(_cuts, _slice + {2**bit - 1}).first_row <= _position, {2**bit}, 0)"
-            placed = placed.withColumn("_slice", F.expr(f"_slice + {step}"))
-        roles = "if(get(_cuts, _slice).lead_in <= _position, array(false, true), array(false))"
-        copied = placed.selectExpr("* EXCEPT (_cuts, _position)", f"explode({roles}) AS _lead_in")
-        return copied.withColumn("_slice", F.expr("_slice + int(_lead_in)"))
+            further = slice_no + 2**bit
+            is_reached = F.get("_cuts", further - 1)["first_row"] <= position
+            placed = placed.withColumn("_slice", F.when(is_reached, further).otherwise(slice_no))
+
+        leads_into_next = F.get("_cuts", slice_no)["lead_in"] <= position
+        copies = F.when(leads_into_next, F.lit([False, True])).otherwise(F.lit([False]))
+        return (
+            placed.withColumn("_lead_in", F.explode(copies))
+            .drop("_cuts", "_position")
+            .withColumn("_slice", slice_no + F.col("_lead_in").cast("int"))
+        )
 
     def without_lead_in(self, rows: DataFrame) -> DataFrame:
         """Drop the copies but keep the slice numbers, for further work within slices."""
@@ -84,41 +105,42 @@ class Slices:
 
     def first_rows(self) -> DataFrame:
         """Keys and order values of the rows at which a group is cut."""
-        return self.cuts.selectExpr(*self.ordering.keys, "inline(_cuts.first_row)")
+        return self.cuts.select(*self.ordering.keys, F.inline("_cuts.first_row"))
 
 
-def plan_slices(rows: DataFrame, *orderings: Ordering) -> list[Slices]:
+def plan_slices(rows: DataFrame, *orderings: Ordering, row_count: int | None = None) -> list[Slices]:
     """Decide from one shared sample where to cut ``rows`` under each ordering."""
     spark = rows.sparkSession
-    total, least = rows.count(), setting(spark, MIN_SLICE_ROWS)
-    if total <= _SLICES_IN_SMALL_INPUT * least:
+    if row_count is None:
+        row_count = rows.count()
+    least_rows = setting(spark, MIN_SLICE_ROWS)
+    if row_count <= _SLICES_IN_SMALL_INPUT * least_rows:
         return [Slices(ordering) for ordering in orderings]
 
-    slice_rows = max(least, total // min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES))
+    slice_rows = max(least_rows, row_count // min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES))
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     needed = dict.fromkeys(column for ordering in orderings for column in ordering.keys + ordering.order)
     sample = checkpoint(rows.select(*needed).sample(samples / slice_rows, seed=0))
-    return side_by_side(spark, *(partial(_cut, sample, ordering, samples) for ordering in orderings))
+    return run_concurrently(spark, *(partial(_cut, sample, ordering, samples) for ordering in orderings))
 
 
 def _cut(sample: DataFrame, ordering: Ordering, samples_per_slice: int) -> Slices:
     """Cut every group at each n-th of its sampled rows; small groups have too few and stay whole."""
-    window = f"PARTITION BY {listed(ordering.keys)} ORDER BY {listed(ordering.order)}"
-    position = f"struct({listed(ordering.order)})"
+    position, window = F.struct(*ordering.order), ordering.window
     # A lead-in must lie within the slice before it, since a row is copied only into the next slice.
     every = max(samples_per_slice, ordering.reach + 1)
-    numbered = sample.selectExpr(
+    numbered = sample.select(
         *ordering.keys,
-        f"{position} AS first_row",
-        f"lag({position}, {ordering.reach}) OVER ({window}) AS lead_in",
-        f"row_number() OVER ({window}) AS place",
+        position.alias("first_row"),
+        F.lag(position, ordering.reach).over(window).alias("lead_in"),
+        F.row_number().over(window).alias("place"),
     )
     cuts = checkpoint(
-        numbered.where(f"place % {every} = 0")
+        numbered.where(F.col("place") % every == 0)
         .groupBy(*ordering.keys)
-        .agg(F.expr("sort_array(collect_list(struct(first_row, lead_in))) AS _cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct("first_row", "lead_in"))).alias("_cuts"))
     )
-    most_cuts, all_cuts = cuts.selectExpr("max(size(_cuts))", "sum(size(_cuts))").collect()[0]
+    [(most_cuts, all_cuts)] = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).collect()
     if not all_cuts:
         return Slices(ordering)
     # The sample is sized for at most _MAX_SLICES cuts; this check makes the broadcast's bound a hard one.

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import aliased
-
 # Each staged flight column and where it comes from in a bronze record.
 STAGED_FLIGHT = {
     "flight_id": "flight_id",
@@ -44,63 +42,73 @@ STAGED_FLIGHT = {
 # What identifies a flight among its repeated and corrected records.
 FLIGHT_KEY = ("fl_date", "carrier_code", "flight_number", "origin", "dest")
 
-IS_USABLE = "(fl_date IS NOT NULL AND carrier_code IS NOT NULL)"
-IS_COMPLETED = "(NOT cancelled AND NOT diverted)"
-IS_DISRUPTED = "(cancelled OR diverted)"
+# The lookups write a missing value as these two characters.
+MISSING_MARK = r"\N"
+
+
+def is_usable() -> Column:
+    """Whether a record has the date and the carrier without which nothing can be done with it."""
+    return F.col("fl_date").isNotNull() & F.col("carrier_code").isNotNull()
+
+
+def is_disrupted() -> Column:
+    """Whether a flight was cancelled or diverted; null if a flag is null and the other is not true."""
+    return F.col("cancelled") | F.col("diverted")
+
 
-# The lookups write a missing value as the two characters \N.
-_HAS_CODE = r"iata <> r'\N'"
+def has_tail_number() -> Column:
+    """Whether a flight names its aircraft."""
+    return F.col("tail_number") != ""
 
 
 def rename_flights(raw: DataFrame, *also: str) -> DataFrame:
     """Every bronze record in staged form, usable or not, followed by the bronze columns in ``also``."""
-    return raw.selectExpr(*aliased(STAGED_FLIGHT), *also)
+    return raw.selectExpr(*(f"{source} AS {name}" for name, source in STAGED_FLIGHT.items()), *also)
 
 
 def stage_flights(raw: DataFrame, *also: str) -> DataFrame:
     """The records that have a date and a carrier, in staged form. Repeated records stay."""
-    return rename_flights(raw, *also).where(IS_USABLE)
+    return rename_flights(raw, *also).where(is_usable())
 
 
 def completed(staged: DataFrame) -> DataFrame:
     """Flights known to be neither cancelled nor diverted: the base of all features and marts."""
-    return staged.where(IS_COMPLETED)
+    return staged.where(~is_disrupted())
 
 
 def disrupted(staged: DataFrame) -> DataFrame:
     """Flights known to be cancelled or diverted. One with a null flag and no true one is in neither set."""
-    return staged.where(IS_DISRUPTED)
+    return staged.where(is_disrupted())
 
 
 def clean_airports(lookup: DataFrame) -> DataFrame:
     """The real airports with a code, from all extracts. Codes are left exactly as listed."""
-    return lookup.where(f"type = 'airport' AND {_HAS_CODE}").selectExpr(
-        "iata AS airport_code",
-        "trim(name) AS airport_name",
-        "trim(city) AS city",
-        "trim(country) AS country",
+    return lookup.where((F.col("type") == "airport") & (F.col("iata") != MISSING_MARK)).select(
+        F.col("iata").alias("airport_code"),
+        F.trim("name").alias("airport_name"),
+        F.trim("city").alias("city"),
+        F.trim("country").alias("country"),
         "latitude",
         "longitude",
         "timezone",
         "tz_database_timezone",
-        "airport_id AS entity_id",
+        F.col("airport_id").alias("entity_id"),
         "extracted_at",
     )
 
 
 def clean_carriers(lookup: DataFrame) -> DataFrame:
     """The airlines with a code, from all extracts. Most codes still belong to several of them."""
-    return lookup.where(_HAS_CODE).selectExpr(
-        "iata AS carrier_code",
-        "trim(name) AS carrier_name",
-        "trim(country) AS country",
+    return lookup.where(F.col("iata") != MISSING_MARK).select(
+        F.col("iata").alias("carrier_code"),
+        F.trim("name").alias("carrier_name"),
+        F.trim("country").alias("country"),
         "active",
-        "airline_id AS entity_id",
+        F.col("airline_id").alias("entity_id"),
         "extracted_at",
     )
 
 
 def newest_extract(lookup: DataFrame) -> DataFrame:
     """The rows of the last extract, which is the lookup as it stands."""
-    newest = lookup.selectExpr("max(extracted_at) AS extracted_at")
-    return lookup.join(F.broadcast(newest), "extracted_at", "left_semi")
+    return lookup.where(F.col("extracted_at") == lookup.agg(F.max("extracted_at")).scalar())

@@ -2,79 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import utc_midnight
 from blocktime.functions.measures import measures, merged_measures, partial_measures
-from blocktime.functions.sql import aliased
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
-from blocktime.operators.features import FEATURES, LABEL
 from blocktime.operators.joins import Lookup
-from blocktime.session import side_by_side
+from blocktime.session import run_concurrently
+
+# Gives the rows of either dimension.
+Dimensions = Callable[[Dimension], DataFrame]
+
+_LINK = "_link"
 
 
 @dataclass(frozen=True)
 class Role:
-    """One way in which a flight points to a dimension: by ``code`` when staged, by ``key`` in the fact."""
+    """One way in which a flight points to a dimension: by ``code`` when staged, by ``key`` in the fact.
+
+    ``attributes`` maps columns of the dimension to the names that they have on a flight in this role.
+    """
 
     name: str
-    code: str
-    key: str
     dimension: Dimension
+    attributes: Mapping[str, str]
 
+    @property
+    def code(self) -> str:
+        return self.attributes[self.dimension.code]
 
-CARRIER = Role("carrier", "carrier_code", "carrier_sk", CARRIERS)
-ORIGIN = Role("origin", "origin", "origin_airport_sk", AIRPORTS)
-DEST = Role("dest", "dest", "dest_airport_sk", AIRPORTS)
-ROLES = (CARRIER, ORIGIN, DEST)
+    @property
+    def key(self) -> str:
+        return self.attributes[self.dimension.surrogate_key]
 
-# What the dimensions say about a flight: each attribute's role and its column in the dimension.
-ATTRIBUTES = {
-    "carrier_sk": (CARRIER, "carrier_sk"),
-    "carrier_code": (CARRIER, "carrier_code"),
-    "carrier_name": (CARRIER, "carrier_name"),
-    "origin_airport_sk": (ORIGIN, "airport_sk"),
-    "origin": (ORIGIN, "airport_code"),
-    "origin_airport": (ORIGIN, "airport_name"),
-    "origin_city": (ORIGIN, "city"),
-    "origin_timezone": (ORIGIN, "timezone"),
-    "dest_airport_sk": (DEST, "airport_sk"),
-    "dest": (DEST, "airport_code"),
-    "dest_city": (DEST, "city"),
-}
-SURROGATE_KEYS = tuple(role.key for role in ROLES)
-
-_BEFORE_KEYS = (
-    "flight_id",
-    "flight_year",
-    "flight_month",
-    "day_of_month",
-    "day_of_week",
-    "fl_date",
-    "flight_number",
-    "tail_number",
-)
-_AFTER_KEYS = (
-    "crs_dep_time",
-    "dep_time",
-    "dep_delay",
-    "crs_arr_time",
-    "arr_time",
-    "arr_delay",
-    "air_time",
-    "distance",
-    *FEATURES,
-    LABEL,
-)
-FACT_COLUMNS = (*_BEFORE_KEYS, *SURROGATE_KEYS, *_AFTER_KEYS)
-_READABLE_DETAILS = ("carrier_code", "carrier_name", "origin", "origin_city", "dest", "dest_city")
+    @property
+    def link(self) -> str:
+        """The temporary column by which flights are joined in this role."""
+        return f"_{self.name}"
 
-Dimensions = Callable[[Dimension], DataFrame]
+    def columns(self, asked: Collection[str]) -> dict[str, str]:
+        """The link and the asked-for attributes, as a mapping like ``attributes``."""
+        return {_LINK: self.link} | {column: name for column, name in self.attributes.items() if name in asked}
+
+
+def _airport_role(end: str) -> Role:
+    attributes = {
+        "airport_sk": f"{end}_airport_sk",
+        "airport_code": end,
+        "airport_name": f"{end}_airport",
+        "city": f"{end}_city",
+        "country": f"{end}_country",
+        "timezone": f"{end}_timezone",
+    }
+    return Role(end, AIRPORTS, attributes)
+
+
+CARRIER = Role("carrier", CARRIERS, {name: name for name in ("carrier_sk", "carrier_code", "carrier_name")})
+ORIGIN = _airport_role("origin")
+DEST = _airport_role("dest")
+ROLES = (CARRIER, ORIGIN, DEST)
 
 
 @dataclass(frozen=True)
@@ -95,7 +85,7 @@ class Star:
         """Only the flights that the dimensions know in these roles."""
         return replace(self, required=(*self.required, *roles))
 
-    def where(self, condition: Column | str) -> Star:
+    def where(self, condition: Column) -> Star:
         """Only the flights whose own columns meet a condition."""
         return replace(self, flights=self.flights.where(condition))
 
@@ -112,15 +102,23 @@ class Star:
         return replace(star, dimensions=narrowed).matched(CARRIER)
 
     def described(self, *attributes: str) -> DataFrame:
-        """The flights with the given :data:`ATTRIBUTES`, which replace own columns of the same name."""
+        """The flights with some attributes of their roles, which replace own columns of the same name."""
         roles = self._roles(attributes)
-        by_dimension = {role.dimension: role for role in roles}
-        measure = [partial(self._lookup, role) for role in by_dimension.values()]
-        lookups = dict(zip(by_dimension, side_by_side(self.flights.sparkSession, *measure), strict=True))
+        needed = list(dict.fromkeys(role.dimension for role in roles))
+        jobs = [partial(Lookup.of, self._linked(dimension), [_LINK]) for dimension in needed]
+        lookups = dict(zip(needed, run_concurrently(self.flights.sparkSession, *jobs), strict=True))
+
         rows = self.flights.select("*", *map(self._link, roles)).drop(*attributes)
         for role in roles:
-            rows = lookups[role.dimension].attach(rows, self._columns(role, attributes), self._join_type(role))
-        return rows.drop(*(f"_{role.name}" for role in roles))
+            details = lookups[role.dimension].select(role.columns(attributes))
+            rows = details.attach(rows, self._join_type(role)).drop(role.link)
+        return rows
+
+    def summarize(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+        """The named measures per group of flight columns and attributes."""
+        if not self._roles(by):
+            return self.flights.groupBy(*by).agg(*measures(*names))
+        return self.partial_totals(by, names).groupBy(*by).agg(*merged_measures(*names))
 
     def partial_totals(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The additive parts of the named measures, in rows that still have to be merged ``by``.
@@ -128,74 +126,29 @@ class Star:
         Flights are aggregated before they meet a dimension, so no join sees a flight or a hot key.
         """
         roles = self._roles(by)
-        own = [column for column in by if column not in ATTRIBUTES]
+        linked = {dimension: self._linked(dimension) for dimension in {role.dimension for role in roles}}
+        own = [column for column in by if not any(column in role.attributes.values() for role in roles)]
         totals = self.flights.groupBy(*own, *map(self._link, roles)).agg(*partial_measures(*names))
         for role in roles:
-            details = self.dimensions(role.dimension).selectExpr(*aliased(self._columns(role, by)))
-            totals = totals.join(details, f"_{role.name}", self._join_type(role))
-        return totals.drop(*(f"_{role.name}" for role in roles))
+            columns = role.columns(by)
+            details = linked[role.dimension].select(*columns).toDF(*columns.values())
+            totals = totals.join(details, role.link, self._join_type(role)).drop(role.link)
+        return totals
 
-    def summarize(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-        """The named measures per group of flight columns and :data:`ATTRIBUTES`."""
-        if not self._roles(by):
-            return self.flights.groupBy(*by).agg(*measures(*names))
-        return self.partial_totals(by, names).groupBy(*by).agg(*merged_measures(*names))
+    @property
+    def _is_fact(self) -> bool:
+        return CARRIER.key in self.flights.columns
 
-    def _roles(self, columns: Sequence[str]) -> list[Role]:
-        asked = {ATTRIBUTES[column][0] for column in columns if column in ATTRIBUTES}
-        return [role for role in ROLES if role in asked or role in self.required]
+    def _roles(self, columns: Collection[str]) -> list[Role]:
+        """The roles that are required, or that one of the columns is an attribute of."""
+        return [role for role in ROLES if role in self.required or set(columns) & set(role.attributes.values())]
 
     def _join_type(self, role: Role) -> str:
         return "inner" if role in self.required else "left"
 
     def _link(self, role: Role) -> Column:
-        return F.expr(f"{role.key if role.key in self.flights.columns else role.code} AS _{role.name}")
-
-    def _target(self, role: Role) -> str:
-        return role.dimension.surrogate_key if role.key in self.flights.columns else role.dimension.code
-
-    def _columns(self, role: Role, asked: Sequence[str]) -> dict[str, str]:
-        attributes = {name: column for name, (owner, column) in ATTRIBUTES.items() if owner is role and name in asked}
-        return {f"_{role.name}": self._target(role), **attributes}
-
-    def _lookup(self, role: Role) -> Lookup:
-        return Lookup(self.dimensions(role.dimension), [self._target(role)])
-
-
-def with_current_keys(flights: DataFrame, published: Dimensions, keys: Sequence[str] = SURROGATE_KEYS) -> DataFrame:
-    """Add the surrogate keys of the current versions, whatever a flight's date; null for an unknown code."""
-    return Star(flights, lambda dimension: published(dimension).where("is_current")).described(*keys)
-
-
-def fact(enriched: DataFrame, published: Dimensions) -> DataFrame:
-    """The fact table: every enriched flight, with current surrogate keys in place of its codes."""
-    return with_current_keys(enriched, published).selectExpr(*FACT_COLUMNS)
-
-
-def fact_as_of(enriched: DataFrame, published: Dimensions, backdate: bool = False) -> DataFrame:
-    """The fact table with the versions that were valid when each flight's date began in UTC.
-
-    A flight from before its code's first version gets a null key, unless ``backdate`` extends that
-    version into the past.
-    """
+        return F.col(role.key if self._is_fact else role.code).alias(role.link)
 
-    def versions(dimension: Dimension) -> Lookup:
-        is_first = f"row_number() OVER (PARTITION BY {dimension.code} ORDER BY valid_from) = 1" if backdate else "false"
-        bounds = (f"if({is_first}, NULL, valid_from) AS valid_from", "valid_to")
-        rows = published(dimension).selectExpr(dimension.code, dimension.surrogate_key, *bounds)
-        return Lookup(rows, [dimension.code])
-
-    carriers, airports = side_by_side(enriched.sparkSession, partial(versions, CARRIERS), partial(versions, AIRPORTS))
-    moment = utc_midnight("fl_date")
-    is_valid = f"(_from IS NULL OR _from <= {moment}) AND {moment} < _to"
-    rows = enriched
-    for role, lookup in zip(ROLES, (carriers, airports, airports), strict=True):
-        columns = {role.code: role.dimension.code, role.key: role.dimension.surrogate_key}
-        bounds = {"_from": "valid_from", "_to": "valid_to"}
-        rows = lookup.attach(rows, columns | bounds, condition=is_valid).drop(*bounds)
-    return rows.selectExpr(*FACT_COLUMNS)
-
-
-def flat_features(star: Star) -> DataFrame:
-    """The fact's columns with readable carrier and airport details in place of the surrogate keys."""
-    return star.described(*_READABLE_DETAILS).selectExpr(*_BEFORE_KEYS, *_READABLE_DETAILS, *_AFTER_KEYS)
+    def _linked(self, dimension: Dimension) -> DataFrame:
+        target = dimension.surrogate_key if self._is_fact else dimension.code
+        return self.dimensions(dimension).withColumn(_LINK, F.col(target))

@@ -8,51 +8,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blocktime.functions.frames import total_of_preceding
-from blocktime.functions.sql import exprs, listed
 from blocktime.operators.features import with_dep_hour
 from blocktime.operators.joins import Lookup
-from blocktime.session import side_by_side
+from blocktime.session import run_concurrently
 
 CONGESTION_DAYS = 30
 HISTORY_DAYS = 90
 
 
-def daily_totals(flights: DataFrame, keys: Sequence[str], delay: str) -> DataFrame:
-    """Per key and date: the number of ``flights``, and the ``minutes`` and number ``measured`` of a delay."""
-    totals = exprs("count(*) AS flights", f"sum({delay}) AS minutes", f"count({delay}) AS measured")
-    return flights.groupBy(*keys, "fl_date").agg(*totals)
-
-
-def _preceding_days(
-    flights: DataFrame, keys: Sequence[str], delay: str, days: int, mean_as: str, count_as: str | None = None
-) -> Lookup:
-    window = f"PARTITION BY {listed(keys)} ORDER BY unix_date(fl_date)"
-
-    def total(column: str) -> str:
-        return total_of_preceding(f"sum({column})", window, "RANGE", days)
-
-    columns = [f"{total('flights')} AS {count_as}"] if count_as else []
-    columns.append(f"try_divide({total('minutes')}, {total('measured')}) AS {mean_as}")
-    return Lookup(daily_totals(flights, keys, delay).selectExpr(*keys, "fl_date", *columns), (*keys, "fl_date"))
-
-
 def origin_hour_history(flights: DataFrame, days: int = CONGESTION_DAYS) -> DataFrame:
     """Each flight with the number and mean delay of departures at its origin and hour on the days before."""
-    hourly = with_dep_hour(flights)
-    history = _preceding_days(
-        hourly, ("origin", "dep_hour"), "dep_delay", days, f"avg_dep_delay_{days}_days", "prior_flights"
-    )
-    return history.attach(hourly.selectExpr("flight_id", "fl_date", "origin", "dep_hour"))
+    hourly, keys = with_dep_hour(flights), ("origin", "dep_hour")
+    history = _preceding_days(hourly, keys, "dep_delay", days, f"avg_dep_delay_{days}_days")
+    return Lookup.of(history, (*keys, "fl_date")).attach(hourly.select("flight_id", "fl_date", *keys))
 
 
 def carrier_and_route_history(flights: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """Each flight with the mean arrival delay of its carrier and of its directed route on the days before."""
-    carriers, routes = side_by_side(
+
+    def history(subject: str, *keys: str) -> Lookup:
+        means = _preceding_days(flights, keys, "arr_delay", days, f"{subject}_avg_delay_{days}_days")
+        return Lookup.of(means.drop("prior_flights"), (*keys, "fl_date"))
+
+    carriers, routes = run_concurrently(
         flights.sparkSession,
-        lambda: _preceding_days(flights, ("carrier_code",), "arr_delay", days, f"carrier_avg_delay_{days}_days"),
-        lambda: _preceding_days(flights, ("origin", "dest"), "arr_delay", days, f"route_avg_delay_{days}_days"),
+        lambda: history("carrier", "carrier_code"),
+        lambda: history("route", "origin", "dest"),
+    )
+    return routes.attach(carriers.attach(flights.select("flight_id", "fl_date", "carrier_code", "origin", "dest")))
+
+
+def _preceding_days(flights: DataFrame, keys: Sequence[str], delay: str, days: int, mean_name: str) -> DataFrame:
+    """Per key and date flown: the ``prior_flights`` of the days before, and the mean of a delay over them."""
+    daily = flights.groupBy(*keys, "fl_date").agg(
+        F.count("*").alias("flights"), F.sum(delay).alias("minutes"), F.count(delay).alias("measured")
+    )
+    period = Window.partitionBy(*keys).orderBy(F.unix_date("fl_date")).rangeBetween(-days, -1)
+    return daily.select(
+        *keys,
+        "fl_date",
+        F.coalesce(F.sum("flights").over(period), F.lit(0)).alias("prior_flights"),
+        F.try_divide(F.sum("minutes").over(period), F.sum("measured").over(period)).alias(mean_name),
     )
-    return routes.attach(carriers.attach(flights.selectExpr("flight_id", "fl_date", "carrier_code", "origin", "dest")))

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators import audits, dimensions, marts, staging, star
+from blocktime.operators import audits, dimensions, facts, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.plans.lookups import update_history
 from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models
-from blocktime.session import local_frame, side_by_side
+from blocktime.session import local_frame, run_concurrently
 from blocktime.storage.warehouse import Warehouse
 
 STORED_MODELS = (AIRPORTS.history_table, CARRIERS.history_table, FEATURE_TABLE, *GOLD_TABLES)
@@ -35,7 +35,7 @@ def build_warehouse(warehouse: Warehouse, models: Models) -> None:
 def update_histories(warehouse: Warehouse, models: Models, rebuild: bool = False) -> None:
     """Merge new extracts of both lists into their stored histories."""
     merges = (partial(update_history, warehouse, models.lookup(each), each, rebuild) for each in (AIRPORTS, CARRIERS))
-    side_by_side(warehouse.spark, *merges)
+    run_concurrently(warehouse.spark, *merges)
 
 
 def rebuild_models(warehouse: Warehouse, models: Models) -> None:
@@ -52,16 +52,16 @@ def rebuild_models(warehouse: Warehouse, models: Models) -> None:
         for name, view in STAGING_VIEWS.items():
             view(models).createOrReplaceTempView(name)
 
-    enriched, *_ = side_by_side(
+    enriched, *_ = run_concurrently(
         warehouse.spark,
         lambda: warehouse.publish(FEATURE_TABLE, models.enriched()),
         partial(publish_dimension, AIRPORTS),
         partial(publish_dimension, CARRIERS),
         publish_views,
     )
-    warehouse.publish(FACT, star.fact(enriched, lambda dimension: warehouse.read(dimension.gold_table)))
+    warehouse.publish(FACT, facts.fact(enriched, lambda dimension: warehouse.read(dimension.gold_table)))
     gold = stored_star(warehouse)
-    side_by_side(
+    run_concurrently(
         warehouse.spark,
         lambda: warehouse.publish(CARRIER_MART, marts.carrier_months(gold)),
         lambda: warehouse.publish(ROUTE_MART, marts.route_months(gold)),

@@ -6,56 +6,46 @@ again and one that was completed is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import FLIGHT_MONTH_START
+from blocktime.functions.clock import month_flown
 from blocktime.functions.measures import finished_measures, summed_parts
-from blocktime.functions.sql import exprs, listed
-from blocktime.operators import features
+from blocktime.operators import corrections, features
 from blocktime.operators.features import LOOK_BACKS, WINDOW_FEATURES, WINDOW_INPUTS, LookBack
 from blocktime.operators.marts import ROUTE_DELAYS, ROUTE_MONTH
-from blocktime.operators.staging import FLIGHT_KEY, STAGED_FLIGHT
 from blocktime.operators.star import DEST, ORIGIN, Star
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 
-_LATEST_FLIGHT = (*STAGED_FLIGHT, "loaded_at", "record_count")
-
-
-def _batch(number: int) -> Batch:
-    """Every load is a source of its own, so loads may be merged in any order."""
-    return Batch(f"load {number}")
-
 
 def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch_no: int) -> None:
-    """Merge staged records with their ``loaded_at`` into the table that holds each flight once.
-
-    The record loaded last wins whole, ties going to the highest record number. Choosing it is an
-    aggregate, so any number of copies of one flight shrinks to one per task before the shuffle.
-    """
-    details = [column for column in _LATEST_FLIGHT if column not in (*FLIGHT_KEY, "record_count")]
-    winner = f"max_by(struct({listed(details)}), struct(loaded_at, flight_id)) AS winner"
-
-    def latest(records: DataFrame) -> DataFrame:
-        flights = records.groupBy(*FLIGHT_KEY, "fl_month").agg(*exprs(winner, "sum(record_count) AS record_count"))
-        return flights.selectExpr("*", "winner.*").selectExpr(*_LATEST_FLIGHT, "fl_month")
-
-    records = staged.selectExpr("*", "1L AS record_count", f"{FLIGHT_MONTH_START} AS fl_month")
-    warehouse.table("latest_flights").merge(records, latest, _batch(batch_no))
+    """Merge staged records with their ``loaded_at`` into the table that holds each flight once."""
+    table, batch = warehouse.table("latest_flights"), _batch(batch_no)
+    if table.has(batch):
+        return
+    records = staged.select("*", F.lit(1).cast("bigint").alias("record_count"), month_flown())
+    if table.exists():
+        records = records.unionByName(table.partitions_of(records))
+    table.replace_partitions(corrections.latest_records(records), batch)
 
 
 def latest_flights(warehouse: Warehouse) -> DataFrame:
     """Each flight in its latest form, with the number of records that it has had."""
-    return warehouse.read("latest_flights").selectExpr(*_LATEST_FLIGHT)
+    return warehouse.read("latest_flights").drop("fl_month")
 
 
 def merge_route_months(warehouse: Warehouse, load: Star, batch_no: int) -> None:
     """Add a load's completed flights to the stored sums and counts per route and month."""
-    batches = exprs("min(first_batch) AS first_batch", "max(last_batch) AS last_batch")
 
     def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*ROUTE_MONTH).agg(*summed_parts(*ROUTE_DELAYS), *batches)
+        return totals.groupBy(*ROUTE_MONTH).agg(
+            *summed_parts(*ROUTE_DELAYS),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
+        )
 
     totals = load.matched(ORIGIN, DEST).partial_totals(ROUTE_MONTH, ROUTE_DELAYS)
     changes = totals.withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
@@ -81,28 +71,31 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch_no: int) ->
         return
     flights, is_affected = completed.select(*WINDOW_INPUTS), F.lit(True)
     if table.exists():
-        start = completed.selectExpr(f"min({FLIGHT_MONTH_START})").first()[0]
-        if start is None:
+        [first_month] = completed.agg(F.trunc(F.min("fl_date"), "month")).first()
+        if first_month is None:
             return
-        is_affected = F.col("fl_month") >= start
-        stored = table.read().where(F.col("needed_until") >= start)
-        flights = flights.unionByName(stored.select(*WINDOW_INPUTS))
-
-    rows = features.with_window_features(flights, also=_last_look_back).selectExpr(
-        *WINDOW_INPUTS,
-        *WINDOW_FEATURES,
-        f"greatest({listed(f'_{feature.name}_until' for feature in LOOK_BACKS)}) AS needed_until",
-        f"{FLIGHT_MONTH_START} AS fl_month",
+        is_affected = F.col("fl_month") >= first_month
+        still_needed = table.read().where(F.col("needed_until") >= first_month)
+        flights = flights.unionByName(still_needed.select(*WINDOW_INPUTS))
+
+    needed_until = F.greatest("fl_date", *(f"_{feature.name}_until" for feature in LOOK_BACKS))
+    rows = features.with_window_features(flights, extra_columns=_last_look_back).select(
+        *WINDOW_INPUTS, *WINDOW_FEATURES, needed_until.alias("needed_until"), month_flown()
     )
     table.replace_partitions(rows.where(is_affected), batch)
 
 
-def _last_look_back(feature: LookBack, window: str) -> list[str]:
-    """The date of the last flight whose frame holds this one. Later loads can only bring that forward."""
-    last_reader = f"lead(fl_date, {feature.ordering.reach}, DATE '9999-12-31') OVER ({window})"
-    return [f"greatest(fl_date, {last_reader}) AS _{feature.name}_until"]
-
-
 def flight_features(warehouse: Warehouse) -> DataFrame:
     """The five window features of every flight merged so far."""
     return warehouse.read("flight_features").select("flight_id", "fl_date", *WINDOW_FEATURES)
+
+
+def _batch(number: int) -> Batch:
+    """Every load is a source of its own, so loads may be merged in any order."""
+    return Batch(f"load {number}")
+
+
+def _last_look_back(feature: LookBack, window: WindowSpec) -> dict[str, Column]:
+    """The date of the last flight whose frame holds this one. Later loads can only bring that forward."""
+    last_reader = F.lead("fl_date", feature.ordering.reach).over(window)
+    return {f"_{feature.name}_until": F.coalesce(last_reader, F.lit(date.max))}

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import MONTH, instant_literal
-from blocktime.functions.sql import exprs
+from blocktime.functions.clock import MONTH, in_utc, utc_literal
 from blocktime.operators import audits
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import INPUT_TABLES
-from blocktime.session import checkpoint, local_frame, side_by_side
-from blocktime.sources import archives as zipped
+from blocktime.session import checkpoint, run_concurrently
+from blocktime.sources import archives
 from blocktime.storage.folder import Folder
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 BRONZE_FLIGHTS = "flights_raw"
 BRONZE_COLUMNS = {**INPUT_TABLES[BRONZE_FLIGHTS], "archive_id": "bigint"}
 
+# The year and month in an archive's path.
 _NAMED_MONTH = "flights_([0-9]{4})_([0-9]{2})(?![0-9])"
 
 Month = tuple[int, int]
@@ -39,69 +41,24 @@ class IngestReport:
     unreadable_archives: int
 
 
-def adopt_flights(warehouse: Warehouse, path: str) -> None:
-    """Let a warehouse without bronze flights start from existing ones, which are read where they lie."""
-    bronze = warehouse.table(BRONZE_FLIGHTS)
-    if not bronze.exists():
-        bronze.link(path, BRONZE_COLUMNS)
-
-
-def append_archives(warehouse: Warehouse, archives: DataFrame, at: datetime, batch: Batch | None = None) -> DataFrame:
-    """Append the records of all sound archives to bronze in one step, and return them as stored.
-
-    Record numbers continue above the highest so far, which the table's newest rows always hold.
-    """
-    bronze = warehouse.table(BRONZE_FLIGHTS)
-    highest = bronze.newest_rows().selectExpr("max(flight_id)").first()[0] if bronze.exists() else None
-    records = zipped.flight_records(archives).selectExpr(
-        "*", f"{highest or 0}L + 1 + monotonically_increasing_id() AS flight_id", f"{instant_literal(at)} AS loaded_at"
-    )
-    return bronze.append(records.selectExpr(*BRONZE_COLUMNS), batch)
-
-
-def report_unreadable(warehouse: Warehouse, inspected: DataFrame, at: datetime, batch: Batch | None = None) -> None:
-    """Add the inspected archives that have a problem to the audit table ``rejected_archives``."""
-    rejected = inspected.where("problem IS NOT NULL").selectExpr(
-        f"{instant_literal(at)} AS checked_at", "archive_id", "file_path", "landed_at", "problem"
-    )
-    warehouse.table("rejected_archives").append(rejected, batch)
-
-
-def unpacked_folder(warehouse: Warehouse) -> str:
-    """The folder that holds the members of unpacked archives, with a subfolder for each archive."""
-    return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
-
-
-def unpack_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
-    """Write the members of all sound archives as files, and list archives and members in ``landed_files``."""
-    unpacked = zipped.inspect(archives, extract_to=unpacked_folder(warehouse))
-    return warehouse.store("landed_files", zipped.landed_files(unpacked))
-
-
-def missing_months(warehouse: Warehouse, as_of: datetime, first_month: date = audits.FIRST_MONTH) -> list[Month]:
-    """The months from the first through that of ``as_of`` which no stored record has, gaps included."""
-    run = local_frame(warehouse.spark, [(as_of,)], "run_at timestamp")
-    months, bronze = audits.months_due(run, first_month).select(*MONTH), warehouse.table(BRONZE_FLIGHTS)
-    if bronze.exists():
-        months = months.join(audits.loaded_months(bronze.read()), list(MONTH), "left_anti")
-    return sorted(map(tuple, months.collect()))
-
-
 def ingest_missing_months(
-    warehouse: Warehouse, archives: DataFrame, as_of: datetime, first_month: date = audits.FIRST_MONTH
+    warehouse: Warehouse, landed: DataFrame, as_of: datetime, first_month: date = audits.FIRST_MONTH
 ) -> IngestReport:
     """Load the archives that had landed by ``as_of`` for the months that bronze lacks.
 
     The same call serves the first load, the monthly run and a rerun. A month that has any record is
     never revised. All months of a run become visible at once, so a stopped run is simply run again.
     """
-    missing = missing_months(warehouse, as_of, first_month)
-    due = _not_yet_loaded(warehouse, _landed_for(archives, missing, as_of))
-    inspected = checkpoint(zipped.inspect(due))
-    counts = exprs(f"count_if({zipped.HAS_CSV}) AS with_csv", "count(problem) AS unreadable")
-    found = inspected.groupBy(*MONTH).agg(*counts).collect()
-    published = {(month.flight_year, month.flight_month) for month in found if month.with_csv}
-    unreadable = sum(month.unreadable for month in found)
+    missing, not_yet_loaded = run_concurrently(
+        warehouse.spark,
+        lambda: missing_months(warehouse, as_of, first_month),
+        lambda: _not_yet_loaded(warehouse, landed.where(F.col("landed_at") <= utc_literal(as_of))),
+    )
+    due = _with_named_month(not_yet_loaded).where(_is_one_of(missing))
+    inspected = checkpoint(archives.inspect(due))
+    found = inspected.groupBy(*MONTH).agg(F.bool_or(archives.has_csv()), F.count("problem")).collect()
+    published = {(year, month) for year, month, has_csv, _ in found if has_csv}
+    unreadable = sum(problems for *_, problems in found)
 
     def load() -> dict[Month, int]:
         if not published:
@@ -114,7 +71,7 @@ def ingest_missing_months(
         if unreadable:
             report_unreadable(warehouse, inspected, as_of, Batch(f"ingest as of {as_of.isoformat()}"))
 
-    rows_added, _ = side_by_side(warehouse.spark, load, reject)
+    rows_added, _ = run_concurrently(warehouse.spark, load, reject)
     report = IngestReport(rows_added, [month for month in missing if month not in published], unreadable)
     log.info("Added %d records for %d months", sum(rows_added.values()), len(rows_added))
     if report.unpublished_months or unreadable:
@@ -122,18 +79,67 @@ def ingest_missing_months(
     return report
 
 
-def _landed_for(archives: DataFrame, months: list[Month], as_of: datetime) -> DataFrame:
-    year, month = (f"try_cast(regexp_extract(file_path, '{_NAMED_MONTH}', {group}) AS int)" for group in (1, 2))
-    named = archives.selectExpr("*", f"{year} AS flight_year", f"{month} AS flight_month")
-    is_wanted = F.expr("100 * flight_year + flight_month").isin([100 * year + month for year, month in months])
-    return named.where(f"landed_at <= {instant_literal(as_of)}").where(is_wanted)
+def missing_months(warehouse: Warehouse, as_of: datetime, first_month: date = audits.FIRST_MONTH) -> list[Month]:
+    """The months from the first through that of ``as_of`` which no stored record has, gaps included."""
+    first, last = ((day.year, day.month) for day in (first_month, in_utc(as_of)))
+    due = [month for month in product(range(first[0], last[0] + 1), range(1, 13)) if first <= month <= last]
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    if not bronze.exists():
+        return due
+    loaded = audits.loaded_months(bronze.read()).where(_is_one_of(due)).collect()
+    return [month for month in due if month not in loaded]
 
 
-def _not_yet_loaded(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
-    """An archive whose records all belong to other months leaves its own missing, but must not load twice."""
+def adopt_flights(warehouse: Warehouse, path: str) -> None:
+    """Let a warehouse without bronze flights start from existing ones, which are read where they lie."""
     bronze = warehouse.table(BRONZE_FLIGHTS)
     if not bronze.exists():
-        return archives
-    return Lookup(bronze.read().select("archive_id").distinct(), ["archive_id"]).attach(
-        archives, how="left_anti", spread_by="archive_id"
+        bronze.link(path, BRONZE_COLUMNS)
+
+
+def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch: Batch | None = None) -> DataFrame:
+    """Append the records of all sound archives to bronze in one step, and return them as stored.
+
+    Record numbers continue above the highest so far, which the table's newest rows always hold.
+    """
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    highest = bronze.newest_rows().agg(F.max("flight_id")).first()[0] if bronze.exists() else None
+    records = archives.flight_records(landed).withColumns(
+        {"flight_id": F.monotonically_increasing_id() + (highest or 0) + 1, "loaded_at": utc_literal(at)}
     )
+    return bronze.append(records.select(*BRONZE_COLUMNS), batch)
+
+
+def report_unreadable(warehouse: Warehouse, inspected: DataFrame, at: datetime, batch: Batch | None = None) -> None:
+    """Add the inspected archives that have a problem to the audit table ``rejected_archives``."""
+    rejected = inspected.where("problem IS NOT NULL").select("archive_id", "file_path", "landed_at", "problem")
+    warehouse.table("rejected_archives").append(rejected.withColumn("checked_at", utc_literal(at)), batch)
+
+
+def unpack_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Write the members of all sound archives as files, and list archives and members in ``landed_files``."""
+    unpacked = archives.inspect(landed, extract_to=unpacked_folder(warehouse))
+    return warehouse.store("landed_files", archives.landed_files(unpacked))
+
+
+def unpacked_folder(warehouse: Warehouse) -> str:
+    """The folder that holds the members of unpacked archives, with a subfolder for each archive."""
+    return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
+
+
+def _with_named_month(landed: DataFrame) -> DataFrame:
+    year, month = (F.regexp_extract("file_path", _NAMED_MONTH, group).try_cast("int") for group in (1, 2))
+    return landed.withColumns({"flight_year": year, "flight_month": month})
+
+
+def _is_one_of(months: Collection[Month]) -> Column:
+    return F.concat_ws("-", *MONTH).isin([f"{year}-{month}" for year, month in months])
+
+
+def _not_yet_loaded(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """An archive whose records all belong to other months leaves its own missing, but must not load twice."""
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    if not bronze.exists():
+        return landed
+    loaded = Lookup.of(bronze.read().select("archive_id").distinct(), ["archive_id"])
+    return loaded.attach(landed, "left_anti", salt_by="archive_id")

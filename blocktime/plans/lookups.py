@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from blocktime.operators import dimensions
 from blocktime.operators.dimensions import AIRPORTS, Dimension
 from blocktime.schemas import AIRPORT_RECORD, CARRIER_RECORD, ddl
-from blocktime.session import checkpoint, local_frame, side_by_side
-from blocktime.sources import downloads as fetched
+from blocktime.session import checkpoint, local_frame, run_concurrently
+from blocktime.sources import downloads
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,27 +19,27 @@ log = logging.getLogger(__name__)
 RECORDS = {"airports": AIRPORT_RECORD, "carriers": CARRIER_RECORD}
 
 
-def load_lookup(warehouse: Warehouse, downloads: DataFrame, dimension: Dimension) -> DataFrame:
+def load_lookup(warehouse: Warehouse, fetched: DataFrame, dimension: Dimension) -> DataFrame:
     """Replace a list's bronze table, data and schema, by its latest usable download; by no rows if none is.
 
     The downloads that cannot be used go to the audit table ``rejected_downloads`` with the reason.
     """
-    attempts = downloads.where(F.col("lookup_name") == dimension.name)
-    verdicts, record = checkpoint(fetched.verdicts(attempts)), RECORDS[dimension.name]
+    attempts = fetched.where(F.col("lookup_name") == dimension.name)
+    verdicts, record = checkpoint(downloads.verdicts(attempts)), RECORDS[dimension.name]
 
     def load() -> DataFrame:
         latest = verdicts.where("reason IS NULL").orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
         if latest is None:
             log.warning("No download of %s is usable", dimension.name)
             return warehouse.store(dimension.lookup_table, local_frame(warehouse.spark, [], ddl(record)))
-        lines = fetched.lines(attempts.where(F.col("download_id") == latest.download_id), latest.kind == "zip")
-        return warehouse.store(dimension.lookup_table, fetched.parse_by_position(lines, record))
+        download = attempts.where(F.col("download_id") == latest.download_id)
+        return warehouse.store(dimension.lookup_table, downloads.records(download, record, latest.kind == "zip"))
 
     def reject() -> None:
         rejected = verdicts.where("reason IS NOT NULL").withColumn("checked_at", F.current_timestamp())
         warehouse.table("rejected_downloads").append(rejected)
 
-    stored, _ = side_by_side(warehouse.spark, load, reject)
+    stored, _ = run_concurrently(warehouse.spark, load, reject)
     log.info("Stored %d rows in %s", stored.count(), dimension.lookup_table)
     return stored
 
@@ -58,7 +58,8 @@ def update_history(warehouse: Warehouse, lookup: DataFrame, dimension: Dimension
 
     def report() -> None:
         if dimension is AIRPORTS:
-            warehouse.store("shared_airport_codes", dimensions.repeated_codes(lookup, dimension).where("n_entities > 1"))
+            shared = dimensions.repeated_codes(lookup, dimension).where("n_entities > 1")
+            warehouse.store("shared_airport_codes", shared)
 
-    history, _ = side_by_side(warehouse.spark, merge, report)
+    history, _ = run_concurrently(warehouse.spark, merge, report)
     return history

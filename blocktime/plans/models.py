@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import dimensions, features, marts, staging, star
+from blocktime.operators import dimensions, facts, features, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
@@ -67,9 +67,11 @@ class Models:
         """A dimension with its surrogate keys."""
         return dimensions.publish(self.history(dimension), dimension)
 
-    def fact(self) -> DataFrame:
-        """The fact table."""
-        return star.fact(self.enriched(), self.published)
+    def fact(self, columns: Sequence[str] = facts.FACT_COLUMNS) -> DataFrame:
+        """The fact table or some of its columns. Unless a window feature is among them, no flight is shuffled."""
+        needs_windows = any(column in features.WINDOW_FEATURES for column in columns)
+        flights = self.enriched() if needs_windows else features.with_flags(self.completed())
+        return facts.fact(flights, self.published, columns)
 
     def star(self, flights: DataFrame | None = None) -> Star:
         """Completed flights, or the given ones, with the current carriers and airports."""

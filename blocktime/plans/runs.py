@@ -6,11 +6,11 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from blocktime.functions.clock import instant_literal
+from blocktime.functions.clock import utc_literal
 from blocktime.operators.quality import WAREHOUSE_CHECKS, Check, run_checks
 from blocktime.session import local_frame
 from blocktime.storage.warehouse import Warehouse
@@ -22,7 +22,7 @@ _LOG_SCHEMA = "job string, as_of timestamp, started_at timestamp, stage string,
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc)
+    return datetime.now(UTC)
 
 
 class StageFailed(RuntimeError):
@@ -58,8 +58,8 @@ class Run:
         Only a failure of severity ``error`` fails the run; nothing is raised and no table is withdrawn.
         """
         with self.stage("tests"):
-            stamp = f"{instant_literal(self.started_at)} AS started_at"
-            results = self.warehouse.table("test_results").append(run_checks(tables, checks).selectExpr(stamp, "*"))
+            stamped = run_checks(tables, checks).withColumn("started_at", utc_literal(self.started_at))
+            results = self.warehouse.table("test_results").append(stamped)
             failed = results.where("status = 'fail'").collect()
         detail = ", ".join(sorted(f"{test.check_name} on {test.table_name}.{test.column_name}" for test in failed))
         self._end("tests", FAILED if failed else SUCCEEDED, detail or None)

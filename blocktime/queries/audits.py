@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.functions.clock import MONTH
+from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
-from blocktime.functions.sql import stacked
-from blocktime.operators import audits, dimensions, quality, star
+from blocktime.operators import audits, coverage, dimensions, quality
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
+from blocktime.operators.facts import FACT_COLUMNS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
-from blocktime.plans.models import BRONZE_TABLES, Models
+from blocktime.plans.models import BRONZE_TABLES, FACT, Models
 from blocktime.plans.runs import Run
-from blocktime.session import side_by_side
+from blocktime.session import run_concurrently
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 
@@ -26,23 +27,33 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(
     spark: SparkSession, folder: str, location: str | None = None, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> DataFrame:
-    """Run all data tests on the gold models. ``run_log`` gets a failure only if one of severity ``error`` fails."""
-    run = Run(Warehouse(spark, location), "quality_report")
-    return run.finish_with_tests(Models.over(spark, folder).gold, checks)
+    """Run all data tests. ``run_log`` gets a failure only if one of severity ``error`` fails.
+
+    A table is tested as it is stored, or as it would be built if the warehouse does not have it.
+    """
+    warehouse, models = Warehouse(spark, location), Models.over(spark, folder)
+
+    def tested(table: str) -> DataFrame:
+        if warehouse.table(table).exists():
+            return warehouse.read(table)
+        if table == FACT:
+            return models.fact([column for column in FACT_COLUMNS if any(check.column == column for check in checks)])
+        return models.gold(table)
+
+    return Run(warehouse, "quality_report").finish_with_tests(tested, checks)
 
 
 def failing_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The flights behind each failing test of the fact table, with the offending number."""
-    models = Models.over(spark, folder)
-    keyed = star.with_current_keys(models.completed(), models.published, (star.ORIGIN.key, star.DEST.key))
-    return quality.failing_rows(keyed, "flight_id", FACT_CHECKS)
+    fact = Models.over(spark, folder).fact(["flight_id", *(check.column for check in FACT_CHECKS)])
+    return quality.failing_rows(fact, "flight_id", FACT_CHECKS)
 
 
 def review_bronze_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each bronze column with its type, rows and nulls. Also stores ``bronze_previews`` and ``bronze_row_counts``."""
     warehouse, inputs = Warehouse(spark, location), Inputs(spark, folder)
     tables = {name: inputs.read_as_stored(name) for name in BRONZE_TABLES}
-    side_by_side(
+    run_concurrently(
         spark,
         lambda: warehouse.store("bronze_previews", audits.previews(tables)),
         lambda: warehouse.store("bronze_row_counts", audits.row_counts(tables)),
@@ -79,22 +90,22 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many bronze records reach staging, the fact and each mart."""
-    return audits.reconcile_layers(_raw(spark, folder), Models.over(spark, folder).known)
+    return coverage.reconcile_layers(_raw(spark, folder), Models.over(spark, folder).known)
 
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier and airport codes that flights use but no extract lists, with their weight."""
     models = Models.over(spark, folder)
-    return audits.unmatched_codes(models.completed(), models.known)
+    return coverage.unmatched_codes(models.completed(), models.known)
 
 
 def repeated_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that one extract lists more than once, of which a history keeps only one row."""
     models = Models.over(spark, folder)
-    return stacked(dimensions.repeated_codes(models.lookup(each), each) for each in (AIRPORTS, CARRIERS))
+    return union_all(dimensions.repeated_codes(models.lookup(each), each) for each in (AIRPORTS, CARRIERS))
 
 
 def as_of_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights would keep, change or lose their keys if the fact used point-in-time versions."""
     models = Models.over(spark, folder)
-    return audits.as_of_coverage(models.completed(), models.published)
+    return coverage.as_of_coverage(models.completed(), models.published)

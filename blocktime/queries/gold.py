@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import dimensions, star
+from blocktime.operators import dimensions, facts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.plans import build, refresh
 from blocktime.plans.models import CARRIER_MART, FACT, ROUTE_MART, Models
@@ -37,13 +37,14 @@ def build_fact(spark: SparkSession, folder: str, location: str | None = None) ->
 def build_fact_as_of(spark: SparkSession, folder: str, backdate: bool = False) -> DataFrame:
     """The fact table with the keys of the versions that were valid on each flight's date."""
     models = Models.over(spark, folder)
-    return star.fact_as_of(models.enriched(), models.published, backdate)
+    return facts.fact_as_of(models.enriched(), models.published, backdate)
 
 
 def ml_training_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Replace the flat table beside the star schema, which has names and cities in place of keys."""
     models = Models.over(spark, folder)
-    return Warehouse(spark, location).store("ml_training_features", star.flat_features(models.star(models.enriched())))
+    flat = facts.flat_features(models.star(models.enriched()))
+    return Warehouse(spark, location).store("ml_training_features", flat)
 
 
 def carrier_monthly_performance(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

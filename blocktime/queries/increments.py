@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blocktime.functions.clock import instant_literal
+from blocktime.functions.clock import utc_literal
 from blocktime.plans import increments
 from blocktime.plans.models import Models
 from blocktime.storage.warehouse import Warehouse
@@ -18,10 +19,11 @@ BATCH_BOUNDS = (datetime(2026, 1, 1), datetime(2026, 5, 1))
 
 def _batches(rows: DataFrame, bounds: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
     """The rows of each batch by ``loaded_at``, numbered from 1."""
-    starts = ["true", *(f"loaded_at >= {instant_literal(bound)}" for bound in bounds)]
-    ends = [*(f"loaded_at < {instant_literal(bound)}" for bound in bounds), "true"]
+    loaded_at, always = F.col("loaded_at"), F.lit(True)
+    starts = [always, *(loaded_at >= utc_literal(bound) for bound in bounds)]
+    ends = [*(loaded_at < utc_literal(bound) for bound in bounds), always]
     for batch_no, (start, end) in enumerate(zip(starts, ends, strict=True), 1):
-        yield batch_no, rows.where(f"{start} AND {end}")
+        yield batch_no, rows.where(start & end)
 
 
 def upsert_corrected_flights(

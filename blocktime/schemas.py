@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from blocktime.functions.sql import identifier
+from blocktime.functions.frames import quoted
 
 # The fields of a published flight record that the warehouse uses, under the publisher's names.
 FLIGHT_RECORD = {
@@ -86,4 +86,4 @@ INPUT_TABLES = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping of column names to types as a schema string."""
-    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

@@ -68,19 +68,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans can skip columns."""
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -88,7 +82,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8) -> list[Any]:
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark jobs concurrently and return their results in order.
 
     Every job runs to its end; the first failure is raised after that.

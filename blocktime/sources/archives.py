@@ -5,34 +5,40 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from blocktime.functions.csv import lines_of
-from blocktime.functions.payloads import PAYLOAD_BYTES
-from blocktime.sources import flight_files, unzip
+from blocktime.functions.payloads import payload_size
+from blocktime.schemas import FLIGHT_RECORD
+from blocktime.sources import csv_lines, unzip
 
 cloudpickle.register_pickle_by_value(unzip)
 
-HAS_CSV = "exists(members.file_name, name -> endswith(name, '.csv'))"
-
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _GIGABYTE = 1024**3
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, length and modification time of every non-empty file below a folder. No file is opened."""
-    return _files_below(spark, folder).selectExpr("path", "length", "modificationTime AS modified")
-
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
 
-def landed_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.zip`` files below a folder as archives. An archive's id follows from its path."""
-    return _files_below(spark, folder, "*.zip").selectExpr(
-        "xxhash64(path) AS archive_id", "path AS file_path", "modificationTime AS landed_at", "content AS payload"
-    )
 
+def landed_in(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The ``.zip`` files below a folder as archives, once or as a stream. An archive's id follows from its path.
 
-def _files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    Path and time are taken from the file metadata, so that a filter on them skips files unopened.
+    """
+    reader = spark.readStream if streaming else spark.read
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
+    return files.select(
+        F.xxhash64("path").alias("archive_id"),
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("content").alias("payload"),
+    )
 
 
 def inspect(payloads: DataFrame, id_column: str = "archive_id", extract_to: str | None = None) -> DataFrame:
@@ -40,13 +46,18 @@ def inspect(payloads: DataFrame, id_column: str = "archive_id", extract_to: str
 
     With ``extract_to``, a folder that all executors share, the members are written there as well.
     """
-    sized = payloads.selectExpr("*", f"{PAYLOAD_BYTES} AS size_bytes")
-    schema = sized.drop("payload").schema.toDDL() + ", " + from_arrow_schema(unzip.CONTENTS).toDDL()
+    sized = payloads.withColumn("size_bytes", payload_size())
+    schema = StructType([*sized.drop("payload").schema, *from_arrow_schema(unzip.CONTENTS)])
     return sized.mapInArrow(partial(unzip.contents, id_column=id_column, extract_to=extract_to), schema)
 
 
+def has_csv() -> Column:
+    """Whether an inspected payload has a CSV member."""
+    return F.exists("members.file_name", lambda name: name.endswith(".csv"))
+
+
 def csv_blocks(payloads: DataFrame, id_column: str, has_header: bool) -> DataFrame:
-    """The CSV text of the sound payloads in blocks of whole lines, spread evenly over the cluster.
+    """The CSV text of the sound payloads as a ``header`` and a ``block`` of whole lines, spread evenly.
 
     A ZIP can only be inflated by one task, but parsing costs far more, and that is shared out.
     """
@@ -58,28 +69,26 @@ def csv_blocks(payloads: DataFrame, id_column: str, has_header: bool) -> DataFra
 
 def flight_records(archives: DataFrame) -> DataFrame:
     """The typed flight records in all sound archives, each with its ``archive_id``."""
-    blocks = csv_blocks(archives, "archive_id", has_header=True)
-    headed = blocks.selectExpr("archive_id", "block", f"{lines_of('header')}[0] AS header")
-    lines = flight_files.with_layout(headed).selectExpr("* EXCEPT (block)", f"explode({lines_of('block')}) AS line_text")
-    return flight_files.parse(lines.where("line_text <> ''"), "archive_id")
+    blocks = csv_lines.with_layout_by_name(csv_blocks(archives, "archive_id", has_header=True), FLIGHT_RECORD)
+    return csv_lines.parse(csv_lines.split_lines(blocks, "block"), FLIGHT_RECORD, "archive_id")
 
 
 def landed_files(inspected: DataFrame) -> DataFrame:
     """One row per archive in the folder ``zipped``, and one per member of a sound one in ``unzipped``."""
-    itself = "struct(substring_index(file_path, '/', -1) AS file_name, size_bytes)"
-    files = inspected.selectExpr("*", f"posexplode(array_prepend(members, {itself})) AS (place, file)")
-    return files.selectExpr("archive_id", "if(place = 0, 'zipped', 'unzipped') AS folder", "file.*", "landed_at")
+    itself = F.struct(F.substring_index("file_path", "/", -1).alias("file_name"), "size_bytes")
+    files = inspected.select("*", F.posexplode(F.array_prepend("members", itself)).alias("place", "file"))
+    folder = F.when(F.col("place") == 0, "zipped").otherwise("unzipped")
+    return files.select("archive_id", folder.alias("folder"), "file.*", "landed_at")
 
 
 def size_report(inspected: DataFrame) -> DataFrame:
     """One row with the size of all archives, broken ones included, and of all that can be unpacked."""
-    unpacked = "aggregate(members, 0L, (total, member) -> total + member.size_bytes)"
-    totals = inspected.selectExpr(
-        "coalesce(sum(size_bytes), 0) AS zipped_bytes", f"coalesce(sum({unpacked}), 0) AS extracted_bytes"
-    )
-    return totals.selectExpr(
-        "*",
-        f"zipped_bytes / {_GIGABYTE} AS zipped_gb",
-        f"extracted_bytes / {_GIGABYTE} AS extracted_gb",
-        "try_divide(extracted_bytes, zipped_bytes) AS expansion_ratio",
+    unpacked = F.aggregate("members.size_bytes", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    totals = inspected.agg(F.sum("size_bytes").alias("zipped_bytes"), F.sum(unpacked).alias("extracted_bytes"))
+    return totals.fillna(0).withColumns(
+        {
+            "zipped_gb": F.col("zipped_bytes") / _GIGABYTE,
+            "extracted_gb": F.col("extracted_bytes") / _GIGABYTE,
+            "expansion_ratio": F.try_divide("extracted_bytes", "zipped_bytes"),
+        }
     )

@@ -4,51 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blocktime.functions import csv
-from blocktime.functions.payloads import DOWNLOAD_KIND, PAYLOAD_BYTES, PAYLOAD_KIND
-from blocktime.functions.sql import aliased
-from blocktime.sources import archives
+from blocktime.functions.payloads import download_kind, payload_kind, payload_size
+from blocktime.sources import archives, csv_lines
+
+
+def saved_at(spark: SparkSession, path: str, lookup_name: str) -> DataFrame:
+    """The files under a path or pattern as downloads of one list, fetched when they were last modified."""
+    return spark.read.load(path, "binaryFile").select(
+        F.xxhash64("path").alias("download_id"),
+        F.lit(lookup_name).alias("lookup_name"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").alias("payload"),
+    )
 
 
 def classify(flight_archives: DataFrame, downloads: DataFrame) -> DataFrame:
     """What every archive and download really is: ``zip``, ``html``, ``data`` or a ``failed`` download."""
 
-    def kinds(table: str, rows: DataFrame, id_column: str, kind: str) -> DataFrame:
-        columns = {"source_table": f"'{table}'", "payload_id": id_column, "size_bytes": PAYLOAD_BYTES, "kind": kind}
-        return rows.selectExpr(*aliased(columns))
+    def kinds(table: str, rows: DataFrame, id_column: str, kind: Column) -> DataFrame:
+        classified = rows.select(F.lit(table), id_column, payload_size(), kind)
+        return classified.toDF("source_table", "payload_id", "size_bytes", "kind")
 
-    landed = kinds("flight_archives", flight_archives, "archive_id", PAYLOAD_KIND)
-    return landed.unionByName(kinds("lookup_downloads", downloads, "download_id", DOWNLOAD_KIND))
+    landed = kinds("flight_archives", flight_archives, "archive_id", payload_kind())
+    return landed.unionByName(kinds("lookup_downloads", downloads, "download_id", download_kind()))
 
 
 def verdicts(downloads: DataFrame) -> DataFrame:
     """Each download without its payload, and with the ``reason`` why it cannot be used; null if it can."""
-    reason = f"""CASE
-        WHEN kind = 'failed' THEN coalesce(concat('status ', http_status), 'no answer')
-        WHEN kind = 'html' THEN 'a web page'
-        WHEN size_bytes = 0 THEN 'empty'
-        WHEN kind = 'zip' AND problem IS NOT NULL THEN problem
-        WHEN kind = 'zip' AND NOT {archives.HAS_CSV} THEN 'a ZIP without CSV'
-    END AS reason"""
-    inspected = archives.inspect(downloads.selectExpr("*", f"{DOWNLOAD_KIND} AS kind"), "download_id")
-    return inspected.selectExpr("download_id", "lookup_name", "fetched_at", "kind", reason)
-
-
-def lines(downloads: DataFrame, zipped: bool) -> DataFrame:
-    """The ``line_text`` of usable downloads that are all zipped or all plain, with their ``download_id``."""
+    kind = F.col("kind")
+    reason = (
+        F.when(F.isnull("http_status"), "no answer")
+        .when(kind == "failed", F.format_string("status %d", "http_status"))
+        .when(kind == "html", "a web page")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when((kind == "zip") & ~archives.has_csv(), F.coalesce("problem", F.lit("a ZIP without CSV")))
+    )
+    inspected = archives.inspect(downloads.withColumn("kind", download_kind()), "download_id")
+    return inspected.select("download_id", "lookup_name", "fetched_at", "kind", reason.alias("reason"))
+
+
+def records(downloads: DataFrame, record: Mapping[str, str], zipped: bool) -> DataFrame:
+    """One row per non-empty line of usable downloads, all zipped or all plain, bound by position to ``record``."""
     if zipped:
-        blocks = archives.csv_blocks(downloads, "download_id", has_header=False)
-        return blocks.selectExpr("download_id", f"explode({csv.lines_of('block')}) AS line_text")
-    return downloads.selectExpr("download_id", f"explode({csv.lines_of('payload')}) AS line_text").hint("rebalance")
-
-
-def parse_by_position(text: DataFrame, record: Mapping[str, str], *also: str) -> DataFrame:
-    """One row per non-empty ``line_text``, its fields bound in order to the columns of ``record``."""
-    fields = text.where("line_text <> ''").selectExpr(*also, f"{csv.split_line('line_text')} AS fields")
-    values = {
-        column: csv.typed(csv.field_text(f"get(fields, {place})"), kind)
-        for place, (column, kind) in enumerate(record.items())
-    }
-    return fields.selectExpr(*also, *aliased(values))
+        lines = csv_lines.split_lines(archives.csv_blocks(downloads, "download_id", has_header=False), "block")
+    else:
+        lines = csv_lines.split_lines(downloads.select("payload"), "payload").hint("rebalance")
+    return csv_lines.parse(csv_lines.with_layout_by_position(lines, record), record)

@@ -1,51 +1,19 @@
-"""Flight files: wide CSV whose header, and so whose layout, differs from one delivery to the next.
+"""Flight files that come unpacked: wide CSV whose header differs from one delivery to the next.
 
-Spark's CSV reader lays one schema over all files by position. Here files are rows of lines instead.
-Each header is turned into the places of the record columns, and every line is read by the places of
-its own file, all in built-in functions. The lines of a file stay spread over as many tasks as they were.
+The headers are found by an aggregate and joined back onto the lines, so no file is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions import csv
-from blocktime.functions.sql import aliased, exprs, listed
+from blocktime.functions.headers import header_names, safe_name
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import FLIGHT_RECORD
-from blocktime.session import on_all_cores
-
-# The types that inference knows, narrowest first, each with its bit in a set of fitting types.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
-
-
-def headers(lines: DataFrame) -> DataFrame:
-    """Per ``file_id``: its first line as ``header``, that line's number, and how many lines are not empty."""
-    first = exprs("min_by(line_text, line_no) AS header", "min(line_no) AS header_no")
-    return lines.groupBy("file_id").agg(*first, F.expr("count_if(line_text <> '') AS filled_lines"))
-
-
-def with_layout(headed: DataFrame) -> DataFrame:
-    """Swap ``header`` for its ``width`` and the ``places`` of the record columns, -1 for one that it lacks."""
-    names = f"transform({csv.header_names('header')}, name -> lower(name)) AS names"
-    places = listed(f"int(array_position(names, '{column}')) - 1" for column in FLIGHT_RECORD)
-    named = headed.selectExpr("* EXCEPT (header)", names)
-    return named.selectExpr("* EXCEPT (names)", "size(names) AS width", f"array({places}) AS places")
-
-
-def _record_texts(laid_out: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and, under the record columns' names, the text that it has for them."""
-    texts = {column: csv.field_text(f"get(fields, places[{index}])") for index, column in enumerate(FLIGHT_RECORD)}
-    return laid_out.selectExpr("*", f"{csv.split_line('line_text')} AS fields").selectExpr("*", *aliased(texts))
-
-
-def parse(laid_out: DataFrame, source: str) -> DataFrame:
-    """Lines with a layout as typed records after their ``source`` column. An unfit value becomes null."""
-    values = {column: csv.typed(column, kind) for column, kind in FLIGHT_RECORD.items()}
-    return _record_texts(laid_out).selectExpr(source, *aliased(values))
+from blocktime.sources import csv_lines
 
 
 def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -53,14 +21,17 @@ def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Lines carry no number here, so every line that equals its file's header is taken for a header.
     """
-    lines = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "value AS line_text"
+    files = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = files.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
+    headers = (
+        lines.where("file_block_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line_text", "position").alias("header"))
     )
-    starts = lines.where("file_block_start = 0").selectExpr("*", "monotonically_increasing_id() AS position")
-    layouts = starts.groupBy("file_path").agg(F.expr("min_by(line_text, position) AS header"))
-    lookup = Lookup(with_layout(layouts.selectExpr("*", "header AS first_line")), ["file_path"])
-    is_record = "line_text NOT IN ('', first_line)"
-    return parse(lookup.attach(lines, how="inner", condition=is_record, spread_by="line_text"), "file_path")
+    layouts = Lookup.of(csv_lines.with_layout_by_name(headers, FLIGHT_RECORD), ["file_path"])
+    data_lines = layouts.attach(lines, "inner", F.col("line_text") != F.col("header"), salt_by="line_text")
+    return csv_lines.parse(data_lines, FLIGHT_RECORD, "file_path")
 
 
 class FlightFiles:
@@ -68,90 +39,54 @@ class FlightFiles:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.select("file_id", "line_no", "line_text")
-        self._layouts = Lookup(with_layout(headers(lines).selectExpr("*", "header AS header_text")), ["file_id"])
-
-    def _data_lines(self) -> DataFrame:
-        lines = on_all_cores(self._lines.where("line_text <> ''"))
-        columns = {name: name for name in ("file_id", "header_no", "width", "places")}
-        return self._layouts.attach(lines, columns, "inner", "line_no > header_no", spread_by="line_no")
+        self._layouts = Lookup.of(csv_lines.with_layout_by_name(_headers(lines), FLIGHT_RECORD), ["file_id"])
 
     def records(self) -> DataFrame:
         """One typed record per non-empty line after the header, with its ``file_id``."""
-        return parse(self._data_lines(), "file_id")
+        return csv_lines.parse(self._data_lines(), FLIGHT_RECORD, "file_id")
 
     def faulty_lines(self) -> DataFrame:
         """The lines with the wrong number of fields, or else with values that do not fit their columns."""
-        unfit = listed(
-            f"if({column} IS NOT NULL AND {csv.typed(column, kind)} IS NULL, '{column}', NULL)"
-            for column, kind in FLIGHT_RECORD.items()
-            if kind != "string"
-        )
-        judged = _record_texts(self._data_lines()).selectExpr(
-            "file_id", "line_no", "line_text", "width", "size(fields) AS found", f"concat_ws(', ', {unfit}) AS unfit"
-        )
-        # A filter would be pushed below the split and repeat it for every column; a generator is not.
-        fault = """inline(CASE
-            WHEN found <> width THEN array(struct('wrong_width', concat(found, ' fields instead of ', width)))
-            WHEN unfit <> '' THEN array(struct('bad_value', concat('in ', unfit)))
-        END) AS (reason, detail)"""
-        return judged.selectExpr("file_id", "line_no", fault, "line_text")
+        return csv_lines.faults(self._data_lines(), FLIGHT_RECORD, "file_id", "line_no")
 
     def validation(self, faulty_lines: DataFrame) -> DataFrame:
         """Per file, the record columns that it lacks and how many of its lines are faulty or good."""
         faults = faulty_lines.groupBy("file_id").agg(
-            *exprs(*(f"count_if(reason = '{reason}') AS {reason}_lines" for reason in ("wrong_width", "bad_value")))
-        )
-        return (
-            self._layouts.table.join(faults, "file_id", "left")
-            .fillna(0, ["wrong_width_lines", "bad_value_lines"])
-            .selectExpr(
-                "file_id",
-                "size(filter(places, place -> place < 0)) AS missing_columns",
-                "filled_lines - int(header_text <> '') AS data_lines",
-                "wrong_width_lines",
-                "bad_value_lines",
-            )
-            .selectExpr("*", "data_lines - wrong_width_lines - bad_value_lines AS good_lines")
+            F.count_if(F.col("reason") == "wrong_width").alias("wrong_width_lines"),
+            F.count_if(F.col("reason") == "bad_value").alias("bad_value_lines"),
         )
+        files = self._layouts.table.select("file_id", "missing_columns", "data_lines")
+        good_lines = F.col("data_lines") - F.col("wrong_width_lines") - F.col("bad_value_lines")
+        return files.join(faults, "file_id", "left").fillna(0).withColumn("good_lines", good_lines)
 
     def inferred_types(self) -> DataFrame:
         """Per named column of each file, the narrowest type that fits all its values, and their number."""
-        as_int, as_bigint, as_double, as_date = _TYPE_BITS.values()
-        fitting = f"""CASE
-            WHEN {csv.looks_like("field", csv.DECIMAL_NUMBER)} THEN CASE
-                WHEN NOT {csv.looks_like("field", csv.WHOLE_NUMBER)} THEN {as_double}
-                WHEN try_cast(field AS int) IS NOT NULL THEN {as_int | as_bigint | as_double}
-                WHEN try_cast(field AS bigint) IS NOT NULL THEN {as_bigint | as_double}
-                ELSE {as_double}
-            END
-            WHEN {csv.typed("field", "date")} IS NOT NULL THEN {as_date}
-            ELSE 0
-        END"""
-        fields = self._data_lines().selectExpr("file_id", f"posexplode({csv.split_line('line_text')}) AS (place, field)")
-        found = (
-            fields.where("field <> ''")
-            .groupBy("file_id", F.expr("place + 1 AS column_no"))
-            .agg(*exprs(f"bit_and({fitting}) AS fits", "count(*) AS value_count"))
-        )
-        narrowest = " ".join(f"WHEN fits & {bit} > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
-        columns = _named_columns(self._layouts.table.selectExpr("file_id", "header_text AS header"))
-        return columns.join(found, ["file_id", "column_no"], "left").selectExpr(
-            "file_id",
-            "column_no",
-            "name AS column_name",
-            f"CASE {narrowest} ELSE 'string' END AS inferred_type",
-            "coalesce(value_count, 0) AS value_count",
-        )
-
+        types = csv_lines.infer_types(self._data_lines(), "file_id")
+        columns = _named_columns(self._layouts.table, "column_name")
+        without_values = {"inferred_type": "string", "value_count": 0}
+        return columns.join(types, ["file_id", "column_no"], "left").fillna(without_values)
 
-def _named_columns(headed: DataFrame) -> DataFrame:
-    fields = headed.selectExpr("file_id", f"posexplode({csv.header_names('header')}) AS (place, name)")
-    return fields.where("name IS NOT NULL").selectExpr("file_id", "place + 1 AS column_no", "name")
+    def _data_lines(self) -> DataFrame:
+        return self._layouts.attach(self._lines, "inner", F.col("line_no") > F.col("header_no"), salt_by="line_no")
 
 
 def safe_column_names(lines: DataFrame) -> DataFrame:
     """Each file's column names in a form that tables accept, and whether two of them then collide."""
-    cleaned = _named_columns(headers(lines)).selectExpr(
-        "file_id", "column_no", "name AS raw_name", f"{csv.safe_name('name')} AS clean_name"
+    cleaned = _named_columns(_headers(lines), "raw_name").withColumn("clean_name", safe_name("raw_name"))
+    namesakes = Window.partitionBy("file_id", F.lower("clean_name"))
+    return cleaned.withColumn("collides", F.count("*").over(namesakes) > 1)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: its first line as ``header``, that line's number, and the non-empty ``data_lines`` after it."""
+    header = F.min_by("line_text", "line_no")
+    data_lines = F.count_if(F.col("line_text") != "") - (header != "").cast("int")
+    return lines.groupBy("file_id").agg(
+        header.alias("header"), F.min("line_no").alias("header_no"), data_lines.alias("data_lines")
     )
-    return cleaned.selectExpr("*", "count(*) OVER (PARTITION BY file_id, lower(clean_name)) > 1 AS collides")
+
+
+def _named_columns(headed: DataFrame, name: str) -> DataFrame:
+    """One row per header field that has a name, with its ``column_no`` from 1."""
+    fields = headed.select("file_id", F.posexplode(header_names("header")).alias("place", name))
+    return fields.where(F.col(name) != "").select("file_id", (F.col("place") + 1).alias("column_no"), name)

@@ -1,4 +1,4 @@
-"""The one step that Spark has no function for: opening ZIP payloads, for ``mapInArrow``.
+"""Opening ZIP payloads, which Spark has no function for, inside ``mapInArrow``.
 
 Both functions take batches with an id column and a ``payload``. The module imports nothing else from
 this package, so it can be sent along with a job to executors where the package is not installed.
@@ -15,6 +15,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -37,7 +38,7 @@ _DAMAGE = (
 
 _MEMBER = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64()})
 CONTENTS = pa.schema({"problem": pa.string(), "members": pa.list_(_MEMBER)})
-BLOCKS = pa.schema({"payload_id": pa.int64(), "block_no": pa.int32(), "header": pa.binary(), "block": pa.binary()})
+BLOCKS = pa.schema({"payload_id": pa.int64(), "block_no": pa.int32(), "header": pa.string(), "block": pa.binary()})
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -63,7 +64,8 @@ def _files(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
 
 def _extract(archive: zipfile.ZipFile, folder: str) -> None:
     """Write an archive's files under numbered, harmless names. A repeated attempt writes the same files."""
-    files, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+    # Hadoop leaves paths unescaped, and has its own names for the S3 scheme.
+    files, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
     files.create_dir(path)
     for number, member in enumerate(_files(archive), 1):
         name = re.sub(r"[^\w.-]", "_", member.filename, flags=re.ASCII)[-200:]
@@ -74,7 +76,7 @@ def _extract(archive: zipfile.ZipFile, folder: str) -> None:
 
 
 def contents(batches: Batches, id_column: str, extract_to: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Each row with its payload replaced by its files or its problem. Can also write the files, a folder per payload."""
+    """Each row with its files or its problem in place of its payload. Can also write the files to a folder each."""
     for batch in batches:
         rows = []
         for payload_id, archive, problem in _opened(batch, id_column):
@@ -86,11 +88,11 @@ def contents(batches: Batches, id_column: str, extract_to: str | None = None) ->
         yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
 
 
-def _blocks_of(archive: zipfile.ZipFile | None, has_header: bool) -> Iterator[tuple[bytes, bytes]]:
+def _blocks_of(archive: zipfile.ZipFile | None, has_header: bool) -> Iterator[tuple[str, bytes]]:
     for member in _files(archive):
         if member.filename.endswith(".csv"):
             with archive.open(member) as content:
-                header = content.readline() if has_header else b""
+                header = content.readline().decode(errors="replace").rstrip("\r\n") if has_header else ""
                 while block := content.read(BLOCK_BYTES):
                     yield header, block + content.readline()
 

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.sql import identifier, listed, stacked
+from blocktime.functions.frames import quoted, union_all
 from blocktime.schemas import ddl
 from blocktime.session import local_frame
 from blocktime.storage.folder import Folder
@@ -93,7 +93,7 @@ class Table:
         """The stored rows of the partitions that ``changes`` fall into; the scan skips all other folders."""
         if not self.partition_by:
             return self.read()
-        partition = F.expr(f"cast(struct({listed(self.partition_by)}) AS string)")
+        partition = F.struct(*self.partition_by).cast("string")
         touched = changes.select(*self.partition_by).distinct().select(partition).collect()
         return self.read().where(partition.isin([row[0] for row in touched]))
 
@@ -174,5 +174,5 @@ class Table:
         if manifest.folders:
             reader = self.spark.read.schema(f"{schema}, {_WRITE} string").option("basePath", self._folder.uri)
             files = reader.parquet(*(f"{self._folder.uri}/{folder}" for folder in manifest.folders))
-            parts.append(files.selectExpr(*map(identifier, manifest.columns)))
-        return stacked(parts) if parts else local_frame(self.spark, [], schema)
+            parts.append(files.selectExpr(*map(quoted, manifest.columns)))
+        return union_all(parts) if parts else local_frame(self.spark, [], schema)

@@ -2,45 +2,34 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import operator
+from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import FLIGHT_MONTH_START
+from blocktime.functions.clock import MONTH, month_flown
 from blocktime.functions.measures import SEVERE_MINUTES
-from blocktime.functions.sql import exprs
 from blocktime.operators import staging
 from blocktime.operators.joins import join_null_safe
 from blocktime.operators.quality import FACT_CHECKS
-from blocktime.operators.staging import FLIGHT_KEY, IS_COMPLETED, IS_DISRUPTED, IS_USABLE
+from blocktime.operators.staging import FLIGHT_KEY
 from blocktime.operators.star import CARRIER, ORIGIN, Dimensions, Star
 from blocktime.plans import ingest
-from blocktime.session import side_by_side
+from blocktime.session import run_concurrently
 from blocktime.sources import archives
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming.job import StreamJob
 
-_OUT_OF_RANGE = " OR ".join(check.fails for check in FACT_CHECKS if check.name == "accepted_range")
-
-# What the monitor counts in each load. Unknown airport codes have been set to null by then.
-_MONITORED = {
-    "raw_rows": "true",
-    "dropped_rows": f"NOT {IS_USABLE}",
-    "completed_rows": f"{IS_USABLE} AND {IS_COMPLETED}",
-    "disrupted_rows": f"{IS_USABLE} AND {IS_DISRUPTED}",
-    "unknown_airport_rows": f"{IS_USABLE} AND {IS_COMPLETED} AND (origin IS NULL OR dest IS NULL)",
-    "out_of_range_rows": f"{IS_USABLE} AND {IS_COMPLETED} AND ({_OUT_OF_RANGE})",
-}
-
 
 def ingest_archives(warehouse: Warehouse, landing: DataFrame) -> StreamJob:
     """Append every archive's records to bronze as it lands, also for a month that has some already."""
 
     def write(landed: DataFrame, batch: Batch) -> None:
-        now = datetime.now(timezone.utc)
-        side_by_side(
+        now = datetime.now(UTC)
+        run_concurrently(
             warehouse.spark,
             lambda: ingest.append_archives(warehouse, landed, now, batch),
             lambda: ingest.report_unreadable(warehouse, archives.inspect(landed), now, batch),
@@ -51,26 +40,24 @@ def ingest_archives(warehouse: Warehouse, landing: DataFrame) -> StreamJob:
 
 def ingested_months(warehouse: Warehouse) -> DataFrame:
     """Per month of the bronze records, their number and the number of archives that they came from."""
-    per_archive = warehouse.read(ingest.BRONZE_FLIGHTS).groupBy("year", "month", "archive_id").count()
-    return per_archive.groupBy(*exprs("year AS flight_year", "month AS flight_month")).agg(
-        *exprs("sum(`count`) AS flight_count", "count(archive_id) AS archives")
-    )
+    months = warehouse.read(ingest.BRONZE_FLIGHTS).groupBy("year", "month")
+    return months.agg(F.count("*"), F.count_distinct("archive_id")).toDF(*MONTH, "flight_count", "archives")
 
 
-def stage_and_monitor(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
+def stage_and_monitor(warehouse: Warehouse, raw: DataFrame, known: Dimensions) -> StreamJob:
     """Append arriving records to the completed and disrupted tables, and keep test counts per load."""
+    counted = {name: F.when(holds, 1).otherwise(0) for name, holds in _monitored_conditions().items()}
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("loaded_at").agg(*exprs(*(f"sum({name}) AS {name}" for name in _MONITORED)))
+        return counts.groupBy("loaded_at").agg(*(F.sum(name).alias(name) for name in counted))
 
     def monitor(records: DataFrame, batch: Batch) -> None:
-        flags = (f"if({condition}, 1L, 0L) AS {name}" for name, condition in _MONITORED.items())
-        counts = Star(records, current).described("origin", "dest").selectExpr("loaded_at", *flags)
-        warehouse.table("load_monitor").merge(counts, add_up, batch)
+        flagged = Star(records, known).described("origin", "dest").withColumns(counted)
+        warehouse.table("load_monitor").merge(flagged.select("loaded_at", *counted), add_up, batch)
 
     def write(records: DataFrame, batch: Batch) -> None:
-        staged = records.where(IS_USABLE)
-        side_by_side(
+        staged = records.where(staging.is_usable())
+        run_concurrently(
             warehouse.spark,
             lambda: warehouse.table("completed_flights").append(staging.completed(staged), batch),
             lambda: warehouse.table("disrupted_flights").append(staging.disrupted(staged), batch),
@@ -80,10 +67,25 @@ def stage_and_monitor(warehouse: Warehouse, raw: DataFrame, current: Dimensions)
     return StreamJob(warehouse, "stage_and_monitor", staging.rename_flights(raw, "loaded_at"), write)
 
 
+def _monitored_conditions() -> dict[str, Column]:
+    """What the monitor counts in each load, among records whose unknown airport codes are set to null."""
+    is_usable = staging.is_usable()
+    is_completed = is_usable & ~staging.is_disrupted()
+    out_of_range = reduce(operator.or_, (check.fails() for check in FACT_CHECKS if check.name == "accepted_range"))
+    return {
+        "raw_rows": F.lit(True),
+        "dropped_rows": ~is_usable,
+        "completed_rows": is_completed,
+        "disrupted_rows": is_usable & staging.is_disrupted(),
+        "unknown_airport_rows": is_completed & (F.isnull("origin") | F.isnull("dest")),
+        "out_of_range_rows": is_completed & out_of_range,
+    }
+
+
 def monitored_loads(warehouse: Warehouse) -> DataFrame:
     """Each load's counts with its status: values out of range fail it, unknown airports only warn."""
-    status = "CASE WHEN out_of_range_rows > 0 THEN 'fail' WHEN unknown_airport_rows > 0 THEN 'warn' ELSE 'pass' END"
-    return warehouse.read("load_monitor").withColumn("status", F.expr(status))
+    status = F.when(F.col("out_of_range_rows") > 0, "fail").when(F.col("unknown_airport_rows") > 0, "warn")
+    return warehouse.read("load_monitor").withColumn("status", status.otherwise("pass"))
 
 
 def severe_delay_feed(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
@@ -101,9 +103,8 @@ def severe_delay_feed(warehouse: Warehouse, raw: DataFrame, current: Dimensions)
             flights = join_null_safe(flights, feed.partitions_of(records).select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
         feed.append(feed.clustered(flights), batch)
 
-    severe = staging.completed(staging.stage_flights(raw)).where(f"arr_delay >= {SEVERE_MINUTES}")
-    records = severe.selectExpr("flight_id", *FLIGHT_KEY, f"{FLIGHT_MONTH_START} AS fl_month")
-    return StreamJob(warehouse, "severe_delay_feed", records, write)
+    severe = staging.completed(staging.stage_flights(raw)).where(F.col("arr_delay") >= SEVERE_MINUTES)
+    return StreamJob(warehouse, "severe_delay_feed", severe.select("flight_id", *FLIGHT_KEY, month_flown()), write)
 
 
 def severe_delays(warehouse: Warehouse) -> DataFrame:

@@ -7,22 +7,15 @@ is reduced to mergeable totals and folded into the months that it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import DEP_HOUR, FLIGHT_MONTH_START, MONTH
-from blocktime.functions.measures import (
-    HAS_TAIL_NUMBER,
-    PUNCTUALITY,
-    finished_measures,
-    measures,
-    partial_measures,
-    summed_parts,
-)
-from blocktime.functions.sql import exprs, listed, stacked
+from blocktime.functions.clock import MONTH, month_flown
+from blocktime.functions.frames import union_all
+from blocktime.functions.measures import PUNCTUALITY, finished_measures, measures, partial_measures, summed_parts
 from blocktime.operators import staging
 from blocktime.operators.dimensions import CARRIERS
-from blocktime.operators.features import AS_FLOWN
+from blocktime.operators.features import AS_FLOWN, with_dep_hour
 from blocktime.operators.star import Dimensions
 from blocktime.operators.trailing_days import HISTORY_DAYS
 from blocktime.session import checkpoint
@@ -36,17 +29,13 @@ _DEPARTURES = ("total_flights", "avg_dep_delay")
 _ARRIVALS = ("total_flights", "avg_arr_delay")
 
 
-def _completed(raw: DataFrame) -> DataFrame:
-    return staging.completed(staging.stage_flights(raw))
-
-
 def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
     """Keep the carrier mart current in the table ``carrier_months``, rewriting only months that changed."""
 
     def newest(rows: DataFrame) -> DataFrame:
         """Counts only grow, so a carrier-month's row with the most flights is its newest."""
-        figures = F.expr(f"max_by(struct(carrier_name, {listed(PUNCTUALITY)}), total_flights) AS figures")
-        latest = rows.groupBy(*_CARRIER_MONTH).agg(figures).selectExpr("*", "figures.*")
+        figures = F.max_by(F.struct("carrier_name", *PUNCTUALITY), "total_flights")
+        latest = rows.groupBy(*_CARRIER_MONTH).agg(figures.alias("figures")).select("*", "figures.*")
         return latest.select("carrier_code", "carrier_name", *MONTH, *PUNCTUALITY)
 
     def write(changed: DataFrame, batch: Batch) -> None:
@@ -54,8 +43,8 @@ def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -
         named = checkpoint(changed).join(current(CARRIERS).select("carrier_code", "carrier_name"), "carrier_code")
         warehouse.table("carrier_months").merge(named, newest, batch)
 
-    figures = _completed(raw).groupBy(*_CARRIER_MONTH).agg(*measures(*PUNCTUALITY))
-    return StreamJob(warehouse, "carrier_monthly", figures, write, output_mode="update")
+    months = _completed(raw).groupBy(*_CARRIER_MONTH).agg(*measures(*PUNCTUALITY))
+    return StreamJob(warehouse, "carrier_monthly", months, write, output_mode="update")
 
 
 def origin_hour_density(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -63,22 +52,20 @@ def origin_hour_density(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     keys = (*_ORIGIN_HOUR, "fl_month")
 
     def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*keys).agg(*summed_parts(*_DEPARTURES), F.expr("max(max_dep_delay) AS max_dep_delay"))
+        return totals.groupBy(*keys).agg(*summed_parts(*_DEPARTURES), F.max("max_dep_delay").alias("max_dep_delay"))
 
     def write(flights: DataFrame, batch: Batch) -> None:
-        totals = flights.groupBy(*keys).agg(*partial_measures(*_DEPARTURES), F.expr("max(dep_delay) AS max_dep_delay"))
+        totals = flights.groupBy(*keys).agg(*partial_measures(*_DEPARTURES), F.max("dep_delay").alias("max_dep_delay"))
         warehouse.table("origin_hours").merge(totals, add_up, batch)
 
-    flights = _completed(raw).selectExpr(
-        "origin", "fl_date", f"{DEP_HOUR} AS dep_hour", f"{FLIGHT_MONTH_START} AS fl_month", "dep_delay"
-    )
-    return StreamJob(warehouse, "origin_hour_density", flights, write)
+    departures = with_dep_hour(_completed(raw)).select(*_ORIGIN_HOUR, month_flown(), "dep_delay")
+    return StreamJob(warehouse, "origin_hour_density", departures, write)
 
 
 def origin_hours(warehouse: Warehouse) -> DataFrame:
     """The number of departures with their mean and highest delay, per origin, date and hour."""
-    flights, delay = finished_measures(*_DEPARTURES)
-    return warehouse.read("origin_hours").select(*_ORIGIN_HOUR, flights.alias("flight_count"), delay, "max_dep_delay")
+    hours = warehouse.read("origin_hours").select(*_ORIGIN_HOUR, *finished_measures(*_DEPARTURES), "max_dep_delay")
+    return hours.withColumnRenamed("total_flights", "flight_count")
 
 
 def carrier_trailing_days(warehouse: Warehouse, raw: DataFrame, days: int = HISTORY_DAYS) -> StreamJob:
@@ -93,18 +80,18 @@ def carrier_trailing_days(warehouse: Warehouse, raw: DataFrame, days: int = HIST
 
     def write(flights: DataFrame, batch: Batch) -> None:
         daily = flights.groupBy("carrier_code", "fl_date").agg(*partial_measures(*_ARRIVALS))
-        copies = daily.selectExpr("*", f"explode(sequence(1, {days})) AS later")
-        totals = copies.selectExpr("* EXCEPT (fl_date, later)", "date_add(fl_date, later) AS as_of_date")
+        following_dates = F.sequence(F.date_add("fl_date", 1), F.date_add("fl_date", days))
+        totals = daily.withColumn("as_of_date", F.explode(following_dates)).drop("fl_date")
         warehouse.table("carrier_trailing_days").merge(totals, add_up, batch)
 
-    flights = _completed(raw).select("carrier_code", "fl_date", "arr_delay")
-    return StreamJob(warehouse, "carrier_trailing_days", flights, write)
+    arrivals = _completed(raw).select("carrier_code", "fl_date", "arr_delay")
+    return StreamJob(warehouse, "carrier_trailing_days", arrivals, write)
 
 
 def trailing_delays(warehouse: Warehouse) -> DataFrame:
     """Each carrier's number of flights and mean arrival delay over the days before each date."""
-    flights, delay = finished_measures(*_ARRIVALS)
-    return warehouse.read("carrier_trailing_days").select("carrier_code", "as_of_date", flights.alias("flights"), delay)
+    dates = warehouse.read("carrier_trailing_days").select("carrier_code", "as_of_date", *finished_measures(*_ARRIVALS))
+    return dates.withColumnRenamed("total_flights", "flights")
 
 
 def aircraft_state(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -113,31 +100,39 @@ def aircraft_state(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     Spark cuts an aircraft's legs down to two in every task before it shuffles them, so even a
     placeholder tail number that a great many flights share makes no large group.
     """
-    leg = f"struct({listed(AS_FLOWN)}, dest, arr_delay)"
-    latest_first = listed(f"{column} DESC" for column in AS_FLOWN)
+    latest_first = Window.partitionBy("tail_number").orderBy(*map(F.desc, AS_FLOWN))
 
     def fold(states: DataFrame) -> DataFrame:
-        last_two = "slice(sort_array(flatten(collect_list(last_legs)), false), 1, 2) AS last_legs"
-        return states.groupBy("tail_number").agg(*exprs("sum(legs) AS legs", last_two))
+        known_legs = F.sort_array(F.flatten(F.collect_list("last_legs")), asc=False)
+        last_two = F.slice(known_legs, 1, 2)
+        return states.groupBy("tail_number").agg(F.sum("legs").alias("legs"), last_two.alias("last_legs"))
 
     def write(flights: DataFrame, batch: Batch) -> None:
-        counts = flights.groupBy("tail_number").agg(F.expr("count(*) AS legs"))
-        ranked = flights.selectExpr("*", f"row_number() OVER (PARTITION BY tail_number ORDER BY {latest_first}) AS age")
-        latest = ranked.where("age <= 2").selectExpr("tail_number", f"array({leg}) AS last_legs")
-        warehouse.table("aircraft_state").merge(stacked([counts, latest]), fold, batch)
+        counts = flights.groupBy("tail_number").agg(F.count("*").alias("legs"))
+        latest = (
+            flights.withColumn("age", F.row_number().over(latest_first))
+            .where("age <= 2")
+            .select("tail_number", F.array(F.struct(*AS_FLOWN, "dest", "arr_delay")).alias("last_legs"))
+        )
+        warehouse.table("aircraft_state").merge(union_all([counts, latest]), fold, batch)
 
-    flights = _completed(raw).where(HAS_TAIL_NUMBER).select("tail_number", *AS_FLOWN, "dest", "arr_delay")
-    return StreamJob(warehouse, "aircraft_state", flights, write)
+    legs = _completed(raw).where(staging.has_tail_number()).select("tail_number", *AS_FLOWN, "dest", "arr_delay")
+    return StreamJob(warehouse, "aircraft_state", legs, write)
 
 
 def last_legs(warehouse: Warehouse) -> DataFrame:
     """Each aircraft's latest leg, whose delay is the previous-leg feature of its next flight."""
-    return warehouse.read("aircraft_state").selectExpr(
+    last, before_last = F.get("last_legs", 0), F.get("last_legs", 1)
+    return warehouse.read("aircraft_state").select(
         "tail_number",
         "legs",
-        "last_legs[0].flight_id AS last_flight_id",
-        "last_legs[0].fl_date AS last_date",
-        "last_legs[0].dest AS last_dest",
-        "last_legs[0].arr_delay AS last_arr_delay",
-        "get(last_legs, 1).arr_delay AS prev_flight_arr_delay",
+        last["flight_id"].alias("last_flight_id"),
+        last["fl_date"].alias("last_date"),
+        last["dest"].alias("last_dest"),
+        last["arr_delay"].alias("last_arr_delay"),
+        before_last["arr_delay"].alias("prev_flight_arr_delay"),
     )
+
+
+def _completed(raw: DataFrame) -> DataFrame:
+    return staging.completed(staging.stage_flights(raw))
