@@ -58,7 +58,7 @@ def cascade_effect(flights: DataFrame) -> DataFrame:
 def timeline(star: Star) -> DataFrame:
     """Each aircraft's legs in true time order, with the ground time since the leg before."""
     legs = _legs_in_utc(star)
-    [slices] = plan_slices(legs, _BY_DEPARTURE)
+    [slices] = plan_slices(legs, _BY_DEPARTURE, row_count=star.flights.count())
     window = slices.window
     previous = {f"prev_{name}": F.lag(name).over(window) for name in ("flight_id", "arrived_at", "dest")}
     on_the_ground = F.unix_micros("departed_at") - F.unix_micros("prev_arrived_at")

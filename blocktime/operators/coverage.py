@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.clock import MONTH, utc_midnight
 from blocktime.functions.frames import union_all
 from blocktime.operators import staging
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
+from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.operators.star import CARRIER, ROLES, Dimensions
 from blocktime.session import checkpoint
 
@@ -95,4 +95,4 @@ def _listings_by_role(dimensions: Dimensions, *also: str) -> DataFrame:
         roles = F.lit([role.name for role in ROLES if role.dimension is dimension])
         return dimensions(dimension).select(F.explode(roles), dimension.code, *also).toDF(*_ROLE_CODE, *also)
 
-    return union_all(map(listings, (CARRIERS, AIRPORTS)))
+    return union_all(map(listings, DIMENSIONS))

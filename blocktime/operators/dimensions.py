@@ -64,6 +64,7 @@ CARRIERS = Dimension(
     preference=("active IS DISTINCT FROM 'Y'", "carrier_name", "country", "active"),
     clean=staging.clean_carriers,
 )
+DIMENSIONS = (AIRPORTS, CARRIERS)
 
 
 def stage_airports(lookup: DataFrame) -> DataFrame:
@@ -147,26 +148,6 @@ def multi_version_codes(history: DataFrame, dimension: Dimension) -> DataFrame:
     return history.groupBy(dimension.code).agg(F.count("*").alias("version_count")).where("version_count > 1")
 
 
-def changed_attributes(history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Why each later version was opened: one row per tracked attribute that changed, with both values."""
-    timeline = Window.partitionBy(dimension.code).orderBy("valid_from")
-    comparisons = [
-        F.struct(F.lit(name).alias("attribute"), F.col("before")[name].alias("old_value"), F.col(name).alias("new_value"))
-        for name in dimension.tracked
-    ]
-    return (
-        history.withColumn("before", F.lag(F.struct(*dimension.tracked)).over(timeline))
-        .where("before IS NOT NULL")
-        .select(
-            F.lit(dimension.name).alias("lookup_name"),
-            F.col(dimension.code).alias("code"),
-            F.col("valid_from").alias("changed_at"),
-            F.inline(F.array(*comparisons)),
-        )
-        .where("old_value IS DISTINCT FROM new_value")
-    )
-
-
 def _preferred_rows(lookup: DataFrame, dimension: Dimension, per: Sequence[str]) -> DataFrame:
     """The preferred row of the latest extract in each group of cleaned rows.
 

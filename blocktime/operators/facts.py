@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import utc_midnight
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
+from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.operators.features import FEATURES, LABEL
 from blocktime.operators.joins import Lookup
 from blocktime.operators.star import ROLES, Dimensions, Star
@@ -66,9 +66,8 @@ def fact_as_of(enriched: DataFrame, published: Dimensions, backdate: bool = Fals
             rows = rows.withColumn("valid_from", F.when(is_later, F.col("valid_from")))
         return Lookup.of(rows, [dimension.code])
 
-    both = (CARRIERS, AIRPORTS)
-    jobs = [partial(versions, dimension) for dimension in both]
-    lookups = dict(zip(both, run_concurrently(enriched.sparkSession, *jobs), strict=True))
+    jobs = [partial(versions, dimension) for dimension in DIMENSIONS]
+    lookups = dict(zip(DIMENSIONS, run_concurrently(enriched.sparkSession, *jobs), strict=True))
 
     moment = utc_midnight("fl_date")
     is_valid = (F.isnull("_from") | (F.col("_from") <= moment)) & (moment < F.col("_to"))

@@ -109,7 +109,10 @@ class Slices:
 
 
 def plan_slices(rows: DataFrame, *orderings: Ordering, row_count: int | None = None) -> list[Slices]:
-    """Decide from one shared sample where to cut ``rows`` under each ordering."""
+    """Decide from one shared sample where to cut ``rows`` under each ordering.
+
+    A ``row_count`` that is known already, or a close upper bound, saves a pass.
+    """
     spark = rows.sparkSession
     if row_count is None:
         row_count = rows.count()

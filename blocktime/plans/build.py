@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blocktime.operators import audits, dimensions, facts, marts, staging
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
-from blocktime.operators.star import Star
+from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
+from blocktime.operators.star import Dimensions, Star
 from blocktime.plans.lookups import update_history
 from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models
 from blocktime.session import local_frame, run_concurrently
@@ -28,26 +27,16 @@ STAGING_VIEWS = {
 
 def build_warehouse(warehouse: Warehouse, models: Models) -> None:
     """Bring the histories up to date and rebuild every other model. The warehouse may be empty."""
-    update_histories(warehouse, models)
-    rebuild_models(warehouse, models)
+    rebuild_models(warehouse, models, lambda dimension: update_history(warehouse, models.lookup(dimension), dimension))
 
 
-def update_histories(warehouse: Warehouse, models: Models, rebuild: bool = False) -> None:
-    """Merge new extracts of both lists into their stored histories."""
-    merges = (partial(update_history, warehouse, models.lookup(each), each, rebuild) for each in (AIRPORTS, CARRIERS))
-    run_concurrently(warehouse.spark, *merges)
-
-
-def rebuild_models(warehouse: Warehouse, models: Models) -> None:
+def rebuild_models(warehouse: Warehouse, models: Models, history: Dimensions) -> None:
     """Publish the staging views, then replace features, dimensions, fact and marts, each from the stored ones.
 
-    Models that do not depend on each other are built side by side. If one fails, those that depend
+    Models that do not depend on each other are built concurrently. If one fails, those that depend
     on it are not started and keep their previous rows.
     """
 
-    def publish_dimension(dimension: Dimension) -> None:
-        warehouse.publish(dimension.gold_table, dimensions.publish(warehouse.read(dimension.history_table), dimension))
-
     def publish_views() -> None:
         for name, view in STAGING_VIEWS.items():
             view(models).createOrReplaceTempView(name)
@@ -55,17 +44,18 @@ def rebuild_models(warehouse: Warehouse, models: Models) -> None:
     enriched, *_ = run_concurrently(
         warehouse.spark,
         lambda: warehouse.publish(FEATURE_TABLE, models.enriched()),
-        partial(publish_dimension, AIRPORTS),
-        partial(publish_dimension, CARRIERS),
+        lambda: _publish_dimensions(warehouse, history),
         publish_views,
     )
-    warehouse.publish(FACT, facts.fact(enriched, lambda dimension: warehouse.read(dimension.gold_table)))
-    gold = stored_star(warehouse)
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish(CARRIER_MART, marts.carrier_months(gold)),
-        lambda: warehouse.publish(ROUTE_MART, marts.route_months(gold)),
+    _publish_fact_and_marts(warehouse, enriched)
+
+
+def build_gold(warehouse: Warehouse, models: Models) -> None:
+    """Build only the five gold tables, straight from bronze and without storing anything in between."""
+    enriched, _ = run_concurrently(
+        warehouse.spark, models.enriched, lambda: _publish_dimensions(warehouse, models.history)
     )
+    _publish_fact_and_marts(warehouse, enriched)
 
 
 def stored_star(warehouse: Warehouse) -> Star:
@@ -79,5 +69,21 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     kinds = [(name, "silver", "view") for name in STAGING_VIEWS]
     kinds += [(name, warehouse.layer(name), "table") for name in STORED_MODELS]
     counts = audits.row_counts({name: spark.table(name) for name, _, _ in kinds}).toDF("model_name", "row_count")
-    described = F.broadcast(local_frame(spark, kinds, "model_name string, layer string, kind string"))
-    return described.join(counts, "model_name")
+    return local_frame(spark, kinds, "model_name string, layer string, kind string").join(counts, "model_name")
+
+
+def _publish_dimensions(warehouse: Warehouse, history: Dimensions) -> None:
+    def publish(dimension: Dimension) -> None:
+        warehouse.publish(dimension.gold_table, dimensions.publish(history(dimension), dimension))
+
+    run_concurrently(warehouse.spark, *(partial(publish, dimension) for dimension in DIMENSIONS))
+
+
+def _publish_fact_and_marts(warehouse: Warehouse, enriched: DataFrame) -> None:
+    warehouse.publish(FACT, facts.fact(enriched, lambda dimension: warehouse.read(dimension.gold_table)))
+    gold = stored_star(warehouse)
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish(CARRIER_MART, marts.carrier_months(gold)),
+        lambda: warehouse.publish(ROUTE_MART, marts.route_months(gold)),
+    )

@@ -123,7 +123,7 @@ def unpack_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 
 def unpacked_folder(warehouse: Warehouse) -> str:
-    """The folder that holds the members of unpacked archives, with a subfolder for each archive."""
+    """The folder that holds the members of unpacked archives, each under a name that starts with its archive's id."""
     return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import dimensions, facts, features, marts, staging
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
+from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
 
@@ -92,5 +92,5 @@ class Models:
     def gold(self, name: str) -> DataFrame:
         """One of the :data:`GOLD_TABLES` by name."""
         builders = {FACT: self.fact, CARRIER_MART: self.carrier_mart, ROUTE_MART: self.route_mart}
-        builders |= {each.gold_table: partial(self.published, each) for each in (AIRPORTS, CARRIERS)}
+        builders |= {each.gold_table: partial(self.published, each) for each in DIMENSIONS}
         return builders[name]()

@@ -5,39 +5,49 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from blocktime.plans import build, ingest
+from blocktime.functions.clock import utc_literal
+from blocktime.operators.dimensions import DIMENSIONS
+from blocktime.plans import build, ingest, lookups
 from blocktime.plans.models import Models
 from blocktime.plans.runs import Run
-from blocktime.sources.inputs import Inputs
+from blocktime.session import run_concurrently
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def monthly_refresh(
-    warehouse: Warehouse, inputs: Inputs, as_of: datetime, alert: Callable[[str], None] = log.error
+    warehouse: Warehouse,
+    landed: DataFrame,
+    as_of: datetime,
+    extracts: Callable[[str], DataFrame] | None = None,
+    alert: Callable[[str], None] = log.error,
 ) -> Run:
-    """Load the missing months, update the histories, rebuild the models and test them.
+    """Load the missing months from the ``landed`` archives, update the histories, rebuild the models and test them.
 
-    A new warehouse starts from the ``flights_raw`` among the inputs, if there is one. Every stage can
-    be repeated, so a run that stopped anywhere is started again with the same arguments. A stage that
-    fails is named in an ``alert`` and blocks the later ones.
+    ``extracts`` gives the dated extracts of either lookup by its table name. Without it, the lists
+    stored in the warehouse count as one extract taken at ``as_of``.
+
+    Every stage can be repeated, so a run that stopped anywhere is started again with the same
+    arguments. A stage that fails is named in an ``alert`` and blocks the later ones.
     """
-    run = Run(warehouse, "monthly_refresh", as_of, alert)
 
     def bronze(name: str) -> DataFrame:
-        return warehouse.read(name) if name == ingest.BRONZE_FLIGHTS else inputs.read(name)
+        if name == ingest.BRONZE_FLIGHTS:
+            return warehouse.read(name)
+        return extracts(name) if extracts else warehouse.read(name).withColumn("extracted_at", utc_literal(as_of))
 
+    run, models = Run(warehouse, "monthly_refresh", as_of, alert), Models(bronze)
     with run.stage("ingest"):
-        if inputs.has(ingest.BRONZE_FLIGHTS):
-            ingest.adopt_flights(warehouse, inputs.path(ingest.BRONZE_FLIGHTS))
-        ingest.ingest_missing_months(warehouse, inputs.read("flight_archives"), as_of)
+        ingest.ingest_missing_months(warehouse, landed, as_of)
     with run.stage("history"):
-        build.update_histories(warehouse, Models(bronze))
+        merges = [partial(lookups.update_history, warehouse, models.lookup(each), each) for each in DIMENSIONS]
+        run_concurrently(warehouse.spark, *merges)
     with run.stage("models"):
-        build.rebuild_models(warehouse, Models(bronze))
+        build.rebuild_models(warehouse, models, lambda dimension: warehouse.read(dimension.history_table))
     run.finish_with_tests(warehouse.read)
     return run

@@ -14,7 +14,7 @@ from blocktime.storage.warehouse import Warehouse
 def _with_gold(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
     warehouse = Warehouse(spark, location)
     if not all(warehouse.table(name).exists() for name in GOLD_TABLES):
-        build.build_warehouse(warehouse, Models.over(spark, folder))
+        build.build_gold(warehouse, Models.over(spark, folder))
     return warehouse
 
 

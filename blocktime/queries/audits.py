@@ -10,7 +10,7 @@ from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
 from blocktime.operators import audits, coverage, dimensions, quality
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS
+from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.facts import FACT_COLUMNS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
 from blocktime.plans.models import BRONZE_TABLES, FACT, Models
@@ -102,7 +102,7 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that one extract lists more than once, of which a history keeps only one row."""
     models = Models.over(spark, folder)
-    return union_all(dimensions.repeated_codes(models.lookup(each), each) for each in (AIRPORTS, CARRIERS))
+    return union_all(dimensions.repeated_codes(models.lookup(each), each) for each in DIMENSIONS)
 
 
 def as_of_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import dimensions, facts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
-from blocktime.plans import build, refresh
+from blocktime.plans import build, ingest, refresh
 from blocktime.plans.models import CARRIER_MART, FACT, ROUTE_MART, Models
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
@@ -67,7 +67,11 @@ def build_warehouse(spark: SparkSession, folder: str, location: str | None = Non
 def monthly_refresh(
     spark: SparkSession, folder: str, location: str | None = None, as_of: datetime = datetime(2026, 7, 1)
 ) -> DataFrame:
-    """Load missing months, rebuild the warehouse and test it. Returns the carrier mart; ``run_log`` has the status."""
-    warehouse = Warehouse(spark, location)
-    refresh.monthly_refresh(warehouse, Inputs(spark, folder), as_of)
+    """Load missing months, rebuild the warehouse and test it. Returns the carrier mart; ``run_log`` has the status.
+
+    A new warehouse takes the ``flights_raw`` among the inputs as the start of its bronze table.
+    """
+    warehouse, inputs = Warehouse(spark, location), Inputs(spark, folder)
+    ingest.adopt_flights(warehouse, inputs.path(ingest.BRONZE_FLIGHTS))
+    refresh.monthly_refresh(warehouse, inputs.read("flight_archives"), as_of, extracts=inputs.read)
     return warehouse.read(CARRIER_MART)

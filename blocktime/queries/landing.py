@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +42,12 @@ def landing_size_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_landed_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Unpack every archive into a folder of its own, and list the archives and their members with sizes."""
+    """Unpack every archive into the warehouse's landing folder, and list the archives and their members with sizes."""
     return ingest.unpack_archives(Warehouse(spark, location), _archives(spark, folder))
 
 
 def scan_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Unpack the archives, then read the flight files in the resulting folders as one typed table."""
+    """Unpack the archives, then read the flight files in the resulting folder as one typed table."""
     warehouse = Warehouse(spark, location)
     ingest.unpack_archives(warehouse, _archives(spark, folder))
     return flight_files.read_paths(spark, [ingest.unpacked_folder(warehouse)]).drop("file_path")
@@ -56,7 +56,7 @@ def scan_csv(spark: SparkSession, folder: str, location: str | None = None) -> D
 def scan_zipped_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The typed flight records inside all sound archives. The others are listed in ``rejected_archives``."""
     landed = _archives(spark, folder)
-    ingest.report_unreadable(Warehouse(spark, location), archives.inspect(landed), datetime.now(timezone.utc))
+    ingest.report_unreadable(Warehouse(spark, location), archives.inspect(landed), datetime.now(UTC))
     return archives.flight_records(landed)
 
 

@@ -41,7 +41,7 @@ Batches = Iterable[pa.RecordBatch]
 def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """Each line's other columns, followed by its values for ``record``; null where one does not fit."""
     readers = _readers()
-    for rows, width, places in _by_layout(batches):
+    for rows, width, places in _by_layout(batches, len(record)):
         rows, _, fields = _split(rows, width, places)
         values = {name: readers[kind](texts) for (name, kind), texts in zip(record.items(), fields, strict=True)}
         yield pa.record_batch({name: rows[name] for name in rows.column_names if name != "line_text"} | values)
@@ -50,7 +50,7 @@ def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBa
 def faults(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The faulty lines, with their number of ``extra_fields`` and the ``unfit_columns`` of ``record``."""
     readers = _readers()
-    for rows, width, places in _by_layout(batches):
+    for rows, width, places in _by_layout(batches, len(record)):
         rows, widths, fields = _split(rows, width, places)
         is_unfit = np.column_stack(
             [
@@ -82,11 +82,13 @@ def type_counts(batches: Batches, source: str) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(keys | {kind: counts[:, :, number].ravel() for number, kind in enumerate(TYPES)})
 
 
-def _by_layout(batches: Batches) -> Iterator[tuple[pa.RecordBatch, int, list[int]]]:
+def _by_layout(batches: Batches, columns: int = 0) -> Iterator[tuple[pa.RecordBatch, int, list[int]]]:
+    """The rows that share a layout, its number of fields, and the place of each wanted column; -1 if it has none."""
     for batch in batches:
         for text in batch["layout"].unique():
             layout = json.loads(text.as_py())
-            yield batch.drop_columns("layout").filter(pc.equal(batch["layout"], text)), layout["width"], layout["places"]
+            places = [layout.index(number) if number in layout else -1 for number in range(1, columns + 1)]
+            yield batch.drop_columns("layout").filter(pc.equal(batch["layout"], text)), len(layout), places
 
 
 def _split(rows: pa.RecordBatch, width: int, places: Sequence[int]) -> tuple[pa.RecordBatch, np.ndarray, list[pa.Array]]:

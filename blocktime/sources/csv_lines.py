@@ -1,19 +1,19 @@
 """CSV held as rows of ``line_text``, where the layout can differ from one row to the next.
 
 Spark's CSV reader and ``from_csv`` lay one schema over all lines by position, and cannot tell how
-many fields a line had. Here each line carries a ``layout`` instead: the ``width`` of its file and the
-``places`` of the wanted columns, as JSON. Spark spreads the lines, and each task hands its share to
-Arrow's CSV reader, so even a single huge file is parsed by the whole cluster.
+many fields a line had. Here each line carries a ``layout`` instead, which says for each field of its
+file which column of the wanted record it holds: ``[2,0,1]`` is the second column, an unwanted field
+and the first column. Spark spreads the lines, and each task hands its share to Arrow's CSV reader,
+so even a single huge file is parsed by the whole cluster.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.headers import header_names
@@ -22,9 +22,6 @@ from blocktime.sources import csv_batches
 
 cloudpickle.register_pickle_by_value(csv_batches)
 
-# The place of a column that a file lacks.
-ABSENT = -1
-
 # Each type that can be inferred, with the types whose values it can hold.
 _HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
 
@@ -36,19 +33,20 @@ def split_lines(rows: DataFrame, content: str) -> DataFrame:
 
 
 def with_layout_by_name(headed: DataFrame, record: Mapping[str, str]) -> DataFrame:
-    """Add the ``layout`` that a ``header`` gives, ignoring case, and its number of ``missing_columns``."""
-    names = F.transform(header_names("header"), lambda name: F.lower(name))
-    places = F.transform(F.lit(list(record)), lambda column: F.array_position("_names", column) - 1)
-    derived = {
-        "layout": F.to_json(F.struct(F.size("_names").alias("width"), places.alias("places"))),
-        "missing_columns": F.size(F.filter(places, lambda place: place == ABSENT)),
-    }
-    return headed.withColumn("_names", names).withColumns(derived).drop("_names")
+    """Add the ``layout`` that a ``header`` gives, ignoring case."""
+    wanted = F.lit(list(record))
+    column_nos = F.transform(header_names("header"), lambda name: F.array_position(wanted, F.lower(name)))
+    return headed.withColumn("layout", F.to_json(column_nos))
 
 
 def with_layout_by_position(rows: DataFrame, record: Mapping[str, str]) -> DataFrame:
     """Add the ``layout`` of a file without a header, whose fields are the columns of ``record`` in order."""
-    return rows.withColumn("layout", F.lit(json.dumps({"width": len(record), "places": list(range(len(record)))})))
+    return rows.withColumn("layout", F.to_json(F.sequence(F.lit(1), F.lit(len(record)))))
+
+
+def missing_columns(record: Mapping[str, str]) -> Column:
+    """How many columns of ``record`` a ``layout`` lacks."""
+    return F.size(F.array_except(F.sequence(F.lit(1), F.lit(len(record))), F.from_json("layout", "array<int>")))
 
 
 def parse(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame:

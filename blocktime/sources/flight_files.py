@@ -55,7 +55,8 @@ class FlightFiles:
             F.count_if(F.col("reason") == "wrong_width").alias("wrong_width_lines"),
             F.count_if(F.col("reason") == "bad_value").alias("bad_value_lines"),
         )
-        files = self._layouts.table.select("file_id", "missing_columns", "data_lines")
+        missing_columns = csv_lines.missing_columns(FLIGHT_RECORD).alias("missing_columns")
+        files = self._layouts.table.select("file_id", missing_columns, "data_lines")
         good_lines = F.col("data_lines") - F.col("wrong_width_lines") - F.col("bad_value_lines")
         return files.join(faults, "file_id", "left").fillna(0).withColumn("good_lines", good_lines)
 

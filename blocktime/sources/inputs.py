@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.schemas import INPUT_TABLES, ddl
-from blocktime.storage.folder import Folder
 
 
 class Inputs:
@@ -19,10 +18,6 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def has(self, table: str) -> bool:
-        """Whether the folder holds a table."""
-        return f"{table}.parquet" in Folder(self.spark, self.folder).names("")
-
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))

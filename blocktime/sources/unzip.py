@@ -22,6 +22,8 @@ import pyarrow.fs
 
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+# Unpacked files are dealt over a few subfolders; one for each archive would be slow to list.
+_SUBFOLDERS = 32
 
 # Everything that zipfile lets through when an archive is damaged, encrypted or of an unknown kind.
 _DAMAGE = (
@@ -62,26 +64,27 @@ def _files(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
     return [member for member in archive.infolist() if not member.is_dir()] if archive else []
 
 
-def _extract(archive: zipfile.ZipFile, folder: str) -> None:
-    """Write an archive's files under numbered, harmless names. A repeated attempt writes the same files."""
+def _extract(archive: zipfile.ZipFile, payload_id: int, folder: str) -> None:
+    """Write an archive's files under harmless names that start with its id. A repeat writes the same files."""
     # Hadoop leaves paths unescaped, and has its own names for the S3 scheme.
-    files, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
+    files, root = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
+    path = f"{root}/{payload_id % _SUBFOLDERS:02d}"
     files.create_dir(path)
     for number, member in enumerate(_files(archive), 1):
         name = re.sub(r"[^\w.-]", "_", member.filename, flags=re.ASCII)[-200:]
         draft = f"{path}/_{uuid.uuid4().hex}"
         with archive.open(member) as content, files.open_output_stream(draft, compression=None) as output:
             shutil.copyfileobj(content, output, BLOCK_BYTES)
-        files.move(draft, f"{path}/{number}-{name}")
+        files.move(draft, f"{path}/{payload_id}-{number}-{name}")
 
 
 def contents(batches: Batches, id_column: str, extract_to: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Each row with its files or its problem in place of its payload. Can also write the files to a folder each."""
+    """Each row with its files or its problem in place of its payload. Can also write the files to a folder."""
     for batch in batches:
         rows = []
         for payload_id, archive, problem in _opened(batch, id_column):
             if archive and extract_to:
-                _extract(archive, f"{extract_to}/archive-{payload_id}")
+                _extract(archive, payload_id, extract_to)
             members = [(member.filename, member.file_size) for member in _files(archive)]
             rows.append({"problem": problem, "members": members})
         kept, found = batch.drop_columns("payload"), pa.RecordBatch.from_pylist(rows, CONTENTS)

@@ -35,7 +35,6 @@ LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
         "agg_route_delay_trends": (),
         "ml_training_features": (),
         "delay_model": (),
-        "delay_predictions": (),
         "route_months": MONTH,
         "carrier_months": MONTH,
         "origin_hours": _MONTH_FLOWN,
