@@ -37,9 +37,13 @@ class Outcome:
     error: str | None = None
 
 
-def is_permitted(statement: str | None) -> bool:
-    """Whether a statement starts with SELECT and has none of the :data:`CHANGING_WORDS`."""
-    return re.match(rf"(?s)(?!.*(?:{'|'.join(CHANGING_WORDS)}))\s*select", (statement or "").lower()) is not None
+def objections(statement: str | None) -> list[str]:
+    """Every reason not to run a statement, in words for whoever wrote it; none for a plain SELECT."""
+    text = (statement or "").lower()
+    reasons = [f"it contains '{word}'" for word in CHANGING_WORDS if word in text]
+    if not re.match(r"\s*select", text):
+        reasons.append("it does not start with SELECT")
+    return reasons
 
 
 class Gold:
@@ -58,8 +62,8 @@ class Gold:
 
     def query(self, statement: str, max_rows: int = MAX_ROWS) -> DataFrame:
         """The first rows of a permitted statement. The limit is part of the plan, so Spark can stop early."""
-        if not is_permitted(statement):
-            raise StatementRefused("Only a SELECT that changes nothing may be run.")
+        if reasons := objections(statement):
+            raise StatementRefused(f"The statement was not run: {' and '.join(reasons)}.")
         result = self._session.sql(statement)
         if found := _BEYOND_GOLD.search(self._session.sql(f"EXPLAIN EXTENDED {statement}").first()[0]):
             raise PermissionError(f"Only the gold tables may be used, but the plan has {found[1]}.")
@@ -79,6 +83,7 @@ class Gold:
 
 
 def _confined(spark: SparkSession) -> SparkSession:
+    """A new session with the caller's SQL settings, but without access to files or to Java methods."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if name.startswith("spark.sql.") and spark.conf.isModifiable(name):

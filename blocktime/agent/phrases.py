@@ -12,7 +12,7 @@ from blocktime.functions.measures import MEASURES
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _NUMBERS = "one two three four five six seven eight nine ten".split()
-_FILLERS = "a by did does each for had has have how in is many me of per please show the was were what which with".split()
+_FILLERS = "a by did does each for had has have how in is many me of per please show the was were what which with"
 
 # Each pattern with the condition that its group stands for. Codes and names are told by their capitals.
 _FILTERS = {
@@ -62,7 +62,7 @@ def statement_for(question: str) -> str | None:
     measures = [name for pattern, name in _MEASURES.items() if take(pattern)]
     groups = [columns for pattern, columns in _GROUPS.items() if take(pattern)]
     sizes = take(rf"[0-9]{{1,3}}|{'|'.join(_NUMBERS)}") if is_ranked else []
-    left_over = set(re.findall(r"\w+", rest.lower())) - {*_FILLERS, *_RANKING.split("|")}
+    left_over = set(re.findall(r"\w+", rest.lower())) - {*_FILLERS.split(), *_RANKING.split("|")}
     if left_over or len(measures) != 1 or (is_ranked and len(groups) != 1):
         return None
 

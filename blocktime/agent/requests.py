@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 
 from blocktime.agent.gold import Gold
 from blocktime.agent.questions import LanguageModel, answer
+from blocktime.functions.frames import local_frame
 from blocktime.operators.joins import join_null_safe
 from blocktime.schemas import ddl
-from blocktime.session import local_frame, scratch_folder, run_concurrently
+from blocktime.session import run_concurrently
+from blocktime.storage.scratch import scratch_folder
 from blocktime.storage.table import Table
 from blocktime.storage.warehouse import Warehouse
 
 _TEXTS_AT_ONCE = 64
 _OUTCOME = "status string, column_names array<string>, result_rows array<array<string>>, error string"
+_ANSWER = f"statement string, answer string, {_OUTCOME}"
 _SIZE = ("array_size(column_names) AS column_count", "array_size(result_rows) AS row_count")
 
 
@@ -48,8 +51,7 @@ def answer_questions(warehouse: Warehouse, requests: DataFrame, model: LanguageM
         found = answer(gold, question, model, suggestion)
         return (found.statement, found.summary, *astuple(found.outcome))
 
-    answers = _once_per_text(requests, ["question", "sql_text"], respond, f"statement string, answer string, {_OUTCOME}")
-    stored = warehouse.store("agent_answers", answers)
+    stored = warehouse.store("agent_answers", _once_per_text(requests, ["question", "sql_text"], respond, _ANSWER))
     return stored.selectExpr("request_id", "question", "statement", "status", *_SIZE, "answer")
 
 

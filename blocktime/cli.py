@@ -116,7 +116,8 @@ def _run(options: argparse.Namespace) -> bool:
 def _parameter(query: Callable, assignment: str) -> tuple[str, Any]:
     """``name=value`` as an argument of ``query``, of the type that the parameter's default has."""
     name, _, text = assignment.partition("=")
-    optional = {key: each.default for key, each in inspect.signature(query).parameters.items() if each.default is not each.empty}
+    parameters = inspect.signature(query).parameters.values()
+    optional = {each.name: each.default for each in parameters if each.default is not each.empty}
     if name not in optional:
         raise UsageError(f"{query.__name__} has no parameter '{name}', only {list(optional)}")
     try:

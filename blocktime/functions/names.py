@@ -1,4 +1,4 @@
-"""Column names: reading them from a CSV header held in a column, and making them safe to store."""
+"""Making delivered column names safe to store."""
 
 from __future__ import annotations
 
@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 # Characters that table formats refuse in a column name.
 UNSAFE_IN_NAME = r"[ ,;{}()\n\t=]"
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-# A field after its comma: the inside of a quoted field, or else everything up to the next comma.
-# The quantifiers are possessive, so a field of any length takes linear time and no stack.
-_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?=",|"?\z)|(?<=,)[^,]*+)'
-
-
-def header_names(header: str) -> Column:
-    """The unquoted names in a header line, less any byte-order mark; empty for a field without a name."""
-    line = F.concat(F.lit(","), F.regexp_replace(header, _BYTE_ORDER_MARK, ""))
-    fields = F.regexp_extract_all(line, F.lit(_FIELD), 1)
-    return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-
 
 def safe_name(name: str) -> Column:
     """The names in a column, with an underscore in place of each character that tables refuse."""

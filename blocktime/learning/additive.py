@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.session import local_frame
+from blocktime.functions.frames import local_frame
 
 _BUCKETS = 2_048
 # A code's level is drawn toward the overall mean as if it had this many more flights at that mean.
@@ -88,18 +88,25 @@ class AdditiveModel:
     def fit(cls, flights: DataFrame, target: Column, family: str) -> AdditiveModel:
         """Fit a ``target`` of enriched flights: its value if ``gaussian``, its log-odds if ``binomial``."""
         examples = flights.withColumn("label", target.cast("double"))
-        count, total, lowest, highest = examples.agg(F.count("*"), F.sum("label"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            constant = math.log(((total or 0) + 1) / (count - (total or 0) + 1)) if family == "binomial" else lowest
-            return cls(constant or 0.0, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
+        count, mean, varies = examples.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
+        if not varies:
+            return cls._constant(mean or 0.0, count, family)
 
-        inputs = {term: term.inputs() for term in (*CURVES, *_categories(examples, total / count))}
+        inputs = {term: term.inputs() for term in (*CURVES, *_categories(examples, mean))}
         vector = array_to_vector(F.array(*(column for columns in inputs.values() for column in columns)))
         estimator = GeneralizedLinearRegression(family=family, regParam=_PENALTY / count, tol=_TOLERANCE)
         fitted = estimator.fit(examples.select("label", vector.alias("features")))
         weights = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {term: list(islice(weights, len(columns))) for term, columns in inputs.items()})
 
+    @classmethod
+    def _constant(cls, value: float, count: int, family: str) -> AdditiveModel:
+        """The model for no examples, or for ones that all have the same value, which MLlib cannot fit."""
+        if family == "binomial":
+            # One more flight of either kind keeps the odds finite.
+            value = math.log((value * count + 1) / ((1 - value) * count + 1))
+        return cls(value, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
+
     @classmethod
     def from_table(cls, table: DataFrame) -> AdditiveModel:
         """The model that :meth:`as_table` wrote. It brings its own terms, so it outlives changes to them."""

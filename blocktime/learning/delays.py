@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.frames import union_all
+from blocktime.functions.frames import local_frame, union_all
 from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel
 from blocktime.operators.features import LABEL
 from blocktime.operators.separation import separation
-from blocktime.session import local_frame, materialize, run_concurrently
+from blocktime.session import map_concurrently
+from blocktime.storage.scratch import materialize
 
 # Delays are fitted on a scale that is linear up to about this many minutes and logarithmic beyond.
 # The prediction is then a typical delay, and not a mean that a few day-long delays dominate.
@@ -83,7 +83,7 @@ def backtest_risk(flights: DataFrame) -> DataFrame:
         tested = flights.where(F.col("quarter_start") == quarter)
         return tested.select("quarter_start", LABEL, _probability(model.score()).alias("score"))
 
-    scores = union_all(run_concurrently(spark, *(partial(scored, quarter) for quarter in quarters)))
+    scores = union_all(map_concurrently(spark, scored, quarters).values())
     earlier = [(quarter, sum(size for start, size in sizes.items() if start < quarter)) for quarter in quarters]
     return (
         local_frame(spark, earlier, "quarter_start date, train_rows bigint")

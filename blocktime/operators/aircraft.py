@@ -12,7 +12,7 @@ from blocktime.operators.features import AS_FLOWN, LABEL, PREVIOUS_LEG
 from blocktime.operators.slices import Ordering, Slices, plan_slices
 from blocktime.operators.staging import has_tail_number
 from blocktime.operators.star import ORIGIN, Star
-from blocktime.session import materialize
+from blocktime.storage.scratch import materialize
 
 _BY_DEPARTURE = Ordering(("tail_number",), ("departed_at", "flight_id"), 1)
 # A cast alone would also take padding, NaN or a type suffix.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MONTH, utc_clock
 from blocktime.functions.frames import quoted, union_all
-from blocktime.session import checkpoint
+from blocktime.storage.scratch import checkpoint
 
 # The first month that the warehouse is meant to hold.
 FIRST_MONTH = date(2025, 1, 1)

@@ -15,33 +15,32 @@ from blocktime.functions.frames import union_all
 from blocktime.operators import staging
 from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.operators.star import CARRIER, ROLES, Dimensions
-from blocktime.session import checkpoint
+from blocktime.storage.scratch import checkpoint
 
 _ROLE_CODE = ["code_role", "code"]
 
 
+def status_counts(raw: DataFrame) -> DataFrame:
+    """The number of bronze records of each ``status`` that occurs."""
+    return staging.rename_flights(raw).groupBy(_status()).agg(F.count("*").alias("row_count"))
+
+
 def reconcile_layers(raw: DataFrame, known: Dimensions) -> DataFrame:
     """Per month, how many bronze records reach staging, the fact and each mart. ``known`` lists each code once."""
-    fates = (
-        F.when(~staging.is_usable(), "dropped")
-        .when(staging.is_disrupted(), "disrupted")
-        .when(~staging.is_disrupted(), "fact")
-        .otherwise("unclassified")
-    )
-    counts = staging.rename_flights(raw).groupBy(*MONTH, fates.alias("fate"), *(role.code for role in ROLES)).count()
+    counts = staging.rename_flights(raw).groupBy(*MONTH, _status(), *(role.code for role in ROLES)).count()
     for role in ROLES:
         codes = known(role.dimension).select(role.dimension.code, F.lit(True)).toDF(role.code, f"{role.name}_known")
         counts = counts.join(codes, role.code, "left")
 
-    fate = F.col("fate")
+    status = F.col("status")
     layers = {
         "raw_rows": F.lit(True),
-        "staged_rows": fate != "dropped",
-        "fact_rows": fate == "fact",
-        "disrupted_rows": fate == "disrupted",
-        "unclassified_rows": fate == "unclassified",
-        "carrier_mart_flights": (fate == "fact") & F.col("carrier_known"),
-        "route_mart_flights": (fate == "fact") & F.col("origin_known") & F.col("dest_known"),
+        "staged_rows": status != "dropped",
+        "fact_rows": status == "completed",
+        "disrupted_rows": status == "disrupted",
+        "unclassified_rows": status == "unclassified",
+        "carrier_mart_flights": (status == "completed") & F.col("carrier_known"),
+        "route_mart_flights": (status == "completed") & F.col("origin_known") & F.col("dest_known"),
     }
     return counts.groupBy(*MONTH).agg(*_counted_where(layers))
 
@@ -81,16 +80,30 @@ def as_of_coverage(flights: DataFrame, published: Dimensions) -> DataFrame:
     return daily.join(spans, _ROLE_CODE, "left").groupBy(*MONTH, "code_role").agg(*_counted_where(outcomes))
 
 
+def _status() -> Column:
+    """What staging makes of a record."""
+    return (
+        F.when(~staging.is_usable(), "dropped")
+        .when(staging.is_disrupted(), "disrupted")
+        .when(~staging.is_disrupted(), "completed")
+        .otherwise("unclassified")
+        .alias("status")
+    )
+
+
 def _counted_where(conditions: Mapping[str, Column]) -> list[Column]:
     """Named sums of the column ``count``, each over the rows that meet its condition."""
     return [F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items()]
 
 
 def _codes_by_role(flights: DataFrame, *also: str) -> DataFrame:
+    """Three rows per flight: one ``code`` for each ``code_role``."""
     return flights.unpivot(list(also), [F.col(role.code).alias(role.name) for role in ROLES], *_ROLE_CODE)
 
 
 def _listings_by_role(dimensions: Dimensions, *also: str) -> DataFrame:
+    """The rows of both dimensions by ``code``, once for each ``code_role`` that they can fill."""
+
     def listings(dimension: Dimension) -> DataFrame:
         roles = F.lit([role.name for role in ROLES if role.dimension is dimension])
         return dimensions(dimension).select(F.explode(roles), dimension.code, *also).toDF(*_ROLE_CODE, *also)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.operators.features import FEATURES, LABEL
 from blocktime.operators.joins import Lookup
 from blocktime.operators.star import ROLES, Dimensions, Star
-from blocktime.session import run_concurrently
+from blocktime.session import map_concurrently
 
 _IDENTITY = (
     "flight_id",
@@ -66,9 +65,7 @@ def fact_as_of(enriched: DataFrame, published: Dimensions, backdate: bool = Fals
             rows = rows.withColumn("valid_from", F.when(is_later, F.col("valid_from")))
         return Lookup.of(rows, [dimension.code])
 
-    jobs = [partial(versions, dimension) for dimension in DIMENSIONS]
-    lookups = dict(zip(DIMENSIONS, run_concurrently(enriched.sparkSession, *jobs), strict=True))
-
+    lookups = map_concurrently(enriched.sparkSession, versions, DIMENSIONS)
     moment = utc_midnight("fl_date")
     is_valid = (F.isnull("_from") | (F.col("_from") <= moment)) & (moment < F.col("_to"))
     rows = enriched

@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, checkpoint, parallelism, setting
+from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, parallelism, setting
+from blocktime.storage.scratch import checkpoint
 
 # Salting aims at this many pieces per task, so that hashing them evens out the tasks.
 _PIECES_PER_TASK = 4

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MONTH
-from blocktime.functions.frames import union_all
+from blocktime.functions.frames import local_frame, union_all
 from blocktime.functions.measures import DELAY_MINUTES, measures
 from blocktime.operators.features import with_dep_hour
-from blocktime.session import checkpoint, local_frame, run_concurrently
+from blocktime.session import run_concurrently
+from blocktime.storage.scratch import checkpoint
 
 # Spark re-plans a query after each of its shuffles, so a long chain of steps is cut into short ones.
 _STEPS_PER_PLAN = 5
@@ -44,9 +45,9 @@ def delay_influence(flights: DataFrame, iterations: int = 20, damping: float = 0
     """
     late = _on_routes(flights).where(F.col("arr_delay") >= DELAY_MINUTES)
     routes = checkpoint(late.groupBy("origin", "dest").agg(F.sum("arr_delay").alias("minutes")))
-    ends = union_all(
-        [routes.select("origin", "minutes").toDF("node", "sent"), routes.select("dest", "minutes").toDF("node", "received")]
-    )
+    leaving = routes.select("origin", "minutes").toDF("node", "sent")
+    arriving = routes.select("dest", "minutes").toDF("node", "received")
+    ends = union_all([leaving, arriving])
     airports = checkpoint(ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
     even_share = 1 / max(airports.count(), 1)
 
@@ -124,10 +125,16 @@ def fewest_legs(flights: DataFrame, hub: str) -> DataFrame:
 
 
 def _on_routes(flights: DataFrame) -> DataFrame:
+    """The flights between two different, named airports."""
     return flights.where("origin <> '' AND dest <> '' AND origin <> dest")
 
 
 def _links(
-    rows: DataFrame, source: Column | str, target: Column | str, weight: Column | float = 0.0, offset: Column | float = 0.0
+    rows: DataFrame,
+    source: Column | str,
+    target: Column | str,
+    weight: Column | float = 0.0,
+    offset: Column | float = 0.0,
 ) -> DataFrame:
+    """``rows`` as links for :func:`propagate`."""
     return rows.select(source, target, F.lit(weight), F.lit(offset)).toDF("source", "target", "weight", "offset")

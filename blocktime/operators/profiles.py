@@ -9,7 +9,7 @@ from blocktime.functions.clock import MONTH, month_flown
 from blocktime.functions.measures import DELAY_MINUTES, HEADLINE, measures
 from blocktime.operators.features import with_dep_hour, with_flags
 from blocktime.operators.staging import has_tail_number, is_disrupted
-from blocktime.session import checkpoint
+from blocktime.storage.scratch import checkpoint
 
 CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 SERVICE = ("carrier_code", "origin", "dest", "dep_hour")

@@ -44,8 +44,12 @@ class Check:
 
     def labels(self) -> list[Column]:
         """The columns that name this check in a result."""
-        names = {"table_name": self.table, "column_name": self.column, "check_name": self.name, "severity": self.severity}
-        return [F.lit(value).alias(name) for name, value in names.items()]
+        return [
+            F.lit(self.table).alias("table_name"),
+            F.lit(self.column).alias("column_name"),
+            F.lit(self.name).alias("check_name"),
+            F.lit(self.severity).alias("severity"),
+        ]
 
 
 # The airport list is kept by hand and lacks a few small airports, so missing airport keys only warn.

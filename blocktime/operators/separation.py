@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.functions.frames import local_frame
 from blocktime.functions.windows import so_far
 from blocktime.operators.features import FEATURES, LABEL
-from blocktime.session import local_frame
 
 
 def separation(scored: DataFrame, by: str) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktime.operators.joins import join_null_safe
-from blocktime.session import MIN_SLICE_ROWS, checkpoint, parallelism, run_concurrently, setting
+from blocktime.session import MIN_SLICE_ROWS, parallelism, run_concurrently, setting
+from blocktime.storage.scratch import checkpoint
 
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 65_536

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.measures import measures, merged_measures, partial_measures
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.joins import Lookup
-from blocktime.session import run_concurrently
+from blocktime.session import map_concurrently
 
 # Gives the rows of either dimension.
 Dimensions = Callable[[Dimension], DataFrame]
@@ -104,10 +103,12 @@ class Star:
     def described(self, *attributes: str) -> DataFrame:
         """The flights with some attributes of their roles, which replace own columns of the same name."""
         roles = self._roles(attributes)
-        needed = list(dict.fromkeys(role.dimension for role in roles))
-        jobs = [partial(Lookup.of, self._linked(dimension), [_LINK]) for dimension in needed]
-        lookups = dict(zip(needed, run_concurrently(self.flights.sparkSession, *jobs), strict=True))
 
+        def lookup(dimension: Dimension) -> Lookup:
+            needed = {column for role in roles if role.dimension is dimension for column in role.columns(attributes)}
+            return Lookup.of(self._linked(dimension).select(*sorted(needed)), [_LINK])
+
+        lookups = map_concurrently(self.flights.sparkSession, lookup, (role.dimension for role in roles))
         rows = self.flights.select("*", *map(self._link, roles)).drop(*attributes)
         for role in roles:
             details = lookups[role.dimension].select(role.columns(attributes))

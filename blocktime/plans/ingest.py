@@ -15,9 +15,10 @@ from blocktime.functions.clock import MONTH, in_utc, utc_literal
 from blocktime.operators import audits
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import INPUT_TABLES
-from blocktime.session import checkpoint, run_concurrently
+from blocktime.session import run_concurrently
 from blocktime.sources import archives
 from blocktime.storage.folder import Folder
+from blocktime.storage.scratch import checkpoint
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 
@@ -100,11 +101,12 @@ def adopt_flights(warehouse: Warehouse, path: str) -> None:
 def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch: Batch | None = None) -> DataFrame:
     """Append the records of all sound archives to bronze in one step, and return them as stored.
 
-    Record numbers continue above the highest so far, which the table's newest rows always hold.
+    Record numbers continue above the highest so far, which the table's newest rows always hold. They
+    are given after the last shuffle, so a task that is run again cannot repeat another's numbers.
     """
     bronze = warehouse.table(BRONZE_FLIGHTS)
     highest = bronze.newest_rows().agg(F.max("flight_id")).first()[0] if bronze.exists() else None
-    records = archives.flight_records(landed).withColumns(
+    records = bronze.clustered(archives.flight_records(landed)).withColumns(
         {"flight_id": F.monotonically_increasing_id() + (highest or 0) + 1, "loaded_at": utc_literal(at)}
     )
     return bronze.append(records.select(*BRONZE_COLUMNS), batch)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import dimensions, facts, features, marts, staging
-from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
+from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
 
@@ -47,6 +46,11 @@ class Models:
         """The feature table."""
         return features.enrich(self.completed())
 
+    def flights_with(self, columns: Collection[str]) -> DataFrame:
+        """The feature table, but without its windows and their shuffles unless ``columns`` names one of them."""
+        needs_windows = any(column in features.WINDOW_FEATURES for column in columns)
+        return self.enriched() if needs_windows else features.with_flags(self.completed())
+
     def lookup(self, dimension: Dimension) -> DataFrame:
         """All extracts of the list behind a dimension."""
         return self.bronze(dimension.lookup_table)
@@ -68,10 +72,8 @@ class Models:
         return dimensions.publish(self.history(dimension), dimension)
 
     def fact(self, columns: Sequence[str] = facts.FACT_COLUMNS) -> DataFrame:
-        """The fact table or some of its columns. Unless a window feature is among them, no flight is shuffled."""
-        needs_windows = any(column in features.WINDOW_FEATURES for column in columns)
-        flights = self.enriched() if needs_windows else features.with_flags(self.completed())
-        return facts.fact(flights, self.published, columns)
+        """The fact table or some of its columns."""
+        return facts.fact(self.flights_with(columns), self.published, columns)
 
     def star(self, flights: DataFrame | None = None) -> Star:
         """Completed flights, or the given ones, with the current carriers and airports."""
@@ -88,9 +90,3 @@ class Models:
     def route_delays(self) -> DataFrame:
         """The route mart without its congestion score, which spares a window over all flights."""
         return marts.route_months(self.star(), marts.ROUTE_DELAYS)
-
-    def gold(self, name: str) -> DataFrame:
-        """One of the :data:`GOLD_TABLES` by name."""
-        builders = {FACT: self.fact, CARRIER_MART: self.carrier_mart, ROUTE_MART: self.route_mart}
-        builders |= {each.gold_table: partial(self.published, each) for each in DIMENSIONS}
-        return builders[name]()

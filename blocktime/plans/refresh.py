@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from blocktime.functions.clock import utc_literal
-from blocktime.operators.dimensions import DIMENSIONS
+from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.plans import build, ingest, lookups
 from blocktime.plans.models import Models
 from blocktime.plans.runs import Run
-from blocktime.session import run_concurrently
+from blocktime.session import map_concurrently
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,13 +40,15 @@ def monthly_refresh(
             return warehouse.read(name)
         return extracts(name) if extracts else warehouse.read(name).withColumn("extracted_at", utc_literal(as_of))
 
-    run, models = Run(warehouse, "monthly_refresh", as_of, alert), Models(bronze)
+    def update_history(dimension: Dimension) -> DataFrame:
+        return lookups.update_history(warehouse, bronze(dimension.lookup_table), dimension)
+
+    run = Run(warehouse, "monthly_refresh", as_of, alert)
     with run.stage("ingest"):
         ingest.ingest_missing_months(warehouse, landed, as_of)
     with run.stage("history"):
-        merges = [partial(lookups.update_history, warehouse, models.lookup(each), each) for each in DIMENSIONS]
-        run_concurrently(warehouse.spark, *merges)
+        histories = map_concurrently(warehouse.spark, update_history, DIMENSIONS)
     with run.stage("models"):
-        build.rebuild_models(warehouse, models, lambda dimension: warehouse.read(dimension.history_table))
+        build.rebuild_models(warehouse, Models(bronze), lambda dimension: histories[dimension])
     run.finish_with_tests(warehouse.read)
     return run

@@ -10,9 +10,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from blocktime.functions.clock import utc_literal
+from blocktime.functions.clock import in_utc, utc_literal
+from blocktime.functions.frames import local_frame
 from blocktime.operators.quality import WAREHOUSE_CHECKS, Check, run_checks
-from blocktime.session import local_frame
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ class Run:
 
     def _end(self, stage: str, status: str, detail: str | None) -> None:
         self.status = status
-        entry = (self.job, self.as_of, self.started_at, stage, status, detail)
+        entry = (self.job, in_utc(self.as_of), self.started_at, stage, status, detail)
         try:
             self.warehouse.table("run_log").append(local_frame(self.warehouse.spark, [entry], _LOG_SCHEMA))
         finally:

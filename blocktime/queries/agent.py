@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.agent import requests
+from blocktime.agent.gold import Gold
 from blocktime.plans import build
 from blocktime.plans.models import GOLD_TABLES, Models
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 
+FLIGHTS_PER_COUNTRY = """
+SELECT country, count(*) AS total_flights, avg(arr_delay) AS avg_arr_delay
+FROM fct_flights JOIN dim_airports ON origin_airport_sk = airport_sk
+GROUP BY country
+ORDER BY total_flights DESC, country
+"""
+
 
 def _with_gold(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
     warehouse = Warehouse(spark, location)
@@ -18,6 +26,13 @@ def _with_gold(spark: SparkSession, folder: str, location: str | None) -> Wareho
     return warehouse
 
 
+def query_gold(
+    spark: SparkSession, folder: str, location: str | None = None, statement: str = FLIGHTS_PER_COUNTRY
+) -> DataFrame:
+    """Up to 100 rows of one SELECT over the gold tables; by default, the countries with the most departures."""
+    return Gold(_with_gold(spark, folder, location)).query(statement)
+
+
 def run_agent_requests(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Check each request's statement and run it if it is permitted. ``agent_results`` gets up to 100 rows of each."""
     return requests.run_statements(_with_gold(spark, folder, location), Inputs(spark, folder).read("agent_requests"))

@@ -11,9 +11,9 @@ from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
 from blocktime.operators import audits, coverage, dimensions, quality
 from blocktime.operators.dimensions import DIMENSIONS
-from blocktime.operators.facts import FACT_COLUMNS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
-from blocktime.plans.models import BRONZE_TABLES, FACT, Models
+from blocktime.plans import build
+from blocktime.plans.models import BRONZE_TABLES, Models
 from blocktime.plans.runs import Run
 from blocktime.session import run_concurrently
 from blocktime.sources.inputs import Inputs
@@ -31,16 +31,9 @@ def quality_report(
 
     A table is tested as it is stored, or as it would be built if the warehouse does not have it.
     """
-    warehouse, models = Warehouse(spark, location), Models.over(spark, folder)
-
-    def tested(table: str) -> DataFrame:
-        if warehouse.table(table).exists():
-            return warehouse.read(table)
-        if table == FACT:
-            return models.fact([column for column in FACT_COLUMNS if any(check.column == column for check in checks)])
-        return models.gold(table)
-
-    return Run(warehouse, "quality_report").finish_with_tests(tested, checks)
+    warehouse = Warehouse(spark, location)
+    tables = build.stored_or_derived(warehouse, Models.over(spark, folder), {check.column for check in checks})
+    return Run(warehouse, "quality_report").finish_with_tests(tables, checks)
 
 
 def failing_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +60,11 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.row_counts({name: inputs.read(name) for name in BRONZE_TABLES})
 
 
+def status_split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bronze records become completed flights, become disrupted ones, have no status or are dropped."""
+    return coverage.status_counts(_raw(spark, folder))
+
+
 def loaded_months(spark: SparkSession, folder: str) -> DataFrame:
     """The months that bronze has records of, which the monthly load leaves alone."""
     return audits.loaded_months(_raw(spark, folder)).orderBy(*MONTH)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blocktime.functions.frames import local_frame
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
 from blocktime.plans import ingest, lookups
-from blocktime.session import local_frame
 from blocktime.sources import archives, downloads, flight_files
 from blocktime.sources.flight_files import FlightFiles
 from blocktime.sources.inputs import Inputs
@@ -46,6 +47,14 @@ def list_landed_files(spark: SparkSession, folder: str, location: str | None = N
     return ingest.unpack_archives(Warehouse(spark, location), _archives(spark, folder))
 
 
+def list_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Unpack the archives, then list what the landing folder really holds, with sizes from the file system."""
+    warehouse = Warehouse(spark, location)
+    ingest.unpack_archives(warehouse, _archives(spark, folder))
+    files = archives.list_files(spark, ingest.unpacked_folder(warehouse))
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("size_bytes"))
+
+
 def scan_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Unpack the archives, then read the flight files in the resulting folder as one typed table."""
     warehouse = Warehouse(spark, location)

@@ -22,7 +22,11 @@ def _split(spark: SparkSession, folder: str, since: date) -> tuple[DataFrame, Da
 
 
 def predict_delay_15plus(
-    spark: SparkSession, folder: str, location: str | None = None, since: date = FIRST_SCORED_DATE, retrain: bool = False
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    since: date = FIRST_SCORED_DATE,
+    retrain: bool = False,
 ) -> DataFrame:
     """The probability that each flight from ``since`` on arrives 15 or more minutes late.
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime.functions.measures import HEADLINE
 from blocktime.operators import dimensions, marts, reports
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
 from blocktime.operators.star import CARRIER, DEST, ORIGIN, Star
@@ -49,6 +50,16 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.headline(_star(spark, folder))
 
 
+def measures_by(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("flight_year", "carrier_name", "dest_country"),
+    names: Sequence[str] = HEADLINE,
+) -> DataFrame:
+    """Any of the report's measures, grouped by any flight columns and carrier, origin or destination details."""
+    return _star(spark, folder).summarize(by, names)
+
+
 def airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of each airport's departures, and its number of arrivals."""
     return reports.airport_traffic(_star(spark, folder))

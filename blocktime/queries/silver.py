@@ -32,18 +32,28 @@ def stage_airports(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.stage_airports(Models.over(spark, folder).lookup(AIRPORTS))
 
 
+def clean_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every airline with a code in the newest extract: the candidates that :func:`stage_carriers` chooses from."""
+    newest = staging.newest_extract(Models.over(spark, folder).lookup(CARRIERS))
+    return staging.clean_carriers(newest).select(*CARRIERS.columns)
+
+
 def stage_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """One airline per code of the newest extract, the active one if there is any."""
     return dimensions.stage_carriers(Models.over(spark, folder).lookup(CARRIERS))
 
 
-def snapshot_airports(spark: SparkSession, folder: str, location: str | None = None, rebuild: bool = False) -> DataFrame:
+def snapshot_airports(
+    spark: SparkSession, folder: str, location: str | None = None, rebuild: bool = False
+) -> DataFrame:
     """Merge new airport extracts into the stored type-2 history, or ``rebuild`` it from all of them."""
     extracts = Models.over(spark, folder).lookup(AIRPORTS)
     return lookups.update_history(Warehouse(spark, location), extracts, AIRPORTS, rebuild)
 
 
-def snapshot_carriers(spark: SparkSession, folder: str, location: str | None = None, rebuild: bool = False) -> DataFrame:
+def snapshot_carriers(
+    spark: SparkSession, folder: str, location: str | None = None, rebuild: bool = False
+) -> DataFrame:
     """Merge new airline extracts into the stored type-2 history, or ``rebuild`` it from all of them."""
     extracts = Models.over(spark, folder).lookup(CARRIERS)
     return lookups.update_history(Warehouse(spark, location), extracts, CARRIERS, rebuild)

@@ -1,7 +1,7 @@
 WITH records AS (
-    SELECT file_id, map_from_entries(list((column_name, cells))) AS field
+    SELECT file_id, map_from_entries(list((column_name, cells)) FILTER (data_type IS NOT NULL)) AS field
     FROM csv_values cells
-    WHERE column_name IN (SELECT column_name FROM record_columns)
+    LEFT JOIN record_columns USING (column_name)
     GROUP BY file_id, line_no
 )
 SELECT

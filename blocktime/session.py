@@ -1,37 +1,44 @@
-"""Session settings, the shared scratch folder and other helpers that depend on the cluster."""
+"""Starting a session, reading the library's own settings, and submitting jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import threading
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A group of rows is never split into pieces smaller than this.
 MIN_SLICE_ROWS = "spark.blocktime.minSliceRows"
+# A measured table up to this size is broadcast; a larger one is joined by a salted shuffle.
 MAX_BROADCAST_BYTES = "spark.blocktime.maxBroadcastBytes"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2}
-_checkpoint_setup = threading.Lock()
+_OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2}
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark deletes a checkpoint of this application once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh is many short queries. These three spare each of them some planning and compiling.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_JOBS_AT_ONCE = 8
 
 
 def build_session(app_name: str = "blocktime", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library also runs in any session that the caller brings."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Start or join a session. The library gives the same results in any session that the caller brings."""
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:
     """One of the library's own numeric settings."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+    return int(spark.conf.get(name, str(_OWN_DEFAULTS[name])))
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -39,54 +46,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
-
-    Only a local session, which has no other machines, may fall back on a temporary folder.
-    """
-    context = spark.sparkContext
-    with _checkpoint_setup:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="blocktime-")
-        if not in_use:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans can skip columns."""
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8) -> list[Any]:
-    """Submit independent Spark jobs concurrently and return their results in order.
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark jobs side by side and return their results in order.
 
     Every job runs to its end; the first failure is raised after that.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def map_concurrently[Key, Result](
+    spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """Run the same job for each distinct key, as :func:`run_concurrently` does, and return the results by key."""
+    distinct = list(dict.fromkeys(keys))
+    return dict(zip(distinct, run_concurrently(spark, *(partial(job, key) for key in distinct)), strict=True))

@@ -1,4 +1,4 @@
-"""Splitting and typing batches of CSV lines with Arrow's reader, for ``mapInArrow``.
+"""What a task does with its share of CSV lines inside ``mapInArrow``: Arrow's reader splits them.
 
 Every function takes batches with a non-empty ``line_text`` and its ``layout``; see
 :mod:`blocktime.sources.csv_lines`. The module imports nothing else from this package, so it can be
@@ -11,146 +11,155 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import lru_cache, partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv
 
-# Each type, narrowest first: its Arrow type, what a value of it looks like, and how to read one.
+# A field after its comma: the inside of a quoted one, or else everything up to the next comma. A stray
+# quote is text, and an unclosed one runs to the line's end. Possessive quantifiers keep the time linear.
+ANY_FIELD = r'(?s),"?((?<=")(?:[^"]++|"")*+(?=",|"?(?!.))|(?<=,)[^,]*+)'
+
+_SOUND_FIELD = r'(?:"(?:[^"\r\n]|"")*"|[^",\r\n]*)'
+# Arrow's patterns cannot count further than this.
+_MAX_REGULAR_WIDTH = 1_000
+
+Batches = Iterable[pa.RecordBatch]
+
+
+class FieldType(NamedTuple):
+    """A column type: what its values look like as text, and how to convert one."""
+
+    arrow_type: pa.DataType
+    shape: re.Pattern[str]
+    convert: Callable[[str], Any]
+
+    def read(self, text: str) -> Any:
+        """``text`` as a value of this type, or None if it is not one."""
+        try:
+            return self.convert(text) if self.shape.fullmatch(text) else None
+        except (ValueError, OverflowError):
+            return None
+
+
+# The types other than ``string``, narrowest first.
 TYPES = {
-    "int": (pa.int32(), r"[+-]?[0-9]+", np.int32),
-    "bigint": (pa.int64(), r"[+-]?[0-9]+", np.int64),
-    "double": (pa.float64(), r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", float),
-    "date": (pa.date32(), r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date.fromisoformat),
-    "string": (pa.string(), r"(?s).*", str),
+    "int": FieldType(pa.int32(), re.compile(r"[+-]?[0-9]+"), np.int32),
+    "bigint": FieldType(pa.int64(), re.compile(r"[+-]?[0-9]+"), np.int64),
+    "double": FieldType(pa.float64(), re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"), float),
+    "date": FieldType(pa.date32(), re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), date.fromisoformat),
 }
 
-_SOUND_FIELD = r'(?:"(?:[^"\r\n]|"")*"|[^",\r\n]*)'
-_SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*\z"
-# A field of any line, after its comma. A stray quote is text, and an unclosed one runs to the line's end.
-_ANY_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?=",|"?\Z)|(?<=,)[^,]*+)'
 
-_REMEMBERED_VALUES = 2**16
+class SplitLines(NamedTuple):
+    """Some ``rows``, how many more fields than its header each has, and one array of texts per wanted column."""
 
-Batches = Iterable[pa.RecordBatch]
+    rows: pa.RecordBatch
+    extra_fields: np.ndarray
+    texts: list[pa.Array]
 
 
 def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """Each line's other columns, followed by its values for ``record``; null where one does not fit."""
-    readers = _readers()
-    for rows, width, places in _by_layout(batches, len(record)):
-        rows, _, fields = _split(rows, width, places)
-        values = {name: readers[kind](texts) for (name, kind), texts in zip(record.items(), fields, strict=True)}
-        yield pa.record_batch({name: rows[name] for name in rows.column_names if name != "line_text"} | values)
+    for lines in _split(batches):
+        rows = lines.rows
+        for (name, kind), texts in zip(record.items(), lines.texts, strict=True):
+            rows = rows.append_column(name, _typed(texts, kind))
+        yield rows.drop_columns("line_text")
 
 
 def faults(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The faulty lines, with their number of ``extra_fields`` and the ``unfit_columns`` of ``record``."""
-    readers = _readers()
-    for rows, width, places in _by_layout(batches, len(record)):
-        rows, widths, fields = _split(rows, width, places)
-        is_unfit = np.column_stack(
-            [
-                pc.and_(texts.is_valid(), readers[kind](texts).is_null())
-                for kind, texts in zip(record.values(), fields, strict=True)
-            ]
-        )
-        is_faulty = (widths != width) | is_unfit.any(axis=1)
-        names = [np.compress(line, list(record)) for line in is_unfit[is_faulty]]
+    for lines in _split(batches):
+        is_unfit = np.column_stack(list(map(_is_unfit, lines.texts, record.values())))
+        is_faulty = (lines.extra_fields != 0) | is_unfit.any(axis=1)
+        unfit_columns = [np.compress(in_line, list(record)) for in_line in is_unfit[is_faulty]]
         yield (
-            rows.filter(is_faulty)
-            .append_column("extra_fields", pa.array(widths[is_faulty] - width, pa.int32()))
-            .append_column("unfit_columns", pa.array(names, pa.list_(pa.string())))
+            lines.rows.filter(is_faulty)
+            .append_column("extra_fields", pa.array(lines.extra_fields[is_faulty], pa.int32()))
+            .append_column("unfit_columns", pa.array(unfit_columns, pa.list_(pa.string())))
         )
 
 
 def type_counts(batches: Batches, source: str) -> Iterator[pa.RecordBatch]:
-    """Per batch, ``source`` and ``column_no``: for each of :data:`TYPES`, the values that it is the first to fit."""
-    narrowest = lru_cache(_REMEMBERED_VALUES)(_narrowest_type)
-    no_value = len(TYPES)
-    for rows, width, _ in _by_layout(batches):
-        rows, _, fields = _split(rows, width, range(width))
-        sources, source_no = np.unique(rows[source], return_inverse=True)
-        counts = np.zeros((width, len(sources), no_value + 1), np.int64)
-        for place, texts in enumerate(fields):
-            type_no = _convert(texts, narrowest, pa.int8()).fill_null(no_value).to_numpy()
-            np.add.at(counts[place], (source_no, type_no), 1)
-        keys = {source: np.tile(sources, width), "column_no": np.arange(1, width + 1, dtype=np.int32).repeat(len(sources))}
-        yield pa.record_batch(keys | {kind: counts[:, :, number].ravel() for number, kind in enumerate(TYPES)})
-
-
-def _by_layout(batches: Batches, columns: int = 0) -> Iterator[tuple[pa.RecordBatch, int, list[int]]]:
-    """The rows that share a layout, its number of fields, and the place of each wanted column; -1 if it has none."""
-    for batch in batches:
-        for text in batch["layout"].unique():
-            layout = json.loads(text.as_py())
-            places = [layout.index(number) if number in layout else -1 for number in range(1, columns + 1)]
-            yield batch.drop_columns("layout").filter(pc.equal(batch["layout"], text)), len(layout), places
-
-
-def _split(rows: pa.RecordBatch, width: int, places: Sequence[int]) -> tuple[pa.RecordBatch, np.ndarray, list[pa.Array]]:
-    """The rows in a new order, their numbers of fields, and their texts at each place; null if empty or absent.
-
-    Arrow's reader takes the lines that are soundly quoted and ``width`` fields wide. It cannot keep
-    the others, so those few are split one by one and come last.
+    """Partial counts of the non-empty values per ``source``, ``narrowest_type`` and ``column_no``."""
+    for lines in _split(batches, every_field=True):
+        counts = []
+        for column_no, texts in enumerate(lines.texts, 1):
+            types = _map_distinct(texts, _narrowest_type, pa.string())
+            values = pa.table({source: lines.rows[source], "narrowest_type": types})
+            counted = values.group_by(values.column_names, use_threads=False).aggregate([([], "count_all")])
+            counts.append(counted.append_column("column_no", pa.repeat(np.int32(column_no), len(counted))))
+        yield from pa.concat_tables(counts).combine_chunks().drop_null().to_batches()
+
+
+def _split(batches: Batches, every_field: bool = False) -> Iterator[SplitLines]:
+    """Split the lines of each layout, keeping the fields that it names or else all. Empty fields are null.
+
+    Arrow's reader takes the regular lines: those that are soundly quoted and as wide as their header.
+    It would drop or misread the others, so those few are split one by one.
     """
-    names, ragged = [str(place) for place in places], []
-
-    def set_aside(row: pyarrow.csv.InvalidRow) -> str:
-        ragged.append(row.text)
-        return "skip"
-
-    is_regular = pc.match_substring_regex(rows["line_text"], _SOUND_LINE)
-    header = pa.array([",".join(map(str, range(width))) + "\n"], rows["line_text"].type)
-    lines = pa.concat_arrays([header, rows["line_text"].filter(is_regular)]).cast(pa.string())
+    for batch in batches:
+        for layout_text in batch["layout"].unique():
+            layout = json.loads(layout_text.as_py())
+            width = layout["width"]
+            places = range(width) if every_field else layout["places"]
+            rows = batch.drop_columns("layout").filter(pc.equal(batch["layout"], layout_text))
+            is_regular = _is_regular(rows["line_text"], width)
+            if is_regular.true_count:
+                yield _split_regular(rows.filter(is_regular), width, places)
+            if is_regular.false_count:
+                yield _split_irregular(rows.filter(pc.invert(is_regular)), width, places)
+
+
+def _is_regular(lines: pa.Array, width: int) -> pa.BooleanArray:
+    if width > _MAX_REGULAR_WIDTH:
+        return pa.repeat(False, len(lines))
+    return pc.match_substring_regex(lines, rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{width - 1}}}\z")
+
+
+def _split_regular(rows: pa.RecordBatch, width: int, places: Sequence[int]) -> SplitLines:
+    """Join the lines into one file whose columns are named by their place, and read the wanted ones."""
+    header = pa.array([",".join(map(str, range(width)))])
+    lines = pa.concat_arrays([header, rows["line_text"].cast(pa.string())])
     content = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_buffer()
+    wanted = dict.fromkeys(map(str, places), pa.string())
     fields = pyarrow.csv.read_csv(
         pa.BufferReader(content),
-        pyarrow.csv.ReadOptions(use_threads=False, block_size=content.size + 1),
-        pyarrow.csv.ParseOptions(invalid_row_handler=set_aside),
-        pyarrow.csv.ConvertOptions(
-            include_columns=list(dict.fromkeys(names)),
+        read_options=pyarrow.csv.ReadOptions(use_threads=False, block_size=content.size + 1),
+        convert_options=pyarrow.csv.ConvertOptions(
+            include_columns=list(wanted),
             include_missing_columns=True,
-            column_types=dict.fromkeys(names, pa.string()),
+            column_types=wanted,
             null_values=[""],
             strings_can_be_null=True,
         ),
     )
+    return SplitLines(rows, np.zeros(len(rows), int), [fields[str(place)].combine_chunks() for place in places])
 
-    is_regular = pc.and_not(is_regular, pc.is_in(rows["line_text"], pa.array(ragged, pa.string())))
-    regular, irregular = rows.filter(is_regular), rows.filter(pc.invert(is_regular))
-    split = [re.findall(_ANY_FIELD, f",{line}") for line in irregular["line_text"].to_pylist()]
-    by_place = [{str(place): text.replace('""', '"') for place, text in enumerate(line) if text} for line in split]
-    fields = pa.concat_tables([fields, pa.Table.from_pylist(by_place, fields.schema)])
-    widths = np.array([width] * len(regular) + [len(line) for line in split])
-    return pa.concat_batches([regular, irregular]), widths, [fields[name].combine_chunks() for name in names]
 
+def _split_irregular(rows: pa.RecordBatch, width: int, places: Sequence[int]) -> SplitLines:
+    split = [re.findall(ANY_FIELD, f",{line}") for line in rows["line_text"].to_pylist()]
+    filled = [{place: text.replace('""', '"') for place, text in enumerate(fields) if text} for fields in split]
+    texts = [pa.array([fields.get(place) for fields in filled], pa.string()) for place in places]
+    return SplitLines(rows, np.array([len(fields) - width for fields in split]), texts)
 
-def _read_value(text: str, kind: str) -> Any:
-    """``text`` as a value of a type, or None if it is not one."""
-    _, shape, read = TYPES[kind]
-    try:
-        return read(text) if re.fullmatch(shape, text) else None
-    except (ValueError, OverflowError):
-        return None
 
+def _typed(texts: pa.Array, kind: str) -> pa.Array:
+    return texts if kind == "string" else _map_distinct(texts, TYPES[kind].read, TYPES[kind].arrow_type)
 
-def _narrowest_type(text: str) -> int:
-    return next(number for number, kind in enumerate(TYPES) if _read_value(text, kind) is not None)
 
+def _is_unfit(texts: pa.Array, kind: str) -> pa.BooleanArray:
+    return pc.and_(texts.is_valid(), _typed(texts, kind).is_null())
 
-def _convert(texts: pa.Array, read: Callable[[str], Any], arrow_type: pa.DataType) -> pa.Array:
-    """Apply ``read`` to a column. Times and minutes repeat so much that only distinct texts are read."""
-    encoded = texts.dictionary_encode()
-    return pa.array(map(read, encoded.dictionary.to_numpy(zero_copy_only=False)), arrow_type).take(encoded.indices)
 
+def _narrowest_type(text: str) -> str:
+    return next((kind for kind, field_type in TYPES.items() if field_type.read(text) is not None), "string")
 
-def _readers() -> dict[str, Callable[[pa.Array], pa.Array]]:
-    """For each type, a function from a column of texts to a column of values."""
-    return {
-        kind: partial(_convert, read=lru_cache(_REMEMBERED_VALUES)(partial(_read_value, kind=kind)), arrow_type=arrow_type)
-        for kind, (arrow_type, _, _) in TYPES.items()
-    }
+
+def _map_distinct(texts: pa.Array, read: Callable[[str], Any], arrow_type: pa.DataType) -> pa.Array:
+    """Apply ``read`` to a column. Times and minutes repeat so much that it pays to read each text once."""
+    encoded = texts.dictionary_encode()
+    return pa.array(map(read, encoded.dictionary.to_numpy(zero_copy_only=False)), arrow_type).take(encoded.indices)

@@ -1,10 +1,11 @@
 """CSV held as rows of ``line_text``, where the layout can differ from one row to the next.
 
 Spark's CSV reader and ``from_csv`` lay one schema over all lines by position, and cannot tell how
-many fields a line had. Here each line carries a ``layout`` instead, which says for each field of its
-file which column of the wanted record it holds: ``[2,0,1]`` is the second column, an unwanted field
-and the first column. Spark spreads the lines, and each task hands its share to Arrow's CSV reader,
-so even a single huge file is parsed by the whole cluster.
+many fields a line had. Here each line carries its file's ``layout`` instead, as JSON:
+``{"width": 4, "places": [2, 0, -1]}`` says that lines have four fields, that the record's first two
+columns are in the third and the first of them, and that its last column is missing. Spark spreads
+the lines and each task hands its share to Arrow's CSV reader, so even a single huge file is parsed
+by the whole cluster.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.headers import header_names
 from blocktime.schemas import ddl
 from blocktime.sources import csv_batches
 
 cloudpickle.register_pickle_by_value(csv_batches)
 
-# Each type that can be inferred, with the types whose values it can hold.
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LAYOUT = "width int, places array<int>"
+
+# Each type that can be inferred, narrowest first, with the types whose values it can hold.
 _HOLDS = {"int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"]}
 
 
@@ -32,21 +35,29 @@ def split_lines(rows: DataFrame, content: str) -> DataFrame:
     return rows.withColumn("line_text", F.explode(F.split(text, "\n"))).drop(content)
 
 
+def header_names(header: str) -> Column:
+    """The unquoted names in a header line, less any byte-order mark; empty for a field without a name."""
+    line = F.concat(F.lit(","), F.regexp_replace(header, _BYTE_ORDER_MARK, ""))
+    fields = F.regexp_extract_all(line, F.lit(csv_batches.ANY_FIELD), 1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+
+
 def with_layout_by_name(headed: DataFrame, record: Mapping[str, str]) -> DataFrame:
-    """Add the ``layout`` that a ``header`` gives, ignoring case."""
-    wanted = F.lit(list(record))
-    column_nos = F.transform(header_names("header"), lambda name: F.array_position(wanted, F.lower(name)))
-    return headed.withColumn("layout", F.to_json(column_nos))
+    """Add the ``layout`` that a ``header`` gives, ignoring case. Of two fields with one name the first counts."""
+    named = headed.withColumn("_names", F.transform(header_names("header"), lambda name: F.lower(name)))
+    places = F.transform(F.lit(list(record)), lambda column: F.array_position("_names", column) - 1)
+    return named.withColumn("layout", _layout(F.size("_names"), places)).drop("_names")
 
 
 def with_layout_by_position(rows: DataFrame, record: Mapping[str, str]) -> DataFrame:
     """Add the ``layout`` of a file without a header, whose fields are the columns of ``record`` in order."""
-    return rows.withColumn("layout", F.to_json(F.sequence(F.lit(1), F.lit(len(record)))))
+    width = F.lit(len(record))
+    return rows.withColumn("layout", _layout(width, F.sequence(F.lit(0), width - 1)))
 
 
-def missing_columns(record: Mapping[str, str]) -> Column:
-    """How many columns of ``record`` a ``layout`` lacks."""
-    return F.size(F.array_except(F.sequence(F.lit(1), F.lit(len(record))), F.from_json("layout", "array<int>")))
+def missing_columns() -> Column:
+    """How many columns of the record a ``layout`` lacks."""
+    return F.size(F.filter(F.from_json("layout", _LAYOUT)["places"], lambda place: place < 0))
 
 
 def parse(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame:
@@ -55,14 +66,14 @@ def parse(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame:
     Empty, missing and unfit values are null, surplus fields are dropped, and text is not trimmed.
     """
     schema = ddl({**dict(lines.select(*kept).dtypes), **record})
-    return _filled(lines, *kept).mapInArrow(partial(csv_batches.records, record=record), schema)
+    return _non_empty(lines, *kept).mapInArrow(partial(csv_batches.records, record=record), schema)
 
 
 def faults(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame:
     """The non-empty lines with the wrong number of fields, or else with values that do not fit their columns."""
     found = {"line_text": "string", "extra_fields": "int", "unfit_columns": "array<string>"}
     schema = ddl({**dict(lines.select(*kept).dtypes), **found})
-    faulty = _filled(lines, *kept).mapInArrow(partial(csv_batches.faults, record=record), schema)
+    faulty = _non_empty(lines, *kept).mapInArrow(partial(csv_batches.faults, record=record), schema)
     has_wrong_width = F.col("extra_fields") != 0
     detail = F.when(has_wrong_width, F.format_string("%+d fields", "extra_fields"))
     return faulty.select(
@@ -74,17 +85,19 @@ def faults(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame
 
 
 def infer_types(lines: DataFrame, source: str) -> DataFrame:
-    """Per ``source`` and ``column_no``: the narrowest type that fits all non-empty values, and their number."""
-    schema = ddl({source: "bigint", "column_no": "int", **dict.fromkeys(csv_batches.TYPES, "bigint")})
-    counts = _filled(lines, source).mapInArrow(partial(csv_batches.type_counts, source=source), schema)
-    all_values = sum(map(F.sum, csv_batches.TYPES))
-    fitting = [
-        F.when((all_values > 0) & (sum(map(F.sum, held)) == all_values), kind) for kind, held in _HOLDS.items()
-    ]
+    """Per ``source`` and ``column_no`` with any value: the narrowest type that fits them all, and their number."""
+    found = {"narrowest_type": "string", "count_all": "bigint", "column_no": "int"}
+    schema = ddl({**dict(lines.select(source).dtypes), **found})
+    counts = _non_empty(lines, source).mapInArrow(partial(csv_batches.type_counts, source=source), schema)
+    fitting = [F.when(F.bool_and(F.col("narrowest_type").isin(held)), kind) for kind, held in _HOLDS.items()]
     return counts.groupBy(source, "column_no").agg(
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"), all_values.alias("value_count")
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"), F.sum("count_all").alias("value_count")
     )
 
 
-def _filled(lines: DataFrame, *kept: str) -> DataFrame:
+def _layout(width: Column, places: Column) -> Column:
+    return F.to_json(F.struct(width.alias("width"), places.alias("places")))
+
+
+def _non_empty(lines: DataFrame, *kept: str) -> DataFrame:
     return lines.where("line_text <> ''").select(*kept, F.make_valid_utf8("line_text").alias("line_text"), "layout")

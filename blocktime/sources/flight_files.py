@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.headers import header_names, safe_name
+from blocktime.functions.names import safe_name
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import FLIGHT_RECORD
 from blocktime.sources import csv_lines
@@ -55,7 +55,7 @@ class FlightFiles:
             F.count_if(F.col("reason") == "wrong_width").alias("wrong_width_lines"),
             F.count_if(F.col("reason") == "bad_value").alias("bad_value_lines"),
         )
-        missing_columns = csv_lines.missing_columns(FLIGHT_RECORD).alias("missing_columns")
+        missing_columns = csv_lines.missing_columns().alias("missing_columns")
         files = self._layouts.table.select("file_id", missing_columns, "data_lines")
         good_lines = F.col("data_lines") - F.col("wrong_width_lines") - F.col("bad_value_lines")
         return files.join(faults, "file_id", "left").fillna(0).withColumn("good_lines", good_lines)
@@ -89,5 +89,5 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _named_columns(headed: DataFrame, name: str) -> DataFrame:
     """One row per header field that has a name, with its ``column_no`` from 1."""
-    fields = headed.select("file_id", F.posexplode(header_names("header")).alias("place", name))
+    fields = headed.select("file_id", F.posexplode(csv_lines.header_names("header")).alias("place", name))
     return fields.where(F.col(name) != "").select("file_id", (F.col("place") + 1).alias("column_no"), name)

@@ -17,9 +17,8 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.frames import quoted, union_all
+from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.schemas import ddl
-from blocktime.session import local_frame
 from blocktime.storage.folder import Folder
 
 _MANIFESTS = "manifests"
@@ -36,6 +35,8 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table: its own ``folders``, the outside data ``linked`` to it, and the batches it has."""
+
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     linked: list[str] = field(default_factory=list)

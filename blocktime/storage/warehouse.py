@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.functions.clock import MONTH
-from blocktime.session import scratch_folder
+from blocktime.storage.scratch import scratch_folder
 from blocktime.storage.table import Table
 
 _MONTH_FLOWN = ("fl_month",)

@@ -18,7 +18,7 @@ from blocktime.operators.dimensions import CARRIERS
 from blocktime.operators.features import AS_FLOWN, with_dep_hour
 from blocktime.operators.star import Dimensions
 from blocktime.operators.trailing_days import HISTORY_DAYS
-from blocktime.session import checkpoint
+from blocktime.storage.scratch import checkpoint
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming.job import StreamJob

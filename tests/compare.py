@@ -1,26 +1,34 @@
-"""Comparing results with each other and with their statement in SQL."""
+"""Reading results, and comparing them with each other and with their statement in SQL."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from blocktime.queries import sql
 from blocktime.schemas import INPUT_TABLES
 
 
+def input_rows(folder: str, table: str) -> list[dict[str, Any]]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each input table that the folder has."""
+    """An in-memory DuckDB with a view of each input table."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -29,6 +37,19 @@ def stated(name: str, folder: str | Path) -> pa.Table:
     return database(folder).sql(sql.statement(name)).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str, by: str | None = None) -> list[Any]:
+    """One column's values or several columns' tuples, in the order of those columns unless sorted ``by`` another."""
+    ordered = rows.coalesce(1).sortWithinPartitions(*([by] if by else columns)).select(*columns)
+    found = [tuple(row.values()) for row in ordered.toArrow().to_pylist()]
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
 def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and but for floating-point noise."""
     found, expected = _in_order(found), _in_order(expected)

@@ -1,3 +1,5 @@
+"""The session, the folders of inputs and the empty warehouse that the tests share."""
+
 from __future__ import annotations
 
 import os
@@ -7,8 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from blocktime.session import CHECKPOINT_DIR, build_session
+from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from blocktime.storage.scratch import CHECKPOINT_DIR
 from blocktime.storage.warehouse import Warehouse
+from tests import odd_inputs
+from tests.conditions import session_with
+from tests.made_up import deliver
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats a few hundred rows as too many for one task, and any table as too large to broadcast."""
+    return session_with(spark, {MIN_SLICE_ROWS: 4, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +46,22 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_inputs.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each folder of inputs in turn."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
