@@ -12,7 +12,7 @@ from blocktime.functions.measures import MEASURES
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _NUMBERS = "one two three four five six seven eight nine ten".split()
-_FILLERS = "a by did does each for had has have how in is many me of per please show the was were what which with"
+_FILLERS = "a are by did does each for had has have how in is many me of per please show the was were what which with"
 
 # Each pattern with the condition that its group stands for. Codes and names are told by their capitals.
 _FILTERS = {

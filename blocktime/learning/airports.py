@@ -38,7 +38,8 @@ def congestion_profiles(flights: DataFrame, min_flights: int = 100) -> DataFrame
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a ``cluster_id`` by k-means over the shares. Clusters are numbered from the most punctual up."""
     points = checkpoint(profiles.withColumn("features", array_to_vector(F.array(*BANDS))))
-    if points.isEmpty():
+    # MLlib needs two different points to fit anything.
+    if len(points.select(*BANDS).distinct().take(2)) < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
     fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in range(_STARTS))
     best = min(run_concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)

@@ -44,9 +44,10 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list[Any]:
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
-def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
+        rows.explain()
     return printed.getvalue()
 
 

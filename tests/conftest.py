@@ -1,4 +1,4 @@
-"""The session, the folders of inputs and the empty warehouse that the tests share."""
+"""The session, the folders of inputs and the warehouses that the tests share."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from blocktime.plans.build import build_warehouse
+from blocktime.plans.models import Models
 from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
 from blocktime.storage.scratch import CHECKPOINT_DIR
 from blocktime.storage.warehouse import Warehouse
@@ -62,6 +64,14 @@ def folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture(scope="session")
+def built_warehouse(spark: SparkSession, odd_folder: str) -> Warehouse:
+    """All models of the odd inputs, for tests that only read them."""
+    built = Warehouse(spark)
+    build_warehouse(built, Models.over(spark, odd_folder))
+    return built
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
