@@ -83,12 +83,13 @@ class Gold:
 
 
 def _confined(spark: SparkSession) -> SparkSession:
-    """A new session with the caller's SQL settings, but without access to files or to Java methods."""
+    """A new session with the caller's SQL settings, but without access to files, the environment or Java methods."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if name.startswith("spark.sql.") and spark.conf.isModifiable(name):
             session.conf.set(name, value)
     session.conf.set("spark.sql.runSQLOnFiles", "false")
+    session.conf.set("spark.sql.variable.substitute", "false")
     # A built-in function cannot be removed, but it can be hidden behind a class that is no function.
     for function in _CODE_FUNCTIONS:
         session.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function} AS 'java.lang.Void'")

@@ -1,14 +1,14 @@
 """A model that adds up one effect per feature.
 
-MLlib fits the weights, in a handful of passes over the flights. The model's size is fixed by the
-terms below and not by the data, so it is stored as a small table and turns into a plain column
-expression: scoring needs no shuffle and no UDF, and every score splits exactly into its effects.
+MLlib fits the weights by least squares, in a single pass over the flights and without caching them.
+The model's size is fixed by the terms below and not by the data, so it is stored as a small table
+and turns into a plain column expression: scoring needs no shuffle and no UDF, and every score splits
+exactly into its effects.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -24,7 +24,6 @@ _BUCKETS = 2_048
 _PRIOR_FLIGHTS = 100
 # The penalty on the weights is fixed in total, so it steadies a small fit and fades in a large one.
 _PENALTY = 10.0
-_TOLERANCE = 1e-2
 
 _MODEL_TABLE = "feature string, kind string, points array<double>, weights array<double>, intercept double"
 
@@ -38,9 +37,9 @@ class Curve:
 
     def inputs(self) -> list[Column]:
         """For each stretch between two points, how much of it the number has passed, from 0 to 1."""
-        zero, one = F.lit(0.0), F.lit(1.0)
-        value = F.coalesce(F.col(self.feature).cast("double"), zero)
-        return [F.least(F.greatest((value - low) / (high - low), zero), one) for low, high in pairwise(self.points)]
+        value = f"coalesce(double({self.feature}), 0)"
+        passed = (f"({value} - {low}) / {high - low}" for low, high in pairwise(self.points))
+        return [F.expr(f"least(greatest({share}, 0), 1)") for share in passed]
 
 
 @dataclass(frozen=True)
@@ -85,28 +84,20 @@ class AdditiveModel:
     weights: dict[Term, list[float]]
 
     @classmethod
-    def fit(cls, flights: DataFrame, target: Column, family: str) -> AdditiveModel:
-        """Fit a ``target`` of enriched flights: its value if ``gaussian``, its log-odds if ``binomial``."""
+    def fit(cls, flights: DataFrame, target: Column) -> AdditiveModel:
+        """Fit a ``target`` of enriched flights. Without any, or if it never varies, no feature has an effect."""
         examples = flights.withColumn("label", target.cast("double"))
         count, mean, varies = examples.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
         if not varies:
-            return cls._constant(mean or 0.0, count, family)
+            return cls(mean or 0.0, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
 
         inputs = {term: term.inputs() for term in (*CURVES, *_categories(examples, mean))}
         vector = array_to_vector(F.array(*(column for columns in inputs.values() for column in columns)))
-        estimator = GeneralizedLinearRegression(family=family, regParam=_PENALTY / count, tol=_TOLERANCE)
+        estimator = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY / count)
         fitted = estimator.fit(examples.select("label", vector.alias("features")))
         weights = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {term: list(islice(weights, len(columns))) for term, columns in inputs.items()})
 
-    @classmethod
-    def _constant(cls, value: float, count: int, family: str) -> AdditiveModel:
-        """The model for no examples, or for ones that all have the same value, which MLlib cannot fit."""
-        if family == "binomial":
-            # One more flight of either kind keeps the odds finite.
-            value = math.log((value * count + 1) / ((1 - value) * count + 1))
-        return cls(value, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
-
     @classmethod
     def from_table(cls, table: DataFrame) -> AdditiveModel:
         """The model that :meth:`as_table` wrote. It brings its own terms, so it outlives changes to them."""
@@ -122,6 +113,11 @@ class AdditiveModel:
         ]
         return local_frame(spark, rows, _MODEL_TABLE)
 
+    def rescaled(self, offset: float, slope: float) -> AdditiveModel:
+        """The model whose score is ``offset`` plus ``slope`` times this one's."""
+        scaled = {term: [slope * weight for weight in weights] for term, weights in self.weights.items()}
+        return AdditiveModel(offset + slope * self.intercept, scaled)
+
     def effects(self) -> dict[str, Column]:
         """What each feature adds to a flight's score."""
         return {

@@ -1,0 +1,38 @@
+"""Turning a least-squares score of a true-or-false outcome into log-odds (Platt scaling).
+
+A logistic regression would read all flights in each of its iterations. Here they are counted once
+per narrow band of scores, and only that fixed number of counts is iterated over.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Such a score aims at 0 or 1. The few that lie beyond this range are counted at its ends.
+_LOWEST, _HIGHEST, _BANDS = -1.0, 2.0, 3_000
+_NEWTON_STEPS = 30
+
+
+def log_odds_line(flights: DataFrame, score: Column, outcome: Column) -> tuple[float, float]:
+    """The offset and the slope of the line that best maps ``score`` to the log-odds of ``outcome``."""
+    band = F.width_bucket(score, F.lit(_LOWEST), F.lit(_HIGHEST), _BANDS)
+    counts = flights.groupBy(band.alias("band")).agg(F.count_if(outcome), F.count_if(~outcome)).collect()
+    bands, true, false = np.array(counts, float).reshape(-1, 3).T
+    middles = _LOWEST + (bands - 0.5) * (_HIGHEST - _LOWEST) / _BANDS
+    # Each outcome is taken as slightly uncertain, so the odds stay finite even if the score is never wrong.
+    smoothed = true * (true.sum() + 1) / (true.sum() + 2) + false / (false.sum() + 2)
+    return _logistic_line(middles, trials=true + false, successes=smoothed)
+
+
+def _logistic_line(scores: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on one input, by Newton's method. ``lstsq`` also copes with fewer than two scores."""
+    design, line = np.column_stack([np.ones_like(scores), scores]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ line))
+        gradient = design.T @ (successes - trials * chance)
+        curvature = (design.T * trials * chance * (1 - chance)) @ design
+        line += np.linalg.lstsq(curvature, gradient)[0]
+    offset, slope = line.tolist()
+    return offset, slope

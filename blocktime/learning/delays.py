@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.frames import local_frame, union_all
 from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel
+from blocktime.learning.calibration import log_odds_line
 from blocktime.operators.features import LABEL
 from blocktime.operators.separation import separation
 from blocktime.session import map_concurrently
-from blocktime.storage.scratch import materialize
+
+# The columns of the feature table that training and scoring read.
+EXAMPLE_COLUMNS = ("flight_id", "fl_date", *INPUT_COLUMNS, "arr_delay", LABEL)
 
 # Delays are fitted on a scale that is linear up to about this many minutes and logarithmic beyond.
 # The prediction is then a typical delay, and not a mean that a few day-long delays dominate.
@@ -22,16 +25,10 @@ _LINEAR_MINUTES = 15
 _BACKTEST = "quarter_start date, train_rows bigint, test_rows bigint, delayed_rows bigint, auc double, brier double"
 
 
-def model_inputs(enriched: DataFrame) -> DataFrame:
-    """The columns that the models use, computed once and kept by ``quarter_start`` for the passes to come."""
-    quarter = F.trunc("fl_date", "quarter").alias("quarter_start")
-    inputs = enriched.select("flight_id", "fl_date", *INPUT_COLUMNS, "arr_delay", LABEL, quarter)
-    return materialize(inputs, "quarter_start")
-
-
 def train_risk(flights: DataFrame) -> AdditiveModel:
-    """Fit the log-odds that a flight is delayed, by logistic regression."""
-    return AdditiveModel.fit(flights, F.col(LABEL), "binomial")
+    """Fit the log-odds that a flight is delayed: least squares ranks the flights, and calibration sets the scale."""
+    ranking = AdditiveModel.fit(flights, F.col(LABEL))
+    return ranking.rescaled(*log_odds_line(flights, ranking.score(), F.col(LABEL)))
 
 
 def predict_risk(model: AdditiveModel, flights: DataFrame) -> DataFrame:
@@ -73,13 +70,14 @@ def explain_risk(model: AdditiveModel, flights: DataFrame, usual: DataFrame) ->
 def backtest_risk(flights: DataFrame) -> DataFrame:
     """For each quarter but the first, how well a model trained on all earlier flights predicts its delays."""
     spark = flights.sparkSession
+    flights = flights.withColumn("quarter_start", F.trunc("fl_date", "quarter"))
     sizes = dict(flights.groupBy("quarter_start").count().collect())
     quarters = sorted(sizes)[1:]
     if not quarters:
         return local_frame(spark, [], _BACKTEST)
 
     def scored(quarter: date) -> DataFrame:
-        model = train_risk(flights.where(F.col("quarter_start") < quarter))
+        model = train_risk(flights.where(F.col("fl_date") < quarter))
         tested = flights.where(F.col("quarter_start") == quarter)
         return tested.select("quarter_start", LABEL, _probability(model.score()).alias("score"))
 
@@ -95,7 +93,7 @@ def backtest_risk(flights: DataFrame) -> DataFrame:
 def train_minutes(flights: DataFrame) -> AdditiveModel:
     """Fit the arrival delay of the flights that have one, by least squares on a compressed scale."""
     delay = F.col("arr_delay")
-    return AdditiveModel.fit(flights.where(F.abs(delay) < math.inf), F.asinh(delay / _LINEAR_MINUTES), "gaussian")
+    return AdditiveModel.fit(flights.where(F.abs(delay) < math.inf), F.asinh(delay / _LINEAR_MINUTES))
 
 
 def predict_minutes(model: AdditiveModel, flights: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ SURROGATE_KEYS = tuple(role.key for role in ROLES)
 FACT_COLUMNS = (*_IDENTITY, *SURROGATE_KEYS, *_FIGURES)
 
 
+def inputs_of(columns: Sequence[str] = FACT_COLUMNS) -> list[str]:
+    """The columns of the feature table that some columns of the fact are made from."""
+    codes = {role.key: role.code for role in ROLES}
+    return [codes.get(column, column) for column in columns]
+
+
 def fact(enriched: DataFrame, published: Dimensions, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The fact table, or some ``columns`` of it: every flight with surrogate keys in place of its codes.
 

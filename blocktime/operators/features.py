@@ -51,6 +51,7 @@ WINDOW_INPUTS = (
     "arr_delay",
 )
 
+_FLAG_INPUTS = ("day_of_week", "flight_month")
 _HOURLY_COUNT = "origin_hourly_flight_count"
 _ORIGIN_HOUR = ("origin", "dep_hour")
 _ORIGIN_HOUR_DATE = (*_ORIGIN_HOUR, "fl_date")
@@ -78,16 +79,23 @@ CARRIER_HISTORY = LookBack("carrier_90d_avg_delay", "arr_delay", Ordering(("carr
 # Carriers come last: that leaves long runs of rows in date order, which suits writing by month.
 LOOK_BACKS = (PREVIOUS_LEG, CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
 
+# Gives further columns to compute over a feature's window.
 ExtraColumns = Callable[[LookBack, WindowSpec], Mapping[str, Column]]
 
 
-def enrich(flights: DataFrame) -> DataFrame:
-    """Completed flights with all seven features and the label, still one row per flight."""
-    # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
-    others = [column for column in flights.columns if column not in WINDOW_INPUTS]
-    packed = flights.select(*WINDOW_INPUTS, F.struct(*others).alias("_others"))
-    unpacked = with_window_features(packed).select("*", "_others.*")
-    return with_flags(unpacked).select(*flights.columns, *FEATURES, LABEL)
+def enrich(flights: DataFrame, *columns: str) -> DataFrame:
+    """Completed flights with all seven features and the label, still one row per flight.
+
+    Naming the wanted ``columns`` keeps all others out of the shuffles. Unless a window feature is
+    among them, nothing is shuffled at all.
+    """
+    columns = columns or (*flights.columns, *FEATURES, LABEL)
+    if any(column in WINDOW_FEATURES for column in columns):
+        # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
+        carried = {*columns, *_FLAG_INPUTS} - set(WINDOW_INPUTS)
+        others = F.struct(*(column for column in flights.columns if column in carried))
+        flights = with_window_features(flights.select(*WINDOW_INPUTS, others.alias("_others"))).select("*", "_others.*")
+    return with_flags(flights).select(*columns)
 
 
 def with_dep_hour(flights: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from blocktime.storage.scratch import checkpoint
 
 # Salting aims at this many pieces per task, so that hashing them evens out the tasks.
 _PIECES_PER_TASK = 4
+_SAMPLES_PER_PIECE = 64
+# What a field takes in a broadcast row apart from its text, generously.
 _BYTES_PER_FIELD = 16
 
 
@@ -78,11 +80,14 @@ class Lookup:
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one piece should hold, and the number of ``_pieces`` to split each into.
 
-    A piece is at least a fixed share of all rows, so the number of such keys is bounded by the
-    cluster's parallelism and not by the data.
+    A sample finds them, since they decide how even the tasks are but not what the join returns. A piece
+    is at least a fixed share of all rows, so the number of such keys is bounded by the cluster's
+    parallelism and not by the data.
     """
     spark = rows.sparkSession
-    counts = checkpoint(rows.groupBy(*keys).count())
+    least_rows = setting(spark, MIN_SLICE_ROWS)
+    least_samples = min(_SAMPLES_PER_PIECE, least_rows)
+    counts = checkpoint(rows.select(*keys).sample(least_samples / least_rows, seed=0).groupBy(*keys).count())
     even_share = counts.agg(F.sum("count")).scalar() / (_PIECES_PER_TASK * parallelism(spark))
-    pieces = F.ceil(F.col("count") / F.greatest(even_share, F.lit(setting(spark, MIN_SLICE_ROWS))))
+    pieces = F.ceil(F.col("count") / F.greatest(even_share, F.lit(least_samples)))
     return checkpoint(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))

@@ -1,20 +1,16 @@
-"""Building and publishing the silver and gold models, and reading them back."""
+"""Building and publishing the silver and gold models."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import cache
-
 from pyspark.sql import DataFrame
 
 from blocktime.functions.frames import local_frame
 from blocktime.operators import audits, dimensions, facts, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
-from blocktime.operators.star import Dimensions, Star
+from blocktime.operators.star import Dimensions
 from blocktime.plans.lookups import update_history
-from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models
+from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models, StoredModels
 from blocktime.session import map_concurrently, run_concurrently
-from blocktime.storage.scratch import checkpoint
 from blocktime.storage.warehouse import Warehouse
 
 STORED_MODELS = (AIRPORTS.history_table, CARRIERS.history_table, FEATURE_TABLE, *GOLD_TABLES)
@@ -56,41 +52,13 @@ def rebuild_models(warehouse: Warehouse, models: Models, history: Dimensions) ->
 def build_gold(warehouse: Warehouse, models: Models) -> None:
     """Build only the five gold tables, straight from bronze and without storing anything in between."""
     enriched, _ = run_concurrently(
-        warehouse.spark, models.enriched, lambda: _publish_dimensions(warehouse, models.history)
+        warehouse.spark,
+        lambda: models.enriched(*facts.inputs_of()),
+        lambda: _publish_dimensions(warehouse, models.history),
     )
     _publish_fact_and_marts(warehouse, enriched)
 
 
-def stored_star(warehouse: Warehouse) -> Star:
-    """The stored fact table with the stored dimensions, for any report."""
-    return Star(warehouse.read(FACT), lambda dimension: warehouse.read(dimension.gold_table))
-
-
-def stored_or_derived(warehouse: Warehouse, models: Models, needed: Collection[str]) -> Callable[[str], DataFrame]:
-    """Gives a table as it is stored, or else a gold table as it would be built. Nothing is stored.
-
-    A derived fact table has only the ``needed`` columns, which usually spares all its windows.
-    """
-
-    @cache
-    def published(dimension: Dimension) -> DataFrame:
-        return checkpoint(models.published(dimension))
-
-    fact_columns = [column for column in facts.FACT_COLUMNS if column in needed]
-    derive = {
-        AIRPORTS.gold_table: lambda: published(AIRPORTS),
-        CARRIERS.gold_table: lambda: published(CARRIERS),
-        FACT: lambda: facts.fact(models.flights_with(fact_columns), published, fact_columns),
-        CARRIER_MART: models.carrier_mart,
-        ROUTE_MART: models.route_mart,
-    }
-
-    def table(name: str) -> DataFrame:
-        return derive[name]() if name in derive and not warehouse.table(name).exists() else warehouse.read(name)
-
-    return table
-
-
 def inventory(warehouse: Warehouse) -> DataFrame:
     """One row per published model with its layer, its kind and the number of rows found under its name."""
     spark = warehouse.spark
@@ -108,8 +76,9 @@ def _publish_dimensions(warehouse: Warehouse, history: Dimensions) -> None:
 
 
 def _publish_fact_and_marts(warehouse: Warehouse, enriched: DataFrame) -> None:
-    warehouse.publish(FACT, facts.fact(enriched, lambda dimension: warehouse.read(dimension.gold_table)))
-    gold = stored_star(warehouse)
+    stored = StoredModels(warehouse)
+    warehouse.publish(FACT, facts.fact(enriched, stored.published))
+    gold = stored.star()
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.publish(CARRIER_MART, marts.carrier_months(gold)),

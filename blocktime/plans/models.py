@@ -1,4 +1,4 @@
-"""How the silver and gold models follow from the three bronze tables. Nothing is stored here."""
+"""The silver and gold models, derived from the three bronze tables or read from a built warehouse."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from blocktime.operators import dimensions, facts, features, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
+from blocktime.storage.warehouse import Warehouse
 
 BRONZE_TABLES = ("flights_raw", "airports_lookup", "carriers_lookup")
 FEATURE_TABLE = "int_flights_enriched"
@@ -19,8 +20,14 @@ ROUTE_MART = "agg_route_delay_trends"
 GOLD_TABLES = (AIRPORTS.gold_table, CARRIERS.gold_table, FACT, CARRIER_MART, ROUTE_MART)
 
 
+def open_models(spark: SparkSession, folder: str) -> Models:
+    """The stored models if ``folder`` is a built warehouse, and otherwise those derived from its input tables."""
+    warehouse = Warehouse(spark, folder)
+    return StoredModels(warehouse) if warehouse.table(FACT).exists() else Models.over(spark, folder)
+
+
 class Models:
-    """Each model as a DataFrame that does only the work which that model needs.
+    """Each model as a DataFrame that does only the work which that model needs. Nothing is stored.
 
     The carrier mart, say, equals an aggregate of the fact table, but needs none of its windows.
     ``bronze`` returns a bronze table by name.
@@ -29,27 +36,26 @@ class Models:
     def __init__(self, bronze: Callable[[str], DataFrame]):
         self.bronze = bronze
 
-    @classmethod
-    def over(cls, spark: SparkSession, folder: str) -> Models:
+    @staticmethod
+    def over(spark: SparkSession, folder: str) -> Models:
         """The models over the bronze tables in a folder of inputs."""
-        return cls(Inputs(spark, folder).read)
+        return Models(Inputs(spark, folder).read)
+
+    def raw(self) -> DataFrame:
+        """The bronze flight records."""
+        return self.bronze("flights_raw")
 
     def staged(self, *also: str) -> DataFrame:
         """The usable flight records in staged form, followed by the bronze columns in ``also``."""
-        return staging.stage_flights(self.bronze("flights_raw"), *also)
+        return staging.stage_flights(self.raw(), *also)
 
     def completed(self, *also: str) -> DataFrame:
         """The staged flights that were neither cancelled nor diverted."""
         return staging.completed(self.staged(*also))
 
-    def enriched(self) -> DataFrame:
-        """The feature table."""
-        return features.enrich(self.completed())
-
-    def flights_with(self, columns: Collection[str]) -> DataFrame:
-        """The feature table, but without its windows and their shuffles unless ``columns`` names one of them."""
-        needs_windows = any(column in features.WINDOW_FEATURES for column in columns)
-        return self.enriched() if needs_windows else features.with_flags(self.completed())
+    def enriched(self, *columns: str) -> DataFrame:
+        """The feature table, or only some of its columns."""
+        return features.enrich(self.completed(), *columns)
 
     def lookup(self, dimension: Dimension) -> DataFrame:
         """All extracts of the list behind a dimension."""
@@ -72,11 +78,11 @@ class Models:
         return dimensions.publish(self.history(dimension), dimension)
 
     def fact(self, columns: Sequence[str] = facts.FACT_COLUMNS) -> DataFrame:
-        """The fact table or some of its columns."""
-        return facts.fact(self.flights_with(columns), self.published, columns)
+        """The fact table, or only some of its columns."""
+        return facts.fact(self.enriched(*facts.inputs_of(columns)), self.published, columns)
 
     def star(self, flights: DataFrame | None = None) -> Star:
-        """Completed flights, or the given ones, with the current carriers and airports."""
+        """All completed flights, or the given staged ones, with the current carriers and airports."""
         return Star(self.completed() if flights is None else flights, self.current)
 
     def carrier_mart(self) -> DataFrame:
@@ -90,3 +96,53 @@ class Models:
     def route_delays(self) -> DataFrame:
         """The route mart without its congestion score, which spares a window over all flights."""
         return marts.route_months(self.star(), marts.ROUTE_DELAYS)
+
+    def gold(self, needed: Collection[str]) -> Callable[[str], DataFrame]:
+        """Gives each of the :data:`GOLD_TABLES` by name; the fact with only its record number and what is needed."""
+        fact_columns = [column for column in facts.FACT_COLUMNS if column in {"flight_id", *needed}]
+        builders = {
+            AIRPORTS.gold_table: lambda: self.published(AIRPORTS),
+            CARRIERS.gold_table: lambda: self.published(CARRIERS),
+            FACT: lambda: self.fact(fact_columns),
+            CARRIER_MART: self.carrier_mart,
+            ROUTE_MART: self.route_mart,
+        }
+        return lambda name: builders[name]()
+
+
+class StoredModels(Models):
+    """The same models as a built warehouse holds them, so that a report reads a mart rather than all flights."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.read)
+        self._warehouse = warehouse
+
+    def enriched(self, *columns: str) -> DataFrame:
+        return self._warehouse.read(FEATURE_TABLE).select(*(columns or ["*"]))
+
+    def known(self, dimension: Dimension) -> DataFrame:
+        return self.current(dimension).select(dimension.code)
+
+    def current(self, dimension: Dimension) -> DataFrame:
+        return self.published(dimension).where("is_current").select(dimension.code, *dimension.tracked)
+
+    def history(self, dimension: Dimension) -> DataFrame:
+        return self._warehouse.read(dimension.history_table)
+
+    def published(self, dimension: Dimension) -> DataFrame:
+        return self._warehouse.read(dimension.gold_table)
+
+    def fact(self, columns: Sequence[str] = facts.FACT_COLUMNS) -> DataFrame:
+        return self._warehouse.read(FACT).select(*columns)
+
+    def star(self, flights: DataFrame | None = None) -> Star:
+        return Star(self.fact(), self.published) if flights is None else super().star(flights)
+
+    def carrier_mart(self) -> DataFrame:
+        return self._warehouse.read(CARRIER_MART)
+
+    def route_mart(self) -> DataFrame:
+        return self._warehouse.read(ROUTE_MART)
+
+    def route_delays(self) -> DataFrame:
+        return self.route_mart().select(*marts.ROUTE_MONTH, *marts.ROUTE_DELAYS)

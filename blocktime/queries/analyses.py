@@ -1,16 +1,19 @@
-"""Where delays come from and how they spread: by cause, calendar, aircraft and route network."""
+"""Where delays come from and how they spread: by cause, calendar, aircraft and route network.
+
+``folder`` is either a built warehouse or a folder of bronze inputs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import aircraft, features, network, profiles, separation
-from blocktime.plans.models import Models
+from blocktime.plans.models import open_models
 from blocktime.queries.reports import MAIN_HUB
 
 
 def _flights(spark: SparkSession, folder: str) -> DataFrame:
-    return Models.over(spark, folder).completed()
+    return open_models(spark, folder).completed()
 
 
 def delay_cause_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +23,7 @@ def delay_cause_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def disruption_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellations and diversions per origin and month, with the leading reason for cancelling."""
-    return profiles.disruption_rates(Models.over(spark, folder).staged())
+    return profiles.disruption_rates(open_models(spark, folder).staged())
 
 
 def calendar_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +53,8 @@ def aircraft_rotation(spark: SparkSession, folder: str, tail_number: str = "Z104
 
 def aircraft_timeline_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Each aircraft's legs in true time order, across midnight and time zones, with the ground time between."""
-    return aircraft.timeline(Models.over(spark, folder).star())
+    models = open_models(spark, folder)
+    return aircraft.timeline(models.star(models.completed()))
 
 
 def worst_cascades(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
@@ -85,4 +89,4 @@ def adjusted_carrier_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_label_strength(spark: SparkSession, folder: str) -> DataFrame:
     """How well each of the seven features alone tells delayed flights from punctual ones."""
-    return separation.feature_strength(Models.over(spark, folder).enriched())
+    return separation.feature_strength(open_models(spark, folder).enriched(*features.FEATURES, features.LABEL))

@@ -1,4 +1,8 @@
-"""Data tests, and audits of what was loaded and where it went."""
+"""Data tests, and audits of what was loaded and where it went.
+
+``folder`` is either a built warehouse or a folder of bronze inputs. Only ``review_bronze_tables`` and
+``repeated_lookup_codes`` need the latter, since they look at deliveries as they came.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,7 @@ from blocktime.functions.measures import measures
 from blocktime.operators import audits, coverage, dimensions, quality
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
-from blocktime.plans import build
-from blocktime.plans.models import BRONZE_TABLES, Models
+from blocktime.plans.models import BRONZE_TABLES, Models, open_models
 from blocktime.plans.runs import Run
 from blocktime.session import run_concurrently
 from blocktime.sources.inputs import Inputs
@@ -21,24 +24,20 @@ from blocktime.storage.warehouse import Warehouse
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).read("flights_raw")
+    return open_models(spark, folder).raw()
 
 
 def quality_report(
     spark: SparkSession, folder: str, location: str | None = None, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> DataFrame:
-    """Run all data tests. ``run_log`` gets a failure only if one of severity ``error`` fails.
-
-    A table is tested as it is stored, or as it would be built if the warehouse does not have it.
-    """
-    warehouse = Warehouse(spark, location)
-    tables = build.stored_or_derived(warehouse, Models.over(spark, folder), {check.column for check in checks})
-    return Run(warehouse, "quality_report").finish_with_tests(tables, checks)
+    """Run all tests of the gold tables. ``run_log`` gets a failure only if one of severity ``error`` fails."""
+    tables = open_models(spark, folder).gold(needed={check.column for check in checks})
+    return Run(Warehouse(spark, location), "quality_report").finish_with_tests(tables, checks)
 
 
 def failing_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The flights behind each failing test of the fact table, with the offending number."""
-    fact = Models.over(spark, folder).fact(["flight_id", *(check.column for check in FACT_CHECKS)])
+    fact = open_models(spark, folder).fact(["flight_id", *(check.column for check in FACT_CHECKS)])
     return quality.failing_rows(fact, "flight_id", FACT_CHECKS)
 
 
@@ -56,8 +55,8 @@ def review_bronze_tables(spark: SparkSession, folder: str, location: str | None
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows of each bronze table."""
-    inputs = Inputs(spark, folder)
-    return audits.row_counts({name: inputs.read(name) for name in BRONZE_TABLES})
+    models = open_models(spark, folder)
+    return audits.row_counts({name: models.bronze(name) for name in BRONZE_TABLES})
 
 
 def status_split_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,18 +81,19 @@ def monthly_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights the feature table has, and how many of them are labelled delayed."""
-    counts = Models.over(spark, folder).completed().agg(*measures("total_flights", "delayed_flights"))
+    counts = open_models(spark, folder).completed().agg(*measures("total_flights", "delayed_flights"))
     return counts.toDF("total", "delayed_count")
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many bronze records reach staging, the fact and each mart."""
-    return coverage.reconcile_layers(_raw(spark, folder), Models.over(spark, folder).known)
+    models = open_models(spark, folder)
+    return coverage.reconcile_layers(models.raw(), models.known)
 
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier and airport codes that flights use but no extract lists, with their weight."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     return coverage.unmatched_codes(models.completed(), models.known)
 
 
@@ -105,5 +105,5 @@ def repeated_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_of_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights would keep, change or lose their keys if the fact used point-in-time versions."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     return coverage.as_of_coverage(models.completed(), models.published)

@@ -37,13 +37,13 @@ def build_fact(spark: SparkSession, folder: str, location: str | None = None) ->
 def build_fact_as_of(spark: SparkSession, folder: str, backdate: bool = False) -> DataFrame:
     """The fact table with the keys of the versions that were valid on each flight's date."""
     models = Models.over(spark, folder)
-    return facts.fact_as_of(models.enriched(), models.published, backdate)
+    return facts.fact_as_of(models.enriched(*facts.inputs_of()), models.published, backdate)
 
 
 def ml_training_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Replace the flat table beside the star schema, which has names and cities in place of keys."""
     models = Models.over(spark, folder)
-    flat = facts.flat_features(models.star(models.enriched()))
+    flat = facts.flat_features(models.star(models.enriched(*facts.inputs_of())))
     return Warehouse(spark, location).store("ml_training_features", flat)
 
 

@@ -1,4 +1,7 @@
-"""Training models on earlier flights and applying them to later ones."""
+"""Training models on earlier flights and applying them to later ones.
+
+``folder`` is either a built warehouse, whose feature table is read, or a folder of bronze inputs.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +12,21 @@ from pyspark.sql import functions as F
 
 from blocktime.learning import airports, delays
 from blocktime.learning.additive import AdditiveModel
-from blocktime.plans.models import Models
+from blocktime.plans.models import open_models
+from blocktime.storage.scratch import materialize
 from blocktime.storage.warehouse import Warehouse
 
 FIRST_SCORED_DATE = date(2026, 1, 1)
 
 
+def _examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that the models use, computed once for the passes to come."""
+    return materialize(open_models(spark, folder).enriched(*delays.EXAMPLE_COLUMNS))
+
+
 def _split(spark: SparkSession, folder: str, since: date) -> tuple[DataFrame, DataFrame]:
-    """The model inputs of the flights before a date, and of those from it on."""
-    flights = delays.model_inputs(Models.over(spark, folder).enriched())
+    """The flights before a date, and those from it on."""
+    flights = _examples(spark, folder)
     return flights.where(F.col("fl_date") < since), flights.where(F.col("fl_date") >= since)
 
 
@@ -56,9 +65,9 @@ def predict_arrival_minutes(spark: SparkSession, folder: str, since: date = FIRS
 
 def backtest_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain the delay model for each quarter on the flights before it, and measure it on that quarter."""
-    return delays.backtest_risk(delays.model_inputs(Models.over(spark, folder).enriched()))
+    return delays.backtest_risk(_examples(spark, folder))
 
 
 def cluster_airport_congestion(spark: SparkSession, folder: str, clusters: int = 4) -> DataFrame:
     """Group the busy airports by the time of day at which their departures run late."""
-    return airports.cluster_profiles(airports.congestion_profiles(Models.over(spark, folder).completed()), clusters)
+    return airports.cluster_profiles(airports.congestion_profiles(open_models(spark, folder).completed()), clusters)

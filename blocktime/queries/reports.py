@@ -1,6 +1,7 @@
-"""The report page, standing questions and look-ups, computed straight from the bronze tables.
+"""The report page, standing questions and look-ups.
 
-The same operators run on a built warehouse through :func:`blocktime.plans.build.stored_star`.
+``folder`` is either a built warehouse, whose gold tables are read, or a folder of bronze inputs, from
+which each report derives just what it needs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from blocktime.functions.measures import HEADLINE
 from blocktime.operators import dimensions, marts, reports
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
 from blocktime.operators.star import CARRIER, DEST, ORIGIN, Star
-from blocktime.plans.models import Models
+from blocktime.plans.models import open_models
 
 MAIN_HUB = "QXH"
 SUMMER = (6, 7, 8)
@@ -26,14 +27,14 @@ _DELAYS = ("dep_delay", "arr_delay")
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return Models.over(spark, folder).star()
+    return open_models(spark, folder).star()
 
 
 def dashboard_page(
     spark: SparkSession, folder: str, months: Sequence[int] = SUMMER, carrier_names: Sequence[str] = WATCHED_NAMES
 ) -> DataFrame:
     """Every visual of the report page under a month and a carrier selection; an empty one selects everything."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     return reports.dashboard_page(models.star(), models.carrier_mart(), models.route_delays(), months, carrier_names)
 
 
@@ -72,19 +73,19 @@ def carrier_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The trend line: the sum of the carriers' mean arrival delays per month number, highest first."""
-    trend = marts.monthly_delay_trend(Models.over(spark, folder).carrier_mart())
+    trend = marts.monthly_delay_trend(open_models(spark, folder).carrier_mart())
     return trend.orderBy(F.desc("sum_avg_arr_delay"), "flight_month")
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The route table: each route's flights and the mean of its monthly mean delays, quietest first."""
-    return marts.route_summary(Models.over(spark, folder).route_delays()).orderBy("total_flights", "origin", "dest")
+    return marts.route_summary(open_models(spark, folder).route_delays()).orderBy("total_flights", "origin", "dest")
 
 
 def slicer_values(spark: SparkSession, folder: str) -> DataFrame:
     """The months and carrier names that the two selectors offer."""
-    models = Models.over(spark, folder)
-    return reports.selector_values(models.completed(), models.history(CARRIERS))
+    models = open_models(spark, folder)
+    return reports.selector_values(models.star().flights, models.history(CARRIERS))
 
 
 def slicer_kpi_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,36 +129,36 @@ def flights_with_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_carriers(spark: SparkSession, folder: str, year: int = 2025, top: int = 10) -> DataFrame:
     """The carriers with the highest delayed share in the latest month of a year."""
-    return marts.worst_carriers(Models.over(spark, folder).carrier_mart(), year, top)
+    return marts.worst_carriers(open_models(spark, folder).carrier_mart(), year, top)
 
 
 def carrier_trend(spark: SparkSession, folder: str, codes: Sequence[str] = WATCHED_CODES) -> DataFrame:
     """The monthly delayed share of some carriers."""
-    return marts.carrier_trend(Models.over(spark, folder).carrier_mart(), codes)
+    return marts.carrier_trend(open_models(spark, folder).carrier_mart(), codes)
 
 
 def congested_routes(spark: SparkSession, folder: str, min_flights: int = 100, top: int = 15) -> DataFrame:
     """The busy route-months with the highest mean arrival delay."""
-    return marts.congested_routes(Models.over(spark, folder).route_mart(), min_flights, top)
+    return marts.congested_routes(open_models(spark, folder).route_mart(), min_flights, top)
 
 
 def current_airport(spark: SparkSession, folder: str, airport_code: str = MAIN_HUB) -> DataFrame:
     """One airport's current name, place and time zone."""
-    return Models.over(spark, folder).current(AIRPORTS).where(F.col("airport_code") == airport_code)
+    return open_models(spark, folder).current(AIRPORTS).where(F.col("airport_code") == airport_code)
 
 
 def airport_history(spark: SparkSession, folder: str, airport_code: str = MAIN_HUB) -> DataFrame:
     """One airport's versions, oldest first."""
-    versions = Models.over(spark, folder).history(AIRPORTS).where(F.col("airport_code") == airport_code)
+    versions = open_models(spark, folder).history(AIRPORTS).where(F.col("airport_code") == airport_code)
     return versions.select("airport_code", "airport_name", "city", "valid_from", "valid_to").orderBy("valid_from")
 
 
 def multi_version_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The airports whose name, place or time zone has changed, with their number of versions."""
-    return dimensions.multi_version_codes(Models.over(spark, folder).history(AIRPORTS), AIRPORTS)
+    return dimensions.multi_version_codes(open_models(spark, folder).history(AIRPORTS), AIRPORTS)
 
 
 def active_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """The carriers whose current version is active, by name."""
-    active = Models.over(spark, folder).current(CARRIERS).where("active = 'Y'")
+    active = open_models(spark, folder).current(CARRIERS).where("active = 'Y'")
     return active.drop("active").orderBy("carrier_name", "carrier_code")

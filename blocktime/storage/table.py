@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.schemas import ddl
 from blocktime.storage.folder import Folder
+from blocktime.storage.scratch import checkpoint
 
 _MANIFESTS = "manifests"
 _WRITE = "write_id"
@@ -132,8 +133,11 @@ class Table:
         """Rewrite the partitions that ``changes`` touch as ``fold`` of their stored rows and the changes."""
         if self.has(batch):
             return
-        together = self.partitions_of(changes).unionByName(changes) if self.exists() else changes
-        self.replace_partitions(self.clustered(fold(together)), batch)
+        if self.exists():
+            # Finding the partitions is a pass of its own, which should not compute the changes a second time.
+            changes = checkpoint(changes) if self.partition_by else changes
+            changes = self.partitions_of(changes).unionByName(changes)
+        self.replace_partitions(self.clustered(fold(changes)), batch)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange mixed rows so that each partition gets few files, yet a large one is written by many tasks."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from blocktime.plans.build import build_warehouse
+from blocktime.plans.ingest import adopt_flights
 from blocktime.plans.models import Models
 from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
 from blocktime.storage.scratch import CHECKPOINT_DIR
@@ -68,6 +69,7 @@ def folder(request: pytest.FixtureRequest) -> str:
 def built_warehouse(spark: SparkSession, odd_folder: str) -> Warehouse:
     """All models of the odd inputs, for tests that only read them."""
     built = Warehouse(spark)
+    adopt_flights(built, f"{odd_folder}/flights_raw.parquet")
     build_warehouse(built, Models.over(spark, odd_folder))
     return built
 

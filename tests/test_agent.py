@@ -47,6 +47,10 @@ def test_a_statement_reaches_neither_files_nor_catalog_tables(spark, gold, odd_f
         assert gold.attempt(f"SELECT (SELECT count(*) FROM {source}) FROM dim_carriers").status == "failed"
 
 
+def test_a_statement_cannot_read_the_environment(gold):
+    assert gold.attempt("SELECT '${env:PATH}'").rows == [["${env:PATH}"]]
+
+
 def test_results_are_capped_and_delivered_for_every_request(spark, built_warehouse):
     texts = ["SELECT * FROM fct_flights", "SELECT nothing", None, *["SELECT 1 AS a, NULL AS b"] * 2]
     asked = frame(spark, "agent_requests", [request(number, "?", text) for number, text in enumerate(texts)])

@@ -8,9 +8,11 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blocktime.learning import airports, delays
 from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel, Curve
+from blocktime.learning.calibration import log_odds_line
 from blocktime.operators import features
 from blocktime.operators.features import LABEL
 from blocktime.queries import predictions
@@ -80,6 +82,12 @@ def test_a_model_of_flights_that_were_all_punctual_gives_a_small_risk(spark):
     assert risks == pytest.approx([0.1] * 8)
 
 
+def test_calibration_recovers_the_line_behind_the_outcomes(spark):
+    flights = spark.range(200_000).select(F.rand(1).alias("score"), F.rand(20).alias("luck"))
+    is_delayed = F.col("luck") < 1 / (1 + F.exp(3 - 5 * F.col("score")))
+    assert log_odds_line(flights, F.col("score"), is_delayed) == pytest.approx((-3, 5), abs=0.1)
+
+
 def test_an_explanation_names_the_largest_shifts_from_the_usual_flight(spark):
     model = AdditiveModel(-1.0, {Curve("distance", (0, 1000)): [2.0], Curve("crs_dep_time", (0, 2000)): [-1.0]})
     flights = completed(spark, [flight(1, distance=5000, crsdeptime=2000), flight(2, distance=None, crsdeptime=0)])

@@ -7,8 +7,8 @@ import re
 import pytest
 
 from blocktime.operators import facts, reports
-from blocktime.plans import build
-from blocktime.plans.models import Models
+from blocktime.plans.models import Models, StoredModels
+from blocktime.session import MIN_SLICE_ROWS
 from tests.compare import physical_plan
 from tests.conditions import session_with
 
@@ -45,6 +45,13 @@ def test_surrogate_keys_add_no_shuffle(models, fact):
     assert plan.count("Join") == plan.count("BroadcastHashJoin") == 3
 
 
+def test_the_fact_reads_no_column_that_it_drops_even_when_groups_are_sliced(spark, odd_folder):
+    sliced = session_with(spark, {MIN_SLICE_ROWS: 4, "spark.sql.maxMetadataStringLength": 10_000})
+    plan = physical_plan(Models.over(sliced, odd_folder).fact())
+    assert "_slice" in plan
+    assert "quarter" not in plan
+
+
 def test_a_mart_aggregates_flights_before_they_are_shuffled(models):
     steps = physical_plan(models.carrier_mart()).splitlines()
     [scan] = [number for number, step in enumerate(steps) if "flights_raw" in step]
@@ -53,7 +60,7 @@ def test_a_mart_aggregates_flights_before_they_are_shuffled(models):
 
 
 def test_a_month_selection_skips_the_other_folders_of_the_stored_fact(built_warehouse):
-    plan = physical_plan(reports.headline(build.stored_star(built_warehouse).selected(months=[6, 7])))
+    plan = physical_plan(reports.headline(StoredModels(built_warehouse).star().selected(months=[6, 7])))
     assert re.search(r"PartitionFilters: \[[^]]*flight_month#\d+ IN \(6,7\)", plan)
 
 

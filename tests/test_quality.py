@@ -61,9 +61,9 @@ def test_an_unknown_check_is_refused_when_it_is_declared():
         Check("rows", "minutes", "positive")
 
 
-def test_the_report_tests_a_stored_table_rather_than_deriving_it(spark, warehouse, empty_folder):
+def test_a_built_warehouse_is_tested_as_it_is_stored(spark, warehouse):
     warehouse.store(FACT, local_frame(spark, [(2025, 3, -1.0)], "flight_year int, flight_month int, distance double"))
-    report = audits.quality_report(spark, empty_folder, warehouse.root, [Check(FACT, "distance", "accepted_range")])
+    report = audits.quality_report(spark, warehouse.root, checks=[Check(FACT, "distance", "accepted_range")])
     assert values(report, "failures") == [1]
 
 

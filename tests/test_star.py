@@ -6,22 +6,12 @@ import pytest
 
 from blocktime.operators import facts, marts, reports
 from blocktime.operators.dimensions import CARRIERS
-from blocktime.plans import build
-from blocktime.plans.models import CARRIER_MART, ROUTE_MART
+from blocktime.plans.models import StoredModels
 from blocktime.queries import reports as report_queries
-from blocktime.queries.reports import MAIN_HUB, SUMMER, WATCHED_NAMES
+from blocktime.queries.reports import SUMMER, WATCHED_NAMES
 from tests.compare import assert_same, stated, values
 from tests.made_up import carrier, flight, models
 
-REPORTS = {
-    "kpi_summary": reports.headline,
-    "carrier_delay_ranking": reports.carrier_ranking,
-    "airport_traffic": reports.airport_traffic,
-    "slicer_kpi_grid": reports.headline_grid,
-    "top_delayed_routes": reports.top_delayed_routes,
-    "severe_delays_from": lambda star: reports.severe_delays_from(star, MAIN_HUB),
-}
-
 
 def test_a_flight_to_an_unknown_airport_is_in_the_fact_but_not_in_the_route_mart(spark):
     built = models(spark, [flight(1), flight(2, dest="ZZZ")])
@@ -57,18 +47,11 @@ def test_the_trend_line_sums_means_while_the_headline_is_a_mean_per_flight(spark
     assert values(reports.headline(built.star()), "avg_arr_delay") == [25]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_a_report_over_the_stored_star_equals_one_straight_from_bronze(built_warehouse, odd_folder, name):
-    assert_same(REPORTS[name](build.stored_star(built_warehouse)), stated(name, odd_folder))
-
-
-def test_selections_reach_only_the_visuals_that_they_filter(built_warehouse, odd_folder):
-    tables = (build.stored_star(built_warehouse), built_warehouse.read(CARRIER_MART), built_warehouse.read(ROUTE_MART))
-    both = reports.dashboard_page(*tables, SUMMER, WATCHED_NAMES)
-    carriers_only = reports.dashboard_page(*tables, carrier_names=WATCHED_NAMES)
-    neither = reports.dashboard_page(*tables)
+def test_selections_reach_only_the_visuals_that_they_filter(spark, built_warehouse, odd_folder):
+    both = report_queries.dashboard_page(spark, built_warehouse.root, SUMMER, WATCHED_NAMES)
+    carriers_only = report_queries.dashboard_page(spark, built_warehouse.root, (), WATCHED_NAMES)
+    neither = report_queries.dashboard_page(spark, built_warehouse.root, (), ())
 
-    assert_same(both, stated("dashboard_page", odd_folder))
     assert_same(carriers_only.where("visual = 'trend'"), both.where("visual = 'trend'"))
     assert_same(neither.where("visual = 'route'"), both.where("visual = 'route'"))
     headline = stated("kpi_summary", odd_folder)
@@ -76,7 +59,7 @@ def test_selections_reach_only_the_visuals_that_they_filter(built_warehouse, odd
 
 
 def test_a_selection_that_matches_nothing_still_has_its_headline(built_warehouse):
-    nobody = build.stored_star(built_warehouse).selected(carrier_names=["Nobody"])
+    nobody = StoredModels(built_warehouse).star().selected(carrier_names=["Nobody"])
     assert reports.headline(nobody).collect() == [(0, None, None)]
 
 

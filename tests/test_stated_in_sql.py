@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from blocktime.queries import catalog, sql
+from blocktime.queries import catalog, reports, sql
 from tests.compare import assert_same, stated
 from tests.conditions import session_with
 
@@ -26,6 +26,16 @@ SPLITTING = [
     "stream_severe_delay_feed",
     "upsert_corrected_flights",
 ]
+# The queries that read other tables when they are given a built warehouse.
+FROM_STORED_MODELS = [
+    *(name for name in STATED if QUERIES[name].__module__ == reports.__name__),
+    "aircraft_timeline_utc",
+    "as_of_coverage",
+    "failing_fact_rows",
+    "feature_label_strength",
+    "quality_report",
+    "reconcile_layers",
+]
 WITH_INSTANTS = ["aircraft_timeline_utc", "as_of_coverage", "dim_airports", "missing_months", "upsert_route_months"]
 
 
@@ -47,6 +57,11 @@ def test_query_matches_its_statement(results, folder, name):
     assert_same(results[name].result(), stated(name, folder))
 
 
+@pytest.mark.parametrize("name", FROM_STORED_MODELS)
+def test_a_built_warehouse_gives_the_same_result_as_its_inputs(spark, built_warehouse, odd_folder, name):
+    assert_same(QUERIES[name](spark, built_warehouse.root), stated(name, odd_folder))
+
+
 @pytest.mark.parametrize("name", SPLITTING)
 def test_slicing_and_salting_change_no_result(cramped_spark, odd_folder, name):
     assert_same(QUERIES[name](cramped_spark, odd_folder), stated(name, odd_folder))
