@@ -53,7 +53,8 @@ def _refresh(options: argparse.Namespace) -> bool:
     """Load the missing months from a folder of archives, rebuild all models and test them."""
     warehouse = Warehouse(build_session(), options.warehouse)
     landed = archives.landed_in(warehouse.spark, options.landing)
-    return refresh.monthly_refresh(warehouse, landed, options.as_of or datetime.now(UTC)).status == SUCCEEDED
+    run = refresh.monthly_refresh(warehouse, landed, options.as_of or datetime.now(UTC), database=options.database)
+    return run.status == SUCCEEDED
 
 
 def _watch(options: argparse.Namespace) -> bool:
@@ -158,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     monthly = command("refresh", _refresh)
     monthly.add_argument("--landing", required=True, help="a folder of archives named flights_YYYY_MM*.zip")
     monthly.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC unless it has a zone; now by default")
+    monthly.add_argument("--database", help="a database of Spark's catalog in which to register the models")
 
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="the folder that archives land in")

@@ -1,14 +1,18 @@
-"""A model that adds up one effect per feature.
+"""A generalized linear model that adds up one effect per feature.
 
-MLlib fits the weights by least squares, in a single pass over the flights and without caching them.
-The model's size is fixed by the terms below and not by the data, so it is stored as a small table
-and turns into a plain column expression: scoring needs no shuffle and no UDF, and every score splits
-exactly into its effects.
+A logistic regression reads its examples once per iteration. So the flights are first reduced to
+*cells* of similar ones, which keep their number and their mean inputs, and MLlib iterates over those
+weighted cells. The terms below bound the number of cells, however many flights there are.
+
+The fitted model is a small table and turns into a plain column expression: scoring needs no shuffle
+and no UDF, and every score splits exactly into its effects.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
@@ -18,12 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.frames import local_frame
+from blocktime.storage.scratch import checkpoint
+
+# A binomial model scores the log-odds of a true-or-false target, and a gaussian one the mean of a number.
+BINOMIAL, GAUSSIAN = "binomial", "gaussian"
 
 _BUCKETS = 2_048
 # A code's level is drawn toward the overall mean as if it had this many more flights at that mean.
 _PRIOR_FLIGHTS = 100
 # The penalty on the weights is fixed in total, so it steadies a small fit and fades in a large one.
-_PENALTY = 10.0
+_PENALTY = 0.1
+# Fitting ends once no weight moves by more than this. Each step doubles the number of right digits.
+_TOLERANCE = 0.01
 
 _MODEL_TABLE = "feature string, kind string, points array<double>, weights array<double>, intercept double"
 
@@ -38,7 +48,7 @@ class Curve:
     def inputs(self) -> list[Column]:
         """For each stretch between two points, how much of it the number has passed, from 0 to 1."""
         value = f"coalesce(double({self.feature}), 0)"
-        passed = (f"({value} - {low}) / {high - low}" for low, high in pairwise(self.points))
+        passed = (f"({value} - {low}) * {1 / (high - low)}d" for low, high in pairwise(self.points))
         return [F.expr(f"least(greatest({share}, 0), 1)") for share in passed]
 
 
@@ -53,24 +63,24 @@ class Category:
     points: tuple[float, ...]
 
     def inputs(self) -> list[Column]:
-        """The level of the code's bucket."""
+        """The level of the code's bucket, around one half."""
         levels = F.from_json(F.lit(json.dumps(self.points)), "array<double>")
-        return [F.get(levels, _bucket(self.feature, len(self.points)))]
+        return [F.get(levels, _bucket(self.feature, len(self.points))) + 0.5]
 
 
 Term = Curve | Category
 
 # Only what is known before departure: the calendar, the schedule, the codes and the look-back features.
 CURVES = (
-    Curve("prev_flight_arr_delay", (0, 20, 45, 75, 180)),
-    Curve("origin_hourly_avg_delay_30d", (-10, 10, 60)),
-    Curve("origin_hourly_flight_count", (1, 100)),
-    Curve("carrier_90d_avg_delay", (-15, 5, 45)),
-    Curve("route_90d_avg_delay", (-15, 5, 45)),
+    Curve("prev_flight_arr_delay", (10, 40, 70, 120)),
+    Curve("origin_hourly_avg_delay_30d", (-5, 20)),
+    Curve("origin_hourly_flight_count", (1, 20)),
+    Curve("carrier_90d_avg_delay", (-10, 15)),
+    Curve("route_90d_avg_delay", (-15, 15)),
     Curve("is_weekend", (0, 1)),
     Curve("is_holiday_season", (0, 1)),
-    Curve("crs_dep_time", (500, 1000, 1500, 2400)),
-    Curve("distance", (0, 3000)),
+    Curve("crs_dep_time", (500, 1200, 2400)),
+    Curve("distance", (0, 1500)),
 )
 CODES = ("day_of_week", "carrier_code", "origin")
 INPUT_COLUMNS = (*(curve.feature for curve in CURVES), *CODES)
@@ -84,17 +94,19 @@ class AdditiveModel:
     weights: dict[Term, list[float]]
 
     @classmethod
-    def fit(cls, flights: DataFrame, target: Column) -> AdditiveModel:
-        """Fit a ``target`` of enriched flights. Without any, or if it never varies, no feature has an effect."""
-        examples = flights.withColumn("label", target.cast("double"))
-        count, mean, varies = examples.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-        if not varies:
-            return cls(mean or 0.0, {curve: [0.0] * (len(curve.points) - 1) for curve in CURVES})
-
-        inputs = {term: term.inputs() for term in (*CURVES, *_categories(examples, mean))}
-        vector = array_to_vector(F.array(*(column for columns in inputs.values() for column in columns)))
-        estimator = GeneralizedLinearRegression(family="gaussian", regParam=_PENALTY / count)
-        fitted = estimator.fit(examples.select("label", vector.alias("features")))
+    def fit(cls, flights: DataFrame, target: Column, family: str) -> AdditiveModel:
+        """Fit a ``target`` of enriched flights in two scans. If it never varies, no feature has an effect."""
+        examples = flights.select(*INPUT_COLUMNS, target.cast("double").alias("label"))
+        totals = _CodeTotals.of(examples)
+        if not totals.varies:
+            return cls(totals.constant_score(family), {curve: [0.0] * len(curve.inputs()) for curve in CURVES})
+
+        inputs = {term: term.inputs() for term in (*CURVES, *totals.categories())}
+        cells = _cells(examples, [column for columns in inputs.values() for column in columns])
+        estimator = GeneralizedLinearRegression(
+            family=family, weightCol="flights", regParam=_PENALTY / totals.flights, tol=_TOLERANCE
+        )
+        fitted = estimator.fit(checkpoint(cells))
         weights = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {term: list(islice(weights, len(columns))) for term, columns in inputs.items()})
 
@@ -113,32 +125,70 @@ class AdditiveModel:
         ]
         return local_frame(spark, rows, _MODEL_TABLE)
 
-    def rescaled(self, offset: float, slope: float) -> AdditiveModel:
-        """The model whose score is ``offset`` plus ``slope`` times this one's."""
-        scaled = {term: [slope * weight for weight in weights] for term, weights in self.weights.items()}
-        return AdditiveModel(offset + slope * self.intercept, scaled)
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return [term.feature for term in self.weights]
 
-    def effects(self) -> dict[str, Column]:
-        """What each feature adds to a flight's score."""
-        return {
+    def transform(self, flights: DataFrame) -> DataFrame:
+        """Replace each feature by its effect, and add the ``score``: the intercept plus all effects."""
+        effects = {
             term.feature: sum(column * weight for column, weight in zip(term.inputs(), weights, strict=True))
             for term, weights in self.weights.items()
         }
+        return flights.withColumns(effects).withColumn("score", F.expr(" + ".join(effects)) + self.intercept)
 
-    def score(self) -> Column:
-        """A flight's score: the intercept plus all effects."""
-        return sum(self.effects().values(), self.intercept)
+
+def _cells(examples: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    """Group the flights whose inputs all round alike, into their number, mean ``label`` and mean ``features``."""
+    names = [f"input_{place}" for place in range(len(inputs))]
+    rounded_bits = " + ".join(f"if({name} > 0.5d, {2**place}L, 0)" for place, name in enumerate(names))
+    means = F.array(*map(F.avg, names))
+    return (
+        examples.select("label", *inputs)
+        .toDF("label", *names)
+        .groupBy(F.expr(rounded_bits).alias("cell"))
+        .agg(F.count("*").alias("flights"), F.avg("label").alias("label"), array_to_vector(means).alias("features"))
+    )
 
 
 def _bucket(code: str, buckets: int) -> Column:
     return F.pmod(F.hash(code), buckets)
 
 
-def _categories(examples: DataFrame, mean: float) -> list[Category]:
-    """The terms for :data:`CODES`, from one scan. The number of buckets bounds what is collected."""
-    buckets = F.posexplode(F.array(*(_bucket(code, _BUCKETS) for code in CODES))).alias("code_no", "bucket")
-    level = F.sum(F.col("label") - mean) / (F.count("*") + _PRIOR_FLIGHTS)
-    levels = [[0.0] * _BUCKETS for _ in CODES]
-    for code_no, bucket, value in examples.select("label", buckets).groupBy("code_no", "bucket").agg(level).collect():
-        levels[code_no][bucket] = value
-    return [Category(code, tuple(points)) for code, points in zip(CODES, levels, strict=True)]
+@dataclass(frozen=True)
+class _CodeTotals:
+    """The number of flights and the sum of their labels, per bucket of each of the :data:`CODES`."""
+
+    buckets: dict[tuple[str, int], tuple[int, float]]
+    flights: int
+    label_sum: float
+    varies: bool
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> _CodeTotals:
+        """Count in one scan. The number of buckets bounds what is collected."""
+        hashed = examples.unpivot("label", [_bucket(code, _BUCKETS).alias(code) for code in CODES], "code", "bucket")
+        figures = {"flights": F.count, "label_sum": F.sum, "lowest": F.min, "highest": F.max}
+        totals = hashed.groupBy("code", "bucket").agg(*(total("label").alias(name) for name, total in figures.items()))
+        rows = totals.collect()
+        once = [row for row in rows if row.code == CODES[0]]
+        return cls(
+            buckets={(row.code, row.bucket): (row.flights, row.label_sum) for row in rows},
+            flights=sum(row.flights for row in once),
+            label_sum=sum(row.label_sum for row in once),
+            varies=len({label for row in once for label in (row.lowest, row.highest)}) > 1,
+        )
+
+    def constant_score(self, family: str) -> float:
+        """The score of a model without effects. One more flight of either kind keeps the odds finite."""
+        if family == BINOMIAL:
+            return math.log((self.label_sum + 1) / (self.flights - self.label_sum + 1))
+        return self.label_sum / max(self.flights, 1)
+
+    def categories(self) -> list[Category]:
+        """The term of each code."""
+        mean, levels = self.label_sum / self.flights, {code: [0.0] * _BUCKETS for code in CODES}
+        for (code, bucket), (flights, label_sum) in self.buckets.items():
+            levels[code][bucket] = (label_sum - mean * flights) / (flights + _PRIOR_FLIGHTS)
+        return [Category(code, tuple(points)) for code, points in levels.items()]

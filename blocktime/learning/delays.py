@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.frames import local_frame, union_all
-from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel
-from blocktime.learning.calibration import log_odds_line
+from blocktime.learning.additive import BINOMIAL, GAUSSIAN, INPUT_COLUMNS, AdditiveModel
 from blocktime.operators.features import LABEL
 from blocktime.operators.separation import separation
 from blocktime.session import map_concurrently
+from blocktime.storage.scratch import materialize
 
 # The columns of the feature table that training and scoring read.
 EXAMPLE_COLUMNS = ("flight_id", "fl_date", *INPUT_COLUMNS, "arr_delay", LABEL)
@@ -26,14 +26,13 @@ _BACKTEST = "quarter_start date, train_rows bigint, test_rows bigint, delayed_ro
 
 
 def train_risk(flights: DataFrame) -> AdditiveModel:
-    """Fit the log-odds that a flight is delayed: least squares ranks the flights, and calibration sets the scale."""
-    ranking = AdditiveModel.fit(flights, F.col(LABEL))
-    return ranking.rescaled(*log_odds_line(flights, ranking.score(), F.col(LABEL)))
+    """Fit the log-odds that a flight is delayed, by logistic regression."""
+    return AdditiveModel.fit(flights, F.col(LABEL), BINOMIAL)
 
 
 def predict_risk(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Each flight with its label and its probability of being delayed."""
-    return flights.select("flight_id", LABEL, _probability(model.score()).alias("delay_probability"))
+    return model.transform(flights).select("flight_id", LABEL, _probability())
 
 
 def explain_risk(model: AdditiveModel, flights: DataFrame, usual: DataFrame) -> DataFrame:
@@ -43,43 +42,43 @@ def explain_risk(model: AdditiveModel, flights: DataFrame, usual: DataFrame) ->
     additive model that is its exact Shapley value. Where no feature raises or none lowers the risk,
     that pair of columns is null.
     """
-    effects = model.effects()
-    means = usual.agg(*map(F.avg, effects.values())).first()
-    shifts = [
-        F.struct((F.col(feature) - (mean or 0)).alias("shift"), F.lit(feature).alias("feature"))
-        for feature, mean in zip(effects, means, strict=True)
-    ]
-    extremes = flights.withColumns(effects).select(
-        "flight_id",
-        _probability(sum(map(F.col, effects), model.intercept)).alias("delay_probability"),
-        F.greatest(*shifts).alias("highest"),
-        F.least(*shifts).alias("lowest"),
-    )
-    raised = F.when(F.col("highest.shift") > 0, F.col("highest"))
-    lowered = F.when(F.col("lowest.shift") < 0, F.col("lowest"))
-    return extremes.select(
-        "flight_id",
-        "delay_probability",
-        raised["feature"].alias("raised_most_by"),
-        raised["shift"].alias("raised_log_odds"),
-        lowered["feature"].alias("lowered_most_by"),
-        lowered["shift"].alias("lowered_log_odds"),
+    means = model.transform(usual).agg(*map(F.avg, model.features)).first()
+    shifts = F.array(*(F.col(feature) - (mean or 0) for feature, mean in zip(model.features, means, strict=True)))
+    highest, lowest = F.array_max("shifts"), F.array_min("shifts")
+    extremes = {"raised_log_odds": F.when(highest > 0, highest), "lowered_log_odds": F.when(lowest < 0, lowest)}
+
+    def feature_behind(shift: str) -> Column:
+        return F.get(F.lit(model.features), F.array_position("shifts", F.col(shift)).cast("int") - 1)
+
+    return (
+        model.transform(flights)
+        .withColumn("shifts", shifts)
+        .withColumns(extremes)
+        .select(
+            "flight_id",
+            _probability(),
+            feature_behind("raised_log_odds").alias("raised_most_by"),
+            "raised_log_odds",
+            feature_behind("lowered_log_odds").alias("lowered_most_by"),
+            "lowered_log_odds",
+        )
     )
 
 
 def backtest_risk(flights: DataFrame) -> DataFrame:
     """For each quarter but the first, how well a model trained on all earlier flights predicts its delays."""
-    spark = flights.sparkSession
-    flights = flights.withColumn("quarter_start", F.trunc("fl_date", "quarter"))
-    sizes = dict(flights.groupBy("quarter_start").count().collect())
+    spark, quarter_start = flights.sparkSession, F.col("quarter_start")
+    # With a folder for each quarter, no fit or test reads flights that it does not need.
+    flights = materialize(flights.withColumn("quarter_start", F.trunc("fl_date", "quarter")), "quarter_start")
+    sizes = dict(flights.groupBy(quarter_start).count().collect())
     quarters = sorted(sizes)[1:]
     if not quarters:
         return local_frame(spark, [], _BACKTEST)
 
     def scored(quarter: date) -> DataFrame:
-        model = train_risk(flights.where(F.col("fl_date") < quarter))
-        tested = flights.where(F.col("quarter_start") == quarter)
-        return tested.select("quarter_start", LABEL, _probability(model.score()).alias("score"))
+        model = train_risk(flights.where(quarter_start < quarter))
+        tested = model.transform(flights.where(quarter_start == quarter))
+        return tested.select(quarter_start, LABEL, _probability().alias("score"))
 
     scores = union_all(map_concurrently(spark, scored, quarters).values())
     earlier = [(quarter, sum(size for start, size in sizes.items() if start < quarter)) for quarter in quarters]
@@ -93,13 +92,15 @@ def backtest_risk(flights: DataFrame) -> DataFrame:
 def train_minutes(flights: DataFrame) -> AdditiveModel:
     """Fit the arrival delay of the flights that have one, by least squares on a compressed scale."""
     delay = F.col("arr_delay")
-    return AdditiveModel.fit(flights.where(F.abs(delay) < math.inf), F.asinh(delay / _LINEAR_MINUTES))
+    return AdditiveModel.fit(flights.where(F.abs(delay) < math.inf), F.asinh(delay / _LINEAR_MINUTES), GAUSSIAN)
 
 
 def predict_minutes(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """Each flight with its actual and its predicted minutes of arrival delay."""
-    return flights.select("flight_id", "arr_delay", (_LINEAR_MINUTES * F.sinh(model.score())).alias("predicted_delay"))
+    minutes = _LINEAR_MINUTES * F.sinh("score")
+    return model.transform(flights).select("flight_id", "arr_delay", minutes.alias("predicted_delay"))
 
 
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _probability() -> Column:
+    """The probability that a ``score`` in log-odds stands for."""
+    return (1 / (1 + F.exp(-F.col("score")))).alias("delay_probability")

@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.measures import measures, merged_measures, partial_measures
+from blocktime.functions.measures import finished_measures, merged_measures, partial_measures, summed_parts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.joins import Lookup
 from blocktime.session import map_concurrently
+from blocktime.storage.scratch import checkpoint
 
 # Gives the rows of either dimension.
 Dimensions = Callable[[Dimension], DataFrame]
@@ -79,6 +80,7 @@ class Star:
     flights: DataFrame
     dimensions: Dimensions
     required: tuple[Role, ...] = ()
+    is_condensed: bool = False
 
     def matched(self, *roles: Role) -> Star:
         """Only the flights that the dimensions know in these roles."""
@@ -117,9 +119,10 @@ class Star:
 
     def summarize(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The named measures per group of flight columns and attributes."""
+        totals = self.partial_totals(by, names)
         if not self._roles(by):
-            return self.flights.groupBy(*by).agg(*measures(*names))
-        return self.partial_totals(by, names).groupBy(*by).agg(*merged_measures(*names))
+            return totals.select(*by, *finished_measures(*names))
+        return totals.groupBy(*by).agg(*merged_measures(*names))
 
     def partial_totals(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The additive parts of the named measures, in rows that still have to be merged ``by``.
@@ -129,13 +132,22 @@ class Star:
         roles = self._roles(by)
         linked = {dimension: self._linked(dimension) for dimension in {role.dimension for role in roles}}
         own = [column for column in by if not any(column in role.attributes.values() for role in roles)]
-        totals = self.flights.groupBy(*own, *map(self._link, roles)).agg(*partial_measures(*names))
+        totals = self._totals([*own, *map(self._link, roles)], names)
         for role in roles:
             columns = role.columns(by)
             details = linked[role.dimension].select(*columns).toDF(*columns.values())
             totals = totals.join(details, role.link, self._join_type(role)).drop(role.link)
         return totals
 
+    def condensed(self, by: Sequence[str], names: Sequence[str]) -> Star:
+        """The star with totals per carrier, route and ``by`` in place of its flights, so that summaries share a scan."""
+        totals = self._totals([*by, *map(self._foreign_key, ROLES)], names)
+        return replace(self, flights=checkpoint(totals), is_condensed=True)
+
+    def _totals(self, by: Sequence[Column | str], names: Sequence[str]) -> DataFrame:
+        parts = summed_parts if self.is_condensed else partial_measures
+        return self.flights.groupBy(*by).agg(*parts(*names))
+
     @property
     def _is_fact(self) -> bool:
         return CARRIER.key in self.flights.columns
@@ -147,8 +159,11 @@ class Star:
     def _join_type(self, role: Role) -> str:
         return "inner" if role in self.required else "left"
 
+    def _foreign_key(self, role: Role) -> str:
+        return role.key if self._is_fact else role.code
+
     def _link(self, role: Role) -> Column:
-        return F.col(role.key if self._is_fact else role.code).alias(role.link)
+        return F.col(self._foreign_key(role)).alias(role.link)
 
     def _linked(self, dimension: Dimension) -> DataFrame:
         target = dimension.surrogate_key if self._is_fact else dimension.code

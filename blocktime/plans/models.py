@@ -6,6 +6,8 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.functions.clock import MONTH
+from blocktime.functions.measures import PUNCTUALITY
 from blocktime.operators import dimensions, facts, features, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.star import Star
@@ -97,6 +99,11 @@ class Models:
         """The route mart without its congestion score, which spares a window over all flights."""
         return marts.route_months(self.star(), marts.ROUTE_DELAYS)
 
+    def star_and_marts(self) -> tuple[Star, DataFrame, DataFrame]:
+        """All that the report page draws on, from a single scan: the star, the carrier mart and the route delays."""
+        star = self.star().condensed(MONTH, PUNCTUALITY)
+        return star, marts.carrier_months(star), marts.route_months(star, marts.ROUTE_DELAYS)
+
     def gold(self, needed: Collection[str]) -> Callable[[str], DataFrame]:
         """Gives each of the :data:`GOLD_TABLES` by name; the fact with only its record number and what is needed."""
         fact_columns = [column for column in facts.FACT_COLUMNS if column in {"flight_id", *needed}]
@@ -146,3 +153,9 @@ class StoredModels(Models):
 
     def route_delays(self) -> DataFrame:
         return self.route_mart().select(*marts.ROUTE_MONTH, *marts.ROUTE_DELAYS)
+
+    def star_and_marts(self) -> tuple[Star, DataFrame, DataFrame]:
+        return self.star(), self.carrier_mart(), self.route_delays()
+
+    def gold(self, needed: Collection[str]) -> Callable[[str], DataFrame]:
+        return self._warehouse.read

@@ -25,11 +25,13 @@ def monthly_refresh(
     as_of: datetime,
     extracts: Callable[[str], DataFrame] | None = None,
     alert: Callable[[str], None] = log.error,
+    database: str | None = None,
 ) -> Run:
     """Load the missing months from the ``landed`` archives, update the histories, rebuild the models and test them.
 
     ``extracts`` gives the dated extracts of either lookup by its table name. Without it, the lists
-    stored in the warehouse count as one extract taken at ``as_of``.
+    stored in the warehouse count as one extract taken at ``as_of``. With a ``database``, the rebuilt
+    models are also registered there in Spark's catalog.
 
     Every stage can be repeated, so a run that stopped anywhere is started again with the same
     arguments. A stage that fails is named in an ``alert`` and blocks the later ones.
@@ -50,5 +52,7 @@ def monthly_refresh(
         histories = map_concurrently(warehouse.spark, update_history, DIMENSIONS)
     with run.stage("models"):
         build.rebuild_models(warehouse, Models(bronze), lambda dimension: histories[dimension])
+        if database:
+            warehouse.register(database, *build.STORED_MODELS)
     run.finish_with_tests(warehouse.read)
     return run

@@ -20,13 +20,12 @@ FIRST_SCORED_DATE = date(2026, 1, 1)
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that the models use, computed once for the passes to come."""
-    return materialize(open_models(spark, folder).enriched(*delays.EXAMPLE_COLUMNS))
+    return open_models(spark, folder).enriched(*delays.EXAMPLE_COLUMNS)
 
 
 def _split(spark: SparkSession, folder: str, since: date) -> tuple[DataFrame, DataFrame]:
-    """The flights before a date, and those from it on."""
-    flights = _examples(spark, folder)
+    """The flights before a date and those from it on, computed once for the scans to come."""
+    flights = materialize(_examples(spark, folder))
     return flights.where(F.col("fl_date") < since), flights.where(F.col("fl_date") >= since)
 
 

@@ -34,8 +34,7 @@ def dashboard_page(
     spark: SparkSession, folder: str, months: Sequence[int] = SUMMER, carrier_names: Sequence[str] = WATCHED_NAMES
 ) -> DataFrame:
     """Every visual of the report page under a month and a carrier selection; an empty one selects everything."""
-    models = open_models(spark, folder)
-    return reports.dashboard_page(models.star(), models.carrier_mart(), models.route_delays(), months, carrier_names)
+    return reports.dashboard_page(*open_models(spark, folder).star_and_marts(), months, carrier_names)
 
 
 def slice_facts(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from blocktime.functions.payloads import payload_size
 from blocktime.schemas import FLIGHT_RECORD
 from blocktime.sources import csv_lines, unzip
+from blocktime.sources.inputs import file_stream
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -31,7 +32,7 @@ def landed_in(spark: SparkSession, folder: str, streaming: bool = False) -> Data
 
     Path and time are taken from the file metadata, so that a filter on them skips files unopened.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
     return files.select(
         F.xxhash64("path").alias("archive_id"),

@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -51,6 +52,8 @@ TYPES = {
     "double": FieldType(pa.float64(), re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"), float),
     "date": FieldType(pa.date32(), re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), date.fromisoformat),
 }
+_KINDS = (*TYPES, "string")
+_REMEMBERED_TEXTS = 65_536
 
 
 class SplitLines(NamedTuple):
@@ -85,14 +88,24 @@ def faults(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBat
 
 def type_counts(batches: Batches, source: str) -> Iterator[pa.RecordBatch]:
     """Partial counts of the non-empty values per ``source``, ``narrowest_type`` and ``column_no``."""
+    kinds = pa.array(_KINDS)
+    kind_no = lru_cache(_REMEMBERED_TEXTS)(_narrowest_kind_no)
     for lines in _split(batches, every_field=True):
-        counts = []
-        for column_no, texts in enumerate(lines.texts, 1):
-            types = _map_distinct(texts, _narrowest_type, pa.string())
-            values = pa.table({source: lines.rows[source], "narrowest_type": types})
-            counted = values.group_by(values.column_names, use_threads=False).aggregate([([], "count_all")])
-            counts.append(counted.append_column("column_no", pa.repeat(np.int32(column_no), len(counted))))
-        yield from pa.concat_tables(counts).combine_chunks().drop_null().to_batches()
+        sources, source_nos = np.unique(lines.rows[source], return_inverse=True)
+        counts = np.zeros((len(lines.texts), len(sources), len(kinds) + 1), np.int64)
+        for in_column, texts in zip(counts, lines.texts, strict=True):
+            # Empty fields are counted in a last place of their own, which is then left out.
+            kind_nos = _map_distinct(texts, kind_no, pa.int8()).fill_null(len(kinds)).to_numpy()
+            in_column.flat = np.bincount(source_nos * (len(kinds) + 1) + kind_nos, minlength=in_column.size)
+        found = place, source_no, narrowest = counts[..., :-1].nonzero()
+        yield pa.record_batch(
+            {
+                source: sources[source_no],
+                "column_no": pa.array(place + 1, pa.int32()),
+                "narrowest_type": kinds.take(narrowest),
+                "value_count": counts[found],
+            }
+        )
 
 
 def _split(batches: Batches, every_field: bool = False) -> Iterator[SplitLines]:
@@ -155,8 +168,8 @@ def _is_unfit(texts: pa.Array, kind: str) -> pa.BooleanArray:
     return pc.and_(texts.is_valid(), _typed(texts, kind).is_null())
 
 
-def _narrowest_type(text: str) -> str:
-    return next((kind for kind, field_type in TYPES.items() if field_type.read(text) is not None), "string")
+def _narrowest_kind_no(text: str) -> int:
+    return next(number for number, kind in enumerate(_KINDS) if kind == "string" or TYPES[kind].read(text) is not None)
 
 
 def _map_distinct(texts: pa.Array, read: Callable[[str], Any], arrow_type: pa.DataType) -> pa.Array:

@@ -86,12 +86,12 @@ def faults(lines: DataFrame, record: Mapping[str, str], *kept: str) -> DataFrame
 
 def infer_types(lines: DataFrame, source: str) -> DataFrame:
     """Per ``source`` and ``column_no`` with any value: the narrowest type that fits them all, and their number."""
-    found = {"narrowest_type": "string", "count_all": "bigint", "column_no": "int"}
+    found = {"column_no": "int", "narrowest_type": "string", "value_count": "bigint"}
     schema = ddl({**dict(lines.select(source).dtypes), **found})
     counts = _non_empty(lines, source).mapInArrow(partial(csv_batches.type_counts, source=source), schema)
     fitting = [F.when(F.bool_and(F.col("narrowest_type").isin(held)), kind) for kind, held in _HOLDS.items()]
     return counts.groupBy(source, "column_no").agg(
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"), F.sum("count_all").alias("value_count")
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"), F.sum("value_count").alias("value_count")
     )
 
 

@@ -3,8 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.schemas import INPUT_TABLES, ddl
+from blocktime.session import parallelism
+
+_BATCH_BYTES_PER_TASK = 1024**3
+# By default a file stream ignores a new file whose modification time is over a week behind the others'.
+_ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files of any age, and works off a backlog in batches that suit the cluster's size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
 
 
 class Inputs:
@@ -28,8 +42,6 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(ddl(INPUT_TABLES[table]))
         # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -42,8 +42,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans can skip columns."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans skip columns and partitions."""
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

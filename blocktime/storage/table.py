@@ -143,6 +143,27 @@ class Table:
         """Arrange mixed rows so that each partition gets few files, yet a large one is written by many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def register(self, name: str) -> None:
+        """Point the catalog view ``name`` at the present rows of a table that was written in one piece.
+
+        The files get an external table of their own first, so readers of the view never see half a switch.
+        """
+        manifest = self._manifest()
+        writes = set(map(_write_of, manifest.folders))
+        if not manifest.version or manifest.linked or len(writes) > 1:
+            raise ValueError(f"{self._folder.uri} was not written in one piece")
+        write = min(writes, default=f"{_WRITE}=empty{manifest.version}")
+        files = f"{name}_{write.partition('=')[2]}"
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by and writes else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({ddl(manifest.columns)}) USING parquet {partitioning} LOCATION :path",
+            args={"path": Folder(self.spark, f"{self._folder.uri}/{write}").create().uri},
+        )
+        if partitioning:
+            self.spark.catalog.recoverPartitions(files)
+        columns = ", ".join(map(quoted, manifest.columns))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {files}")
+
     def unused_folders(self) -> list[str]:
         """Writes that the table no longer reads. They can be deleted once no running job does either."""
         in_use = {_MANIFESTS, *map(_write_of, self._manifest().folders)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.functions.clock import MONTH
+from blocktime.functions.frames import quoted
 from blocktime.storage.scratch import scratch_folder
 from blocktime.storage.table import Table
 
@@ -101,3 +102,9 @@ class Warehouse:
         """Make some or all stored tables readable by name, in a session other than the one that wrote them."""
         for name in names or self.stored_names():
             self.read(name).createOrReplaceTempView(name)
+
+    def register(self, database: str, *names: str) -> None:
+        """Make tables readable as ``<database>.<name>`` for every session and tool that shares Spark's catalog."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in names:
+            self.table(name).register(f"{quoted(database)}.{name}")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from blocktime.cli import main
 from tests.compare import values
-from tests.made_up import WEB_PAGE, flight, zipped, zipped_flights
+from tests.made_up import WEB_PAGE, flight, utc, zipped, zipped_flights
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,7 +32,8 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
     assert run("load-list", "airports", landing / "flights_2025_04.zip")[0] == 1
     assert run("load-list", "airports", landing / "airports.dat")[0] == 0
     assert run("load-list", "carriers", landing / "airlines.dat")[0] == 0
-    assert run("refresh", "--landing", landing)[0] == 0
+    assert run("refresh", "--landing", landing, "--database", "punctuality")[0] == 0
+    assert values(warehouse.spark.newSession().table("punctuality.fct_flights"), "arr_delay") == [0, 20]
 
     status, printed = run("ask", "In March, which airline had the most delays?")
     assert (status, printed.splitlines()[0]) == (0, "The result is carrier_name Quillavo Airways, delayed_flights 1.")
@@ -47,6 +50,16 @@ def test_watching_a_folder_loads_each_archive_once(warehouse, landing):
     assert values(warehouse.read("flights_raw"), "month") == [3, 3, 5]
 
 
+def test_an_archive_that_is_moved_in_with_an_old_time_is_still_loaded(warehouse, landing):
+    arguments = ["watch", "--landing", str(landing), "--warehouse", warehouse.root]
+    assert main(arguments) == 0
+    late, published = landing / "flights_2025_01.zip", utc("2025-02-01").timestamp()
+    late.write_bytes(zipped_flights([flight(0, "2025-01-05")]))
+    os.utime(late, (published, published))
+    assert main(arguments) == 0
+    assert values(warehouse.read("flights_raw"), "month") == [1, 3, 3]
+
+
 def test_a_query_takes_parameters_and_writes_its_result(odd_folder, tmp_path):
     output = tmp_path / "result"
     assert main(["run", "carrier_trend", "--inputs", odd_folder, "--set", "codes=X2,J4", "--output", str(output)]) == 0

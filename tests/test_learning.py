@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocktime.learning import airports, delays
-from blocktime.learning.additive import INPUT_COLUMNS, AdditiveModel, Curve
-from blocktime.learning.calibration import log_odds_line
+from blocktime.learning.additive import BINOMIAL, INPUT_COLUMNS, AdditiveModel, Curve
 from blocktime.operators import features
 from blocktime.operators.features import LABEL
 from blocktime.queries import predictions
@@ -82,10 +81,12 @@ def test_a_model_of_flights_that_were_all_punctual_gives_a_small_risk(spark):
     assert risks == pytest.approx([0.1] * 8)
 
 
-def test_calibration_recovers_the_line_behind_the_outcomes(spark):
-    flights = spark.range(200_000).select(F.rand(1).alias("score"), F.rand(20).alias("luck"))
-    is_delayed = F.col("luck") < 1 / (1 + F.exp(3 - 5 * F.col("score")))
-    assert log_odds_line(flights, F.col("score"), is_delayed) == pytest.approx((-3, 5), abs=0.1)
+def test_a_fit_recovers_the_log_odds_behind_the_outcomes(spark):
+    flights = spark.range(200_000).withColumns(dict.fromkeys(INPUT_COLUMNS, F.lit(0)) | {"share": F.rand(1)})
+    flights = flights.withColumns({"crs_dep_time": 500 + 1900 * F.col("share"), "log_odds": F.col("share") - 2})
+    is_delayed = F.rand(20) < 1 / (1 + F.exp(-F.col("log_odds")))
+    scored = AdditiveModel.fit(flights, is_delayed, BINOMIAL).transform(flights)
+    assert scored.where("abs(score - log_odds) > 0.05").isEmpty()
 
 
 def test_an_explanation_names_the_largest_shifts_from_the_usual_flight(spark):

@@ -93,6 +93,25 @@ def test_linked_data_is_read_where_it_lies_and_never_written(table, totals, tmp_
     assert set(outside.iterdir()) == files
 
 
+def test_a_registered_table_is_read_by_name_from_any_session_and_changes_when_registered_again(table, totals):
+    def registered():
+        return values(table.spark.newSession().table("monthly_totals"), "month", "total")
+
+    table.replace(totals((None, 1), (1, 5)))
+    table.register("monthly_totals")
+    table.replace(totals())
+    assert registered() == [(None, 1), (1, 5)]
+    table.register("monthly_totals")
+    assert registered() == []
+
+
+def test_a_table_of_several_writes_cannot_be_registered(table, totals):
+    table.append(totals((1, 5)))
+    table.append(totals((2, 6)))
+    with pytest.raises(ValueError, match="one piece"):
+        table.register("scattered_totals")
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("manifests", "1.json", "first")
