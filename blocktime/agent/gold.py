@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.plans.models import GOLD_TABLES
+from blocktime.session import STATEMENT_SECONDS, setting, time_limit
 from blocktime.storage.warehouse import Warehouse
 
 MAX_ROWS = 100
@@ -54,6 +55,7 @@ class Gold:
 
     def __init__(self, warehouse: Warehouse):
         self._session = _confined(warehouse.spark)
+        self._max_seconds = setting(warehouse.spark, STATEMENT_SECONDS)
         Warehouse(self._session, warehouse.root).attach(*GOLD_TABLES)
 
     def describe(self) -> str:
@@ -70,18 +72,25 @@ class Gold:
         return result.limit(max_rows)
 
     def attempt(self, statement: str | None, max_rows: int = MAX_ROWS) -> Outcome:
-        """Run a statement, and report rather than raise whatever is wrong with it."""
+        """Run a statement, and report rather than raise whatever is wrong with it, taking too long included."""
         try:
             result = self.query(statement, max_rows)
             places = [f"column_{place}" for place in range(len(result.columns))]
-            rows = result.toDF(*places).selectExpr(*(f"string({place})" for place in places)).collect()
+            with time_limit(self._session, self._max_seconds):
+                rows = result.toDF(*places).selectExpr(*(f"string({place})" for place in places)).collect()
         except StatementRefused as refusal:
             return Outcome(REFUSED, error=str(refusal))
         except (PySparkException, Py4JJavaError, PermissionError) as error:
-            return Outcome(FAILED, error=str(error).strip().partition("\n")[0])
+            return Outcome(FAILED, error=_message(error))
         return Outcome(OK, result.columns, list(map(list, rows)))
 
 
+def _message(error: Exception) -> str:
+    """An error in one line. The text of one from Java starts with the call that failed rather than the reason."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]
+
+
 def _confined(spark: SparkSession) -> SparkSession:
     """A new session with the caller's SQL settings, but without access to files, the environment or Java methods."""
     session = spark.newSession()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
@@ -10,10 +11,8 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.errors import PySparkException
-
 from blocktime.agent import questions
-from blocktime.agent.gold import MAX_ROWS, OK, Gold, StatementRefused
+from blocktime.agent.gold import OK, Gold
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.plans import lookups, refresh
 from blocktime.plans.runs import SUCCEEDED
@@ -66,14 +65,13 @@ def _watch(options: argparse.Namespace) -> bool:
 
 
 def _sql(options: argparse.Namespace) -> bool:
-    """Run one SELECT over the gold tables and show its first rows."""
-    gold = Gold(Warehouse(build_session(), options.warehouse))
-    try:
-        gold.query(options.statement).show(MAX_ROWS, truncate=False)
-    except (StatementRefused, PermissionError, PySparkException) as error:
-        print(error, file=sys.stderr)
-        return False
-    return True
+    """Run one SELECT over the gold tables and print its first rows as CSV."""
+    outcome = Gold(Warehouse(build_session(), options.warehouse)).attempt(options.statement)
+    if outcome.status == OK:
+        csv.writer(sys.stdout, lineterminator="\n").writerows([outcome.columns, *outcome.rows])
+    else:
+        print(outcome.error, file=sys.stderr)
+    return outcome.status == OK
 
 
 def _ask(options: argparse.Namespace) -> bool:

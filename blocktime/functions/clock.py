@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +52,8 @@ def in_utc(moment: datetime) -> datetime:
 def utc_literal(moment: datetime) -> Column:
     """``moment`` as a timestamp column. ``F.lit`` would read one without a zone in the machine's own."""
     return F.lit(in_utc(moment).isoformat()).cast("timestamp_ltz")
+
+
+def date_literal(day: date) -> Column:
+    """``day`` as a date column. ``F.lit`` would fail on a mistyped year that has fewer than four digits."""
+    return F.lit(day.isoformat()).cast("date")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.clock import date_literal
 from blocktime.functions.frames import local_frame, union_all
 from blocktime.learning.additive import BINOMIAL, GAUSSIAN, INPUT_COLUMNS, AdditiveModel
 from blocktime.operators.features import LABEL
@@ -76,8 +77,8 @@ def backtest_risk(flights: DataFrame) -> DataFrame:
         return local_frame(spark, [], _BACKTEST)
 
     def scored(quarter: date) -> DataFrame:
-        model = train_risk(flights.where(quarter_start < quarter))
-        tested = model.transform(flights.where(quarter_start == quarter))
+        model = train_risk(flights.where(quarter_start < date_literal(quarter)))
+        tested = model.transform(flights.where(quarter_start == date_literal(quarter)))
         return tested.select(quarter_start, LABEL, _probability().alias("score"))
 
     scores = union_all(map_concurrently(spark, scored, quarters).values())

@@ -6,24 +6,49 @@ again and one that was completed is skipped.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import month_flown
+from blocktime.functions.clock import date_literal, month_flown, utc_literal
 from blocktime.functions.measures import finished_measures, summed_parts
 from blocktime.operators import corrections, features
 from blocktime.operators.features import LOOK_BACKS, WINDOW_FEATURES, WINDOW_INPUTS, LookBack
 from blocktime.operators.marts import ROUTE_DELAYS, ROUTE_MONTH
 from blocktime.operators.star import DEST, ORIGIN, Star
-from blocktime.storage.table import Batch
+from blocktime.storage.table import Batch, Table
 from blocktime.storage.warehouse import Warehouse
 
+LATEST_FLIGHTS, ROUTE_MONTHS, FLIGHT_FEATURES = "latest_flights", "route_months", "flight_features"
 
-def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch_no: int) -> None:
+_BY_LOAD_TIME = "loaded_at"
+
+
+def pending_batches(
+    table: Table, rows: DataFrame, bounds: Sequence[datetime]
+) -> Iterator[tuple[int, Batch, DataFrame]]:
+    """The loads that a table still lacks, cut at ``bounds``: each batch's place from 1, its name and its rows.
+
+    A batch is named by its last ``loaded_at``, so a later run goes on from there, even with other bounds.
+    That relies on loads appearing whole and in order, as they do in bronze.
+    """
+    loaded_at = F.col("loaded_at")
+    place = sum(((loaded_at >= utc_literal(bound)).cast("int") for bound in bounds), F.lit(1))
+    ends = rows.groupBy(place.alias("place")).agg(F.max(F.unix_micros(loaded_at))).collect()
+    if not ends:
+        yield 1, Batch("no loads"), rows.limit(0)
+    for batch_no, end in sorted(ends):
+        merged, load = table.last_number(_BY_LOAD_TIME), rows.where(loaded_at <= F.timestamp_micros(F.lit(end)))
+        if merged is not None:
+            load = load.where(loaded_at > F.timestamp_micros(F.lit(merged)))
+        yield batch_no, Batch(_BY_LOAD_TIME, end), load
+
+
+def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch: Batch) -> None:
     """Merge staged records with their ``loaded_at`` into the table that holds each flight once."""
-    table, batch = warehouse.table("latest_flights"), _batch(batch_no)
+    table = warehouse.table(LATEST_FLIGHTS)
     if table.has(batch):
         return
     records = staged.select("*", F.lit(1).cast("bigint").alias("record_count"), month_flown())
@@ -34,11 +59,11 @@ def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch_no: int)
 
 def latest_flights(warehouse: Warehouse) -> DataFrame:
     """Each flight in its latest form, with the number of records that it has had."""
-    return warehouse.read("latest_flights").drop("fl_month")
+    return warehouse.read(LATEST_FLIGHTS).drop("fl_month")
 
 
-def merge_route_months(warehouse: Warehouse, load: Star, batch_no: int) -> None:
-    """Add a load's completed flights to the stored sums and counts per route and month."""
+def merge_route_months(warehouse: Warehouse, load: Star, batch: Batch, batch_no: int) -> None:
+    """Add a load's completed flights to the stored sums and counts per route and month, noting its ``batch_no``."""
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*ROUTE_MONTH).agg(
@@ -49,16 +74,16 @@ def merge_route_months(warehouse: Warehouse, load: Star, batch_no: int) -> None:
 
     totals = load.matched(ORIGIN, DEST).partial_totals(ROUTE_MONTH, ROUTE_DELAYS)
     changes = totals.withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
-    warehouse.table("route_months").merge(changes, add_up, _batch(batch_no))
+    warehouse.table(ROUTE_MONTHS).merge(changes, add_up, batch)
 
 
 def route_months(warehouse: Warehouse) -> DataFrame:
     """Flights and mean arrival delay per route and month, with the first and last batch that added to them."""
     figures = finished_measures(*ROUTE_DELAYS)
-    return warehouse.read("route_months").select(*ROUTE_MONTH, *figures, "first_batch", "last_batch")
+    return warehouse.read(ROUTE_MONTHS).select(*ROUTE_MONTH, *figures, "first_batch", "last_batch")
 
 
-def merge_features(warehouse: Warehouse, completed: DataFrame, batch_no: int) -> None:
+def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch) -> None:
     """Add a load's completed flights to the stored features, which then equal those of a full rebuild.
 
     Features only look back, so the months before the load's earliest flight stay as they are. Later
@@ -66,7 +91,7 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch_no: int) ->
     and carrier, however long ago. Every stored row therefore says until when it may be looked back
     on, which turns finding those flights into a filter on the scan.
     """
-    table, batch = warehouse.table("flight_features"), _batch(batch_no)
+    table = warehouse.table(FLIGHT_FEATURES)
     if table.has(batch):
         return
     flights, is_affected = completed.select(*WINDOW_INPUTS), F.lit(True)
@@ -74,8 +99,8 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch_no: int) ->
         [first_month] = completed.agg(F.trunc(F.min("fl_date"), "month")).first()
         if first_month is None:
             return
-        is_affected = F.col("fl_month") >= first_month
-        still_needed = table.read().where(F.col("needed_until") >= first_month)
+        is_affected = F.col("fl_month") >= date_literal(first_month)
+        still_needed = table.read().where(F.col("needed_until") >= date_literal(first_month))
         flights = flights.unionByName(still_needed.select(*WINDOW_INPUTS))
 
     needed_until = F.greatest("fl_date", *(f"_{feature.name}_until" for feature in LOOK_BACKS))
@@ -87,15 +112,10 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch_no: int) ->
 
 def flight_features(warehouse: Warehouse) -> DataFrame:
     """The five window features of every flight merged so far."""
-    return warehouse.read("flight_features").select("flight_id", "fl_date", *WINDOW_FEATURES)
-
-
-def _batch(number: int) -> Batch:
-    """Every load is a source of its own, so loads may be merged in any order."""
-    return Batch(f"load {number}")
+    return warehouse.read(FLIGHT_FEATURES).select("flight_id", "fl_date", *WINDOW_FEATURES)
 
 
 def _last_look_back(feature: LookBack, window: WindowSpec) -> dict[str, Column]:
     """The date of the last flight whose frame holds this one. Later loads can only bring that forward."""
     last_reader = F.lead("fl_date", feature.ordering.reach).over(window)
-    return {f"_{feature.name}_until": F.coalesce(last_reader, F.lit(date.max))}
+    return {f"_{feature.name}_until": F.coalesce(last_reader, date_literal(date.max))}

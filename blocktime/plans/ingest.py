@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import product
@@ -29,6 +29,8 @@ BRONZE_COLUMNS = {**INPUT_TABLES[BRONZE_FLIGHTS], "archive_id": "bigint"}
 
 # The year and month in an archive's path.
 _NAMED_MONTH = "flights_([0-9]{4})_([0-9]{2})(?![0-9])"
+# Record numbers go on where 2 to this power of them are free.
+_ROOM_BITS = 60
 
 Month = tuple[int, int]
 
@@ -50,12 +52,12 @@ def ingest_missing_months(
     The same call serves the first load, the monthly run and a rerun. A month that has any record is
     never revised. All months of a run become visible at once, so a stopped run is simply run again.
     """
-    missing, not_yet_loaded = run_concurrently(
-        warehouse.spark,
-        lambda: missing_months(warehouse, as_of, first_month),
-        lambda: _not_yet_loaded(warehouse, landed.where(F.col("landed_at") <= utc_literal(as_of))),
+    missing, only_new = run_concurrently(
+        warehouse.spark, lambda: missing_months(warehouse, as_of, first_month), lambda: new_archives_filter(warehouse)
     )
-    due = _with_named_month(not_yet_loaded).where(_is_one_of(missing))
+    seen = landed.where(F.col("landed_at") <= utc_literal(as_of))
+    # An archive whose records all belong to other months leaves its own missing, but must not load twice.
+    due = _with_named_month(only_new(seen)).where(_is_one_of(missing))
     inspected = checkpoint(archives.inspect(due))
     found = inspected.groupBy(*MONTH).agg(F.bool_or(archives.has_csv()), F.count("problem")).collect()
     published = {(year, month) for year, month, has_csv, _ in found if has_csv}
@@ -91,6 +93,15 @@ def missing_months(warehouse: Warehouse, as_of: datetime, first_month: date = au
     return [month for month in due if month not in loaded]
 
 
+def new_archives_filter(warehouse: Warehouse) -> Callable[[DataFrame], DataFrame]:
+    """A function that leaves out the archives of which bronze has records now."""
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    if not bronze.exists():
+        return lambda landed: landed
+    loaded = Lookup.of(bronze.read().select("archive_id").dropna().distinct(), ["archive_id"])
+    return lambda landed: loaded.attach(landed, "left_anti", salt_by="archive_id")
+
+
 def adopt_flights(warehouse: Warehouse, path: str) -> None:
     """Let a warehouse without bronze flights start from existing ones, which are read where they lie."""
     bronze = warehouse.table(BRONZE_FLIGHTS)
@@ -101,13 +112,13 @@ def adopt_flights(warehouse: Warehouse, path: str) -> None:
 def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch: Batch | None = None) -> DataFrame:
     """Append the records of all sound archives to bronze in one step, and return them as stored.
 
-    Record numbers continue above the highest so far, which the table's newest rows always hold. They
-    are given after the last shuffle, so a task that is run again cannot repeat another's numbers.
+    Record numbers are given after the last shuffle, so a task that is run again cannot repeat another's.
     """
     bronze = warehouse.table(BRONZE_FLIGHTS)
-    highest = bronze.newest_rows().agg(F.max("flight_id")).first()[0] if bronze.exists() else None
+    # Numbers only rise, so the table's newest rows hold the highest that were ever given.
+    first_number = _first_free_number(bronze.newest_rows()) if bronze.exists() else 1
     records = bronze.clustered(archives.flight_records(landed)).withColumns(
-        {"flight_id": F.monotonically_increasing_id() + (highest or 0) + 1, "loaded_at": utc_literal(at)}
+        {"flight_id": F.monotonically_increasing_id() + first_number, "loaded_at": utc_literal(at)}
     )
     return bronze.append(records.select(*BRONZE_COLUMNS), batch)
 
@@ -129,6 +140,14 @@ def unpacked_folder(warehouse: Warehouse) -> str:
     return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
 
 
+def _first_free_number(flights: DataFrame) -> int:
+    """The number after the highest. If adopted flights leave no room there, the start of a wide gap below."""
+    highest = dict(flights.groupBy(F.shiftright("flight_id", _ROOM_BITS)).agg(F.max("flight_id")).collect())
+    taken = {*highest, 2 ** (63 - _ROOM_BITS)}
+    with_room = [number for place, number in highest.items() if place + 1 not in taken]
+    return max(with_room or highest.values(), default=0) + 1
+
+
 def _with_named_month(landed: DataFrame) -> DataFrame:
     year, month = (F.regexp_extract("file_path", _NAMED_MONTH, group).try_cast("int") for group in (1, 2))
     return landed.withColumns({"flight_year": year, "flight_month": month})
@@ -136,12 +155,3 @@ def _with_named_month(landed: DataFrame) -> DataFrame:
 
 def _is_one_of(months: Collection[Month]) -> Column:
     return F.concat_ws("-", *MONTH).isin([f"{year}-{month}" for year, month in months])
-
-
-def _not_yet_loaded(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """An archive whose records all belong to other months leaves its own missing, but must not load twice."""
-    bronze = warehouse.table(BRONZE_FLIGHTS)
-    if not bronze.exists():
-        return landed
-    loaded = Lookup.of(bronze.read().select("archive_id").distinct(), ["archive_id"])
-    return loaded.attach(landed, "left_anti", salt_by="archive_id")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MONTH
 from blocktime.functions.measures import PUNCTUALITY
 from blocktime.operators import dimensions, facts, features, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
+from blocktime.operators.features import LookBack
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
@@ -23,9 +25,9 @@ GOLD_TABLES = (AIRPORTS.gold_table, CARRIERS.gold_table, FACT, CARRIER_MART, ROU
 
 
 def open_models(spark: SparkSession, folder: str) -> Models:
-    """The stored models if ``folder`` is a built warehouse, and otherwise those derived from its input tables."""
+    """The stored models if ``folder`` is a warehouse, and otherwise those derived from its input tables."""
     warehouse = Warehouse(spark, folder)
-    return StoredModels(warehouse) if warehouse.table(FACT).exists() else Models.over(spark, folder)
+    return StoredModels(warehouse) if warehouse.has_flights() else Models.over(spark, folder)
 
 
 class Models:
@@ -59,6 +61,10 @@ class Models:
         """The feature table, or only some of its columns."""
         return features.enrich(self.completed(), *columns)
 
+    def with_feature(self, feature: LookBack) -> DataFrame:
+        """The completed flights with at least this one look-back feature."""
+        return features.with_look_back(self.completed(), feature)
+
     def lookup(self, dimension: Dimension) -> DataFrame:
         """All extracts of the list behind a dimension."""
         return self.bronze(dimension.lookup_table)
@@ -93,7 +99,7 @@ class Models:
 
     def route_mart(self) -> DataFrame:
         """Delay and congestion per route and month."""
-        return marts.route_months(self.star(features.with_look_back(self.completed(), features.CONGESTION)))
+        return marts.route_months(self.star(self.with_feature(features.CONGESTION)))
 
     def route_delays(self) -> DataFrame:
         """The route mart without its congestion score, which spares a window over all flights."""
@@ -127,6 +133,13 @@ class StoredModels(Models):
     def enriched(self, *columns: str) -> DataFrame:
         return self._warehouse.read(FEATURE_TABLE).select(*(columns or ["*"]))
 
+    def with_feature(self, feature: LookBack) -> DataFrame:
+        return self.enriched()
+
+    def lookup(self, dimension: Dimension) -> DataFrame:
+        """A warehouse keeps only the present edition of a list, which counts as an extract taken now."""
+        return super().lookup(dimension).withColumn("extracted_at", F.current_timestamp())
+
     def known(self, dimension: Dimension) -> DataFrame:
         return self.current(dimension).select(dimension.code)
 

@@ -59,12 +59,12 @@ def aircraft_timeline_utc(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_cascades(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The flights whose aircraft came in latest from its previous leg."""
-    return aircraft.worst_cascades(features.with_look_back(_flights(spark, folder), features.PREVIOUS_LEG), top=top)
+    return aircraft.worst_cascades(open_models(spark, folder).with_feature(features.PREVIOUS_LEG), top=top)
 
 
 def cascade_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier, how strongly a late previous leg carries into the next flight."""
-    return aircraft.cascade_effect(features.with_look_back(_flights(spark, folder), features.PREVIOUS_LEG))
+    return aircraft.cascade_effect(open_models(spark, folder).with_feature(features.PREVIOUS_LEG))
 
 
 def delay_cascade_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Data tests, and audits of what was loaded and where it went.
 
-``folder`` is either a built warehouse or a folder of bronze inputs. Only ``review_bronze_tables`` and
-``repeated_lookup_codes`` need the latter, since they look at deliveries as they came.
+``folder`` is either a warehouse or a folder of bronze inputs.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from blocktime.functions.measures import measures
 from blocktime.operators import audits, coverage, dimensions, quality
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
-from blocktime.plans.models import BRONZE_TABLES, Models, open_models
+from blocktime.plans.models import BRONZE_TABLES, open_models
 from blocktime.plans.runs import Run
 from blocktime.session import run_concurrently
 from blocktime.sources.inputs import Inputs
@@ -43,8 +42,9 @@ def failing_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_bronze_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each bronze column with its type, rows and nulls. Also stores ``bronze_previews`` and ``bronze_row_counts``."""
-    warehouse, inputs = Warehouse(spark, location), Inputs(spark, folder)
-    tables = {name: inputs.read_as_stored(name) for name in BRONZE_TABLES}
+    source, warehouse = Warehouse(spark, folder), Warehouse(spark, location)
+    read = source.read if source.has_flights() else Inputs(spark, folder).read_as_stored
+    tables = {name: read(name) for name in BRONZE_TABLES}
     run_concurrently(
         spark,
         lambda: warehouse.store("bronze_previews", audits.previews(tables)),
@@ -99,7 +99,7 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that one extract lists more than once, of which a history keeps only one row."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     return union_all(dimensions.repeated_codes(models.lookup(each), each) for each in DIMENSIONS)
 
 

@@ -1,4 +1,8 @@
-"""The gold layer: dimensions, fact and marts, one at a time or all together."""
+"""The gold layer: dimensions, fact and marts, one at a time or all together.
+
+All are built from a ``folder`` of bronze inputs. The two variants of the fact, point-in-time and flat,
+can also start from the feature table of a built warehouse.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blocktime.operators import dimensions, facts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.plans import build, ingest, refresh
-from blocktime.plans.models import CARRIER_MART, FACT, ROUTE_MART, Models
+from blocktime.plans.models import CARRIER_MART, FACT, ROUTE_MART, Models, open_models
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 
@@ -36,13 +40,13 @@ def build_fact(spark: SparkSession, folder: str, location: str | None = None) ->
 
 def build_fact_as_of(spark: SparkSession, folder: str, backdate: bool = False) -> DataFrame:
     """The fact table with the keys of the versions that were valid on each flight's date."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     return facts.fact_as_of(models.enriched(*facts.inputs_of()), models.published, backdate)
 
 
 def ml_training_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Replace the flat table beside the star schema, which has names and cities in place of keys."""
-    models = Models.over(spark, folder)
+    models = open_models(spark, folder)
     flat = facts.flat_features(models.star(models.enriched(*facts.inputs_of())))
     return Warehouse(spark, location).store("ml_training_features", flat)
 

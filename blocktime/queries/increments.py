@@ -1,38 +1,33 @@
-"""Tables that are kept current by merging in one batch of loads after the other."""
+"""Tables that are kept current by merging in one batch of loads after the other.
+
+``folder`` is either a built warehouse or a folder of bronze inputs. A later call with the same
+``location`` merges only the loads that have arrived since.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blocktime.functions.clock import utc_literal
+from blocktime.operators.star import Star
 from blocktime.plans import increments
-from blocktime.plans.models import Models
+from blocktime.plans.increments import FLIGHT_FEATURES, LATEST_FLIGHTS, ROUTE_MONTHS, pending_batches
+from blocktime.plans.models import open_models
 from blocktime.storage.warehouse import Warehouse
 
 # The load times, in UTC, at which one batch ends and the next begins.
 BATCH_BOUNDS = (datetime(2026, 1, 1), datetime(2026, 5, 1))
 
 
-def _batches(rows: DataFrame, bounds: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
-    """The rows of each batch by ``loaded_at``, numbered from 1."""
-    loaded_at, always = F.col("loaded_at"), F.lit(True)
-    starts = [always, *(loaded_at >= utc_literal(bound) for bound in bounds)]
-    ends = [*(loaded_at < utc_literal(bound) for bound in bounds), always]
-    for batch_no, (start, end) in enumerate(zip(starts, ends, strict=True), 1):
-        yield batch_no, rows.where(start & end)
-
-
 def upsert_corrected_flights(
     spark: SparkSession, folder: str, location: str | None = None, bounds: Sequence[datetime] = BATCH_BOUNDS
 ) -> DataFrame:
     """Merge repeated and corrected records into a table that holds each flight once, in its latest form."""
-    warehouse = Warehouse(spark, location)
-    for batch_no, records in _batches(Models.over(spark, folder).staged("loaded_at"), bounds):
-        increments.merge_flight_records(warehouse, records, batch_no)
+    warehouse, staged = Warehouse(spark, location), open_models(spark, folder).staged("loaded_at")
+    for _, batch, records in pending_batches(warehouse.table(LATEST_FLIGHTS), staged, bounds):
+        increments.merge_flight_records(warehouse, records, batch)
     return increments.latest_flights(warehouse)
 
 
@@ -40,9 +35,10 @@ def upsert_route_months(
     spark: SparkSession, folder: str, location: str | None = None, bounds: Sequence[datetime] = BATCH_BOUNDS
 ) -> DataFrame:
     """Add each batch to the monthly route figures, rewriting only the months that it has flights of."""
-    warehouse, models = Warehouse(spark, location), Models.over(spark, folder)
-    for batch_no, flights in _batches(models.completed("loaded_at"), bounds):
-        increments.merge_route_months(warehouse, models.star(flights), batch_no)
+    warehouse, models = Warehouse(spark, location), open_models(spark, folder)
+    completed = models.completed("loaded_at")
+    for batch_no, batch, flights in pending_batches(warehouse.table(ROUTE_MONTHS), completed, bounds):
+        increments.merge_route_months(warehouse, Star(flights, models.known), batch, batch_no)
     return increments.route_months(warehouse)
 
 
@@ -50,7 +46,7 @@ def refresh_features_incrementally(
     spark: SparkSession, folder: str, location: str | None = None, bounds: Sequence[datetime] = BATCH_BOUNDS
 ) -> DataFrame:
     """Keep the window features right as new and late flights arrive, without computing earlier months again."""
-    warehouse = Warehouse(spark, location)
-    for batch_no, flights in _batches(Models.over(spark, folder).completed("loaded_at"), bounds):
-        increments.merge_features(warehouse, flights, batch_no)
+    warehouse, completed = Warehouse(spark, location), open_models(spark, folder).completed("loaded_at")
+    for _, batch, flights in pending_batches(warehouse.table(FLIGHT_FEATURES), completed, bounds):
+        increments.merge_features(warehouse, flights, batch)
     return increments.flight_features(warehouse)

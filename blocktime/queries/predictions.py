@@ -39,14 +39,15 @@ def predict_delay_15plus(
     """The probability that each flight from ``since`` on arrives 15 or more minutes late.
 
     The model is trained on the earlier flights and stored. A warehouse that has one scores later
-    loads with it, unless told to ``retrain``.
+    loads with it, unless told to ``retrain`` or unless it has seen any of the dates to be scored.
     """
-    earlier, later = _split(spark, folder, since)
     stored = Warehouse(spark, location).table("delay_model")
-    if stored.exists() and not retrain:
+    if stored.exists() and not retrain and stored.read().first().trained_before <= since:
+        later = _examples(spark, folder).where(F.col("fl_date") >= since)
         return delays.predict_risk(AdditiveModel.from_table(stored.read()), later)
+    earlier, later = _split(spark, folder, since)
     model = delays.train_risk(earlier)
-    stored.replace(model.as_table(spark))
+    stored.replace(model.as_table(spark).withColumn("trained_before", F.lit(since)))
     return delays.predict_risk(model, later)
 
 

@@ -1,4 +1,8 @@
-"""The silver layer: staged flights and lookups, their history, and the flight features."""
+"""The silver layer: staged flights and lookups, their history, and the flight features.
+
+The three queries that store a model build it from a ``folder`` of bronze inputs. For all others
+``folder`` can be a warehouse as well.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,18 @@ from blocktime.operators import dimensions, features, staging, trailing_days
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
 from blocktime.operators.features import LookBack
 from blocktime.plans import lookups
-from blocktime.plans.models import FEATURE_TABLE, Models
+from blocktime.plans.models import FEATURE_TABLE, Models, open_models
 from blocktime.storage.warehouse import Warehouse
 
 
 def stage_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The flight records that have a date and a carrier, renamed, trimmed and typed."""
-    return Models.over(spark, folder).staged()
+    return open_models(spark, folder).staged()
 
 
 def completed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The staged flights that were neither cancelled nor diverted."""
-    return Models.over(spark, folder).completed()
+    return open_models(spark, folder).completed()
 
 
 def disrupted_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,18 +33,18 @@ def disrupted_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The real airports with a code in the newest extract."""
-    return dimensions.stage_airports(Models.over(spark, folder).lookup(AIRPORTS))
+    return dimensions.stage_airports(open_models(spark, folder).lookup(AIRPORTS))
 
 
 def clean_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Every airline with a code in the newest extract: the candidates that :func:`stage_carriers` chooses from."""
-    newest = staging.newest_extract(Models.over(spark, folder).lookup(CARRIERS))
+    newest = staging.newest_extract(open_models(spark, folder).lookup(CARRIERS))
     return staging.clean_carriers(newest).select(*CARRIERS.columns)
 
 
 def stage_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """One airline per code of the newest extract, the active one if there is any."""
-    return dimensions.stage_carriers(Models.over(spark, folder).lookup(CARRIERS))
+    return dimensions.stage_carriers(open_models(spark, folder).lookup(CARRIERS))
 
 
 def snapshot_airports(
@@ -65,8 +69,7 @@ def enrich_flights(spark: SparkSession, folder: str, location: str | None = None
 
 
 def _alone(spark: SparkSession, folder: str, feature: LookBack, *shown: str) -> DataFrame:
-    flights = features.with_look_back(completed_flights(spark, folder), feature)
-    return flights.select("flight_id", "fl_date", *shown, feature.name)
+    return open_models(spark, folder).with_feature(feature).select("flight_id", "fl_date", *shown, feature.name)
 
 
 def previous_leg_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -14,8 +17,10 @@ from pyspark.sql import SparkSession
 MIN_SLICE_ROWS = "spark.blocktime.minSliceRows"
 # A measured table up to this size is broadcast; a larger one is joined by a salted shuffle.
 MAX_BROADCAST_BYTES = "spark.blocktime.maxBroadcastBytes"
+# An ad-hoc statement is cancelled after this many seconds; never if it is 0.
+STATEMENT_SECONDS = "spark.blocktime.statementSeconds"
 
-_OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2}
+_OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2, STATEMENT_SECONDS: 0}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,6 +34,7 @@ _SESSION_DEFAULTS = {
 }
 
 _JOBS_AT_ONCE = 8
+_CANCEL_EVERY_SECONDS = 0.5
 
 
 def build_session(app_name: str = "blocktime", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,3 +68,23 @@ def map_concurrently[Key, Result](
     """Run the same job for each distinct key, as :func:`run_concurrently` does, and return the results by key."""
     distinct = list(dict.fromkeys(keys))
     return dict(zip(distinct, run_concurrently(spark, *(partial(job, key) for key in distinct)), strict=True))
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: int) -> Iterator[None]:
+    """Cancel the Spark jobs of a block once it has run for so many seconds, which makes it raise. 0 is no limit."""
+    tag, finished = uuid.uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        finished.wait(seconds or None)
+        # A query is a series of jobs, and one attempt could fall between two of them.
+        while not finished.wait(_CANCEL_EVERY_SECONDS):
+            spark.sparkContext.cancelJobsWithTag(tag)
+
+    spark.sparkContext.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        spark.sparkContext.removeJobTag(tag)

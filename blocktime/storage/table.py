@@ -10,6 +10,7 @@ at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -45,7 +46,7 @@ class _Manifest:
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.last_batches.get(batch.source, -1) >= batch.number
+        return batch is not None and self.last_batches.get(batch.source, -math.inf) >= batch.number
 
 
 def _write_of(folder: str) -> str:
@@ -76,6 +77,10 @@ class Table:
         """Whether this batch has been written."""
         return self._manifest().has(batch)
 
+    def last_number(self, source: str) -> int | None:
+        """The number of the last batch that has been written from a source."""
+        return self._manifest().last_batches.get(source)
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
         manifest = self._manifest()

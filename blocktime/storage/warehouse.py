@@ -80,6 +80,10 @@ class Warehouse:
         layer = self.layer(name)
         return Table(self.spark, f"{self.root}/{layer}/{name}", LAYERS[layer][name])
 
+    def has_flights(self) -> bool:
+        """Whether flights have been loaded or built into the fact, which tells a warehouse from any other folder."""
+        return any(self.table(name).exists() for name in ("flights_raw", "fct_flights"))
+
     def stored_names(self) -> list[str]:
         """The tables that have been written."""
         return [name for name in _LAYER_OF if self.table(name).exists()]

@@ -25,13 +25,17 @@ from blocktime.streaming.job import StreamJob
 
 
 def ingest_archives(warehouse: Warehouse, landing: DataFrame) -> StreamJob:
-    """Append every archive's records to bronze as it lands, also for a month that has some already."""
+    """Append every archive's records to bronze as it lands, also for a month that has some already.
+
+    Archives that the monthly job loaded before the stream started are passed over.
+    """
+    only_new = ingest.new_archives_filter(warehouse)
 
     def write(landed: DataFrame, batch: Batch) -> None:
         now = datetime.now(UTC)
         run_concurrently(
             warehouse.spark,
-            lambda: ingest.append_archives(warehouse, landed, now, batch),
+            lambda: ingest.append_archives(warehouse, only_new(landed), now, batch),
             lambda: ingest.report_unreadable(warehouse, archives.inspect(landed), now, batch),
         )
 

@@ -30,7 +30,10 @@ _ARRIVALS = ("total_flights", "avg_arr_delay")
 
 
 def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
-    """Keep the carrier mart current in the table ``carrier_months``, rewriting only months that changed."""
+    """Keep the carrier mart current in the table ``carrier_months``, rewriting only months that changed.
+
+    A carrier-month shows the name that its carrier had when its figures last changed.
+    """
 
     def newest(rows: DataFrame) -> DataFrame:
         """Counts only grow, so a carrier-month's row with the most flights is its newest."""

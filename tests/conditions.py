@@ -1,4 +1,4 @@
-"""Unusual conditions to run a job under: other settings, and a stop in the middle of a write."""
+"""Unusual conditions to run a job under: other settings, a stop in the middle of a write, and lost executors."""
 
 from __future__ import annotations
 
@@ -36,3 +36,11 @@ def stop_while_writing(table: str, raised: type[Exception] = Stopped) -> Iterato
 
     with mock.patch.object(Folder, "create_text", stop_or_commit), pytest.raises(raised):
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all that only executors hold: their shuffle output and their cached rows."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from blocktime.agent import questions, requests
-from blocktime.agent.gold import Gold
+from blocktime.agent.gold import Gold, objections
 from blocktime.agent.phrases import statement_for
-from blocktime.plans.models import FACT
+from blocktime.plans.models import FACT, GOLD_TABLES
 from blocktime.queries import agent
+from blocktime.session import STATEMENT_SECONDS
+from blocktime.storage.warehouse import Warehouse
 from tests.compare import assert_same, input_rows, stated, values
+from tests.conditions import session_with
 from tests.made_up import frame, request
 
 
@@ -51,6 +55,13 @@ def test_a_statement_cannot_read_the_environment(gold):
     assert gold.attempt("SELECT '${env:PATH}'").rows == [["${env:PATH}"]]
 
 
+def test_a_statement_that_takes_too_long_is_cancelled_and_the_next_one_runs(spark, built_warehouse):
+    impatient = Gold(Warehouse(session_with(spark, {STATEMENT_SECONDS: 3}), built_warehouse.root))
+    endless = impatient.attempt("SELECT max(md5(string(id))) FROM range(0, 1000000000000, 1, 1)")
+    assert (endless.status, "cancelled" in endless.error) == ("failed", True)
+    assert impatient.attempt("SELECT carrier_code FROM dim_carriers").status == "ok"
+
+
 def test_results_are_capped_and_delivered_for_every_request(spark, built_warehouse):
     texts = ["SELECT * FROM fct_flights", "SELECT nothing", None, *["SELECT 1 AS a, NULL AS b"] * 2]
     asked = frame(spark, "agent_requests", [request(number, "?", text) for number, text in enumerate(texts)])
@@ -103,10 +114,27 @@ def test_what_a_language_model_writes_is_checked_like_any_statement(gold):
     assert answer.outcome.status == "refused"
 
 
+def size_in_duckdb(warehouse, statement):
+    """How a statement ends in another engine, with the columns and the capped rows of its result."""
+    if objections(statement):
+        return "refused", None, None
+    database = duckdb.connect()
+    for name in GOLD_TABLES:
+        database.register(name, warehouse.read(name).toArrow())
+    try:
+        result = database.sql(statement).to_arrow_table()
+    except duckdb.Error:
+        return "failed", None, None
+    return "ok", result.num_columns, min(result.num_rows, 100)
+
+
 def test_every_request_gets_a_status_and_an_answer(spark, warehouse, folder):
-    request_ids = sorted(row["request_id"] for row in input_rows(folder, "agent_requests"))
-    statuses = dict(values(agent.run_agent_requests(spark, folder, warehouse.root), "request_id", "status"))
+    texts = {row["request_id"]: row["sql_text"] for row in input_rows(folder, "agent_requests")}
+    outcomes = agent.run_agent_requests(spark, folder, warehouse.root).collect()
+    assert sorted(outcomes) == [(number, *size_in_duckdb(warehouse, texts[number])) for number in sorted(texts)]
+
     answers = agent.answer_question(spark, folder, warehouse.root).collect()
-    assert list(statuses) == sorted(row.request_id for row in answers) == request_ids
+    runnable = {row.request_id for row in outcomes if row.status == "ok"}
+    assert sorted(row.request_id for row in answers) == sorted(texts)
     assert all(row.answer for row in answers)
-    assert all(row.status == "ok" for row in answers if statuses[row.request_id] == "ok")
+    assert all(row.status == "ok" for row in answers if row.request_id in runnable)

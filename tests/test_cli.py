@@ -29,6 +29,10 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
     def run(*arguments):
         return main([*map(str, arguments), "--warehouse", warehouse.root]), capsys.readouterr().out
 
+    def run_query(name):
+        assert main(["run", name, "--inputs", warehouse.root, "--rows", "100"]) == 0
+        return capsys.readouterr().out
+
     assert run("load-list", "airports", landing / "flights_2025_04.zip")[0] == 1
     assert run("load-list", "airports", landing / "airports.dat")[0] == 0
     assert run("load-list", "carriers", landing / "airlines.dat")[0] == 0
@@ -38,6 +42,8 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
     status, printed = run("ask", "In March, which airline had the most delays?")
     assert (status, printed.splitlines()[0]) == (0, "The result is carrier_name Quillavo Airways, delayed_flights 1.")
     assert "Kelquo" in run("sql", "SELECT city FROM dim_airports")[1]
+    assert "Quillavo Airways" in run_query("stage_carriers")
+    assert "archive_id" in run_query("review_bronze_tables")
     assert run("sql", "DROP TABLE dim_airports")[0] == 1
     assert "bronze/airports_lookup" in run("unused")[1]
 

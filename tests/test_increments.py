@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from blocktime.operators import features
 from blocktime.plans import increments
 from blocktime.queries import catalog
+from blocktime.storage.table import Batch
 from tests import odd_inputs
 from tests.compare import assert_same, stated, values
 from tests.conditions import stop_while_writing
-from tests.made_up import completed, flight, models, utc
+from tests.made_up import completed, deliver, flight, models, utc
 
 QUERIES = catalog()
 
 
+def numbered(batch_no):
+    return Batch("loads", batch_no)
+
+
 def files_of(warehouse, table, partition):
     files = {path for path in warehouse.read(table).inputFiles() if partition in path}
     assert files
@@ -23,7 +30,7 @@ def files_of(warehouse, table, partition):
 
 def test_a_correction_wins_whole_and_counts_once_despite_a_stop_and_a_repeat(spark, warehouse):
     def merge(batch_no, *flights):
-        increments.merge_flight_records(warehouse, models(spark, flights).staged("loaded_at"), batch_no)
+        increments.merge_flight_records(warehouse, models(spark, flights).staged("loaded_at"), numbered(batch_no))
 
     def stored():
         return values(increments.latest_flights(warehouse), "flight_id", "arr_delay", "record_count")
@@ -46,9 +53,20 @@ def test_batch_boundaries_do_not_change_the_latest_flights(spark, odd_folder):
     assert_same(merged, stated("upsert_corrected_flights", odd_folder))
 
 
+@pytest.mark.parametrize("name", ["upsert_corrected_flights", "upsert_route_months"])
+def test_a_later_run_merges_the_loads_that_have_arrived_since(spark, warehouse, tmp_path, odd_folder, name):
+    tables, last_load = odd_inputs.tables(), utc(odd_inputs.LOADS[-1])
+    flights, inputs = tables.pop("flights_raw"), tmp_path / "inputs"
+    folder = deliver(inputs, **tables, flights_raw=[each for each in flights if each["loaded_at"] < last_load])
+    QUERIES[name](spark, folder, warehouse.root)
+    deliver(inputs, flights_raw=[each for each in flights if each["loaded_at"] == last_load])
+    QUERIES[name](spark, folder, warehouse.root)
+    assert_same(QUERIES[name](spark, folder, warehouse.root, bounds=()), stated(name, odd_folder))
+
+
 def test_a_load_adds_to_its_route_months_once_and_leaves_the_others_alone(spark, warehouse):
     def merge(batch_no, *flights):
-        increments.merge_route_months(warehouse, models(spark, flights).star(), batch_no)
+        increments.merge_route_months(warehouse, models(spark, flights).star(), numbered(batch_no), batch_no)
 
     merge(1, flight(1, arrdelay=10), flight(2, "2025-04-04"), flight(3, month=None))
     april = files_of(warehouse, "route_months", "flight_month=4")
@@ -70,14 +88,14 @@ def test_after_every_load_the_features_equal_a_full_rebuild(spark, warehouse):
     so_far = []
     for batch_no, load in enumerate(loads):
         so_far += load
-        increments.merge_features(warehouse, completed(spark, load), batch_no)
+        increments.merge_features(warehouse, completed(spark, load), numbered(batch_no))
         stored = increments.flight_features(warehouse)
         assert_same(stored, features.enrich(completed(spark, so_far)).select(stored.columns))
 
 
 def test_a_late_flight_updates_later_features_and_leaves_earlier_months_alone(spark, warehouse):
     def merge(batch_no, *flights):
-        increments.merge_features(warehouse, completed(spark, flights), batch_no)
+        increments.merge_features(warehouse, completed(spark, flights), numbered(batch_no))
 
     merge(1, flight(1, "2025-01-05", arrdelay=10), flight(3, "2025-06-05"))
     january = files_of(warehouse, "flight_features", "fl_month=2025-01-01")
@@ -90,3 +108,9 @@ def test_a_late_flight_updates_later_features_and_leaves_earlier_months_alone(sp
     stored = values(increments.flight_features(warehouse), "flight_id", "prev_flight_arr_delay", "route_90d_avg_delay")
     assert stored == [(1, None, None), (2, 10, 10), (3, 30, 20)]
     assert files_of(warehouse, "flight_features", "fl_month=2025-01-01") == january
+
+
+def test_a_late_flight_with_a_mistyped_year_comes_before_all_others(spark, warehouse):
+    increments.merge_features(warehouse, completed(spark, [flight(1)]), numbered(1))
+    increments.merge_features(warehouse, completed(spark, [flight(2, "0025-03-03", arrdelay=30)]), numbered(2))
+    assert values(increments.flight_features(warehouse), "flight_id", "prev_flight_arr_delay") == [(1, 30), (2, None)]

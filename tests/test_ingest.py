@@ -12,7 +12,7 @@ from blocktime.schemas import FLIGHT_RECORD
 from tests import brute_force
 from tests.compare import assert_same, input_rows, values
 from tests.conditions import stop_while_writing
-from tests.made_up import WEB_PAGE, archive, arrow_table, flight, frame, utc, zipped_flights
+from tests.made_up import WEB_PAGE, archive, arrow_table, deliver, flight, frame, utc, zipped_flights
 
 
 @pytest.fixture
@@ -78,3 +78,13 @@ def test_a_stopped_run_loses_and_doubles_nothing(warehouse, run):
     assert values(warehouse.read(BRONZE_FLIGHTS), "month") == [1]
     run("2025-03-31", *landed)
     assert values(warehouse.read(BRONZE_FLIGHTS), "month") == [1, 2, 2, 3, 3, 3]
+
+
+@pytest.mark.parametrize("taken", [[1, 2], [-(2**63), -5], [-(2**63), 1, 2, 2**63 - 1]])
+def test_new_records_get_numbers_that_adopted_flights_do_not_have(warehouse, run, tmp_path, taken):
+    folder = deliver(tmp_path / "inputs", flights_raw=[flight(number, "2025-01-03") for number in taken])
+    ingest.adopt_flights(warehouse, f"{folder}/{BRONZE_FLIGHTS}.parquet")
+    run("2025-02-28", archive(2, "2025-02", 2))
+    run("2025-03-31", archive(3, "2025-03", 2))
+    numbers = values(warehouse.read(BRONZE_FLIGHTS), "flight_id")
+    assert len(set(numbers)) == len(numbers) == len(taken) + 4

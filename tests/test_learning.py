@@ -48,6 +48,13 @@ def test_the_risk_model_ranks_later_flights_well_and_is_reused_once_stored(spark
     assert warehouse.table("delay_model").version() == 1
 
 
+def test_a_stored_model_is_not_used_on_dates_that_it_was_trained_on(spark, warehouse, tmp_path):
+    folder = deliver(tmp_path / "inputs", flights_raw=[flight(1, "2025-03-03"), flight(2, "2025-09-09")])
+    for since in (date(2026, 1, 1), date(2025, 6, 1), date(2025, 9, 1)):
+        predictions.predict_delay_15plus(spark, folder, warehouse.root, since)
+    assert set(values(warehouse.read("delay_model"), "trained_before")) == {date(2025, 6, 1)}
+
+
 def test_predicted_minutes_beat_the_mean_of_earlier_flights(spark, sample_folder):
     scored = predictions.predict_arrival_minutes(spark, sample_folder).toArrow().to_pandas().dropna(subset="arr_delay")
     usual = earlier_and_later(sample_folder)[0].arr_delay.mean()
@@ -130,6 +137,14 @@ def test_airports_that_run_late_at_the_same_time_of_day_share_a_cluster(spark):
     assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
 
 
+def test_four_clusters_account_for_much_of_how_the_sample_airports_differ(spark, sample_folder):
+    clustered = predictions.cluster_airport_congestion(spark, sample_folder).toArrow().to_pandas()
+    shares = clustered[list(airports.BANDS)]
+    centers = shares.groupby(clustered.cluster_id).transform("mean")
+    assert set(clustered.cluster_id) == {0, 1, 2, 3}
+    assert np.square(shares - centers).sum().sum() <= 0.65 * np.square(shares - shares.mean()).sum().sum()
+
+
 def test_a_part_of_the_day_without_flights_takes_the_airports_overall_share(spark, tmp_path):
     busy = [flight(number, crsdeptime=800 + 1200 * (number < 25), depdelay=15 * (number < 25)) for number in range(100)]
     folder = deliver(tmp_path, flights_raw=[*busy, *(flight(100 + number, origin="QXS") for number in range(99))])

@@ -8,7 +8,7 @@ import pytest
 
 from blocktime.queries import catalog, reports, sql
 from tests.compare import assert_same, stated
-from tests.conditions import session_with
+from tests.conditions import lose_executors, session_with
 
 QUERIES = catalog()
 STATED = sorted(QUERIES.keys() & sql.names())
@@ -31,11 +31,19 @@ FROM_STORED_MODELS = [
     *(name for name in STATED if QUERIES[name].__module__ == reports.__name__),
     "aircraft_timeline_utc",
     "as_of_coverage",
+    "build_fact_as_of",
+    "cascade_effect",
     "failing_fact_rows",
     "feature_label_strength",
+    "ml_training_features",
     "quality_report",
     "reconcile_layers",
+    "route_trailing_delay",
+    "upsert_route_months",
+    "worst_cascades",
 ]
+# Queries that build on earlier results or on samples, which must outlive the executors that computed them.
+WITH_CUT_LINEAGE = ["airport_delay_influence", "delay_cascade_chains", "feature_label_strength", "fewest_legs_from_hub"]
 WITH_INSTANTS = ["aircraft_timeline_utc", "as_of_coverage", "dim_airports", "missing_months", "upsert_route_months"]
 
 
@@ -67,6 +75,14 @@ def test_slicing_and_salting_change_no_result(cramped_spark, odd_folder, name):
     assert_same(QUERIES[name](cramped_spark, odd_folder), stated(name, odd_folder))
 
 
+@pytest.mark.parametrize("name", WITH_CUT_LINEAGE)
+def test_losing_all_executors_changes_no_result(cramped_spark, odd_folder, name):
+    result = QUERIES[name](cramped_spark, odd_folder)
+    result.collect()
+    lose_executors(cramped_spark)
+    assert_same(result, stated(name, odd_folder))
+
+
 @pytest.mark.parametrize("name", WITH_INSTANTS)
 def test_session_time_zone_changes_no_result(spark, odd_folder, name):
     elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"})

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from blocktime.queries import catalog, streams
+from blocktime.queries import catalog, landing, streams
 from blocktime.sources.inputs import Inputs
 from blocktime.streaming import totals
 from tests import brute_force, odd_inputs
@@ -65,6 +65,12 @@ def test_a_stream_of_archives_resumes_without_losing_or_doubling_any(warehouse,
     assert len(set(record_numbers)) == len(record_numbers)
 
 
+def test_a_stream_takes_over_from_the_monthly_load_without_doubling_its_archives(spark, warehouse, odd_folder):
+    assert not landing.ingest_missing_months(spark, odd_folder, warehouse.root).isEmpty()
+    months = streams.stream_ingest_archives(spark, odd_folder, warehouse.root)
+    assert set(months.collect()) == months_by_hand(odd_inputs.archives())
+
+
 def test_every_landed_archive_is_streamed_into_bronze(spark, folder):
     months = streams.stream_ingest_archives(spark, folder)
     assert set(months.collect()) == months_by_hand(input_rows(folder, "flight_archives"))
