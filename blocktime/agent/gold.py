@@ -9,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.concurrency import time_limit
 from blocktime.plans.models import GOLD_TABLES
-from blocktime.session import STATEMENT_SECONDS, setting, time_limit
+from blocktime.session import STATEMENT_SECONDS, setting
 from blocktime.storage.warehouse import Warehouse
 
 MAX_ROWS = 100

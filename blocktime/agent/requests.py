@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 
 from blocktime.agent.gold import Gold
 from blocktime.agent.questions import LanguageModel, answer
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.frames import local_frame
 from blocktime.operators.joins import join_null_safe
 from blocktime.schemas import ddl
-from blocktime.session import run_concurrently
 from blocktime.storage.scratch import scratch_folder
 from blocktime.storage.table import Table
 from blocktime.storage.warehouse import Warehouse

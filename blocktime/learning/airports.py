@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.measures import DELAY_MINUTES
-from blocktime.session import run_concurrently
 from blocktime.storage.scratch import checkpoint
 
 # The parts of the day, by scheduled departure.

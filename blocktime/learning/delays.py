@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import map_concurrently
 from blocktime.functions.clock import date_literal
 from blocktime.functions.frames import local_frame, union_all
 from blocktime.learning.additive import BINOMIAL, GAUSSIAN, INPUT_COLUMNS, AdditiveModel
 from blocktime.operators.features import LABEL
 from blocktime.operators.separation import separation
-from blocktime.session import map_concurrently
 from blocktime.storage.scratch import materialize
 
 # The columns of the feature table that training and scoring read.

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import map_concurrently
 from blocktime.functions.clock import utc_midnight
 from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.operators.features import FEATURES, LABEL
 from blocktime.operators.joins import Lookup
 from blocktime.operators.star import ROLES, Dimensions, Star
-from blocktime.session import map_concurrently
 
 _IDENTITY = (
     "flight_id",

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import local_frame, union_all
 from blocktime.functions.measures import DELAY_MINUTES, measures
 from blocktime.operators.features import with_dep_hour
-from blocktime.session import run_concurrently
 from blocktime.storage.scratch import checkpoint
 
 # Spark re-plans a query after each of its shuffles, so a long chain of steps is cut into short ones.

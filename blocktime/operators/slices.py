@@ -24,8 +24,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.operators.joins import join_null_safe
-from blocktime.session import MIN_SLICE_ROWS, parallelism, run_concurrently, setting
+from blocktime.session import MIN_SLICE_ROWS, parallelism, setting
 from blocktime.storage.scratch import checkpoint
 
 _SLICES_PER_TASK = 16

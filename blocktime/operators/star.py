@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import map_concurrently
 from blocktime.functions.measures import finished_measures, merged_measures, partial_measures, summed_parts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.joins import Lookup
-from blocktime.session import map_concurrently
 from blocktime.storage.scratch import checkpoint
 
 # Gives the rows of either dimension.
@@ -140,7 +140,7 @@ class Star:
         return totals
 
     def condensed(self, by: Sequence[str], names: Sequence[str]) -> Star:
-        """The star with totals per carrier, route and ``by`` in place of its flights, so that summaries share a scan."""
+        """The star with totals per carrier, route and ``by`` in place of flights, so that summaries share a scan."""
         totals = self._totals([*by, *map(self._foreign_key, ROLES)], names)
         return replace(self, flights=checkpoint(totals), is_condensed=True)
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.operators.features import with_dep_hour
 from blocktime.operators.joins import Lookup
-from blocktime.session import run_concurrently
 
 CONGESTION_DAYS = 30
 HISTORY_DAYS = 90

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from blocktime.concurrency import map_concurrently, run_concurrently
 from blocktime.functions.frames import local_frame
 from blocktime.operators import audits, dimensions, facts, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
 from blocktime.operators.star import Dimensions
 from blocktime.plans.lookups import update_history
 from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models, StoredModels
-from blocktime.session import map_concurrently, run_concurrently
 from blocktime.storage.warehouse import Warehouse
 
 STORED_MODELS = (AIRPORTS.history_table, CARRIERS.history_table, FEATURE_TABLE, *GOLD_TABLES)

@@ -11,11 +11,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH, in_utc, utc_literal
 from blocktime.operators import audits
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import INPUT_TABLES
-from blocktime.session import run_concurrently
 from blocktime.sources import archives
 from blocktime.storage.folder import Folder
 from blocktime.storage.scratch import checkpoint
@@ -131,7 +131,7 @@ def report_unreadable(warehouse: Warehouse, inspected: DataFrame, at: datetime,
 
 def unpack_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Write the members of all sound archives as files, and list archives and members in ``landed_files``."""
-    unpacked = archives.inspect(landed, extract_to=unpacked_folder(warehouse))
+    unpacked = archives.unpack(landed, unpacked_folder(warehouse))
     return warehouse.store("landed_files", archives.landed_files(unpacked))
 
 

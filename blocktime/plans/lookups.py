@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.frames import local_frame
 from blocktime.operators import dimensions
 from blocktime.operators.dimensions import AIRPORTS, Dimension
 from blocktime.schemas import AIRPORT_RECORD, CARRIER_RECORD, ddl
-from blocktime.session import run_concurrently
 from blocktime.sources import downloads
 from blocktime.storage.scratch import checkpoint
 from blocktime.storage.warehouse import Warehouse

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from blocktime.concurrency import map_concurrently
 from blocktime.functions.clock import utc_literal
 from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.plans import build, ingest, lookups
 from blocktime.plans.models import Models
 from blocktime.plans.runs import Run
-from blocktime.session import map_concurrently
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
@@ -17,7 +18,6 @@ from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
 from blocktime.plans.models import BRONZE_TABLES, open_models
 from blocktime.plans.runs import Run
-from blocktime.session import run_concurrently
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 

@@ -51,8 +51,7 @@ def list_files(spark: SparkSession, folder: str, location: str | None = None) ->
     """Unpack the archives, then list what the landing folder really holds, with sizes from the file system."""
     warehouse = Warehouse(spark, location)
     ingest.unpack_archives(warehouse, _archives(spark, folder))
-    files = archives.list_files(spark, ingest.unpacked_folder(warehouse))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("size_bytes"))
+    return archives.unpacked_files(spark, ingest.unpacked_folder(warehouse))
 
 
 def scan_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

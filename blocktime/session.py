@@ -1,16 +1,10 @@
-"""Starting a session, reading the library's own settings, and submitting jobs side by side."""
+"""Starting a session, and reading the library's own settings from one."""
 
 from __future__ import annotations
 
-import threading
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A group of rows is never split into pieces smaller than this.
@@ -22,6 +16,8 @@ STATEMENT_SECONDS = "spark.blocktime.statementSeconds"
 
 _OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2, STATEMENT_SECONDS: 0}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,9 +29,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_JOBS_AT_ONCE = 8
-_CANCEL_EVERY_SECONDS = 0.5
-
 
 def build_session(app_name: str = "blocktime", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library gives the same results in any session that the caller brings."""
@@ -49,42 +42,15 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle can be spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark jobs side by side and return their results in order.
-
-    Every job runs to its end; the first failure is raised after that.
-    """
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
-
-
-def map_concurrently[Key, Result](
-    spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]
-) -> dict[Key, Result]:
-    """Run the same job for each distinct key, as :func:`run_concurrently` does, and return the results by key."""
-    distinct = list(dict.fromkeys(keys))
-    return dict(zip(distinct, run_concurrently(spark, *(partial(job, key) for key in distinct)), strict=True))
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
-def time_limit(spark: SparkSession, seconds: int) -> Iterator[None]:
-    """Cancel the Spark jobs of a block once it has run for so many seconds, which makes it raise. 0 is no limit."""
-    tag, finished = uuid.uuid4().hex, threading.Event()
-
-    def watch() -> None:
-        finished.wait(seconds or None)
-        # A query is a series of jobs, and one attempt could fall between two of them.
-        while not finished.wait(_CANCEL_EVERY_SECONDS):
-            spark.sparkContext.cancelJobsWithTag(tag)
-
-    spark.sparkContext.addJobTag(tag)
-    threading.Thread(target=watch, daemon=True).start()
+def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Give the session another number of shuffle partitions for the length of a block."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, number)
     try:
         yield
     finally:
-        finished.set()
-        spark.sparkContext.removeJobTag(tag)
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -45,13 +45,37 @@ def landed_in(spark: SparkSession, folder: str, streaming: bool = False) -> Data
 def inspect(payloads: DataFrame, id_column: str = "archive_id", extract_to: str | None = None) -> DataFrame:
     """Swap ``payload`` for its ``size_bytes``, its ``members`` and, unless it is a sound ZIP, its ``problem``.
 
-    With ``extract_to``, a folder that all executors share, the members are written there as well.
+    With ``extract_to``, a path that all executors have mounted, the members are written there as well.
     """
     sized = payloads.withColumn("size_bytes", payload_size())
     schema = StructType([*sized.drop("payload").schema, *from_arrow_schema(unzip.CONTENTS)])
     return sized.mapInArrow(partial(unzip.contents, id_column=id_column, extract_to=extract_to), schema)
 
 
+def unpack(archives: DataFrame, folder: str) -> DataFrame:
+    """Write the members that a folder lacks, and return the archives inspected. ``folder`` is a full URI.
+
+    On a mounted file system each member becomes a file, as the result is computed. Only Spark's own
+    writer reaches the others, such as HDFS. There a member becomes a subfolder with one text file in
+    it, which ends in a line feed even if the member did not.
+    """
+    if folder.startswith("file:"):
+        return inspect(archives, extract_to=folder.removeprefix("file:"))
+    blocks = archives.select("archive_id", "payload").mapInArrow(
+        partial(unzip.member_blocks, id_column="archive_id"), from_arrow_schema(unzip.MEMBER_BLOCKS)
+    )
+    lacking = blocks.join(unpacked_files(archives.sparkSession, folder), "file_name", "left_anti")
+    in_order = lacking.repartition("file_name").sortWithinPartitions("file_name", "block_no")
+    in_order.select("file_name", F.col("block").cast("string")).write.save(folder, "text", "append", "file_name")
+    return inspect(archives)
+
+
+def unpacked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``size_bytes`` of each non-empty member that :func:`unpack` has written to a folder."""
+    name = F.regexp_extract("path", "([^/=]+)(/part-[^/]*)?$", 1)
+    return list_files(spark, folder).select(name.alias("file_name"), F.col("length").alias("size_bytes"))
+
+
 def has_csv() -> Column:
     """Whether an inspected payload has a CSV member."""
     return F.exists("members.file_name", lambda name: name.endswith(".csv"))

@@ -15,13 +15,16 @@ from blocktime.operators.joins import Lookup
 from blocktime.schemas import FLIGHT_RECORD
 from blocktime.sources import csv_lines
 
+# A CSV file, or a part of a folder that Spark has written under such a name.
+_CSV_PATH = r"\.csv(/part-[^/]*)?$"
+
 
 def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The typed records of the flight files under some paths or patterns, each with its ``file_path``.
 
     Lines carry no number here, so every line that equals its file's header is taken for a header.
     """
-    files = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = spark.read.text(list(paths), recursiveFileLookup=True).where(F.col("_metadata.file_path").rlike(_CSV_PATH))
     lines = files.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
     headers = (
         lines.where("file_block_start = 0")

@@ -1,6 +1,6 @@
 """Opening ZIP payloads, which Spark has no function for, inside ``mapInArrow``.
 
-Both functions take batches with an id column and a ``payload``. The module imports nothing else from
+The functions take batches with an id column and a ``payload``. The module imports nothing else from
 this package, so it can be sent along with a job to executors where the package is not installed.
 """
 
@@ -15,10 +15,10 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from pathlib import Path
+from typing import IO, Any
 
 import pyarrow as pa
-import pyarrow.fs
 
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
@@ -41,6 +41,7 @@ _DAMAGE = (
 _MEMBER = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64()})
 CONTENTS = pa.schema({"problem": pa.string(), "members": pa.list_(_MEMBER)})
 BLOCKS = pa.schema({"payload_id": pa.int64(), "block_no": pa.int32(), "header": pa.string(), "block": pa.binary()})
+MEMBER_BLOCKS = pa.schema({"file_name": pa.string(), "block_no": pa.int32(), "block": pa.binary()})
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -64,18 +65,24 @@ def _files(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
     return [member for member in archive.infolist() if not member.is_dir()] if archive else []
 
 
-def _extract(archive: zipfile.ZipFile, payload_id: int, folder: str) -> None:
-    """Write an archive's files under harmless names that start with its id. A repeat writes the same files."""
-    # Hadoop leaves paths unescaped, and has its own names for the S3 scheme.
-    files, root = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
-    path = f"{root}/{payload_id % _SUBFOLDERS:02d}"
-    files.create_dir(path)
+def _named_files(archive: zipfile.ZipFile | None, payload_id: int) -> Iterator[tuple[str, IO[bytes]]]:
+    """Each file opened in turn, under a harmless name that starts with its archive's id and that no other has."""
     for number, member in enumerate(_files(archive), 1):
         name = re.sub(r"[^\w.-]", "_", member.filename, flags=re.ASCII)[-200:]
-        draft = f"{path}/_{uuid.uuid4().hex}"
-        with archive.open(member) as content, files.open_output_stream(draft, compression=None) as output:
-            shutil.copyfileobj(content, output, BLOCK_BYTES)
-        files.move(draft, f"{path}/{payload_id}-{number}-{name}")
+        with archive.open(member) as content:
+            yield f"{payload_id}-{number}-{name}", content
+
+
+def _extract(archive: zipfile.ZipFile, payload_id: int, folder: str) -> None:
+    """Write an archive's files to a mounted folder. Each appears whole, and a repeat skips those that have."""
+    subfolder = Path(folder, f"{payload_id % _SUBFOLDERS:02d}")
+    subfolder.mkdir(exist_ok=True)
+    for name, content in _named_files(archive, payload_id):
+        draft, final = subfolder / f"_{uuid.uuid4().hex}", subfolder / name
+        if not final.exists():
+            with draft.open("wb") as output:
+                shutil.copyfileobj(content, output, BLOCK_BYTES)
+            draft.rename(final)
 
 
 def contents(batches: Batches, id_column: str, extract_to: str | None = None) -> Iterator[pa.RecordBatch]:
@@ -91,24 +98,50 @@ def contents(batches: Batches, id_column: str, extract_to: str | None = None) ->
         yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
 
 
-def _blocks_of(archive: zipfile.ZipFile | None, has_header: bool) -> Iterator[tuple[str, bytes]]:
+def csv_blocks(batches: Batches, id_column: str, has_header: bool) -> Iterator[pa.RecordBatch]:
+    """The CSV members of the sound payloads in blocks of whole lines, so no member is ever held in full."""
+    for batch in batches:
+        rows = (
+            {"payload_id": payload_id, "block_no": block_no, "header": header, "block": block}
+            for payload_id, archive, _ in _opened(batch, id_column)
+            for block_no, (header, block) in enumerate(_headed_blocks(archive, has_header))
+        )
+        yield from _in_batches(rows, BLOCKS)
+
+
+def member_blocks(batches: Batches, id_column: str) -> Iterator[pa.RecordBatch]:
+    """All members of the sound payloads in blocks of whole lines, each without its last line feed."""
+    for batch in batches:
+        rows = (
+            {"file_name": name, "block_no": block_no, "block": block.removesuffix(b"\n")}
+            for payload_id, archive, _ in _opened(batch, id_column)
+            for name, content in _named_files(archive, payload_id)
+            for block_no, block in enumerate(_blocks(content))
+        )
+        yield from _in_batches(rows, MEMBER_BLOCKS)
+
+
+def _headed_blocks(archive: zipfile.ZipFile | None, has_header: bool) -> Iterator[tuple[str, bytes]]:
     for member in _files(archive):
         if member.filename.endswith(".csv"):
             with archive.open(member) as content:
                 header = content.readline().decode(errors="replace").rstrip("\r\n") if has_header else ""
-                while block := content.read(BLOCK_BYTES):
-                    yield header, block + content.readline()
+                for block in _blocks(content):
+                    yield header, block
 
 
-def csv_blocks(batches: Batches, id_column: str, has_header: bool) -> Iterator[pa.RecordBatch]:
-    """The CSV members of the sound payloads in blocks of whole lines, so no member is ever held in full."""
-    rows, size = [], 0
-    for batch in batches:
-        for payload_id, archive, _ in _opened(batch, id_column):
-            for block_no, (header, block) in enumerate(_blocks_of(archive, has_header)):
-                rows.append({"payload_id": payload_id, "block_no": block_no, "header": header, "block": block})
-                size += len(header) + len(block)
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, BLOCKS)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, BLOCKS)
+def _blocks(content: IO[bytes]) -> Iterator[bytes]:
+    while block := content.read(BLOCK_BYTES):
+        yield block + content.readline()
+
+
+def _in_batches(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of a bounded number of bytes."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += len(row.get("header", "")) + len(row["block"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(gathered, schema)
+            gathered, size = [], 0
+    yield pa.RecordBatch.from_pylist(gathered, schema)

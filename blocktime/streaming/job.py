@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blocktime.session import shuffle_partitions
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 
@@ -18,6 +19,9 @@ class StreamJob:
 
     After a stop Spark replays the last micro-batch under its old number. ``write`` hands that number
     on to every table, which ignores a batch that it has, so no row is lost or doubled.
+
+    A stream with state opens and commits one store per shuffle partition in every batch. If it has
+    few keys, ``state_partitions`` keeps it from taking the number that suits the batch jobs.
     """
 
     warehouse: Warehouse
@@ -25,17 +29,22 @@ class StreamJob:
     rows: DataFrame
     write: Callable[[DataFrame, Batch], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped. It ends once it has caught up, unless it runs ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
             .foreachBatch(lambda rows, number: self.write(rows, Batch(self.name, number)))
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        with shuffle_partitions(self.rows.sparkSession, self.state_partitions):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then return."""

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH, month_flown
 from blocktime.functions.measures import SEVERE_MINUTES
 from blocktime.operators import staging
@@ -17,7 +18,6 @@ from blocktime.operators.quality import FACT_CHECKS
 from blocktime.operators.staging import FLIGHT_KEY
 from blocktime.operators.star import CARRIER, ORIGIN, Dimensions, Star
 from blocktime.plans import ingest
-from blocktime.session import run_concurrently
 from blocktime.sources import archives
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse

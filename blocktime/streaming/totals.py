@@ -27,6 +27,8 @@ _CARRIER_MONTH = ("carrier_code", *MONTH)
 _ORIGIN_HOUR = ("origin", "fl_date", "dep_hour")
 _DEPARTURES = ("total_flights", "avg_dep_delay")
 _ARRIVALS = ("total_flights", "avg_arr_delay")
+# Each scan task hands on at most one row per carrier and month, so few stores serve any number of flights.
+_CARRIER_STATE_PARTITIONS = 4
 
 
 def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
@@ -47,7 +49,7 @@ def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -
         warehouse.table("carrier_months").merge(named, newest, batch)
 
     months = _completed(raw).groupBy(*_CARRIER_MONTH).agg(*measures(*PUNCTUALITY))
-    return StreamJob(warehouse, "carrier_monthly", months, write, output_mode="update")
+    return StreamJob(warehouse, "carrier_monthly", months, write, "update", _CARRIER_STATE_PARTITIONS)
 
 
 def origin_hour_density(warehouse: Warehouse, raw: DataFrame) -> StreamJob:

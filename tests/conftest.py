@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # A file system that, like HDFS, only Spark can reach.
+        "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": tmp_path_factory.mktemp("remote").as_uri(),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("blocktime-tests", settings)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from blocktime.functions.frames import local_frame
 from blocktime.functions.payloads import payload_kind
@@ -12,8 +16,9 @@ from blocktime.operators.dimensions import AIRPORTS, DIMENSIONS
 from blocktime.plans import ingest, lookups
 from blocktime.queries import landing
 from blocktime.schemas import FLIGHT_RECORD
-from blocktime.sources import archives, unzip
+from blocktime.sources import archives, csv_batches, unzip
 from blocktime.sources.inputs import Inputs
+from blocktime.storage.warehouse import Warehouse
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, input_rows, values
 from tests.made_up import archive, arrow_table, frame, zipped
@@ -56,6 +61,22 @@ def test_members_neither_overwrite_each_other_nor_leave_the_folder(spark, wareho
     assert all(path.is_relative_to(Path(warehouse.root, "landing", "unzipped")) for path in written)
 
 
+def test_members_are_written_once_to_a_file_system_that_is_not_mounted(spark, odd_folder):
+    location, landed = "viewfs://cluster/data/unpacked", input_rows(odd_folder, "flight_archives")
+    names = values(landing.list_files(spark, odd_folder, location), "file_name")
+    assert names == values(landing.list_files(spark, odd_folder), "file_name")
+    expected = arrow_table(FLIGHT_RECORD, brute_force.archive_records(landed))
+    assert_same(landing.scan_csv(spark, odd_folder, location), expected)
+
+
+def test_a_member_of_many_blocks_keeps_its_bytes_on_a_file_system_that_is_not_mounted(spark):
+    content = random.Random(2).randbytes(3 * unzip.BLOCK_BYTES) + b"\n"
+    remote = Warehouse(spark, "viewfs://cluster/data/large")
+    ingest.unpack_archives(remote, frame(spark, "flight_archives", [archive(1, "2025-03", zipped({"a.bin": content}))]))
+    written = spark.read.load(ingest.unpacked_folder(remote), "binaryFile")
+    assert values(written, "content") == [content]
+
+
 def test_a_large_member_is_shared_out_in_blocks_without_losing_a_line(spark):
     numbers = range(3 * unzip.BLOCK_BYTES // 100)
     text = "Remark,Year\r\n" + "".join(f"{'é' * 47},{number}\r\n" for number in numbers)
@@ -64,6 +85,12 @@ def test_a_large_member_is_shared_out_in_blocks_without_losing_a_line(spark):
     assert values(archives.flight_records(landed), "year") == list(numbers)
 
 
+def test_the_code_that_tasks_run_loads_where_this_package_is_not_installed():
+    shipped = cloudpickle.dumps([unzip.contents, unzip.csv_blocks, csv_batches.records, csv_batches.type_counts])
+    loader = "import pickle, sys; sys.modules['blocktime'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=shipped, check=True)
+
+
 def test_a_payload_is_judged_by_its_first_bytes(spark):
     kinds = {
         b"PK but broken": "zip",

@@ -8,8 +8,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from blocktime.concurrency import run_concurrently
 from blocktime.functions.frames import local_frame
-from blocktime.session import run_concurrently
 from blocktime.storage import scratch
 from blocktime.storage.folder import Folder
 from blocktime.storage.table import Batch, Table

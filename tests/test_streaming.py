@@ -12,7 +12,7 @@ from blocktime.sources.inputs import Inputs
 from blocktime.streaming import totals
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, input_rows, stated, values
-from tests.conditions import stop_while_writing
+from tests.conditions import session_with, stop_while_writing
 from tests.made_up import deliver, flight
 
 QUERIES = catalog()
@@ -82,3 +82,10 @@ def test_a_late_record_never_replaces_an_aircrafts_last_leg(spark, warehouse, tm
     totals.aircraft_state(warehouse, Inputs(spark, folder).stream("flights_raw", files_per_batch=1)).catch_up()
     assert warehouse.table("aircraft_state").version() == 3
     assert values(totals.last_legs(warehouse), "legs", "last_flight_id", "prev_flight_arr_delay") == [(3, 0, 20)]
+
+
+def test_the_carrier_stream_keeps_few_state_stores_in_a_session_with_many_partitions(spark, odd_folder, tmp_path):
+    wide = session_with(spark, {"spark.sql.shuffle.partitions": 500})
+    streams.stream_carrier_monthly(wide, odd_folder, str(tmp_path))
+    assert len(list(tmp_path.glob("streams/carrier_monthly/state/0/[0-9]*"))) == 4
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "500"
