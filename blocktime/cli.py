@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 from typing import Any
 
 from blocktime.agent import questions
@@ -76,7 +77,7 @@ def _sql(options: argparse.Namespace) -> bool:
 
 def _ask(options: argparse.Namespace) -> bool:
     """Answer a question about the gold tables, and show the statement behind the answer."""
-    answer = questions.answer(Gold(Warehouse(build_session(), options.warehouse)), options.question)
+    answer = questions.answer(Gold(Warehouse(build_session(), options.warehouse)), options.question, options.model)
     print(answer.summary)
     if answer.statement:
         print(answer.statement)
@@ -163,8 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True, help="the folder that archives land in")
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
 
+    ask = command("ask", _ask)
+    ask.add_argument("question")
+    ask.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="a function from prompt to reply")
+
     command("sql", _sql).add_argument("statement")
-    command("ask", _ask).add_argument("question")
     command("unused", _unused)
     command("list", _list, needs_warehouse=False)
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, parallelism, setting
+from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, parallelism, setting, shuffle_partitions
 from blocktime.storage.scratch import checkpoint
 
 # Salting aims at this many pieces per task, so that hashing them evens out the tasks.
@@ -35,11 +35,12 @@ class Lookup:
 
     Within ``spark.blocktime.maxBroadcastBytes`` it is broadcast, so the other side is not shuffled.
     Beyond that the join shuffles, and each frequent key is salted to spread its rows over many tasks.
+    As long as one task's share of the table is within that size, it is hashed and no side is sorted.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    size_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -48,7 +49,7 @@ class Lookup:
         texts = [name for name, kind in table.dtypes if kind == "string"]
         row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
         [[size]] = table.agg(F.sum(row_bytes)).collect()
-        return cls(table, tuple(keys), (size or 0) <= setting(table.sparkSession, MAX_BROADCAST_BYTES))
+        return cls(table, tuple(keys), size or 0)
 
     def select(self, new_names: Mapping[str, str]) -> Lookup:
         """The lookup with only these columns, which include its keys, under their new names."""
@@ -63,7 +64,9 @@ class Lookup:
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows the
         matches further. ``salt_by`` is a column of ``rows`` that varies within a key.
         """
-        if self.fits_broadcast:
+        spark = self.table.sparkSession
+        max_bytes = setting(spark, MAX_BROADCAST_BYTES)
+        if self.size_bytes <= max_bytes:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how, condition)
 
         frequent = F.broadcast(_frequent_keys(rows, self.keys))
@@ -74,7 +77,8 @@ class Lookup:
 
         dealt = salted(rows, F.pmod(F.xxhash64(salt_by), pieces))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return join_null_safe(dealt, copied.hint("merge"), (*self.keys, "_salt"), how, condition).drop("_salt")
+        strategy = "shuffle_hash" if self.size_bytes <= max_bytes * shuffle_partitions(spark) else "merge"
+        return join_null_safe(dealt, copied.hint(strategy), (*self.keys, "_salt"), how, condition).drop("_salt")
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,15 +40,20 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_OWN_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle can be spread over."""
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+def other_shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
     """Give the session another number of shuffle partitions for the length of a block."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    usual = shuffle_partitions(spark)
     spark.conf.set(_SHUFFLE_PARTITIONS, number)
     try:
         yield

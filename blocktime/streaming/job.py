@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blocktime.session import shuffle_partitions
+from blocktime.session import other_shuffle_partitions
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ class StreamJob:
         if self.state_partitions is None:
             return writer.start()
         # A query copies the session's settings as it starts.
-        with shuffle_partitions(self.rows.sparkSession, self.state_partitions):
+        with other_shuffle_partitions(self.rows.sparkSession, self.state_partitions):
             return writer.start()
 
     def catch_up(self) -> None:

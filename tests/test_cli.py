@@ -25,6 +25,11 @@ def landing(tmp_path):
     return folder
 
 
+def made_up_model(prompt):
+    """Stands in for a language model: it writes one fixed statement, and repeats whatever else it is told."""
+    return "SELECT city FROM dim_airports" if prompt.startswith("Tables:") else prompt
+
+
 def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landing, capsys):
     def run(*arguments):
         return main([*map(str, arguments), "--warehouse", warehouse.root]), capsys.readouterr().out
@@ -41,6 +46,7 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
 
     status, printed = run("ask", "In March, which airline had the most delays?")
     assert (status, printed.splitlines()[0]) == (0, "The result is carrier_name Quillavo Airways, delayed_flights 1.")
+    assert "Kelquo" in run("ask", "Where is the hub?", "--model", f"{__name__}:made_up_model")[1]
     assert "Kelquo" in run("sql", "SELECT city FROM dim_airports")[1]
     assert "Quillavo Airways" in run_query("stage_carriers")
     assert "archive_id" in run_query("review_bronze_tables")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,15 +70,16 @@ def labels(spark, length):
     return local_frame(spark, [(key, "x" * length) for key in ("hot", None, "7", "unused")], "key string, label string")
 
 
-def test_a_lookup_is_broadcast_only_if_its_bytes_fit(skewed):
-    short, long = (Lookup.of(labels(skewed.sparkSession, length).limit(1), ["key"]) for length in (1, 100))
-    assert "SortMergeJoin" not in physical_plan(short.attach(skewed, salt_by="id"))
-    assert "SortMergeJoin" in physical_plan(long.attach(skewed, salt_by="id"))
+@pytest.mark.parametrize(("length", "join"), [(1, "BroadcastHash"), (100, "ShuffledHash"), (1_000, "SortMerge")])
+def test_a_lookup_is_broadcast_or_hashed_only_if_its_bytes_fit(skewed, length, join):
+    lookup = Lookup.of(labels(skewed.sparkSession, length).limit(1), ["key"])
+    assert re.search(r"(\w+)Join", physical_plan(lookup.attach(skewed, salt_by="id")))[1] == join
 
 
+@pytest.mark.parametrize("length", [100, 1_000])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(skewed, how):
-    table = labels(skewed.sparkSession, 100)
+def test_a_salted_join_equals_a_plain_one(skewed, how, length):
+    table = labels(skewed.sparkSession, length)
     salted = Lookup.of(table, ["key"]).attach(skewed, how, salt_by="id")
     assert_same(salted, join_null_safe(skewed, table, ["key"], how))
 
