@@ -40,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0 if options.command(options) else 1
     except UsageError as error:
         parser.error(str(error))
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return 1
 
 
 def _load_list(options: argparse.Namespace) -> bool:

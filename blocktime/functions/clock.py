@@ -12,6 +12,9 @@ MONTH = ("flight_year", "flight_month")
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 _SECONDS_PER_DAY = 86_400
+_MICROS_PER_MINUTE = 60e6
+# A cast alone would also take padding, NaN or a type suffix.
+_DECIMAL_HOURS = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def hour_of(hhmm: str) -> Column:
@@ -34,6 +37,22 @@ def utc_midnight(day: str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
 
 
+def hours_from_utc(zone: str) -> Column:
+    """An airport's listed time zone as a number of hours; null unless it is a plain decimal number."""
+    return F.when(F.col(zone).rlike(_DECIMAL_HOURS), F.col(zone).try_cast("double"))
+
+
+def local_instant(day: str, minutes: Column, zone_hours: Column) -> Column:
+    """The instant some minutes after a date's local midnight. Daylight saving is ignored."""
+    micros = F.unix_micros(utc_midnight(day)) + F.rint((minutes - zone_hours * 60) * _MICROS_PER_MINUTE)
+    return F.timestamp_micros(micros.try_cast("bigint"))
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """The minutes from one instant to another, negative if that one is earlier."""
+    return (F.unix_micros(end).cast("double") - F.unix_micros(start)) / _MICROS_PER_MINUTE
+
+
 def utc_clock(instant: str) -> Column:
     """What a clock in UTC shows at an instant, to the second and without a zone."""
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -1,8 +1,10 @@
-"""Window frames, and a trailing mean whose cost does not grow with its length."""
+"""Window frames, and trailing aggregates that cost less than a sliding frame of their length."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Doubles add whole numbers without error up to 2**53, which leaves room for 2**33 rows of this size.
@@ -39,3 +41,14 @@ def mean_of_preceding(column: str, window: WindowSpec, rows: int, exact_sums: bo
     total = F.sum(column).over(through_frame) - F.coalesce(F.sum(column).over(before_frame), F.lit(0))
     count = F.count(column).over(through_frame) - F.count(column).over(before_frame)
     return F.try_divide(total, count)
+
+
+def with_max_of_preceding(rows: DataFrame, name: str, column: str, window: WindowSpec, length: int) -> DataFrame:
+    """Add the highest value of a column over the ``length`` rows before the current one.
+
+    The frame is covered by short, overlapping ones, so each row takes about the square root of the steps.
+    """
+    short = math.isqrt(length)
+    offsets = [*range(1, length - short + 1, short), length - short + 1]
+    highest = F.array_max(F.array(*(F.lag(name, offset).over(window) for offset in offsets)))
+    return rows.withColumn(name, F.max(column).over(window.rowsBetween(1 - short, 0))).withColumn(name, highest)

@@ -70,7 +70,7 @@ class Category:
 
 Term = Curve | Category
 
-# Only what is known before departure: the calendar, the schedule, the codes and the look-back features.
+# The calendar, the schedule, the codes and the look-back features, but nothing of a flight's own outcome.
 CURVES = (
     Curve("prev_flight_arr_delay", (10, 40, 70, 120)),
     Curve("origin_hourly_avg_delay_30d", (-5, 20)),

@@ -1,4 +1,4 @@
-"""Predicting whether and by how much a flight arrives late, from what is known before it leaves."""
+"""Predicting whether and by how much a flight arrives late, from its schedule and the flights before it."""
 
 from __future__ import annotations
 

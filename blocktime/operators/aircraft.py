@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import minutes_after_midnight, utc_midnight
+from blocktime.functions.clock import hours_from_utc, local_instant, minutes_after_midnight, minutes_between
 from blocktime.functions.measures import DELAY_MINUTES, PUNCTUALITY, SEVERE_MINUTES, is_delayed, measures
 from blocktime.functions.windows import so_far, throughout
+from blocktime.operators.dimensions import AIRPORTS
 from blocktime.operators.features import AS_FLOWN, LABEL, PREVIOUS_LEG
 from blocktime.operators.slices import Ordering, Slices, plan_slices
 from blocktime.operators.staging import has_tail_number
-from blocktime.operators.star import ORIGIN, Star
+from blocktime.operators.star import Star
 from blocktime.storage.scratch import materialize
 
 _BY_DEPARTURE = Ordering(("tail_number",), ("departed_at", "flight_id"), 1)
-# A cast alone would also take padding, NaN or a type suffix.
-_DECIMAL_HOURS = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_MICROS_PER_MINUTE = 60e6
 
 
 def rotation(flights: DataFrame, tail_number: str, legs: int = 10) -> DataFrame:
@@ -56,12 +54,15 @@ def cascade_effect(flights: DataFrame) -> DataFrame:
 
 
 def timeline(star: Star) -> DataFrame:
-    """Each aircraft's legs in true time order, with the ground time since the leg before."""
-    legs = _legs_in_utc(star)
+    """Each aircraft's legs in true time order, with the ground time since the leg before.
+
+    Legs without a tail number, and those that cannot be placed in UTC, are left out.
+    """
+    timed = with_instants(star.where(has_tail_number())).dropna(subset=["departed_at", "arrived_at"])
+    legs = timed.select("flight_id", "tail_number", "origin", "dest", "departed_at", "arrived_at")
     [slices] = plan_slices(legs, _BY_DEPARTURE, row_count=star.flights.count())
     window = slices.window
     previous = {f"prev_{name}": F.lag(name).over(window) for name in ("flight_id", "arrived_at", "dest")}
-    on_the_ground = F.unix_micros("departed_at") - F.unix_micros("prev_arrived_at")
     continues = F.when(F.col("prev_flight_id").isNotNull(), F.col("prev_dest").eqNullSafe(F.col("origin")))
     return slices.with_columns(legs, previous).select(
         "flight_id",
@@ -69,39 +70,24 @@ def timeline(star: Star) -> DataFrame:
         "departed_at",
         "arrived_at",
         "prev_flight_id",
-        (on_the_ground / _MICROS_PER_MINUTE).alias("ground_minutes"),
+        minutes_between("prev_arrived_at", "departed_at").alias("ground_minutes"),
         continues.alias("connected"),
     )
 
 
-def _legs_in_utc(star: Star) -> DataFrame:
-    """The legs of named aircraft with the instants at which they left and arrived.
+def with_instants(star: Star) -> DataFrame:
+    """Staged flights with when they were due to leave, left and arrived: ``due_at``, ``departed_at``, ``arrived_at``.
 
-    Clock times wrap at midnight and are local, so a departure is rebuilt from the schedule, the delay
-    and the origin's offset from UTC. Daylight saving is ignored. A leg that lacks any of these is left out.
+    Clock times wrap at midnight and are local, so each instant is rebuilt from the schedule, the delay
+    and the origin's offset from UTC. It is null where one of these is unknown.
     """
-
-    def after_midnight(minutes: Column) -> Column:
-        micros = F.unix_micros(utc_midnight("fl_date")) + F.rint(minutes * _MICROS_PER_MINUTE)
-        return F.timestamp_micros(micros.try_cast("bigint"))
-
+    due = minutes_after_midnight("crs_dep_time")
+    departure = due + F.col("dep_delay")
+    minutes = {"due_at": due, "departed_at": departure, "arrived_at": departure + F.col("actual_elapsed_time")}
+    zones = star.dimensions(AIRPORTS).withColumn("timezone", hours_from_utc("timezone"))
+    zoned = star.with_dimension(AIRPORTS, zones).described("origin_timezone")
     zone = F.col("origin_timezone")
-    departure = minutes_after_midnight("crs_dep_time") + F.col("dep_delay") - zone.try_cast("double") * 60
-    return (
-        star.where(has_tail_number())
-        .matched(ORIGIN)
-        .described("origin_timezone")
-        .where(zone.rlike(_DECIMAL_HOURS))
-        .dropna(subset=["crs_dep_time", "dep_delay", "actual_elapsed_time"])
-        .select(
-            "flight_id",
-            "tail_number",
-            "origin",
-            "dest",
-            after_midnight(departure).alias("departed_at"),
-            after_midnight(departure + F.col("actual_elapsed_time")).alias("arrived_at"),
-        )
-    )
+    return zoned.withColumns({name: local_instant("fl_date", after, zone) for name, after in minutes.items()})
 
 
 def delay_chains(flights: DataFrame) -> DataFrame:

@@ -33,3 +33,18 @@ def latest_records(records: DataFrame) -> DataFrame:
         .withColumn("record_count", F.coalesce("_all_records", "record_count"))
         .drop("_rows", "_winner", "_all_records")
     )
+
+
+def corrected_columns(staged: DataFrame) -> DataFrame:
+    """The columns in which the records of one flight can differ, and for how many repeated flights each does."""
+    repeated = staged.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count")
+    records = Lookup.of(repeated, FLIGHT_KEY).attach(staged, "left_semi")
+    columns = staged.drop("flight_id", *FLIGHT_KEY).columns
+    differ = [F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in columns]
+    flights = records.groupBy(*FLIGHT_KEY).agg(F.array(*differ).alias("differ"))
+    return (
+        flights.select(F.posexplode("differ").alias("place", "differs"))
+        .groupBy(F.get(F.lit(columns), "place").alias("column_name"))
+        .agg(F.count("*").alias("repeated_flights"), F.count_if("differs").alias("corrected_flights"))
+        .where("corrected_flights > 0")
+    )

@@ -1,4 +1,4 @@
-"""The feature table: what was known about a flight's aircraft, airport, carrier and route before it.
+"""The feature table: how a flight's aircraft, airport, carrier and route did on the flights before it.
 
 Despite the ``30d`` and ``90d`` in their established names, the three means cover a number of
 preceding *flights*. :mod:`blocktime.operators.trailing_days` has their counterparts over calendar days.

@@ -95,12 +95,12 @@ class Star:
         star = self.where(F.col("flight_month").isin(*months)) if months else self
         if not carrier_names:
             return star
+        named = self.dimensions(CARRIERS).where(F.col("carrier_name").isin(*carrier_names))
+        return star.with_dimension(CARRIERS, named).matched(CARRIER)
 
-        def narrowed(dimension: Dimension) -> DataFrame:
-            rows = self.dimensions(dimension)
-            return rows.where(F.col("carrier_name").isin(*carrier_names)) if dimension is CARRIERS else rows
-
-        return replace(star, dimensions=narrowed).matched(CARRIER)
+    def with_dimension(self, changed: Dimension, rows: DataFrame) -> Star:
+        """The same flights, with other rows for one of the dimensions."""
+        return replace(self, dimensions=lambda dimension: rows if dimension is changed else self.dimensions(dimension))
 
     def described(self, *attributes: str) -> DataFrame:
         """The flights with some attributes of their roles, which replace own columns of the same name."""

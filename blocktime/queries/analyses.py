@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import aircraft, features, network, profiles, separation
+from blocktime.operators import aircraft, features, leakage, network, profiles, separation
 from blocktime.plans.models import open_models
 from blocktime.queries.reports import MAIN_HUB
 
@@ -90,3 +90,9 @@ def adjusted_carrier_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def feature_label_strength(spark: SparkSession, folder: str) -> DataFrame:
     """How well each of the seven features alone tells delayed flights from punctual ones."""
     return separation.feature_strength(open_models(spark, folder).enriched(*features.FEATURES, features.LABEL))
+
+
+def feature_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each look-back feature uses a delay that was not yet known when its flight was due to leave."""
+    models = open_models(spark, folder)
+    return leakage.feature_leakage(models.star(models.completed()))

@@ -13,7 +13,7 @@ from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
-from blocktime.operators import audits, coverage, dimensions, quality
+from blocktime.operators import audits, corrections, coverage, dimensions, plausibility, quality
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
 from blocktime.plans.models import BRONZE_TABLES, open_models
@@ -79,6 +79,21 @@ def monthly_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.monthly_counts(_raw(spark, folder))
 
 
+def thin_days(spark: SparkSession, folder: str, min_share: float = 0.5) -> DataFrame:
+    """The days with far fewer of a carrier's records than usual, which a count per month would hide."""
+    return plausibility.thin_days(open_models(spark, folder).staged(), min_share)
+
+
+def record_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many flights have dates, clock times, delays or causes that contradict each other."""
+    return plausibility.record_consistency(open_models(spark, folder).completed())
+
+
+def corrected_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """What the publisher changes when it sends a flight again, and how often."""
+    return corrections.corrected_columns(open_models(spark, folder).staged())
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights the feature table has, and how many of them are labelled delayed."""
     counts = open_models(spark, folder).completed().agg(*measures("total_flights", "delayed_flights"))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocktime.functions.frames import local_frame
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS

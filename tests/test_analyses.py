@@ -10,7 +10,7 @@ from statistics import correlation, fmean
 import pytest
 
 from blocktime.functions.frames import local_frame
-from blocktime.operators import aircraft, network
+from blocktime.operators import aircraft, leakage, network
 from blocktime.operators.features import LABEL
 from blocktime.operators.profiles import PERCENTILES
 from blocktime.operators.separation import separation
@@ -77,6 +77,18 @@ def test_the_timeline_orders_legs_across_midnight_and_time_zones(spark):
     ]
 
 
+def test_a_feature_leaks_while_the_flight_before_is_still_in_the_air(spark):
+    times = [800, 845, 2000]
+    flights = [flight(number, crsdeptime=time, deptime=time) for number, time in enumerate(times)]
+    leaks = leakage.feature_leakage(models(spark, flights).star())
+    assert values(leaks, *leaks.columns) == [
+        ("carrier_90d_avg_delay", 2, 1, 15),
+        ("origin_hourly_avg_delay_30d", 1, 0, None),
+        ("prev_flight_arr_delay", 2, 1, 15),
+        ("route_90d_avg_delay", 2, 1, 15),
+    ]
+
+
 def test_routes_are_followed_to_any_depth_but_not_backwards_or_across_months(spark):
     stops = ["QXH", *"ABCDEFG"]
     flights = [flight(0, origin=origin, dest=dest) for origin, dest in [*pairwise(stops), ("UP", "QXH"), ("G", "A")]]

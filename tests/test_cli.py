@@ -54,6 +54,11 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
     assert "bronze/airports_lookup" in run("unused")[1]
 
 
+def test_a_warehouse_that_was_never_built_is_reported_in_plain_words(warehouse, capsys):
+    assert main(["sql", "SELECT 1", "--warehouse", warehouse.root]) == 1
+    assert "No table has been written" in capsys.readouterr().err
+
+
 def test_watching_a_folder_loads_each_archive_once(warehouse, landing):
     arguments = ["watch", "--landing", str(landing), "--warehouse", warehouse.root]
     assert main(arguments) == 0

@@ -17,7 +17,9 @@ STATED = sorted(QUERIES.keys() & sql.names())
 SPLITTING = [
     "aircraft_timeline_utc",
     "build_fact_as_of",
+    "corrected_columns",
     "delay_cascade_chains",
+    "feature_leakage",
     "history_trailing_days",
     "origin_hour_density",
     "refresh_features_incrementally",
