@@ -13,10 +13,13 @@ are dropped afterwards. The rows are still shuffled only once::
 Cuts come from a sample but results do not depend on it. A slice starts at a sampled row, and its
 lead-in starts ``reach`` sampled rows earlier, so it always holds at least ``reach`` real rows. Cuts
 use the full sort key, so even copies of one flight, or one very busy minute, are split evenly.
+
+The slices of a group are dealt to the tasks in turn, which loads them more evenly than hashing would.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +32,9 @@ from blocktime.operators.joins import join_null_safe
 from blocktime.session import MIN_SLICE_ROWS, parallelism, setting
 from blocktime.storage.scratch import checkpoint
 
+# About as many flights as a task can sort without spilling.
+_ROWS_PER_TASK = 2_000_000
+_MAX_TASKS = 32_768
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 1_024
@@ -52,19 +58,21 @@ class Ordering:
 
 @dataclass(frozen=True)
 class Slices:
-    """How the groups of one ordering are cut. Without ``cuts`` every group is a single slice.
+    """How the groups of one ordering are cut, and how many ``tasks`` share them; Spark decides if that is None.
 
     ``cuts`` has one row per large group, with the array ``_cuts`` of at most ``most_cuts`` elements.
+    Without it every group is a single slice.
     """
 
     ordering: Ordering
+    tasks: int | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @property
     def partition(self) -> tuple[str, ...]:
-        """The columns that identify a slice among spread rows."""
-        return self.ordering.keys if self.cuts is None else (*self.ordering.keys, "_slice")
+        """The columns that identify a slice among spread rows. The number leads, as it sorts faster than text."""
+        return ("_slice", *self.ordering.keys)
 
     @property
     def window(self) -> WindowSpec:
@@ -76,26 +84,14 @@ class Slices:
         return self.gather(self.spread(rows).withColumns(dict(columns)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice in ``_slice``, and add the copies marked ``_lead_in``."""
-        if self.cuts is None:
-            return rows
-        position, slice_no = F.col("_position"), F.col("_slice")
-        placed = join_null_safe(rows, F.broadcast(self.cuts), self.ordering.keys).withColumns(
-            {"_position": F.struct(*self.ordering.order), "_slice": F.lit(0)}
-        )
-        # A binary search for the number of cuts at or before the row, one projection per bit.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = slice_no + 2**bit
-            is_reached = F.get("_cuts", further - 1)["first_row"] <= position
-            placed = placed.withColumn("_slice", F.when(is_reached, further).otherwise(slice_no))
+        """Number each row's slice in ``_slice``, add the copies marked ``_lead_in``, and deal the slices out.
 
-        leads_into_next = F.get("_cuts", slice_no)["lead_in"] <= position
-        copies = F.when(leads_into_next, F.lit([False, True])).otherwise(F.lit([False]))
-        return (
-            placed.withColumn("_lead_in", F.explode(copies))
-            .drop("_cuts", "_position")
-            .withColumn("_slice", slice_no + F.col("_lead_in").cast("int"))
-        )
+        A group's numbers are consecutive and start at its hash, so that groups begin at different tasks.
+        """
+        numbered = rows.withColumn("_slice", F.shiftright(F.hash(*self.ordering.keys), 1))
+        if self.cuts is not None:
+            numbered = self._split(numbered)
+        return numbered.repartitionById(self.tasks, "_slice") if self.tasks else numbered
 
     def without_lead_in(self, rows: DataFrame) -> DataFrame:
         """Drop the copies but keep the slice numbers, for further work within slices."""
@@ -103,12 +99,32 @@ class Slices:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Undo :meth:`spread`, keeping the columns computed in between."""
-        return rows if self.cuts is None else self.without_lead_in(rows).drop("_slice")
+        return self.without_lead_in(rows).drop("_slice")
 
     def first_rows(self) -> DataFrame:
         """Keys and order values of the rows at which a group is cut."""
         return self.cuts.select(*self.ordering.keys, F.inline("_cuts.first_row"))
 
+    def _split(self, numbered: DataFrame) -> DataFrame:
+        """Move each row on by one slice for every cut at or before it, and copy it if the next slice needs it."""
+        position, passed = F.col("_position"), F.col("_cuts_passed")
+        placed = join_null_safe(numbered, F.broadcast(self.cuts), self.ordering.keys).withColumns(
+            {"_position": F.struct(*self.ordering.order), "_cuts_passed": F.lit(0)}
+        )
+        # A binary search, one projection per bit.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = passed + 2**bit
+            is_reached = F.get("_cuts", further - 1)["first_row"] <= position
+            placed = placed.withColumn("_cuts_passed", F.when(is_reached, further).otherwise(passed))
+
+        leads_into_next = F.get("_cuts", passed)["lead_in"] <= position
+        copies = F.when(leads_into_next, F.lit([False, True])).otherwise(F.lit([False]))
+        return (
+            placed.withColumn("_lead_in", F.explode(copies))
+            .withColumn("_slice", F.col("_slice") + passed + F.col("_lead_in").cast("int"))
+            .drop("_cuts", "_cuts_passed", "_position")
+        )
+
 
 def plan_slices(rows: DataFrame, *orderings: Ordering, row_count: int | None = None) -> list[Slices]:
     """Decide from one shared sample where to cut ``rows`` under each ordering.
@@ -122,14 +138,16 @@ def plan_slices(rows: DataFrame, *orderings: Ordering, row_count: int | None = N
     if row_count <= _SLICES_IN_SMALL_INPUT * least_rows:
         return [Slices(ordering) for ordering in orderings]
 
-    slice_rows = max(least_rows, row_count // min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES))
+    wanted_tasks = max(parallelism(spark), math.ceil(row_count / _ROWS_PER_TASK))
+    tasks = min(wanted_tasks, row_count // least_rows, _MAX_TASKS)
+    slice_rows = max(least_rows, row_count // min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
     samples = min(_SAMPLES_PER_SLICE, slice_rows)
     needed = dict.fromkeys(column for ordering in orderings for column in ordering.keys + ordering.order)
     sample = checkpoint(rows.select(*needed).sample(samples / slice_rows, seed=0))
-    return run_concurrently(spark, *(partial(_cut, sample, ordering, samples) for ordering in orderings))
+    return run_concurrently(spark, *(partial(_cut, sample, ordering, tasks, samples) for ordering in orderings))
 
 
-def _cut(sample: DataFrame, ordering: Ordering, samples_per_slice: int) -> Slices:
+def _cut(sample: DataFrame, ordering: Ordering, tasks: int, samples_per_slice: int) -> Slices:
     """Cut every group at each n-th of its sampled rows; small groups have too few and stay whole."""
     position, window = F.struct(*ordering.order), ordering.window
     # A lead-in must lie within the slice before it, since a row is copied only into the next slice.
@@ -147,8 +165,8 @@ def _cut(sample: DataFrame, ordering: Ordering, samples_per_slice: int) -> Slice
     )
     [(most_cuts, all_cuts)] = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).collect()
     if not all_cuts:
-        return Slices(ordering)
+        return Slices(ordering, tasks)
     # The sample is sized for at most _MAX_SLICES cuts; this check makes the broadcast's bound a hard one.
     if all_cuts > 2 * _MAX_SLICES:
-        return _cut(sample, ordering, 2 * every)
-    return Slices(ordering, cuts, most_cuts)
+        return _cut(sample, ordering, tasks, 2 * every)
+    return Slices(ordering, tasks, cuts, most_cuts)

@@ -52,6 +52,17 @@ def test_slices_are_even_and_copy_few_rows(skewed):
     assert sum(sizes) < 1.05 * ROWS
 
 
+def test_the_slices_of_a_hot_key_all_go_to_different_tasks(skewed):
+    [slices] = plan_slices(skewed, Ordering(("key",), ("day", "id"), 30))
+    dealt = slices.spread(skewed).withColumn("task", F.spark_partition_id()).where("key = 'hot'")
+    assert len(set(values(dealt, "task"))) == len(set(values(dealt, "_slice"))) > 1
+
+
+def test_a_large_input_gets_more_tasks_than_the_session_has_partitions(skewed):
+    [slices] = plan_slices(skewed, Ordering(("key",), ("day", "id"), 30), row_count=10**9)
+    assert slices.tasks == 500
+
+
 def test_small_groups_are_not_cut(skewed):
     [slices] = plan_slices(skewed, Ordering(("value",), ("id",), 1))
     assert slices.cuts is None
