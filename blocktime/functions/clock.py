@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # A flight's month as its record states it, which can be null or disagree with its date.
 MONTH = ("flight_year", "flight_month")
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+MINUTES_PER_DAY = 1_440
 
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_MINUTE = 60e6

@@ -1,10 +1,13 @@
-"""Repeated and corrected records: the publisher sends some flights again, at times with other figures."""
+"""Late, repeated and corrected records: the publisher sends some flights months later, or again with other figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.functions.clock import MONTH
+from blocktime.functions.measures import HEADLINE, finished_measures, partial_measures
+from blocktime.functions.windows import so_far, throughout
 from blocktime.operators.joins import Lookup
 from blocktime.operators.staging import FLIGHT_KEY
 
@@ -48,3 +51,18 @@ def corrected_columns(staged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("repeated_flights"), F.count_if("differs").alias("corrected_flights"))
         .where("corrected_flights > 0")
     )
+
+
+def restated_months(flights: DataFrame) -> DataFrame:
+    """Each month's headline measures as they stood after every load that added to it, by ``loaded_at``.
+
+    ``pct_loaded`` is the share of the month's present flights that was there by then.
+    """
+    loads = flights.groupBy(*MONTH, "loaded_at").agg(*partial_measures(*HEADLINE))
+    in_order = Window.partitionBy(*MONTH).orderBy("loaded_at")
+    parts = loads.drop(*MONTH, "loaded_at").columns
+    return (
+        loads.withColumns({part: F.sum(part).over(so_far(in_order)) for part in parts})
+        .select(*MONTH, "loaded_at", *finished_measures(*HEADLINE))
+        .withColumn("pct_loaded", F.col("total_flights") / F.max("total_flights").over(throughout(in_order)))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import END_OF_TIME, utc_literal, utc_text
@@ -148,6 +148,27 @@ def multi_version_codes(history: DataFrame, dimension: Dimension) -> DataFrame:
     return history.groupBy(dimension.code).agg(F.count("*").alias("version_count")).where("version_count > 1")
 
 
+def attribute_changes(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per code, change and tracked attribute that it affected, with the values before and after."""
+    timeline = Window.partitionBy(dimension.code).orderBy("valid_from")
+
+    def change(name: str) -> Column:
+        old, new = F.col("before")[name].cast("string"), F.col(name).cast("string")
+        return F.struct(F.lit(name).alias("attribute"), old.alias("old_value"), new.alias("new_value"))
+
+    return (
+        history.withColumn("before", F.lag(F.struct(*dimension.tracked)).over(timeline))
+        .where("before IS NOT NULL")
+        .select(
+            F.lit(dimension.name).alias("lookup_name"),
+            F.col(dimension.code).alias("code"),
+            F.col("valid_from").alias("changed_at"),
+            F.inline(F.array(*map(change, dimension.tracked))),
+        )
+        .where("old_value IS DISTINCT FROM new_value")
+    )
+
+
 def _preferred_rows(lookup: DataFrame, dimension: Dimension, per: Sequence[str]) -> DataFrame:
     """The preferred row of the latest extract in each group of cleaned rows.
 

@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import minutes_after_midnight, month_flown
+from blocktime.functions.clock import MINUTES_PER_DAY, minutes_after_midnight, month_flown
 from blocktime.functions.measures import is_delayed
 from blocktime.operators.profiles import CAUSES
 from blocktime.storage.scratch import checkpoint
 
-_MINUTES_PER_DAY = 1_440
-
 
 def record_consistency(flights: DataFrame) -> DataFrame:
     """Per month flown and rule: the completed flights that it applies to, those that break it, and one example."""
@@ -57,7 +55,7 @@ def _rules() -> dict[str, Column]:
 
     def clock_shows_delay(end: str) -> Column:
         due = minutes_after_midnight(f"crs_{end}_time") + F.col(f"{end}_delay")
-        return (due - minutes_after_midnight(f"{end}_time")) % _MINUTES_PER_DAY == 0
+        return (due - minutes_after_midnight(f"{end}_time")) % MINUTES_PER_DAY == 0
 
     lost_on_the_way = F.col("actual_elapsed_time") - F.col("crs_elapsed_time")
     all_causes = sum(F.col(f"{cause}_delay") for cause in CAUSES)

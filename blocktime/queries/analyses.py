@@ -1,4 +1,4 @@
-"""Where delays come from and how they spread: by cause, calendar, aircraft and route network.
+"""Where delays come from and how they spread: by cause, calendar, timetable, aircraft and route network.
 
 ``folder`` is either a built warehouse or a folder of bronze inputs.
 """
@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import aircraft, features, leakage, network, profiles, separation
+from blocktime.operators import aircraft, episodes, features, leakage, network, profiles, schedules, separation
+from blocktime.operators.schedules import LONGEST_CONNECTION, SHORTEST_CONNECTION
 from blocktime.plans.models import open_models
 from blocktime.queries.reports import MAIN_HUB
 
@@ -26,6 +27,28 @@ def disruption_rates(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.disruption_rates(open_models(spark, folder).staged())
 
 
+def disruption_episodes(spark: SparkSession, folder: str, times_usual: float = 1.5) -> DataFrame:
+    """The runs of days on which far more of an airport's departures than usual were cancelled, diverted or delayed."""
+    return episodes.disruption_episodes(open_models(spark, folder).staged(), times_usual)
+
+
+def rebooking_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cancelled flight with how long it took until its carrier next flew the route."""
+    return schedules.rebooking_waits(open_models(spark, folder).staged())
+
+
+def missed_connections(
+    spark: SparkSession, folder: str, shortest: int = SHORTEST_CONNECTION, longest: int = LONGEST_CONNECTION
+) -> DataFrame:
+    """Per airport, carrier and month, the share of the timetable's connections that late arrivals broke."""
+    return schedules.missed_connections(_flights(spark, folder), shortest, longest)
+
+
+def schedule_padding(spark: SparkSession, folder: str, percent: int = 85) -> DataFrame:
+    """Per carrier and route, the scheduled block time against the one that most flights need."""
+    return schedules.block_times(_flights(spark, folder), percent)
+
+
 def calendar_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Delays by holiday season, weekend and scheduled departure hour."""
     return profiles.calendar_profile(_flights(spark, folder))

@@ -94,6 +94,11 @@ def corrected_columns(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.corrected_columns(open_models(spark, folder).staged())
 
 
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's headline figures moved as late records came in, which tells when a month is safe to report."""
+    return corrections.restated_months(open_models(spark, folder).completed("loaded_at"))
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights the feature table has, and how many of them are labelled delayed."""
     counts = open_models(spark, folder).completed().agg(*measures("total_flights", "delayed_flights"))
@@ -118,6 +123,12 @@ def repeated_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(dimensions.repeated_codes(models.lookup(each), each) for each in DIMENSIONS)
 
 
+def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of an airport's or a carrier's tracked details, with the old and the new value."""
+    models = open_models(spark, folder)
+    return union_all(dimensions.attribute_changes(models.history(each), each) for each in DIMENSIONS)
+
+
 def as_of_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights would keep, change or lose their keys if the fact used point-in-time versions."""
     models = open_models(spark, folder)

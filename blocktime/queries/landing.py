@@ -41,6 +41,11 @@ def landing_size_report(spark: SparkSession, folder: str) -> DataFrame:
     return archives.size_report(archives.inspect(_archives(spark, folder)))
 
 
+def copied_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives that landed a second time under another path, and whose records would count twice."""
+    return archives.copies(_archives(spark, folder))
+
+
 def list_landed_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Unpack every archive into the warehouse's landing folder, and list the archives and their members with sizes."""
     return ingest.unpack_archives(Warehouse(spark, location), _archives(spark, folder))

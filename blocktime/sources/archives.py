@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from blocktime.functions.payloads import payload_size
+from blocktime.functions.payloads import payload_kind, payload_size
+from blocktime.operators.joins import Lookup
 from blocktime.schemas import FLIGHT_RECORD
 from blocktime.sources import csv_lines, unzip
 from blocktime.sources.inputs import file_stream
+from blocktime.storage.scratch import checkpoint
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -106,6 +108,19 @@ def landed_files(inspected: DataFrame) -> DataFrame:
     return files.select("archive_id", folder.alias("folder"), "file.*", "landed_at")
 
 
+def copies(archives: DataFrame) -> DataFrame:
+    """The ZIPs with the same bytes as one that landed before them, which is their ``original_id``.
+
+    Loading such a copy would double its records. Payloads are read once, and only their digests are shuffled.
+    """
+    zips = archives.where(payload_kind() == "zip").withColumn("digest", F.sha2("payload", 256))
+    digests = checkpoint(zips.select("archive_id", "file_path", "landed_at", "digest"))
+    first = F.min(F.struct("landed_at", "archive_id"))["archive_id"].alias("original_id")
+    originals = digests.groupBy("digest").agg(first, F.count("*").alias("times_landed")).where("times_landed > 1")
+    is_copy = F.col("archive_id") != F.col("original_id")
+    return Lookup.of(originals, ["digest"]).attach(digests, "inner", is_copy, salt_by="archive_id").drop("digest")
+
+
 def size_report(inspected: DataFrame) -> DataFrame:
     """One row with the size of all archives, broken ones included, and of all that can be unpacked."""
     unpacked = F.aggregate("members.size_bytes", F.lit(0).cast("bigint"), lambda total, size: total + size)

@@ -6,7 +6,7 @@ from datetime import date
 
 from blocktime.operators import corrections, plausibility
 from tests.compare import values
-from tests.made_up import completed, flight, models
+from tests.made_up import completed, flight, models, utc
 
 
 def test_a_delay_past_midnight_is_consistent_but_an_unexplained_one_is_not(spark):
@@ -33,3 +33,9 @@ def test_a_change_to_null_is_a_correction_but_a_mere_repeat_is_not(spark):
     others = [flight(4, dest=None), flight(5, dest=None), flight(6, "2025-04-04")]
     columns = corrections.corrected_columns(models(spark, corrected + others).staged())
     assert values(columns, *columns.columns) == [("arr_delay", 2, 1), ("tail_number", 2, 1)]
+
+
+def test_a_late_load_restates_its_month(spark):
+    late = [flight(number, arrdelay=40, loaded_at=utc("2025-07-01")) for number in (2, 3, 4)]
+    months = corrections.restated_months(models(spark, [flight(1), *late]).completed("loaded_at"))
+    assert values(months, "total_flights", "avg_arr_delay", "pct_loaded") == [(1, 0, 0.25), (4, 30, 1)]

@@ -17,11 +17,13 @@ STATED = sorted(QUERIES.keys() & sql.names())
 SPLITTING = [
     "aircraft_timeline_utc",
     "build_fact_as_of",
+    "copied_archives",
     "corrected_columns",
     "delay_cascade_chains",
     "feature_leakage",
     "history_trailing_days",
     "origin_hour_density",
+    "rebooking_waits",
     "refresh_features_incrementally",
     "route_delay_trends",
     "scan_flight_csv",
@@ -35,6 +37,7 @@ FROM_STORED_MODELS = [
     "as_of_coverage",
     "build_fact_as_of",
     "cascade_effect",
+    "dimension_changes",
     "failing_fact_rows",
     "feature_label_strength",
     "ml_training_features",
