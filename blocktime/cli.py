@@ -64,7 +64,7 @@ def _watch(options: argparse.Namespace) -> bool:
     """Append every archive in a folder to the bronze table exactly once, as a stream."""
     warehouse = Warehouse(build_session(), options.warehouse)
     landing = archives.landed_in(warehouse.spark, options.landing, streaming=True)
-    loads.ingest_archives(warehouse, landing).start(options.every).awaitTermination()
+    loads.ingest_archives(warehouse, landing).run(options.every)
     return True
 
 

@@ -1,4 +1,7 @@
-"""Each streaming job, run until it has caught up with the input files. A later call resumes from there."""
+"""Each streaming job, run until it has caught up with the input files. A later call resumes from there.
+
+With ``every``, such as ``"5 minutes"``, a job keeps looking for new files and returns once it is stopped.
+"""
 
 from __future__ import annotations
 
@@ -14,50 +17,64 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).stream("flights_raw")
 
 
-def stream_ingest_archives(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_ingest_archives(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load every landed archive into bronze exactly once. Returns the records and archives per month."""
     warehouse = Warehouse(spark, location)
-    loads.ingest_archives(warehouse, Inputs(spark, folder).stream("flight_archives")).catch_up()
+    loads.ingest_archives(warehouse, Inputs(spark, folder).stream("flight_archives")).run(every)
     return loads.ingested_months(warehouse)
 
 
-def stream_stage_and_monitor(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_stage_and_monitor(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stage records into the completed and disrupted tables. Returns each load's test counts and status."""
     warehouse = Warehouse(spark, location)
-    loads.stage_and_monitor(warehouse, _records(spark, folder), Models.over(spark, folder).known).catch_up()
+    loads.stage_and_monitor(warehouse, _records(spark, folder), Models.over(spark, folder).known).run(every)
     return loads.monitored_loads(warehouse)
 
 
-def stream_severe_delay_feed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_severe_delay_feed(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Publish each flight that arrived an hour or more late once, however often its record is sent."""
     warehouse = Warehouse(spark, location)
-    loads.severe_delay_feed(warehouse, _records(spark, folder), Models.over(spark, folder).current).catch_up()
+    loads.severe_delay_feed(warehouse, _records(spark, folder), Models.over(spark, folder).current).run(every)
     return loads.severe_delays(warehouse)
 
 
-def stream_carrier_monthly(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_carrier_monthly(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the carrier mart current, late months included."""
     warehouse = Warehouse(spark, location)
-    totals.carrier_monthly(warehouse, _records(spark, folder), Models.over(spark, folder).current).catch_up()
+    totals.carrier_monthly(warehouse, _records(spark, folder), Models.over(spark, folder).current).run(every)
     return warehouse.read("carrier_months")
 
 
-def stream_origin_hour_density(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_origin_hour_density(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the departures and their delay per airport, date and scheduled hour."""
     warehouse = Warehouse(spark, location)
-    totals.origin_hour_density(warehouse, _records(spark, folder)).catch_up()
+    totals.origin_hour_density(warehouse, _records(spark, folder)).run(every)
     return totals.origin_hours(warehouse)
 
 
-def stream_carrier_trailing_days(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_carrier_trailing_days(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each carrier's mean arrival delay over the 90 days before every date."""
     warehouse = Warehouse(spark, location)
-    totals.carrier_trailing_days(warehouse, _records(spark, folder)).catch_up()
+    totals.carrier_trailing_days(warehouse, _records(spark, folder)).run(every)
     return totals.trailing_delays(warehouse)
 
 
-def stream_aircraft_state(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_aircraft_state(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each aircraft's latest leg, whose delay its next flight will inherit."""
     warehouse = Warehouse(spark, location)
-    totals.aircraft_state(warehouse, _records(spark, folder)).catch_up()
+    totals.aircraft_state(warehouse, _records(spark, folder)).run(every)
     return totals.last_legs(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Spark's Hadoop configuration. Nothing here deletes a file."""
+    """A folder reached through Spark's Hadoop configuration. What is found in it is never changed or deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
@@ -25,6 +25,17 @@ class Folder:
         self._files.mkdirs(self._at(""))
         return self
 
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Make a subfolder under a name that nobody else has, which is removed when the application ends."""
+        made = self._at(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
+    def size_bytes(self, relative: str) -> int:
+        """The size of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(relative)).getLength()
+
     def names(self, relative: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
         folder = self._at(relative)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.storage.folder import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _first_use = threading.Lock()
@@ -32,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder inside the shared one, which is removed again when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder(purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,6 +45,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later scans skip columns and partitions."""
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = f"{scratch_folder(rows.sparkSession, 'materialized')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

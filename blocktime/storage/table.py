@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -26,6 +27,10 @@ from blocktime.storage.scratch import checkpoint
 _MANIFESTS = "manifests"
 _WRITE = "write_id"
 
+# Appends compact a table once in this many versions, and leave folders of at least this size alone.
+_COMPACT_EVERY = 32
+_LARGE_FOLDER_BYTES = 64 * 1024**2
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -120,9 +125,26 @@ class Table:
         written = []
         if not before.has(batch):
             written = self._write(rows)
-            self._commit(before, batch, columns=columns, folders=before.folders + written)
+            after = self._commit(before, batch, columns=columns, folders=before.folders + written)
+            if after.version % _COMPACT_EVERY == 0:
+                self.compact()
         return self._scan(_Manifest(columns=columns, folders=written))
 
+    def compact(self) -> None:
+        """Put each partition's small folders together, since a stream adds one with every batch.
+
+        No row changes. The last write stays apart, so that :meth:`newest_rows` still finds it.
+        """
+        before = self._manifest()
+        earlier = [folder for folder in before.folders if _write_of(folder) != _write_of(before.folders[-1])]
+        small = [folder for folder in earlier if self._folder.size_bytes(folder) < _LARGE_FOLDER_BYTES]
+        per_partition = Counter(map(_partition_of, small))
+        scattered = {folder for folder in small if per_partition[_partition_of(folder)] > 1}
+        if scattered:
+            rows = self._scan(replace(before, linked=[], folders=sorted(scattered)))
+            kept = [folder for folder in before.folders if folder not in scattered]
+            self._commit(before, None, folders=self._write(rows.hint("rebalance", *self.partition_by)) + kept)
+
     def replace_partitions(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the partitions in which ``rows`` has any row, and leave the files of all others alone."""
         before = self._manifest()

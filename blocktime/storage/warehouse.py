@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import quoted
-from blocktime.storage.scratch import scratch_folder
+from blocktime.storage.scratch import shared_folder
 from blocktime.storage.table import Table
 
 _MONTH_FLOWN = ("fl_month",)
@@ -68,7 +70,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.root = str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
 
     @staticmethod
     def layer(name: str) -> str:

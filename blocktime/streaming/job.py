@@ -46,9 +46,9 @@ class StreamJob:
         with other_shuffle_partitions(self.rows.sparkSession, self.state_partitions):
             return writer.start()
 
-    def catch_up(self) -> None:
-        """Process all input that has arrived, then return."""
-        query = self.start()
+    def run(self, every: str | None = None) -> None:
+        """Start the job and wait until it has caught up, or with ``every`` until it is stopped."""
+        query = self.start(every)
         try:
             query.awaitTermination()
         finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest import mock
 
@@ -76,6 +78,29 @@ def test_a_merge_reads_and_rewrites_only_the_partitions_that_it_touches(table, t
     assert [Path(path).parent.name for path in before & set(table.read().inputFiles())] == ["month=1"]
 
 
+def test_compacting_changes_no_row_and_leaves_tidy_partitions_and_the_last_write_alone(table, totals):
+    for number, month in enumerate([2, None, None, 1, 1, 1]):
+        table.append(totals((month, number)), Batch("stream", number))
+    rows, files = stored(table), set(table.read().inputFiles())
+    with stop_while_writing("totals"):
+        table.compact()
+    table.compact()
+
+    assert stored(table) == rows
+    assert len(table.read().inputFiles()) == 4
+    assert sorted(Path(path).parent.name for path in files & set(table.read().inputFiles())) == ["month=1", "month=2"]
+    assert table.newest_rows().collect() == [(1, 5)]
+    assert table.has(Batch("stream", 5))
+
+
+@pytest.mark.parametrize(("large_bytes", "files"), [(1024**2, 2), (1, 4)])
+def test_appends_compact_small_folders_now_and_then_but_never_large_ones(table, totals, large_bytes, files):
+    with mock.patch.multiple("blocktime.storage.table", _COMPACT_EVERY=4, _LARGE_FOLDER_BYTES=large_bytes):
+        added = [table.append(totals((1, number))).collect() for number in range(4)]
+    assert added == [[row] for row in stored(table)]
+    assert len(table.read().inputFiles()) == files
+
+
 def test_rows_of_another_schema_cannot_be_appended(table, totals):
     table.append(totals((1, 5)))
     with pytest.raises(ValueError, match="total"):
@@ -128,6 +153,22 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark, totals):
     assert Warehouse(spark).root.startswith(shared)
 
 
+def test_the_end_of_an_application_removes_its_scratch_folders_and_nothing_else(tmp_path):
+    (tmp_path / "of another job").mkdir()
+    program = f"""
+from blocktime.session import build_session
+from blocktime.storage.scratch import CHECKPOINT_DIR, materialize
+from blocktime.storage.warehouse import Warehouse
+
+spark = build_session(settings={{"spark.master": "local[1]", CHECKPOINT_DIR: {str(tmp_path)!r}}})
+Warehouse(spark).store("run_log", materialize(spark.range(3)))
+"""
+    subprocess.run([sys.executable, "-c", program], check=True, capture_output=True, cwd=Path(__file__).parents[1])
+    left = {path.name.partition("-")[0] for path in tmp_path.iterdir()}
+    assert left >= {"of another job", "warehouse"}
+    assert "materialized" not in left
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

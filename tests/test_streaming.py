@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -79,11 +80,26 @@ def test_every_landed_archive_is_streamed_into_bronze(spark, folder):
 def test_a_late_record_never_replaces_an_aircrafts_last_leg(spark, warehouse, tmp_path):
     for number, day in enumerate(["2025-03-09", "2025-03-01", "2025-03-05"]):
         folder = deliver(tmp_path / "inputs", flights_raw=[flight(number, day, arrdelay=10 * number)])
-    totals.aircraft_state(warehouse, Inputs(spark, folder).stream("flights_raw", files_per_batch=1)).catch_up()
+    totals.aircraft_state(warehouse, Inputs(spark, folder).stream("flights_raw", files_per_batch=1)).run()
     assert warehouse.table("aircraft_state").version() == 3
     assert values(totals.last_legs(warehouse), "legs", "last_flight_id", "prev_flight_arr_delay") == [(3, 0, 20)]
 
 
+def test_a_running_stream_takes_up_files_that_arrive_later(spark, warehouse, tmp_path):
+    folder = deliver(tmp_path / "inputs", flights_raw=[flight(1)])
+    query = totals.origin_hour_density(warehouse, Inputs(spark, folder).stream("flights_raw")).start("0.2 seconds")
+    try:
+        query.processAllAvailable()
+        arriving = Path(deliver(tmp_path / "later", flights_raw=[flight(2)]), "flights_raw.parquet", "0.parquet")
+        Path(folder, "flights_raw.parquet", "later.parquet").hardlink_to(arriving)
+        # A look that was already under way can miss the file, so the next one is awaited as well.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(totals.origin_hours(warehouse), "flight_count") == [2]
+
+
 def test_the_carrier_stream_keeps_few_state_stores_in_a_session_with_many_partitions(spark, odd_folder, tmp_path):
     wide = session_with(spark, {"spark.sql.shuffle.partitions": 500})
     streams.stream_carrier_monthly(wide, odd_folder, str(tmp_path))
