@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.concurrency import time_limit
-from blocktime.plans.models import GOLD_TABLES
+from blocktime.operators.dimensions import AIRPORTS, CARRIERS
+from blocktime.plans.models import CARRIER_MART, FACT, GOLD_TABLES, ROUTE_MART
 from blocktime.session import STATEMENT_SECONDS, setting
 from blocktime.storage.warehouse import Warehouse
 
@@ -20,6 +21,18 @@ OK, FAILED, REFUSED = "ok", "failed", "refused"
 # Words that mark a statement as one that changes something. They count even inside a longer word.
 CHANGING_WORDS = ("insert", "update", "delete", "drop", "alter", "truncate", "merge", "create")
 
+# What the writer of a statement has to know about each table, beyond its columns.
+_TABLE_NOTES = {
+    AIRPORTS.gold_table: "One row per airport and version; count airports only where is_current.",
+    CARRIERS.gold_table: "One row per airline and version; count airlines only where is_current.",
+    FACT: (
+        "One row per completed flight, none for cancelled or diverted ones. Delays are minutes, negative if early. "
+        "Times are local hhmm, and Monday is day 1. Joins the dimensions on carrier_sk and on either airport_sk."
+    ),
+    CARRIER_MART: "One row per airline and month. pct_delayed is a fraction from 0 to 1.",
+    ROUTE_MART: "One row per directed route and month. Weigh its means by total_flights to combine them.",
+}
+
 # The ways in which a mere SELECT can run code or reach other tables, as functions and in a query plan.
 _CODE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 _BEYOND_GOLD = re.compile(r"^[ :+-]*(ScriptTransformation|SubqueryAlias \w+\.\S+)", re.MULTILINE)
@@ -60,8 +73,9 @@ class Gold:
         Warehouse(self._session, warehouse.root).attach(*GOLD_TABLES)
 
     def describe(self) -> str:
-        """The tables with their columns and types, one per line."""
-        return "\n".join(f"{name}({self._session.table(name).schema.toDDL()})" for name in GOLD_TABLES)
+        """The tables with their columns, types and meaning, one per line."""
+        columns = {name: self._session.table(name).schema.toDDL() for name in GOLD_TABLES}
+        return "\n".join(f"{name}({columns[name]}) -- {_TABLE_NOTES[name]}" for name in GOLD_TABLES)
 
     def query(self, statement: str, max_rows: int = MAX_ROWS) -> DataFrame:
         """The first rows of a permitted statement. The limit is part of the plan, so Spark can stop early."""

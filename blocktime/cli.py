@@ -23,6 +23,8 @@ from blocktime.sources import archives, downloads
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming import loads
 
+log = logging.getLogger(__name__)
+
 _LISTS = {dimension.name: dimension for dimension in DIMENSIONS}
 
 
@@ -56,7 +58,14 @@ def _refresh(options: argparse.Namespace) -> bool:
     """Load the missing months from a folder of archives, rebuild all models and test them."""
     warehouse = Warehouse(build_session(), options.warehouse)
     landed = archives.landed_in(warehouse.spark, options.landing)
-    run = refresh.monthly_refresh(warehouse, landed, options.as_of or datetime.now(UTC), database=options.database)
+    run = refresh.monthly_refresh(
+        warehouse,
+        landed,
+        options.as_of or datetime.now(UTC),
+        alert=options.alert,
+        database=options.database,
+        stages=options.stages,
+    )
     return run.status == SUCCEEDED
 
 
@@ -162,6 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--landing", required=True, help="a folder of archives named flights_YYYY_MM*.zip")
     monthly.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC unless it has a zone; now by default")
     monthly.add_argument("--database", help="a database of Spark's catalog in which to register the models")
+    monthly.add_argument("--stages", nargs="+", choices=refresh.STAGES, default=refresh.STAGES, help="all by default")
+    monthly.add_argument(
+        "--alert", type=resolve_name, default=log.error, metavar="MODULE:FUNCTION", help="is told why a run failed"
+    )
 
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="the folder that archives land in")

@@ -14,6 +14,7 @@ from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.features import LookBack
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
+from blocktime.storage.scratch import materialize
 from blocktime.storage.warehouse import Warehouse
 
 BRONZE_TABLES = ("flights_raw", "airports_lookup", "carriers_lookup")
@@ -31,7 +32,7 @@ def open_models(spark: SparkSession, folder: str) -> Models:
 
 
 class Models:
-    """Each model as a DataFrame that does only the work which that model needs. Nothing is stored.
+    """Each model as a DataFrame that does only the work which that model needs. Nothing is published.
 
     The carrier mart, say, equals an aggregate of the fact table, but needs none of its windows.
     ``bronze`` returns a bronze table by name.
@@ -61,6 +62,10 @@ class Models:
         """The feature table, or only some of its columns."""
         return features.enrich(self.completed(), *columns)
 
+    def enriched_once(self, *columns: str) -> DataFrame:
+        """Like :meth:`enriched`, for a job that scans the features several times."""
+        return materialize(self.enriched(*columns))
+
     def with_feature(self, feature: LookBack) -> DataFrame:
         """The completed flights with at least this one look-back feature."""
         return features.with_look_back(self.completed(), feature)
@@ -133,6 +138,9 @@ class StoredModels(Models):
     def enriched(self, *columns: str) -> DataFrame:
         return self._warehouse.read(FEATURE_TABLE).select(*(columns or ["*"]))
 
+    def enriched_once(self, *columns: str) -> DataFrame:
+        return self.enriched(*columns)
+
     def with_feature(self, feature: LookBack) -> DataFrame:
         return self.enriched()
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,14 @@ from blocktime.concurrency import map_concurrently
 from blocktime.functions.clock import utc_literal
 from blocktime.operators.dimensions import DIMENSIONS, Dimension
 from blocktime.plans import build, ingest, lookups
-from blocktime.plans.models import Models
+from blocktime.plans.models import Models, StoredModels
 from blocktime.plans.runs import Run
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGES = ("ingest", "history", "models", "tests")
+
 
 def monthly_refresh(
     warehouse: Warehouse,
@@ -26,6 +28,7 @@ def monthly_refresh(
     extracts: Callable[[str], DataFrame] | None = None,
     alert: Callable[[str], None] = log.error,
     database: str | None = None,
+    stages: Collection[str] = STAGES,
 ) -> Run:
     """Load the missing months from the ``landed`` archives, update the histories, rebuild the models and test them.
 
@@ -34,7 +37,8 @@ def monthly_refresh(
     models are also registered there in Spark's catalog.
 
     Every stage can be repeated, so a run that stopped anywhere is started again with the same
-    arguments. A stage that fails is named in an ``alert`` and blocks the later ones.
+    arguments. A stage that fails is named in an ``alert`` and blocks the later ones. Stages hand
+    over through stored tables only, so a scheduler can also run or retry some ``stages`` on their own.
     """
 
     def bronze(name: str) -> DataFrame:
@@ -45,14 +49,25 @@ def monthly_refresh(
     def update_history(dimension: Dimension) -> DataFrame:
         return lookups.update_history(warehouse, bronze(dimension.lookup_table), dimension)
 
-    run = Run(warehouse, "monthly_refresh", as_of, alert)
-    with run.stage("ingest"):
-        ingest.ingest_missing_months(warehouse, landed, as_of)
-    with run.stage("history"):
-        histories = map_concurrently(warehouse.spark, update_history, DIMENSIONS)
-    with run.stage("models"):
-        build.rebuild_models(warehouse, Models(bronze), lambda dimension: histories[dimension])
+    def rebuild_models() -> None:
+        build.rebuild_models(warehouse, Models(bronze), StoredModels(warehouse).history)
         if database:
             warehouse.register(database, *build.STORED_MODELS)
-    run.finish_with_tests(warehouse.read)
+
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"The stages are {STAGES}, not {sorted(unknown)}")
+    steps = {
+        "ingest": lambda: ingest.ingest_missing_months(warehouse, landed, as_of),
+        "history": lambda: map_concurrently(warehouse.spark, update_history, DIMENSIONS),
+        "models": rebuild_models,
+    }
+    run = Run(warehouse, "monthly_refresh", as_of, alert)
+    for name, step in steps.items():
+        if name in stages:
+            with run.stage(name):
+                step()
+    if "tests" in stages:
+        run.finish_with_tests(warehouse.read)
+    else:
+        run.finish()
     return run

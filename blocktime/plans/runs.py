@@ -39,16 +39,23 @@ class Run:
     alert: Callable[[str], None] = log.error
     started_at: datetime = field(default_factory=_now, init=False)
     status: str | None = field(default=None, init=False)
+    _stage: str | None = field(default=None, init=False)
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Run a block as a named stage. An error in it ends the run as failed and is raised again."""
         log.info("%s: starting %s", self.job, name)
+        self._stage, start = name, _now()
         try:
             yield
         except Exception as error:
-            self._end(name, FAILED, f"{type(error).__name__}: {error}")
+            self._end(FAILED, f"{type(error).__name__}: {error}")
             raise StageFailed(f"{self.job} failed in stage '{name}'") from error
+        log.info("%s: %s took %s", self.job, name, _now() - start)
+
+    def finish(self) -> None:
+        """End a run that has no tests as succeeded."""
+        self._end(SUCCEEDED, None)
 
     def finish_with_tests(
         self, tables: Callable[[str], DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS
@@ -62,14 +69,14 @@ class Run:
             results = self.warehouse.table("test_results").append(stamped)
             failed = results.where("status = 'fail'").collect()
         detail = ", ".join(sorted(f"{test.check_name} on {test.table_name}.{test.column_name}" for test in failed))
-        self._end("tests", FAILED if failed else SUCCEEDED, detail or None)
+        self._end(FAILED if failed else SUCCEEDED, detail or None)
         return results.drop("started_at")
 
-    def _end(self, stage: str, status: str, detail: str | None) -> None:
+    def _end(self, status: str, detail: str | None) -> None:
         self.status = status
-        entry = (self.job, in_utc(self.as_of), self.started_at, stage, status, detail)
+        entry = (self.job, in_utc(self.as_of), self.started_at, self._stage, status, detail)
         try:
             self.warehouse.table("run_log").append(local_frame(self.warehouse.spark, [entry], _LOG_SCHEMA))
         finally:
             if status == FAILED:
-                self.alert(f"{self.job} as of {self.as_of:%Y-%m-%d %H:%M} failed in stage '{stage}': {detail}")
+                self.alert(f"{self.job} as of {self.as_of:%Y-%m-%d %H:%M} failed in stage '{self._stage}': {detail}")

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from blocktime.learning import airports, delays
 from blocktime.learning.additive import AdditiveModel
 from blocktime.plans.models import open_models
-from blocktime.storage.scratch import materialize
+from blocktime.storage.table import Table
 from blocktime.storage.warehouse import Warehouse
 
 FIRST_SCORED_DATE = date(2026, 1, 1)
 
+_RISK_MODEL = "delay_model"
+
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
     return open_models(spark, folder).enriched(*delays.EXAMPLE_COLUMNS)
@@ -25,10 +27,17 @@ def _examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def _split(spark: SparkSession, folder: str, since: date) -> tuple[DataFrame, DataFrame]:
     """The flights before a date and those from it on, computed once for the scans to come."""
-    flights = materialize(_examples(spark, folder))
+    flights = open_models(spark, folder).enriched_once(*delays.EXAMPLE_COLUMNS)
     return flights.where(F.col("fl_date") < since), flights.where(F.col("fl_date") >= since)
 
 
+def _stored_model(stored: Table, since: date) -> AdditiveModel | None:
+    """The model in a table, unless there is none or it was trained on dates from ``since`` on."""
+    if stored.exists() and stored.read().first().trained_before <= since:
+        return AdditiveModel.from_table(stored.read())
+    return None
+
+
 def predict_delay_15plus(
     spark: SparkSession,
     folder: str,
@@ -41,20 +50,25 @@ def predict_delay_15plus(
     The model is trained on the earlier flights and stored. A warehouse that has one scores later
     loads with it, unless told to ``retrain`` or unless it has seen any of the dates to be scored.
     """
-    stored = Warehouse(spark, location).table("delay_model")
-    if stored.exists() and not retrain and stored.read().first().trained_before <= since:
-        later = _examples(spark, folder).where(F.col("fl_date") >= since)
-        return delays.predict_risk(AdditiveModel.from_table(stored.read()), later)
+    stored = Warehouse(spark, location).table(_RISK_MODEL)
+    if not retrain and (model := _stored_model(stored, since)):
+        return delays.predict_risk(model, _examples(spark, folder).where(F.col("fl_date") >= since))
     earlier, later = _split(spark, folder, since)
     model = delays.train_risk(earlier)
     stored.replace(model.as_table(spark).withColumn("trained_before", F.lit(since)))
     return delays.predict_risk(model, later)
 
 
-def explain_delay_predictions(spark: SparkSession, folder: str, since: date = FIRST_SCORED_DATE) -> DataFrame:
-    """Each scored flight's delay probability, with the features that raised and lowered it most."""
+def explain_delay_predictions(
+    spark: SparkSession, folder: str, location: str | None = None, since: date = FIRST_SCORED_DATE
+) -> DataFrame:
+    """Each scored flight's delay probability, with the features that raised and lowered it most.
+
+    If :func:`predict_delay_15plus` would score with the warehouse's stored model, that one is explained.
+    """
     earlier, later = _split(spark, folder, since)
-    return delays.explain_risk(delays.train_risk(earlier), later, usual=earlier)
+    model = _stored_model(Warehouse(spark, location).table(_RISK_MODEL), since) or delays.train_risk(earlier)
+    return delays.explain_risk(model, later, usual=earlier)
 
 
 def predict_arrival_minutes(spark: SparkSession, folder: str, since: date = FIRST_SCORED_DATE) -> DataFrame:

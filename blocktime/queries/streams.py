@@ -1,20 +1,27 @@
-"""Each streaming job, run until it has caught up with the input files. A later call resumes from there.
+"""Each streaming job, run until it has caught up with its input. A later call resumes from there.
 
-With ``every``, such as ``"5 minutes"``, a job keeps looking for new files and returns once it is stopped.
+The streams of flight records follow a ``folder`` of bronze inputs or the bronze table of a warehouse. With
+``every``, such as ``"5 minutes"``, a job keeps looking for new input files and returns once it is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.plans.models import Models
-from blocktime.sources.inputs import Inputs
+from blocktime.plans.ingest import BRONZE_FLIGHTS
+from blocktime.plans.models import open_models
+from blocktime.sources.inputs import Inputs, file_stream
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming import loads, totals
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).stream("flights_raw")
+def _records(spark: SparkSession, folder: str, every: str | None) -> DataFrame:
+    bronze = Warehouse(spark, folder).table(BRONZE_FLIGHTS)
+    if not bronze.exists():
+        return Inputs(spark, folder).stream(BRONZE_FLIGHTS)
+    if every:
+        raise ValueError("A stream over a warehouse sees only the loads completed before it starts; run it after each")
+    return bronze.stream(lambda: file_stream(spark))
 
 
 def stream_ingest_archives(
@@ -31,7 +38,7 @@ def stream_stage_and_monitor(
 ) -> DataFrame:
     """Stage records into the completed and disrupted tables. Returns each load's test counts and status."""
     warehouse = Warehouse(spark, location)
-    loads.stage_and_monitor(warehouse, _records(spark, folder), Models.over(spark, folder).known).run(every)
+    loads.stage_and_monitor(warehouse, _records(spark, folder, every), open_models(spark, folder).known).run(every)
     return loads.monitored_loads(warehouse)
 
 
@@ -40,7 +47,7 @@ def stream_severe_delay_feed(
 ) -> DataFrame:
     """Publish each flight that arrived an hour or more late once, however often its record is sent."""
     warehouse = Warehouse(spark, location)
-    loads.severe_delay_feed(warehouse, _records(spark, folder), Models.over(spark, folder).current).run(every)
+    loads.severe_delay_feed(warehouse, _records(spark, folder, every), open_models(spark, folder).current).run(every)
     return loads.severe_delays(warehouse)
 
 
@@ -49,7 +56,7 @@ def stream_carrier_monthly(
 ) -> DataFrame:
     """Keep the carrier mart current, late months included."""
     warehouse = Warehouse(spark, location)
-    totals.carrier_monthly(warehouse, _records(spark, folder), Models.over(spark, folder).current).run(every)
+    totals.carrier_monthly(warehouse, _records(spark, folder, every), open_models(spark, folder).current).run(every)
     return warehouse.read("carrier_months")
 
 
@@ -58,7 +65,7 @@ def stream_origin_hour_density(
 ) -> DataFrame:
     """Keep the departures and their delay per airport, date and scheduled hour."""
     warehouse = Warehouse(spark, location)
-    totals.origin_hour_density(warehouse, _records(spark, folder)).run(every)
+    totals.origin_hour_density(warehouse, _records(spark, folder, every)).run(every)
     return totals.origin_hours(warehouse)
 
 
@@ -67,7 +74,7 @@ def stream_carrier_trailing_days(
 ) -> DataFrame:
     """Keep each carrier's mean arrival delay over the 90 days before every date."""
     warehouse = Warehouse(spark, location)
-    totals.carrier_trailing_days(warehouse, _records(spark, folder)).run(every)
+    totals.carrier_trailing_days(warehouse, _records(spark, folder, every)).run(every)
     return totals.trailing_delays(warehouse)
 
 
@@ -76,5 +83,5 @@ def stream_aircraft_state(
 ) -> DataFrame:
     """Keep each aircraft's latest leg, whose delay its next flight will inherit."""
     warehouse = Warehouse(spark, location)
-    totals.aircraft_state(warehouse, _records(spark, folder)).run(every)
+    totals.aircraft_state(warehouse, _records(spark, folder, every)).run(every)
     return totals.last_legs(warehouse)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.schemas import INPUT_TABLES, ddl
 from blocktime.session import parallelism
+from blocktime.storage.folder import any_of
 
 _BATCH_BYTES_PER_TASK = 1024**3
 # By default a file stream ignores a new file whose modification time is over a week behind the others'.
@@ -43,5 +44,4 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, present and future."""
         reader = file_stream(self.spark, files_per_batch).schema(ddl(INPUT_TABLES[table]))
-        # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(any_of(self.folder, f"{table}.parquet"))

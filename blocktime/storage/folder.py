@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def any_of(folder: str, *names: str) -> str:
+    """A pattern for some entries of a folder. A file stream takes only one path, and refuses that of a single file."""
+    return f"{folder}/{{{','.join(names)}}}"
+
+
 class Folder:
     """A folder reached through Spark's Hadoop configuration. What is found in it is never changed or deleted."""
 

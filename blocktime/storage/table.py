@@ -18,10 +18,11 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.schemas import ddl
-from blocktime.storage.folder import Folder
+from blocktime.storage.folder import Folder, any_of
 from blocktime.storage.scratch import checkpoint
 
 _MANIFESTS = "manifests"
@@ -63,11 +64,15 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """A table under ``path``, optionally split into one folder per value of ``partition_by``."""
+    """A table under ``path``, optionally split into one folder per value of ``partition_by``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    A table that ``feeds_streams`` is only appended to and never compacted, as a stream knows rows by their file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), feeds_streams: bool = False):
         self.spark = spark
         self.partition_by = tuple(partition_by)
+        self._feeds_streams = feeds_streams
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -93,6 +98,17 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self._folder.uri}")
         return self._scan(manifest)
 
+    def stream(self, new_reader: Callable[[], DataStreamReader]) -> DataFrame:
+        """The rows of all completed appends as a stream. A query that resumes on a later one gets the rows since."""
+        if not self._feeds_streams:
+            raise ValueError(f"{self._folder.uri} rewrites its files, so a stream would see rows twice")
+        manifest = self._manifest()
+        schema = ddl(manifest.columns)
+        linked = [new_reader().schema(schema).parquet(any_of(*path.rsplit("/", 1))) for path in manifest.linked]
+        reader = new_reader().schema(f"{schema}, {_WRITE} string").option("basePath", self._folder.uri)
+        appended = reader.parquet(any_of(self._folder.uri, *dict.fromkeys(map(_write_of, manifest.folders))))
+        return union_all([*linked, appended.selectExpr(*map(quoted, manifest.columns))])
+
     def newest_rows(self) -> DataFrame:
         """The rows of the last write that had any, found without scanning the others."""
         manifest = self._manifest()
@@ -126,7 +142,7 @@ class Table:
         if not before.has(batch):
             written = self._write(rows)
             after = self._commit(before, batch, columns=columns, folders=before.folders + written)
-            if after.version % _COMPACT_EVERY == 0:
+            if after.version % _COMPACT_EVERY == 0 and not self._feeds_streams:
                 self.compact()
         return self._scan(_Manifest(columns=columns, folders=written))
 

@@ -79,8 +79,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table by name, whether or not it has been written yet."""
-        layer = self.layer(name)
-        return Table(self.spark, f"{self.root}/{layer}/{name}", LAYERS[layer][name])
+        layer, feeds_streams = self.layer(name), name == "flights_raw"
+        return Table(self.spark, f"{self.root}/{layer}/{name}", LAYERS[layer][name], feeds_streams)
 
     def has_flights(self) -> bool:
         """Whether flights have been loaded or built into the fact, which tells a warehouse from any other folder."""

@@ -106,6 +106,7 @@ def test_a_language_model_sees_the_schema_first_and_the_result_next(gold):
     answer = questions.answer(gold, "How many gates are there?", model)
     assert (answer.statement, answer.summary) == ("SELECT 41 + 1 AS gates", "There are 42.")
     assert "dim_airports(airport_sk" in prompts[0]
+    assert "fraction from 0 to 1" in prompts[0]
     assert "gates 42" in prompts[1]
 
 

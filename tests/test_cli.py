@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blocktime.cli import main
+from blocktime.plans.runs import StageFailed
 from tests.compare import values
 from tests.made_up import WEB_PAGE, flight, utc, zipped, zipped_flights
 
@@ -59,6 +60,13 @@ def test_a_warehouse_that_was_never_built_is_reported_in_plain_words(warehouse,
     assert "No table has been written" in capsys.readouterr().err
 
 
+def test_a_stage_that_cannot_run_is_reported_to_the_alert_function(warehouse, landing, capsys):
+    arguments = ["refresh", "--landing", str(landing), "--warehouse", warehouse.root]
+    with pytest.raises(StageFailed):
+        main([*arguments, "--stages", "tests", "--alert", "builtins:print"])
+    assert "failed in stage 'tests'" in capsys.readouterr().out
+
+
 def test_watching_a_folder_loads_each_archive_once(warehouse, landing):
     arguments = ["watch", "--landing", str(landing), "--warehouse", warehouse.root]
     assert main(arguments) == 0

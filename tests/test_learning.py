@@ -55,6 +55,15 @@ def test_a_stored_model_is_not_used_on_dates_that_it_was_trained_on(spark, wareh
     assert set(values(warehouse.read("delay_model"), "trained_before")) == {date(2025, 6, 1)}
 
 
+def test_explanations_are_those_of_the_stored_model_even_if_training_would_now_give_another(
+    spark, warehouse, built_warehouse, tmp_path
+):
+    predictions.predict_delay_15plus(spark, built_warehouse.root, warehouse.root)
+    folder = deliver(tmp_path / "inputs", flights_raw=[flight(1), flight(2, "2026-02-02")])
+    scored = predictions.predict_delay_15plus(spark, folder, warehouse.root).drop(LABEL)
+    assert_same(predictions.explain_delay_predictions(spark, folder, warehouse.root).select(scored.columns), scored)
+
+
 def test_predicted_minutes_beat_the_mean_of_earlier_flights(spark, sample_folder):
     scored = predictions.predict_arrival_minutes(spark, sample_folder).toArrow().to_pandas().dropna(subset="arr_delay")
     usual = earlier_and_later(sample_folder)[0].arr_delay.mean()

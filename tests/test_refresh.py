@@ -71,3 +71,17 @@ def test_a_failed_stage_blocks_what_follows_until_the_run_is_started_again(spark
     assert values(warehouse.read(CARRIER_MART), "total_flights", "pct_delayed") == [(2, 0.5)]
     assert values(warehouse.read("test_results"), "status") == ["pass"] * 7 + ["warn"]
     assert values(warehouse.read("run_log"), "status", by="started_at") == ["failed", "succeeded"]
+
+
+def test_stages_run_one_by_one_build_the_same_and_a_retest_rebuilds_nothing(spark, warehouse):
+    landed, extracts = frame(spark, "flight_archives", [archive(1, "2025-03", 2)]), models(spark, []).bronze
+    stages = [*refresh.STAGES, "tests"]
+    for stage in stages:
+        refresh.monthly_refresh(warehouse, landed, utc("2025-04-01"), extracts, stages=[stage])
+
+    assert values(warehouse.read(CARRIER_MART), "total_flights") == [2]
+    assert warehouse.table(FACT).version() == 1
+    logged = values(warehouse.read("run_log"), "stage", "status", by="started_at")
+    assert logged == [(stage, "succeeded") for stage in stages]
+    with pytest.raises(ValueError, match="modles"):
+        refresh.monthly_refresh(warehouse, landed, utc("2025-04-01"), extracts, stages=["modles"])

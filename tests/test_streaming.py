@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blocktime.operators.dimensions import CARRIERS
+from blocktime.plans import ingest
 from blocktime.queries import catalog, landing, streams
 from blocktime.sources.inputs import Inputs
 from blocktime.streaming import totals
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, input_rows, stated, values
 from tests.conditions import session_with, stop_while_writing
-from tests.made_up import deliver, flight
+from tests.made_up import archive, deliver, flight, frame, models, utc
 
 QUERIES = catalog()
 
@@ -72,6 +74,31 @@ def test_a_stream_takes_over_from_the_monthly_load_without_doubling_its_archives
     assert set(months.collect()) == months_by_hand(odd_inputs.archives())
 
 
+@pytest.mark.parametrize("adopted", [0, 5])
+def test_a_stream_follows_a_warehouses_bronze_table_and_never_sees_a_stopped_load(spark, warehouse, tmp_path, adopted):
+    def load(archive_id, month, flights):
+        landed = frame(spark, "flight_archives", [archive(archive_id, month, flights)])
+        ingest.append_archives(warehouse, landed, utc("2025-06-01"))
+
+    def streamed():
+        mart = streams.stream_carrier_monthly(spark, warehouse.root, warehouse.root)
+        return values(mart, "flight_month", "total_flights")
+
+    warehouse.store(CARRIERS.gold_table, models(spark, []).published(CARRIERS))
+    if adopted:
+        folder = deliver(tmp_path / "inputs", flights_raw=[flight(number) for number in range(adopted)])
+        ingest.adopt_flights(warehouse, f"{folder}/flights_raw.parquet")
+        assert streamed() == [(3, adopted)]
+    load(1, "2025-03", 2)
+    with stop_while_writing("flights_raw"):
+        load(2, "2025-04", 3)
+    assert streamed() == [(3, adopted + 2)]
+    load(2, "2025-04", 3)
+    assert streamed() == [(3, adopted + 2), (4, 3)]
+    with pytest.raises(ValueError, match="after each"):
+        streams.stream_carrier_monthly(spark, warehouse.root, warehouse.root, every="1 minute")
+
+
 def test_every_landed_archive_is_streamed_into_bronze(spark, folder):
     months = streams.stream_ingest_archives(spark, folder)
     assert set(months.collect()) == months_by_hand(input_rows(folder, "flight_archives"))
