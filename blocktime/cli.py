@@ -48,16 +48,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load_list(options: argparse.Namespace) -> bool:
-    """Replace the stored airport or airline list by the newest usable file under a path."""
+    """Replace the stored airport or airline list by a download, or by the newest usable file under a path."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    files = downloads.saved_at(warehouse.spark, options.path, options.list)
+    read = downloads.fetched_from if options.url else downloads.saved_at
+    files = read(warehouse.spark, options.url or options.path, options.list)
     return not lookups.load_lookup(warehouse, files, _LISTS[options.list]).isEmpty()
 
 
 def _refresh(options: argparse.Namespace) -> bool:
-    """Load the missing months from a folder of archives, rebuild all models and test them."""
+    """Load the missing months from a folder or from their publisher, rebuild all models and test them."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    landed = archives.landed_in(warehouse.spark, options.landing)
+    landed = options.url or archives.landed_in(warehouse.spark, options.landing)
     run = refresh.monthly_refresh(
         warehouse,
         landed,
@@ -165,10 +166,14 @@ def _parser() -> argparse.ArgumentParser:
 
     load_list = command("load-list", _load_list)
     load_list.add_argument("list", choices=_LISTS)
-    load_list.add_argument("path", help="a headerless CSV file, a ZIP of one, or a pattern")
+    list_source = load_list.add_mutually_exclusive_group(required=True)
+    list_source.add_argument("path", nargs="?", help="a headerless CSV file, a ZIP of one, or a pattern")
+    list_source.add_argument("--url", help="an address to fetch such a file from")
 
     monthly = command("refresh", _refresh)
-    monthly.add_argument("--landing", required=True, help="a folder of archives named flights_YYYY_MM*.zip")
+    flight_source = monthly.add_mutually_exclusive_group(required=True)
+    flight_source.add_argument("--landing", help="a folder of archives named flights_YYYY_MM*.zip")
+    flight_source.add_argument("--url", help="the address of a month's archive, with {year} and {month} in it")
     monthly.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC unless it has a zone; now by default")
     monthly.add_argument("--database", help="a database of Spark's catalog in which to register the models")
     monthly.add_argument("--stages", nargs="+", choices=refresh.STAGES, default=refresh.STAGES, help="all by default")

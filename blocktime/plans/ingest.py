@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH, in_utc, utc_literal
+from blocktime.functions.frames import local_frame
 from blocktime.operators import audits
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import INPUT_TABLES
-from blocktime.sources import archives
+from blocktime.sources import archives, downloads
 from blocktime.storage.folder import Folder
 from blocktime.storage.scratch import checkpoint
 from blocktime.storage.table import Batch
@@ -45,16 +46,21 @@ class IngestReport:
 
 
 def ingest_missing_months(
-    warehouse: Warehouse, landed: DataFrame, as_of: datetime, first_month: date = audits.FIRST_MONTH
+    warehouse: Warehouse, landed: DataFrame | str, as_of: datetime, first_month: date = audits.FIRST_MONTH
 ) -> IngestReport:
     """Load the archives that had landed by ``as_of`` for the months that bronze lacks.
 
     The same call serves the first load, the monthly run and a rerun. A month that has any record is
     never revised. All months of a run become visible at once, so a stopped run is simply run again.
+
+    ``landed`` can also be the publisher's address, with ``{year}`` and ``{month}`` in it. The archives
+    of the missing months are then fetched from there.
     """
     missing, only_new = run_concurrently(
         warehouse.spark, lambda: missing_months(warehouse, as_of, first_month), lambda: new_archives_filter(warehouse)
     )
+    if isinstance(landed, str):
+        landed = _fetch_archives(warehouse.spark, landed, missing).withColumn("landed_at", utc_literal(as_of))
     seen = landed.where(F.col("landed_at") <= utc_literal(as_of))
     # An archive whose records all belong to other months leaves its own missing, but must not load twice.
     due = _with_named_month(only_new(seen)).where(_is_one_of(missing))
@@ -140,6 +146,18 @@ def unpacked_folder(warehouse: Warehouse) -> str:
     return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
 
 
+def _fetch_archives(spark: SparkSession, address: str, months: Collection[Month]) -> DataFrame:
+    """The archives that a publisher has for some months, named as landed ones are."""
+    if "{year" not in address or "{month" not in address:
+        raise ValueError(f"{address} must have both {{year}} and {{month}} in it")
+    paths = {address.format(year=year, month=month): f"flights_{year}_{month:02}.zip" for year, month in months}
+    fetched = downloads.fetch(spark, paths)
+    for url, status in fetched.where("http_status IS DISTINCT FROM 200").select("url", "http_status").collect():
+        log.warning("%s is not available: %s", url, status or "no answer")
+    named = fetched.join(local_frame(spark, paths.items(), "url string, file_path string"), "url")
+    return named.where("http_status = 200").select(F.xxhash64("url").alias("archive_id"), "file_path", "payload")
+
+
 def _first_free_number(flights: DataFrame) -> int:
     """The number after the highest. If adopted flights leave no room there, the start of a wide gap below."""
     highest = dict(flights.groupBy(F.shiftright("flight_id", _ROOM_BITS)).agg(F.max("flight_id")).collect())

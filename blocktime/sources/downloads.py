@@ -1,14 +1,40 @@
-"""Downloads of the airport and airline lists: headerless CSV, plain or zipped, and often neither."""
+"""Downloads, above all of the airport and airline lists: headerless CSV, plain or zipped, and often neither."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from blocktime.functions.frames import local_frame
 from blocktime.functions.payloads import download_kind, payload_kind, payload_size
-from blocktime.sources import archives, csv_lines
+from blocktime.sources import archives, csv_lines, web
+from blocktime.storage.scratch import checkpoint
+
+cloudpickle.register_pickle_by_value(web)
+
+# More connections than this would be rude to a publisher's server.
+_DOWNLOADS_AT_ONCE = 4
+
+
+def fetch(spark: SparkSession, urls: Collection[str]) -> DataFrame:
+    """Each ``url`` with its ``http_status`` and ``payload``. The executors fetch them once, into the shared folder."""
+    wanted = local_frame(spark, [(url,) for url in urls], "url string").coalesce(_DOWNLOADS_AT_ONCE)
+    return checkpoint(wanted.mapInArrow(web.responses, from_arrow_schema(web.RESPONSE)))
+
+
+def fetched_from(spark: SparkSession, url: str, lookup_name: str) -> DataFrame:
+    """What an address gives now, as a download of one list."""
+    return fetch(spark, [url]).select(
+        F.xxhash64("url").alias("download_id"),
+        F.lit(lookup_name).alias("lookup_name"),
+        F.current_timestamp().alias("fetched_at"),
+        "http_status",
+        "payload",
+    )
 
 
 def saved_at(spark: SparkSession, path: str, lookup_name: str) -> DataFrame:
