@@ -57,8 +57,10 @@ def _load_list(options: argparse.Namespace) -> bool:
 
 def _refresh(options: argparse.Namespace) -> bool:
     """Load the missing months from a folder or from their publisher, rebuild all models and test them."""
+    if "ingest" in options.stages and not (options.landing or options.url):
+        raise UsageError("The stage 'ingest' needs --landing or --url")
     warehouse = Warehouse(build_session(), options.warehouse)
-    landed = options.url or archives.landed_in(warehouse.spark, options.landing)
+    landed = archives.landed_in(warehouse.spark, options.landing) if options.landing else options.url
     run = refresh.monthly_refresh(
         warehouse,
         landed,
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     list_source.add_argument("--url", help="an address to fetch such a file from")
 
     monthly = command("refresh", _refresh)
-    flight_source = monthly.add_mutually_exclusive_group(required=True)
+    flight_source = monthly.add_mutually_exclusive_group()
     flight_source.add_argument("--landing", help="a folder of archives named flights_YYYY_MM*.zip")
     flight_source.add_argument("--url", help="the address of a month's archive, with {year} and {month} in it")
     monthly.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC unless it has a zone; now by default")

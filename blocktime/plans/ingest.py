@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import product
@@ -20,7 +20,7 @@ from blocktime.schemas import INPUT_TABLES
 from blocktime.sources import archives, downloads
 from blocktime.storage.folder import Folder
 from blocktime.storage.scratch import checkpoint
-from blocktime.storage.table import Batch
+from blocktime.storage.table import Batch, Table
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -121,10 +121,9 @@ def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch
     Record numbers are given after the last shuffle, so a task that is run again cannot repeat another's.
     """
     bronze = warehouse.table(BRONZE_FLIGHTS)
-    # Numbers only rise, so the table's newest rows hold the highest that were ever given.
-    first_number = _first_free_number(bronze.newest_rows()) if bronze.exists() else 1
+    first_number, second = _next_load(bronze, at)
     records = bronze.clustered(archives.flight_records(landed)).withColumns(
-        {"flight_id": F.monotonically_increasing_id() + first_number, "loaded_at": utc_literal(at)}
+        {"flight_id": F.monotonically_increasing_id() + first_number, "loaded_at": F.timestamp_seconds(F.lit(second))}
     )
     return bronze.append(records.select(*BRONZE_COLUMNS), batch)
 
@@ -158,9 +157,23 @@ def _fetch_archives(spark: SparkSession, address: str, months: Collection[Month]
     return named.where("http_status = 200").select(F.xxhash64("url").alias("archive_id"), "file_path", "payload")
 
 
-def _first_free_number(flights: DataFrame) -> int:
-    """The number after the highest. If adopted flights leave no room there, the start of a wide gap below."""
-    highest = dict(flights.groupBy(F.shiftright("flight_id", _ROOM_BITS)).agg(F.max("flight_id")).collect())
+def _next_load(bronze: Table, at: datetime) -> tuple[int, int]:
+    """The first record number of the next load, and its time in seconds since 1970.
+
+    Both only rise, so the table's newest rows hold the highest so far. The time rises even for a rerun
+    or a backdated load, because the merges take what is later than the last load that they have seen.
+    """
+    second = int(in_utc(at).timestamp())
+    if not bronze.exists():
+        return 1, second
+    ranges = bronze.newest_rows().groupBy(F.shiftright("flight_id", _ROOM_BITS))
+    used = ranges.agg(F.max("flight_id"), F.max(F.unix_seconds("loaded_at"))).collect()
+    highest = {place: number for place, number, _ in used}
+    return _first_free_number(highest), max([second, *(last_load + 1 for *_, last_load in used if last_load)])
+
+
+def _first_free_number(highest: Mapping[int, int]) -> int:
+    """The number after the highest of all ranges. If adopted flights leave no room there, the start of a gap below."""
     taken = {*highest, 2 ** (63 - _ROOM_BITS)}
     with_room = [number for place, number in highest.items() if place + 1 not in taken]
     return max(with_room or highest.values(), default=0) + 1

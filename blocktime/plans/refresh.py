@@ -23,7 +23,7 @@ STAGES = ("ingest", "history", "models", "tests")
 
 def monthly_refresh(
     warehouse: Warehouse,
-    landed: DataFrame | str,
+    landed: DataFrame | str | None,
     as_of: datetime,
     extracts: Callable[[str], DataFrame] | None = None,
     alert: Callable[[str], None] = log.error,
@@ -32,7 +32,7 @@ def monthly_refresh(
 ) -> Run:
     """Load the missing months from the ``landed`` archives, update the histories, rebuild the models and test them.
 
-    ``landed`` can be a publisher's address instead; see :func:`blocktime.plans.ingest.ingest_missing_months`.
+    ``landed`` can also be a publisher's address with ``{year}`` and ``{month}`` in it. Only ``ingest`` needs it.
     ``extracts`` gives the dated extracts of either lookup by its table name. Without it, the lists
     stored in the warehouse count as one extract taken at ``as_of``. With a ``database``, the rebuilt
     models are also registered there in Spark's catalog.

@@ -142,7 +142,7 @@ class Table:
         if not before.has(batch):
             written = self._write(rows)
             after = self._commit(before, batch, columns=columns, folders=before.folders + written)
-            if after.version % _COMPACT_EVERY == 0 and not self._feeds_streams:
+            if after.version % _COMPACT_EVERY == 0:
                 self.compact()
         return self._scan(_Manifest(columns=columns, folders=written))
 
@@ -151,6 +151,8 @@ class Table:
 
         No row changes. The last write stays apart, so that :meth:`newest_rows` still finds it.
         """
+        if self._feeds_streams:
+            return
         before = self._manifest()
         earlier = [folder for folder in before.folders if _write_of(folder) != _write_of(before.folders[-1])]
         small = [folder for folder in earlier if self._folder.size_bytes(folder) < _LARGE_FOLDER_BYTES]

@@ -60,13 +60,18 @@ def test_a_warehouse_that_was_never_built_is_reported_in_plain_words(warehouse,
     assert "No table has been written" in capsys.readouterr().err
 
 
-def test_a_stage_that_cannot_run_is_reported_to_the_alert_function(warehouse, landing, capsys):
-    arguments = ["refresh", "--landing", str(landing), "--warehouse", warehouse.root]
+def test_a_stage_that_cannot_run_is_reported_to_the_alert_function(warehouse, capsys):
     with pytest.raises(StageFailed):
-        main([*arguments, "--stages", "tests", "--alert", "builtins:print"])
+        main(["refresh", "--warehouse", warehouse.root, "--stages", "tests", "--alert", "builtins:print"])
     assert "failed in stage 'tests'" in capsys.readouterr().out
 
 
+def test_ingesting_without_a_source_is_a_usage_error(warehouse, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["refresh", "--warehouse", warehouse.root])
+    assert "needs --landing or --url" in capsys.readouterr().err
+
+
 def test_watching_a_folder_loads_each_archive_once(warehouse, landing):
     arguments = ["watch", "--landing", str(landing), "--warehouse", warehouse.root]
     assert main(arguments) == 0

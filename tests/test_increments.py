@@ -7,13 +7,13 @@ from datetime import datetime
 import pytest
 
 from blocktime.operators import features
-from blocktime.plans import increments
+from blocktime.plans import increments, ingest
 from blocktime.queries import catalog
 from blocktime.storage.table import Batch
 from tests import odd_inputs
 from tests.compare import assert_same, stated, values
 from tests.conditions import stop_while_writing
-from tests.made_up import completed, deliver, flight, models, utc
+from tests.made_up import archive, completed, deliver, flight, frame, models, utc
 
 QUERIES = catalog()
 
@@ -64,6 +64,15 @@ def test_a_later_run_merges_the_loads_that_have_arrived_since(spark, warehouse,
     assert_same(QUERIES[name](spark, folder, warehouse.root, bounds=()), stated(name, odd_folder))
 
 
+@pytest.mark.parametrize("second_as_of", ["2025-06-01", "2025-05-01"])
+def test_a_rerun_or_a_backdated_load_is_merged_like_any_other(spark, warehouse, second_as_of):
+    for archive_id, (month, as_of) in enumerate([("2025-03", "2025-06-01"), ("2025-04", second_as_of)]):
+        landed = frame(spark, "flight_archives", [archive(archive_id, month, 1)])
+        ingest.ingest_missing_months(warehouse, landed, utc(as_of))
+        merged = QUERIES["upsert_corrected_flights"](spark, warehouse.root, warehouse.root)
+    assert values(merged, "flight_month", "record_count") == [(3, 1), (4, 1)]
+
+
 def test_a_load_adds_to_its_route_months_once_and_leaves_the_others_alone(spark, warehouse):
     def merge(batch_no, *flights):
         increments.merge_route_months(warehouse, models(spark, flights).star(), numbered(batch_no), batch_no)

@@ -101,6 +101,16 @@ def test_appends_compact_small_folders_now_and_then_but_never_large_ones(table,
     assert len(table.read().inputFiles()) == files
 
 
+def test_a_table_either_feeds_streams_or_is_compacted(spark, table, totals, tmp_path):
+    followed = Table(spark, str(tmp_path / "followed"), feeds_streams=True)
+    for number in range(3):
+        followed.append(totals((1, number)))
+    followed.compact()
+    assert followed.version() == 3
+    with pytest.raises(ValueError, match="twice"):
+        table.stream(lambda: spark.readStream)
+
+
 def test_rows_of_another_schema_cannot_be_appended(table, totals):
     table.append(totals((1, 5)))
     with pytest.raises(ValueError, match="total"):
