@@ -35,15 +35,17 @@ def pending_batches(
     That relies on loads appearing whole and in order, as they do in bronze.
     """
     loaded_at = F.col("loaded_at")
+
+    def not_yet_merged() -> DataFrame:
+        merged = table.last_number(_BY_LOAD_TIME)
+        return rows if merged is None else rows.where(loaded_at > F.timestamp_micros(F.lit(merged)))
+
     place = sum(((loaded_at >= utc_literal(bound)).cast("int") for bound in bounds), F.lit(1))
-    ends = rows.groupBy(place.alias("place")).agg(F.max(F.unix_micros(loaded_at))).collect()
-    if not ends:
+    ends = not_yet_merged().groupBy(place.alias("place")).agg(F.max(F.unix_micros(loaded_at))).collect()
+    if not ends and not table.exists():
         yield 1, Batch("no loads"), rows.limit(0)
     for batch_no, end in sorted(ends):
-        merged, load = table.last_number(_BY_LOAD_TIME), rows.where(loaded_at <= F.timestamp_micros(F.lit(end)))
-        if merged is not None:
-            load = load.where(loaded_at > F.timestamp_micros(F.lit(merged)))
-        yield batch_no, Batch(_BY_LOAD_TIME, end), load
+        yield batch_no, Batch(_BY_LOAD_TIME, end), not_yet_merged().where(loaded_at <= F.timestamp_micros(F.lit(end)))
 
 
 def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch: Batch) -> None:
@@ -89,7 +91,7 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch) ->
     Features only look back, so the months before the load's earliest flight stay as they are. Later
     months are computed again, and need the last few earlier flights of each aircraft, airport, route
     and carrier, however long ago. Every stored row therefore says until when it may be looked back
-    on, which turns finding those flights into a filter on the scan.
+    on, and files are sorted by that date, so that the scan for those flights skips most of the others.
     """
     table = warehouse.table(FLIGHT_FEATURES)
     if table.has(batch):
@@ -107,7 +109,7 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch) ->
     rows = features.with_window_features(flights, extra_columns=_last_look_back).select(
         *WINDOW_INPUTS, *WINDOW_FEATURES, needed_until.alias("needed_until"), month_flown()
     )
-    table.replace_partitions(rows.where(is_affected), batch)
+    table.replace_partitions(rows.where(is_affected).sortWithinPartitions("fl_month", "needed_until"), batch)
 
 
 def flight_features(warehouse: Warehouse) -> DataFrame:

@@ -21,6 +21,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default form of timestamps has no statistics, so a filter on the load time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark deletes a checkpoint of this application once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh is many short queries. These three spare each of them some planning and compiling.

@@ -51,6 +51,13 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(filtered: DataFrame) -> int:
+    """How many rows a filtered table takes from its files, after all that the reader could skip."""
+    filtered.collect()
+    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and but for floating-point noise."""
     found, expected = _in_order(found), _in_order(expected)

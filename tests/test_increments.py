@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from blocktime.operators import features
 from blocktime.plans import increments, ingest
 from blocktime.queries import catalog
 from blocktime.storage.table import Batch
 from tests import odd_inputs
-from tests.compare import assert_same, stated, values
+from tests.compare import assert_same, rows_scanned, stated, values
 from tests.conditions import stop_while_writing
 from tests.made_up import archive, completed, deliver, flight, frame, models, utc
 
@@ -73,6 +74,18 @@ def test_a_rerun_or_a_backdated_load_is_merged_like_any_other(spark, warehouse,
     assert values(merged, "flight_month", "record_count") == [(3, 1), (4, 1)]
 
 
+def test_a_merge_does_not_read_the_loads_that_it_has_seen(spark, warehouse):
+    def load(archive_id, flights, day):
+        landed = frame(spark, "flight_archives", [archive(archive_id, "2025-03", flights)])
+        ingest.append_archives(warehouse, landed, utc(day))
+
+    load(1, 50, "2025-04-01")
+    QUERIES["upsert_corrected_flights"](spark, warehouse.root, warehouse.root)
+    load(2, 3, "2025-05-01")
+    [(*_, rows)] = increments.pending_batches(warehouse.table("latest_flights"), warehouse.read("flights_raw"), ())
+    assert rows_scanned(rows) == 3
+
+
 def test_a_load_adds_to_its_route_months_once_and_leaves_the_others_alone(spark, warehouse):
     def merge(batch_no, *flights):
         increments.merge_route_months(warehouse, models(spark, flights).star(), numbered(batch_no), batch_no)
@@ -119,6 +132,14 @@ def test_a_late_flight_updates_later_features_and_leaves_earlier_months_alone(sp
     assert files_of(warehouse, "flight_features", "fl_month=2025-01-01") == january
 
 
+def test_the_stored_flights_that_later_ones_look_back_on_are_found_without_reading_the_rest(spark, warehouse):
+    # Every thousandth flight is the only one of its aircraft, and so stays needed for good.
+    many = completed(spark, [flight(0)]).withColumn("flight_id", F.expr("explode(sequence(1L, 100000L))"))
+    many = many.withColumn("tail_number", F.expr("if(flight_id % 1000 = 0, string(flight_id), tail_number)"))
+    increments.merge_features(warehouse, many, numbered(1))
+    assert rows_scanned(warehouse.read("flight_features").where("needed_until >= DATE '2025-04-01'")) <= 25_000
+
+
 def test_a_late_flight_with_a_mistyped_year_comes_before_all_others(spark, warehouse):
     increments.merge_features(warehouse, completed(spark, [flight(1)]), numbered(1))
     increments.merge_features(warehouse, completed(spark, [flight(2, "0025-03-03", arrdelay=30)]), numbered(2))
