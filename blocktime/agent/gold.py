@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -72,7 +73,8 @@ class Gold:
         self._max_seconds = setting(warehouse.spark, STATEMENT_SECONDS)
         Warehouse(self._session, warehouse.root).attach(*GOLD_TABLES)
 
-    def describe(self) -> str:
+    @cached_property
+    def description(self) -> str:
         """The tables with their columns, types and meaning, one per line."""
         columns = {name: self._session.table(name).schema.toDDL() for name in GOLD_TABLES}
         return "\n".join(f"{name}({columns[name]}) -- {_TABLE_NOTES[name]}" for name in GOLD_TABLES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 from blocktime.agent.gold import FAILED, MAX_ROWS, OK, REFUSED, Gold, Outcome
 from blocktime.agent.phrases import statement_for
 
+log = logging.getLogger(__name__)
+
 # Anything that completes a prompt, such as a call to a hosted model.
 LanguageModel = Callable[[str], str]
 
@@ -29,17 +32,17 @@ def answer(gold: Gold, question: str, model: LanguageModel | None = None, sugges
     """Write a statement for a question, run it if it is permitted, and summarize the result.
 
     A question in the stock phrases needs no model. Any other goes to ``model``, or without one
-    takes the ``suggestion``, a statement written for it earlier.
+    takes the ``suggestion``, a statement written for it earlier. A model that fails counts as none.
     """
     statement = statement_for(question)
     if statement is None:
-        task = f"Tables:\n{gold.describe()}\n\nReply with nothing but one Spark SQL SELECT that answers: {question}"
-        statement = _without_fence(model(task) if model else suggestion)
+        task = f"Tables:\n{gold.description}\n\nReply with nothing but one Spark SQL SELECT that answers: {question}"
+        statement = _without_fence(_reply(model, task) or suggestion)
     outcome = gold.attempt(statement)
-    if model and outcome.status == OK:
-        task = f"Answer '{question}' in a few sentences, from this result alone. {summarize(outcome, _ROWS_IN_PROMPT)}"
-        return Answer(statement, outcome, model(task))
-    return Answer(statement, outcome, summarize(outcome))
+    if outcome.status != OK:
+        return Answer(statement, outcome, summarize(outcome))
+    task = f"Answer '{question}' in a few sentences, from this result alone. {summarize(outcome, _ROWS_IN_PROMPT)}"
+    return Answer(statement, outcome, _reply(model, task) or summarize(outcome))
 
 
 def summarize(outcome: Outcome, shown: int = _ROWS_IN_SUMMARY) -> str:
@@ -58,6 +61,15 @@ def summarize(outcome: Outcome, shown: int = _ROWS_IN_SUMMARY) -> str:
     return f"There are {'at least ' * (count == MAX_ROWS)}{count} rows{', starting with' * (count > shown)}: {quoted}."
 
 
+def _reply(model: LanguageModel | None, prompt: str) -> str | None:
+    """A hosted model can time out or refuse at any moment, which must not end a whole batch of questions."""
+    try:
+        return model(prompt) if model else None
+    except Exception:
+        log.exception("The language model gave no reply")
+        return None
+
+
 def _readable(value: str | None) -> str:
     if value is None:
         return "unknown"

@@ -115,6 +115,16 @@ def test_what_a_language_model_writes_is_checked_like_any_statement(gold):
     assert answer.outcome.status == "refused"
 
 
+def test_questions_are_answered_as_far_as_possible_while_the_language_model_is_down(spark, built_warehouse):
+    def unreachable(_):
+        raise TimeoutError
+
+    asked = [request(1, "Flights per year", None), request(2, "Gates?", "SELECT 42 AS gates"), request(3, "Why?", None)]
+    answers = requests.answer_questions(built_warehouse, frame(spark, "agent_requests", asked), unreachable)
+    assert values(answers, "status", by="request_id") == ["ok", "ok", "refused"]
+    assert values(answers, "answer", by="request_id")[1] == "The result is gates 42."
+
+
 def size_in_duckdb(warehouse, statement):
     """How a statement ends in another engine, with the columns and the capped rows of its result."""
     if objections(statement):

@@ -21,7 +21,7 @@ from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, input_rows, values
-from tests.made_up import archive, arrow_table, frame, zipped
+from tests.made_up import WEB_PAGE, archive, arrow_table, frame, zipped
 
 
 def test_zipped_records_equal_those_read_by_hand(spark, warehouse, folder):
@@ -135,3 +135,11 @@ def test_a_load_replaces_data_and_schema(spark, warehouse, odd_folder):
     stored = warehouse.read(AIRPORTS.lookup_table)
     assert dict(stored.dtypes) == lookups.RECORDS["airports"]
     assert values(stored, "airport_id") == [1, 2, 3, 3]
+
+
+def test_a_copy_points_to_the_archive_that_landed_first_and_equal_web_pages_are_no_copies(spark):
+    payload = zipped({"a.csv": "year"})
+    landed = [archive(number, "2025-03", payload, day) for number, day in enumerate(["2025-06-01", "2025-04-01"] * 2)]
+    pages = [archive(number, "2025-04", WEB_PAGE) for number in (8, 9)]
+    copies = archives.copies(frame(spark, "flight_archives", landed + pages))
+    assert values(copies, "archive_id", "original_id", "times_landed") == [(0, 1, 4), (2, 1, 4), (3, 1, 4)]
