@@ -6,13 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from blocktime.llm.arrays import portions
 from blocktime.operators.joins import Lookup
+from blocktime.session import parallelism
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.folder import Folder
 from blocktime.storage.scratch import materialize
@@ -64,6 +65,16 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def numbers_below(count: str) -> Column:
+    """The array 0, 1, ... of as many numbers as a column says."""
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups for costly Python work, dealt over all tasks. Spark would merge tasks by their bytes alone."""
+    return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def annotate(docs: DataFrame, examine: Callable[[list[bytes]], Sequence], ddl: str) -> DataFrame:
     """Add the columns ``ddl``, which ``examine`` computes from a list of UTF-8 texts, one sequence per column.
 
