@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from blocktime.llm.corpus import in_fold, read_table, text_or_empty
 from blocktime.llm.decontamination import find_leaks
+from blocktime.llm.embedding_dedup import group_close_vectors
 from blocktime.llm.language_id import fit_languages, identify_languages
 from blocktime.llm.license_scan import scan_licenses
+from blocktime.llm.minhash_dedup import group_near_duplicates
 from blocktime.llm.packing import cut_pieces, pack_pieces
 from blocktime.llm.secret_scan import scan_secrets
 from blocktime.llm.sharding import assign_shards
+from blocktime.llm.substring_dedup import remove_repeats
 from blocktime.llm.toxicity import fit_toxicity, score_toxicity
 
 # The findings that any scanner reports, which are summed up apart so that runs and tools can be compared.
@@ -49,6 +52,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.98, and the one that stands for its group."""
+    grouped = group_close_vectors(read_table(spark, folder, "embeddings"), least_cosine=0.98)
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "audit_recall")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with whether it holds a benchmark item, and which, where and how closely."""
     searched = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -113,3 +122,21 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur again, and the checksum of what is left."""
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their three-word shingles, and whether it leads it."""
+    grouped = group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, similarity=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
