@@ -121,9 +121,9 @@ def join_findings(docs: DataFrame, key: Sequence[Column], found: Lookup, columns
     The caller's columns travel in the struct ``doc`` meanwhile, so that their names cannot clash with any other.
     """
     packed = docs.select(F.struct(docs["*"]).alias("doc"), *key, F.monotonically_increasing_id().alias("place"))
-    joined = found.attach(packed, salt_by="place")
     name = spare_name(docs, "findings")
-    rows = joined.select("doc.*", F.struct(*(value.alias(each) for each, value in columns.items())).alias(name))
+    findings = F.struct(*(value.alias(each) for each, value in columns.items())).alias(name)
+    rows = found.attach(packed, salt_by="place").select("doc", findings).select("doc.*", name)
     return rows.withColumns({each: F.col(name)[each] for each in columns}).drop(name)
 
 
