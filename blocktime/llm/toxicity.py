@@ -1,14 +1,15 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
 
-Labels usually mark whole documents. They are first handed down to tokens: a toxic document is taken to be so because
-of a few of its words, and those that best explain the labels get the tag. The field then learns from the tagged
-tokens, by each word and its beginnings, so that it also knows other forms of a word.
+Labels usually mark whole documents. They are first handed down to tokens: in a toxic document, the words that are
+significantly rarer in harmless ones get the tag. The field then learns from the tagged tokens, by each word and its
+beginnings, so that it also knows other forms of a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from blocktime.llm.arrays import HashIndex, bounds_of, distinct, mix, part_of, portions
 from blocktime.llm.chain_crf import ChainCrf, Tokens
 from blocktime.llm.corpus import annotate, labelled_sample, lookup
+from blocktime.llm.minhash import shingle_sets
 from blocktime.llm.words import Words
 
 _STEM_BYTES = (4, 5, 6, 7)
 _NEVER = -30.0
-_CUE_ROUNDS = 90
-_LEAST_CUE_DOCUMENTS = 3
+_LEAST_ENRICHMENT = 25
 # In training, one in so many of the tokens far from any known feature stands for them all.
 _PLAIN_STRIDE = 64
 _FINDINGS = "score double, toxic_words double, spans array<struct<start: long, end: long, probability: double>>"
@@ -124,12 +125,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_b
 
 def fit_texts(toxic_texts: Sequence[bytes], harmless_texts: Sequence[bytes]) -> ToxicityModel:
     """Tag the tokens of a sample by its documents' labels, fit the field to them, and calibrate its scores."""
+    toxic_texts, harmless_texts = _without_near_copies(toxic_texts), _without_near_copies(harmless_texts)
     toxic, harmless = list(_in_portions(toxic_texts)), list(_in_portions(harmless_texts))
-    tagged = list(zip(toxic, _blame_words(toxic, harmless), strict=True)) if toxic and harmless else []
-    if not any(tags.any() for _, tags in tagged):
+    if not (toxic and harmless and len(cues := _find_cues(toxic, harmless))):
         blind = SpanTagger(HashIndex(np.empty(0, np.uint64)), ChainCrf(np.array([_NEVER, 0.0])))
         return ToxicityModel(blind, np.array([_NEVER, 0.0, 0.0]))
 
+    tagged = [(words, np.bincount(_tokens(words, cues).holders, minlength=len(words)) > 0) for words in toxic]
     tagger = SpanTagger.fit(tagged + [(words, np.zeros(len(words), bool)) for words in harmless])
     evidence = np.concatenate([_evidence(words, tagger.marginals(words)) for words in toxic + harmless])
     return ToxicityModel(tagger, _fit_logistic(evidence, np.arange(len(evidence)) < len(toxic_texts)))
@@ -144,43 +146,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, model.assess, _FINDINGS)
 
 
-def _holdings(sample: Sequence[Words], index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of an indexed feature that it has."""
-    pairs = []
-    for words, first in zip(sample, bounds_of([len(words.counts) for words in sample]), strict=False):
-        tokens = _tokens(words, index)
-        texts = np.repeat(np.arange(len(words.counts)) + first, words.counts)[tokens.holders]
-        pairs.append(distinct(texts << 32 | tokens.features))
-    features, texts = np.concatenate(pairs).view("<i4").reshape(-1, 2).T
-    return texts, features
-
+def _without_near_copies(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts that bring mostly new word triples. Every word of a much copied text would otherwise look telling."""
+    sets = [each for text in texts for each in shingle_sets([text], 3)]
+    sizes = np.array([len(each) for each in sets], np.int64)
+    _, first_seen = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_index=True)
+    new = np.bincount(part_of(np.sort(first_seen), bounds_of(sizes)), minlength=len(texts))
+    return list(compress(texts, 2 * new > sizes))
 
-def _blame_words(toxic: Sequence[Words], harmless: Sequence[Words]) -> Iterator[np.ndarray]:
-    """For the words of the toxic texts, whether each makes a text toxic more often than not.
 
-    Each feature is given a chance of making its text toxic, by expectation-maximisation of a noisy OR. A word that
-    merely stands beside offensive ones loses its credit to them, since they explain other texts as well.
-    """
-    per_portion = [np.unique(np.concatenate(list(_features(words))), return_counts=True) for words in toxic]
-    hashes = np.sort(np.concatenate([np.repeat(kind, np.minimum(n, _LEAST_CUE_DOCUMENTS)) for kind, n in per_portion]))
-    later = hashes[_LEAST_CUE_DOCUMENTS - 1 :]
-    frequent = HashIndex(later[later == hashes[: len(later)]])
-    in_toxic, in_harmless = (
-        sum(np.bincount(_holdings([words], frequent)[1], minlength=len(frequent)) for words in side)
-        for side in (toxic, harmless)
-    )
-    telling = (in_toxic >= _LEAST_CUE_DOCUMENTS) & (in_toxic > 2 * in_harmless)
-    candidates, holders = HashIndex(frequent.hashes[telling]), (in_toxic + in_harmless)[telling]
-
-    texts, features = _holdings(toxic, candidates)
-    chances = np.full(len(candidates), 0.1)
-    for _ in range(_CUE_ROUNDS):
-        explained = 1 - 0.99 * np.exp(np.bincount(texts, np.log1p(-chances)[features]))
-        credit = chances * np.bincount(features, 1 / explained[texts], len(candidates))
-        chances = credit / (holders + 1)
-    for words in toxic:
-        tokens = _tokens(words, candidates)
-        yield np.bincount(tokens.holders, np.log1p(-chances)[tokens.features], len(words)) <= np.log(0.5)
+def _count(sample: Sequence[Words], index: HashIndex) -> np.ndarray:
+    """For each indexed feature, in how many texts and in how many words of a sample it is."""
+    counts = np.zeros((2, len(index)), np.int64)
+    for words in sample:
+        tokens = _tokens(words, index)
+        texts = np.repeat(np.arange(len(words.counts)), words.counts)[tokens.holders]
+        counts[0] += np.bincount(distinct(tokens.features << 32 | texts) >> 32, minlength=len(index))
+        counts[1] += np.bincount(tokens.features, minlength=len(index))
+    return counts
+
+
+def _find_cues(toxic: Sequence[Words], harmless: Sequence[Words]) -> HashIndex:
+    """The features that are far commoner in toxic texts, and in too many of them for that to be chance."""
+    hashes = np.concatenate([kind for words in toxic for kind in _features(words)])
+    hashes.sort()
+    frequent = HashIndex(hashes[2:][hashes[2:] == hashes[:-2]])
+    (texts_for, words_for), (texts_against, words_against) = _count(toxic, frequent), _count(harmless, frequent)
+    share = (sum(map(len, toxic)) + 1) / (sum(map(len, [*toxic, *harmless])) + 2)
+
+    def surprise(count: np.ndarray, expected_share: float) -> np.ndarray:
+        return count * np.log(np.maximum(count, 1) / ((texts_for + texts_against) * expected_share))
+
+    # A likelihood ratio above the number of features tried leaves well under one false cue among them.
+    significant = surprise(texts_for, share) + surprise(texts_against, 1 - share) > np.log(len(frequent) + 1)
+    enriched = words_for * (1 - share) >= _LEAST_ENRICHMENT * words_against * share
+    return HashIndex(frequent.hashes[significant & enriched])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
