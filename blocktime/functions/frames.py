@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def observed(rows: DataFrame, keep: Callable[[DataFrame], DataFrame], *counts: Column) -> tuple[DataFrame, list[int]]:
+    """Compute rows once by ``keep``, and take some counts over them in the same pass."""
+    observation, names = Observation(), [f"count_{number}" for number in range(len(counts))]
+    kept = keep(rows.observe(observation, *(count.alias(name) for count, name in zip(counts, names, strict=True))))
+    return kept, [observation.get[name] for name in names]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -16,7 +16,7 @@ class Folder:
     """A folder reached through Spark's Hadoop configuration. What is found in it is never changed or deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
+        self.spark, context = spark, spark.sparkContext
         self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
@@ -25,6 +25,10 @@ class Folder:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.uri}/{relative}")
 
+    def uri_for_tasks(self) -> str:
+        """Where an existing folder really lies, past any mount table, as Arrow names it."""
+        return self._files.resolvePath(self._at("")).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def create(self) -> Folder:
         """Make sure that the folder exists, and return it."""
         self._files.mkdirs(self._at(""))

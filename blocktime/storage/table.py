@@ -13,10 +13,10 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -35,10 +35,14 @@ _LARGE_FOLDER_BYTES = 64 * 1024**2
 
 @dataclass(frozen=True)
 class Batch:
-    """Names a write, so that repeating it does nothing. A source numbers its batches in rising order."""
+    """Names a write, so that repeating it does nothing. A source numbers its batches in rising order.
+
+    ``marks`` are further numbers by name, which the table remembers from the same moment on.
+    """
 
     source: str
     number: int = 0
+    marks: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,12 @@ class _Manifest:
         return batch is not None and self.last_batches.get(batch.source, -math.inf) >= batch.number
 
 
+def in_partitions_of(keys: DataFrame) -> Column:
+    """Whether a row has one of the few combinations of partition values in ``keys``, null matching null."""
+    partition = F.struct(*keys.columns).cast("string")
+    return partition.isin([row[0] for row in keys.distinct().select(partition).collect()])
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
@@ -87,9 +97,13 @@ class Table:
         """Whether this batch has been written."""
         return self._manifest().has(batch)
 
-    def last_number(self, source: str) -> int | None:
-        """The number of the last batch that has been written from a source."""
-        return self._manifest().last_batches.get(source)
+    def marks(self) -> dict[str, int]:
+        """The number of each source's last batch, and the latest value of each further mark."""
+        return self._manifest().last_batches
+
+    def columns(self) -> dict[str, str]:
+        """The type of each column, found without listing the files."""
+        return self._manifest().columns
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
@@ -121,18 +135,16 @@ class Table:
         """The stored rows of the partitions that ``changes`` fall into; the scan skips all other folders."""
         if not self.partition_by:
             return self.read()
-        partition = F.struct(*self.partition_by).cast("string")
-        touched = changes.select(*self.partition_by).distinct().select(partition).collect()
-        return self.read().where(partition.isin([row[0] for row in touched]))
+        return self.read().where(in_partitions_of(changes.select(*self.partition_by)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace data and schema by ``rows``, which may be read from this table. Returns the table."""
         before = self._manifest()
         return self._scan(self._commit(before, None, columns=dict(rows.dtypes), linked=[], folders=self._write(rows)))
 
-    def link(self, path: str, columns: dict[str, str]) -> None:
+    def link(self, path: str, columns: dict[str, str], batch: Batch | None = None) -> None:
         """Start the table from existing Parquet data, read in place; columns it lacks are null."""
-        self._commit(_Manifest(), None, columns=columns, linked=[Folder(self.spark, path).uri])
+        self._commit(_Manifest(), batch, columns=columns, linked=[Folder(self.spark, path).uri])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, unless the table already has ``batch``. Returns the rows that were added."""
@@ -219,7 +231,7 @@ class Table:
         return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{newest}"))) if newest else _Manifest()
 
     def _commit(self, before: _Manifest, batch: Batch | None, **changes) -> _Manifest:
-        last_batches = before.last_batches | ({batch.source: batch.number} if batch else {})
+        last_batches = before.last_batches | ({batch.source: batch.number, **batch.marks} if batch else {})
         after = replace(before, version=before.version + 1, last_batches=last_batches, **changes)
         self._folder.create_text(_MANIFESTS, f"{after.version:010d}.json", json.dumps(asdict(after)))
         return after

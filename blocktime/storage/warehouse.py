@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blocktime.functions.clock import MONTH
+from blocktime.functions.clock import MONTH, date_literal, month_flown
 from blocktime.functions.frames import quoted
-from blocktime.storage.scratch import shared_folder
+from blocktime.storage.scratch import scratch_folder
 from blocktime.storage.table import Table
 
 _MONTH_FLOWN = ("fl_month",)
@@ -17,13 +18,14 @@ _MONTH_FLOWN = ("fl_month",)
 LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
     "bronze": {
         "flights_raw": ("year", "month"),
+        "flights_all_columns": ("year", "month"),
         "airports_lookup": (),
         "carriers_lookup": (),
     },
     "silver": {
         "airports_snapshot": (),
         "carriers_snapshot": (),
-        "int_flights_enriched": (),
+        "int_flights_enriched": _MONTH_FLOWN,
         "flight_features": _MONTH_FLOWN,
         "latest_flights": _MONTH_FLOWN,
         "completed_flights": MONTH,
@@ -36,7 +38,7 @@ LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
         "fct_flights": MONTH,
         "agg_carrier_monthly_performance": (),
         "agg_route_delay_trends": (),
-        "ml_training_features": (),
+        "ml_training_features": _MONTH_FLOWN,
         "delay_model": (),
         "route_months": MONTH,
         "carrier_months": MONTH,
@@ -51,6 +53,10 @@ LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
         "bronze_previews": (),
         "bronze_row_counts": (),
         "landed_files": (),
+        "loaded_archives": (),
+        "download_log": (),
+        "backdated_airports": (),
+        "backdated_carriers": (),
         "faulty_lines": (),
         "rejected_archives": (),
         "rejected_downloads": (),
@@ -60,21 +66,25 @@ LAYERS: dict[str, dict[str, tuple[str, ...]]] = {
     },
 }
 _LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
+# The tables whose month is added as they are stored, and is no column to their readers.
+_WITH_HIDDEN_MONTH = ("int_flights_enriched", "ml_training_features")
 
 
 class Warehouse:
     """The tables under one root folder, laid out as ``<root>/<layer>/<table>``.
 
-    Without a root it is a new, empty warehouse in the cluster's shared folder.
+    Without a root it is a new, empty warehouse in the cluster's shared folder, which lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
 
     @staticmethod
     def layer(name: str) -> str:
         """The layer that a table belongs to."""
+        if name not in _LAYER_OF:
+            raise FileNotFoundError(f"There is no table called {name}")
         return _LAYER_OF[name]
 
     def table(self, name: str) -> Table:
@@ -90,12 +100,18 @@ class Warehouse:
         """The tables that have been written."""
         return [name for name in _LAYER_OF if self.table(name).exists()]
 
-    def read(self, name: str) -> DataFrame:
-        """The stored rows of a table."""
-        return self.table(name).read()
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """The stored rows of a table. Of one that is stored by month flown, ``since`` opens only the later months."""
+        rows = self.table(name).read()
+        if since:
+            first_month = date_literal(since.replace(day=1))
+            rows = rows.where((F.col("fl_month") >= first_month) & (F.col("fl_date") >= date_literal(since)))
+        return rows.drop(*_MONTH_FLOWN) if name in _WITH_HIDDEN_MONTH else rows
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows`` and return them as read back."""
+        if name in _WITH_HIDDEN_MONTH:
+            return self.table(name).replace(rows.select("*", month_flown())).drop(*_MONTH_FLOWN)
         return self.table(name).replace(rows)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
