@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that table formats refuse in a column name.
 UNSAFE_IN_NAME = r"[ ,;{}()\n\t=]"
 
 
-def safe_name(name: str) -> Column:
+def safe_name(name: Column | str) -> Column:
     """The names in a column, with an underscore in place of each character that tables refuse."""
     return F.regexp_replace(name, UNSAFE_IN_NAME, "_")
 
 
-def with_safe_names(rows: DataFrame) -> DataFrame:
-    """Rename a frame's own columns as :func:`safe_name` does. Raises if two of them then clash."""
-    names = [re.sub(UNSAFE_IN_NAME, "_", name) for name in rows.columns]
-    clashes = [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]
-    if clashes:
+def widened(record: Mapping[str, str], delivered: Mapping[str, str]) -> dict[str, str]:
+    """A record with further columns, each under the safe lower-case form of its name. Raises if two then clash."""
+    names = [*record, *(re.sub(UNSAFE_IN_NAME, "_", name).lower() for name in delivered)]
+    if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise ValueError(f"Several columns would be named {clashes}")
-    return rows.toDF(*names)
+    return dict(zip(names, [*record.values(), *delivered.values()], strict=True))

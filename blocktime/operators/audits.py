@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MONTH, utc_clock
-from blocktime.functions.frames import quoted, union_all
+from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.storage.scratch import checkpoint
 
 # The first month that the warehouse is meant to hold.
@@ -41,10 +41,32 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def previews(tables: Mapping[str, DataFrame], size: int = 3) -> DataFrame:
-    """Any few rows of each table, as JSON so that tables of different shapes fit one result."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample_row")
-    return union_all(rows.limit(size).select(F.lit(table).alias("source"), as_json) for table, rows in tables.items())
+def control_totals(rows: DataFrame) -> DataFrame:
+    """One row per column, with its numbers of rows and values, and the sum of its numbers or of its texts' lengths."""
+
+    def cell(column: str, kind: str) -> str:
+        amount = {"string": f"length({column})", "date": "NULL"}.get(kind, column)
+        return f"({column} IS NOT NULL AS filled, double({amount}) AS amount)"
+
+    # Columns become rows first, since one aggregate per column of a wide table is too much code to compile.
+    cells = ", ".join(cell(quoted(name), kind) for name, kind in rows.dtypes)
+    totals = (
+        rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)")
+        .groupBy("place")
+        .agg(F.count("*"), F.count_if("cell.filled"), F.sum("cell.amount"))
+        .toDF("place", "row_count", "value_count", "control_total")
+    )
+    described = [(place, *column) for place, column in enumerate(rows.dtypes)]
+    columns = local_frame(rows.sparkSession, described, "place int, column_name string, data_type string")
+    return columns.join(totals, "place", "left").fillna(0, ["row_count", "value_count"]).drop("place")
+
+
+def preview(table: str, rows: DataFrame, size: int = 3) -> DataFrame:
+    """Any few rows of a table, numbered and as JSON, so that tables of different shapes fit one result."""
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    shown = rows.limit(size).agg(F.collect_list(F.to_json(F.struct("*"), options)).alias("shown"))
+    numbered = shown.select(F.posexplode("shown").alias("place", "row_json"))
+    return numbered.select(F.lit(table).alias("table_name"), (F.col("place") + 1).alias("row_no"), "row_json")
 
 
 def loaded_months(raw: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def merge_extracts(history: DataFrame | None, lookup: DataFrame, dimension: Dime
     Stored versions and extract rows are both sightings of a code at a time. A sighting that differs
     from the one before it opens a version, which lasts until the next one opens. A code that an
     extract lacks has no sighting there, so its version stays open. Extracts taken up to the
-    history's last change are already part of it, and are skipped.
+    history's last change are skipped; :func:`backdated` finds any that are not part of it.
     """
     if history is not None:
         last_change = history.agg(F.max("valid_from")).scalar()
@@ -127,6 +127,17 @@ def merge_extracts(history: DataFrame | None, lookup: DataFrame, dimension: Dime
     )
 
 
+def backdated(history: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that :func:`merge_extracts` skips although the history has no version like them at their time."""
+    skipped = lookup.where(F.col("extracted_at") <= history.agg(F.max("valid_from")).scalar())
+    listed = _preferred_rows(skipped, dimension, [dimension.code, "extracted_at"])
+    content, moment = F.struct(dimension.code, *dimension.tracked), F.col("extracted_at")
+    versions = history.select(content.alias("version"), "valid_from", "valid_to")
+    was_valid = (F.col("valid_from") <= moment) & F.coalesce(moment < F.col("valid_to"), F.lit(True))
+    unknown = listed.join(versions, (content == F.col("version")) & was_valid, "left_anti")
+    return unknown.select(*dimension.columns, "extracted_at")
+
+
 def publish(history: DataFrame, dimension: Dimension) -> DataFrame:
     """Every version with a surrogate key that later extracts never change, closed bounds and a current flag."""
     return history.select(

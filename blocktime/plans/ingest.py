@@ -6,35 +6,34 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH, in_utc, utc_literal
-from blocktime.functions.frames import local_frame
+from blocktime.functions.frames import local_frame, quoted
+from blocktime.functions.names import widened
 from blocktime.operators import audits
 from blocktime.operators.joins import Lookup
-from blocktime.schemas import INPUT_TABLES
+from blocktime.plans import landing
+from blocktime.plans.landing import Month
+from blocktime.schemas import FLIGHT_RECORD, INPUT_TABLES
 from blocktime.sources import archives, downloads
-from blocktime.storage.folder import Folder
-from blocktime.storage.scratch import checkpoint
+from blocktime.sources.archive_batches import SOURCE
 from blocktime.storage.table import Batch, Table
 from blocktime.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BRONZE_FLIGHTS = "flights_raw"
+BRONZE_FLIGHTS, ALL_COLUMNS = "flights_raw", "flights_all_columns"
 BRONZE_COLUMNS = {**INPUT_TABLES[BRONZE_FLIGHTS], "archive_id": "bigint"}
 
-# The year and month in an archive's path.
-_NAMED_MONTH = "flights_([0-9]{4})_([0-9]{2})(?![0-9])"
+# Bronze and the list of its archives both count their loads under this name, which shows whether they agree.
+_LOADS, _LOADED_ARCHIVES = "archive loads", "loaded_archives"
 # Record numbers go on where 2 to this power of them are free.
 _ROOM_BITS = 60
 
-Month = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -46,7 +45,11 @@ class IngestReport:
 
 
 def ingest_missing_months(
-    warehouse: Warehouse, landed: DataFrame | str, as_of: datetime, first_month: date = audits.FIRST_MONTH
+    warehouse: Warehouse,
+    landed: DataFrame | str,
+    as_of: datetime,
+    first_month: date = audits.FIRST_MONTH,
+    more_columns: Mapping[str, str] | None = None,
 ) -> IngestReport:
     """Load the archives that had landed by ``as_of`` for the months that bronze lacks.
 
@@ -54,33 +57,33 @@ def ingest_missing_months(
     never revised. All months of a run become visible at once, so a stopped run is simply run again.
 
     ``landed`` can also be the publisher's address, with ``{year}`` and ``{month}`` in it. The archives
-    of the missing months are then fetched from there.
+    of the missing months are then fetched from there, and the sound ones are kept in the landing folder.
+
+    The first load can name ``more_columns`` as they are delivered, with their types. Later ones keep to those.
     """
     missing, only_new = run_concurrently(
         warehouse.spark, lambda: missing_months(warehouse, as_of, first_month), lambda: new_archives_filter(warehouse)
     )
-    if isinstance(landed, str):
-        landed = _fetch_archives(warehouse.spark, landed, missing).withColumn("landed_at", utc_literal(as_of))
+    is_fetched = isinstance(landed, str)
+    if is_fetched:
+        landed = _fetch_archives(warehouse, landed, missing).withColumn("landed_at", utc_literal(as_of))
     seen = landed.where(F.col("landed_at") <= utc_literal(as_of))
     # An archive whose records all belong to other months leaves its own missing, but must not load twice.
-    due = _with_named_month(only_new(seen)).where(_is_one_of(missing))
-    inspected = checkpoint(archives.inspect(due))
-    found = inspected.groupBy(*MONTH).agg(F.bool_or(archives.has_csv()), F.count("problem")).collect()
-    published = {(year, month) for year, month, has_csv, _ in found if has_csv}
-    unreadable = sum(problems for *_, problems in found)
-
-    def load() -> dict[Month, int]:
-        if not published:
-            return {}
-        per_archive = append_archives(warehouse, due, as_of).groupBy("archive_id").count()
-        per_month = per_archive.join(inspected, "archive_id").groupBy(*MONTH).sum("count")
-        return {(year, month): rows for year, month, rows in sorted(per_month.collect())}
-
-    def reject() -> None:
-        if unreadable:
-            report_unreadable(warehouse, inspected, as_of, Batch(f"ingest as of {as_of.isoformat()}"))
-
-    rows_added, _ = run_concurrently(warehouse.spark, load, reject)
+    due = landing.with_named_month(only_new(seen)).where(landing.is_one_of(missing))
+    scan = archives.scan(due, _bronze_record(warehouse, more_columns))
+    sound, unreadable = scan.verdicts.where("has_csv"), scan.unreadable
+    published = {(year, month): rows for year, month, rows in sorted(sound.groupBy(*MONTH).sum("records").collect())}
+    rows_added = {month: rows for month, rows in published.items() if rows}
+
+    if is_fetched and published:
+        worth_keeping = due.where(landing.is_one_of(published) & ~F.col("is_kept"))
+        landing.keep_archives(worth_keeping, landing.zipped_folder(warehouse))
+    jobs = []
+    if unreadable:
+        jobs.append(lambda: report_unreadable(warehouse, scan, as_of, Batch(f"ingest as of {as_of.isoformat()}")))
+    if rows_added:
+        jobs.append(lambda: _append(warehouse, scan, as_of))
+    run_concurrently(warehouse.spark, *jobs)
     report = IngestReport(rows_added, [month for month in missing if month not in published], unreadable)
     log.info("Added %d records for %d months", sum(rows_added.values()), len(rows_added))
     if report.unpublished_months or unreadable:
@@ -90,21 +93,23 @@ def ingest_missing_months(
 
 def missing_months(warehouse: Warehouse, as_of: datetime, first_month: date = audits.FIRST_MONTH) -> list[Month]:
     """The months from the first through that of ``as_of`` which no stored record has, gaps included."""
-    first, last = ((day.year, day.month) for day in (first_month, in_utc(as_of)))
-    due = [month for month in product(range(first[0], last[0] + 1), range(1, 13)) if first <= month <= last]
-    bronze = warehouse.table(BRONZE_FLIGHTS)
+    due, bronze = landing.months_through(as_of, first_month), warehouse.table(BRONZE_FLIGHTS)
     if not bronze.exists():
         return due
-    loaded = audits.loaded_months(bronze.read()).where(_is_one_of(due)).collect()
+    loaded = audits.loaded_months(bronze.read()).where(landing.is_one_of(due)).collect()
     return [month for month in due if month not in loaded]
 
 
 def new_archives_filter(warehouse: Warehouse) -> Callable[[DataFrame], DataFrame]:
-    """A function that leaves out the archives of which bronze has records now."""
+    """A function that leaves out the archives of which bronze has records now.
+
+    They are listed in a small table. Bronze itself is only scanned after a stop between its write and that of the list.
+    """
     bronze = warehouse.table(BRONZE_FLIGHTS)
-    if not bronze.exists():
+    if not bronze.exists() or bronze.marks().get(_LOADS) == 0:
         return lambda landed: landed
-    loaded = Lookup.of(bronze.read().select("archive_id").dropna().distinct(), ["archive_id"])
+    ids = warehouse.read(_LOADED_ARCHIVES if _archives_are_listed(warehouse) else BRONZE_FLIGHTS).select("archive_id")
+    loaded = Lookup.of(ids.dropna().distinct(), ["archive_id"])
     return lambda landed: loaded.attach(landed, "left_anti", salt_by="archive_id")
 
 
@@ -112,49 +117,77 @@ def adopt_flights(warehouse: Warehouse, path: str) -> None:
     """Let a warehouse without bronze flights start from existing ones, which are read where they lie."""
     bronze = warehouse.table(BRONZE_FLIGHTS)
     if not bronze.exists():
-        bronze.link(path, BRONZE_COLUMNS)
+        names_archives = "archive_id" in warehouse.spark.read.parquet(path).columns
+        bronze.link(path, BRONZE_COLUMNS, Batch(_LOADS, int(names_archives)))
 
 
-def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch: Batch | None = None) -> DataFrame:
-    """Append the records of all sound archives to bronze in one step, and return them as stored.
+def append_archives(warehouse: Warehouse, landed: DataFrame, at: datetime, batch: Batch | None = None) -> None:
+    """Append the records of all sound archives to bronze in one step, and report the other archives."""
+    scan = archives.scan(landed, _bronze_record(warehouse))
+    run_concurrently(
+        warehouse.spark,
+        lambda: _append(warehouse, scan, at, batch),
+        lambda: report_unreadable(warehouse, scan, at, batch),
+    )
+
+
+def load_all_columns(warehouse: Warehouse, landed: DataFrame, at: datetime) -> DataFrame:
+    """Replace the wide bronze table by the records of all sound archives, with every column that any of them has.
 
-    Record numbers are given after the last shuffle, so a task that is run again cannot repeat another's.
+    Types are only known once all values have been seen, so this reads the archives twice.
     """
-    bronze = warehouse.table(BRONZE_FLIGHTS)
-    first_number, second = _next_load(bronze, at)
-    records = bronze.clustered(archives.flight_records(landed)).withColumns(
-        {"flight_id": F.monotonically_increasing_id() + first_number, "loaded_at": F.timestamp_seconds(F.lit(second))}
-    )
-    return bronze.append(records.select(*BRONZE_COLUMNS), batch)
+    scan = archives.scan(landed, archives.delivered_record(landed), id_column=SOURCE)
+    report_unreadable(warehouse, scan, at)
+    return warehouse.publish(ALL_COLUMNS, warehouse.table(ALL_COLUMNS).clustered(scan.records.drop(SOURCE)))
 
 
-def report_unreadable(warehouse: Warehouse, inspected: DataFrame, at: datetime, batch: Batch | None = None) -> None:
-    """Add the inspected archives that have a problem to the audit table ``rejected_archives``."""
-    rejected = inspected.where("problem IS NOT NULL").select("archive_id", "file_path", "landed_at", "problem")
+def report_unreadable(warehouse: Warehouse, scan: archives.Scan, at: datetime, batch: Batch | None = None) -> None:
+    """Add the scanned archives that have a problem to the audit table ``rejected_archives``."""
+    rejected = scan.verdicts.where("problem IS NOT NULL").select("archive_id", "file_path", "landed_at", "problem")
     warehouse.table("rejected_archives").append(rejected.withColumn("checked_at", utc_literal(at)), batch)
 
 
-def unpack_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Write the members of all sound archives as files, and list archives and members in ``landed_files``."""
-    unpacked = archives.unpack(landed, unpacked_folder(warehouse))
-    return warehouse.store("landed_files", archives.landed_files(unpacked))
+def _bronze_record(warehouse: Warehouse, more_columns: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The delivered columns that bronze is to hold: those asked for, or else those that it has."""
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    if not more_columns and bronze.exists():
+        more_columns = {name: kind for name, kind in bronze.columns().items() if name not in BRONZE_COLUMNS}
+    return widened(FLIGHT_RECORD, more_columns or {})
+
+
+def _append(warehouse: Warehouse, scan: archives.Scan, at: datetime, batch: Batch | None = None) -> None:
+    """Record numbers are given after the last shuffle, so a task that is run again cannot repeat another's."""
+    bronze, were_listed = warehouse.table(BRONZE_FLIGHTS), _archives_are_listed(warehouse)
+    if batch and bronze.has(batch):
+        return
+    first_number, second = _next_load(bronze, at)
+    records = bronze.clustered(scan.records).withColumns(
+        {"flight_id": F.monotonically_increasing_id() + first_number, "loaded_at": F.timestamp_seconds(F.lit(second))}
+    )
+    load = Batch(_LOADS, bronze.marks().get(_LOADS, 0) + 1, {batch.source: batch.number} if batch else {})
+    bronze.append(records.select(*map(quoted, BRONZE_COLUMNS | dict(records.dtypes))), load)
+    loaded = scan.verdicts.where("has_csv AND records > 0") if were_listed else bronze.read()
+    warehouse.table(_LOADED_ARCHIVES).append(loaded.select("archive_id").distinct(), load)
 
 
-def unpacked_folder(warehouse: Warehouse) -> str:
-    """The folder that holds the members of unpacked archives, each under a name that starts with its archive's id."""
-    return Folder(warehouse.spark, f"{warehouse.root}/landing/unzipped").create().uri
+def _archives_are_listed(warehouse: Warehouse) -> bool:
+    bronze = warehouse.table(BRONZE_FLIGHTS)
+    return not bronze.exists() or bronze.marks().get(_LOADS) == warehouse.table(_LOADED_ARCHIVES).marks().get(_LOADS, 0)
 
 
-def _fetch_archives(spark: SparkSession, address: str, months: Collection[Month]) -> DataFrame:
-    """The archives that a publisher has for some months, named as landed ones are."""
+def _fetch_archives(warehouse: Warehouse, address: str, months: Collection[Month]) -> DataFrame:
+    """The archives of some months: from the landing folder if one ``is_kept`` there, and else from their publisher."""
     if "{year" not in address or "{month" not in address:
         raise ValueError(f"{address} must have both {{year}} and {{month}} in it")
-    paths = {address.format(year=year, month=month): f"flights_{year}_{month:02}.zip" for year, month in months}
-    fetched = downloads.fetch(spark, paths)
+    kept = landing.with_named_month(landing.kept_archives(landing.zipped_folder(warehouse)))
+    lacking = set(months) - set(kept.select(*MONTH).distinct().collect())
+    paths = {address.format(year=year, month=month): f"flights_{year}_{month:02}.zip" for year, month in lacking}
+    fetched = downloads.fetch(warehouse.spark, paths)
     for url, status in fetched.where("http_status IS DISTINCT FROM 200").select("url", "http_status").collect():
         log.warning("%s is not available: %s", url, status or "no answer")
-    named = fetched.join(local_frame(spark, paths.items(), "url string, file_path string"), "url")
-    return named.where("http_status = 200").select(F.xxhash64("url").alias("archive_id"), "file_path", "payload")
+    named = fetched.join(local_frame(warehouse.spark, paths.items(), "url string, file_path string"), "url")
+    new = named.where("http_status = 200").select(F.xxhash64("url"), "file_path", "payload", F.lit(False))
+    return kept.select("archive_id", "file_path", "payload", F.lit(True).alias("is_kept")).union(new)
 
 
 def _next_load(bronze: Table, at: datetime) -> tuple[int, int]:
@@ -177,12 +210,3 @@ def _first_free_number(highest: Mapping[int, int]) -> int:
     taken = {*highest, 2 ** (63 - _ROOM_BITS)}
     with_room = [number for place, number in highest.items() if place + 1 not in taken]
     return max(with_room or highest.values(), default=0) + 1
-
-
-def _with_named_month(landed: DataFrame) -> DataFrame:
-    year, month = (F.regexp_extract("file_path", _NAMED_MONTH, group).try_cast("int") for group in (1, 2))
-    return landed.withColumns({"flight_year": year, "flight_month": month})
-
-
-def _is_one_of(months: Collection[Month]) -> Column:
-    return F.concat_ws("-", *MONTH).isin([f"{year}-{month}" for year, month in months])

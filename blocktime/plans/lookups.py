@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.concurrency import run_concurrently
-from blocktime.functions.frames import local_frame
+from blocktime.concurrency import map_concurrently, run_concurrently
+from blocktime.functions.frames import local_frame, union_all
+from blocktime.functions.windows import throughout
 from blocktime.operators import dimensions
-from blocktime.operators.dimensions import AIRPORTS, Dimension
+from blocktime.operators.dimensions import AIRPORTS, DIMENSIONS, Dimension
 from blocktime.schemas import AIRPORT_RECORD, CARRIER_RECORD, ddl
 from blocktime.sources import downloads
 from blocktime.storage.scratch import checkpoint
@@ -22,28 +23,65 @@ RECORDS = {"airports": AIRPORT_RECORD, "carriers": CARRIER_RECORD}
 
 
 def load_lookup(warehouse: Warehouse, fetched: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replace a list's bronze table, data and schema, by its latest usable download; by no rows if none is.
+    """Like :func:`refresh_lookup`, but a list with no usable download is left with no rows. Returns the list."""
+    if not refresh_lookup(warehouse, fetched, dimension):
+        warehouse.store(dimension.lookup_table, local_frame(warehouse.spark, [], ddl(RECORDS[dimension.name])))
+    return warehouse.read(dimension.lookup_table)
+
+
+def refresh_lookup(warehouse: Warehouse, fetched: DataFrame, dimension: Dimension) -> bool:
+    """Replace a list's bronze table, data and schema, by its latest usable download. Returns whether there was one.
 
     The downloads that cannot be used go to the audit table ``rejected_downloads`` with the reason.
     """
-    attempts = fetched.where(F.col("lookup_name") == dimension.name)
-    verdicts, record = checkpoint(downloads.verdicts(attempts)), RECORDS[dimension.name]
-
-    def load() -> DataFrame:
-        latest = verdicts.where("reason IS NULL").orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
-        if latest is None:
-            log.warning("No download of %s is usable", dimension.name)
-            return warehouse.store(dimension.lookup_table, local_frame(warehouse.spark, [], ddl(record)))
-        download = attempts.where(F.col("download_id") == latest.download_id)
-        return warehouse.store(dimension.lookup_table, downloads.records(download, record, latest.kind == "zip"))
+    verdicts = checkpoint(downloads.verdicts(fetched.where(F.col("lookup_name") == dimension.name)))
 
     def reject() -> None:
         rejected = verdicts.where("reason IS NOT NULL").withColumn("checked_at", F.current_timestamp())
-        warehouse.table("rejected_downloads").append(rejected)
+        warehouse.table("rejected_downloads").append(rejected.drop("outcome"))
 
-    stored, _ = run_concurrently(warehouse.spark, load, reject)
-    log.info("Stored %d rows in %s", stored.count(), dimension.lookup_table)
-    return stored
+    return run_concurrently(warehouse.spark, lambda: _store_latest(warehouse, fetched, verdicts, dimension), reject)[0]
+
+
+def apply_downloads(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
+    """Apply download attempts to both stored lists in the order of their time. Only a usable one changes its list.
+
+    Returns each attempt's ``outcome``, and which download with how many rows its list held afterwards. Only the last
+    state is written. The audit table ``download_log`` has the attempts of all runs, so a later run goes on from them.
+    """
+    attempts, journal = fetched.where(F.col("lookup_name").isin(*RECORDS)), warehouse.table("download_log")
+    new = attempts.join(journal.read(), "download_id", "left_anti") if journal.exists() else attempts
+    verdicts = checkpoint(downloads.verdicts(new))
+    usable = new.join(verdicts.where("reason IS NULL").select("download_id", "kind"), "download_id")
+    lines = union_all(downloads.lines(usable.where(F.col("kind") == kind), kind == "zip") for kind in ("zip", "data"))
+    counted = verdicts.join(lines.groupBy("download_id").count(), "download_id", "left").fillna({"count": 0})
+
+    in_order = Window.partitionBy("lookup_name").orderBy("fetched_at", "download_id")
+    held = F.last(F.when(F.isnull("reason"), F.struct("download_id", "count")), ignorenulls=True)
+    known = counted.unionByName(journal.read()) if journal.exists() else counted
+    states = checkpoint(known.withColumns({"held": held.over(in_order), "final": held.over(throughout(in_order))}))
+    winners = verdicts.join(states.where("download_id = final.download_id"), "download_id", "left_semi")
+    map_concurrently(warehouse.spark, lambda dimension: _store_latest(warehouse, new, winners, dimension), DIMENSIONS)
+    journal.replace(states.select(*counted.columns))
+    return states.join(attempts, "download_id", "left_semi").selectExpr(
+        "download_id",
+        "lookup_name",
+        "outcome",
+        "held.download_id AS stored_download_id",
+        "coalesce(held.count, 0) AS stored_rows",
+    )
+
+
+def _store_latest(warehouse: Warehouse, fetched: DataFrame, verdicts: DataFrame, dimension: Dimension) -> bool:
+    usable = verdicts.where(F.isnull("reason") & (F.col("lookup_name") == dimension.name))
+    latest = usable.orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
+    if latest is None:
+        log.warning("There is no new usable download of %s", dimension.name)
+        return False
+    download = fetched.where(F.col("download_id") == latest.download_id)
+    records = downloads.records(download, RECORDS[dimension.name], latest.kind == "zip")
+    log.info("Stored %d rows in %s", warehouse.store(dimension.lookup_table, records).count(), dimension.lookup_table)
+    return True
 
 
 def update_history(warehouse: Warehouse, lookup: DataFrame, dimension: Dimension, rebuild: bool = False) -> DataFrame:
@@ -51,6 +89,10 @@ def update_history(warehouse: Warehouse, lookup: DataFrame, dimension: Dimension
 
     Airline codes are reused as a matter of course. An airport code with several owners is a mistake
     in the list, and goes to the audit table ``shared_airport_codes``.
+
+    An extract dated at or before the history's last change cannot be merged without changing keys that
+    are in use. Where it contradicts the history, its rows go to ``backdated_airports`` or
+    ``backdated_carriers``, and a rebuild from all extracts applies them.
     """
     table = warehouse.table(dimension.history_table)
     stored = table.read() if table.exists() and not rebuild else None
@@ -63,5 +105,10 @@ def update_history(warehouse: Warehouse, lookup: DataFrame, dimension: Dimension
             shared = dimensions.repeated_codes(lookup, dimension).where("n_entities > 1")
             warehouse.store("shared_airport_codes", shared)
 
-    history, _ = run_concurrently(warehouse.spark, merge, report)
+    def report_backdated() -> None:
+        if stored is not None and not (late := checkpoint(dimensions.backdated(stored, lookup, dimension))).isEmpty():
+            warehouse.table(f"backdated_{dimension.name}").append(late.withColumn("checked_at", F.current_timestamp()))
+            log.warning("%d backdated changes of %s were not applied", late.count(), dimension.name)
+
+    history, *_ = run_concurrently(warehouse.spark, merge, report, report_backdated)
     return history

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,13 +29,14 @@ def monthly_refresh(
     alert: Callable[[str], None] = log.error,
     database: str | None = None,
     stages: Collection[str] = STAGES,
+    more_columns: Mapping[str, str] | None = None,
 ) -> Run:
     """Load the missing months from the ``landed`` archives, update the histories, rebuild the models and test them.
 
     ``landed`` can also be a publisher's address with ``{year}`` and ``{month}`` in it. Only ``ingest`` needs it.
     ``extracts`` gives the dated extracts of either lookup by its table name. Without it, the lists
     stored in the warehouse count as one extract taken at ``as_of``. With a ``database``, the rebuilt
-    models are also registered there in Spark's catalog.
+    models are also registered there in Spark's catalog. A first load keeps ``more_columns`` in bronze too.
 
     Every stage can be repeated, so a run that stopped anywhere is started again with the same
     arguments. A stage that fails is named in an ``alert`` and blocks the later ones. Stages hand
@@ -58,7 +59,7 @@ def monthly_refresh(
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"The stages are {STAGES}, not {sorted(unknown)}")
     steps = {
-        "ingest": lambda: ingest.ingest_missing_months(warehouse, landed, as_of),
+        "ingest": lambda: ingest.ingest_missing_months(warehouse, landed, as_of, more_columns=more_columns),
         "history": lambda: map_concurrently(warehouse.spark, update_history, DIMENSIONS),
         "models": rebuild_models,
     }

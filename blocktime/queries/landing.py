@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blocktime.functions.frames import local_frame
+from blocktime.functions.frames import local_frame, union_all
+from blocktime.operators import audits, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS
-from blocktime.plans import ingest, lookups
-from blocktime.sources import archives, downloads, flight_files
+from blocktime.operators.taxiing import TAXI_COLUMNS, taxi_times
+from blocktime.plans import ingest, landing, lookups
+from blocktime.schemas import FLIGHT_RECORD
+from blocktime.sources import archives, downloads, flight_files, headers
 from blocktime.sources.flight_files import FlightFiles
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
@@ -48,28 +53,54 @@ def copied_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_landed_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Unpack every archive into the warehouse's landing folder, and list the archives and their members with sizes."""
-    return ingest.unpack_archives(Warehouse(spark, location), _archives(spark, folder))
+    return landing.unpack_archives(Warehouse(spark, location), _archives(spark, folder))
 
 
 def list_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Unpack the archives, then list what the landing folder really holds, with sizes from the file system."""
+    """Unpack the archives, then list all that the folder really holds, with sizes and times from the file system."""
     warehouse = Warehouse(spark, location)
-    ingest.unpack_archives(warehouse, _archives(spark, folder))
-    return archives.unpacked_files(spark, ingest.unpacked_folder(warehouse))
+    landing.unpack_archives(warehouse, _archives(spark, folder))
+    files = archives.list_files(landing.unpacked_folder(warehouse))
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS size_bytes", "modified")
 
 
 def scan_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Unpack the archives, then read the flight files in the resulting folder as one typed table."""
     warehouse = Warehouse(spark, location)
-    ingest.unpack_archives(warehouse, _archives(spark, folder))
-    return flight_files.read_paths(spark, [ingest.unpacked_folder(warehouse)]).drop("file_path")
+    landing.unpack_archives(warehouse, _archives(spark, folder))
+    return landing.unpacked_records(warehouse)
 
 
 def scan_zipped_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The typed flight records inside all sound archives. The others are listed in ``rejected_archives``."""
-    landed = _archives(spark, folder)
-    ingest.report_unreadable(Warehouse(spark, location), archives.inspect(landed), datetime.now(UTC))
-    return archives.flight_records(landed)
+    scan = archives.scan(_archives(spark, folder))
+    ingest.report_unreadable(Warehouse(spark, location), scan, datetime.now(UTC))
+    return scan.records
+
+
+def ingest_all_columns(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load every delivered flight column into ``flights_all_columns``, and return each one's control totals."""
+    stored = ingest.load_all_columns(Warehouse(spark, location), _archives(spark, folder), datetime.now(UTC))
+    return audits.control_totals(stored)
+
+
+def airport_taxi_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes that completed flights taxi out and in, per airport and scheduled hour, straight from the archives."""
+    bind = partial(headers.by_letters, tuple(TAXI_COLUMNS))
+    records = archives.scan(_archives(spark, folder), FLIGHT_RECORD | TAXI_COLUMNS, bind).records
+    staged = staging.stage_flights(records.withColumn("flight_id", F.lit(None)), *TAXI_COLUMNS)
+    return taxi_times(staging.completed(staged))
+
+
+def keep_fetched_archives(
+    spark: SparkSession, folder: str, location: str | None = None, runs: Sequence[datetime] = INGEST_RUNS
+) -> DataFrame:
+    """Fetch the archives on offer into the landing folder as of each time in turn, and list what each run did."""
+    offered, kept = _archives(spark, folder), landing.zipped_folder(Warehouse(spark, location))
+    return union_all(
+        landing.keep_offered(offered, kept, as_of).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, as_of in enumerate(runs, 1)
+    )
 
 
 def scan_flight_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +134,11 @@ def load_carrier_lookup(spark: SparkSession, folder: str, location: str | None =
     return lookups.load_lookup(Warehouse(spark, location), _downloads(spark, folder), CARRIERS)
 
 
+def refresh_stored_lookups(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Apply every download attempt to the two stored lists, keeping the last good one where a fetch failed."""
+    return lookups.apply_downloads(Warehouse(spark, location), _downloads(spark, folder))
+
+
 def ingest_missing_months(
     spark: SparkSession, folder: str, location: str | None = None, runs: Sequence[datetime] = INGEST_RUNS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT
         WHEN 0 THEN 'string'
         WHEN count(as_int) THEN 'int'
         WHEN count(as_bigint) THEN 'bigint'
-        WHEN count(as_double) THEN 'double'
+        WHEN count(as_double) FILTER (regexp_full_match(text, '[+-]?\d+(\.\d+)?([eE].*)?')) THEN 'double'
         WHEN count(as_date) THEN 'date'
         ELSE 'string'
     END AS inferred_type,

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blocktime.functions.frames import local_frame, observed
 from blocktime.functions.payloads import payload_kind, payload_size
 from blocktime.operators.joins import Lookup
-from blocktime.schemas import FLIGHT_RECORD
-from blocktime.sources import csv_lines, unzip
+from blocktime.schemas import FLIGHT_RECORD, ddl
+from blocktime.session import parallelism
+from blocktime.sources import archive_batches, csv_lines, headers, task_files, unzip
+from blocktime.sources.archive_batches import SOURCE, VERDICT
 from blocktime.sources.inputs import file_stream
-from blocktime.storage.scratch import checkpoint
+from blocktime.storage.folder import Folder
+from blocktime.storage.scratch import checkpoint, materialize
 
-cloudpickle.register_pickle_by_value(unzip)
+for _shipped in (archive_batches, headers, task_files, unzip):
+    cloudpickle.register_pickle_by_value(_shipped)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _GIGABYTE = 1024**3
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, length and modification time of every non-empty file below a folder. No file is opened."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+def list_files(folder: Folder) -> DataFrame:
+    """Path, length and modification time of every file below a folder, empty ones included. No file is opened."""
+    schema, listing = from_arrow_schema(task_files.LISTING), partial(task_files.listings, uri=folder.uri_for_tasks())
+    root = local_frame(folder.spark, [("", True, None, None)], schema.toDDL())
+    entries = root.mapInArrow(partial(listing, recursive=False), schema).repartition(parallelism(folder.spark), "path")
+    files = entries.mapInArrow(partial(listing, recursive=True), schema).where("NOT is_folder")
+    return files.select(F.concat(F.lit(f"{folder.uri}/"), "path").alias("path"), "length", "modified")
 
 
 def landed_in(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -44,65 +54,83 @@ def landed_in(spark: SparkSession, folder: str, streaming: bool = False) -> Data
     )
 
 
-def inspect(payloads: DataFrame, id_column: str = "archive_id", extract_to: str | None = None) -> DataFrame:
+def inspect(payloads: DataFrame, id_column: str = "archive_id", extract_to: Folder | None = None) -> DataFrame:
     """Swap ``payload`` for its ``size_bytes``, its ``members`` and, unless it is a sound ZIP, its ``problem``.
 
-    With ``extract_to``, a path that all executors have mounted, the members are written there as well.
+    With ``extract_to``, a folder that all executors reach, each member is also written there as the result is
+    computed, unless its file has the right size and checksum already.
     """
-    sized = payloads.withColumn("size_bytes", payload_size())
+    sized, uri = payloads.withColumn("size_bytes", payload_size()), extract_to and extract_to.uri_for_tasks()
     schema = StructType([*sized.drop("payload").schema, *from_arrow_schema(unzip.CONTENTS)])
-    return sized.mapInArrow(partial(unzip.contents, id_column=id_column, extract_to=extract_to), schema)
+    return sized.mapInArrow(partial(unzip.contents, id_column=id_column, extract_to=uri), schema)
 
 
-def unpack(archives: DataFrame, folder: str) -> DataFrame:
-    """Write the members that a folder lacks, and return the archives inspected. ``folder`` is a full URI.
+def has_csv() -> Column:
+    """Whether an inspected payload has a CSV member."""
+    return F.exists("members.file_name", lambda name: name.endswith(".csv"))
 
-    On a mounted file system each member becomes a file, as the result is computed. Only Spark's own
-    writer reaches the others, such as HDFS. There a member becomes a subfolder with one text file in
-    it, which ends in a line feed even if the member did not.
-    """
-    if folder.startswith("file:"):
-        return inspect(archives, extract_to=folder.removeprefix("file:"))
-    blocks = archives.select("archive_id", "payload").mapInArrow(
-        partial(unzip.member_blocks, id_column="archive_id"), from_arrow_schema(unzip.MEMBER_BLOCKS)
+
+def csv_blocks(payloads: DataFrame, id_column: str) -> DataFrame:
+    """The headerless CSV text of sound payloads in ``block``s of whole lines, spread evenly."""
+    blocks = payloads.select(id_column, "payload").mapInArrow(
+        partial(unzip.csv_blocks, id_column=id_column), from_arrow_schema(unzip.BLOCKS)
     )
-    lacking = blocks.join(unpacked_files(archives.sparkSession, folder), "file_name", "left_anti")
-    in_order = lacking.repartition("file_name").sortWithinPartitions("file_name", "block_no")
-    in_order.select("file_name", F.col("block").cast("string")).write.save(folder, "text", "append", "file_name")
-    return inspect(archives)
+    return blocks.hint("rebalance", "payload_id", "block_no").withColumnRenamed("payload_id", id_column)
 
 
-def unpacked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``size_bytes`` of each non-empty member that :func:`unpack` has written to a folder."""
-    name = F.regexp_extract("path", "([^/=]+)(/part-[^/]*)?$", 1)
-    return list_files(spark, folder).select(name.alias("file_name"), F.col("length").alias("size_bytes"))
+@dataclass(frozen=True)
+class Scan:
+    """The typed ``records`` of the sound archives, and the ``verdicts`` on all, of which so many are ``unreadable``.
 
+    A verdict is an archive without its payload, with its ``problem``, whether it ``has_csv`` and its ``records``.
+    """
 
-def has_csv() -> Column:
-    """Whether an inspected payload has a CSV member."""
-    return F.exists("members.file_name", lambda name: name.endswith(".csv"))
+    records: DataFrame
+    verdicts: DataFrame
+    unreadable: int
 
 
-def csv_blocks(payloads: DataFrame, id_column: str, has_header: bool) -> DataFrame:
-    """The CSV text of the sound payloads as a ``header`` and a ``block`` of whole lines, spread evenly.
+def scan(
+    archives: DataFrame,
+    record: Mapping[str, str] = FLIGHT_RECORD,
+    bind: headers.Binding = headers.by_name,
+    id_column: str = "archive_id",
+) -> Scan:
+    """Read the columns of ``record`` from all archives, inflating each once and shuffling nothing.
 
-    A ZIP can only be inflated by one task, but parsing costs far more, and that is shared out.
+    Records wait in the shared folder until their archive has passed all its checksums.
     """
-    blocks = payloads.select(id_column, "payload").mapInArrow(
-        partial(unzip.csv_blocks, id_column=id_column, has_header=has_header), from_arrow_schema(unzip.BLOCKS)
+    verdict = archives.drop("payload").schema.toNullable()
+    verdict.add("problem", "string").add("has_csv", "boolean").add("records", "long")
+    schema = StructType.fromDDL(ddl({SOURCE: "bigint", **record})).add(VERDICT, verdict)
+    reading = partial(archive_batches.records_and_verdicts, record=record, bind=bind, schema=to_arrow_schema(schema))
+    failed = F.col(VERDICT)["problem"].isNotNull()
+    failed_late = failed & (F.col(VERDICT)["records"] > 0)
+    staged, counts = observed(archives.mapInArrow(reading, schema), materialize, *map(F.count_if, (failed, failed_late)))
+    unreadable, with_stray_records = counts
+
+    records = staged.where(F.isnull(VERDICT)).drop(VERDICT)
+    if with_stray_records:
+        strays = Lookup.of(staged.where(failed_late).select(F.col(VERDICT)["archive_id"].alias(SOURCE)), [SOURCE])
+        records = strays.attach(records, "left_anti", salt_by="tail_number" if "tail_number" in record else SOURCE)
+    verdicts = staged.where(F.isnotnull(VERDICT)).select(f"`{VERDICT}`.*")
+    return Scan(records.withColumnRenamed(SOURCE, id_column), verdicts, unreadable)
+
+
+def delivered_record(archives: DataFrame) -> dict[str, str]:
+    """The usual columns, and every other that a sound archive has, with the narrowest type that fits all its values."""
+    found = archives.select("payload").mapInArrow(
+        archive_batches.column_types, from_arrow_schema(archive_batches.COLUMN_TYPES)
     )
-    return blocks.hint("rebalance", "payload_id", "block_no").withColumnRenamed("payload_id", id_column)
-
-
-def flight_records(archives: DataFrame) -> DataFrame:
-    """The typed flight records in all sound archives, each with its ``archive_id``."""
-    blocks = csv_lines.with_layout_by_name(csv_blocks(archives, "archive_id", has_header=True), FLIGHT_RECORD)
-    return csv_lines.parse(csv_lines.split_lines(blocks, "block"), FLIGHT_RECORD, "archive_id")
+    columns = found.groupBy("column_name").agg(F.min("place"), csv_lines.fitting_type()).collect()
+    in_order = sorted((place, name, kind) for name, place, kind in columns if name not in FLIGHT_RECORD)
+    return FLIGHT_RECORD | {name: kind for _, name, kind in in_order}
 
 
 def landed_files(inspected: DataFrame) -> DataFrame:
     """One row per archive in the folder ``zipped``, and one per member of a sound one in ``unzipped``."""
-    itself = F.struct(F.substring_index("file_path", "/", -1).alias("file_name"), "size_bytes")
+    name, not_stored = F.substring_index("file_path", "/", -1), F.lit(None).cast("string")
+    itself = F.struct(name.alias("file_name"), "size_bytes", not_stored.alias("stored_as"))
     files = inspected.select("*", F.posexplode(F.array_prepend("members", itself)).alias("place", "file"))
     folder = F.when(F.col("place") == 0, "zipped").otherwise("unzipped")
     return files.select("archive_id", folder.alias("folder"), "file.*", "landed_at")

@@ -49,10 +49,12 @@ class FieldType(NamedTuple):
 TYPES = {
     "int": FieldType(pa.int32(), re.compile(r"[+-]?[0-9]+"), np.int32),
     "bigint": FieldType(pa.int64(), re.compile(r"[+-]?[0-9]+"), np.int64),
-    "double": FieldType(pa.float64(), re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"), float),
+    "double": FieldType(pa.float64(), re.compile(r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"), float),
     "date": FieldType(pa.date32(), re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"), date.fromisoformat),
 }
 _KINDS = (*TYPES, "string")
+# A declared number may be written ".5" or "5.", but such a text is too weak a sign to infer a type from.
+_BARE_POINT = re.compile(r"(?<![0-9])\.|\.(?![0-9])")
 _REMEMBERED_TEXTS = 65_536
 
 
@@ -73,6 +75,18 @@ def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBa
         yield rows.drop_columns("line_text")
 
 
+def without_first_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Drop each file's first line from lines that come straight from a scan, and so in the order of their files."""
+    begun: set[str] = set()
+    for batch in batches:
+        paths = pc.if_else(pc.equal(batch["file_block_start"], 0), batch["file_path"], None)
+        kept = np.ones(len(batch), bool)
+        for path in set(paths.drop_null().unique().to_pylist()) - begun:
+            kept[paths.index(path).as_py()] = False
+            begun.add(path)
+        yield batch.filter(kept)
+
+
 def faults(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The faulty lines, with their number of ``extra_fields`` and the ``unfit_columns`` of ``record``."""
     for lines in _split(batches):
@@ -169,7 +183,8 @@ def _is_unfit(texts: pa.Array, kind: str) -> pa.BooleanArray:
 
 
 def _narrowest_kind_no(text: str) -> int:
-    return next(number for number, kind in enumerate(_KINDS) if kind == "string" or TYPES[kind].read(text) is not None)
+    fitting = (kind for kind in TYPES if TYPES[kind].read(text) is not None and not _BARE_POINT.search(text))
+    return _KINDS.index(next(fitting, "string"))
 
 
 def _map_distinct(texts: pa.Array, read: Callable[[str], Any], arrow_type: pa.DataType) -> pa.Array:

@@ -17,7 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.schemas import ddl
+from blocktime.functions.names import safe_name
+from blocktime.schemas import FLIGHT_RECORD, ddl
 from blocktime.sources import csv_batches
 
 cloudpickle.register_pickle_by_value(csv_batches)
@@ -43,8 +44,16 @@ def header_names(header: str) -> Column:
 
 
 def with_layout_by_name(headed: DataFrame, record: Mapping[str, str]) -> DataFrame:
-    """Add the ``layout`` that a ``header`` gives, ignoring case. Of two fields with one name the first counts."""
-    named = headed.withColumn("_names", F.transform(header_names("header"), lambda name: F.lower(name)))
+    """Add the ``layout`` that a ``header`` gives, ignoring case. Of two fields with one name the first counts.
+
+    Columns beyond the usual ones are found under their safe names.
+    """
+
+    def known_as(name: Column) -> Column:
+        safe = F.lower(safe_name(name))
+        return F.when(safe.isin(*FLIGHT_RECORD), F.lower(name)).otherwise(safe)
+
+    named = headed.withColumn("_names", F.transform(header_names("header"), known_as))
     places = F.transform(F.lit(list(record)), lambda column: F.array_position("_names", column) - 1)
     return named.withColumn("layout", _layout(F.size("_names"), places)).drop("_names")
 
@@ -89,12 +98,17 @@ def infer_types(lines: DataFrame, source: str) -> DataFrame:
     found = {"column_no": "int", "narrowest_type": "string", "value_count": "bigint"}
     schema = ddl({**dict(lines.select(source).dtypes), **found})
     counts = _non_empty(lines, source).mapInArrow(partial(csv_batches.type_counts, source=source), schema)
-    fitting = [F.when(F.bool_and(F.col("narrowest_type").isin(held)), kind) for kind, held in _HOLDS.items()]
     return counts.groupBy(source, "column_no").agg(
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"), F.sum("value_count").alias("value_count")
+        fitting_type().alias("inferred_type"), F.sum("value_count").alias("value_count")
     )
 
 
+def fitting_type() -> Column:
+    """An aggregate: the narrowest type that holds values of every ``narrowest_type``, and text if there is none."""
+    fitting = [F.when(F.bool_and(F.col("narrowest_type").isin(held)), kind) for kind, held in _HOLDS.items()]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def _layout(width: Column, places: Column) -> Column:
     return F.to_json(F.struct(width.alias("width"), places.alias("places")))
 

@@ -16,6 +16,8 @@ from blocktime.storage.scratch import checkpoint
 
 cloudpickle.register_pickle_by_value(web)
 
+REPLACED = "replaced"
+
 # More connections than this would be rude to a publisher's server.
 _DOWNLOADS_AT_ONCE = 4
 
@@ -60,23 +62,35 @@ def classify(flight_archives: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def verdicts(downloads: DataFrame) -> DataFrame:
-    """Each download without its payload, and with the ``reason`` why it cannot be used; null if it can."""
+    """Each download without its payload, with its ``outcome`` for the stored list and the ``reason`` if it is no use."""
     kind = F.col("kind")
+    outcome = (
+        F.when(kind.isin("failed", "html"), kind)
+        .when(F.col("size_bytes") == 0, "empty")
+        .when((kind == "zip") & ~archives.has_csv(), "bad_zip")
+        .otherwise(REPLACED)
+    )
     reason = (
         F.when(F.isnull("http_status"), "no answer")
-        .when(kind == "failed", F.format_string("status %d", "http_status"))
-        .when(kind == "html", "a web page")
-        .when(F.col("size_bytes") == 0, "empty")
-        .when((kind == "zip") & ~archives.has_csv(), F.coalesce("problem", F.lit("a ZIP without CSV")))
+        .when(outcome == "failed", F.format_string("status %d", "http_status"))
+        .when(outcome == "html", "a web page")
+        .when(outcome == "empty", "empty")
+        .when(outcome == "bad_zip", F.coalesce("problem", F.lit("a ZIP without CSV")))
     )
     inspected = archives.inspect(downloads.withColumn("kind", download_kind()), "download_id")
-    return inspected.select("download_id", "lookup_name", "fetched_at", "kind", reason.alias("reason"))
+    judged = inspected.withColumns({"outcome": outcome, "reason": reason})
+    return judged.select("download_id", "lookup_name", "fetched_at", "kind", "outcome", "reason")
 
 
-def records(downloads: DataFrame, record: Mapping[str, str], zipped: bool) -> DataFrame:
-    """One row per non-empty line of usable downloads, all zipped or all plain, bound by position to ``record``."""
+def lines(downloads: DataFrame, zipped: bool) -> DataFrame:
+    """The non-empty lines of usable downloads, all zipped or all plain, each with its ``download_id``."""
     if zipped:
-        lines = csv_lines.split_lines(archives.csv_blocks(downloads, "download_id", has_header=False), "block")
+        split = csv_lines.split_lines(archives.csv_blocks(downloads, "download_id"), "block")
     else:
-        lines = csv_lines.split_lines(downloads.select("payload"), "payload").hint("rebalance")
-    return csv_lines.parse(csv_lines.with_layout_by_position(lines, record), record)
+        split = csv_lines.split_lines(downloads, "payload")
+    return split.select("download_id", "line_text").where("line_text <> ''")
+
+
+def records(downloads: DataFrame, record: Mapping[str, str], zipped: bool) -> DataFrame:
+    """One row per line of :func:`lines`, bound by position to ``record``."""
+    return csv_lines.parse(csv_lines.with_layout_by_position(lines(downloads, zipped).hint("rebalance"), record), record)

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from blocktime.functions.names import safe_name
 from blocktime.operators.joins import Lookup
 from blocktime.schemas import FLIGHT_RECORD
-from blocktime.sources import csv_lines
+from blocktime.sources import csv_batches, csv_lines
 
-# A CSV file, or a part of a folder that Spark has written under such a name.
-_CSV_PATH = r"\.csv(/part-[^/]*)?$"
 
-
-def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The typed records of the flight files under some paths or patterns, each with its ``file_path``.
-
-    Lines carry no number here, so every line that equals its file's header is taken for a header.
-    """
-    files = spark.read.text(list(paths), recursiveFileLookup=True).where(F.col("_metadata.file_path").rlike(_CSV_PATH))
+def read_paths(spark: SparkSession, paths: Sequence[str], record: Mapping[str, str] = FLIGHT_RECORD) -> DataFrame:
+    """The columns of ``record`` from the flight files under some paths or patterns, each row with its ``file_path``."""
+    files = spark.read.text(list(paths), pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = files.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
     headers = (
         lines.where("file_block_start = 0")
@@ -32,9 +26,9 @@ def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("line_text", "position").alias("header"))
     )
-    layouts = Lookup.of(csv_lines.with_layout_by_name(headers, FLIGHT_RECORD), ["file_path"])
-    data_lines = layouts.attach(lines, "inner", F.col("line_text") != F.col("header"), salt_by="line_text")
-    return csv_lines.parse(data_lines, FLIGHT_RECORD, "file_path")
+    layouts = Lookup.of(csv_lines.with_layout_by_name(headers, record).drop("header"), ["file_path"])
+    data_lines = lines.mapInArrow(csv_batches.without_first_lines, lines.schema.toDDL())
+    return csv_lines.parse(layouts.attach(data_lines, "inner", salt_by="line_text"), record, "file_path")
 
 
 class FlightFiles:

@@ -1,7 +1,7 @@
 """Opening ZIP payloads, which Spark has no function for, inside ``mapInArrow``.
 
-The functions take batches with an id column and a ``payload``. The module imports nothing else from
-this package, so it can be sent along with a job to executors where the package is not installed.
+The functions take batches with an id column and a ``payload``. Tasks carry this module with
+them, so executors need not have the package installed.
 """
 
 from __future__ import annotations
@@ -9,19 +9,18 @@ from __future__ import annotations
 import io
 import lzma
 import re
-import shutil
 import struct
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from pathlib import Path
-from typing import IO, Any
+from typing import IO
 
 import pyarrow as pa
 
+from blocktime.sources.task_files import TaskFolder
+
 BLOCK_BYTES = 1 << 20
-_BATCH_BYTES = 8 << 20
+BATCH_BYTES = 8 << 20
 # Unpacked files are dealt over a few subfolders; one for each archive would be slow to list.
 _SUBFOLDERS = 32
 
@@ -38,110 +37,86 @@ _DAMAGE = (
     ValueError,
 )
 
-_MEMBER = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64()})
+_MEMBER = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64(), "stored_as": pa.string()})
 CONTENTS = pa.schema({"problem": pa.string(), "members": pa.list_(_MEMBER)})
-BLOCKS = pa.schema({"payload_id": pa.int64(), "block_no": pa.int32(), "header": pa.string(), "block": pa.binary()})
-MEMBER_BLOCKS = pa.schema({"file_name": pa.string(), "block_no": pa.int32(), "block": pa.binary()})
+BLOCKS = pa.schema({"payload_id": pa.int64(), "block_no": pa.int32(), "block": pa.binary()})
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def _opened(batch: pa.RecordBatch, id_column: str) -> Iterator[tuple[int, zipfile.ZipFile | None, str | None]]:
-    """Each payload as an archive whose members all passed their checksums, or else with its problem."""
-    for payload_id, payload in zip(batch[id_column].to_pylist(), batch["payload"], strict=True):
+class CsvReading:
+    """One pass over an archive. Afterwards it has a ``problem``, or else the ``headers`` of its CSV members."""
+
+    def __init__(self, payload: pa.Scalar):
+        self._payload = payload
+        self.problem: str | None = None
+        self.headers: list[str] = []
+
+    def blocks(self, has_header: bool = True) -> Iterator[tuple[str, bytes]]:
+        """The CSV members in blocks of whole lines, each with its header. Other members are only verified."""
         try:
-            archive = zipfile.ZipFile(io.BytesIO(payload.as_py() or b""))
+            archive = _open(self._payload)
             for member in archive.infolist():
                 with archive.open(member) as content:
-                    while content.read(BLOCK_BYTES):
-                        pass
+                    if member.filename.endswith(".csv"):
+                        header = content.readline() if has_header else b""
+                        self.headers.append(header.decode(errors="replace").rstrip("\r\n"))
+                        while block := content.read(BLOCK_BYTES):
+                            yield self.headers[-1], block + content.readline()
+                    _read_to_end(content)
         except _DAMAGE as damage:
-            yield payload_id, None, f"{type(damage).__name__}: {damage}"
-        else:
-            yield payload_id, archive, None
-
-
-def _files(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
-    return [member for member in archive.infolist() if not member.is_dir()] if archive else []
-
-
-def _named_files(archive: zipfile.ZipFile | None, payload_id: int) -> Iterator[tuple[str, IO[bytes]]]:
-    """Each file opened in turn, under a harmless name that starts with its archive's id and that no other has."""
-    for number, member in enumerate(_files(archive), 1):
-        name = re.sub(r"[^\w.-]", "_", member.filename, flags=re.ASCII)[-200:]
-        with archive.open(member) as content:
-            yield f"{payload_id}-{number}-{name}", content
-
-
-def _extract(archive: zipfile.ZipFile, payload_id: int, folder: str) -> None:
-    """Write an archive's files to a mounted folder. Each appears whole, and a repeat skips those that have."""
-    subfolder = Path(folder, f"{payload_id % _SUBFOLDERS:02d}")
-    subfolder.mkdir(exist_ok=True)
-    for name, content in _named_files(archive, payload_id):
-        draft, final = subfolder / f"_{uuid.uuid4().hex}", subfolder / name
-        if not final.exists():
-            with draft.open("wb") as output:
-                shutil.copyfileobj(content, output, BLOCK_BYTES)
-            draft.rename(final)
+            self.problem, self.headers = _described(damage), []
 
 
 def contents(batches: Batches, id_column: str, extract_to: str | None = None) -> Iterator[pa.RecordBatch]:
     """Each row with its files or its problem in place of its payload. Can also write the files to a folder."""
+    folder = TaskFolder(extract_to) if extract_to else None
     for batch in batches:
-        rows = []
-        for payload_id, archive, problem in _opened(batch, id_column):
-            if archive and extract_to:
-                _extract(archive, payload_id, extract_to)
-            members = [(member.filename, member.file_size) for member in _files(archive)]
-            rows.append({"problem": problem, "members": members})
-        kept, found = batch.drop_columns("payload"), pa.RecordBatch.from_pylist(rows, CONTENTS)
+        payloads = zip(batch[id_column].to_pylist(), batch["payload"], strict=True)
+        found = pa.RecordBatch.from_pylist([_contents_of(*each, folder) for each in payloads], CONTENTS)
+        kept = batch.drop_columns("payload")
         yield pa.record_batch(kept.columns + found.columns, kept.column_names + found.column_names)
 
 
-def csv_blocks(batches: Batches, id_column: str, has_header: bool) -> Iterator[pa.RecordBatch]:
-    """The CSV members of the sound payloads in blocks of whole lines, so no member is ever held in full."""
+def csv_blocks(batches: Batches, id_column: str) -> Iterator[pa.RecordBatch]:
+    """The headerless CSV members of payloads known to be sound, in blocks of whole lines."""
     for batch in batches:
-        rows = (
-            {"payload_id": payload_id, "block_no": block_no, "header": header, "block": block}
-            for payload_id, archive, _ in _opened(batch, id_column)
-            for block_no, (header, block) in enumerate(_headed_blocks(archive, has_header))
-        )
-        yield from _in_batches(rows, BLOCKS)
+        for payload_id, payload in zip(batch[id_column].to_pylist(), batch["payload"], strict=True):
+            for block_no, (_, block) in enumerate(CsvReading(payload).blocks(has_header=False)):
+                yield pa.record_batch([[payload_id], [block_no], [block]], schema=BLOCKS)
 
 
-def member_blocks(batches: Batches, id_column: str) -> Iterator[pa.RecordBatch]:
-    """All members of the sound payloads in blocks of whole lines, each without its last line feed."""
-    for batch in batches:
-        rows = (
-            {"file_name": name, "block_no": block_no, "block": block.removesuffix(b"\n")}
-            for payload_id, archive, _ in _opened(batch, id_column)
-            for name, content in _named_files(archive, payload_id)
-            for block_no, block in enumerate(_blocks(content))
-        )
-        yield from _in_batches(rows, MEMBER_BLOCKS)
-
-
-def _headed_blocks(archive: zipfile.ZipFile | None, has_header: bool) -> Iterator[tuple[str, bytes]]:
-    for member in _files(archive):
-        if member.filename.endswith(".csv"):
+def _contents_of(payload_id: int, payload: pa.Scalar, folder: TaskFolder | None) -> dict:
+    """Verify an archive. Of a sound one, write each file that the folder lacks or holds with other bytes."""
+    try:
+        archive = _open(payload)
+        for member in archive.infolist():
+            with archive.open(member) as content:
+                _read_to_end(content)
+    except _DAMAGE as damage:
+        return {"problem": _described(damage), "members": []}
+
+    members = []
+    for number, member in enumerate((each for each in archive.infolist() if not each.is_dir()), 1):
+        harmless = re.sub(r"[^\w.-]", "_", member.filename, flags=re.ASCII)[-200:]
+        name = f"{payload_id}-{number}-{harmless}"
+        members.append((member.filename, member.file_size, name))
+        path = f"{payload_id % _SUBFOLDERS:02d}/{name}"
+        if folder and not folder.holds(path, member.file_size, member.CRC):
             with archive.open(member) as content:
-                header = content.readline().decode(errors="replace").rstrip("\r\n") if has_header else ""
-                for block in _blocks(content):
-                    yield header, block
-
-
-def _blocks(content: IO[bytes]) -> Iterator[bytes]:
-    while block := content.read(BLOCK_BYTES):
-        yield block + content.readline()
-
-
-def _in_batches(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of a bounded number of bytes."""
-    gathered, size = [], 0
-    for row in rows:
-        gathered.append(row)
-        size += len(row.get("header", "")) + len(row["block"])
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(gathered, schema)
-            gathered, size = [], 0
-    yield pa.RecordBatch.from_pylist(gathered, schema)
+                folder.write(path, content)
+    return {"problem": None, "members": members}
+
+
+def _open(payload: pa.Scalar) -> zipfile.ZipFile:
+    return zipfile.ZipFile(io.BytesIO(payload.as_py() or b""))
+
+
+def _read_to_end(content: IO[bytes]) -> None:
+    """A member's checksum is tested as its end is read."""
+    while content.read(BLOCK_BYTES):
+        pass
+
+
+def _described(damage: Exception) -> str:
+    return f"{type(damage).__name__}: {damage}"

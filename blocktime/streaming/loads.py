@@ -18,7 +18,6 @@ from blocktime.operators.quality import FACT_CHECKS
 from blocktime.operators.staging import FLIGHT_KEY
 from blocktime.operators.star import CARRIER, ORIGIN, Dimensions, Star
 from blocktime.plans import ingest
-from blocktime.sources import archives
 from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming.job import StreamJob
@@ -32,12 +31,7 @@ def ingest_archives(warehouse: Warehouse, landing: DataFrame) -> StreamJob:
     only_new = ingest.new_archives_filter(warehouse)
 
     def write(landed: DataFrame, batch: Batch) -> None:
-        now = datetime.now(UTC)
-        run_concurrently(
-            warehouse.spark,
-            lambda: ingest.append_archives(warehouse, only_new(landed), now, batch),
-            lambda: ingest.report_unreadable(warehouse, archives.inspect(landed), now, batch),
-        )
+        ingest.append_archives(warehouse, only_new(landed), datetime.now(UTC), batch)
 
     return StreamJob(warehouse, "ingest_archives", landing, write)
 

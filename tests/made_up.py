@@ -136,6 +136,11 @@ def zipped(members: Mapping[str, str | bytes], method: int = zipfile.ZIP_DEFLATE
     return content.getvalue()
 
 
+def with_bad_checksum(text: str) -> bytes:
+    """A ZIP with a sound CSV member, and a last member that is deliberately corrupted."""
+    return zipped({"a.csv": text, "z.txt": "unharmed"}, zipfile.ZIP_STORED).replace(b"unharmed", b"tampered")
+
+
 def zipped_flights(flights: Iterable[Record]) -> bytes:
     return zipped({"readme.html": WEB_PAGE, "flights.csv": "\n".join(flight_file(flights))})
 

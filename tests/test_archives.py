@@ -5,23 +5,28 @@ from __future__ import annotations
 import random
 import subprocess
 import sys
+import zipfile
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from blocktime.functions.frames import local_frame
 from blocktime.functions.payloads import payload_kind
 from blocktime.operators.dimensions import AIRPORTS, DIMENSIONS
-from blocktime.plans import ingest, lookups
+from blocktime.plans import lookups
+from blocktime.plans.landing import unpack_archives, unpacked_folder, unpacked_records
 from blocktime.queries import landing
 from blocktime.schemas import FLIGHT_RECORD
-from blocktime.sources import archives, csv_batches, unzip
+from blocktime.sources import archive_batches, archives, csv_batches, headers, task_files, unzip
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 from tests import brute_force, odd_inputs
-from tests.compare import assert_same, input_rows, values
-from tests.made_up import WEB_PAGE, archive, arrow_table, frame, zipped
+from tests.compare import assert_same, input_rows, physical_plan, values
+from tests.made_up import WEB_PAGE, archive, arrow_table, frame, with_bad_checksum, zipped
 
 
 def test_zipped_records_equal_those_read_by_hand(spark, warehouse, folder):
@@ -44,7 +49,7 @@ def test_listings_and_sizes_equal_those_found_by_hand(spark, folder):
 
     listing = landing.list_landed_files(spark, folder)
     assert_same(listing, arrow_table(dict(listing.dtypes), files))
-    assert values(landing.list_files(spark, folder), "size_bytes") == sorted(filter(None, unpacked))
+    assert values(landing.list_files(spark, folder), "size_bytes") == sorted(unpacked)
     ratio = sum(unpacked) / sum(packed) if packed else None
     assert landing.landing_size_report(spark, folder).collect() == [
         (sum(packed), sum(unpacked), sum(packed) / 2**30, sum(unpacked) / 2**30, ratio)
@@ -54,8 +59,8 @@ def test_listings_and_sizes_equal_those_found_by_hand(spark, folder):
 def test_members_neither_overwrite_each_other_nor_leave_the_folder(spark, warehouse, tmp_path):
     first, second = zipped({"a.csv": "one", "../../../a.csv": "two"}), zipped({"a.csv": "three"})
     landed = frame(spark, "flight_archives", [archive(1, "2025-03", first), archive(2, "2025-03", second)])
-    ingest.unpack_archives(warehouse, landed)
-    ingest.unpack_archives(warehouse, landed)
+    unpack_archives(warehouse, landed)
+    unpack_archives(warehouse, landed)
     written = list(tmp_path.rglob("*.csv"))
     assert sorted(path.read_text() for path in written) == ["one", "three", "two"]
     assert all(path.is_relative_to(Path(warehouse.root, "landing", "unzipped")) for path in written)
@@ -63,30 +68,71 @@ def test_members_neither_overwrite_each_other_nor_leave_the_folder(spark, wareho
 
 def test_members_are_written_once_to_a_file_system_that_is_not_mounted(spark, odd_folder):
     location, landed = "viewfs://cluster/data/unpacked", input_rows(odd_folder, "flight_archives")
-    names = values(landing.list_files(spark, odd_folder, location), "file_name")
-    assert names == values(landing.list_files(spark, odd_folder), "file_name")
+    files = values(landing.list_files(spark, odd_folder, location), "file_name", "size_bytes")
+    assert files == values(landing.list_files(spark, odd_folder), "file_name", "size_bytes")
     expected = arrow_table(FLIGHT_RECORD, brute_force.archive_records(landed))
     assert_same(landing.scan_csv(spark, odd_folder, location), expected)
 
 
 def test_a_member_of_many_blocks_keeps_its_bytes_on_a_file_system_that_is_not_mounted(spark):
-    content = random.Random(2).randbytes(3 * unzip.BLOCK_BYTES) + b"\n"
+    content = random.Random(2).randbytes(3 * unzip.BLOCK_BYTES) + b"no line feed"
     remote = Warehouse(spark, "viewfs://cluster/data/large")
-    ingest.unpack_archives(remote, frame(spark, "flight_archives", [archive(1, "2025-03", zipped({"a.bin": content}))]))
-    written = spark.read.load(ingest.unpacked_folder(remote), "binaryFile")
+    unpack_archives(remote, frame(spark, "flight_archives", [archive(1, "2025-03", zipped({"a.bin": content}))]))
+    written = spark.read.load(unpacked_folder(remote).uri, "binaryFile", recursiveFileLookup=True)
     assert values(written, "content") == [content]
 
 
-def test_a_large_member_is_shared_out_in_blocks_without_losing_a_line(spark):
+def test_a_large_member_is_read_in_blocks_without_losing_a_line(spark):
     numbers = range(3 * unzip.BLOCK_BYTES // 100)
     text = "Remark,Year\r\n" + "".join(f"{'é' * 47},{number}\r\n" for number in numbers)
     landed = frame(spark, "flight_archives", [archive(1, "2025-03", zipped({"a.csv": text}))])
-    assert archives.csv_blocks(landed, "archive_id", has_header=True).count() >= 3
-    assert values(archives.flight_records(landed), "year") == list(numbers)
+    assert archives.csv_blocks(landed, "archive_id").count() >= 3
+    assert values(archives.scan(landed).records, "year") == list(numbers)
+
+
+def test_an_archive_that_is_delivered_again_replaces_its_unpacked_rows(spark, warehouse):
+    for members in ({"a.csv": "year\n1", "b.csv": "year\n2"}, {"a.csv": "year\n3"}):
+        unpack_archives(warehouse, frame(spark, "flight_archives", [archive(1, "2025-03", zipped(members))]))
+    assert values(unpacked_records(warehouse), "year") == [3]
+
+
+def test_an_empty_file_is_listed_with_its_time_and_only_a_first_line_is_a_header(spark, tmp_path):
+    warehouse, members = Warehouse(spark, str(tmp_path / "with space")), {"a.csv": "year\n1\nyear\n2", "b.csv": ""}
+    unpack_archives(warehouse, frame(spark, "flight_archives", [archive(1, "2025-03", zipped(members))]))
+    [(size, modified), _] = values(archives.list_files(unpacked_folder(warehouse)), "length", "modified")
+    assert size == 0
+    assert abs(datetime.now(UTC) - modified) < timedelta(minutes=10)
+    assert values(unpacked_records(warehouse), "year") == [None, 1, 2]
+
+
+def test_a_scan_inflates_each_member_once():
+    payload = zipped({"a.csv": "year\n1", "readme.html": WEB_PAGE, "b.csv": "year\n2"})
+    verdict = pa.struct({"archive_id": pa.int64(), "problem": pa.string(), "has_csv": pa.bool_(), "records": pa.int64()})
+    schema = pa.schema({"year": pa.int32(), archive_batches.VERDICT: verdict})
+    landed = [pa.record_batch({"archive_id": [7], "payload": [payload]})]
+    with mock.patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+        rows = pa.Table.from_batches(archive_batches.records_and_verdicts(landed, {"year": "int"}, headers.by_name, schema))
+    assert [call.args[1].filename for call in opened.call_args_list] == ["a.csv", "readme.html", "b.csv"]
+    assert rows["year"].to_pylist() == [1, 2, None]
+
+
+def test_a_scan_reads_the_payloads_once_and_shuffles_nothing(spark, odd_folder):
+    with mock.patch.object(archives, "materialize", side_effect=archives.materialize) as staging:
+        scan = archives.scan(Inputs(spark, odd_folder).read("flight_archives"))
+    [staged] = [physical_plan(call.args[0]) for call in staging.call_args_list]
+    assert (staged.count("FileScan"), staged.count("Exchange")) == (1, 0)
+    assert not any("flight_archives" in file for rows in (scan.records, scan.verdicts) for file in rows.inputFiles())
+
+
+def test_a_bad_checksum_in_the_last_member_withdraws_the_records_before_it(spark):
+    landed = [archive(1, "2025-03", with_bad_checksum("year\n1")), archive(2, "2025-03", zipped({"a.csv": "year\n2"}))]
+    scan = archives.scan(frame(spark, "flight_archives", landed))
+    assert (values(scan.records, "archive_id", "year"), scan.unreadable) == ([(2, 2)], 1)
 
 
 def test_the_code_that_tasks_run_loads_where_this_package_is_not_installed():
-    shipped = cloudpickle.dumps([unzip.contents, unzip.csv_blocks, csv_batches.records, csv_batches.type_counts])
+    code = [unzip.contents, unzip.csv_blocks, csv_batches.records, csv_batches.type_counts, task_files.listings]
+    shipped = cloudpickle.dumps([*code, archive_batches.records_and_verdicts, archive_batches.column_types, headers.by_name])
     loader = "import pickle, sys; sys.modules['blocktime'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=shipped, check=True)
 
@@ -143,3 +189,22 @@ def test_a_copy_points_to_the_archive_that_landed_first_and_equal_web_pages_are_
     pages = [archive(number, "2025-04", WEB_PAGE) for number in (8, 9)]
     copies = archives.copies(frame(spark, "flight_archives", landed + pages))
     assert values(copies, "archive_id", "original_id", "times_landed") == [(0, 1, 4), (2, 1, 4), (3, 1, 4)]
+
+
+def test_each_attempt_leaves_the_last_good_list_however_the_attempts_are_split_over_runs(spark, warehouse, folder):
+    attempts = sorted(input_rows(folder, "lookup_downloads"), key=lambda row: (row["fetched_at"], row["download_id"]))
+    expected, held = [], {}
+    for attempt in (each for each in attempts if each["lookup_name"] in lookups.RECORDS):
+        name = attempt["lookup_name"]
+        if rows := brute_force.latest_lookup([attempt], name, lookups.RECORDS[name]):
+            held[name] = attempt["download_id"], len(rows)
+        expected.append((attempt["download_id"], bool(rows), *held.get(name, (None, 0))))
+
+    runs = [lookups.apply_downloads(warehouse, frame(spark, "lookup_downloads", some)) for some in (attempts[:5], attempts[5:])]
+    at_once = landing.refresh_stored_lookups(spark, folder)
+    assert_same(runs[0].union(runs[1]), at_once)
+    outcomes = at_once.selectExpr("download_id", "outcome = 'replaced'", "stored_download_id", "stored_rows")
+    assert sorted(outcomes.collect()) == sorted(expected)
+    for name in held:
+        record = lookups.RECORDS[name]
+        assert_same(warehouse.read(f"{name}_lookup"), arrow_table(record, brute_force.latest_lookup(attempts, name, record)))

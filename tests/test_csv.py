@@ -62,6 +62,7 @@ def test_a_very_long_field_is_read_whole(spark):
         ("2025-01-31", "2025-02-29", "string"),
         ("2025-01-31", "5", "string"),
         ("1.5e3", "NaN", "string"),
+        ("1.5e3", ".5", "string"),
     ],
 )
 def test_a_single_value_decides_the_inferred_type(spark, usual, one_other, inferred):
@@ -69,6 +70,12 @@ def test_a_single_value_decides_the_inferred_type(spark, usual, one_other, infer
     assert values(types, "inferred_type", "value_count") == [(inferred, 51)]
 
 
+def test_a_declared_number_needs_no_digit_on_one_side_of_its_point(spark):
+    files = files_of(spark, "DepDelay", ".5", "-5.", ".")
+    assert values(files.records(), "depdelay") == [None, -5, 0.5]
+    assert values(files.faulty_lines(), "line_text") == ["."]
+
+
 def test_faulty_lines_are_stored_with_their_place_and_reason(spark, warehouse, tmp_path):
     lines = ["Year,DepDelay,Remark", "2025,1.5,n/a", "x,y", "", "2025.0,n/a,", "2025,1,a,b,"]
     folder = deliver(tmp_path, flight_csv_lines=file_lines(7, lines))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from http.client import IncompleteRead
+from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError
 
@@ -10,9 +12,11 @@ import pytest
 
 from blocktime.cli import main
 from blocktime.plans import ingest
+from blocktime.queries import landing
 from blocktime.sources import web
 from tests.compare import values
-from tests.made_up import WEB_PAGE, flight, utc, zipped_flights
+from tests.conditions import stop_while_writing
+from tests.made_up import WEB_PAGE, archive, deliver, flight, utc, zipped_flights
 
 ADDRESS = "https://publisher.invalid/flights.zip"
 
@@ -43,7 +47,7 @@ def test_only_missing_months_are_fetched_and_the_others_wait_until_they_are_publ
     assert values(warehouse.read("flights_raw"), "month") == [1, 1, 2, 3]
 
 
-def test_the_command_line_fetches_a_list_and_the_flights(warehouse, tmp_path):
+def test_the_command_line_fetches_a_list_and_the_flights_and_keeps_the_list_if_a_fetch_fails(warehouse, tmp_path):
     def run(*arguments):
         return main([*arguments, "--warehouse", warehouse.root])
 
@@ -51,9 +55,42 @@ def test_the_command_line_fetches_a_list_and_the_flights(warehouse, tmp_path):
     (tmp_path / "202501.zip").write_bytes(zipped_flights([flight(0, "2025-01-03")]))
     assert run("load-list", "carriers", "--url", f"{tmp_path.as_uri()}/nothing.dat") == 1
     assert run("load-list", "carriers", "--url", f"{tmp_path.as_uri()}/airlines.dat") == 0
+    (tmp_path / "page.dat").write_bytes(WEB_PAGE)
+    assert run("load-list", "carriers", "--url", f"{tmp_path.as_uri()}/nothing.dat") == 1
+    assert run("load-list", "carriers", "--url", f"{tmp_path.as_uri()}/page.dat") == 1
     pattern = tmp_path.as_uri() + "/{year}{month:02}.zip"
     assert run("refresh", "--url", pattern, "--as-of", "2025-02-01", "--stages", "ingest") == 0
 
-    assert values(warehouse.read("rejected_downloads"), "reason") == ["no answer"]
+    assert values(warehouse.read("rejected_downloads"), "reason") == ["a web page", "no answer", "no answer"]
     assert values(warehouse.read("carriers_lookup"), "iata") == ["Q1"]
     assert values(warehouse.read("flights_raw"), "month") == [1]
+
+
+def test_a_stopped_load_needs_no_second_download(warehouse, tmp_path):
+    def run(publisher):
+        return ingest.ingest_missing_months(warehouse, publisher.as_uri() + "/{year}_{month}.zip", utc("2025-01-31"))
+
+    (tmp_path / "2025_1.zip").write_bytes(zipped_flights([flight(0, "2025-01-03")]))
+    with stop_while_writing("flights_raw"):
+        run(tmp_path)
+    assert run(tmp_path / "gone").rows_added == {(2025, 1): 1}
+
+
+def test_offered_archives_are_kept_once_byte_for_byte_and_a_draft_counts_for_nothing(spark, warehouse, tmp_path):
+    offered = [archive(1, "2025-01", 2), archive(-2, "2025-01", b""), archive(3, "2025-02", WEB_PAGE, "2025-02-20")]
+    folder = deliver(tmp_path / "inputs", flight_archives=[*offered, archive(4, "2024-12", 1)])
+    kept = Path(warehouse.root, "landing", "zipped")
+    kept.mkdir(parents=True)
+    (kept / f"_flights_2025_01_1_{'0' * 64}.zip").write_bytes(b"PK")
+    runs = landing.keep_fetched_archives(spark, folder, warehouse.root, [utc("2025-02-01"), utc("2025-02-20")])
+    assert values(runs, "run_no", "flight_month", "archive_id", "action") == [
+        (1, 1, -2, "fetched"),
+        (1, 1, 1, "fetched"),
+        (1, 2, None, "unpublished"),
+        (2, 1, -2, "reused"),
+        (2, 1, 1, "reused"),
+        (2, 2, 3, "fetched"),
+    ]
+    payloads = sorted(each["payload"] for each in offered)
+    assert sorted(path.read_bytes() for path in kept.rglob("flights_*.zip")) == payloads
+    assert set(values(runs.dropna(), "size_bytes", "sha256")) == {(len(each), sha256(each).hexdigest()) for each in payloads}

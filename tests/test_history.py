@@ -58,6 +58,17 @@ def test_merging_one_extract_per_run_equals_merging_all_at_once(spark, warehouse
     assert_same(history, stated(f"snapshot_{dimension.name}", odd_folder))
 
 
+def test_a_backdated_extract_is_reported_where_it_contradicts_the_history(spark, warehouse):
+    seen = [airport(1, "QXH", FIRST, city=None), airport(1, "QXH", THIRD, name="Hub"), airport(2, "QXS", FIRST)]
+    update_history(warehouse, lookup(spark, *seen), AIRPORTS)
+    update_history(warehouse, lookup(spark, *seen), AIRPORTS)
+    assert "backdated_airports" not in warehouse.stored_names()
+    unseen = [airport(1, "QXH", SECOND, name="Between"), airport(2, "QXS", SECOND), airport(3, "QXA", SECOND)]
+    assert update_history(warehouse, lookup(spark, *unseen), AIRPORTS).count() == 3
+    assert values(warehouse.read("backdated_airports"), "airport_name") == ["Between", "QXA Field"]
+    assert update_history(warehouse, lookup(spark, *seen, *unseen), AIRPORTS, rebuild=True).count() == 5
+
+
 def test_a_stop_keeps_the_history_and_a_rebuild_starts_it_afresh(spark, warehouse):
     update_history(warehouse, lookup(spark, airport(1, "QXH", FIRST)), AIRPORTS)
     renamed = lookup(spark, airport(1, "QXH", SECOND, name="Hub"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from blocktime.functions.clock import in_utc
@@ -9,6 +11,7 @@ from blocktime.plans import ingest
 from blocktime.plans.ingest import BRONZE_FLIGHTS
 from blocktime.queries import landing
 from blocktime.schemas import FLIGHT_RECORD
+from blocktime.storage.warehouse import Warehouse
 from tests import brute_force
 from tests.compare import assert_same, input_rows, values
 from tests.conditions import stop_while_writing
@@ -70,6 +73,22 @@ def test_an_archive_whose_records_belong_to_another_month_is_loaded_once(run):
     assert run("2025-02-11", strays).rows_added == {}
 
 
+def test_loaded_archives_are_found_in_their_list_or_after_a_stop_in_bronze(warehouse, run):
+    def tables_read():
+        with mock.patch.object(Warehouse, "read", autospec=True, side_effect=Warehouse.read) as read:
+            ingest.new_archives_filter(warehouse)
+        return [call.args[1] for call in read.call_args_list]
+
+    strays = [archive(number, "2025-02", zipped_flights([flight(0, "2025-01-31")])) for number in range(3)]
+    run("2025-02-10", strays[0])
+    with stop_while_writing("loaded_archives"):
+        run("2025-02-11", *strays[:2])
+    assert tables_read() == [BRONZE_FLIGHTS]
+    assert run("2025-02-12", *strays).rows_added == {(2025, 2): 1}
+    assert tables_read() == ["loaded_archives"]
+    assert run("2025-02-13", *strays).rows_added == {}
+
+
 def test_a_stopped_run_loses_and_doubles_nothing(warehouse, run):
     landed = [archive(month, f"2025-0{month}", month) for month in (1, 2, 3)]
     run("2025-01-31", *landed)

@@ -6,7 +6,7 @@ import pytest
 
 from blocktime.functions.clock import hour_of
 from blocktime.functions.frames import local_frame
-from blocktime.functions.names import with_safe_names
+from blocktime.functions.names import widened
 from blocktime.operators import dimensions, staging
 from tests.compare import values
 from tests.made_up import airport, carrier, flight, frame
@@ -57,8 +57,7 @@ def test_a_reused_code_goes_to_the_first_active_airline(spark):
     assert values(dimensions.stage_carriers(frame(spark, "carriers_lookup", lookup)), "carrier_name") == ["Beta"]
 
 
-def test_a_frame_gets_safe_names_unless_they_clash(spark):
-    delivered = local_frame(spark, [], "`Dep Delay(min)` int, `a.b` int")
-    assert with_safe_names(delivered).columns == ["Dep_Delay_min_", "a.b"]
+def test_further_columns_get_safe_names_unless_they_clash():
+    assert list(widened({"year": "int"}, {"Dep Delay(min)": "int", "a.b": "int"})) == ["year", "dep_delay_min_", "a.b"]
     with pytest.raises(ValueError, match="taxi_out"):
-        with_safe_names(local_frame(spark, [], "`TAXI OUT` int, taxi_out int"))
+        widened({}, {"TAXI OUT": "int", "taxi_out": "int"})
