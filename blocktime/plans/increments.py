@@ -1,51 +1,91 @@
 """Merging one load at a time into stored tables, rewriting only the months that it affects.
 
 Each merge commits its rows together with the name of its batch, so one that stopped half way is run
-again and one that was completed is skipped.
+again and one that was completed is skipped. It also commits how many rows of each day's loads it has seen.
+If more turn up later, as the rest of a load or a backdated one, the months that they touch are computed anew.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import date_literal, month_flown, utc_literal
-from blocktime.functions.measures import finished_measures, summed_parts
+from blocktime.functions.clock import MONTH, date_literal, month_flown, utc_literal
+from blocktime.functions.measures import finished_measures, partial_measures, summed_parts
 from blocktime.operators import corrections, features
 from blocktime.operators.features import LOOK_BACKS, WINDOW_FEATURES, WINDOW_INPUTS, LookBack
 from blocktime.operators.marts import ROUTE_DELAYS, ROUTE_MONTH
-from blocktime.operators.star import DEST, ORIGIN, Star
-from blocktime.storage.table import Batch, Table
+from blocktime.operators.star import DEST, ORIGIN, Dimensions
+from blocktime.storage.table import Batch, Table, in_partitions_of
 from blocktime.storage.warehouse import Warehouse
 
 LATEST_FLIGHTS, ROUTE_MONTHS, FLIGHT_FEATURES = "latest_flights", "route_months", "flight_features"
 
 _BY_LOAD_TIME = "loaded_at"
+_ROWS_OF_DAY = "rows loaded on day "
+
+
+@dataclass(frozen=True)
+class Amendment:
+    """Loads that have grown since they were merged: their ``rows``, and all those ``due`` in the table by now."""
+
+    batch: Batch
+    rows: DataFrame
+    due: DataFrame
 
 
 def pending_batches(
     table: Table, rows: DataFrame, bounds: Sequence[datetime]
 ) -> Iterator[tuple[int, Batch, DataFrame]]:
-    """The loads that a table still lacks, cut at ``bounds``: each batch's place from 1, its name and its rows.
+    """The loads after a table's last one, cut at ``bounds``: each batch's place from 1, its name and its rows.
 
     A batch is named by its last ``loaded_at``, so a later run goes on from there, even with other bounds.
-    That relies on loads appearing whole and in order, as they do in bronze.
     """
-    loaded_at = F.col("loaded_at")
+    marks = Counter(table.marks())
+    later = rows.where(~_loaded_by(marks[_BY_LOAD_TIME])) if _BY_LOAD_TIME in marks else rows
+    per_day = later.groupBy(batch_place(bounds), _load_day())
+    days = per_day.agg(F.max(F.unix_micros("loaded_at")), F.count("*")).collect()
+    if not days and not table.exists():
+        yield 1, Batch("no loads"), rows.limit(0)
+    for batch_no in sorted({place for place, *_ in days}):
+        end = max(last for place, _, last, _ in days if place == batch_no)
+        marks.update({day: count for place, day, _, count in days if place == batch_no})
+        counted = {day: marks[day] for place, day, *_ in days if place == batch_no}
+        yield batch_no, Batch(_BY_LOAD_TIME, end, counted), later.where(_loaded_by(end))
+        later = later.where(~_loaded_by(end))
 
-    def not_yet_merged() -> DataFrame:
-        merged = table.last_number(_BY_LOAD_TIME)
-        return rows if merged is None else rows.where(loaded_at > F.timestamp_micros(F.lit(merged)))
 
-    place = sum(((loaded_at >= utc_literal(bound)).cast("int") for bound in bounds), F.lit(1))
-    ends = not_yet_merged().groupBy(place.alias("place")).agg(F.max(F.unix_micros(loaded_at))).collect()
-    if not ends and not table.exists():
-        yield 1, Batch("no loads"), rows.limit(0)
-    for batch_no, end in sorted(ends):
-        yield batch_no, Batch(_BY_LOAD_TIME, end), not_yet_merged().where(loaded_at <= F.timestamp_micros(F.lit(end)))
+def amendment(table: Table, rows: DataFrame) -> Amendment | None:
+    """The rows that came too late for :func:`pending_batches` to see, along with the rest of their days' loads."""
+    marks = table.marks()
+    if _BY_LOAD_TIME not in marks:
+        return None
+    due = rows.where(_loaded_by(marks[_BY_LOAD_TIME]))
+    counts = dict(due.groupBy(_load_day()).count().collect())
+    if any(counts.get(name, 0) < merged for name, merged in marks.items() if name.startswith(_ROWS_OF_DAY)):
+        raise ValueError("Rows that were merged have left the source. Merge it into a new warehouse.")
+    grown = {day: count for day, count in counts.items() if count > marks.get(day, 0)}
+    if not grown:
+        return None
+    return Amendment(Batch("amendment", sum(counts.values()), grown), due.where(_load_day().isin(*grown)), due)
+
+
+def batch_place(bounds: Sequence[datetime]) -> Column:
+    """The batch that a row's load time falls into, from 1."""
+    return sum(((F.col("loaded_at") >= utc_literal(bound)).cast("int") for bound in bounds), F.lit(1)).alias("place")
+
+
+def _loaded_by(micros: int) -> Column:
+    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))
+
+
+def _load_day() -> Column:
+    return F.concat(F.lit(_ROWS_OF_DAY), F.expr("string(unix_seconds(loaded_at) DIV 86400)"))
 
 
 def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch: Batch) -> None:
@@ -59,13 +99,23 @@ def merge_flight_records(warehouse: Warehouse, staged: DataFrame, batch: Batch)
     table.replace_partitions(corrections.latest_records(records), batch)
 
 
+def amend_flight_records(warehouse: Warehouse, late: Amendment) -> None:
+    """Compute the months of some late staged records anew."""
+    records = late.due.select("*", F.lit(1).cast("bigint").alias("record_count"), month_flown())
+    affected = records.where(in_partitions_of(late.rows.select(month_flown())))
+    warehouse.table(LATEST_FLIGHTS).replace_partitions(corrections.latest_records(affected), late.batch)
+
+
 def latest_flights(warehouse: Warehouse) -> DataFrame:
     """Each flight in its latest form, with the number of records that it has had."""
     return warehouse.read(LATEST_FLIGHTS).drop("fl_month")
 
 
-def merge_route_months(warehouse: Warehouse, load: Star, batch: Batch, batch_no: int) -> None:
-    """Add a load's completed flights to the stored sums and counts per route and month, noting its ``batch_no``."""
+def merge_route_months(warehouse: Warehouse, completed: DataFrame, batch: Batch, batch_no: int) -> None:
+    """Add a load's completed flights to the stored sums and counts per route and month, noting its ``batch_no``.
+
+    Routes of unknown airports are stored too, so that one that is listed later gets its earlier months.
+    """
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*ROUTE_MONTH).agg(
@@ -74,24 +124,37 @@ def merge_route_months(warehouse: Warehouse, load: Star, batch: Batch, batch_no:
             F.max("last_batch").alias("last_batch"),
         )
 
-    totals = load.matched(ORIGIN, DEST).partial_totals(ROUTE_MONTH, ROUTE_DELAYS)
-    changes = totals.withColumns({"first_batch": F.lit(batch_no), "last_batch": F.lit(batch_no)})
-    warehouse.table(ROUTE_MONTHS).merge(changes, add_up, batch)
+    warehouse.table(ROUTE_MONTHS).merge(_route_totals(completed, F.lit(batch_no)), add_up, batch)
 
 
-def route_months(warehouse: Warehouse) -> DataFrame:
-    """Flights and mean arrival delay per route and month, with the first and last batch that added to them."""
-    figures = finished_measures(*ROUTE_DELAYS)
-    return warehouse.read(ROUTE_MONTHS).select(*ROUTE_MONTH, *figures, "first_batch", "last_batch")
+def amend_route_months(warehouse: Warehouse, late: Amendment, bounds: Sequence[datetime]) -> None:
+    """Compute the months of some late completed flights anew."""
+    table, affected = warehouse.table(ROUTE_MONTHS), late.due.where(in_partitions_of(late.rows.select(*MONTH)))
+    table.replace_partitions(table.clustered(_route_totals(affected, batch_place(bounds))), late.batch)
 
 
-def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch) -> None:
+def route_months(warehouse: Warehouse, known: Dimensions) -> DataFrame:
+    """Flights and mean arrival delay per month and route between known airports, with its first and last batch."""
+    totals = warehouse.read(ROUTE_MONTHS)
+    for role in (ORIGIN, DEST):
+        totals = totals.join(known(role.dimension).toDF(role.code), role.code, "left_semi")
+    return totals.select(*ROUTE_MONTH, *finished_measures(*ROUTE_DELAYS), "first_batch", "last_batch")
+
+
+def _route_totals(completed: DataFrame, batch_no: Column) -> DataFrame:
+    batches = F.min(batch_no).alias("first_batch"), F.max(batch_no).alias("last_batch")
+    return completed.groupBy(*ROUTE_MONTH).agg(*partial_measures(*ROUTE_DELAYS), *batches)
+
+
+def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch, due: DataFrame | None = None) -> None:
     """Add a load's completed flights to the stored features, which then equal those of a full rebuild.
 
     Features only look back, so the months before the load's earliest flight stay as they are. Later
     months are computed again, and need the last few earlier flights of each aircraft, airport, route
     and carrier, however long ago. Every stored row therefore says until when it may be looked back
     on, and files are sorted by that date, so that the scan for those flights skips most of the others.
+
+    For an amendment, the months that are computed again take their flights from those ``due`` alone.
     """
     table = warehouse.table(FLIGHT_FEATURES)
     if table.has(batch):
@@ -103,6 +166,9 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch) ->
             return
         is_affected = F.col("fl_month") >= date_literal(first_month)
         still_needed = table.read().where(F.col("needed_until") >= date_literal(first_month))
+        if due is not None:
+            flights = due.where(F.col("fl_date") >= date_literal(first_month)).select(*WINDOW_INPUTS)
+            still_needed = still_needed.where(~is_affected)
         flights = flights.unionByName(still_needed.select(*WINDOW_INPUTS))
 
     needed_until = F.greatest("fl_date", *(f"_{feature.name}_until" for feature in LOOK_BACKS))

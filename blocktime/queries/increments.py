@@ -1,7 +1,7 @@
 """Tables that are kept current by merging in one batch of loads after the other.
 
 ``folder`` is either a built warehouse or a folder of bronze inputs. A later call with the same
-``location`` merges only the loads that have arrived since.
+``location`` merges only what has arrived since, be it the rest of a load or a backdated one.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators.star import Star
 from blocktime.plans import increments
-from blocktime.plans.increments import FLIGHT_FEATURES, LATEST_FLIGHTS, ROUTE_MONTHS, pending_batches
+from blocktime.plans.increments import FLIGHT_FEATURES, LATEST_FLIGHTS, ROUTE_MONTHS, amendment, pending_batches
 from blocktime.plans.models import open_models
 from blocktime.storage.warehouse import Warehouse
 
@@ -26,6 +25,8 @@ def upsert_corrected_flights(
 ) -> DataFrame:
     """Merge repeated and corrected records into a table that holds each flight once, in its latest form."""
     warehouse, staged = Warehouse(spark, location), open_models(spark, folder).staged("loaded_at")
+    if late := amendment(warehouse.table(LATEST_FLIGHTS), staged):
+        increments.amend_flight_records(warehouse, late)
     for _, batch, records in pending_batches(warehouse.table(LATEST_FLIGHTS), staged, bounds):
         increments.merge_flight_records(warehouse, records, batch)
     return increments.latest_flights(warehouse)
@@ -37,9 +38,11 @@ def upsert_route_months(
     """Add each batch to the monthly route figures, rewriting only the months that it has flights of."""
     warehouse, models = Warehouse(spark, location), open_models(spark, folder)
     completed = models.completed("loaded_at")
+    if late := amendment(warehouse.table(ROUTE_MONTHS), completed):
+        increments.amend_route_months(warehouse, late, bounds)
     for batch_no, batch, flights in pending_batches(warehouse.table(ROUTE_MONTHS), completed, bounds):
-        increments.merge_route_months(warehouse, Star(flights, models.known), batch, batch_no)
-    return increments.route_months(warehouse)
+        increments.merge_route_months(warehouse, flights, batch, batch_no)
+    return increments.route_months(warehouse, models.known)
 
 
 def refresh_features_incrementally(
@@ -47,6 +50,8 @@ def refresh_features_incrementally(
 ) -> DataFrame:
     """Keep the window features right as new and late flights arrive, without computing earlier months again."""
     warehouse, completed = Warehouse(spark, location), open_models(spark, folder).completed("loaded_at")
+    if late := amendment(warehouse.table(FLIGHT_FEATURES), completed):
+        increments.merge_features(warehouse, late.rows, late.batch, late.due)
     for _, batch, flights in pending_batches(warehouse.table(FLIGHT_FEATURES), completed, bounds):
         increments.merge_features(warehouse, flights, batch)
     return increments.flight_features(warehouse)

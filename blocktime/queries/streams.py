@@ -56,8 +56,8 @@ def stream_carrier_monthly(
 ) -> DataFrame:
     """Keep the carrier mart current, late months included."""
     warehouse = Warehouse(spark, location)
-    totals.carrier_monthly(warehouse, _records(spark, folder, every), open_models(spark, folder).current).run(every)
-    return warehouse.read("carrier_months")
+    totals.carrier_monthly(warehouse, _records(spark, folder, every)).run(every)
+    return totals.carrier_mart(warehouse, open_models(spark, folder).current)
 
 
 def stream_origin_hour_density(

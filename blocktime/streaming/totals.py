@@ -31,27 +31,28 @@ _ARRIVALS = ("total_flights", "avg_arr_delay")
 _CARRIER_STATE_PARTITIONS = 4
 
 
-def carrier_monthly(warehouse: Warehouse, raw: DataFrame, current: Dimensions) -> StreamJob:
-    """Keep the carrier mart current in the table ``carrier_months``, rewriting only months that changed.
-
-    A carrier-month shows the name that its carrier had when its figures last changed.
-    """
+def carrier_monthly(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+    """Keep each code's monthly figures current in the table ``carrier_months``, rewriting only months that changed."""
 
     def newest(rows: DataFrame) -> DataFrame:
         """Counts only grow, so a carrier-month's row with the most flights is its newest."""
-        figures = F.max_by(F.struct("carrier_name", *PUNCTUALITY), "total_flights")
-        latest = rows.groupBy(*_CARRIER_MONTH).agg(figures.alias("figures")).select("*", "figures.*")
-        return latest.select("carrier_code", "carrier_name", *MONTH, *PUNCTUALITY)
+        figures = F.max_by(F.struct(*PUNCTUALITY), "total_flights")
+        return rows.groupBy(*_CARRIER_MONTH).agg(figures.alias("figures")).select(*_CARRIER_MONTH, "figures.*")
 
     def write(changed: DataFrame, batch: Batch) -> None:
         # Spark commits a batch's state as its rows are read, so they are read in full even on a replay.
-        named = checkpoint(changed).join(current(CARRIERS).select("carrier_code", "carrier_name"), "carrier_code")
-        warehouse.table("carrier_months").merge(named, newest, batch)
+        warehouse.table("carrier_months").merge(checkpoint(changed), newest, batch)
 
     months = _completed(raw).groupBy(*_CARRIER_MONTH).agg(*measures(*PUNCTUALITY))
     return StreamJob(warehouse, "carrier_monthly", months, write, "update", _CARRIER_STATE_PARTITIONS)
 
 
+def carrier_mart(warehouse: Warehouse, current: Dimensions) -> DataFrame:
+    """The stored months of the carriers that are known now, under their present names."""
+    named = warehouse.read("carrier_months").join(current(CARRIERS), "carrier_code")
+    return named.select("carrier_code", "carrier_name", *MONTH, *PUNCTUALITY)
+
+
 def origin_hour_density(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep the departures and their delay per origin, date and scheduled hour."""
     keys = (*_ORIGIN_HOUR, "fl_month")

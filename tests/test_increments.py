@@ -65,6 +65,26 @@ def test_a_later_run_merges_the_loads_that_have_arrived_since(spark, warehouse,
     assert_same(QUERIES[name](spark, folder, warehouse.root, bounds=()), stated(name, odd_folder))
 
 
+@pytest.mark.parametrize("name", ["upsert_corrected_flights", "upsert_route_months", "refresh_features_incrementally"])
+def test_the_rest_of_a_load_and_a_backdated_load_are_merged_too(spark, warehouse, tmp_path, name):
+    tables, inputs = odd_inputs.tables(), tmp_path / "inputs"
+    flights, airports = tables.pop("flights_raw"), tables.pop("airports_lookup")
+    rest = [each for each in flights if each["loaded_at"] == utc(odd_inputs.LOADS[-1])][::2]
+    backdated = [each for each in flights if each["loaded_at"] == utc(odd_inputs.LOADS[1])]
+    assert rest and backdated
+    folder = deliver(inputs, **tables, flights_raw=[each for each in flights if each not in rest + backdated])
+    QUERIES[name](spark, folder, warehouse.root)
+    for delivery in ({"flights_raw": rest, "airports_lookup": airports}, {"flights_raw": backdated}, {}):
+        assert_same(QUERIES[name](spark, deliver(inputs, **delivery), warehouse.root), stated(name, folder))
+
+
+def test_a_source_that_has_lost_merged_rows_is_refused(spark, warehouse, tmp_path):
+    query = QUERIES["upsert_corrected_flights"]
+    query(spark, deliver(tmp_path / "whole", flights_raw=[flight(1), flight(2)]), warehouse.root)
+    with pytest.raises(ValueError, match="left the source"):
+        query(spark, deliver(tmp_path / "less", flights_raw=[flight(1)]), warehouse.root)
+
+
 @pytest.mark.parametrize("second_as_of", ["2025-06-01", "2025-05-01"])
 def test_a_rerun_or_a_backdated_load_is_merged_like_any_other(spark, warehouse, second_as_of):
     for archive_id, (month, as_of) in enumerate([("2025-03", "2025-06-01"), ("2025-04", second_as_of)]):
@@ -88,7 +108,7 @@ def test_a_merge_does_not_read_the_loads_that_it_has_seen(spark, warehouse):
 
 def test_a_load_adds_to_its_route_months_once_and_leaves_the_others_alone(spark, warehouse):
     def merge(batch_no, *flights):
-        increments.merge_route_months(warehouse, models(spark, flights).star(), numbered(batch_no), batch_no)
+        increments.merge_route_months(warehouse, completed(spark, flights), numbered(batch_no), batch_no)
 
     merge(1, flight(1, arrdelay=10), flight(2, "2025-04-04"), flight(3, month=None))
     april = files_of(warehouse, "route_months", "flight_month=4")
@@ -99,7 +119,7 @@ def test_a_load_adds_to_its_route_months_once_and_leaves_the_others_alone(spark,
     merge(2, *late)
 
     columns = ("flight_month", "total_flights", "avg_arr_delay", "first_batch", "last_batch")
-    stored = values(increments.route_months(warehouse), *columns)
+    stored = values(increments.route_months(warehouse, models(spark, []).known), *columns)
     assert stored == [(None, 2, 0, 1, 2), (3, 3, 25, 1, 2), (4, 1, 0, 1, 1)]
     assert files_of(warehouse, "route_months", "flight_month=4") == april
 

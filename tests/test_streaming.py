@@ -16,7 +16,7 @@ from blocktime.streaming import totals
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, input_rows, stated, values
 from tests.conditions import session_with, stop_while_writing
-from tests.made_up import archive, deliver, flight, frame, models, utc
+from tests.made_up import archive, carrier, deliver, flight, frame, models, utc
 
 QUERIES = catalog()
 
@@ -59,6 +59,16 @@ def test_a_stream_of_records_resumes_without_losing_or_doubling_any(warehouse, t
         assert_same(warehouse.read(table).drop("loaded_at"), stated(table, odd_folder))
 
 
+def test_a_renamed_or_newly_listed_carrier_shows_in_the_mart_without_new_flights(spark, warehouse, tmp_path):
+    flights = [flight(1), flight(2, reporting_airline="X2")]
+    folder = deliver(tmp_path / "inputs", flights_raw=flights, carriers_lookup=[carrier(1, "Q1")])
+    assert values(streams.stream_carrier_monthly(spark, folder, warehouse.root), "carrier_name") == ["Q1 Air"]
+    deliver(Path(folder), carriers_lookup=[carrier(1, "Q1", "2025-06-01", name="New"), carrier(2, "X2", "2025-06-01")])
+    mart = streams.stream_carrier_monthly(spark, folder, warehouse.root)
+    assert values(mart, "carrier_name") == ["New", "X2 Air"]
+    assert_same(mart, stated("carrier_monthly_performance", folder))
+
+
 def test_a_stream_of_archives_resumes_without_losing_or_doubling_any(warehouse, tmp_path):
     query = streams.stream_ingest_archives
     months = run_with_a_stop(query, warehouse, tmp_path / "inputs", "flight_archives", "flights_raw")
