@@ -21,17 +21,17 @@ def throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def sums_are_exact(column: str) -> Column:
-    """An aggregate that tells whether all values are whole and small enough to add up without rounding."""
+def inexact_summands(column: str) -> Column:
+    """An aggregate that counts the values that are not whole or not small enough to add up without rounding."""
     value = F.col(column)
-    return F.count_if((value != F.rint(value)) | (F.abs(value) > _LARGEST_EXACT_VALUE)) == 0
+    return F.count_if((value != F.rint(value)) | (F.abs(value) > _LARGEST_EXACT_VALUE))
 
 
 def mean_of_preceding(column: str, window: WindowSpec, rows: int, exact_sums: bool) -> Column:
     """The mean of a column over the ``rows`` before the current one, skipping nulls; null without a value.
 
-    Spark aggregates a sliding frame anew for every row, but only extends a running total. Given
-    :func:`sums_are_exact`, the frame is therefore taken as the difference of two running totals.
+    Spark aggregates a sliding frame anew for every row, but only extends a running total. Without
+    :func:`inexact_summands`, the frame is therefore taken as the difference of two running totals.
     Otherwise one absurd value would spoil every later mean, and the sliding frame is used.
     """
     if not exact_sums:

@@ -125,11 +125,12 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 def _join_across_cuts(runs: DataFrame, slices: Slices) -> DataFrame:
     """Put together the chains that a cut divides. Run 0 of a slice has no root and continues an earlier run.
 
-    Only the first and last run of a cut aircraft's slices are involved, so the bound on the number
-    of cuts also bounds the windows and the broadcast here.
+    Only the first and last run of a cut aircraft's slices are involved, so the windows here have
+    two rows per cut at most.
     """
-    cut_aircraft = F.broadcast(slices.cuts.select("tail_number"))
-    ends = runs.where("depth = 0 AND run IN (0, last_run)").join(cut_aircraft, "tail_number", "left_semi")
+    cut_aircraft = slices.first_rows().select("tail_number").distinct()
+    outer_runs = runs.where("depth = 0 AND run IN (0, last_run)")
+    ends = slices.attach_per_cut(outer_runs, cut_aircraft, ["tail_number"], "left_semi")
     aircraft = Window.partitionBy("tail_number").orderBy("_slice", "run")
     chain = Window.partitionBy("tail_number", "chain").orderBy("_slice", "run")
     whole = ends.withColumn("chain", F.count_if(F.col("run") > 0).over(aircraft)).select(
@@ -140,7 +141,7 @@ def _join_across_cuts(runs: DataFrame, slices: Slices) -> DataFrame:
         F.sum("chain_flights").over(throughout(chain)).alias("whole_flights"),
         F.sum("chain_minutes").over(throughout(chain)).alias("whole_minutes"),
     )
-    return runs.join(F.broadcast(whole), [*slices.partition, "run"], "left").withColumns(
+    return slices.attach_per_cut(runs, whole, [*slices.partition, "run"]).withColumns(
         {
             "root_flight_id": F.coalesce("whole_root", "root_flight_id"),
             "depth": (F.col("depth") + F.coalesce("flights_before", F.lit(0))).cast("int"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import hour_of
 from blocktime.functions.measures import is_delayed
-from blocktime.functions.windows import mean_of_preceding, sums_are_exact
-from blocktime.operators.joins import Lookup, join_null_safe
-from blocktime.operators.slices import Ordering, Slices, plan_slices
+from blocktime.functions.windows import inexact_summands, mean_of_preceding
+from blocktime.operators.joins import Lookup
+from blocktime.operators.slices import Ordering, Slices, plan_and_count
 
 # Many flights share a date and a clock time; the record number makes both orders total.
 AS_FLOWN = ("fl_date", "dep_time", "flight_id")
@@ -149,11 +149,12 @@ def with_window_features(flights: DataFrame, extra_columns: ExtraColumns | None
 
 def _plan(flights: DataFrame, look_backs: Sequence[LookBack]) -> list[tuple[Slices, Column]]:
     """For each feature, how to slice the flights and the column to compute over those slices."""
-    [(row_count, *exact)] = flights.agg(F.count("*"), *(sums_are_exact(each.value) for each in look_backs)).collect()
-    plans = plan_slices(flights, *(each.ordering for each in look_backs), row_count=row_count)
+    orderings, values = [each.ordering for each in look_backs], [each.value for each in look_backs]
+    needed = dict.fromkeys([*values, *(column for each in orderings for column in each.keys + each.order)])
+    plans, inexact = plan_and_count(flights.select(*needed), orderings, list(map(inexact_summands, values)))
     return [
-        (slices, feature.over(slices.window, exact_sums))
-        for feature, slices, exact_sums in zip(look_backs, plans, exact, strict=True)
+        (slices, feature.over(slices.window, exact_sums=not count))
+        for feature, slices, count in zip(look_backs, plans, inexact, strict=True)
     ]
 
 
@@ -161,16 +162,16 @@ def _count_within_slices(spread: DataFrame, slices: Slices, flights: DataFrame)
     """Count each origin's flights per date and hour, reusing the shuffle and sort of the congestion window.
 
     A date lies within one slice unless a cut falls on it. Only those dates, at most one per cut, are
-    counted separately and broadcast.
+    counted separately.
     """
     in_slice = F.count("*").over(Window.partitionBy(*slices.partition, "fl_date"))
     if slices.cuts is None:
         return spread.withColumn(_HOURLY_COUNT, in_slice)
-    cut_dates = F.broadcast(slices.first_rows().select(*_ORIGIN_HOUR_DATE))
+    cut_dates = slices.first_rows().select(*_ORIGIN_HOUR_DATE)
     across_slices = (
-        join_null_safe(flights, cut_dates, _ORIGIN_HOUR_DATE, "left_semi")
+        slices.attach_per_cut(flights, cut_dates, _ORIGIN_HOUR_DATE, "left_semi")
         .groupBy(*_ORIGIN_HOUR_DATE)
         .agg(F.count("*").alias(_HOURLY_COUNT))
     )
-    counted = join_null_safe(spread, F.broadcast(across_slices), _ORIGIN_HOUR_DATE)
+    counted = slices.attach_per_cut(spread, across_slices, _ORIGIN_HOUR_DATE)
     return counted.withColumn(_HOURLY_COUNT, F.coalesce(_HOURLY_COUNT, in_slice))

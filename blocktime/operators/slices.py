@@ -15,30 +15,40 @@ lead-in starts ``reach`` sampled rows earlier, so it always holds at least ``rea
 use the full sort key, so even copies of one flight, or one very busy minute, are split evenly.
 
 The slices of a group are dealt to the tasks in turn, which loads them more evenly than hashing would.
+
+An input that needs very many slices is cut twice: coarsely by a part of the sample, and then each coarse slice by
+its own share of it. So no task sorts more than a few million sampled rows, and only the coarse cuts must fit a
+broadcast, however many tasks the input takes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktime.concurrency import run_concurrently
-from blocktime.operators.joins import join_null_safe
+from blocktime.functions.frames import observed, union_all
+from blocktime.operators.joins import Lookup, join_null_safe
 from blocktime.session import MIN_SLICE_ROWS, parallelism, setting
 from blocktime.storage.scratch import checkpoint
 
 # About as many flights as a task can sort without spilling.
 _ROWS_PER_TASK = 2_000_000
-_MAX_TASKS = 32_768
 _SLICES_PER_TASK = 16
-_MAX_SLICES = 65_536
+# Beyond so many slices, whose cuts just fit a broadcast, their number per task shrinks, down to the least.
+_AMPLE_SLICES = 262_144
+_LEAST_SLICES_PER_TASK = 4
+_MAX_COARSE_SLICES = 4_096
+_BYTES_PER_CUT = 192
 _SAMPLES_PER_SLICE = 1_024
-# An input of up to this many slices fits one task even if it is all one group, and is not sampled.
+# Spark adds the partition's number to a seed, so samples of samples need seeds that are far apart.
+_SEED_GAP = 2**32
+# An input of up to this many slices fits one task even if it is all one group, and is not cut.
 _SLICES_IN_SMALL_INPUT = 8
 
 
@@ -61,13 +71,15 @@ class Slices:
     """How the groups of one ordering are cut, and how many ``tasks`` share them; Spark decides if that is None.
 
     ``cuts`` has one row per large group, with the array ``_cuts`` of at most ``most_cuts`` elements.
-    Without it every group is a single slice.
+    Without it every group is a single slice. ``finer`` has the like for each of the slices that those give.
     """
 
     ordering: Ordering
     tasks: int | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    finer: Lookup | None = None
+    most_finer: int = 0
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -88,9 +100,15 @@ class Slices:
 
         A group's numbers are consecutive and start at its hash, so that groups begin at different tasks.
         """
-        numbered = rows.withColumn("_slice", F.shiftright(F.hash(*self.ordering.keys), 1))
+        first = F.shiftright(F.hash(*self.ordering.keys), 1)
+        numbered = rows.withColumn("_slice", first)
         if self.cuts is not None:
-            numbered = self._split(numbered)
+            with_cuts = join_null_safe(numbered, F.broadcast(self.cuts), self.ordering.keys)
+            numbered = self._split(with_cuts.withColumn("_lead_in", F.lit(False)), self.most_cuts)
+        if self.finer is not None:
+            with_cuts = self.finer.attach(numbered, salt_by=self.ordering.order[-1])
+            spaced = first + (F.col("_slice") - first) * (self.most_finer + 1)
+            numbered = self._split(with_cuts.withColumn("_slice", spaced), self.most_finer)
         return numbered.repartitionById(self.tasks, "_slice") if self.tasks else numbered
 
     def without_lead_in(self, rows: DataFrame) -> DataFrame:
@@ -103,70 +121,98 @@ class Slices:
 
     def first_rows(self) -> DataFrame:
         """Keys and order values of the rows at which a group is cut."""
-        return self.cuts.select(*self.ordering.keys, F.inline("_cuts.first_row"))
+        tables = [self.cuts, self.finer.table] if self.finer else [self.cuts]
+        return union_all(table.select(*self.ordering.keys, F.inline("_cuts.first_row")) for table in tables)
+
+    def attach_per_cut(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join a table with a row or two per cut. That bounds it for a broadcast, unless there are finer cuts."""
+        if self.finer is None:
+            return join_null_safe(rows, F.broadcast(table), keys, how)
+        return Lookup.of(table, keys).attach(rows, how, salt_by=self.ordering.order[-1])
 
-    def _split(self, numbered: DataFrame) -> DataFrame:
+    def _split(self, with_cuts: DataFrame, most_cuts: int) -> DataFrame:
         """Move each row on by one slice for every cut at or before it, and copy it if the next slice needs it."""
         position, passed = F.col("_position"), F.col("_cuts_passed")
-        placed = join_null_safe(numbered, F.broadcast(self.cuts), self.ordering.keys).withColumns(
-            {"_position": F.struct(*self.ordering.order), "_cuts_passed": F.lit(0)}
-        )
+        placed = with_cuts.withColumns({"_position": F.struct(*self.ordering.order), "_cuts_passed": F.lit(0)})
         # A binary search, one projection per bit.
-        for bit in reversed(range(self.most_cuts.bit_length())):
+        for bit in reversed(range(most_cuts.bit_length())):
             further = passed + 2**bit
             is_reached = F.get("_cuts", further - 1)["first_row"] <= position
             placed = placed.withColumn("_cuts_passed", F.when(is_reached, further).otherwise(passed))
 
-        leads_into_next = F.get("_cuts", passed)["lead_in"] <= position
+        leads_into_next, is_copy = F.get("_cuts", passed)["lead_in"] <= position, F.col("_is_copy")
         copies = F.when(leads_into_next, F.lit([False, True])).otherwise(F.lit([False]))
-        return (
-            placed.withColumn("_lead_in", F.explode(copies))
-            .withColumn("_slice", F.col("_slice") + passed + F.col("_lead_in").cast("int"))
-            .drop("_cuts", "_cuts_passed", "_position")
-        )
+        moved = {"_slice": F.col("_slice") + passed + is_copy.cast("int"), "_lead_in": F.col("_lead_in") | is_copy}
+        copied = placed.withColumn("_is_copy", F.explode(copies))
+        return copied.withColumns(moved).drop("_cuts", "_cuts_passed", "_position", "_is_copy")
 
 
 def plan_slices(rows: DataFrame, *orderings: Ordering, row_count: int | None = None) -> list[Slices]:
-    """Decide from one shared sample where to cut ``rows`` under each ordering.
+    """Decide from one pass where to cut ``rows`` under each ordering.
 
-    A ``row_count`` that is known already, or a close upper bound, saves a pass.
+    A ``row_count`` that is known already, or a close upper bound, spares a small input even that.
     """
-    spark = rows.sparkSession
-    if row_count is None:
-        row_count = rows.count()
-    least_rows = setting(spark, MIN_SLICE_ROWS)
-    if row_count <= _SLICES_IN_SMALL_INPUT * least_rows:
+    if row_count is not None and row_count <= _SLICES_IN_SMALL_INPUT * setting(rows.sparkSession, MIN_SLICE_ROWS):
         return [Slices(ordering) for ordering in orderings]
+    return plan_and_count(rows, orderings, (), row_count)[0]
 
-    wanted_tasks = max(parallelism(spark), math.ceil(row_count / _ROWS_PER_TASK))
-    tasks = min(wanted_tasks, row_count // least_rows, _MAX_TASKS)
-    slice_rows = max(least_rows, row_count // min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
-    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+
+def plan_and_count(
+    rows: DataFrame, orderings: Sequence[Ordering], counts: Sequence[Column], row_count: int | None = None
+) -> tuple[list[Slices], list[int]]:
+    """Like :func:`plan_slices`, and take some further ``counts`` over all rows in the pass that samples them."""
+    spark = rows.sparkSession
+    least_rows = setting(spark, MIN_SLICE_ROWS)
+    densest = min(1.0, _SAMPLES_PER_SLICE / least_rows)
     needed = dict.fromkeys(column for ordering in orderings for column in ordering.keys + ordering.order)
-    sample = checkpoint(rows.select(*needed).sample(samples / slice_rows, seed=0))
-    return run_concurrently(spark, *(partial(_cut, sample, ordering, tasks, samples) for ordering in orderings))
 
+    def sampled(watched: DataFrame) -> DataFrame:
+        return checkpoint(watched.select(*needed).sample(densest, seed=0))
 
-def _cut(sample: DataFrame, ordering: Ordering, tasks: int, samples_per_slice: int) -> Slices:
-    """Cut every group at each n-th of its sampled rows; small groups have too few and stay whole."""
-    position, window = F.struct(*ordering.order), ordering.window
-    # A lead-in must lie within the slice before it, since a row is copied only into the next slice.
-    every = max(samples_per_slice, ordering.reach + 1)
+    sample, (counted, *found) = observed(rows, sampled, F.count("*"), *counts)
+    row_count = row_count or counted
+    if row_count <= _SLICES_IN_SMALL_INPUT * least_rows:
+        return [Slices(ordering) for ordering in orderings], found
+
+    tasks = min(max(parallelism(spark), math.ceil(row_count / _ROWS_PER_TASK)), row_count // least_rows)
+    wanted = max(min(_SLICES_PER_TASK * tasks, _AMPLE_SLICES), _LEAST_SLICES_PER_TASK * tasks)
+    slice_rows = max(least_rows, row_count // wanted)
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    thinned = sample.sample(min(1.0, samples / slice_rows / densest), seed=_SEED_GAP)
+    plan = partial(_cut, thinned, tasks, samples, math.ceil(row_count / slice_rows / _MAX_COARSE_SLICES))
+    return run_concurrently(spark, *(partial(plan, ordering) for ordering in orderings)), found
+
+
+def _cut(sample: DataFrame, tasks: int, samples_per_slice: int, coarseness: int, ordering: Ordering) -> Slices:
+    """Cut every large group into coarse slices, each of which finer cuts divide into about ``coarseness`` slices."""
+    thinned = sample.sample(1 / coarseness, seed=2 * _SEED_GAP)
+    cuts, most_cuts, all_cuts = _every_nth(thinned, ordering, ordering.keys, samples_per_slice)
+    # The sample is sized for at most _MAX_COARSE_SLICES cuts; this check makes the broadcast's bound a hard one.
+    if all_cuts > 2 * _MAX_COARSE_SLICES:
+        return _cut(sample, tasks, samples_per_slice, 2 * coarseness, ordering)
+    coarse = Slices(ordering, None, cuts, most_cuts)
+    if coarseness > 1:
+        finer, most_finer, all_finer = _every_nth(coarse.spread(sample), ordering, coarse.partition, samples_per_slice)
+        if all_finer:
+            lookup = Lookup(finer, coarse.partition, all_finer * _BYTES_PER_CUT)
+            return replace(coarse, tasks=tasks, finer=lookup, most_finer=most_finer)
+    return replace(coarse, tasks=tasks) if all_cuts else Slices(ordering, tasks)
+
+
+def _every_nth(sample: DataFrame, ordering: Ordering, groups: Sequence[str], every: int) -> tuple[DataFrame, int, int]:
+    """Each group's cuts at every n-th of its sampled rows, the most that one has, and their total."""
+    position, window = F.struct(*ordering.order), Window.partitionBy(*groups).orderBy(*ordering.order)
     numbered = sample.select(
-        *ordering.keys,
+        *groups,
         position.alias("first_row"),
         F.lag(position, ordering.reach).over(window).alias("lead_in"),
         F.row_number().over(window).alias("place"),
     )
+    # A lead-in must lie within the slice before it, since a row is copied only into the next slice.
     cuts = checkpoint(
-        numbered.where(F.col("place") % every == 0)
-        .groupBy(*ordering.keys)
+        numbered.where(F.col("place") % max(every, ordering.reach + 1) == 0)
+        .groupBy(*groups)
         .agg(F.sort_array(F.collect_list(F.struct("first_row", "lead_in"))).alias("_cuts"))
     )
     [(most_cuts, all_cuts)] = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).collect()
-    if not all_cuts:
-        return Slices(ordering, tasks)
-    # The sample is sized for at most _MAX_SLICES cuts; this check makes the broadcast's bound a hard one.
-    if all_cuts > 2 * _MAX_SLICES:
-        return _cut(sample, ordering, tasks, 2 * every)
-    return Slices(ordering, tasks, cuts, most_cuts)
+    return cuts, most_cuts or 0, all_cuts or 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from blocktime.functions.frames import local_frame
 from blocktime.operators import aircraft
 from blocktime.operators.joins import Lookup, join_null_safe
 from blocktime.operators.slices import Ordering, plan_slices
+from blocktime.queries import catalog
 from blocktime.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
-from tests.compare import assert_same, physical_plan, values
+from tests.compare import assert_same, physical_plan, stated, values
 from tests.conditions import session_with
 from tests.made_up import completed, flight
 
@@ -58,9 +60,26 @@ def test_the_slices_of_a_hot_key_all_go_to_different_tasks(skewed):
     assert len(set(values(dealt, "task"))) == len(set(values(dealt, "_slice"))) > 1
 
 
-def test_a_large_input_gets_more_tasks_than_the_session_has_partitions(skewed):
-    [slices] = plan_slices(skewed, Ordering(("key",), ("day", "id"), 30), row_count=10**9)
-    assert slices.tasks == 500
+@pytest.mark.parametrize("row_count", [10**9, 10**12])
+def test_a_task_gets_two_million_rows_however_large_the_input(skewed, row_count):
+    [slices] = plan_slices(skewed, Ordering(("key",), ("day", "id"), 30), row_count=row_count)
+    assert slices.tasks == row_count / 2_000_000
+
+
+@mock.patch("blocktime.operators.slices._MAX_COARSE_SLICES", 7)
+def test_slices_that_are_cut_twice_are_as_even_and_as_exact(skewed):
+    ordering = Ordering(("key",), ("day", "id"), 90)
+    [slices] = plan_slices(skewed, ordering)
+    assert slices.most_cuts and slices.most_finer
+    assert max(values(slices.spread(skewed).groupBy(*slices.partition).count(), "count")) < 1.25 * SLICE_ROWS
+    sliced = slices.with_columns(skewed, {"earlier": F.lag("id", 90).over(slices.window)})
+    assert_same(sliced, skewed.withColumn("earlier", F.lag("id", 90).over(ordering.window)))
+
+
+@pytest.mark.parametrize("name", ["enrich_flights", "delay_cascade_chains"])
+@mock.patch("blocktime.operators.slices._MAX_COARSE_SLICES", 40)
+def test_cutting_twice_changes_no_result(cramped_spark, odd_folder, name):
+    assert_same(catalog()[name](cramped_spark, odd_folder), stated(name, odd_folder))
 
 
 def test_small_groups_are_not_cut(skewed):
