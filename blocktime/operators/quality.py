@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.frames import quoted, union_all
 
+log = logging.getLogger(__name__)
+
 CHECK_NAMES = ("not_null", "unique", "accepted_range")
 SEVERITIES = ("warn", "error")
 
@@ -71,11 +75,11 @@ WAREHOUSE_CHECKS = (
 def run_checks(tables: Callable[[str], DataFrame], checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """One row per check with its number of failures and its status: ``pass``, ``warn`` or ``fail``.
 
-    A check of a column that the table lacks does not stop the others. It has no count and does not pass.
+    A check of a table or column that is missing does not stop the others. It has no count and does not pass.
     """
     counts = []
     for table in dict.fromkeys(check.table for check in checks):
-        counts += _count_failures(tables(table), [check for check in checks if check.table == table])
+        counts += _count_failures(_rows_or_none(tables, table), [check for check in checks if check.table == table])
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     return union_all(counts).withColumn("status", status)
 
@@ -98,6 +102,29 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return values.groupBy("value").agg(F.count("*").alias("n_records")).where("n_records > 1")
 
 
+def repeated_keys(tables: Callable[[str], DataFrame], keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each table and column, the values behind a failing ``unique`` check, as text. A missing column has none."""
+
+    def repeated(table: str, column: str) -> DataFrame:
+        rows = _rows_or_none(tables, table)
+        if column not in rows.columns:
+            log.warning("%s has no column %s to test", table, column)
+            rows = rows.limit(0).withColumn(column, F.lit(None))
+        found = repeated_values(rows, column).withColumn("value", F.col("value").cast("string"))
+        return found.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+    return union_all(repeated(*key) for key in dict.fromkeys(keys))
+
+
+def _rows_or_none(tables: Callable[[str], DataFrame], name: str) -> DataFrame:
+    """A table, or one without rows and columns in place of one that cannot be found."""
+    try:
+        return tables(name)
+    except (FileNotFoundError, KeyError, AnalysisException) as error:
+        log.warning("%s cannot be tested: %s", name, error)
+        return SparkSession.active().range(0).select()
+
+
 def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
     """The failures of one table's checks. All per-row checks share a scan; each ``unique`` needs a shuffle."""
     in_one_scan = {}

@@ -102,10 +102,9 @@ def carrier_year_delay(star: Star, carrier_name: str, year: int) -> DataFrame:
 
 def severe_delays_from(star: Star, airport_code: str, minutes: int = SEVERE_MINUTES) -> DataFrame:
     """The flights of known carriers out of one airport that arrived at least ``minutes`` late, by date."""
-    late = star.where(F.col("arr_delay") >= minutes).matched(CARRIER, ORIGIN)
+    late = star.at(ORIGIN, airport_code).where(F.col("arr_delay") >= minutes).matched(CARRIER, ORIGIN)
     return (
-        late.described("carrier_name", "origin", "origin_airport")
-        .where(F.col("origin") == airport_code)
+        late.described("carrier_name", "origin_airport")
         .select("flight_id", "fl_date", "flight_number", "carrier_name", "origin_airport", "dep_delay", "arr_delay")
         .orderBy("fl_date", "flight_id")
     )

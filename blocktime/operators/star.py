@@ -90,6 +90,13 @@ class Star:
         """Only the flights whose own columns meet a condition."""
         return replace(self, flights=self.flights.where(condition))
 
+    def at(self, role: Role, code: str) -> Star:
+        """Only the flights with one code in a role, by a filter that reaches their scan."""
+        if not self._is_fact:
+            return self.where(F.col(role.code) == code)
+        versions = self._linked(role.dimension).where(F.col(role.dimension.code) == code).select(_LINK).collect()
+        return self.where(F.col(role.key).isin([key for [key] in versions]))
+
     def selected(self, months: Collection[int] = (), carrier_names: Collection[str] = ()) -> Star:
         """Apply a report's selections of month numbers and carrier names; an empty one selects everything."""
         star = self.where(F.col("flight_month").isin(*months)) if months else self

@@ -10,19 +10,20 @@ from blocktime.operators import audits, dimensions, facts, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
 from blocktime.operators.star import Dimensions
 from blocktime.plans.lookups import update_history
-from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, GOLD_TABLES, ROUTE_MART, Models, StoredModels
+from blocktime.plans.models import (
+    CARRIER_MART,
+    FACT,
+    FEATURE_TABLE,
+    GOLD_TABLES,
+    ROUTE_MART,
+    STAGING_VIEWS,
+    Models,
+    StoredModels,
+)
 from blocktime.storage.warehouse import Warehouse
 
 STORED_MODELS = (AIRPORTS.history_table, CARRIERS.history_table, FEATURE_TABLE, *GOLD_TABLES)
 
-STAGING_VIEWS = {
-    "stg_flights": Models.staged,
-    "stg_flights_completed": Models.completed,
-    "stg_flights_cancelled_diverted": lambda models: staging.disrupted(models.staged()),
-    "stg_airports": lambda models: dimensions.stage_airports(models.lookup(AIRPORTS)),
-    "stg_carriers": lambda models: dimensions.stage_carriers(models.lookup(CARRIERS)),
-}
-
 
 def build_warehouse(warehouse: Warehouse, models: Models) -> None:
     """Bring the histories up to date and rebuild every other model. The warehouse may be empty."""

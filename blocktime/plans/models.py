@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import MONTH
+from blocktime.functions.clock import MONTH, date_literal
 from blocktime.functions.measures import PUNCTUALITY
 from blocktime.operators import dimensions, facts, features, marts, staging
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, Dimension
 from blocktime.operators.features import LookBack
 from blocktime.operators.star import Star
 from blocktime.sources.inputs import Inputs
-from blocktime.storage.scratch import materialize
+from blocktime.storage.scratch import checkpoint, materialize
 from blocktime.storage.warehouse import Warehouse
 
 BRONZE_TABLES = ("flights_raw", "airports_lookup", "carriers_lookup")
@@ -66,6 +68,10 @@ class Models:
         """Like :meth:`enriched`, for a job that scans the features several times."""
         return materialize(self.enriched(*columns))
 
+    def enriched_since(self, first_date: date, *columns: str) -> DataFrame:
+        """Like :meth:`enriched`, for the flights from a date on."""
+        return self.enriched(*columns).where(F.col("fl_date") >= date_literal(first_date))
+
     def with_feature(self, feature: LookBack) -> DataFrame:
         """The completed flights with at least this one look-back feature."""
         return features.with_look_back(self.completed(), feature)
@@ -116,16 +122,44 @@ class Models:
         return star, marts.carrier_months(star), marts.route_months(star, marts.ROUTE_DELAYS)
 
     def gold(self, needed: Collection[str]) -> Callable[[str], DataFrame]:
-        """Gives each of the :data:`GOLD_TABLES` by name; the fact with only its record number and what is needed."""
+        """Like :meth:`table`, but each dimension is derived once, and the fact has only the columns ``needed``."""
         fact_columns = [column for column in facts.FACT_COLUMNS if column in {"flight_id", *needed}]
+        published = cache(lambda dimension: checkpoint(self.published(dimension)))
         builders = {
-            AIRPORTS.gold_table: lambda: self.published(AIRPORTS),
-            CARRIERS.gold_table: lambda: self.published(CARRIERS),
-            FACT: lambda: self.fact(fact_columns),
+            AIRPORTS.gold_table: lambda: published(AIRPORTS),
+            CARRIERS.gold_table: lambda: published(CARRIERS),
+            FACT: lambda: facts.fact(self.enriched(*facts.inputs_of(fact_columns)), published, fact_columns),
             CARRIER_MART: self.carrier_mart,
             ROUTE_MART: self.route_mart,
         }
-        return lambda name: builders[name]()
+        return lambda name: builders[name]() if name in builders else self.table(name)
+
+    def table(self, name: str) -> DataFrame:
+        """Any bronze table, staging view or model by name. Raises ``FileNotFoundError`` if there is none."""
+        if name in BRONZE_TABLES:
+            return self.bronze(name)
+        if name not in _MODELS:
+            raise FileNotFoundError(f"There is no table called {name}")
+        return _MODELS[name](self)
+
+
+STAGING_VIEWS: dict[str, Callable[[Models], DataFrame]] = {
+    "stg_flights": Models.staged,
+    "stg_flights_completed": Models.completed,
+    "stg_flights_cancelled_diverted": lambda models: staging.disrupted(models.staged()),
+    "stg_airports": lambda models: dimensions.stage_airports(models.lookup(AIRPORTS)),
+    "stg_carriers": lambda models: dimensions.stage_carriers(models.lookup(CARRIERS)),
+}
+_MODELS = STAGING_VIEWS | {
+    AIRPORTS.history_table: lambda models: models.history(AIRPORTS),
+    CARRIERS.history_table: lambda models: models.history(CARRIERS),
+    AIRPORTS.gold_table: lambda models: models.published(AIRPORTS),
+    CARRIERS.gold_table: lambda models: models.published(CARRIERS),
+    FEATURE_TABLE: Models.enriched,
+    FACT: Models.fact,
+    CARRIER_MART: Models.carrier_mart,
+    ROUTE_MART: Models.route_mart,
+}
 
 
 class StoredModels(Models):
@@ -141,6 +175,9 @@ class StoredModels(Models):
     def enriched_once(self, *columns: str) -> DataFrame:
         return self.enriched(*columns)
 
+    def enriched_since(self, first_date: date, *columns: str) -> DataFrame:
+        return self._warehouse.read(FEATURE_TABLE, since=first_date).select(*(columns or ["*"]))
+
     def with_feature(self, feature: LookBack) -> DataFrame:
         return self.enriched()
 
@@ -179,4 +216,7 @@ class StoredModels(Models):
         return self.star(), self.carrier_mart(), self.route_delays()
 
     def gold(self, needed: Collection[str]) -> Callable[[str], DataFrame]:
-        return self._warehouse.read
+        return self.table
+
+    def table(self, name: str) -> DataFrame:
+        return STAGING_VIEWS[name](self) if name in STAGING_VIEWS else self._warehouse.read(name)

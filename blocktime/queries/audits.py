@@ -13,7 +13,7 @@ from blocktime.concurrency import run_concurrently
 from blocktime.functions.clock import MONTH
 from blocktime.functions.frames import union_all
 from blocktime.functions.measures import measures
-from blocktime.operators import audits, corrections, coverage, dimensions, plausibility, quality
+from blocktime.operators import audits, corrections, coverage, dimensions, plausibility, quality, staging
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.operators.quality import FACT_CHECKS, WAREHOUSE_CHECKS, Check
 from blocktime.plans.models import BRONZE_TABLES, open_models
@@ -21,6 +21,15 @@ from blocktime.plans.runs import Run
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.warehouse import Warehouse
 
+UNIQUE_KEYS = (
+    "dim_airports.airport_sk",
+    "dim_carriers.carrier_sk",
+    "stg_airports.airport_code",
+    "stg_carriers.carrier_code",
+    "carriers_lookup.iata",
+)
+PREVIEWED = (*BRONZE_TABLES, "stg_airports", "stg_carriers")
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return open_models(spark, folder).raw()
@@ -40,6 +49,25 @@ def failing_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.failing_rows(fact, "flight_id", FACT_CHECKS)
 
 
+def failing_unique_keys(spark: SparkSession, folder: str, keys: Sequence[str] = UNIQUE_KEYS) -> DataFrame:
+    """The values that several rows hold in each ``table.column``. Of a list, only the newest extract is tested."""
+    models, lists = open_models(spark, folder), {each.lookup_table: each for each in DIMENSIONS}
+
+    def table(name: str) -> DataFrame:
+        return staging.newest_extract(models.lookup(lists[name])) if name in lists else models.table(name)
+
+    return quality.repeated_keys(table, [tuple(key.split(".", 1)) for key in keys])
+
+
+def preview_tables(
+    spark: SparkSession, folder: str, tables: Sequence[str] = PREVIEWED, bronze_rows: int = 3, rows: int = 5
+) -> DataFrame:
+    """A few whole rows of any tables as JSON, to review a load or a model by eye."""
+    models = open_models(spark, folder)
+    sizes = {name: bronze_rows if name in BRONZE_TABLES else rows for name in tables}
+    return union_all(audits.preview(name, models.table(name), size) for name, size in sizes.items())
+
+
 def review_bronze_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each bronze column with its type, rows and nulls. Also stores ``bronze_previews`` and ``bronze_row_counts``."""
     source, warehouse = Warehouse(spark, folder), Warehouse(spark, location)
@@ -47,7 +75,7 @@ def review_bronze_tables(spark: SparkSession, folder: str, location: str | None
     tables = {name: read(name) for name in BRONZE_TABLES}
     run_concurrently(
         spark,
-        lambda: warehouse.store("bronze_previews", audits.previews(tables)),
+        lambda: warehouse.store("bronze_previews", union_all(audits.preview(*table) for table in tables.items())),
         lambda: warehouse.store("bronze_row_counts", audits.row_counts(tables)),
     )
     return audits.column_profile(tables)

@@ -52,7 +52,7 @@ def predict_delay_15plus(
     """
     stored = Warehouse(spark, location).table(_RISK_MODEL)
     if not retrain and (model := _stored_model(stored, since)):
-        return delays.predict_risk(model, _examples(spark, folder).where(F.col("fl_date") >= since))
+        return delays.predict_risk(model, open_models(spark, folder).enriched_since(since, *delays.EXAMPLE_COLUMNS))
     earlier, later = _split(spark, folder, since)
     model = delays.train_risk(earlier)
     stored.replace(model.as_table(spark).withColumn("trained_before", F.lit(since)))

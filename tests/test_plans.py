@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from unittest import mock
 
 import pytest
 
-from blocktime.operators import facts, reports
+from blocktime.operators import dimensions, facts, quality, reports
 from blocktime.plans.models import Models, StoredModels
 from blocktime.session import MIN_SLICE_ROWS
 from tests.compare import physical_plan
@@ -66,3 +68,23 @@ def test_a_month_selection_skips_the_other_folders_of_the_stored_fact(built_ware
 
 def test_a_ranking_keeps_its_top_rows_without_a_full_sort(models):
     assert "TakeOrderedAndProject(limit=5" in physical_plan(reports.top_delayed_routes(models.star()))
+
+
+def test_scoring_later_flights_skips_the_earlier_folders_of_the_feature_table(built_warehouse):
+    stored = StoredModels(built_warehouse)
+    later = stored.enriched_since(date(2025, 6, 15), "flight_id")
+    assert re.search(r"PartitionFilters: \[[^]]*fl_month#\d+ >= 2025-06-01", physical_plan(later))
+    assert later.count() == stored.enriched().where("fl_date >= '2025-06-15'").count() > 0
+
+
+def test_one_origins_flights_are_picked_in_the_scan(models):
+    steps = physical_plan(reports.severe_delays_from(models.star(), "QXH")).splitlines()
+    [scan] = [number for number, step in enumerate(steps) if "flights_raw" in step]
+    assert "= QXH" in steps[scan - 1]
+
+
+def test_the_data_tests_derive_each_history_once(models):
+    with mock.patch.object(dimensions, "merge_extracts", side_effect=dimensions.merge_extracts) as derived:
+        results = quality.run_checks(models.gold({check.column for check in quality.WAREHOUSE_CHECKS}))
+    assert derived.call_count == 2
+    assert "_lookup.parquet" not in physical_plan(results)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import pytest
 
 from blocktime.functions.frames import local_frame
@@ -10,7 +13,8 @@ from blocktime.operators.quality import Check
 from blocktime.plans.models import BRONZE_TABLES, FACT
 from blocktime.plans.runs import Run
 from blocktime.queries import audits
-from tests.compare import assert_same, stated, values
+from tests.compare import assert_same, input_rows, stated, values
+from tests.conditions import session_with
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +44,14 @@ def test_every_check_runs_whatever_the_others_find(rows):
     ]
 
 
+def test_a_missing_table_stops_no_other_check(warehouse, rows):
+    warehouse.store("dim_airports", rows)
+    keys = [(table, "code") for table in ("dim_airports", "dim_carriers", "no_such_table")]
+    results = quality.run_checks(warehouse.read, [Check(*key, "unique") for key in keys])
+    assert values(results, "failures", "status", by="table_name") == [(1, "fail"), (None, "fail"), (None, "fail")]
+    assert quality.repeated_keys(warehouse.read, keys).collect() == [("dim_airports", "code", "a", 3)]
+
+
 def test_a_row_is_listed_for_each_check_that_it_fails(rows):
     checks = [Check("rows", "code", "not_null"), Check("rows", "minutes", "accepted_range")]
     failing = values(quality.failing_rows(rows, "id", checks), "id", "column_name", "bad_value")
@@ -69,5 +81,15 @@ def test_a_built_warehouse_is_tested_as_it_is_stored(spark, warehouse):
 
 def test_a_review_stores_previews_and_row_counts(spark, warehouse, odd_folder):
     audits.review_bronze_tables(spark, odd_folder, warehouse.root)
-    assert values(warehouse.read("bronze_previews"), "source") == sorted(BRONZE_TABLES * 3)
+    assert values(warehouse.read("bronze_previews"), "table_name") == sorted(BRONZE_TABLES * 3)
     assert_same(warehouse.read("bronze_row_counts"), stated("source_row_counts", odd_folder))
+
+
+def test_a_preview_numbers_whole_rows_with_their_times_in_utc(spark, odd_folder, empty_folder):
+    elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"})
+    shown = audits.preview_tables(elsewhere, odd_folder, ["carriers_lookup", "dim_airports"], rows=2).collect()
+    assert sorted(row[:2] for row in shown) == [*(("carriers_lookup", n) for n in (1, 2, 3)), *(("dim_airports", n) for n in (1, 2))]
+    for row in (json.loads(each.row_json) for each in shown if each.table_name == "carriers_lookup"):
+        assert row["extracted_at"].endswith("Z")
+        assert row | {"extracted_at": datetime.fromisoformat(row["extracted_at"])} in input_rows(odd_folder, "carriers_lookup")
+    assert audits.preview_tables(spark, empty_folder).isEmpty()
