@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.concurrency import time_limit
@@ -40,7 +40,7 @@ _BEYOND_GOLD = re.compile(r"^[ :+-]*(ScriptTransformation|SubqueryAlias \w+\.\S+
 
 
 class StatementRefused(ValueError):
-    """The statement is not a plain SELECT, and was not run."""
+    """The statement is not a single query, and was not run."""
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Outcome:
 
 
 def objections(statement: str | None) -> list[str]:
-    """Every reason not to run a statement, in words for whoever wrote it; none for a plain SELECT."""
+    """What a strict screen by keywords has against a statement, in words for whoever wrote it."""
     text = (statement or "").lower()
     reasons = [f"it contains '{word}'" for word in CHANGING_WORDS if word in text]
     if not re.match(r"\s*select", text):
@@ -79,24 +79,39 @@ class Gold:
         columns = {name: self._session.table(name).schema.toDDL() for name in GOLD_TABLES}
         return "\n".join(f"{name}({columns[name]}) -- {_TABLE_NOTES[name]}" for name in GOLD_TABLES)
 
-    def query(self, statement: str, max_rows: int = MAX_ROWS) -> DataFrame:
-        """The first rows of a permitted statement. The limit is part of the plan, so Spark can stop early."""
-        if reasons := objections(statement):
-            raise StatementRefused(f"The statement was not run: {' and '.join(reasons)}.")
+    def carrier_keys(self, name: str) -> list[str]:
+        """The keys of up to two carriers that now have a name, in any case."""
+        named = f"SELECT carrier_sk FROM {CARRIERS.gold_table} WHERE is_current AND lower(carrier_name) = lower(:name)"
+        return [key for [key] in self._session.sql(named, {"name": name}).take(2)]
+
+    def query(self, statement: str | None, max_rows: int = MAX_ROWS) -> DataFrame:
+        """The first rows of a query. The limit is part of the plan, so Spark can stop early.
+
+        Spark's parser decides what a query is: it describes nothing else, and runs nothing to do so.
+        """
+        try:
+            self._session.sql(f"DESCRIBE QUERY {statement if statement and statement.strip() else '()'}")
+        except ParseException as error:
+            raise StatementRefused(f"The statement was not run, as it is no single query: {_message(error)}") from error
         result = self._session.sql(statement)
         if found := _BEYOND_GOLD.search(self._session.sql(f"EXPLAIN EXTENDED {statement}").first()[0]):
             raise PermissionError(f"Only the gold tables may be used, but the plan has {found[1]}.")
         return result.limit(max_rows)
 
-    def attempt(self, statement: str | None, max_rows: int = MAX_ROWS) -> Outcome:
-        """Run a statement, and report rather than raise whatever is wrong with it, taking too long included."""
+    def attempt(self, statement: str | None, max_rows: int = MAX_ROWS, screened: bool = True) -> Outcome:
+        """Run a statement, and report rather than raise whatever is wrong with it, taking too long included.
+
+        If ``screened``, just those with :func:`objections` count as refused, and one that does not parse as failed.
+        """
+        if screened and (reasons := objections(statement)):
+            return Outcome(REFUSED, error=f"The statement was not run: {' and '.join(reasons)}.")
         try:
             result = self.query(statement, max_rows)
             places = [f"column_{place}" for place in range(len(result.columns))]
             with time_limit(self._session, self._max_seconds):
                 rows = result.toDF(*places).selectExpr(*(f"string({place})" for place in places)).collect()
         except StatementRefused as refusal:
-            return Outcome(REFUSED, error=str(refusal))
+            return Outcome(FAILED if screened else REFUSED, error=str(refusal))
         except (PySparkException, Py4JJavaError, PermissionError) as error:
             return Outcome(FAILED, error=_message(error))
         return Outcome(OK, result.columns, list(map(list, rows)))

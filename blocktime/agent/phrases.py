@@ -1,83 +1,52 @@
-"""Stock phrases from which the usual questions are put together, so that they need no language model.
+"""The three standing questions, whose statements are known and need no language model.
 
-A question names one measure and may add groups, filters and a ranking. If any word of it is left
-over, no statement is written: no answer is better than the answer to a different question.
+A question must be one of them from its first word to its last. No answer is better than that to another question.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
 from blocktime.functions.measures import MEASURES
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _NUMBERS = "one two three four five six seven eight nine ten".split()
-_FILLERS = "a are by did does each for had has have how in is many me of per please show the was were what which with"
 
-# Each pattern with the condition that its group stands for. Codes and names are told by their capitals.
-_FILTERS = {
-    rf"in ({'|'.join(_MONTHS)})": lambda month: f"flight_month = {_MONTHS.index(month.lower()) + 1}",
-    r"in month ([0-9]{1,2})": lambda month: f"flight_month = {month}",
-    r"((?:19|20)[0-9]{2})": lambda year: f"flight_year = {year}",
-    r"(?:out of|from) (?-i:([A-Z]{3}))": lambda code: f"origin.airport_code = '{code}'",
-    r"(?:into|to) (?-i:([A-Z]{3}))": lambda code: f"dest.airport_code = '{code}'",
-    r"for (?-i:([A-Z][a-z]+(?: [A-Z][a-z]+)*))": lambda name: f"startswith(carrier_name, '{name}')",
-}
-_MEASURES = {
-    r"(?:average|mean) departure delay": "avg_dep_delay",
-    r"(?:average|mean) (?:arrival )?delay|most delayed(?! flights| arrivals)": "avg_arr_delay",
-    r"share of (?:late|delayed) flights|delayed share": "pct_delayed",
-    r"(?:late|delayed) (?:flights|arrivals)|delays": "delayed_flights",
-    r"flights|busiest": "total_flights",
-}
-_GROUPS = {
-    r"carriers?|airlines?": "carrier_name",
-    r"routes?|city pairs?": "origin.airport_code AS origin_code, dest.airport_code AS dest_code",
-    r"airports?": "origin.airport_code",
-    r"year": "flight_year",
-    r"month": "flight_year, flight_month",
-    r"day": "fl_date",
-}
-# The join that a statement needs once it mentions each name.
-_JOINS = {
-    "carrier_name": "JOIN dim_carriers USING (carrier_sk)",
-    "origin.": "JOIN dim_airports origin ON origin_airport_sk = origin.airport_sk",
-    "dest.": "JOIN dim_airports dest ON dest_airport_sk = dest.airport_sk",
-}
-_RANKING = r"top|most|highest|worst|busiest"
-
-
-def statement_for(question: str) -> str | None:
-    """The statement over the star schema that a question asks for; None unless all of it is understood."""
-    rest = question
-
-    def take(pattern: str) -> list[str]:
-        nonlocal rest
-        phrase = re.compile(rf"\b(?:{pattern})\b", re.IGNORECASE | re.ASCII)
-        found, rest = phrase.findall(rest)[:1], phrase.sub(" ", rest, count=1)
-        return found
-
-    is_ranked = re.search(rf"\b(?:{_RANKING})\b", question, re.IGNORECASE)
-    filters = [condition(value) for pattern, condition in _FILTERS.items() for value in take(pattern)]
-    measures = [name for pattern, name in _MEASURES.items() if take(pattern)]
-    groups = [columns for pattern, columns in _GROUPS.items() if take(pattern)]
-    sizes = take(rf"[0-9]{{1,3}}|{'|'.join(_NUMBERS)}") if is_ranked else []
-    left_over = set(re.findall(r"\w+", rest.lower())) - {*_FILLERS.split(), *_RANKING.split("|")}
-    if left_over or len(measures) != 1 or (is_ranked and len(groups) != 1):
-        return None
-
-    [measure] = measures
-    selected = ", ".join([*groups, f"{MEASURES[measure].sql} AS {measure}"])
-    clauses = [f"SELECT {selected} FROM fct_flights"]
-    clauses += [join for name, join in _JOINS.items() if any(name in part for part in groups + filters)]
-    if filters:
-        clauses.append(f"WHERE {' AND '.join(filters)}")
-    if is_ranked:
-        clauses.append(f"GROUP BY ALL ORDER BY {measure} DESC, 1 LIMIT {_number(sizes[0]) if sizes else 1}")
-    elif groups:
-        clauses.append("GROUP BY ALL ORDER BY ALL")
-    return " ".join(clauses)
-
-
-def _number(word: str) -> int:
-    return int(word) if word.isdigit() else _NUMBERS.index(word.lower()) + 1
+_MONTH = f"in ({'|'.join(_MONTHS)})"
+_WHICH_CARRIER = "which (?:carrier|airline) had the most (?:delays|delayed flights)"
+_MOST_DELAYED = f"{_MONTH},? {_WHICH_CARRIER}|{_WHICH_CARRIER} {_MONTH}"
+_TOP = f"(?:what are the )?top ([0-9]{{1,6}}|{'|'.join(_NUMBERS)})"
+_TOP_ROUTES = f"{_TOP} (?:most delayed routes|routes by average arrival delay)"
+_CARRIER_YEAR = "(?:what was the )?average (?:arrival )?delay for (.+) in ([0-9]{4})"
+
+_WITH_CARRIER = "FROM fct_flights JOIN dim_carriers USING (carrier_sk)"
+_MEAN_DELAY = f"{MEASURES['avg_arr_delay'].sql} AS avg_arr_delay"
+
+
+def statement_for(question: str, carrier_keys: Callable[[str], Sequence[str]]) -> str | None:
+    """The statement that a standing question asks for, or None.
+
+    ``carrier_keys`` gives the keys of the carriers that now have a whole name. It must be that of exactly one.
+    """
+
+    def asked(wording: str) -> re.Match[str] | None:
+        return re.fullmatch(wording, question.strip().removesuffix("?"), re.IGNORECASE | re.ASCII)
+
+    if found := asked(_MOST_DELAYED):
+        month = _MONTHS.index((found[1] or found[2]).lower()) + 1
+        return (
+            f"SELECT carrier_name, {MEASURES['delayed_flights'].sql} AS delayed_flights {_WITH_CARRIER} "
+            f"WHERE flight_month = {month} GROUP BY ALL ORDER BY delayed_flights DESC, carrier_name LIMIT 1"
+        )
+    if found := asked(_TOP_ROUTES):
+        top = int(found[1]) if found[1].isdigit() else _NUMBERS.index(found[1].lower()) + 1
+        return (
+            f"SELECT a.airport_code AS origin, b.airport_code AS dest, {_MEAN_DELAY} FROM fct_flights "
+            "JOIN dim_airports a ON origin_airport_sk = a.airport_sk "
+            "JOIN dim_airports b ON dest_airport_sk = b.airport_sk "
+            f"WHERE arr_delay IS NOT NULL GROUP BY ALL ORDER BY avg_arr_delay DESC, origin, dest LIMIT {top}"
+        )
+    if (found := asked(_CARRIER_YEAR)) and len(keys := carrier_keys(found[1])) == 1:
+        return f"SELECT {_MEAN_DELAY} FROM fct_flights WHERE carrier_sk = '{keys[0]}' AND flight_year = {found[2]}"
+    return None

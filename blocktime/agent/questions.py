@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from blocktime.agent.gold import FAILED, MAX_ROWS, OK, REFUSED, Gold, Outcome
@@ -15,34 +15,48 @@ log = logging.getLogger(__name__)
 # Anything that completes a prompt, such as a call to a hosted model.
 LanguageModel = Callable[[str], str]
 
+DECLINED = "declined"
+
 _ROWS_IN_SUMMARY = 3
 _ROWS_IN_PROMPT = 10
 
 
 @dataclass(frozen=True)
 class Answer:
-    """The statement that was tried for a question, how it ended, and that in words."""
+    """The statement that was tried for a question, its ``source``, how it ended, and that in words."""
 
     statement: str | None
+    source: str | None
     outcome: Outcome
     summary: str
 
 
 def answer(gold: Gold, question: str, model: LanguageModel | None = None, suggestion: str | None = None) -> Answer:
-    """Write a statement for a question, run it if it is permitted, and summarize the result.
+    """Find a statement for a question, run it if it is a query, and summarize the result.
 
-    A question in the stock phrases needs no model. Any other goes to ``model``, or without one
-    takes the ``suggestion``, a statement written for it earlier. A model that fails counts as none.
+    The first that runs is taken: that of the ``model``, the ``suggestion`` stored for the question, or
+    that of a standing question. If none does, the first one's fault is reported, and without any the
+    question is declined. A model that fails counts as none.
     """
-    statement = statement_for(question)
-    if statement is None:
-        task = f"Tables:\n{gold.description}\n\nReply with nothing but one Spark SQL SELECT that answers: {question}"
-        statement = _without_fence(_reply(model, task) or suggestion)
-    outcome = gold.attempt(statement)
-    if outcome.status != OK:
-        return Answer(statement, outcome, summarize(outcome))
-    task = f"Answer '{question}' in a few sentences, from this result alone. {summarize(outcome, _ROWS_IN_PROMPT)}"
-    return Answer(statement, outcome, _reply(model, task) or summarize(outcome))
+    failed = None
+    for source, statement in _statements(gold, question, model, suggestion):
+        if not statement:
+            continue
+        outcome = gold.attempt(statement, screened=False)
+        if outcome.status == OK:
+            task = f"Answer '{question}' in a few sentences, from this alone. {summarize(outcome, _ROWS_IN_PROMPT)}"
+            return Answer(statement, source, outcome, _reply(model, task) or summarize(outcome))
+        failed = failed or Answer(statement, source, outcome, summarize(outcome))
+    return failed or Answer(None, None, Outcome(DECLINED), "No statement is known for this question, so none was run.")
+
+
+def _statements(
+    gold: Gold, question: str, model: LanguageModel | None, suggestion: str | None
+) -> Iterator[tuple[str, str | None]]:
+    task = f"Tables:\n{gold.description}\n\nReply with nothing but one Spark SQL SELECT that answers: {question}"
+    yield "model", _without_fence(_reply(model, task))
+    yield "stored", _without_fence(suggestion)
+    yield "standing", statement_for(question, gold.carrier_keys)
 
 
 def summarize(outcome: Outcome, shown: int = _ROWS_IN_SUMMARY) -> str:

@@ -26,7 +26,7 @@ from blocktime.storage.warehouse import Warehouse
 
 _TEXTS_AT_ONCE = 64
 _OUTCOME = "status string, column_names array<string>, result_rows array<array<string>>, error string"
-_ANSWER = f"statement string, answer string, {_OUTCOME}"
+_ANSWER = f"statement string, statement_source string, answer string, {_OUTCOME}"
 _SIZE = ("array_size(column_names) AS column_count", "array_size(result_rows) AS row_count")
 
 
@@ -41,7 +41,7 @@ def run_statements(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def answer_questions(warehouse: Warehouse, requests: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """Answer each request's ``question``, falling back on its ``sql_text`` if no statement can be written.
+    """Answer each request's ``question`` by the ``model``, by its stored ``sql_text`` or as a standing question.
 
     The rows behind each answer are delivered in the audit table ``agent_answers``.
     """
@@ -49,10 +49,10 @@ def answer_questions(warehouse: Warehouse, requests: DataFrame, model: LanguageM
 
     def respond(question: str, suggestion: str | None) -> tuple:
         found = answer(gold, question, model, suggestion)
-        return (found.statement, found.summary, *astuple(found.outcome))
+        return (found.statement, found.source, found.summary, *astuple(found.outcome))
 
     stored = warehouse.store("agent_answers", _once_per_text(requests, ["question", "sql_text"], respond, _ANSWER))
-    return stored.selectExpr("request_id", "question", "statement", "status", *_SIZE, "answer")
+    return stored.selectExpr("request_id", "question", "statement", "statement_source", "status", *_SIZE, "answer")
 
 
 def _once_per_text(requests: DataFrame, texts: Sequence[str], work: Callable[..., tuple], schema: str) -> DataFrame:

@@ -14,8 +14,10 @@ from typing import Any
 
 from blocktime.agent import questions
 from blocktime.agent.gold import OK, Gold
+from blocktime.operators import audits
 from blocktime.operators.dimensions import DIMENSIONS
 from blocktime.plans import lookups, refresh
+from blocktime.plans.models import StoredModels
 from blocktime.plans.runs import SUCCEEDED
 from blocktime.queries import catalog
 from blocktime.session import build_session
@@ -48,11 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load_list(options: argparse.Namespace) -> bool:
-    """Replace the stored airport or airline list by a download, or by the newest usable file under a path."""
+    """Replace the stored airport or airline list by a download or file. It stays as it is if none is usable."""
     warehouse = Warehouse(build_session(), options.warehouse)
     read = downloads.fetched_from if options.url else downloads.saved_at
     files = read(warehouse.spark, options.url or options.path, options.list)
-    return not lookups.load_lookup(warehouse, files, _LISTS[options.list]).isEmpty()
+    return lookups.refresh_lookup(warehouse, files, _LISTS[options.list])
 
 
 def _refresh(options: argparse.Namespace) -> bool:
@@ -68,6 +70,7 @@ def _refresh(options: argparse.Namespace) -> bool:
         alert=options.alert,
         database=options.database,
         stages=options.stages,
+        more_columns=dict(options.column),
     )
     return run.status == SUCCEEDED
 
@@ -81,8 +84,8 @@ def _watch(options: argparse.Namespace) -> bool:
 
 
 def _sql(options: argparse.Namespace) -> bool:
-    """Run one SELECT over the gold tables and print its first rows as CSV."""
-    outcome = Gold(Warehouse(build_session(), options.warehouse)).attempt(options.statement)
+    """Run one query over the gold tables and print its first rows as CSV."""
+    outcome = Gold(Warehouse(build_session(), options.warehouse)).attempt(options.statement, screened=False)
     if outcome.status == OK:
         csv.writer(sys.stdout, lineterminator="\n").writerows([outcome.columns, *outcome.rows])
     else:
@@ -99,6 +102,14 @@ def _ask(options: argparse.Namespace) -> bool:
     return answer.outcome.status == OK
 
 
+def _preview(options: argparse.Namespace) -> bool:
+    """Print a few whole rows of any table or staging view as JSON."""
+    rows = StoredModels(Warehouse(build_session(), options.warehouse)).table(options.table)
+    for row in audits.preview(options.table, rows, options.rows).collect():
+        print(row.row_json)
+    return True
+
+
 def _unused(options: argparse.Namespace) -> bool:
     """List the folders of replaced or abandoned writes, which no table reads any more."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -179,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC unless it has a zone; now by default")
     monthly.add_argument("--database", help="a database of Spark's catalog in which to register the models")
     monthly.add_argument("--stages", nargs="+", choices=refresh.STAGES, default=refresh.STAGES, help="all by default")
+    monthly.add_argument(
+        "--column", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help="a further column for bronze"
+    )
     monthly.add_argument(
         "--alert", type=resolve_name, default=log.error, metavar="MODULE:FUNCTION", help="is told why a run failed"
     )
@@ -191,6 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("question")
     ask.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="a function from prompt to reply")
 
+    preview = command("preview", _preview)
+    preview.add_argument("table")
+    preview.add_argument("--rows", type=int, default=5)
+
     command("sql", _sql).add_argument("statement")
     command("unused", _unused)
     command("list", _list, needs_warehouse=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.agent import requests
@@ -29,7 +31,7 @@ def _with_gold(spark: SparkSession, folder: str, location: str | None) -> Wareho
 def query_gold(
     spark: SparkSession, folder: str, location: str | None = None, statement: str = FLIGHTS_PER_COUNTRY
 ) -> DataFrame:
-    """Up to 100 rows of one SELECT over the gold tables; by default, the countries with the most departures."""
+    """Up to 100 rows of one query over the gold tables; by default, the countries with the most departures."""
     return Gold(_with_gold(spark, folder, location)).query(statement)
 
 
@@ -38,6 +40,22 @@ def run_agent_requests(spark: SparkSession, folder: str, location: str | None =
     return requests.run_statements(_with_gold(spark, folder, location), Inputs(spark, folder).read("agent_requests"))
 
 
-def answer_question(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Write a statement for each request's question, check and run it, and put the result into words."""
-    return requests.answer_questions(_with_gold(spark, folder, location), Inputs(spark, folder).read("agent_requests"))
+def answer_question(
+    spark: SparkSession, folder: str, location: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Find a statement for each request's question, check and run it, and put the result into words.
+
+    ``model`` names a function from prompt to reply, as ``package.module:function``.
+    """
+    asked = Inputs(spark, folder).read("agent_requests")
+    return requests.answer_questions(_with_gold(spark, folder, location), asked, model and resolve_name(model))
+
+
+def answer_new_questions(
+    spark: SparkSession, folder: str, location: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Answer the questions that have no statement yet. Without a ``model``, all but the standing ones are declined."""
+    questions = Inputs(spark, folder).read("agent_questions")
+    asked = questions.selectExpr("question_id AS request_id", "asked_at", "question", "string(NULL) AS sql_text")
+    answers = requests.answer_questions(_with_gold(spark, folder, location), asked, model and resolve_name(model))
+    return answers.withColumnRenamed("request_id", "question_id")

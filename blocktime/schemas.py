@@ -81,6 +81,7 @@ INPUT_TABLES = {
         "payload": "binary",
     },
     "agent_requests": {"request_id": "bigint", "asked_at": "timestamp", "question": "string", "sql_text": "string"},
+    "agent_questions": {"question_id": "bigint", "asked_at": "timestamp", "question": "string"},
 }
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from blocktime.agent import questions, requests
-from blocktime.agent.gold import Gold, objections
+from blocktime.agent.gold import Gold, StatementRefused, objections
 from blocktime.agent.phrases import statement_for
 from blocktime.plans.models import FACT, GOLD_TABLES
 from blocktime.queries import agent
@@ -44,6 +44,27 @@ def test_a_statement_is_refused_fails_or_runs(gold, statement, status):
     assert gold.attempt(statement).status == status
 
 
+def test_a_query_may_have_common_table_expressions_and_any_column_name(gold):
+    assert gold.query("WITH one AS (SELECT 1 AS created_at) SELECT * FROM one; -- done").collect() == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        " ",
+        "DROP VIEW fct_flights",
+        "SELECT 1; DROP VIEW fct_flights",
+        "WITH one AS (SELECT * FROM dim_carriers) INSERT INTO dim_carriers SELECT * FROM one",
+        "FROM dim_carriers INSERT INTO dim_carriers SELECT *",
+        "SET spark.sql.runSQLOnFiles = true",
+        "EXECUTE IMMEDIATE 'DROP VIEW fct_flights'",
+    ],
+)
+def test_the_parser_refuses_all_that_is_no_query(gold, statement):
+    with pytest.raises(StatementRefused):
+        gold.query(statement)
+
+
 def test_a_statement_reaches_neither_files_nor_catalog_tables(spark, gold, odd_folder):
     path = f"{odd_folder}/flights_raw.parquet"
     spark.catalog.createTable("outside_gold", path)
@@ -80,20 +101,35 @@ def test_results_are_capped_and_delivered_for_every_request(spark, built_warehou
 
 def test_the_standing_questions_get_the_answers_of_their_reports(gold, odd_folder):
     def asked(question):
-        return gold.query(statement_for(question))
+        return gold.query(statement_for(question, gold.carrier_keys))
 
     assert_same(asked("In March, which airline had the most delays?"), stated("most_delayed_carrier", odd_folder))
     routes = asked("What are the top 5 most delayed routes?").toDF("origin", "dest", "avg_arr_delay")
     assert_same(routes, stated("top_delayed_routes", odd_folder))
     mean = stated("carrier_year_delay", odd_folder).select(["avg_arr_delay"])
-    assert_same(asked("What was the average delay for Quillavo in 2025?"), mean)
+    assert_same(asked("What was the average delay for Quillavo Airways in 2025?"), mean)
 
 
 @pytest.mark.parametrize(
-    "question", ["", "Will it snow tomorrow?", "How many flights were not late?", "Flights for Q'; DROP TABLE x"]
+    "question",
+    [
+        "",
+        "Will it snow tomorrow?",
+        "How many flights were not late?",
+        "Flights for Q'; DROP TABLE x",
+        "Average arrival delay for Q'; DROP TABLE x; -- in 2025",
+        "What was the average delay for March?",
+        "How many airlines had flights in 2025?",
+        "Which airport had the most late arrivals?",
+        "Show me the busiest routes",
+        "What was the average delay for Quillavo in 2025?",
+        "Which carrier had the most delayed flights in January 2026?",
+        "Top 5 routes by average arrival delay out of QXH",
+    ],
 )
-def test_no_statement_is_written_for_a_question_that_is_only_partly_understood(question):
-    assert statement_for(question) is None
+def test_a_question_that_is_only_partly_understood_is_declined(gold, question):
+    answer = questions.answer(gold, question)
+    assert (answer.statement, answer.outcome.status) == (None, "declined")
 
 
 def test_a_language_model_sees_the_schema_first_and_the_result_next(gold):
@@ -103,8 +139,8 @@ def test_a_language_model_sees_the_schema_first_and_the_result_next(gold):
         prompts.append(prompt)
         return next(replies)
 
-    answer = questions.answer(gold, "How many gates are there?", model)
-    assert (answer.statement, answer.summary) == ("SELECT 41 + 1 AS gates", "There are 42.")
+    answer = questions.answer(gold, "Top 2 most delayed routes", model, suggestion="SELECT 1")
+    assert (answer.statement, answer.source, answer.summary) == ("SELECT 41 + 1 AS gates", "model", "There are 42.")
     assert "dim_airports(airport_sk" in prompts[0]
     assert "fraction from 0 to 1" in prompts[0]
     assert "gates 42" in prompts[1]
@@ -119,9 +155,11 @@ def test_questions_are_answered_as_far_as_possible_while_the_language_model_is_d
     def unreachable(_):
         raise TimeoutError
 
-    asked = [request(1, "Flights per year", None), request(2, "Gates?", "SELECT 42 AS gates"), request(3, "Why?", None)]
+    standing = "Top 2 most delayed routes"
+    asked = [request(1, standing, "SELECT nothing"), request(2, standing, "SELECT 42 AS gates"), request(3, "Why?", None)]
     answers = requests.answer_questions(built_warehouse, frame(spark, "agent_requests", asked), unreachable)
-    assert values(answers, "status", by="request_id") == ["ok", "ok", "refused"]
+    assert values(answers, "status", by="request_id") == ["ok", "ok", "declined"]
+    assert values(answers, "statement_source", by="request_id") == ["standing", "stored", None]
     assert values(answers, "answer", by="request_id")[1] == "The result is gates 42."
 
 
@@ -149,3 +187,9 @@ def test_every_request_gets_a_status_and_an_answer(spark, warehouse, folder):
     assert sorted(row.request_id for row in answers) == sorted(texts)
     assert all(row.answer for row in answers)
     assert all(row.status == "ok" for row in answers if row.request_id in runnable)
+
+
+def test_new_questions_are_answered_or_declined(spark, sample_folder):
+    answers = agent.answer_new_questions(spark, sample_folder).collect()
+    assert len(answers) == len(input_rows(sample_folder, "agent_questions"))
+    assert {(row.status, row.statement_source) for row in answers} == {("ok", "standing"), ("declined", None)}

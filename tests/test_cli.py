@@ -41,6 +41,7 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
 
     assert run("load-list", "airports", landing / "flights_2025_04.zip")[0] == 1
     assert run("load-list", "airports", landing / "airports.dat")[0] == 0
+    assert run("load-list", "airports", landing / "airports.dat")[0] == 0
     assert run("load-list", "carriers", landing / "airlines.dat")[0] == 0
     assert run("refresh", "--landing", landing, "--database", "punctuality")[0] == 0
     assert values(warehouse.spark.newSession().table("punctuality.fct_flights"), "arr_delay") == [0, 20]
@@ -51,6 +52,8 @@ def test_landed_files_become_gold_tables_that_answer_questions(warehouse, landin
     assert "Kelquo" in run("sql", "SELECT city FROM dim_airports")[1]
     assert "Quillavo Airways" in run_query("stage_carriers")
     assert "archive_id" in run_query("review_bronze_tables")
+    assert '"city":"Kelquo"' in run("preview", "stg_airports")[1]
+    assert run("preview", "no_such_table")[0] == 1
     assert run("sql", "DROP TABLE dim_airports")[0] == 1
     assert "bronze/airports_lookup" in run("unused")[1]
 
