@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from blocktime.llm.arrays import portions
-from blocktime.operators.joins import Lookup
-from blocktime.session import parallelism
+from blocktime.session import MAX_BROADCAST_BYTES, parallelism, setting
 from blocktime.sources.inputs import Inputs
 from blocktime.storage.folder import Folder
 from blocktime.storage.scratch import materialize
@@ -97,8 +96,16 @@ def annotate(docs: DataFrame, examine: Callable[[list[bytes]], Sequence], ddl: s
     return docs.withColumn(name, findings).withColumns({each: F.col(name)[each] for each in schema.names}).drop(name)
 
 
-def lookup(table: DataFrame, *keys: str) -> Lookup:
-    """Store and measure a table, lists included, so that it is broadcast if small and joined with salt if not."""
+def hashed(table: DataFrame) -> DataFrame:
+    """A narrow table that grows with the corpus, ready to be joined by a shuffle that sorts no text.
+
+    It is stored first, since Spark only splits a hot key over tasks if neither side comes straight from an aggregate.
+    """
+    return materialize(table).hint("shuffle_hash")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Like :func:`hashed`, but measured and broadcast if within ``spark.blocktime.maxBroadcastBytes``."""
 
     def size(value: Column, kind: DataType) -> Column:
         content = F.lit(0)
@@ -112,18 +119,18 @@ def lookup(table: DataFrame, *keys: str) -> Lookup:
 
     stored = materialize(table)
     [[total]] = stored.agg(F.sum(sum(size(F.col(field.name), field.dataType) for field in stored.schema))).collect()
-    return Lookup(stored, keys, total or 0)
+    fits = (total or 0) <= setting(table.sparkSession, MAX_BROADCAST_BYTES)
+    return stored.hint("broadcast" if fits else "shuffle_hash")
 
 
-def join_findings(docs: DataFrame, key: Sequence[Column], found: Lookup, columns: Mapping[str, Column]) -> DataFrame:
+def join_findings(docs: DataFrame, key: Sequence[Column], found: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add ``columns`` to the documents, computed from the row of ``found`` with the same key, or from nulls.
 
     The caller's columns travel in the struct ``doc`` meanwhile, so that their names cannot clash with any other.
     """
-    packed = docs.select(F.struct(docs["*"]).alias("doc"), *key, F.monotonically_increasing_id().alias("place"))
-    name = spare_name(docs, "findings")
+    packed, name = docs.select(F.struct(docs["*"]).alias("doc"), *key), spare_name(docs, "findings")
     findings = F.struct(*(value.alias(each) for each, value in columns.items())).alias(name)
-    rows = found.attach(packed, salt_by="place").select("doc", findings).select("doc.*", name)
+    rows = packed.join(found, packed.columns[1:], "left").select("doc", findings).select("doc.*", name)
     return rows.withColumns({each: F.col(name)[each] for each in columns}).drop(name)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.frames import union_all
 from blocktime.llm.arrays import HashIndex, bounds_of, part_of, ranges
-from blocktime.llm.corpus import ROW_KEY, annotate, join_findings, lookup, row_key, utf8_text
+from blocktime.llm.corpus import ROW_KEY, annotate, broadcast_if_small, join_findings, row_key, utf8_text
 from blocktime.llm.words import Words, gram_hashes
 from blocktime.storage.scratch import materialize
 
@@ -88,7 +88,8 @@ class ItemIndex:
             hits, pieces = np.repeat(hits, sharing), ranges(piece_bounds[numbers], sharing)
             text, item, aligned = part_of(hits, bounds), items[pieces], hits - offsets[pieces]
             length, budget = self._bounds[item + 1] - self._bounds[item], self._budgets[item]
-            first, end = np.maximum(aligned - budget, bounds[text]), np.minimum(aligned + length + budget, bounds[text + 1])
+            first = np.maximum(aligned - budget, bounds[text])
+            end = np.minimum(aligned + length + budget, bounds[text + 1])
             stretches += np.column_stack([text, item, first, end]).tolist()
         merged: list[list[int]] = []
         for stretch in sorted(stretches):
@@ -113,7 +114,7 @@ class ItemIndex:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5, block_bytes: int = 16 * 1024**2
 ) -> DataFrame:
-    """Add ``leaks``, the items of ``benchmark`` that each text holds, by ``item_id``, and whether it is ``contaminated``.
+    """Add ``leaks``, the benchmark items that each text holds, by ``item_id``, and whether it is ``contaminated``.
 
     An item of ``n`` words matches within ``floor(error_rate * n)`` word edits. A leak has that ``distance`` and its
     ``start`` and ``end`` in code points. An item of under ``min_words`` words, a null one included, is no evidence of
@@ -140,5 +141,5 @@ def find_leaks(
         keyed = docs.select(*row_key(), "text")
         hits = (search(keyed, block).select(*ROW_KEY, F.explode("leaks").alias("leak")) for block in range(blocks))
         leaks = union_all(map(materialize, hits)).groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("leaks"))
-        searched = join_findings(docs, row_key(), lookup(leaks, *ROW_KEY), {"leaks": F.coalesce("leaks", F.array())})
+        searched = join_findings(docs, row_key(), broadcast_if_small(leaks), {"leaks": F.coalesce("leaks", F.array())})
     return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})

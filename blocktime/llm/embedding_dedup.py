@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.frames import union_all
 from blocktime.llm.components import connected_components
-from blocktime.llm.corpus import join_findings, lookup, numbers_below, spread_groups
+from blocktime.llm.corpus import hashed, join_findings, numbers_below, spread_groups
 from blocktime.llm.vector_regions import POINT, RegionSearch, compare_with_all
 from blocktime.storage.scratch import materialize
 
@@ -70,7 +70,7 @@ def group_close_vectors(
     components = connected_components(copies.union(found.select("root", "point.id_key")).toDF("left", "right"))
     linked = members.join(counts, "point", "left").join(components, F.expr("id_key = node"), "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("weight") - 1
-    results = lookup(linked.select(*_KEY, n_links.alias("n_links"), "component_id"), *_KEY)
+    results = hashed(linked.select(*_KEY, n_links.alias("n_links"), "component_id"))
     component = F.coalesce("component_id", "doc.vec_id")
     columns = {
         "n_links": F.coalesce("n_links", F.lit(0)),
@@ -88,7 +88,7 @@ def _is_sound(vector: Column) -> Column:
 
 
 def _into_regions(points: DataFrame, search: RegionSearch) -> DataFrame:
-    """Split regions until none has too many residents. Many tasks route a large one, each with a copy of its centres."""
+    """Split regions until none has too many residents. Many tasks route a large one, each with its centres."""
     finished = []
     while True:
         parts = F.ceil(F.count("*") / search.region_rows)

@@ -78,7 +78,9 @@ class FlatGraph:
         bounds = bounds_of(np.bincount(sources, minlength=size))
         return cls(vectors.astype(np.float32), bounds, targets, np.unique(medoids))
 
-    def range_search(self, queries: np.ndarray, least_cosine: float, beam: int, own: np.ndarray | None = None) -> np.ndarray:
+    def range_search(
+        self, queries: np.ndarray, least_cosine: float, beam: int, own: np.ndarray | None = None
+    ) -> np.ndarray:
         """A matrix that marks the nodes found within the range of each query. ``own`` are the queries' nodes, if any.
 
         All queries walk at once, from the medoids. At each step a query expands the best node of its beam that it has
@@ -127,6 +129,6 @@ class FlatGraph:
 def row_products(some: np.ndarray, rows: np.ndarray, others: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
     """The dot product of ``some[rows[i]]`` and ``others[other_rows[i]]``, a cache-sized portion at a time."""
     products, step = np.empty(len(rows), some.dtype), max(1, (1 << 16) // some.shape[1])
-    for at in range(0, len(rows), step):
-        products[at : at + step] = np.vecdot(some.take(rows[at : at + step], 0), others.take(other_rows[at : at + step], 0))
+    for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+        products[part] = np.vecdot(some.take(rows[part], 0), others.take(other_rows[part], 0))
     return products

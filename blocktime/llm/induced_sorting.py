@@ -110,7 +110,8 @@ class _Level:
                 positions = valleys[step].astype(np.int64)
                 number_at[positions >> 1] = np.arange(step.start, step.stop)
                 order, symbols, _, places = _take_places(text[positions], taken)
-                yield self.falling_below[symbols + 1] + self.valleys_below[symbols] + places, _packed(positions[order], 0)
+                ranks = self.falling_below[symbols + 1] + self.valleys_below[symbols] + places
+                yield ranks, _packed(positions[order], 0)
 
         names, alphabet, last = workspace.zeros(len(valleys), self.number), 0, len(valleys) - 1
         previous = last

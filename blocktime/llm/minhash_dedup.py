@@ -21,8 +21,8 @@ from blocktime.llm.components import connected_components
 from blocktime.llm.corpus import (
     ROW_KEY,
     annotate,
+    broadcast_if_small,
     join_findings,
-    lookup,
     numbers_below,
     row_key,
     spread_groups,
@@ -33,6 +33,7 @@ from blocktime.storage.scratch import materialize
 
 # However short a document is, it takes the room of so many shingles in a block.
 _LEAST_WEIGHT = 500
+_SIGNED = "n_shingles long, set_hash binary, signature binary"
 _MEMBER = (*ROW_KEY, "n_shingles")
 
 
@@ -53,7 +54,7 @@ def group_near_duplicates(
         raise ValueError("The similarity must lie between 0.3 and 1.")
     matcher = Matcher(MultiIndex.for_similarity(similarity), shingle_words, Fraction(str(similarity)))
     keyed = docs.select(*row_key(), F.col("doc_id").isNotNull().alias("named"), "text")
-    signed = materialize(annotate(keyed, matcher.sign, "n_shingles long, set_hash binary, signature binary").drop("text"))
+    signed = materialize(annotate(keyed, matcher.sign, _SIGNED).drop("text"))
 
     linkable = signed.where("named AND n_shingles > 0")
     firsts = materialize(linkable.groupBy("set_hash").agg(F.min(F.struct(*_MEMBER, "signature")).alias("first")))
@@ -66,7 +67,7 @@ def group_near_duplicates(
     component = F.coalesce("component_id", "doc.doc_id")
     kept = component.eqNullSafe(F.col("doc.doc_id"))
     columns = {"n_shingles": F.col("n_shingles"), "component_id": component, "kept": kept}
-    return join_findings(docs, row_key(), lookup(sized.select(*_MEMBER, "component_id"), *ROW_KEY), columns)
+    return join_findings(docs, row_key(), broadcast_if_small(sized.select(*_MEMBER, "component_id")), columns)
 
 
 def _neighbourhoods(representatives: DataFrame, matcher: Matcher) -> DataFrame:
@@ -80,10 +81,8 @@ def _neighbourhoods(representatives: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _contents(keyed: DataFrame, representatives: DataFrame, members: DataFrame) -> DataFrame:
     """The text and signature of each document that is a member of some neighbourhood."""
-    wanted = lookup(members.select(*ROW_KEY).distinct(), *ROW_KEY)
-    placed = keyed.withColumn("place", F.monotonically_increasing_id())
-    texts = wanted.attach(placed, "left_semi", salt_by="place").select(*ROW_KEY, utf8_text().alias("text")).distinct()
-    return materialize(texts.join(representatives.select(*ROW_KEY, "signature"), list(ROW_KEY)))
+    wanted = broadcast_if_small(representatives.select(*ROW_KEY, "signature").join(members, list(ROW_KEY), "left_semi"))
+    return materialize(keyed.select(*ROW_KEY, utf8_text().alias("text")).join(wanted, list(ROW_KEY)).distinct())
 
 
 class _Blocks:

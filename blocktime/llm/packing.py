@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import bounds_of, portions, ranges
 from blocktime.llm.bin_completion import complete_bins
-from blocktime.llm.corpus import lookup, spare_name, utf8_text
+from blocktime.llm.corpus import spare_name, spread_groups, utf8_text
 from blocktime.llm.tokenization import WordEncoder, require_byte_level
-from blocktime.session import parallelism
+from blocktime.operators.joins import Lookup
 from blocktime.storage.scratch import materialize
 
 _PORTION_BYTES = 4 * 1024**2
@@ -55,13 +55,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 16_384, eff
     pools = max(1, math.ceil(loose.count() / pool_pieces))
     dealt = loose.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
     # Only an id that very many rows share overfills a pool, which is then split.
-    sizes = lookup(dealt.groupBy("pool").count(), "pool")
+    sizes = Lookup.of(dealt.groupBy("pool").count(), ["pool"])
     split = F.pmod(F.xxhash64("row"), F.ceil(F.col("count") / (2 * pool_pieces)))
     placed = (
-        sizes.attach(dealt, salt_by="row")
-        .withColumn("split", split)
-        .repartition(parallelism(pieces.sparkSession), "pool", "split")
-        .groupBy("pool", "split")
+        spread_groups(sizes.attach(dealt, salt_by="row").withColumn("split", split), "pool", "split")
         .applyInArrow(lambda pool: _pack_pool(pool, capacity, effort_per_piece), "row long, sequence long, offset long")
         .select(F.col("row").alias(row), F.struct("sequence", "offset").alias(place))
     )

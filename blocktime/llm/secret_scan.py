@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.llm.corpus import ROW_KEY, join_findings, lookup, row_key, text_or_empty
+from blocktime.llm.corpus import ROW_KEY, broadcast_if_small, hashed, join_findings, row_key, text_or_empty
 from blocktime.storage.scratch import materialize
 
 
@@ -113,7 +113,7 @@ def scan_secrets(
     """
     holders = F.col(owner), F.col(repository)
     candidates = materialize(find_candidates(docs, *holders))
-    counted = lookup(ownership(candidates), "value_sha256").attach(candidates, salt_by="text_key")
+    counted = candidates.join(hashed(ownership(candidates)), "value_sha256")
     verdict = (
         F.when((F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories), "example")
         .when(~F.col("plausible"), "placeholder")
@@ -125,14 +125,14 @@ def scan_secrets(
         "start", "rank", "end", "kind", "value_start", "value_sha256", "n_repositories", "n_owners", "verdict"
     )
     in_order = F.transform(F.sort_array(F.collect_list(entry)), lambda each: each.dropFields("rank"))
-    found = lookup(judged.groupBy(*ROW_KEY).agg(in_order.alias("secrets")), *ROW_KEY)
+    found = broadcast_if_small(judged.groupBy(*ROW_KEY).agg(in_order.alias("secrets")))
     return join_findings(docs, row_key(*holders), found, {"secrets": F.coalesce("secrets", F.array())})
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
     """The text with one mark for each stretch of live or shared values. Examples and placeholders stay."""
     real = F.filter(secrets, lambda each: each.verdict.isin("live", "shared"))
-    values = F.sort_array(F.transform(real, lambda each: F.struct(each.value_start.alias("start"), each.end.alias("end"))))
+    values = F.sort_array(F.transform(real, lambda one: F.struct(one.value_start.alias("start"), one.end.alias("end"))))
 
     def state(written: Column, read: Column) -> Column:
         return F.struct(written.alias("written"), read.cast("long").alias("read"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.frames import union_all
 from blocktime.llm.anchors import MAX_PIECE_BYTES, SEGMENT_DDL, anchored_segments
 from blocktime.llm.arrays import bounds_of, part_of, portions
-from blocktime.llm.corpus import ROW_KEY, join_findings, lookup, row_key, text_or_empty
+from blocktime.llm.corpus import ROW_KEY, broadcast_if_small, hashed, join_findings, row_key, text_or_empty
 from blocktime.llm.induced_sorting import MAX_LIMIT, descending_suffixes
 from blocktime.llm.spilling import Workspace
 from blocktime.session import parallelism
@@ -48,7 +48,7 @@ def remove_repeats(
     max_holders: int = 64,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Add the ``repeats`` of each text, as maximal runs from ``start`` to ``end`` in UTF-8 bytes, and the ``kept`` bytes.
+    """Add each text's ``repeats``, as maximal runs from ``start`` to ``end`` in UTF-8 bytes, and its ``kept`` bytes.
 
     A byte is removed if it lies in ``length`` bytes that also start anywhere else in the input, in the same text or
     overlapping included; no occurrence is spared. A run can end inside a character, which is why ``kept`` is binary.
@@ -68,10 +68,11 @@ def remove_repeats(
             break
         copies, pieces = _collapse(pieces)
         spans.append(copies)
-    spans.append(_sort_shards(union_all([*stretches, pieces]), length, shard_bytes, workspace or _shared_workspace(docs)))
+    workspace = workspace or _shared_workspace(docs)
+    spans.append(_sort_shards(union_all([*stretches, pieces]), length, shard_bytes, workspace))
 
     runs = _merged(union_all(spans), *ROW_KEY).groupBy(*ROW_KEY)
-    found = lookup(runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")), *ROW_KEY)
+    found = broadcast_if_small(runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")))
     repeats = F.coalesce("repeats", F.array())
     kept = _without(F.coalesce(F.col("doc.text").cast("binary"), F.lit(b"")), repeats)
     return join_findings(docs, row_key(), found, {"repeats": repeats, "kept": kept})
@@ -87,19 +88,17 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _route(pieces: DataFrame, length: int, gram: int, max_holders: int) -> DataFrame:
-    """The stretches whose anchors occur again, each with the ``home`` of those anchors and whether it is ``crowded``."""
+    """The stretches whose anchors occur again, with the ``home`` of those anchors and whether it is ``crowded``."""
     anchoring = partial(anchored_segments, length, gram)
     segments = materialize(pieces.mapInArrow(anchoring, f"id_key long, text_key long, origin int, {SEGMENT_DDL}"))
     crowded = F.count("*") > max_holders
     home = F.when(crowded, F.col("anchor")).otherwise(F.min(F.xxhash64(*_PIECE)))
     anchors = segments.groupBy("anchor").agg(F.sum("places").alias("n"), crowded.alias("crowded"), home.alias("home"))
-    shared = materialize(anchors.where("n > 1").drop("n"))
-    wanted = segments.join(shared.hint("shuffle_hash"), "anchor").drop("anchor", "places")
+    wanted = segments.join(hashed(anchors.where("n > 1").drop("n")), "anchor").drop("anchor", "places")
     merged = _merged(wanted.distinct().repartition(*_PIECE), *_PIECE, "crowded", "home")
     cuts = merged.groupBy(*_PIECE).agg(F.collect_list(F.struct("start", "end", "crowded", "home")).alias("cuts"))
 
-    placed = pieces.withColumn("place", F.monotonically_increasing_id())
-    rows = lookup(cuts, *_PIECE).attach(placed, "inner", salt_by="place").select(*pieces.columns, F.inline("cuts"))
+    rows = pieces.join(broadcast_if_small(cuts), list(_PIECE)).select(*pieces.columns, F.inline("cuts"))
     data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
     return rows.select(*ROW_KEY, F.expr("origin + start AS origin"), data.alias("data"), "home", "crowded")
 
@@ -115,10 +114,11 @@ def _merged(spans: DataFrame, *keys: str) -> DataFrame:
 def _collapse(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The spans of the stretches that occur more than once, and one of each distinct stretch."""
     digested = stretches.withColumn("digest", F.unhex(F.sha2("data", 256)))
-    kinds = digested.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(*_PIECE, "data", "home")).alias("first"))
-    kinds = materialize(kinds)
+    first = F.min(F.struct(*_PIECE, "data", "home")).alias("first")
+    kinds = materialize(digested.groupBy("digest").agg(F.count("*").alias("copies"), first))
     spans = digested.select(*ROW_KEY, "digest", F.col("origin").alias("start"), F.expr("origin + length(data) AS end"))
-    return materialize(spans.join(kinds.where("copies > 1"), "digest", "left_semi").drop("digest")), kinds.select("first.*")
+    copied = spans.join(kinds.where("copies > 1"), "digest", "left_semi").drop("digest")
+    return materialize(copied), kinds.select("first.*")
 
 
 def _sort_shards(stretches: DataFrame, length: int, shard_bytes: int, workspace: Workspace) -> DataFrame:
@@ -126,11 +126,12 @@ def _sort_shards(stretches: DataFrame, length: int, shard_bytes: int, workspace:
     [[total]] = stretches.agg(F.sum(F.octet_length("data"))).collect()
     at_least = min(parallelism(stretches.sparkSession), (total or 0) // _PORTION_BYTES + 1)
     shards = stretches.repartition(max(at_least, math.ceil((total or 0) / shard_bytes)), "home").select(*_PIECE, "data")
-    return shards.mapInArrow(partial(_repeated_spans, length, workspace), "id_key long, text_key long, start int, end int")
+    sorting = partial(_repeated_spans, length, workspace)
+    return shards.mapInArrow(sorting, "id_key long, text_key long, start int, end int")
 
 
 def _repeated_spans(length: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffix-sort one shard. Equal windows that straddle two stretches can only equal others that do, and are ignored."""
+    """Suffix-sort one shard. A window that straddles two stretches only equals others that do, and is ignored."""
     sources, sizes = [], []
 
     def symbols() -> Iterator[np.ndarray]:
@@ -167,8 +168,13 @@ def _repeated_spans(length: int, workspace: Workspace, batches: Iterator[pa.Reco
 def _without(data: Column, spans: Column) -> Column:
     """The bytes outside some sorted, disjoint spans."""
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.octet_length(data))
-    parts = F.transform(F.array(data), lambda whole: F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a)))
-    return F.array_join(parts[0].cast("array<string>"), "").cast("binary")
+
+    def rest_of(whole: Column) -> Column:
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+    # Passing the bytes in as a variable keeps them from being copied once for each span.
+    return F.transform(F.array(data), rest_of)[0]
 
 
 def _shared_workspace(docs: DataFrame) -> Workspace:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import HashIndex, bounds_of, distinct, mix, part_of, portions
 from blocktime.llm.chain_crf import ChainCrf, Tokens
-from blocktime.llm.corpus import annotate, labelled_sample, lookup
+from blocktime.llm.corpus import annotate, broadcast_if_small, labelled_sample
 from blocktime.llm.minhash import shingle_sets
 from blocktime.llm.words import Words
 
@@ -117,7 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_b
     toxic or no harmless example, the model finds nothing toxic.
     """
     marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
-    examples = lookup(marks, "doc_id").attach(docs.select("doc_id", "text"), "inner", salt_by="text")
+    examples = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id")
     sample = labelled_sample(examples, max_rows, max_bytes).toArrow().sort_by("text")
     pairs = list(zip(sample["text"].to_pylist(), sample["label"].to_pylist(), strict=True))
     return fit_texts([text for text, toxic in pairs if toxic], [text for text, toxic in pairs if not toxic])

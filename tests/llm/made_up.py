@@ -48,7 +48,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, letterless, very long and repeated texts, and null and repeated ids."""
-    texts = [None, "", " \t\n", "12 + 34", "\x00 İ ß 😀  x", prose("long", 40_000), "z" * 70_000, "ab " * 30_000]
+    texts = [None, "", " \t\n", "12 + 34", "\x00 İ ß 😀 \xa0x", prose("long", 40_000), "z" * 70_000, "ab " * 30_000]
     twice = (first_id - 1, prose("twice", 120))
     return [
         *enumerate(texts, first_id),

@@ -11,7 +11,16 @@ import pytest
 from blocktime.llm import queries
 from blocktime.llm.language_id import fit_languages, identify_languages, presence
 from tests.compare import input_rows
-from tests.llm.made_up import SYLLABLES, assert_untouched, documents, listed, odd_rows, pick, prose, with_clashing_columns
+from tests.llm.made_up import (
+    SYLLABLES,
+    assert_untouched,
+    documents,
+    listed,
+    odd_rows,
+    pick,
+    prose,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")

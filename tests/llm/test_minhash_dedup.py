@@ -83,8 +83,8 @@ def test_components_of_a_chain_a_star_and_random_links(spark, links_per_task):
 
 def test_odd_rows_and_a_tie_are_grouped_as_by_hand(spark):
     tie = [f"w{number}" for number in range(22)]
-    rows = [*odd_rows(), (1, "A\tb"), (2, " a b\n"), (3, "É b"), (4, "é b"), (5, "a"), (6, ""), (7, prose("twice", 119))]
-    rows += [(8, " ".join(tie)), (9, " ".join(tie[:19])), (10, " ".join(tie[4:]))]
+    rows = [*odd_rows(), (1, "A\tb"), (2, " a b\n"), (3, "É b"), (4, "é b"), (5, "a"), (6, "")]
+    rows += [(7, prose("twice", 119)), (8, " ".join(tie)), (9, " ".join(tie[:19])), (10, " ".join(tie[4:]))]
     docs = with_clashing_columns(documents(spark, rows), "kept", "component_id")
     found = listed(group_near_duplicates(docs, 3, 0.85))
     assert_untouched(found, docs, "kept", "component_id")

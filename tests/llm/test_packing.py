@@ -78,7 +78,7 @@ def test_without_effort_the_best_fit_incumbent_stays():
 
 @pytest.mark.parametrize("max_words", [3, 10**6])
 def test_encoding_word_by_word_gives_the_tokenizers_ids(ids_of, max_words):
-    parts = [*" \n\t\r  　\x85\x1c'<.,é×ßЖ語😀19", "  ", "'s", "'ll", "the", "Hello", "<|endoftext|>"]
+    parts = [*" \n\t\r\xa0\u2003\u3000\x85\x1c'<.,é×ßЖ語😀19", "  ", "'s", "'ll", "the", "Hello", "<|endoftext|>"]
     encoder, draw = WordEncoder(Path(queries.default_tokenizer()).read_text(), max_words), random.Random(1)
     for _ in range(5):
         texts = ["".join(draw.choices(parts + [" "] * 6, k=draw.randrange(25))) for _ in range(400)]
@@ -105,9 +105,8 @@ def test_odd_rows_are_cut_packed_and_assembled_without_losing_an_id(spark, ids_o
 
 
 def test_a_hot_id_is_split_over_pools_and_unfit_pieces_get_no_place(cramped_spark):
-    lengths = [5] * 300 + [None, 0, 11]
-    pieces = local_frame(cramped_spark, [(None, 0, length) for length in lengths], "doc_id long, piece int, length long")
-    pieces = with_clashing_columns(pieces, "offset")
+    rows = [(None, 0, length) for length in [5] * 300 + [None, 0, 11]]
+    pieces = with_clashing_columns(local_frame(cramped_spark, rows, "doc_id long, piece int, length long"), "offset")
     found = listed(pack_pieces(pieces, 10, pool_pieces=20))
     assert_untouched(found, pieces, "offset")
     assert {row["length"] for row in found if row["sequence_id"] is None} == {None, 0, 11}

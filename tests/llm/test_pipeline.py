@@ -50,4 +50,5 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents_with_all_their_co
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_one_of_nulls(spark, tables, name, stage):
     assert listed(stage(spark, documents(spark, []), tables)) == []
-    assert stage(spark, documents(spark, [(None, None), (1, "")]), tables).count() == (0 if name == "language_id" else 2)
+    blank = documents(spark, [(None, None), (1, "")])
+    assert stage(spark, blank, tables).count() == (0 if name == "language_id" else 2)

@@ -69,8 +69,9 @@ def test_suffixes_and_common_prefixes_equal_those_of_a_plain_sort(tmp_path, bloc
 
 def test_sorting_takes_less_memory_than_the_suffix_array_alone_would(tmp_path):
     text = np.frombuffer(prose(1, 60_000).encode() + b"\0", np.uint8)
+    workspace = Workspace(str(tmp_path), 16_384)
     tracemalloc.start()
-    served = sum(len(positions) for positions, _ in descending_suffixes(text, 256, 50, Workspace(str(tmp_path), 16_384)))
+    served = sum(len(positions) for positions, _ in descending_suffixes(text, 256, 50, workspace))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert served == len(text)
