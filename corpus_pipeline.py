@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.llm.corpus import lookup, read_table
+from blocktime.llm.corpus import read_table
 from blocktime.llm.decontamination import find_leaks
 from blocktime.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from blocktime.llm.minhash_dedup import group_near_duplicates
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts go, and so do those without a letter. A null ``lang`` is no reason to, unless no row has one.
     """
     identified = identify_languages(_wrapped(docs), fit_languages(docs))
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return identified.where(is_clear).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id or without words are in no group, and stay.
     """
     kept = group_near_duplicates(_wrapped(docs), shingle_words=5, similarity=0.8).where("kept")
-    repeated = lookup(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "doc_id")
-    if repeated.size_bytes:
-        once, again = (repeated.attach(kept, how, salt_by="text") for how in ("left_anti", "left_semi"))
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"))
+    if not repeated.isEmpty():
+        once, again = (kept.join(repeated, "doc_id", how) for how in ("left_anti", "left_semi"))
         kept = once.select("row").union(again.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("text"))).drop("doc_id"))
     return kept.select("row.*")
 
@@ -55,11 +56,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     scanned = scan_secrets(_wrapped(docs), owner="row.source")
     masked = scanned.select("row", redacted(F.col("text"), F.col("secrets")).alias("text"))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return masked.select(F.when(F.expr("text != row.text"), changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.expr("text != row.text"), changed).otherwise(F.col("row"))
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ``ids`` and its place in a sequence. A null text counts as empty."""
+    """A row per piece of a document, with its token ``ids`` and its place in a sequence. A null text is empty."""
     pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
