@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from blocktime.concurrency import map_concurrently, run_concurrently
 from blocktime.functions.frames import local_frame
-from blocktime.operators import audits, dimensions, facts, marts, staging
+from blocktime.operators import audits, dimensions, facts, marts
 from blocktime.operators.dimensions import AIRPORTS, CARRIERS, DIMENSIONS, Dimension
 from blocktime.operators.star import Dimensions
 from blocktime.plans.lookups import update_history

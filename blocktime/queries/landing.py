@@ -85,7 +85,7 @@ def ingest_all_columns(spark: SparkSession, folder: str, location: str | None =
 
 
 def airport_taxi_times(spark: SparkSession, folder: str) -> DataFrame:
-    """The minutes that completed flights taxi out and in, per airport and scheduled hour, straight from the archives."""
+    """The minutes that completed flights taxi out and in, per airport and scheduled hour, from the archives."""
     bind = partial(headers.by_letters, tuple(TAXI_COLUMNS))
     records = archives.scan(_archives(spark, folder), FLIGHT_RECORD | TAXI_COLUMNS, bind).records
     staged = staging.stage_flights(records.withColumn("flight_id", F.lit(None)), *TAXI_COLUMNS)

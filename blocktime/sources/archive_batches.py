@@ -69,7 +69,7 @@ def column_types(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
         seen = set()
         for counted in type_counts(_lines(blocks, layout), SOURCE):
-            seen.update(zip(*(counted[name].to_pylist() for name in (SOURCE, "column_no", "narrowest_type")), strict=True))
+            seen.update(zip(*counted.drop_columns("value_count").to_pydict().values(), strict=True))
         sound = {number: header for (reading, header), number in sources.items() if not reading.problem}
         typed = {(sound[source], column_no - 1, kind) for source, column_no, kind in seen if source in sound}
         kinds = {None, *(kind for *_, kind in typed)}

@@ -106,8 +106,8 @@ def scan(
     reading = partial(archive_batches.records_and_verdicts, record=record, bind=bind, schema=to_arrow_schema(schema))
     failed = F.col(VERDICT)["problem"].isNotNull()
     failed_late = failed & (F.col(VERDICT)["records"] > 0)
-    staged, counts = observed(archives.mapInArrow(reading, schema), materialize, *map(F.count_if, (failed, failed_late)))
-    unreadable, with_stray_records = counts
+    counts = F.count_if(failed), F.count_if(failed_late)
+    staged, (unreadable, with_stray_records) = observed(archives.mapInArrow(reading, schema), materialize, *counts)
 
     records = staged.where(F.isnull(VERDICT)).drop(VERDICT)
     if with_stray_records:

@@ -62,7 +62,7 @@ def classify(flight_archives: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def verdicts(downloads: DataFrame) -> DataFrame:
-    """Each download without its payload, with its ``outcome`` for the stored list and the ``reason`` if it is no use."""
+    """Each download without its payload, with its ``outcome`` for the list and the ``reason`` if it is no use."""
     kind = F.col("kind")
     outcome = (
         F.when(kind.isin("failed", "html"), kind)
@@ -93,4 +93,5 @@ def lines(downloads: DataFrame, zipped: bool) -> DataFrame:
 
 def records(downloads: DataFrame, record: Mapping[str, str], zipped: bool) -> DataFrame:
     """One row per line of :func:`lines`, bound by position to ``record``."""
-    return csv_lines.parse(csv_lines.with_layout_by_position(lines(downloads, zipped).hint("rebalance"), record), record)
+    spread = lines(downloads, zipped).hint("rebalance")
+    return csv_lines.parse(csv_lines.with_layout_by_position(spread, record), record)

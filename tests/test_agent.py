@@ -156,7 +156,7 @@ def test_questions_are_answered_as_far_as_possible_while_the_language_model_is_d
         raise TimeoutError
 
     standing = "Top 2 most delayed routes"
-    asked = [request(1, standing, "SELECT nothing"), request(2, standing, "SELECT 42 AS gates"), request(3, "Why?", None)]
+    asked = [request(1, standing, "SELECT x"), request(2, standing, "SELECT 42 AS gates"), request(3, "Why?", None)]
     answers = requests.answer_questions(built_warehouse, frame(spark, "agent_requests", asked), unreachable)
     assert values(answers, "status", by="request_id") == ["ok", "ok", "declined"]
     assert values(answers, "statement_source", by="request_id") == ["standing", "stored", None]

@@ -107,13 +107,13 @@ def test_an_empty_file_is_listed_with_its_time_and_only_a_first_line_is_a_header
 
 def test_a_scan_inflates_each_member_once():
     payload = zipped({"a.csv": "year\n1", "readme.html": WEB_PAGE, "b.csv": "year\n2"})
-    verdict = pa.struct({"archive_id": pa.int64(), "problem": pa.string(), "has_csv": pa.bool_(), "records": pa.int64()})
+    verdict = pa.struct({"archive_id": "int64", "problem": "string", "has_csv": "bool", "records": "int64"})
     schema = pa.schema({"year": pa.int32(), archive_batches.VERDICT: verdict})
     landed = [pa.record_batch({"archive_id": [7], "payload": [payload]})]
     with mock.patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
-        rows = pa.Table.from_batches(archive_batches.records_and_verdicts(landed, {"year": "int"}, headers.by_name, schema))
+        batches = list(archive_batches.records_and_verdicts(landed, {"year": "int"}, headers.by_name, schema))
     assert [call.args[1].filename for call in opened.call_args_list] == ["a.csv", "readme.html", "b.csv"]
-    assert rows["year"].to_pylist() == [1, 2, None]
+    assert pa.concat_batches(batches)["year"].to_pylist() == [1, 2, None]
 
 
 def test_a_scan_reads_the_payloads_once_and_shuffles_nothing(spark, odd_folder):
@@ -132,7 +132,8 @@ def test_a_bad_checksum_in_the_last_member_withdraws_the_records_before_it(spark
 
 def test_the_code_that_tasks_run_loads_where_this_package_is_not_installed():
     code = [unzip.contents, unzip.csv_blocks, csv_batches.records, csv_batches.type_counts, task_files.listings]
-    shipped = cloudpickle.dumps([*code, archive_batches.records_and_verdicts, archive_batches.column_types, headers.by_name])
+    code += [archive_batches.records_and_verdicts, archive_batches.column_types, headers.by_name]
+    shipped = cloudpickle.dumps(code)
     loader = "import pickle, sys; sys.modules['blocktime'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=shipped, check=True)
 
@@ -200,11 +201,12 @@ def test_each_attempt_leaves_the_last_good_list_however_the_attempts_are_split_o
             held[name] = attempt["download_id"], len(rows)
         expected.append((attempt["download_id"], bool(rows), *held.get(name, (None, 0))))
 
-    runs = [lookups.apply_downloads(warehouse, frame(spark, "lookup_downloads", some)) for some in (attempts[:5], attempts[5:])]
+    halves = attempts[:5], attempts[5:]
+    runs = [lookups.apply_downloads(warehouse, frame(spark, "lookup_downloads", half)) for half in halves]
     at_once = landing.refresh_stored_lookups(spark, folder)
     assert_same(runs[0].union(runs[1]), at_once)
     outcomes = at_once.selectExpr("download_id", "outcome = 'replaced'", "stored_download_id", "stored_rows")
     assert sorted(outcomes.collect()) == sorted(expected)
     for name in held:
-        record = lookups.RECORDS[name]
-        assert_same(warehouse.read(f"{name}_lookup"), arrow_table(record, brute_force.latest_lookup(attempts, name, record)))
+        latest = brute_force.latest_lookup(attempts, name, lookups.RECORDS[name])
+        assert_same(warehouse.read(f"{name}_lookup"), arrow_table(lookups.RECORDS[name], latest))

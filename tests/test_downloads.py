@@ -93,4 +93,5 @@ def test_offered_archives_are_kept_once_byte_for_byte_and_a_draft_counts_for_not
     ]
     payloads = sorted(each["payload"] for each in offered)
     assert sorted(path.read_bytes() for path in kept.rglob("flights_*.zip")) == payloads
-    assert set(values(runs.dropna(), "size_bytes", "sha256")) == {(len(each), sha256(each).hexdigest()) for each in payloads}
+    described = {(len(each), sha256(each).hexdigest()) for each in payloads}
+    assert set(values(runs.dropna(), "size_bytes", "sha256")) == described

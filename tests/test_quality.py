@@ -88,8 +88,9 @@ def test_a_review_stores_previews_and_row_counts(spark, warehouse, odd_folder):
 def test_a_preview_numbers_whole_rows_with_their_times_in_utc(spark, odd_folder, empty_folder):
     elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"})
     shown = audits.preview_tables(elsewhere, odd_folder, ["carriers_lookup", "dim_airports"], rows=2).collect()
-    assert sorted(row[:2] for row in shown) == [*(("carriers_lookup", n) for n in (1, 2, 3)), *(("dim_airports", n) for n in (1, 2))]
+    assert [row.row_no for row in sorted(shown)] == [1, 2, 3, 1, 2]
+    listed = input_rows(odd_folder, "carriers_lookup")
     for row in (json.loads(each.row_json) for each in shown if each.table_name == "carriers_lookup"):
         assert row["extracted_at"].endswith("Z")
-        assert row | {"extracted_at": datetime.fromisoformat(row["extracted_at"])} in input_rows(odd_folder, "carriers_lookup")
+        assert row | {"extracted_at": datetime.fromisoformat(row["extracted_at"])} in listed
     assert audits.preview_tables(spark, empty_folder).isEmpty()

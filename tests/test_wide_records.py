@@ -53,7 +53,8 @@ def test_bronze_keeps_the_further_columns_of_its_first_load(spark, warehouse):
 def test_all_columns_are_typed_over_all_sound_archives_and_a_rerun_doubles_nothing(spark, warehouse, tmp_path):
     members = {"a.csv": "Year,A.b,Day,N,N,\nx,1,2025-01-31,1, é\n,2,,3000000000\n", "b.csv": "Unused\n"}
     payloads = [zipped(members), zipped({"a.csv": "a.B\n2.5"}), with_bad_checksum("Day,Lost\nnever,1\n")]
-    folder = deliver(tmp_path / "inputs", flight_archives=[archive(n, "2025-01", each) for n, each in enumerate(payloads)])
+    landed = [archive(number, "2025-01", payload) for number, payload in enumerate(payloads)]
+    folder = deliver(tmp_path / "inputs", flight_archives=landed)
     landing.ingest_all_columns(spark, folder, warehouse.root)
     totals = {name: tuple(rest) for name, *rest in landing.ingest_all_columns(spark, folder, warehouse.root).collect()}
     assert totals == {name: (kind, 3, 0, None) for name, kind in FLIGHT_RECORD.items()} | {
@@ -75,7 +76,7 @@ def test_taxi_times_equal_those_found_by_hand(spark, folder):
     groups, wanted = defaultdict(list), FLIGHT_RECORD | {"taxiout": "double", "taxiin": "double"}
     for landed in input_rows(folder, "flight_archives"):
         for content in brute_force.csv_members(landed["payload"]):
-            header, *lines = re.split(r"\r?\n", content.decode().removeprefix("﻿"))
+            header, *lines = re.split(r"\r?\n", content.decode().removeprefix("\ufeff"))
             for phase in ("out", "in"):
                 header = re.sub(rf"\btaxi[ _]?{phase}\b", f"taxi{phase}", header.lower(), count=1)
             for row in (brute_force.typed(brute_force.fields(header), line, wanted) for line in lines if line):
