@@ -13,8 +13,10 @@ MIN_SLICE_ROWS = "spark.blocktime.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.blocktime.maxBroadcastBytes"
 # An ad-hoc statement is cancelled after this many seconds; never if it is 0.
 STATEMENT_SECONDS = "spark.blocktime.statementSeconds"
+# A table keeps so many of the writes that this application both made and replaced; all of them if it is 0.
+KEPT_WRITES = "spark.blocktime.keptWrites"
 
-_OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2, STATEMENT_SECONDS: 0}
+_OWN_DEFAULTS = {MIN_SLICE_ROWS: 65_536, MAX_BROADCAST_BYTES: 64 * 1024**2, STATEMENT_SECONDS: 0, KEPT_WRITES: 0}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

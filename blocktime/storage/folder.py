@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+# For each folder, the subfolders that this application has named, oldest first. No others are ever removed.
+_own_subfolders: dict[str, list[str]] = defaultdict(list)
+
 
 def any_of(folder: str, *names: str) -> str:
     """A pattern for some entries of a folder. A file stream takes only one path, and refuses that of a single file."""
@@ -41,6 +46,20 @@ class Folder:
         self._files.deleteOnExit(made)
         return made.toString()
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a subfolder that nobody else has, and which thereby counts as this application's own."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _own_subfolders[self.uri].append(name)
+        return name
+
+    def remove_own(self, but: Collection[str], keep: int) -> None:
+        """Remove the subfolders from :meth:`new_name`, apart from those named and the newest ``keep`` others."""
+        own = _own_subfolders[self.uri]
+        spare = [name for name in own if name not in but]
+        for name in spare[: max(0, len(spare) - keep)]:
+            self._files.delete(self._at(name), True)
+            own.remove(name)
+
     def size_bytes(self, relative: str) -> int:
         """The size of all files in a subfolder."""
         return self._files.getContentSummary(self._at(relative)).getLength()

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.schemas import ddl
+from blocktime.session import KEPT_WRITES, setting
 from blocktime.storage.folder import Folder, any_of
 from blocktime.storage.scratch import checkpoint
 
@@ -234,6 +234,8 @@ class Table:
         last_batches = before.last_batches | ({batch.source: batch.number, **batch.marks} if batch else {})
         after = replace(before, version=before.version + 1, last_batches=last_batches, **changes)
         self._folder.create_text(_MANIFESTS, f"{after.version:010d}.json", json.dumps(asdict(after)))
+        if keep := setting(self.spark, KEPT_WRITES):
+            self._folder.remove_own(set(map(_write_of, after.folders)), keep)
         return after
 
     def _same_columns(self, manifest: _Manifest, rows: DataFrame) -> dict[str, str]:
@@ -245,7 +247,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new subfolder and return the folders that hold their files."""
-        folders = [f"{_WRITE}={uuid.uuid4().hex}"]
+        folders = [self._folder.new_name(f"{_WRITE}=")]
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.uri}/{folders[0]}")
         for _ in self.partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]

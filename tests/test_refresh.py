@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from blocktime.operators.dimensions import AIRPORTS
@@ -9,6 +11,7 @@ from blocktime.plans import build, refresh
 from blocktime.plans.models import CARRIER_MART, FACT, FEATURE_TABLE, ROUTE_MART
 from blocktime.plans.runs import StageFailed
 from blocktime.queries import gold
+from blocktime.session import KEPT_WRITES
 from blocktime.storage.warehouse import Warehouse
 from tests import brute_force, odd_inputs
 from tests.compare import assert_same, stated, values
@@ -55,6 +58,19 @@ def test_the_monthly_run_covers_old_and_appended_flights_however_often_it_runs(s
     assert values(warehouse.read("run_log"), "stage", "status") == [("tests", "failed")] * 2
 
 
+def test_with_retention_replaced_builds_of_this_application_go_and_all_others_stay(spark, tmp_path):
+    session = session_with(spark, {KEPT_WRITES: 1})
+    warehouse, fact = Warehouse(session, str(tmp_path)), Path(tmp_path, "gold", FACT)
+    (fact / "write_id=earlier").mkdir(parents=True)
+    landed = frame(session, "flight_archives", [archive(1, "2025-03", 2)])
+    for _ in range(3):
+        refresh.monthly_refresh(warehouse, landed, utc("2025-04-01"), models(session, []).bronze)
+    assert len(list(fact.glob("write_id=*"))) == 3
+    assert (fact / "write_id=earlier").exists()
+    assert len(warehouse.table(FEATURE_TABLE).unused_folders()) == 1
+    assert warehouse.read(FACT).count() == 2
+
+
 def test_a_failed_stage_blocks_what_follows_until_the_run_is_started_again(spark, warehouse):
     flights = zipped_flights([flight(0, arrdelay=20), flight(0, dest="ZZZ")])
     landed, alerts = frame(spark, "flight_archives", [archive(1, "2025-03", flights)]), []
