@@ -6,12 +6,15 @@ import subprocess
 import sys
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
 from blocktime.llm import anchors, decontamination, language_id, minhash, tokenization, toxicity, vector_regions
+from blocktime.llm.__main__ import main
 from blocktime.llm.corpus import labelled_sample
 from blocktime.llm.induced_sorting import descending_suffixes
 from blocktime.llm.words import BETWEEN_SPACES, Words
+from tests.compare import input_rows
 from tests.llm.made_up import documents, listed, pick, prose
 
 
@@ -31,6 +34,11 @@ def test_a_sample_keeps_its_bounds_serves_rare_labels_and_ignores_partitioning(s
     assert 1000 < sum(len(row["text"]) for row in listed(labelled_sample(examples, 400, 3000))) <= 3000
 
 
+def test_the_command_line_writes_a_querys_result(spark, sample_folder, tmp_path):
+    main(["license_findings", "--inputs", sample_folder, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(input_rows(sample_folder, "documents"))
+
+
 def test_the_code_that_tasks_run_loads_where_this_package_is_not_installed():
     shipped = [anchors.anchored_segments, descending_suffixes, decontamination.ItemIndex, language_id.LanguageModel]
     shipped += [minhash.Matcher, tokenization.WordEncoder, toxicity.ToxicityModel, vector_regions.RegionSearch]
