@@ -112,7 +112,7 @@ def scan(
     records = staged.where(F.isnull(VERDICT)).drop(VERDICT)
     if with_stray_records:
         strays = Lookup.of(staged.where(failed_late).select(F.col(VERDICT)["archive_id"].alias(SOURCE)), [SOURCE])
-        records = strays.attach(records, "left_anti", salt_by="tail_number" if "tail_number" in record else SOURCE)
+        records = strays.attach(records, "left_anti", salt_by=SOURCE)
     verdicts = staged.where(F.isnotnull(VERDICT)).select(f"`{VERDICT}`.*")
     return Scan(records.withColumnRenamed(SOURCE, id_column), verdicts, unreadable)
 

@@ -69,10 +69,10 @@ class SplitLines(NamedTuple):
 def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """Each line's other columns, followed by its values for ``record``; null where one does not fit."""
     for lines in _split(batches):
-        rows = lines.rows
+        rows = lines.rows.drop_columns("line_text")
         for (name, kind), texts in zip(record.items(), lines.texts, strict=True):
             rows = rows.append_column(name, _typed(texts, kind))
-        yield rows.drop_columns("line_text")
+        yield rows
 
 
 def without_first_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
