@@ -216,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, needs_warehouse=False)
     run.add_argument("query", choices=catalog(), metavar="QUERY", help="one of those that 'list' shows")
     run.add_argument("--inputs", required=True, help="the folder of input tables")
-    run.add_argument("--warehouse", help="where a query that stores tables keeps them; a new folder by default")
+    run.add_argument("--warehouse", help="where a query that stores tables keeps them; by default they are temporary")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     run.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")

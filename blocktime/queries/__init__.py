@@ -1,8 +1,8 @@
 """Ready-made jobs and reports. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Those that store tables also take the ``location`` of a warehouse. Without one they start from an
-empty warehouse in the cluster's shared folder. The folder ``sql`` states what most of them return
-in plain SQL, which the tests compare them with.
+empty, temporary warehouse in the cluster's shared folder. The folder ``sql`` states what most of them
+return in plain SQL, which the tests compare them with.
 """
 
 from __future__ import annotations

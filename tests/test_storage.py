@@ -160,7 +160,7 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark, totals):
     scratch.checkpoint(totals((1, 5)))
     assert shared in spark.sparkContext.getCheckpointDir()
     assert all(shared in path for path in scratch.materialize(totals((1, 5))).inputFiles())
-    assert Warehouse(spark).root.startswith(shared)
+    assert Warehouse(spark).root.startswith(f"file:{shared}/")
 
 
 def test_the_end_of_an_application_removes_its_scratch_folders_and_nothing_else(tmp_path):
@@ -171,12 +171,13 @@ from blocktime.storage.scratch import CHECKPOINT_DIR, materialize
 from blocktime.storage.warehouse import Warehouse
 
 spark = build_session(settings={{"spark.master": "local[1]", CHECKPOINT_DIR: {str(tmp_path)!r}}})
-Warehouse(spark).store("run_log", materialize(spark.range(3)))
+for root in (None, {str(tmp_path / "named")!r}):
+    Warehouse(spark, root).store("run_log", materialize(spark.range(3)))
 """
     subprocess.run([sys.executable, "-c", program], check=True, capture_output=True, cwd=Path(__file__).parents[1])
     left = {path.name.partition("-")[0] for path in tmp_path.iterdir()}
-    assert left >= {"of another job", "warehouse"}
-    assert "materialized" not in left
+    assert left >= {"of another job", "named"}
+    assert not left & {"materialized", "warehouse"}
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
