@@ -33,6 +33,8 @@ _EXCERPT_WORDS = (3, 12)
 _TRAINING_TASKS = 8
 # Outputs aim at 1 for the right language and 0 for the others. This factor turns them into logits.
 _SHARPNESS = 10.0
+# The output that "none of these languages" always has, so that a text unlike all of them scores low.
+_UNKNOWN_OUTPUT = 0.25
 
 
 def presence(texts: Sequence[bytes]) -> np.ndarray:
@@ -70,7 +72,8 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         logits = _SHARPNESS * _times(texts, self.weights).astype(np.float64)
-        shares = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        total = np.logaddexp.reduce(logits, axis=1, initial=_SHARPNESS * _UNKNOWN_OUTPUT)
+        shares = np.exp(logits.max(axis=1) - total)
         return [self.languages[best] for best in logits.argmax(axis=1)], shares.round(4)
 
 

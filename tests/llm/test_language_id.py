@@ -42,6 +42,11 @@ def test_unseen_texts_get_their_language_even_if_short_or_in_capitals(spark, mod
     assert all(row["lang_pred"] == row["lang"] for row in listed(identify_languages(documents(spark, rows), model)))
 
 
+def test_a_text_in_an_unknown_script_scores_low(spark, model):
+    text = " ".join(chr(0x4E00 + number) * 3 for number in range(200))
+    assert identify_languages(documents(spark, [(1, text)]), model).first().score < 0.25
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "ka " * 100_000 + prose(1, 300, "cc")
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "cc"
