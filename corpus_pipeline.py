@@ -20,17 +20,18 @@ from blocktime.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_toke
 from blocktime.llm.secret_scan import redacted, scan_secrets
 from blocktime.storage.scratch import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+# Low enough for a text that mixes a few known languages. One in an unknown script scores about half of it.
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are not clearly in one of the languages that the corpus is labelled with.
+    """Drop the texts that are in none of the languages that the corpus is labelled with.
 
     Null and empty texts go, and so do those without a letter. A null ``lang`` is no reason to, unless no row has one.
     """
     identified = identify_languages(_wrapped(docs), fit_languages(docs))
-    is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(is_clear).select("row.*")
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return identified.where(is_known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
