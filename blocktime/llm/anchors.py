@@ -7,26 +7,37 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from blocktime.llm.arrays import bounds_of, eight_bytes_at, mix, part_of, portions, run_starts
 
+_BATCH_BYTES = 1024**2
 _PLACE_BITS = 16
 MAX_PIECE_BYTES = 1 << _PLACE_BITS
-SEGMENT_DDL = "start int, end int, places int, anchor long"
+SEGMENT_DDL = "start int, end int, places int, anchor long, digest binary"
 
 
 def anchored_segments(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``data`` by the runs of its windows that have the same ``anchor``.
+    """Replace each row's ``data`` by its segments: the runs of windows that have the same ``anchor``.
 
-    A run covers the bytes from ``start`` to ``end``, and has its anchor in so many ``places``.
+    A segment has the windows that begin from ``start`` to before ``end``, its anchor in so many ``places``, and a
+    128-bit ``digest`` of all its bytes.
     """
     for batch in batches:
-        parts = portions(pc.binary_length(batch["data"]).to_numpy(), MAX_PIECE_BYTES)
-        found = [_segments(batch["data"][part].to_pylist(), part.start, length, gram) for part in parts]
-        holders, *small, anchors = map(np.concatenate, zip(*found, strict=True))
-        rows = batch.drop_columns("data").take(holders)
-        columns = [*rows.columns, *(each.astype(np.int32) for each in small), anchors.view(np.int64)]
-        yield pa.record_batch(columns, names=[*rows.schema.names, "start", "end", "places", "anchor"])
+        for part in portions(pc.binary_length(batch["data"]).to_numpy(), _BATCH_BYTES):
+            yield _segments_of_rows(batch[part], length, gram)
+
+
+def _segments_of_rows(rows: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
+    pieces = rows["data"].to_pylist()
+    parts = portions([len(piece) for piece in pieces], MAX_PIECE_BYTES)
+    found = [_segments(pieces[part], part.start, length, gram) for part in parts]
+    holders, starts, ends, places, anchors = map(np.concatenate, zip(*found, strict=True))
+    cuts = zip(holders.tolist(), starts.tolist(), (ends + length - 1).tolist(), strict=True)
+    digests = [xxhash.xxh3_128_digest(pieces[holder][start:end]) for holder, start, end in cuts]
+    kept = rows.drop_columns("data").take(holders)
+    columns = [*kept.columns, *np.array([starts, ends, places], np.int32), anchors.view(np.int64), digests]
+    return pa.record_batch(columns, names=[*kept.schema.names, "start", "end", "places", "anchor", "digest"])
 
 
 def _segments(pieces: list[bytes], first_piece: int, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -47,7 +58,7 @@ def _segments(pieces: list[bytes], first_piece: int, length: int, gram: int) ->
 
     firsts = np.flatnonzero(run_starts(anchors) | run_starts(holders))
     places, origins = np.diff(firsts, append=len(anchors)), bounds[holders[firsts]]
-    starts, ends = starts[firsts] - origins, ends[firsts + places - 1] - origins + length - 1
+    starts, ends = starts[firsts] - origins, ends[firsts + places - 1] - origins
     return holders[firsts] + first_piece, starts, ends, places, anchors[firsts]
 
 

@@ -8,8 +8,8 @@ between them. So windows are routed such that equal ones always meet:
    stretches, since neighbouring windows mostly share that.
 3. Each shard is suffix-sorted, and a window repeats if its suffix shares that many bytes with a neighbour.
 
-An anchor with very many holders would overfill its shard. Equal stretches around it are collapsed first, and the
-distinct ones are routed again by longer anchors, which tell them apart. Hashes only route; they decide nothing.
+An anchor with very many holders would overfill its shard. Exact copies of the text around it are collapsed first.
+If too many distinct ones remain, they are routed again by longer anchors, which tell them apart.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from blocktime.storage.scratch import materialize, scratch_folder
 _PIECE = (*ROW_KEY, "origin")
 _PIECE_WINDOWS = MAX_PIECE_BYTES // 2
 _PORTION_BYTES = 64 * 1024
+# The ways that a stretch goes: to its shard, to its shard in place of its copies, or to be routed again.
+_AS_IT_IS, _COLLAPSED, _CROWDED = "as_it_is", "collapsed", "crowded"
 # Bytes are shifted up to make room for the symbols that end a shard (0) and a stretch (1).
 _STRETCH_END, _BYTE_SHIFT = 1, 2
 
@@ -62,12 +64,14 @@ def remove_repeats(
         raise ValueError(f"The length must lie between 8 and {MAX_LIMIT}.")
     pieces, stretches, spans = _cut(docs, length), [], []
     for gram in sorted({max(8, length * percent // 100) for percent in (32, 92, 100)}):
-        routed = materialize(_route(pieces.select(*_PIECE, "data"), length, gram, max_holders), "crowded")
-        stretches.append(routed.where(~F.col("crowded")))
-        if (pieces := routed.where("crowded")).isEmpty():
-            break
-        copies, pieces = _collapse(pieces)
+        copies, cuts = _route(pieces.select(*_PIECE, "data"), length, gram, max_holders)
+        routed = materialize(_stretches(pieces, cuts, length), "way")
+        # A repeated row yields the variants that it stands for once for each repeat.
+        variants = materialize(routed.where(F.col("way") != _AS_IT_IS).distinct())
         spans.append(copies)
+        stretches += [routed.where(F.col("way") == _AS_IT_IS), variants.where(F.col("way") == _COLLAPSED)]
+        if (pieces := variants.where(F.col("way") == _CROWDED)).isEmpty():
+            break
     workspace = workspace or _shared_workspace(docs)
     spans.append(_sort_shards(union_all([*stretches, pieces]), length, shard_bytes, workspace))
 
@@ -87,20 +91,36 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     return texts.withColumn("origin", origins).select(*_PIECE, data.alias("data"))
 
 
-def _route(pieces: DataFrame, length: int, gram: int, max_holders: int) -> DataFrame:
-    """The stretches whose anchors occur again, with the ``home`` of those anchors and whether it is ``crowded``."""
+def _route(pieces: DataFrame, length: int, gram: int, max_holders: int) -> tuple[DataFrame, DataFrame]:
+    """The spans that collapse as exact copies, and the runs of windows still to compare with ``home`` and ``way``.
+
+    No window is in two runs, or it would be taken for a repeat of itself.
+    """
     anchoring = partial(anchored_segments, length, gram)
     segments = materialize(pieces.mapInArrow(anchoring, f"id_key long, text_key long, origin int, {SEGMENT_DDL}"))
-    crowded = F.count("*") > max_holders
-    home = F.when(crowded, F.col("anchor")).otherwise(F.min(F.xxhash64(*_PIECE)))
-    anchors = segments.groupBy("anchor").agg(F.sum("places").alias("n"), crowded.alias("crowded"), home.alias("home"))
-    wanted = segments.join(hashed(anchors.where("n > 1").drop("n")), "anchor").drop("anchor", "places")
-    merged = _merged(wanted.distinct().repartition(*_PIECE), *_PIECE, "crowded", "home")
-    cuts = merged.groupBy(*_PIECE).agg(F.collect_list(F.struct("start", "end", "crowded", "home")).alias("cuts"))
+    anchors = segments.groupBy("anchor").agg(
+        F.sum("places").alias("n"), F.count("*").alias("holders"), F.min(F.xxhash64(*_PIECE)).alias("home")
+    )
+    shared = materialize(segments.join(hashed(anchors.where("n > 1").drop("n")), "anchor"))
+    usual, frequent = shared.where(F.col("holders") <= max_holders), shared.where(F.col("holders") > max_holders)
+
+    first = F.min(F.struct(*_PIECE, "start", "end")).alias("first")
+    kinds = materialize(frequent.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), first))
+    copied = frequent.join(kinds.where("copies > 1"), "digest", "left_semi")
+    spans = copied.select(*ROW_KEY, F.expr("origin + start AS start"), F.expr(f"origin + end + {length - 1} AS end"))
 
-    rows = pieces.join(broadcast_if_small(cuts), list(_PIECE)).select(*pieces.columns, F.inline("cuts"))
-    data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))
-    return rows.select(*ROW_KEY, F.expr("origin + start AS origin"), data.alias("data"), "home", "crowded")
+    varied = hashed(kinds.groupBy("anchor").count().where("count > 1"))
+    way = F.when(F.col("count") > max_holders, _CROWDED).otherwise(_COLLAPSED)
+    variants = kinds.join(varied, "anchor").select("first.*", F.col("anchor").alias("home"), way.alias("way"))
+    return spans, _merged(usual, *_PIECE, "home").withColumn("way", F.lit(_AS_IT_IS)).unionByName(variants)
+
+
+def _stretches(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of each run of windows, as a piece of its own."""
+    cuts = runs.groupBy(*_PIECE).agg(F.collect_list(F.struct("start", "end", "home", "way")).alias("cuts"))
+    rows = pieces.join(broadcast_if_small(cuts), list(_PIECE)).select(*_PIECE, "data", F.inline("cuts"))
+    data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + length - 1)
+    return rows.select(*ROW_KEY, F.expr("origin + start AS origin"), data.alias("data"), "home", "way")
 
 
 def _merged(spans: DataFrame, *keys: str) -> DataFrame:
@@ -111,16 +131,6 @@ def _merged(spans: DataFrame, *keys: str) -> DataFrame:
     return numbered.groupBy(*keys, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def _collapse(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of the stretches that occur more than once, and one of each distinct stretch."""
-    digested = stretches.withColumn("digest", F.unhex(F.sha2("data", 256)))
-    first = F.min(F.struct(*_PIECE, "data", "home")).alias("first")
-    kinds = materialize(digested.groupBy("digest").agg(F.count("*").alias("copies"), first))
-    spans = digested.select(*ROW_KEY, "digest", F.col("origin").alias("start"), F.expr("origin + length(data) AS end"))
-    copied = spans.join(kinds.where("copies > 1"), "digest", "left_semi").drop("digest")
-    return materialize(copied), kinds.select("first.*")
-
-
 def _sort_shards(stretches: DataFrame, length: int, shard_bytes: int, workspace: Workspace) -> DataFrame:
     """The spans of all windows that occur twice among the stretches of one home."""
     [[total]] = stretches.agg(F.sum(F.octet_length("data"))).collect()

@@ -94,7 +94,7 @@ def test_odd_rows_lose_the_same_bytes_as_by_hand(spark):
 def test_crowded_anchors_small_shards_and_lost_executors_change_no_result(cramped_spark, tmp_path):
     base, line = prose("base", 60), prose("line", 7)
     texts = [edited(base, number, number % 4) for number in range(40)] + ["-" * number for number in range(45, 60)]
-    texts += [f"{prose(number, 9)} {line} {prose(-number, 9)}" for number in range(1, 150)]
+    texts += [f"{prose(number, 9)} {line} {prose(-number, 9)}" for number in range(1, 150)] + [line * 30, line * 31]
     rows, workspace = list(enumerate(texts)), Workspace(str(tmp_path), 2048)
     cleaned = remove_repeats(documents(cramped_spark, rows), 50, shard_bytes=3000, max_holders=3, workspace=workspace)
     cleaned.collect()
@@ -102,6 +102,14 @@ def test_crowded_anchors_small_shards_and_lost_executors_change_no_result(crampe
     assert pick(listed(cleaned), "doc_id", "repeats", "kept") == in_any_order(by_hand(rows, 50))
 
 
+def test_a_window_between_two_stretches_of_one_home_is_no_repeat_of_itself(spark):
+    draw, base = random.Random(1), prose("base", 3000)
+    scraps = [base[at : at + draw.randint(17, 60)] for at in draw.sample(range(len(base)), 1200)]
+    rows = list(enumerate([base, *("|".join(scraps[first::12]) for first in range(12))]))
+    found = listed(remove_repeats(documents(spark, rows), 50))
+    assert pick(found, "doc_id", "repeats", "kept") == in_any_order(by_hand(rows, 50))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert listed(remove_repeats(documents(spark, []))) == []
 
