@@ -117,8 +117,8 @@ def find_leaks(
     """Add ``leaks``, the benchmark items that each text holds, by ``item_id``, and whether it is ``contaminated``.
 
     An item of ``n`` words matches within ``floor(error_rate * n)`` word edits. A leak has that ``distance`` and its
-    ``start`` and ``end`` in code points. An item of under ``min_words`` words, a null one included, is no evidence of
-    a leak. Items with the same text are reported under their smallest id.
+    ``start`` and ``end`` in code points, for the closest match and on a tie the first. An item of under ``min_words``
+    words, a null one included, is no evidence of a leak. Items with the same text go by their smallest id.
 
     Items travel to the documents, which are not shuffled. A benchmark of over ``block_bytes`` is searched a block at
     a time. A null or empty text, and any text against an empty benchmark, has no leaks. Long texts are searched

@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole text alone and without a shuffle.
 
     A text that is null, empty or without a letter is ``und`` with score 0, and so is every text if the model had
-    nothing to learn from. Each row is judged by itself.
+    nothing to learn from. A tie goes to the language first in the alphabet. Each row is judged by itself.
     """
     has_letter = text_or_empty().rlike(r"\p{L}")
     return annotate(docs, model.predict, "lang_pred string, score double").withColumns(

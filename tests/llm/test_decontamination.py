@@ -63,6 +63,11 @@ def test_case_and_punctuation_cost_nothing_and_odd_rows_stay_clean(spark):
     assert leaks[1] == [{"item_id": 3, "distance": 0, "start": 2, "end": 2 + len(dressed)}]
 
 
+def test_of_equally_close_matches_the_first_is_reported(spark):
+    found = find_leaks(documents(spark, [(1, "a b c d e " + "x " * 20 + "a b c d e")]), benchmark(spark, ["a b c d e"]))
+    assert found.first().leaks == [(0, 0, 0, 9)]
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert not find_leaks(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).first().contaminated
     assert listed(find_leaks(documents(spark, []), benchmark(spark, ["a b c d e"]))) == []

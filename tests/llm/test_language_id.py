@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from blocktime.llm import queries
-from blocktime.llm.language_id import fit_languages, identify_languages, presence
+from blocktime.llm.language_id import LanguageModel, fit_languages, identify_languages, presence
 from tests.compare import input_rows
 from tests.llm.made_up import (
     SYLLABLES,
@@ -47,6 +47,10 @@ def test_a_text_in_an_unknown_script_scores_low(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().score < 0.25
 
 
+def test_a_tie_goes_to_the_first_language(model):
+    assert LanguageModel(model.languages, np.zeros_like(model.weights)).predict([b"da"])[0] == ["aa"]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "ka " * 100_000 + prose(1, 300, "cc")
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "cc"
