@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that are each stored before the next begins.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, whatever those are called. An empty table passes through empty.
+last return the columns that they were given, whatever those are called. An empty table passes through empty, and texts
+count whole however long they are. Repeated rows are all treated alike, except that the second stage keeps one.
 """
 
 from __future__ import annotations
