@@ -5,6 +5,9 @@ Once the valleys are in order, one sweep upwards puts each falling suffix in its
 rising one. The order of the valleys is the suffix array of a text at most half as long, which is found in the same
 way. See Nong, Zhang and Chan (2009), and for the common prefixes Bingmann, Fischer and Osipov (2013).
 
+A sweep serves as many suffixes at once as are ready. So that a run of one symbol does not make it crawl, all suffixes
+within the run are pushed together, each into a bucket for that symbol and that many repeats of it.
+
 Queues carry tuples of a suffix's position and its common prefix with the one served before it. Prefixes are counted
 up to a ``limit``. All scans go step by step, so memory follows the workspace's block size and not the text.
 """
@@ -15,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from blocktime.llm.arrays import run_starts
+from blocktime.llm.arrays import portions, ranges, run_starts
 from blocktime.llm.spilling import RankQueue, Workspace
 
 MAX_LIMIT = 2**15 - 2
@@ -63,14 +66,22 @@ class _Level:
         self.number = np.int32 if len(text) < 2**31 else np.int64
         self.falls = workspace.zeros(len(text), bool)
         # How often the symbol at each position repeats from there on.
-        self.runs = workspace.zeros(len(text), np.int16)
+        self.runs = workspace.zeros(len(text), self.number)
         self.runs[-1] = 1
+        # The length of the run that ends just before each position, negative if it rises, and 0 within a run.
+        self.behind = workspace.zeros(len(text), self.number)
+        longest_runs = workspace.zeros(alphabet + 1, self.number)
         for step in reversed(list(workspace.steps(len(text) - 1))):
             here, after, size = text[step], text[step.start + 1 : step.stop + 1], step.stop - step.start
             places = np.arange(size, dtype=np.int32)
             change = np.minimum.accumulate(np.where(here != after, places, size)[::-1])[::-1]
             self.falls[step] = np.append(here > after, self.falls[step.stop])[change]
-            self.runs[step] = np.minimum(change - places + np.where(change < size, 1, self.runs[step.stop]), limit)
+            self.runs[step] = change - places + np.where(change < size, 1, self.runs[step.stop])
+            firsts = np.flatnonzero(run_starts(here)) + step.start
+            lengths = self.runs[firsts]
+            self.behind[firsts + lengths] = np.where(self.falls[firsts], lengths, -lengths)
+            np.maximum.at(longest_runs[1:], here, self.runs[step])
+        self.first_bucket = self._summed_up(longest_runs)
 
         self.valleys, found = workspace.zeros(len(text) // 2 + 1, self.number), 0
         for step in workspace.steps(len(text) - 1):
@@ -83,6 +94,7 @@ class _Level:
         self.all_below = self._smaller_counts(text[step] for step in steps)
         self.falling_below = self._smaller_counts(text[step][self.falls[step]] for step in steps)
         self.valleys_below = self._smaller_counts(text[self.valleys[step]] for step in workspace.steps(found))
+        self.first_ranks = {upwards: self._first_ranks(upwards) for upwards in (True, False)}
 
     def suffixes(self) -> Iterator[Suffixes]:
         """All suffixes, largest first."""
@@ -91,15 +103,35 @@ class _Level:
         reduced = descending_suffixes(names, alphabet, self.limit // 2 + 1, self.workspace)
         return self._induce(self._sorted_valleys(reduced), with_prefixes=True)
 
-    def _smaller_counts(self, portions: Iterable[np.ndarray]) -> np.ndarray:
-        """For each symbol, and one past the last, how many of the given symbols are smaller."""
-        counts = self.workspace.zeros(self.alphabet + 1, np.int64)
-        for symbols in portions:
+    def _smaller_counts(self, steps: Iterable[np.ndarray], kinds: int | None = None) -> np.ndarray:
+        """For each symbol or other kind, and one past the last, how many of the given ones are smaller."""
+        counts = self.workspace.zeros((kinds or self.alphabet) + 1, np.int64)
+        for symbols in steps:
             np.add.at(counts[1:], symbols, 1)
-        for step in self.workspace.steps(self.alphabet):
+        return self._summed_up(counts)
+
+    def _summed_up(self, counts: np.ndarray) -> np.ndarray:
+        for step in self.workspace.steps(len(counts) - 1):
             counts[1:][step] = counts[step.start] + np.cumsum(counts[1:][step])
         return counts
 
+    def _first_ranks(self, upwards: bool) -> np.ndarray:
+        """The rank at which each bucket begins in a sweep. Of one symbol's buckets, the shorter runs come first."""
+
+        def buckets(step: slice) -> np.ndarray:
+            chosen = np.flatnonzero(self.falls[step] == upwards)
+            return self.first_bucket[self.text[step][chosen]] + self.runs[step][chosen] - 1
+
+        ranks = self._smaller_counts(map(buckets, self.workspace.steps(len(self.text) - 1)), self.first_bucket[-1])
+        for step in self.workspace.steps(len(ranks) - 1):
+            symbols = self.first_bucket.searchsorted(np.arange(step.start, step.stop, dtype=self.number), "right") - 1
+            if upwards:
+                ranks[step] += self.valleys_below[symbols]
+            else:
+                rising_below = self.all_below[symbols] - self.falling_below[symbols] - 1
+                ranks[step] += len(self.text) - self.all_below[symbols + 1] - rising_below
+        return ranks
+
     def _name_valleys(self) -> tuple[np.ndarray, int]:
         """Number the stretches from each valley to the next in their order, equal ones alike. Also count the names."""
         text, valleys, workspace = self.text, self.valleys, self.workspace
@@ -170,42 +202,52 @@ class _Level:
         return self._gathered(self._sweep(downwards, False, with_prefixes))
 
     def _sweep(self, queue: RankQueue, upwards: bool, with_prefixes: bool) -> Iterator[Suffixes]:
-        """Serve the queue, and for each suffix push the one a symbol longer, if it is of the kind being induced.
+        """Serve the queue, and for each suffix push those of the run before it, if that is of the kind being induced.
 
-        Suffixes with the same first symbol are pushed in their final order, so each one's rank is known at once. Two
-        such neighbours share that symbol and the least common prefix of all suffixes served between their pushes.
+        The suffixes of a bucket are pushed in their final order, so each one's rank is known at once. Two neighbours
+        there share their run, and the least common prefix of all suffixes served between their pushes.
         """
-        text, falls, served = self.text, self.falls, _ServedPrefixes()
-        taken, pushed_at = (self.workspace.zeros(self.alphabet, np.int64) for _ in range(2))
-        previous = None
+        workspace, served, previous = self.workspace, _ServedPrefixes(), None
+        taken, pushed_at = (workspace.zeros(self.first_bucket[-1], np.int64) for _ in range(2))
         for positions, prefixes in map(_unpacked, queue.drain()):
-            longer = positions - 1
-            sources = np.flatnonzero(falls[longer] if upwards else ~falls[longer] & (longer >= 0))
-            order, symbols, is_first, places = _take_places(text[longer[sources]], taken)
-            sources, induced = sources[order], 0
             if with_prefixes:
                 self._mend_seams(positions, prefixes, previous)
-                previous, times = positions[-1], sources + served.count
-                since = np.where(is_first[:-1], pushed_at[symbols], np.concatenate((times[:1], times[:-1])))
-                pushed_at[symbols[is_first[1:]]] = times[is_first[1:]]
-                least = served.add(prefixes, np.minimum(since + 1, times), sources)
-                induced = np.minimum(least + 1, self.limit) * (places > 0)
-            if upwards:
-                places += self.falling_below[symbols] + self.valleys_below[symbols]
-            else:
-                places += len(text) - self.all_below[1:][symbols]
-            queue.push(places, _packed(longer[sources], induced))
+                previous, began = positions[-1], served.add(prefixes)
+            for sources, repeats in self._runs_before(positions, upwards):
+                longer = positions[sources] - repeats
+                buckets = self.first_bucket.take(self.text.take(longer)) + repeats - 1
+                order, buckets, is_first, places = _take_places(buckets, taken)
+                induced = 0
+                if with_prefixes:
+                    times = sources[order] + began
+                    since = np.where(is_first[:-1], pushed_at[buckets], np.concatenate((times[:1], times[:-1])))
+                    pushed_at[buckets[is_first[1:]]] = times[is_first[1:]]
+                    least = served.minima(np.minimum(since + 1, times), times)
+                    induced = np.minimum(least + repeats[order], self.limit) * (places > 0)
+                queue.push(places + self.first_ranks[upwards][buckets], _packed(longer[order], induced))
             yield positions, prefixes
 
+    def _runs_before(self, positions: np.ndarray, falling: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each suffix in such runs, the index of the position that its run ends at, and its distance from it."""
+        lengths = self.behind.take(positions)
+        sources = (lengths > 0 if falling else lengths < 0).nonzero()[0]
+        lengths = np.abs(lengths[sources])
+        if lengths.max(initial=0) == 1:
+            yield sources, lengths
+            return
+        for part in portions(lengths, self.workspace.step):
+            yield np.repeat(sources[part], lengths[part]), ranges(np.ones_like(sources[part]), lengths[part])
+
     def _mend_seams(self, positions: np.ndarray, prefixes: np.ndarray, previous: int | None) -> None:
         """Where a symbol's falling suffixes meet its rising ones, the two share the shorter of their runs of it."""
         seams = np.flatnonzero(prefixes == 0)[previous is None :]
         here, before = positions[seams], np.where(seams > 0, positions[seams - 1], previous or 0)
-        prefixes[seams] = (self.text[here] == self.text[before]) * np.minimum(self.runs[here], self.runs[before])
+        same = (self.text[here] == self.text[before]).nonzero()[0]
+        prefixes[seams[same]] = np.minimum(np.minimum(self.runs[here[same]], self.runs[before[same]]), self.limit)
 
     def _gathered(self, portions: Iterator[Suffixes]) -> Iterator[Suffixes]:
         """Join the many small portions of a sweep into steps of a useful size."""
-        held, count, enough = [], 0, next(self.workspace.steps(self.workspace.block)).stop
+        held, count, enough = [], 0, self.workspace.step
         for portion in portions:
             held.append(portion)
             count += len(portion[0])
@@ -222,10 +264,10 @@ def _take_places(symbols: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, ..
     Returns the stable order that sorts the symbols and, in that order, the symbols, whether each is the first of
     its like (with one more true at the end), and the places.
     """
-    steps = np.arange(len(symbols))
-    keys = symbols.astype(np.int64) << 24 | steps
+    steps, bits = np.arange(len(symbols)), len(symbols).bit_length()
+    keys = symbols.astype(np.int64) << bits | steps
     keys.sort()
-    order, symbols = keys & (1 << 24) - 1, keys >> 24
+    order, symbols = keys & (1 << bits) - 1, keys >> bits
     is_first = np.ones(len(symbols) + 1, bool)
     np.not_equal(symbols[1:], symbols[:-1], out=is_first[1:-1])
     places = taken[symbols] + steps - np.maximum.accumulate(steps * is_first[:-1])
@@ -250,23 +292,28 @@ class _ServedPrefixes:
     """
 
     def __init__(self) -> None:
-        self.count = 0
+        self._began = 0
         self._times, self._values = np.empty(0, np.int64), np.empty(0, np.int16)
 
-    def add(self, prefixes: np.ndarray, since: np.ndarray, until: np.ndarray) -> np.ndarray:
-        """Take in a portion. Return the minima from the times ``since`` to the indexes ``until`` in it, inclusive."""
-        kept, values = len(self._values), np.concatenate((self._values, prefixes))
-        first, last = self._times.searchsorted(since) + np.maximum(since - self.count, 0), until + kept
-        levels = np.frexp(last - first + 1)[1] - 1
-        table = np.empty((levels.max(initial=0) + 1, len(values)), np.int16)
+    def add(self, prefixes: np.ndarray) -> int:
+        """Take in the next portion, and return how many were served before it."""
+        kept, values = len(self._times), self._values
+        lows = len(values) - 1 - run_starts(np.minimum.accumulate(values[::-1])).nonzero()[0][::-1]
+        earlier = lows.searchsorted(kept)
+        self._times = np.concatenate((self._times[:earlier], lows[earlier:] + (self._began - kept)))
+        self._values, self._began = np.concatenate((values[lows], prefixes)), self._began + len(values) - kept
+        return self._began
+
+    def minima(self, since: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """The least prefix from each time ``since`` through the time ``until``, which lies in the last portion."""
+        values, last = self._values, until + (len(self._times) - self._began)
+        first = since + (len(self._times) - self._began)
+        earlier = (since < self._began).nonzero()[0]
+        first[earlier] = self._times.searchsorted(since[earlier])
+        levels = ((last - first + 1).astype(np.float64).view(np.int64) >> 52) - 1023  # the floor of the logarithm
+        table = np.empty((levels.max() + 1, len(values)), np.int16)
         table[0] = values
         for level in range(len(table) - 1):
             np.minimum(table[level, : -1 << level], table[level, 1 << level :], out=table[level + 1, : -1 << level])
         rows, cells = levels * len(values), table.ravel()
-        minima = np.minimum(cells[rows + first], cells[rows + last + 1 - (1 << levels)])
-
-        lows = len(values) - 1 - np.flatnonzero(run_starts(np.minimum.accumulate(values[::-1])))[::-1]
-        earlier = lows.searchsorted(kept)
-        self._times = np.concatenate((self._times[:earlier], lows[earlier:] + (self.count - kept)))
-        self._values, self.count = values[lows], self.count + len(prefixes)
-        return minima
+        return np.minimum(cells[rows + first], cells[rows + last + 1 - (1 << levels)])

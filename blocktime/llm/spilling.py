@@ -41,10 +41,14 @@ class Workspace:
             backing.flush()
             return np.memmap(backing, dtype, "r").view(np.ndarray)
 
+    @property
+    def step(self) -> int:
+        """How many entries to work on at once, so that temporary arrays are small beside a block and fit a cache."""
+        return max(min(self.block // 8, 512), self.block // 128, 1)
+
     def steps(self, size: int) -> Iterator[slice]:
-        """Cut a scan into steps whose temporary arrays are small beside a block."""
-        step = max(1, self.block // 32)
-        return (slice(first, min(first + step, size)) for first in range(0, size, step))
+        """Cut a scan into steps."""
+        return (slice(first, min(first + self.step, size)) for first in range(0, size, self.step))
 
 
 class RankQueue:
@@ -55,8 +59,7 @@ class RankQueue:
     """
 
     def __init__(self, size: int, workspace: Workspace):
-        self._size, self._workspace = size, workspace
-        self._step = next(workspace.steps(workspace.block)).stop
+        self._size, self._workspace, self._step = size, workspace, workspace.step
         self._first, self._served = 0, 0
         self._current = np.zeros(min(size, workspace.block), np.int64)
         self._buffer: list[np.ndarray] = []

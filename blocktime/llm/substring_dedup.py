@@ -21,13 +21,13 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.frames import union_all
 from blocktime.llm.anchors import MAX_PIECE_BYTES, SEGMENT_DDL, anchored_segments
-from blocktime.llm.arrays import bounds_of, part_of, portions
+from blocktime.llm.arrays import bounds_of, part_of
 from blocktime.llm.corpus import ROW_KEY, broadcast_if_small, hashed, join_findings, row_key, text_or_empty
 from blocktime.llm.induced_sorting import MAX_LIMIT, descending_suffixes
 from blocktime.llm.spilling import Workspace
@@ -36,7 +36,7 @@ from blocktime.storage.scratch import materialize, scratch_folder
 
 _PIECE = (*ROW_KEY, "origin")
 _PIECE_WINDOWS = MAX_PIECE_BYTES // 2
-_PORTION_BYTES = 64 * 1024
+_LEAST_SHARD_BYTES = 64 * 1024
 # The ways that a stretch goes: to its shard, to its shard in place of its copies, or to be routed again.
 _AS_IT_IS, _COLLAPSED, _CROWDED = "as_it_is", "collapsed", "crowded"
 # Bytes are shifted up to make room for the symbols that end a shard (0) and a stretch (1).
@@ -134,45 +134,61 @@ def _merged(spans: DataFrame, *keys: str) -> DataFrame:
 def _sort_shards(stretches: DataFrame, length: int, shard_bytes: int, workspace: Workspace) -> DataFrame:
     """The spans of all windows that occur twice among the stretches of one home."""
     [[total]] = stretches.agg(F.sum(F.octet_length("data"))).collect()
-    at_least = min(parallelism(stretches.sparkSession), (total or 0) // _PORTION_BYTES + 1)
+    at_least = min(parallelism(stretches.sparkSession), (total or 0) // _LEAST_SHARD_BYTES + 1)
     shards = stretches.repartition(max(at_least, math.ceil((total or 0) / shard_bytes)), "home").select(*_PIECE, "data")
     sorting = partial(_repeated_spans, length, workspace)
     return shards.mapInArrow(sorting, "id_key long, text_key long, start int, end int")
 
 
 def _repeated_spans(length: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffix-sort one shard. A window that straddles two stretches only equals others that do, and is ignored."""
-    sources, sizes = [], []
+    """Suffix-sort one shard, in which each distinct stretch stands once and its copies repeat as a whole.
+
+    A window that straddles two stretches only equals others that do, and is ignored.
+    """
+    sources, sizes, kinds, numbers = [], [], [], {}
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             sources.append(batch.select(_PIECE).take(np.arange(len(batch))))
-            sizes.append(pc.binary_length(batch["data"]).to_numpy())
-            for part in portions(sizes[-1], _PORTION_BYTES):
-                data = np.frombuffer(b"".join(batch["data"][part].to_pylist()), np.uint8) + np.int16(_BYTE_SHIFT)
-                yield np.insert(data, np.cumsum(sizes[-1][part]), _STRETCH_END)
+            for data in (each.as_py() for each in batch["data"]):
+                if (digest := xxhash.xxh3_128_digest(data)) not in numbers:
+                    numbers[digest] = len(numbers)
+                    yield np.append(np.frombuffer(data, np.uint8) + np.int16(_BYTE_SHIFT), np.int16(_STRETCH_END))
+                sizes.append(len(data))
+                kinds.append(numbers[digest])
         yield np.zeros(1, np.int16)
 
+    def spans(holders: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
+        *key, origins = stretches.take(holders).columns
+        bounds = ((origins.to_numpy() + bound).astype(np.int32) for bound in (starts, ends))
+        return pa.record_batch([*key, *bounds], names=[*ROW_KEY, "start", "end"])
+
     text = workspace.joined(symbols(), np.int16)
     if not sources:
         return
-    repeated, previous = workspace.zeros(len(text) + 1, bool), 0
-    for positions, prefixes in descending_suffixes(text, 256 + _BYTE_SHIFT, length, workspace):
-        long = np.flatnonzero(prefixes >= length)
-        repeated[positions[long]] = repeated[np.append(previous, positions)[long]] = True
-        previous = positions[-1]
+    stretches, lengths = pa.concat_batches(sources), np.array(sizes)
+    copied = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+    yield spans(copied, 0, lengths[copied])
 
-    pieces, bounds = pa.concat_batches(sources), bounds_of(np.concatenate(sizes) + 1)
-    shifts = pieces["origin"].to_numpy() - bounds[:-1]
+    sorted_ones = np.unique(kinds, return_index=True)[1]
+    bounds, repeated = bounds_of(lengths[sorted_ones] + 1), _repeated_windows(text, length, workspace)
     for step in workspace.steps(len(text)):
         windows = np.flatnonzero(repeated[step]) + step.start
         windows = windows[windows + length < bounds[part_of(windows, bounds) + 1]]
         apart = np.diff(windows, prepend=-2, append=-2) != 1
         firsts, lasts = windows[apart[:-1]], windows[apart[1:]]
-        holders = part_of(firsts, bounds)
-        spans = {"start": firsts + shifts[holders], "end": lasts + length + shifts[holders]}
-        keys = {name: pieces[name].take(holders) for name in ROW_KEY}
-        yield pa.record_batch(keys | {name: values.astype(np.int32) for name, values in spans.items()})
+        parts = part_of(firsts, bounds)
+        yield spans(sorted_ones[parts], firsts - bounds[parts], lasts + length - bounds[parts])
+
+
+def _repeated_windows(text: np.ndarray, length: int, workspace: Workspace) -> np.ndarray:
+    """Whether each suffix shares ``length`` symbols with a neighbour in the suffix array."""
+    repeated, previous = workspace.zeros(len(text), bool), 0
+    for positions, prefixes in descending_suffixes(text, 256 + _BYTE_SHIFT, length, workspace):
+        long = np.flatnonzero(prefixes >= length)
+        repeated[positions[long]] = repeated[np.append(previous, positions)[long]] = True
+        previous = positions[-1]
+    return repeated
 
 
 def _without(data: Column, spans: Column) -> Column:
