@@ -14,14 +14,15 @@ from blocktime.llm.arrays import bounds_of, eight_bytes_at, mix, part_of, portio
 _BATCH_BYTES = 1024**2
 _PLACE_BITS = 16
 MAX_PIECE_BYTES = 1 << _PLACE_BITS
-SEGMENT_DDL = "start int, end int, places int, anchor long, digest binary"
+SEGMENT_DDL = "start int, end int, places int, anchor long, digest binary, settled boolean"
 
 
 def anchored_segments(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``data`` by its segments: the runs of windows that have the same ``anchor``.
 
     A segment has the windows that begin from ``start`` to before ``end``, its anchor in so many ``places``, and a
-    128-bit ``digest`` of all its bytes.
+    128-bit ``digest`` of all its bytes. Of equal segments within a megabyte, as in a text that repeats one word,
+    only the first is returned. Further rows, marked as ``settled``, give the runs of windows that they all cover.
     """
     for batch in batches:
         for part in portions(pc.binary_length(batch["data"]).to_numpy(), _BATCH_BYTES):
@@ -34,10 +35,22 @@ def _segments_of_rows(rows: pa.RecordBatch, length: int, gram: int) -> pa.Record
     found = [_segments(pieces[part], part.start, length, gram) for part in parts]
     holders, starts, ends, places, anchors = map(np.concatenate, zip(*found, strict=True))
     cuts = zip(holders.tolist(), starts.tolist(), (ends + length - 1).tolist(), strict=True)
-    digests = [xxhash.xxh3_128_digest(pieces[holder][start:end]) for holder, start, end in cuts]
-    kept = rows.drop_columns("data").take(holders)
-    columns = [*kept.columns, *np.array([starts, ends, places], np.int32), anchors.view(np.int64), digests]
-    return pa.record_batch(columns, names=[*kept.schema.names, "start", "end", "places", "anchor", "digest"])
+    digests = pa.array([xxhash.xxh3_128_digest(pieces[holder][start:end]) for holder, start, end in cuts])
+
+    kinds = digests.dictionary_encode().indices.to_numpy()
+    distinct, copied = np.unique(kinds, return_index=True)[1], np.bincount(kinds)[kinds] > 1
+    apart = np.append(run_starts(copied) | run_starts(holders), True)
+    first, last = (np.append(distinct, np.flatnonzero(copied & edges)) for edges in (apart[:-1], apart[1:]))
+    own = {
+        "start": starts[first].astype(np.int32),
+        "end": ends[last].astype(np.int32),
+        "places": places[first].astype(np.int32),
+        "anchor": anchors[first].view(np.int64),
+        "digest": digests.take(first),
+        "settled": np.arange(len(first)) >= len(distinct),
+    }
+    kept = rows.drop_columns("data").take(holders[first])
+    return pa.record_batch(dict(zip(kept.schema.names, kept.columns, strict=True)) | own)
 
 
 def _segments(pieces: list[bytes], first_piece: int, length: int, gram: int) -> tuple[np.ndarray, ...]:

@@ -97,7 +97,8 @@ def _route(pieces: DataFrame, length: int, gram: int, max_holders: int) -> tuple
     No window is in two runs, or it would be taken for a repeat of itself.
     """
     anchoring = partial(anchored_segments, length, gram)
-    segments = materialize(pieces.mapInArrow(anchoring, f"id_key long, text_key long, origin int, {SEGMENT_DDL}"))
+    anchored = materialize(pieces.mapInArrow(anchoring, f"id_key long, text_key long, origin int, {SEGMENT_DDL}"))
+    segments = anchored.where("NOT settled")
     anchors = segments.groupBy("anchor").agg(
         F.sum("places").alias("n"), F.count("*").alias("holders"), F.min(F.xxhash64(*_PIECE)).alias("home")
     )
@@ -107,6 +108,7 @@ def _route(pieces: DataFrame, length: int, gram: int, max_holders: int) -> tuple
     first = F.min(F.struct(*_PIECE, "start", "end")).alias("first")
     kinds = materialize(frequent.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), first))
     copied = frequent.join(kinds.where("copies > 1"), "digest", "left_semi")
+    copied = union_all([copied, anchored.where("settled")])
     spans = copied.select(*ROW_KEY, F.expr("origin + start AS start"), F.expr(f"origin + end + {length - 1} AS end"))
 
     varied = hashed(kinds.groupBy("anchor").count().where("count > 1"))
