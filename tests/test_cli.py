@@ -65,8 +65,14 @@ def test_a_warehouse_that_was_never_built_is_reported_in_plain_words(warehouse,
 
 def test_a_stage_that_cannot_run_is_reported_to_the_alert_function(warehouse, capsys):
     with pytest.raises(StageFailed):
-        main(["refresh", "--warehouse", warehouse.root, "--stages", "tests", "--alert", "builtins:print"])
+        main(["refresh", "--warehouse", warehouse.root, "--stages", "models", "--alert", "builtins:print"])
+    assert "failed in stage 'models'" in capsys.readouterr().out
+
+
+def test_tests_of_missing_tables_all_run_and_fail_the_command(warehouse, capsys):
+    assert main(["refresh", "--warehouse", warehouse.root, "--stages", "tests", "--alert", "builtins:print"]) == 1
     assert "failed in stage 'tests'" in capsys.readouterr().out
+    assert values(warehouse.read("test_results"), "status") == ["fail"] * 6 + ["warn"] * 2
 
 
 def test_ingesting_without_a_source_is_a_usage_error(warehouse, capsys):
