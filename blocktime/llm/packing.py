@@ -43,8 +43,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 16_384, effort_per_piece: int = 12) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``piece`` and a ``length`` up to ``capacity``.
 
-    A full piece is a sequence by itself. The others are dealt by hash into pools of about ``pool_pieces``, which
-    all have the corpus's mix of lengths, and each pool is packed by bin completion. Only lengths go to the pools.
+    A full piece is a sequence by itself, and is not moved. The others are dealt by hash into pools of about
+    ``pool_pieces``, which all have the corpus's mix of lengths, and each pool's lengths are packed by bin completion.
     Of equally long pieces, the one with the smaller id is placed first. A piece whose length is null, below 1 or
     above the capacity fits nowhere and gets nulls. An empty table stays empty.
     """
@@ -62,12 +62,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 16_384, eff
         .applyInArrow(lambda pool: _pack_pool(pool, capacity, effort_per_piece), "row long, sequence long, offset long")
         .select(F.col("row").alias(row), F.struct("sequence", "offset").alias(place))
     )
-    full = F.col("length") == capacity
-    columns = {
-        "sequence_id": F.when(full, F.col(row)).otherwise(F.col(place).sequence),
-        "offset": F.when(full, 0).otherwise(F.col(place).offset),
-    }
-    return stored.join(placed, row, "left").withColumns(columns).drop(row, place)
+    is_full = F.col("length").eqNullSafe(capacity)
+    alone = stored.where(is_full).withColumns({"sequence_id": F.col(row), "offset": F.lit(0).cast("long")})
+    others = stored.where(~is_full).join(placed.hint("shuffle_hash"), row, "left")
+    together = others.withColumns({"sequence_id": F.col(place).sequence, "offset": F.col(place).offset})
+    return alone.drop(row).union(together.drop(row, place))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
