@@ -22,6 +22,7 @@ from blocktime.llm.corpus import (
     ROW_KEY,
     annotate,
     broadcast_if_small,
+    hashed,
     join_findings,
     numbers_below,
     row_key,
@@ -67,22 +68,22 @@ def group_near_duplicates(
     component = F.coalesce("component_id", "doc.doc_id")
     kept = component.eqNullSafe(F.col("doc.doc_id"))
     columns = {"n_shingles": F.col("n_shingles"), "component_id": component, "kept": kept}
-    return join_findings(docs, row_key(), broadcast_if_small(sized.select(*_MEMBER, "component_id")), columns)
+    return join_findings(docs, row_key(), hashed(sized.select(*_MEMBER, "component_id")), columns)
 
 
 def _neighbourhoods(representatives: DataFrame, matcher: Matcher) -> DataFrame:
     """Each representative under the ``home`` of every bucket that it shares: that bucket's smallest id."""
     keys = representatives.select("id_key", "signature").mapInArrow(matcher.list_keys, "key long, id_key long")
     buckets = keys.groupBy("key").agg(F.min("id_key").alias("home"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"))
-    homes = keys.join(shared.hint("shuffle_hash"), "key").select("home", "id_key").distinct()
+    homes = keys.join(hashed(buckets.where("size > 1").drop("size")), "key").select("home", "id_key").distinct()
     return homes.join(representatives.select(*_MEMBER), "id_key")
 
 
 def _contents(keyed: DataFrame, representatives: DataFrame, members: DataFrame) -> DataFrame:
     """The text and signature of each document that is a member of some neighbourhood."""
-    wanted = broadcast_if_small(representatives.select(*ROW_KEY, "signature").join(members, list(ROW_KEY), "left_semi"))
-    return materialize(keyed.select(*ROW_KEY, utf8_text().alias("text")).join(wanted, list(ROW_KEY)).distinct())
+    wanted = broadcast_if_small(members.select(*ROW_KEY).distinct())
+    texts = keyed.join(wanted, list(ROW_KEY), "left_semi").select(*ROW_KEY, utf8_text().alias("text")).distinct()
+    return materialize(texts.join(representatives.select(*ROW_KEY, "signature").hint("shuffle_hash"), list(ROW_KEY)))
 
 
 class _Blocks:
