@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.frames import union_all
 from blocktime.llm.arrays import HashIndex, bounds_of, distinct, mix, part_of, portions
 from blocktime.llm.chain_crf import ChainCrf, Tokens
-from blocktime.llm.corpus import annotate, broadcast_if_small, labelled_sample
+from blocktime.llm.corpus import annotate, labelled_sample
 from blocktime.llm.minhash import shingle_sets
 from blocktime.llm.words import Words
+from blocktime.storage.scratch import materialize
 
 _STEM_BYTES = (4, 5, 6, 7)
 _NEVER = -30.0
@@ -109,15 +111,18 @@ class ToxicityModel:
         return scores.round(6), np.diff(running[words.bounds]).round(4), by_text
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 16 * 1024**2) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 2**24) -> ToxicityModel:
     """Learn from the texts that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     The model is fitted on a sample of at most ``max_rows`` distinct texts and ``max_bytes``, half for each label.
     Null labels, and labels without a document, are ignored; of a document's several labels, toxic wins. With no
     toxic or no harmless example, the model finds nothing toxic.
     """
-    marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id")
+    marks = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
+    marks = materialize(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Ids are drawn before texts are fetched, so that no text is shuffled and the broadcast is bounded.
+    drawn = (marks.where(side).orderBy(F.xxhash64("doc_id")).limit(max_rows) for side in ("label", "NOT label"))
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(union_all(drawn)), "doc_id"))
     sample = labelled_sample(examples, max_rows, max_bytes).toArrow().sort_by("text")
     pairs = list(zip(sample["text"].to_pylist(), sample["label"].to_pylist(), strict=True))
     return fit_texts([text for text, toxic in pairs if toxic], [text for text, toxic in pairs if not toxic])
@@ -141,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, the expected number of ``toxic_words``, and the offending ``spans`` in code points.
 
     Only the text counts, all of it, and nothing is shuffled. A null or empty text has no spans and the score of a
-    text without any toxic word. Each row is judged by itself.
+    text without any toxic word. A word that is as likely toxic as not is in a span. Each row is judged by itself.
     """
     return annotate(docs, model.assess, _FINDINGS)
 
