@@ -24,6 +24,8 @@ from blocktime.llm.vector_regions import POINT, RegionSearch, compare_with_all
 from blocktime.storage.scratch import materialize
 
 _KEY = ("id_key", "vector_key")
+# Two halves of a 128-bit hash, by which equal vectors of a label find each other without being moved.
+_CONTENT = ("content_high", "content_low")
 _LINKS_DDL = "point struct<id_key: long, vector_key: long>, links long"
 _FITTING_ROWS = 2048
 _WIDENINGS = (1, 2, 4)
@@ -41,31 +43,36 @@ def group_close_vectors(
 
     Rows are linked if they have the same label and a cosine of ``least_cosine`` or more, so a tie links. The
     component is the smallest id that links lead to, and its row is kept. ``audit_recall``, the same in every row, is
-    the share of true links found for ``audit_rows`` points. Cluster centres are fitted on about 2,048 points each.
+    the mean share of true links found for ``audit_rows`` points. A region's centres are fitted on about 2,048 points.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows each count as a link of the others,
     and rows with the same id share a component. A row without an id is kept, with a null component.
     """
-    vector, vec_id = F.col("embedding").cast("array<double>"), F.col("vec_id").cast("long")
-    parts = F.coalesce(vec_id, F.lit(0)), F.xxhash64(vec_id, vector, F.size(vector), "label")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector, vec_id = F.col("embedding").cast("array<float>" if is_single else "array<double>"), F.expr("bigint(vec_id)")
+    region = F.xxhash64("label", F.size(vector))
+    parts = F.coalesce(vec_id, F.lit(0)), F.xxhash64(vec_id, vector, region)
     key = [part.alias(name) for part, name in zip(parts, _KEY, strict=True)]
-    usable = _is_sound(vector) & vec_id.isNotNull() & F.col("label").isNotNull()
-    rows = vectors.select(*key, vec_id, "label", F.when(usable, vector).alias("vector"))
-
-    alike = rows.where("vector IS NOT NULL").groupBy("label", "vector")
-    points = alike.agg(F.min(F.struct(*_KEY)).alias("point"), F.count("*").alias("weight"))
-    points = materialize(points.withColumns({"region": F.xxhash64("label", F.size("vector")), "resident": F.lit(True)}))
+    content = [F.xxhash64(F.lit(name), region, vector).alias(name) for name in _CONTENT]
+    usable = vectors.where(_is_sound(vector) & vec_id.isNotNull() & F.col("label").isNotNull())
+    rows = usable.select(*key, *content, region.alias("region"), vector.alias("vector"))
+
+    alike = rows.groupBy(*_CONTENT, "region").agg(
+        F.min(F.struct(*_KEY)).alias("point"), F.count("*").alias("weight"), F.first("vector").alias("vector")
+    )
+    points = materialize(alike.withColumn("resident", F.lit(True)))
     truth = _audited_links(points, least_cosine, audit_rows)
     for widening in _WIDENINGS:
         search = RegionSearch(least_cosine, region_rows, beam * widening, widening)
         found = materialize(_search_regions(_into_regions(points.select(*POINT), search), search))
         counts = materialize(found.groupBy("point").agg(F.sum("links").alias("links")))
-        [[hits, wanted]] = truth.join(counts, "point", "left").agg(F.sum("links"), F.sum("true_links")).collect()
-        if (recall := (hits or 0) / wanted if wanted else 1.0) >= min_recall:
+        audited = truth.join(counts, "point", "left")
+        [[recall]] = audited.selectExpr("coalesce(avg(coalesce(links, 0) / true_links), 1.0)").collect()
+        if recall >= min_recall:
             break
 
-    members = materialize(rows.join(points, ["label", "vector"]).select(*_KEY, "point", "weight").distinct())
+    members = materialize(rows.join(points, list(_CONTENT)).select(*_KEY, "point", "weight").distinct())
     copies = members.where("id_key != point.id_key").select("point.id_key", "id_key")
     components = connected_components(copies.union(found.select("root", "point.id_key")).toDF("left", "right"))
     linked = members.join(counts, "point", "left").join(components, F.expr("id_key = node"), "left")

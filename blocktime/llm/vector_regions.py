@@ -108,7 +108,7 @@ def compare_with_all(
 
 def _units(points: pa.Table) -> np.ndarray:
     """The vectors, all of one size, at unit length. Scaling them first keeps huge and tiny ones finite."""
-    vectors = points["vector"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
+    vectors = points["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(points), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
