@@ -3,6 +3,10 @@
 An item that may differ by ``k`` edits is cut into ``k + 1`` pieces. The edits cannot touch them all, so every match
 holds one piece unchanged. Only the surroundings of such exact hits are verified, by Myers' bit-parallel edit
 distance. Symbols are words without case or punctuation, so reformatting costs no edit.
+
+Many items of a benchmark share a stock phrase, such as "which of the following is", and one hit of it would call for
+verifying them all. So pieces are cut from an item's own words where it has enough, and surroundings that lack too
+many of its words are ruled out first. Neither loses a match.
 """
 
 from __future__ import annotations
@@ -16,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.frames import union_all
-from blocktime.llm.arrays import HashIndex, bounds_of, part_of, ranges
+from blocktime.llm.arrays import HashIndex, bounds_of, mix, part_of, portions, ranges, run_starts
 from blocktime.llm.corpus import ROW_KEY, annotate, broadcast_if_small, join_findings, row_key, utf8_text
 from blocktime.llm.words import Words, gram_hashes
 from blocktime.storage.scratch import materialize
 
 _LEAKS = "leaks array<struct<item_id: long, distance: int, start: long, end: long>>"
+# So many words in a row are a stock phrase if the benchmark has them more often than this.
+_STOCK_WORDS, _STOCK_USES = 4, 8
+# Shorter pieces would turn up by chance all over a corpus, and longer ones are no more telling than their beginning.
+_LEAST_OWN_WORDS, _MAX_PIECE_WORDS = 3, 8
+_HITS_AT_ONCE, _WORDS_AT_ONCE = 1 << 16, 1 << 18
 
 
 def edit_distances(pattern: Sequence[int], text: Iterable[int], anchored: bool = False) -> Iterator[int]:
@@ -46,32 +55,55 @@ def edit_distances(pattern: Sequence[int], text: Iterable[int], anchored: bool =
         yield distance
 
 
+def _cut(symbols: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, first word and size of so many disjoint pieces of each item, outside stock phrases if there is room."""
+    _, phrases, uses = np.unique(gram_hashes(symbols, _STOCK_WORDS), return_inverse=True, return_counts=True)
+    own, lengths = np.ones(len(symbols), bool), np.diff(bounds)
+    own[np.flatnonzero(uses[phrases] > _STOCK_USES)[:, None] + np.arange(_STOCK_WORDS)] = False
+    cramped = np.diff(bounds_of(own)[bounds]) < _LEAST_OWN_WORDS * cuts
+    usable = np.flatnonzero(own | np.repeat(cramped, lengths))
+    shares = np.searchsorted(usable, bounds)
+
+    items, numbers = np.repeat(np.arange(len(cuts)), cuts), ranges(np.zeros_like(cuts), cuts)
+    firsts, ends = (shares[items] + (numbers + step) * np.diff(shares)[items] // cuts[items] for step in (0, 1))
+    longest = np.minimum(-(-lengths[items] // cuts[items]), _MAX_PIECE_WORDS)
+    return items, usable[firsts], np.minimum(usable[ends - 1] + 1 - usable[firsts], longest)
+
+
+def _merged(stretches: np.ndarray) -> np.ndarray:
+    """Join the stretches of one text and item that overlap or touch. None may lie strictly within another."""
+    text, item, first, end = stretches[:, np.lexsort(stretches[::-1])]
+    apart = np.append(run_starts(text) | run_starts(item) | (first > np.roll(end, 1)), True)
+    return np.stack([text[apart[:-1]], item[apart[:-1]], first[apart[:-1]], end[apart[1:]]])
+
+
 class ItemIndex:
-    """The pieces of some benchmark items, by their length in words and their hash."""
+    """The pieces of some benchmark items by their hash, and the words that each item has."""
 
     def __init__(self, item_ids: list[int | None], texts: list[bytes], error_rate: float, min_words: int):
         words = Words.folded(texts)
-        self._ids, self._symbols, self._bounds = item_ids, words.hashes(), words.bounds
-        self._budgets = np.floor(words.counts * error_rate + 1e-9).astype(np.int64)
-
-        cuts = np.where(words.counts >= max(1, min_words), self._budgets + 1, 0)
-        items, numbers = np.repeat(np.arange(len(texts)), cuts), ranges(np.zeros_like(cuts), cuts)
-        offsets, ends = ((numbers + step) * words.counts[items] // cuts[items] for step in (0, 1))
-        self._pieces = {}
-        for size in np.unique(ends - offsets).tolist():
-            pieces = np.flatnonzero(ends - offsets == size)
-            hashes = gram_hashes(self._symbols, size)[self._bounds[items[pieces]] + offsets[pieces]]
-            pieces, sharing = pieces[np.argsort(hashes)], np.unique(hashes, return_counts=True)[1]
-            self._pieces[size] = HashIndex(hashes), bounds_of(sharing), items[pieces], offsets[pieces]
+        self._ids, self._symbols, self._bounds, self._lengths = item_ids, words.hashes(), words.bounds, words.counts
+        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
+        holders = np.repeat(np.arange(len(texts), dtype=np.uint64), self._lengths)
+        self._item_words = HashIndex(mix(self._symbols + holders))
+
+        cuts = np.where(self._lengths >= max(1, min_words), self._budgets + 1, 0)
+        items, firsts, sizes = _cut(self._symbols, self._bounds, cuts)
+        self._sizes, hashes = np.unique(sizes).tolist(), np.empty(len(items), np.uint64)
+        for size in self._sizes:
+            hashes[sizes == size] = gram_hashes(self._symbols, size)[firsts[sizes == size]]
+        self._pieces, self._piece_bounds = HashIndex(hashes), bounds_of(np.unique(hashes, return_counts=True)[1])
+        self._items, self._offsets = np.stack([items, firsts - self._bounds[items]])[:, np.argsort(hashes)]
 
     def search(self, texts: list[bytes]) -> tuple[list[list[dict]]]:
         """For each text, the closest match of every item that it holds; the first of equally close ones."""
         words = Words.folded(texts)
         symbols, closest = words.hashes(), {}
-        for text, item, first, end in self._surroundings(symbols, words.bounds):
-            if match := self._verify(item, symbols[first:end].tolist()):
-                placed = (match[0], first + match[1], first + match[2])
-                closest[text, item] = min(placed, closest.get((text, item), placed))
+        for stretches in self.surroundings(symbols, words.bounds):
+            for text, item, first, end in self._promising(stretches, symbols):
+                if match := self._verify(item, symbols[first:end].tolist()):
+                    placed = (match[0], first + match[1], first + match[2])
+                    closest[text, item] = min(placed, closest.get((text, item), placed))
 
         leaks: list[list[dict]] = [[] for _ in texts]
         distances, firsts, lasts = np.array(list(closest.values()), np.int64).reshape(-1, 3).T
@@ -79,25 +111,30 @@ class ItemIndex:
             leaks[text].append({"item_id": self._ids[item], "distance": distance, "start": start, "end": end})
         return (leaks,)
 
-    def _surroundings(self, symbols: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """Text, item, first word and end of each stretch in which a piece's hit allows a match. Overlaps are merged."""
-        stretches = []
-        for size, (index, piece_bounds, items, offsets) in self._pieces.items():
-            hits, numbers = index.find(gram_hashes(symbols, size))
-            sharing = piece_bounds[numbers + 1] - piece_bounds[numbers]
-            hits, pieces = np.repeat(hits, sharing), ranges(piece_bounds[numbers], sharing)
-            text, item, aligned = part_of(hits, bounds), items[pieces], hits - offsets[pieces]
-            length, budget = self._bounds[item + 1] - self._bounds[item], self._budgets[item]
-            first = np.maximum(aligned - budget, bounds[text])
-            end = np.minimum(aligned + length + budget, bounds[text + 1])
-            stretches += np.column_stack([text, item, first, end]).tolist()
-        merged: list[list[int]] = []
-        for stretch in sorted(stretches):
-            if merged and merged[-1][:2] == stretch[:2] and stretch[2] <= merged[-1][3]:
-                merged[-1][3] = max(merged[-1][3], stretch[3])
-            else:
-                merged.append(stretch)
-        return merged
+    def surroundings(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The stretches in which a piece's hit allows a match, in portions: rows of text, item, first word and end."""
+        if not self._sizes:
+            return
+        found = np.hstack([self._pieces.find(gram_hashes(symbols, size)) for size in self._sizes])
+        places, numbers = found[:, np.argsort(found[0])]
+        sharing = self._piece_bounds[numbers + 1] - self._piece_bounds[numbers]
+        for part in portions(sharing, _HITS_AT_ONCE):
+            hits = np.repeat(places[part], sharing[part])
+            pieces = ranges(self._piece_bounds[numbers[part]], sharing[part])
+            text, item, aligned = part_of(hits, bounds), self._items[pieces], hits - self._offsets[pieces]
+            first = np.maximum(aligned - self._budgets[item], bounds[text])
+            end = np.minimum(aligned + self._lengths[item] + self._budgets[item], bounds[text + 1])
+            yield _merged(np.stack([text, item, first, end]))
+
+    def _promising(self, stretches: np.ndarray, symbols: np.ndarray) -> Iterator[list[int]]:
+        """The stretches that have as many of their item's words as a match leaves unchanged."""
+        _, items, firsts, ends = stretches
+        sizes, needed = ends - firsts, self._lengths[items] - self._budgets[items]
+        for part in portions(sizes, _WORDS_AT_ONCE):
+            holders = np.repeat(items[part].astype(np.uint64), sizes[part])
+            known, _ = self._item_words.find(mix(symbols[ranges(firsts[part], sizes[part])] + holders))
+            enough = np.diff(np.searchsorted(known, bounds_of(sizes[part]))) >= needed[part]
+            yield from stretches.T[part][enough].tolist()
 
     def _verify(self, item: int, stretch: list[int]) -> tuple[int, int, int] | None:
         """The distance, first and last word of the item's closest match in a stretch, if it is within the budget."""

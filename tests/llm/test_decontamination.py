@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
 from blocktime.functions.frames import local_frame
 from blocktime.llm import queries
-from blocktime.llm.decontamination import edit_distances, find_leaks
+from blocktime.llm.decontamination import ItemIndex, edit_distances, find_leaks
+from blocktime.llm.words import Words
 from tests.compare import input_rows
 from tests.llm.made_up import assert_untouched, documents, edited, listed, odd_rows, prose, with_clashing_columns
 
+STOCK_PHRASE = "which of the following statements is true about the"
+
 
 def distances_by_table(pattern, text, anchored=False):
     column = list(range(len(pattern) + 1))
@@ -26,6 +30,10 @@ def benchmark(spark, texts):
     return local_frame(spark, enumerate(texts), "item_id long, text string")
 
 
+def index_of(items, error_rate=0.2):
+    return ItemIndex(list(range(len(items))), [item.encode() for item in items], error_rate, min_words=5)
+
+
 @pytest.mark.parametrize("anchored", [False, True])
 def test_bit_parallel_distances_equal_those_of_the_table(anchored):
     draw = random.Random(1)
@@ -51,6 +59,41 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, block_bytes)
             assert list(distances_by_table(items[leak["item_id"]], stretch, anchored=True))[-1] == leak["distance"]
 
 
+@pytest.mark.parametrize("error_rate", [0.0, 0.2, 0.5])
+def test_items_with_a_stock_phrase_are_found_under_any_edits(error_rate):
+    draw = random.Random(3)
+    items = [f"{prose(n, draw.randrange(25))} {STOCK_PHRASE} {prose(-n, draw.randrange(25))}" for n in range(1, 16)]
+    texts = [item.split() for item in items * 3]
+    for words in texts:
+        for _ in range(int(len(words) * error_rate) + draw.randrange(2)):
+            place, (removed, added) = draw.randrange(len(words)), draw.choice([(1, 0), (0, 1), (1, 1)])
+            words[place : place + removed] = ["x"] * added
+    [found] = index_of(items, error_rate).search([" ".join(words).encode() for words in texts])
+    assert any(found)
+    for words, leaks in zip(texts, found, strict=True):
+        least = {number: min(distances_by_table(item.split(), words)) for number, item in enumerate(items)}
+        expected = {n: distance for n, distance in least.items() if distance <= len(items[n].split()) * error_rate}
+        assert {leak["item_id"]: leak["distance"] for leak in leaks} == expected
+
+
+def test_a_stock_phrase_alone_calls_for_no_verification():
+    index = index_of([f"{STOCK_PHRASE} {prose(number, 30)}" for number in range(500)])
+    words = Words.folded([f"{prose(1, 50, 'bb')} {STOCK_PHRASE} {prose(2, 50, 'bb')}".encode()])
+    assert list(index.surroundings(words.hashes(), words.bounds)) == []
+
+
+def test_a_million_hits_in_one_text_take_little_memory():
+    index = index_of(["0 " * 500])
+    tracemalloc.start()
+    try:
+        [found] = index.search([b"0 " * 10_000])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[{"item_id": 0, "distance": 0, "start": 0, "end": 999}]]
+    assert peak < 32 * 1024**2
+
+
 def test_case_and_punctuation_cost_nothing_and_odd_rows_stay_clean(spark):
     item = prose("item", 30, "cc")
     dressed = item.upper().replace(" ", "” —\n“")
