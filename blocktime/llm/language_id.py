@@ -3,14 +3,19 @@
 The kernel of two texts counts the distinct byte n-grams, of all lengths up to four, that both hold, scaled so that a
 text has 1 with itself. Nyström's method stands a few hundred landmark texts in for the whole training set. One ridge
 regression per language then tells it from all the rest.
+
+N-grams are hashed into buckets, and a book would fill them all whatever its language. A long text is therefore scored
+window by window, and each window counts by its number of distinct n-grams.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,7 @@ _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_PRODUCT = 16
+_WINDOW_BYTES = 16 * 1024
 _EXCERPT_WORDS = (3, 12)
 _TRAINING_TASKS = 8
 # Outputs aim at 1 for the right language and 0 for the others. This factor turns them into logits.
@@ -54,10 +60,22 @@ def presence(texts: Sequence[bytes]) -> np.ndarray:
     return marks
 
 
+def _windows(text: bytes) -> list[bytes]:
+    """The whole text in as few equal parts as keep each within a window."""
+    count = max(1, math.ceil(len(text) / _WINDOW_BYTES))
+    return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
+
+
 def _times(texts: Sequence[bytes], matrix: np.ndarray, step: int = _TEXTS_PER_PRODUCT) -> np.ndarray:
-    """The product of the texts' presence rows with a matrix, ``step`` rows at a time."""
-    texts = lower_case(texts)
-    return np.concatenate([presence(texts[at : at + step]) @ matrix for at in range(0, len(texts), step)])
+    """For each text, the weighted mean of its windows' presence rows times a matrix, ``step`` rows at a time."""
+    by_text = list(map(_windows, lower_case(texts)))
+    products, n_grams = [], []
+    for windows in batched(chain.from_iterable(by_text), step):
+        marks = presence(windows)
+        products.append(marks @ matrix)
+        n_grams.append(marks.max(axis=1, keepdims=True) ** -2)
+    firsts, weights = bounds_of(list(map(len, by_text)))[:-1], np.concatenate(n_grams)
+    return np.add.reduceat(np.concatenate(products) * weights, firsts) / np.add.reduceat(weights, firsts)
 
 
 @dataclass(frozen=True)
@@ -95,10 +113,12 @@ def fit_languages(
         return LanguageModel((), np.zeros((_BUCKETS, 0), np.float32))
 
     views = [_views(bytes(row.text))[(row.turn - 1) % (1 + len(_EXCERPT_WORDS))] for row in chosen]
+    # A landmark is no longer than the windows that it is compared with.
+    views = [_windows(view)[0] for view in lower_case(views)]
     summing = partial(_normal_equations, views, languages)
     parts = sample.repartition(_TRAINING_TASKS).mapInArrow(summing, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums).reshape(len(views), -1) for part in parts)
-    marks = presence(lower_case(views))
+    marks = presence(views)
     penalty = ridge * (marks @ marks.T).astype(np.float64) + 1e-6 * np.eye(len(views))
     coefficients = np.linalg.solve(sums[:, : len(views)] + penalty, sums[:, len(views) :])
     return LanguageModel(languages, marks.T @ coefficients.astype(np.float32))
@@ -108,7 +128,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from the whole text alone and without a shuffle.
 
     A text that is null, empty or without a letter is ``und`` with score 0, and so is every text if the model had
-    nothing to learn from. A tie goes to the language first in the alphabet. Each row is judged by itself.
+    nothing to learn from. All of a long text counts, in windows of 16 KiB. A tie goes to the language first in the
+    alphabet. Each row is judged by itself.
     """
     has_letter = text_or_empty().rlike(r"\p{L}")
     return annotate(docs, model.predict, "lang_pred string, score double").withColumns(
@@ -130,7 +151,7 @@ def _normal_equations(
     landmarks: list[bytes], languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """``K'K`` beside ``K'Y`` for each batch, where ``K`` is the kernel against the landmarks and ``Y`` the targets."""
-    marks = presence(lower_case(landmarks)).T
+    marks = presence(landmarks).T
     for batch in batches:
         texts = [view for text in batch["text"].to_pylist() for view in _views(text)]
         labels = np.repeat(batch["label"].to_pylist(), 1 + len(_EXCERPT_WORDS))

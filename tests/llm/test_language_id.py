@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 
 import numpy as np
@@ -56,6 +57,17 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "cc"
 
 
+def test_a_book_with_more_n_grams_than_buckets_keeps_its_language(spark):
+    def text(seed, words, lang):
+        draw, first = random.Random(seed), {"dd": 0x4E00, "ee": 0xAC00}[lang]
+        return " ".join("".join(chr(first + draw.randrange(4000)) for _ in range(3)) for _ in range(words))
+
+    examples = [(number, text(number, 60, lang), lang) for number in range(30) for lang in ("dd", "ee")]
+    books = documents(spark, [(0, text(99, 100_000, lang), lang) for lang in ("dd", "ee")])
+    found = listed(identify_languages(books, fit_languages(documents(spark, examples), landmarks=40)))
+    assert all(row["lang_pred"] == row["lang"] and row["score"] > 0.5 for row in found)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()), "score")
     found = listed(identify_languages(docs, model))
