@@ -33,11 +33,16 @@ KINDS = (
     Kind("vendor", r"(?:gh[opsu]_|glpat-|xox[abp]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Kind("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{10,}+\.eyJ[\w-]{10,}+\.[\w-]{10,}"),
     Kind("url_password", r"://[^\s:/@]{1,64}:([^\s/@]{1,128})(?=@)", 1, 6),
+    Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]++)(?=-----END )", 1, 64),
 )
 
 # Words by which authors mark a value as one to be replaced.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxx"
+# A longer value holds such a word by chance too often.
+_MAX_PLACEHOLDER_LENGTH = 200
 _LEAST_DISTINCT_CHARACTERS = 5
+# Line breaks, also escaped ones, and indentation. A key is the same key however a file lays it out.
+_LAYOUT = r"\s|\\[nr]"
 
 
 def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
@@ -58,7 +63,9 @@ def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataF
 
     holder = [*ROW_KEY, "owner", "repository"]
     value = F.col("match.value")
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= _LEAST_DISTINCT_CHARACTERS
+    bare = F.regexp_replace(value, _LAYOUT, "")
+    varied = F.size(F.array_distinct(F.split(bare, ""))) >= _LEAST_DISTINCT_CHARACTERS
+    marked = (F.length(bare) <= _MAX_PLACEHOLDER_LENGTH) & bare.rlike(_PLACEHOLDER)
     found = (
         docs.select(*row_key(owner, repository), owner, repository, text_or_empty())
         .toDF(*holder, "text")
@@ -72,8 +79,8 @@ def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataF
             "match.gap",
             "match.length",
             F.length(value).alias("value_length"),
-            F.sha2(value, 256).alias("value_sha256"),
-            (varied & ~value.rlike(_PLACEHOLDER)).alias("plausible"),
+            F.sha2(bare, 256).alias("value_sha256"),
+            (varied & ~marked).alias("plausible"),
         )
         .distinct()
     )

@@ -68,6 +68,18 @@ def test_only_real_looking_values_are_masked_and_overlapping_ones_once(spark):
     assert dict(scanned.select("text", redacted(F.col("text"), F.col("secrets"))).collect()) == texts
 
 
+def test_a_private_key_is_one_value_in_any_layout_and_is_masked(spark):
+    # The key is made up for the test.
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    lines = [begin, *["MadeUp0123+/xXxX" * 4] * 5, end]
+    texts = [*(line_break.join(lines) for line_break in ("\n", "\r\n    ", "\\n")), f"{begin}\n...\n{end}"]
+    scanned = scan_secrets(documents(spark, [(number, text, None, "one") for number, text in enumerate(texts)]))
+    found = listed(scanned.withColumn("masked", redacted(F.col("text"), F.col("secrets"))).orderBy("doc_id"))
+    judged = [pick(row["secrets"], "kind", "n_repositories", "verdict") for row in found]
+    assert judged == [[("private_key", 3, "live")]] * 3 + [[]]
+    assert [row["masked"] for row in found] == [f"{begin}[REDACTED]{end}"] * 3 + texts[3:]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert listed(scan_secrets(documents(spark, []))) == []
 
