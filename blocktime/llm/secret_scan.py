@@ -43,6 +43,7 @@ _MAX_PLACEHOLDER_LENGTH = 200
 _LEAST_DISTINCT_CHARACTERS = 5
 # Line breaks, also escaped ones, and indentation. A key is the same key however a file lays it out.
 _LAYOUT = r"\s|\\[nr]"
+_BLOCK_CHARACTERS = 256
 
 
 def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
@@ -137,18 +138,23 @@ def scan_secrets(
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with one mark for each stretch of live or shared values. Examples and placeholders stay."""
-    real = F.filter(secrets, lambda each: each.verdict.isin("live", "shared"))
-    values = F.sort_array(F.transform(real, lambda one: F.struct(one.value_start.alias("start"), one.end.alias("end"))))
+    """The text with one mark for each stretch of live or shared values. Examples and placeholders stay.
 
-    def state(written: Column, read: Column) -> Column:
-        return F.struct(written.alias("written"), read.cast("long").alias("read"))
+    Spark finds a character by counting from the start of its string. What stays is therefore cut out of short blocks,
+    so that a long list of checksums is not read once for each of them.
+    """
+    real = F.filter(secrets, lambda each: each.verdict.isin("live", "shared"))
+    # No value covers what lies between the n-th end and the next start, however the values overlap.
+    starts = F.array_prepend(F.sort_array(real.end), 0)
+    ends = F.array_append(F.sort_array(real.value_start), F.length(text))
 
-    def cover(done: Column, value: Column) -> Column:
-        marked = F.concat(done.written, F.substring(text, done.read + 1, value.start - done.read), F.lit(mark))
-        return state(F.when(value.start >= done.read, marked).otherwise(done.written), F.greatest(done.read, value.end))
+    def masked(blocks: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            numbers = F.sequence(*((offset / _BLOCK_CHARACTERS).cast("int") for offset in (start, end)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+            return F.when(start <= end, F.substring(around, start % _BLOCK_CHARACTERS + 1, end - start))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.written, F.substr(text, done.read + 1))
+        return F.array_join(F.zip_with(starts, ends, stretch), mark)
 
-    return F.when(F.size(real) > 0, F.aggregate(values, state(F.lit(""), F.lit(0)), cover, finish)).otherwise(text)
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+    return F.when(F.size(real) > 0, F.transform(F.array(in_blocks), masked)[0]).otherwise(text)

@@ -68,6 +68,12 @@ def test_only_real_looking_values_are_masked_and_overlapping_ones_once(spark):
     assert dict(scanned.select("text", redacted(F.col("text"), F.col("secrets"))).collect()) == texts
 
 
+def test_every_value_of_a_long_list_is_masked_and_nothing_between_them(spark):
+    gaps = ["", *(" 😀é\n" * (200 if number % 1000 == 0 else 1 + number % 3) for number in range(50_000)), ""]
+    scanned = scan_secrets(documents(spark, [(1, HEX.join(gaps))]))
+    assert scanned.select(redacted(F.col("text"), F.col("secrets"))).first()[0].split("[REDACTED]") == gaps
+
+
 def test_a_private_key_is_one_value_in_any_layout_and_is_masked(spark):
     # The key is made up for the test.
     begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
