@@ -44,9 +44,11 @@ PHRASES = {
     "cc0 1 0": "public-domain",
     "released into the public domain": "public-domain",
 }
+PHRASES |= {phrase.replace("license", "licence"): family for phrase, family in PHRASES.items()}
 
-# What follows a tag on its line, up to the first character that no expression holds, such as a comment's end.
-_EXPRESSION = re.compile(rb"[ \t]*:?((?:[ \t()]|[A-Za-z0-9][A-Za-z0-9.+:-]*+)*+)")
+# What follows a tag on its line, for as long as operators join it. A comment's end or running prose is no part of it.
+_OPERAND = rb"[ \t(]*+(?:[A-Za-z0-9][A-Za-z0-9.+:-]*+)?+[ \t)]*+"
+_EXPRESSION = re.compile(rb"[ \t]*:?(%b(?:(?i:and|or|with)\b%b)*+)" % (_OPERAND, _OPERAND))
 _NOTICES = "notices array<struct<word: long, phrase: string, expression: string, families: array<string>>>"
 
 
@@ -56,7 +58,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Words are runs of ASCII letters, digits and any other script, with A-Z lower-cased. A notice is a place where the
     words of a phrase stand in a row; overlapping ones are all listed, with the number of their first ``word``. One
     that lies within a longer one, as the general licence's name does in the lesser's, adds no restriction. A tag
-    carries its ``expression``, and is ``unknown`` if that is malformed.
+    carries its ``expression``, which ends where no operator follows, and is ``unknown`` if that is malformed.
 
     A null or empty text, like any without a notice, has empty lists and restriction 0. Long texts are scanned
     whole, and each row is judged by itself.

@@ -69,12 +69,20 @@ def test_tags_are_evaluated_and_the_longer_of_nested_notices_counts(spark):
         "<!-- SPDX-License-Identifier: MPL-2.0 -->\nAll rights reserved": (["mpl", "reserved"], 1.0),
         "SPDX-License-Identifier:": (["unknown"], 0.9),
         "GNU Lesser General Public License": (["gpl", "lgpl"], 0.4),
+        "SPDX-License-Identifier: MIT OR": (["unknown"], 0.9),
+        "SPDX-License-Identifier: ISC AND(MIT or 0BSD) Originally written in 1999": (["bsd", "isc", "mit"], 0.1),
+        "under the Mozilla Public Licence": (["mpl"], 0.4),
         "nothing": ([], 0.0),
     }
     found = listed(scan_licenses(documents(spark, enumerate(texts))))
     assert {row["text"]: (row["licenses"], row["restriction"]) for row in found} == texts
 
 
+def test_tags_on_one_line_each_have_only_their_own_expression(spark):
+    [found] = listed(scan_licenses(documents(spark, [(1, "SPDX-License-Identifier: MIT " * 2000)])))
+    assert [notice["expression"] for notice in found["notices"]] == ["MIT"] * 2000
+
+
 def test_the_query_sums_up_every_document(spark, sample_folder):
     found = {row["doc_id"]: row for row in listed(queries.license_findings(spark, sample_folder))}
     for doc in input_rows(sample_folder, "documents"):
