@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.llm.corpus import spare_name
-from blocktime.session import parallelism
+from blocktime.session import MIN_SLICE_ROWS, parallelism, setting
 from blocktime.storage.scratch import materialize
 
 _ROUNDS = 6
@@ -65,19 +65,30 @@ class FeistelPermutation:
 def number_rows(docs: DataFrame, *identity: str) -> tuple[DataFrame, int]:
     """Add a gapless ``row_number`` from 0, in the order of the hash of the ``identity`` columns, and count the rows.
 
-    Hashes fill equal ranges evenly whatever the ids are. Each range is numbered by itself and offset by the sizes of
-    those before it, which are at most 2**20 numbers. The order does not depend on how many ranges there are.
+    Each of many equal ranges of hashes is numbered by itself and offset by the sizes of those before it. Only an
+    identity that very many rows share overfills its range, which is then cut into slices. Ranges and slices are at
+    most 2**21 together, and the order does not depend on how many there are.
     """
-    bits = min(_MAX_RANGE_BITS, parallelism(docs.sparkSession).bit_length() + 4)
-    order = F.xxhash64(*identity)
-    part, before = spare_name(docs, "hash_range"), spare_name(docs, "rows_before")
-    ranged = docs.withColumn(part, F.shiftright(order, 64 - bits))
-    sizes = materialize(ranged.groupBy(part).count())
-    [[total]] = sizes.agg(F.sum("count")).collect()
-    offsets = sizes.select(part, (F.sum("count").over(Window.orderBy(part)) - F.col("count")).alias(before))
-    within = F.row_number().over(Window.partitionBy(part).orderBy(order, *identity))
-    numbered = ranged.join(F.broadcast(offsets), part).withColumn("row_number", F.col(before) + within - 1)
-    return numbered.drop(part, before), total or 0
+    spark, order = docs.sparkSession, F.xxhash64(*identity)
+    bits = min(_MAX_RANGE_BITS, parallelism(spark).bit_length() + 4)
+    tasks = min(parallelism(spark), 2**bits)
+    part, piece, before = (spare_name(docs, name) for name in ("hash_range", "slice", "rows_before"))
+    ranged = docs.withColumns({part: F.shiftright(order, 64 - bits), piece: F.lit(0)})
+    sizes = materialize(ranged.groupBy(part, piece).count())
+    total, largest = (number or 0 for number in sizes.agg(F.sum("count"), F.max("count")).first())
+
+    if largest > (share := max(setting(spark, MIN_SLICE_ROWS), total // tasks)):
+        overfull = F.broadcast(sizes.where(F.col("count") > share).select(part))
+        # Both steps are stored, so that a repeated task cannot move a row into another slice after the count.
+        crowd = materialize(ranged.join(overfull, part, "left_semi").withColumn(piece, F.monotonically_increasing_id()))
+        sliced = crowd.repartitionByRange(tasks, order, *identity, piece).withColumn(piece, F.spark_partition_id())
+        ranged = ranged.join(overfull, part, "left_anti").union(materialize(sliced))
+        sizes = materialize(ranged.groupBy(part, piece).count())
+
+    offsets = sizes.withColumn(before, F.sum("count").over(Window.orderBy(part, piece)) - F.col("count")).drop("count")
+    within = F.row_number().over(Window.partitionBy(part, piece).orderBy(order, *identity))
+    numbered = ranged.join(F.broadcast(offsets), [part, piece]).withColumn("row_number", F.col(before) + within - 1)
+    return numbered.drop(part, piece, before), total
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, identity: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -85,7 +96,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, identity: tuple[s
 
     The result depends on the ``identity`` columns and the seed, never on partitioning or on the text, which may be
     null, empty or long. A null id is an id like any other. Rows of equal identity each get a place of their own, in
-    any order among themselves; name more columns to fix it. An empty table stays empty.
+    any order among themselves; name more columns to fix it. Many tasks share them. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

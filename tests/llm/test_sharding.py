@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blocktime.llm import queries
 from blocktime.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from blocktime.session import MIN_SLICE_ROWS
 from tests.compare import input_rows, physical_plan
 from tests.conditions import session_with
 from tests.llm.made_up import assert_untouched, documents, in_any_order, listed, odd_rows, pick, with_clashing_columns
@@ -47,6 +49,22 @@ def test_places_follow_the_seed_and_not_the_partitioning(spark):
     assert places(spark, 1) == places(session_with(spark, {"spark.sql.shuffle.partitions": 100}), 1) != places(spark, 2)
 
 
+def test_rows_that_share_an_id_are_numbered_by_many_tasks_and_move_no_other_row(spark):
+    def places(session):
+        rows = [(number, "a") for number in range(600)] + [(None, "a")] * 1200
+        docs = with_clashing_columns(documents(session, rows), "slice")
+        found = listed(assign_shards(docs, 5).withColumn("task", F.spark_partition_id()))
+        assert_untouched(found, docs)
+        assert sorted(row["slot"] * 5 + row["shard"] for row in found) == list(range(len(rows)))
+        tasks = Counter(row["task"] for row in found if row["doc_id"] is None)
+        return pick((row for row in found if row["doc_id"] is not None), "doc_id", "shard", "slot"), max(tasks.values())
+
+    settings = {MIN_SLICE_ROWS: 4, "spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}
+    (sliced, most_in_a_task), (whole, _) = places(session_with(spark, settings)), places(spark)
+    assert sliced == whole
+    assert most_in_a_task < 600
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, [(number, "a") for number in range(90)]), 3), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
