@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -39,9 +40,22 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int) -> list[list
     """Pack items of these sizes into as few bins as a search of about ``effort`` fillings finds.
 
     Best fit gives the first incumbent, so the result is never worse than it. A branch is cut once it has wasted more
-    than a packing with one bin fewer could. The search ends early when the incumbent meets the lower bound.
+    than a packing with one bin fewer could. The search ends early when the incumbent meets the lower bound. If its
+    effort runs out first, best fit packs what the present branch has left, and the better of the two packings counts.
+
+    Filling the first bins to the brim can use up the small items that later ones need. So half of the effort is kept
+    for a second search, which leaves the fuller bins of best fit as they are and packs only the others anew.
     """
-    return _Search(sizes, capacity, effort).run() if len(sizes) else []
+    if not len(sizes):
+        return []
+    best = _Search(sizes, capacity, effort // 2).run()
+    if len(best) == fewest_bins(sizes, capacity):
+        return best
+    fitted = best_fit_decreasing(sizes, capacity)
+    mean = sum(sizes) / len(fitted)
+    tight = [each for each in fitted if sum(each) > mean]
+    loose = [size for each in fitted if sum(each) <= mean for size in each]
+    return min(best, tight + _Search(loose, capacity, effort // 2).run(), key=len)
 
 
 class _Search:
@@ -70,11 +84,20 @@ class _Search:
             for size in filling:
                 stock.pop(bisect_right(stock, size) - 1)
             if stock:
-                branches.append(self._undominated_fillings(spare))
+                branches.append(self._fillings_after(filling, spare))
             else:
                 spare -= (len(best) - len(bins)) * capacity
                 best = list(bins)
-        return best
+        return min(best, bins + best_fit_decreasing(stock, capacity), key=len) if bins else best
+
+    def _fillings_after(self, last: list[int], spare: int) -> Iterator[list[int]]:
+        """The undominated fillings, led by the last bin's if it can be repeated. Many items have the same size."""
+        stock = self._stock
+        in_stock = (bisect_right(stock, size) - bisect_left(stock, size) >= n for size, n in Counter(last).items())
+        if self._capacity - sum(last) <= spare and all(in_stock):
+            self._effort -= 1
+            yield last
+        yield from (filling for filling in self._undominated_fillings(spare) if filling != last)
 
     def _undominated_fillings(self, spare: int) -> Iterator[list[int]]:
         """The bins worth trying around the largest item that waste ``spare`` at most, fullest first."""
@@ -119,7 +142,7 @@ class _Search:
 
         sums: set[int] = set()
         for size in others:
-            larger = {total + size for total in sums}
+            larger = {total + size for total in sums if total + size <= stock[-1]}
             if left_out_between(size + 1, size + waste) or any(left_out_between(s, s + waste) for s in larger):
                 return True
             sums |= larger | {size}

@@ -70,6 +70,22 @@ def test_bin_completion_finds_the_optimum_of_small_cases_where_best_fit_does_not
     assert improved > 5
 
 
+def test_a_search_that_runs_out_of_effort_keeps_the_bins_that_it_has_completed():
+    sizes = [4, 4, 3, 3, 3, 3] * 60
+    unsearched, cut_short, finished = (complete_bins(sizes, 10, effort) for effort in (0, 60, 10**4))
+    assert len(unsearched) > len(cut_short) > len(finished)
+    assert sorted(size for each in cut_short for size in each) == sorted(sizes)
+    assert max(map(sum, cut_short)) <= 10
+
+
+def test_a_large_pool_of_similar_lengths_takes_clearly_fewer_bins_than_by_best_fit():
+    sizes = random.Random(1).choices(range(400, 701), k=16_384)
+    bins = complete_bins(sizes, 2048, effort=12 * len(sizes))
+    assert sorted(size for each in bins for size in each) == sorted(sizes)
+    assert max(map(sum, bins)) <= 2048
+    assert len(bins) < 0.98 * len(best_fit_decreasing(sizes, 2048))
+
+
 def test_without_effort_the_best_fit_incumbent_stays():
     sizes = [4, 4, 3, 3, 3, 3]
     assert [len(complete_bins(sizes, 10, effort)) for effort in (0, 100)] == [3, 2]
