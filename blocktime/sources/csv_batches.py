@@ -68,10 +68,11 @@ class SplitLines(NamedTuple):
 
 def records(batches: Batches, record: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """Each line's other columns, followed by its values for ``record``; null where one does not fit."""
+    readers = {kind: lru_cache(_REMEMBERED_TEXTS)(TYPES[kind].read) for kind in TYPES}
     for lines in _split(batches):
         rows = lines.rows.drop_columns("line_text")
         for (name, kind), texts in zip(record.items(), lines.texts, strict=True):
-            rows = rows.append_column(name, _typed(texts, kind))
+            rows = rows.append_column(name, _typed(texts, kind, readers.get(kind)))
         yield rows
 
 
@@ -174,8 +175,8 @@ def _split_irregular(rows: pa.RecordBatch, width: int, places: Sequence[int]) ->
     return SplitLines(rows, np.array([len(fields) - width for fields in split]), texts)
 
 
-def _typed(texts: pa.Array, kind: str) -> pa.Array:
-    return texts if kind == "string" else _map_distinct(texts, TYPES[kind].read, TYPES[kind].arrow_type)
+def _typed(texts: pa.Array, kind: str, read: Callable[[str], Any] | None = None) -> pa.Array:
+    return texts if kind == "string" else _map_distinct(texts, read or TYPES[kind].read, TYPES[kind].arrow_type)
 
 
 def _is_unfit(texts: pa.Array, kind: str) -> pa.BooleanArray:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from blocktime.sources.task_files import TaskFolder
 
 BLOCK_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+# Splitting and typing a batch of lines takes about ten times its size.
+BATCH_BYTES = 2 << 20
 # Unpacked files are dealt over a few subfolders; one for each archive would be slow to list.
 _SUBFOLDERS = 32
 
