@@ -22,6 +22,9 @@ from blocktime.storage.table import Batch
 from blocktime.storage.warehouse import Warehouse
 from blocktime.streaming.job import StreamJob
 
+# A task keeps a file open for each of so many months. Spark sorts only the rows of a task that meets more.
+_OPEN_MONTHS = 48
+
 
 def ingest_archives(warehouse: Warehouse, landing: DataFrame) -> StreamJob:
     """Append every archive's records to bronze as it lands, also for a month that has some already.
@@ -54,6 +57,8 @@ def stage_and_monitor(warehouse: Warehouse, raw: DataFrame, known: Dimensions) -
         warehouse.table("load_monitor").merge(flagged.select("loaded_at", *counted), add_up, batch)
 
     def write(records: DataFrame, batch: Batch) -> None:
+        # A micro-batch belongs to the stream's own copy of the session, so no other job sees this setting.
+        records.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_MONTHS)
         staged = records.where(staging.is_usable())
         run_concurrently(
             warehouse.spark,
