@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import hour_of
 from blocktime.functions.measures import is_delayed
+from blocktime.functions.packing import Packing
 from blocktime.functions.windows import inexact_summands, mean_of_preceding
 from blocktime.operators.joins import Lookup
 from blocktime.operators.slices import Ordering, Slices, plan_and_count
@@ -91,10 +92,9 @@ def enrich(flights: DataFrame, *columns: str) -> DataFrame:
     """
     columns = columns or (*flights.columns, *FEATURES, LABEL)
     if any(column in WINDOW_FEATURES for column in columns):
-        # Columns that no window reads travel as one struct, which each sort and window copies in one piece.
         carried = {*columns, *_FLAG_INPUTS} - set(WINDOW_INPUTS)
-        others = F.struct(*(column for column in flights.columns if column in carried))
-        flights = with_window_features(flights.select(*WINDOW_INPUTS, others.alias("_others"))).select("*", "_others.*")
+        others = (column for column in flights.columns if column in carried)
+        flights = with_window_features(flights.select(*WINDOW_INPUTS, *others))
     return with_flags(flights).select(*columns)
 
 
@@ -121,7 +121,7 @@ def with_flags(flights: DataFrame) -> DataFrame:
 def with_look_back(flights: DataFrame, feature: LookBack) -> DataFrame:
     """Add a single look-back feature to completed flights, in one shuffle."""
     hourly = with_dep_hour(flights)
-    [(slices, column)] = _plan(hourly, [feature])
+    [(slices, column)], _ = _plan(hourly, [feature])
     return slices.with_columns(hourly, {feature.name: column}).drop("dep_hour")
 
 
@@ -135,27 +135,37 @@ def with_hourly_count(flights: DataFrame) -> DataFrame:
 def with_window_features(flights: DataFrame, extra_columns: ExtraColumns | None = None) -> DataFrame:
     """Add all five window features to completed flights, in four shuffles.
 
+    Numbers and dates go through all four packed, and each window unpacks only the few that it reads.
     ``extra_columns`` gives further columns to compute over each feature's window, at no further shuffle.
     """
-    rows = hourly = with_dep_hour(flights)
-    for feature, (slices, column) in zip(LOOK_BACKS, _plan(hourly, LOOK_BACKS), strict=True):
+    hourly = with_dep_hour(flights)
+    plans, ranges = _plan(hourly, LOOK_BACKS, Packing.ranges(flights))
+    packing = Packing.of(flights, ranges)
+    words, unpacked = packing.words(), packing.columns()
+    rows = flights.withColumns(words)
+    for feature, (slices, column) in zip(LOOK_BACKS, plans, strict=True):
         extras = extra_columns(feature, slices.window) if extra_columns else {}
-        rows = slices.spread(rows).withColumns({feature.name: column, **extras})
+        rows = slices.spread(with_dep_hour(rows), unpacked).withColumns({feature.name: column, **extras})
         if feature is CONGESTION:
             rows = _count_within_slices(rows, slices, hourly)
         rows = slices.gather(rows)
-    return rows.drop("dep_hour")
+    return rows.drop("dep_hour", *words)
+
 
+def _plan(
+    flights: DataFrame, look_backs: Sequence[LookBack], aggregates: Sequence[Column] = ()
+) -> tuple[list[tuple[Slices, Column]], list[float | None]]:
+    """For each feature, how to slice the flights and the column to compute over those slices.
 
-def _plan(flights: DataFrame, look_backs: Sequence[LookBack]) -> list[tuple[Slices, Column]]:
-    """For each feature, how to slice the flights and the column to compute over those slices."""
+    The values of some further ``aggregates`` over all flights come from the same pass.
+    """
     orderings, values = [each.ordering for each in look_backs], [each.value for each in look_backs]
-    needed = dict.fromkeys([*values, *(column for each in orderings for column in each.keys + each.order)])
-    plans, inexact = plan_and_count(flights.select(*needed), orderings, list(map(inexact_summands, values)))
-    return [
-        (slices, feature.over(slices.window, exact_sums=not count))
-        for feature, slices, count in zip(look_backs, plans, inexact, strict=True)
+    plans, found = plan_and_count(flights, orderings, [*map(inexact_summands, values), *aggregates])
+    columns = [
+        (slices, feature.over(slices.window, exact_sums=not inexact))
+        for feature, slices, inexact in zip(look_backs, plans, found[: len(values)], strict=True)
     ]
+    return columns, found[len(values) :]
 
 
 def _count_within_slices(spread: DataFrame, slices: Slices, flights: DataFrame) -> DataFrame:

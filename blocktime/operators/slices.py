@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktime.concurrency import run_concurrently
-from blocktime.functions.frames import observed, union_all
+from blocktime.functions.frames import observed, quoted, union_all
 from blocktime.operators.joins import Lookup, join_null_safe
 from blocktime.session import MIN_SLICE_ROWS, parallelism, setting
 from blocktime.storage.scratch import checkpoint
@@ -95,10 +95,12 @@ class Slices:
         """Add columns that are computed over :attr:`window`."""
         return self.gather(self.spread(rows).withColumns(dict(columns)))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
         """Number each row's slice in ``_slice``, add the copies marked ``_lead_in``, and deal the slices out.
 
         A group's numbers are consecutive and start at its hash, so that groups begin at different tasks.
+        That hash is computed again after the shuffle instead of being sent along, and so are the columns
+        that can be ``derived`` from others.
         """
         first = F.shiftright(F.hash(*self.ordering.keys), 1)
         numbered = rows.withColumn("_slice", first)
@@ -109,7 +111,11 @@ class Slices:
             with_cuts = self.finer.attach(numbered, salt_by=self.ordering.order[-1])
             spaced = first + (F.col("_slice") - first) * (self.most_finer + 1)
             numbered = self._split(with_cuts.withColumn("_slice", spaced), self.most_finer)
-        return numbered.repartitionById(self.tasks, "_slice") if self.tasks else numbered
+        left_out = {name: column for name, column in (derived or {}).items() if name not in self.ordering.keys}
+        sent = numbered.withColumn("_slice", F.col("_slice") - first).drop(*left_out)
+        number = first + F.col("_slice")
+        dealt = sent.repartitionById(self.tasks, number) if self.tasks else sent
+        return dealt.withColumns({"_slice": number, **left_out}).selectExpr(*map(quoted, numbered.columns))
 
     def without_lead_in(self, rows: DataFrame) -> DataFrame:
         """Drop the copies but keep the slice numbers, for further work within slices."""
