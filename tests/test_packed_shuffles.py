@@ -19,6 +19,7 @@ from tests.made_up import AIRPORT_LIST, CARRIER_LIST, deliver, flight
 
 BUILDERS = [
     "build_warehouse",
+    "enrich_flights",
 ]
 FITTING = {
     "flag boolean": [True, False, None],
