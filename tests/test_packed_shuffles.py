@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import suppress
 from datetime import date
 from unittest import mock
 
@@ -12,6 +11,7 @@ import pytest
 from blocktime.functions.frames import local_frame
 from blocktime.functions.packing import Packing
 from blocktime.operators import features
+from blocktime.plans.runs import StageFailed
 from blocktime.queries import catalog
 from blocktime.session import MIN_SLICE_ROWS
 from tests.conditions import Stopped, session_with
@@ -20,6 +20,7 @@ from tests.made_up import AIRPORT_LIST, CARRIER_LIST, deliver, flight
 BUILDERS = [
     "build_warehouse",
     "enrich_flights",
+    "monthly_refresh",
 ]
 FITTING = {
     "flag boolean": [True, False, None],
@@ -61,7 +62,7 @@ def test_the_four_shuffles_carry_only_texts_packed_numbers_and_features(spark, t
         for number in range(40)
     ]
     folder = deliver(tmp_path, flights_raw=flights, airports_lookup=AIRPORT_LIST, carriers_lookup=CARRIER_LIST)
-    with mock.patch.object(features, "with_window_features", explain_and_stop), suppress(Stopped):
+    with mock.patch.object(features, "with_window_features", explain_and_stop), pytest.raises((Stopped, StageFailed)):
         catalog()[name](session_with(spark, {MIN_SLICE_ROWS: 4}), folder)
 
     shuffles = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
