@@ -171,9 +171,8 @@ def merge_features(warehouse: Warehouse, completed: DataFrame, batch: Batch, due
             still_needed = still_needed.where(~is_affected)
         flights = flights.unionByName(still_needed.select(*WINDOW_INPUTS))
 
-    needed_until = F.greatest("fl_date", *(f"_{feature.name}_until" for feature in LOOK_BACKS))
     rows = features.with_window_features(flights, extra_columns=_last_look_back).select(
-        *WINDOW_INPUTS, *WINDOW_FEATURES, needed_until.alias("needed_until"), month_flown()
+        *WINDOW_INPUTS, *WINDOW_FEATURES, "needed_until", month_flown()
     )
     table.replace_partitions(rows.where(is_affected).sortWithinPartitions("fl_month", "needed_until"), batch)
 
@@ -184,6 +183,10 @@ def flight_features(warehouse: Warehouse) -> DataFrame:
 
 
 def _last_look_back(feature: LookBack, window: WindowSpec) -> dict[str, Column]:
-    """The date of the last flight whose frame holds this one. Later loads can only bring that forward."""
+    """The date of the last flight whose frame holds this one. Later loads can only bring that forward.
+
+    Each window moves one date on, so that a single column goes through the shuffles.
+    """
     last_reader = F.lead("fl_date", feature.ordering.reach).over(window)
-    return {f"_{feature.name}_until": F.coalesce(last_reader, date_literal(date.max))}
+    so_far = "fl_date" if feature is LOOK_BACKS[0] else "needed_until"
+    return {"needed_until": F.greatest(so_far, F.coalesce(last_reader, date_literal(date.max)))}
