@@ -14,6 +14,7 @@ from tests.made_up import archive, deliver, zipped
 READERS = [
     "ingest_all_columns",
     "ingest_missing_months",
+    "scan_zipped_csv",
 ]
 
 
