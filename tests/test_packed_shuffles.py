@@ -23,6 +23,7 @@ BUILDERS = [
     "monthly_refresh",
     "refresh_features_incrementally",
     "ml_training_features",
+    "build_fact",
 ]
 FITTING = {
     "flag boolean": [True, False, None],
