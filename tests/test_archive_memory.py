@@ -15,6 +15,7 @@ READERS = [
     "ingest_all_columns",
     "ingest_missing_months",
     "scan_zipped_csv",
+    "stream_ingest_archives",
 ]
 
 
