@@ -149,7 +149,8 @@ def with_window_features(flights: DataFrame, extra_columns: ExtraColumns | None
         if feature is CONGESTION:
             rows = _count_within_slices(rows, slices, hourly)
         rows = slices.gather(rows)
-    return rows.drop("dep_hour", *words)
+    # Unpacking once more here keeps the columns that the last window does not read out of its sort.
+    return rows.withColumns(unpacked).drop("dep_hour", *words)
 
 
 def _plan(

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blocktime.functions.frames import local_frame, quoted, union_all
 from blocktime.schemas import ddl
-from blocktime.session import KEPT_WRITES, setting
+from blocktime.session import KEPT_WRITES, other_open_files, setting
 from blocktime.storage.folder import Folder, any_of
 from blocktime.storage.scratch import checkpoint
 
@@ -31,6 +31,8 @@ _WRITE = "write_id"
 # Appends compact a table once in this many versions, and leave folders of at least this size alone.
 _COMPACT_EVERY = 32
 _LARGE_FOLDER_BYTES = 64 * 1024**2
+# A task keeps a file open for each of so many partitions. Spark sorts only the further rows of a task that meets more.
+_OPEN_PARTITIONS = 48
 
 
 @dataclass(frozen=True)
@@ -138,9 +140,14 @@ class Table:
         return self.read().where(in_partitions_of(changes.select(*self.partition_by)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace data and schema by ``rows``, which may be read from this table. Returns the table."""
+        """Replace data and schema by ``rows``, which may be read from this table. Returns the table.
+
+        Rows go to their partitions as they come, since sorting a task's share of a whole table would spill.
+        """
         before = self._manifest()
-        return self._scan(self._commit(before, None, columns=dict(rows.dtypes), linked=[], folders=self._write(rows)))
+        with other_open_files(rows.sparkSession, _OPEN_PARTITIONS):
+            written = self._write(rows)
+        return self._scan(self._commit(before, None, columns=dict(rows.dtypes), linked=[], folders=written))
 
     def link(self, path: str, columns: dict[str, str], batch: Batch | None = None) -> None:
         """Start the table from existing Parquet data, read in place; columns it lacks are null."""
