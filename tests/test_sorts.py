@@ -18,6 +18,7 @@ from tests.made_up import AIRPORT_LIST, CARRIER_LIST, deliver, flight
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 WRITTEN_BY_MONTH = {
     "enrich_flights": [FEATURE_TABLE],
+    "monthly_refresh": [FEATURE_TABLE, FACT],
 }
 
 
