@@ -19,6 +19,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 WRITTEN_BY_MONTH = {
     "enrich_flights": [FEATURE_TABLE],
     "monthly_refresh": [FEATURE_TABLE, FACT],
+    "ml_training_features": ["ml_training_features"],
 }
 
 
