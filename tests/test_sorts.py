@@ -20,6 +20,7 @@ WRITTEN_BY_MONTH = {
     "enrich_flights": [FEATURE_TABLE],
     "monthly_refresh": [FEATURE_TABLE, FACT],
     "ml_training_features": ["ml_training_features"],
+    "build_fact": [FACT],
 }
 
 
