@@ -122,3 +122,11 @@ def test_the_query_equals_a_count_of_all_windows(spark, sample_folder):
     )
     found = listed(queries.repeated_passages(spark, sample_folder))
     assert pick(found, "doc_id", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_the_query_gives_the_input_length_and_judges_passages_by_bytes_not_words(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{number}" for number in range(10, 70)) for stem in ("ab", "abcdef"))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "n_spans")
+    assert sorted(found.collect()) == [(0, 301, 0, 0), (1, 301, 0, 0), (2, 541, 539, 1), (3, 541, 539, 1)]
