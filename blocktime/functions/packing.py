@@ -6,8 +6,8 @@ from the range of each column over all rows, so nothing is rounded or cut: a col
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -30,20 +30,28 @@ _LARGEST_VALUE = 2**48
 
 @dataclass(frozen=True)
 class _Field:
-    """The ``bits`` of a ``word`` that hold a column. They count from ``base``, with 0 standing for null."""
+    """The ``bits`` of the words, from ``start`` on, that hold a column. They count from ``base``, and 0 is null."""
 
     name: str
     kind: str
     base: int
     bits: int
-    word: str
-    shift: int
+    start: int
 
-    def packed(self) -> str:
-        return f"shiftleft(coalesce(bigint({_number(self.name, self.kind)}) - {self.base}L, 0L), {self.shift})"
+    def packed(self) -> Iterator[tuple[str, str]]:
+        """The word in which the field starts with its share of the bits, and likewise the next one if it runs on."""
+        word, shift = divmod(self.start, _WORD_BITS)
+        code = f"coalesce(bigint({_number(self.name, self.kind)}) - {self.base}L, 0L)"
+        yield f"_word_{word}", f"shiftleft({code}, {shift})"
+        if shift + self.bits > _WORD_BITS:
+            yield f"_word_{word + 1}", f"shiftright({code}, {_WORD_BITS - shift})"
 
     def unpacked(self) -> str:
-        code = f"(shiftright({self.word}, {self.shift}) & {2**self.bits - 1}L)"
+        word, shift = divmod(self.start, _WORD_BITS)
+        onwards = f"shiftrightunsigned(_word_{word}, {shift})"
+        if shift + self.bits > _WORD_BITS:
+            onwards += f" | shiftleft(_word_{word + 1}, {_WORD_BITS - shift})"
+        code = f"(({onwards}) & {2**self.bits - 1}L)"
         return f"IF({code} = 0, NULL, {_CONVERSIONS[self.kind][1].format(f'{code} + {self.base}L')})"
 
 
@@ -67,23 +75,23 @@ class Packing:
 
     @classmethod
     def of(cls, rows: DataFrame, ranges: Sequence[float | None]) -> Packing:
-        """Give each column a place in the first word with room for it, given the values of :meth:`ranges`."""
-        fields, used = [], Counter()
+        """Lay the columns end to end in their order, given the values of :meth:`ranges`."""
+        fields, used = [], 0
         for (name, kind), ends in zip(_candidates(rows), batched(ranges, 2), strict=True):
             if all(abs(end or 0) <= _LARGEST_VALUE for end in ends):
                 lowest, highest = (int(end or 0) for end in ends)
                 bits = (highest - lowest + 1).bit_length()
-                word = next(word for word in range(len(used) + 1) if used[word] + bits <= _WORD_BITS)
-                fields.append(_Field(name, kind, lowest - 1, bits, f"_word_{word}", used[word]))
-                used[word] += bits
+                fields.append(_Field(name, kind, lowest - 1, bits, used))
+                used += bits
         return cls(tuple(fields))
 
     def words(self) -> dict[str, Column]:
         """Each word, as computed from the columns."""
-        return {
-            word: F.expr(" | ".join(field.packed() for field in self.fields if field.word == word))
-            for word in dict.fromkeys(field.word for field in self.fields)
-        }
+        shares = defaultdict(list)
+        for field in self.fields:
+            for word, share in field.packed():
+                shares[word].append(share)
+        return {word: F.expr(" | ".join(own)) for word, own in shares.items()}
 
     def columns(self) -> dict[str, Column]:
         """Each packed column, as computed from the words."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import hour_of
+from blocktime.functions.frames import quoted
 from blocktime.functions.measures import is_delayed
 from blocktime.functions.packing import Packing
 from blocktime.functions.windows import inexact_summands, mean_of_preceding
@@ -57,6 +58,31 @@ _HOURLY_COUNT = "origin_hourly_flight_count"
 _ORIGIN_HOUR = ("origin", "dep_hour")
 _ORIGIN_HOUR_DATE = (*_ORIGIN_HOUR, "fl_date")
 
+# A shuffle's compression saves runs of bytes that it has just seen, and pays for each run. So a shuffled flight ends
+# in the columns in which its neighbours tend to agree with it: those of its day, the rarely used ones, and its codes.
+_SENT_LAST = (
+    "flight_id",
+    "fl_date",
+    "day_of_week",
+    "day_of_month",
+    "flight_month",
+    "flight_quarter",
+    "flight_year",
+    "cancelled",
+    "diverted",
+    "security_delay",
+    "weather_delay",
+    "nas_delay",
+    "carrier_delay",
+    "late_aircraft_delay",
+    "cancellation_code",
+    "dep_hour",
+    "origin",
+    "dest",
+    "carrier_code",
+    "tail_number",
+)
+
 
 @dataclass(frozen=True)
 class LookBack:
@@ -138,19 +164,28 @@ def with_window_features(flights: DataFrame, extra_columns: ExtraColumns | None
     Numbers and dates go through all four packed, and each window unpacks only the few that it reads.
     ``extra_columns`` gives further columns to compute over each feature's window, at no further shuffle.
     """
-    hourly = with_dep_hour(flights)
-    plans, ranges = _plan(hourly, LOOK_BACKS, Packing.ranges(flights))
-    packing = Packing.of(flights, ranges)
+    hourly, laid_out = with_dep_hour(flights), _in_sending_order(flights)
+    plans, ranges = _plan(hourly, LOOK_BACKS, Packing.ranges(laid_out))
+    packing = Packing.of(laid_out, ranges)
     words, unpacked = packing.words(), packing.columns()
     rows = flights.withColumns(words)
     for feature, (slices, column) in zip(LOOK_BACKS, plans, strict=True):
         extras = extra_columns(feature, slices.window) if extra_columns else {}
-        rows = slices.spread(with_dep_hour(rows), unpacked).withColumns({feature.name: column, **extras})
+        rows = slices.spread(_in_sending_order(with_dep_hour(rows)), unpacked)
+        rows = rows.withColumns({feature.name: column, **extras})
         if feature is CONGESTION:
             rows = _count_within_slices(rows, slices, hourly)
         rows = slices.gather(rows)
     # Unpacking once more here keeps the columns that the last window does not read out of its sort.
-    return rows.withColumns(unpacked).drop("dep_hour", *words)
+    rows = rows.withColumns(unpacked).drop(*words)
+    return rows.select(*map(quoted, dict.fromkeys(flights.columns + rows.columns))).drop("dep_hour")
+
+
+def _in_sending_order(flights: DataFrame) -> DataFrame:
+    """The same columns, from the features, which differ most between neighbouring flights, to those that repeat."""
+    first, names = (*(feature.name for feature in LOOK_BACKS), _HOURLY_COUNT), flights.columns
+    order = (*first, *(name for name in names if name not in first + _SENT_LAST), *_SENT_LAST)
+    return flights.selectExpr(*(quoted(name) for name in order if name in names))
 
 
 def _plan(
