@@ -33,6 +33,8 @@ _COMPACT_EVERY = 32
 _LARGE_FOLDER_BYTES = 64 * 1024**2
 # A task keeps a file open for each of so many partitions. Spark sorts only the further rows of a task that meets more.
 _OPEN_PARTITIONS = 48
+# Most columns are stored as dictionary codes, which Spark's default, Snappy, hardly shrinks.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -255,7 +257,8 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new subfolder and return the folders that hold their files."""
         folders = [self._folder.new_name(f"{_WRITE}=")]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.uri}/{folders[0]}")
+        writer = rows.write.option("compression", _COMPRESSION).partitionBy(*self.partition_by)
+        writer.parquet(f"{self._folder.uri}/{folders[0]}")
         for _ in self.partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
         return folders
