@@ -104,7 +104,8 @@ CONGESTION = LookBack("origin_hourly_avg_delay_30d", "dep_delay", Ordering(_ORIG
 ROUTE_HISTORY = LookBack("route_90d_avg_delay", "arr_delay", Ordering(("origin", "dest"), AS_SCHEDULED, 90))
 CARRIER_HISTORY = LookBack("carrier_90d_avg_delay", "arr_delay", Ordering(("carrier_code",), AS_SCHEDULED, 90))
 # Carriers come last: that leaves long runs of rows in date order, which suits writing by month.
-LOOK_BACKS = (PREVIOUS_LEG, CONGESTION, ROUTE_HISTORY, CARRIER_HISTORY)
+# Congestion comes just before, since its window adds two columns that every later shuffle has to carry.
+LOOK_BACKS = (PREVIOUS_LEG, ROUTE_HISTORY, CONGESTION, CARRIER_HISTORY)
 
 # Gives further columns to compute over a feature's window.
 ExtraColumns = Callable[[LookBack, WindowSpec], Mapping[str, Column]]

@@ -42,3 +42,7 @@ def test_a_shuffled_flight_begins_with_its_features_and_ends_in_its_codes(shuffl
         computed = [column for column in sent if column in features.WINDOW_FEATURES]
         assert sent[: len(computed) + 1] == [*computed, "_word_0"]
         assert sent[-5:] == ["origin", "dest", "carrier_code", "tail_number", "_slice"]
+
+
+def test_the_hourly_count_goes_through_a_single_shuffle(shuffles):
+    assert sum("origin_hourly_flight_count" in sent for sent in shuffles) == 1
